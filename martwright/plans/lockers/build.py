@@ -2,7 +2,6 @@
 
 import uuid
 from collections.abc import Callable
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +11,8 @@ from martwright.operators.datatests import TableTests, accepted_values, all_viol
 from martwright.plans.lockers import decisions, districts, facilities, registry, sheets, trends
 from martwright.plans.lockers.models import LockerModels
 from martwright.plans.lockers.periods import PERIODS
-from martwright.runtime import in_parallel
 from martwright.sources.files import exists, touch
+from martwright.sources.tables import read_tables
 from martwright.sources.warehouse import Warehouse, publish_view, row_and_key_counts
 
 SOURCES = ("web_fetches", "locker_sheets", "household_rows", "district_shapes")
@@ -57,8 +56,7 @@ class PublishedModels(LockerModels):
         self.warehouse = warehouse
         self.build_id = build_id or uuid.uuid4().hex
         # All sources are opened first, so that a missing column stops the build before it replaces anything.
-        opened = in_parallel(self.spark, (partial(self.source, name) for name in SOURCES))
-        self.source = dict(zip(SOURCES, opened, strict=True)).get
+        self.source = dict(zip(SOURCES, read_tables(self.spark, source_dir, *SOURCES), strict=True)).get
 
     def keep(self, name: str, build: Callable[[], DataFrame], shared: bool = False) -> DataFrame:
         table = TABLES[name].name

@@ -1,9 +1,12 @@
 """The raw tables, each a Parquet or CSV file or folder named after it in a source folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from martwright.operators.checks import require_columns
+from martwright.runtime import in_parallel
 from martwright.sources.csv import read_csv
 from martwright.sources.files import exists
 
@@ -59,3 +62,8 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     declared = StructType.fromDDL(SCHEMAS[name]).names
     require_columns(table.columns, declared, name)
     return table.selectExpr(*declared)
+
+
+def read_tables(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
+    """Open several tables side by side, since each has to list its files and read a footer."""
+    return in_parallel(spark, (partial(read_table, spark, source_dir, name) for name in names))
