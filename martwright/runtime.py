@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -60,6 +61,15 @@ def store(df: DataFrame, read_as: StructType | None = None) -> DataFrame:
     return df.sparkSession.read.schema(read_as or df.schema).parquet(path)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors, with its partitioning and lineage, for the duration of a ``with`` block."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` over all cores, ahead of work that costs far more than the rows' size suggests.
 
