@@ -7,7 +7,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from martwright.operators.clustering.points import Batch, PointTable, squared_distances, sums_by_label
+from martwright.operators.clustering.points import PointTable, squared_distances, sums_by_label
+from martwright.operators.passes import Batch
 from martwright.operators.sampling import SEED
 
 TOLERANCE = 1e-4

@@ -8,7 +8,8 @@ from typing import NamedTuple
 import numpy as np
 
 from martwright.operators.clustering.kmeans import Problem, best_on_sample, nearest
-from martwright.operators.clustering.points import Batch, PointTable
+from martwright.operators.clustering.points import PointTable
+from martwright.operators.passes import Batch
 from martwright.operators.sampling import SEED
 
 MAX_PASSES = 400

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 
-from martwright.operators.clustering.points import Batch, PointTable, map_vectors
+from martwright.operators.passes import Batch, Scanner, map_vectors
 
 
 @dataclass(frozen=True)
@@ -30,9 +30,9 @@ class Components:
         return map_vectors(lambda batch: (batch[vectors] - self.mean) @ self.loadings.T, vectors)
 
 
-def fit_components(points: PointTable, spaces: Sequence[str]) -> list[Components]:
+def fit_components(df: DataFrame, spaces: Sequence[str]) -> list[Components]:
     """All principal components of each column of roughly centred vectors, from one pass over a non-empty table."""
-    return [_from_moments(moments) for moments in points.sums([partial(_moments, space) for space in spaces])]
+    return [_from_moments(moments) for moments in Scanner(df).sums([partial(_moments, space) for space in spaces])]
 
 
 def _moments(space: str, batch: Batch) -> np.ndarray:

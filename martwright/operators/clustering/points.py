@@ -1,29 +1,25 @@
-"""A cached table of vectors, and the passes that fits make over it."""
+"""A cached table of vectors that many clustering models are fitted to."""
 
 import pickle
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cached_property
-from typing import Protocol, Self, TypeVar
+from typing import Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.passes import Batch, Scanner, to_batch
 from martwright.operators.sampling import SEED, uniform
-from martwright.runtime import spread
+from martwright.runtime import cached, spread
 
 T = TypeVar("T")
 
-# Some rows of the table by column name: a matrix for each vector column and a vector for each scalar one.
-Batch = dict[str, np.ndarray]
-
 # Starting points are sought on this many rows. The fits that start from them use every row.
 SEEDING_ROWS = 4096
 
-# With more tasks than this, their partial sums are added up by a shuffle before they are fetched.
-_MAX_FETCHED_PARTIALS = 64
-
 
 class Labelling(Protocol):
     """Anything that puts each vector of the column ``space`` into one of ``k`` clusters, numbered from 0."""
@@ -34,32 +30,17 @@ class Labelling(Protocol):
     def labels(self, batch: Batch) -> np.ndarray: ...
 
 
-class PointTable:
-    """Rows with a unique key and vector columns of fixed length, cached for the duration of a ``with`` block.
-
-    Each row also gets a repeatable uniform ``draw``.
-    """
-
-    def __init__(self, df: DataFrame, key: str, seed: int = SEED):
-        self.key = key
-        self.df = spread(df, key).sortWithinPartitions(key).withColumn("draw", uniform(key, seed))
-        self._numbers = self.df.drop(key)
-
-    def __enter__(self) -> Self:
-        self.df.persist()
-        return self
+class PointTable(Scanner):
+    """Passes over vector columns of fixed length, where each row also has a repeatable uniform ``draw``."""
 
-    def __exit__(self, *exception: object) -> None:
-        self.df.unpersist()
+    def __init__(self, keyed: DataFrame, key: str):
+        super().__init__(keyed.drop(key))
+        self.keyed = keyed
 
     @cached_property
     def sample(self) -> Batch:
         """A uniform sample of at most ``SEEDING_ROWS`` rows."""
-        return _to_batch(self._numbers.orderBy("draw").limit(SEEDING_ROWS).toArrow())
-
-    @cached_property
-    def _task_count(self) -> int:
-        return self.df.rdd.getNumPartitions()
+        return to_batch(self.df.orderBy("draw").limit(SEEDING_ROWS).toArrow())
 
     def on_sample(self, searches: Sequence[Callable[[Batch], T]]) -> list[T]:
         """Run independent searches of the sample on the executors and return their small results in order."""
@@ -69,44 +50,15 @@ class PointTable:
         def search(numbers: pa.Array) -> pa.Array:
             return pa.array([pickle.dumps(searches[number](sample)) for number in numbers.to_pylist()])
 
-        tasks = spark.range(len(searches)).repartition(min(len(searches), spark.sparkContext.defaultParallelism))
-        return [pickle.loads(result) for _, result in sorted(tasks.select("id", search("id")).collect())]
-
-    def sums(self, statistics: Sequence[Callable[[Batch], np.ndarray]]) -> list[np.ndarray]:
-        """Add up each fixed-size statistic over all rows, in one pass. The results come back flattened."""
-
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = [0.0] * len(statistics)
-            for batch in map(_to_batch, batches):
-                totals = [total + statistic(batch) for total, statistic in zip(totals, statistics)]
-            yield _to_entries(totals)
+        tasks = spark.range(len(searches), numPartitions=min(len(searches), spark.sparkContext.defaultParallelism))
+        return [pickle.loads(result) for (result,) in tasks.select(search("id")).collect()]
 
-        entries = self._numbers.mapInArrow(add_up, "number long, position long, value double")
-        if self._task_count > _MAX_FETCHED_PARTIALS:
-            entries = entries.groupBy("number", "position").agg(F.sum("value").alias("value"))
-        number, position, value = _to_batch(entries.toArrow()).values()
-        return [np.bincount(position[number == each], value[number == each]) for each in range(len(statistics))]
 
-    def pick(self, selections: Sequence[Callable[[Batch], np.ndarray]]) -> list[np.ndarray]:
-        """Fetch, flattened, the rows that each selection keeps. Selections must keep a bounded number in all."""
-
-        def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in map(_to_batch, batches):
-                yield _to_entries([selection(batch) for selection in selections]).drop_columns("position")
-
-        number, value = _to_batch(self._numbers.mapInArrow(select, "number long, value double").toArrow()).values()
-        return [value[number == each] for each in range(len(selections))]
-
-
-def map_vectors(function: Callable[[Batch], np.ndarray], *columns: str) -> Column:
-    """An ``array<double>`` column from a function that turns a batch of the columns into a matrix, row for row."""
-
-    @F.arrow_udf("array<double>")
-    def mapped(rows: pa.Array) -> pa.Array:
-        matrix = np.asarray(function(_to_batch(pa.RecordBatch.from_struct_array(rows))), dtype=float)
-        return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
-
-    return mapped(F.struct(*columns))
+@contextmanager
+def cached_points(df: DataFrame, key: str, seed: int = SEED) -> Iterator[PointTable]:
+    """The rows, which have a unique ``key``, spread over all cores and cached for the duration of a ``with`` block."""
+    with cached(spread(df, key).sortWithinPartitions(key).withColumn("draw", uniform(key, seed))) as keyed:
+        yield PointTable(keyed, key)
 
 
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -121,26 +73,3 @@ def sums_by_label(values: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
     """Per label: the number of rows, followed by the sum of each column of ``values``."""
     members = (labels == np.arange(k)[:, None]).astype(float)
     return np.column_stack([np.bincount(labels, minlength=k), members @ values])
-
-
-def _to_batch(table: pa.RecordBatch | pa.Table) -> Batch:
-    batch = {}
-    for name, column in zip(table.column_names, table.columns):
-        column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-        if pa.types.is_list(column.type):
-            values = column.flatten().to_numpy(zero_copy_only=False)
-            batch[name] = values.reshape(len(column), len(values) // max(len(column), 1))
-        else:
-            batch[name] = column.to_numpy(zero_copy_only=False)
-    return batch
-
-
-def _to_entries(arrays: Sequence[np.ndarray]) -> pa.RecordBatch:
-    sizes = [np.size(array) for array in arrays]
-    return pa.record_batch(
-        {
-            "number": np.repeat(np.arange(len(arrays)), sizes),
-            "position": np.concatenate([np.arange(size) for size in sizes]),
-            "value": np.concatenate([np.ravel(array) for array in arrays], dtype=float),
-        }
-    )

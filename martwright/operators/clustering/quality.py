@@ -7,7 +7,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from martwright.operators.clustering.points import Batch, Labelling, PointTable, squared_distances, sums_by_label
+from martwright.operators.clustering.points import Labelling, PointTable, squared_distances, sums_by_label
+from martwright.operators.passes import Batch
 
 # A cluster is cut into shells around its centroid, four for each doubling of the radius.
 _SHELLS = 48

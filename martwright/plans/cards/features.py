@@ -1,12 +1,13 @@
 """The card features and the vector spaces made from them."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from martwright.operators.clustering.pca import Components, fit_components
-from martwright.operators.clustering.points import PointTable
+from martwright.operators.clustering.points import PointTable, cached_points
 from martwright.operators.scaling import Scaler, fit_scalers, scaled_vector
 
 KEY = "cust_id"
@@ -48,16 +49,18 @@ def fit_recipes(customers: DataFrame, recipes: Sequence[str]) -> dict[str, Prepr
     projected = sorted({scaling for scaling, percent in parts.values() if percent})
     components = {}
     if projected:
-        scaled = customers.select(KEY, *(scaled_vector(scalers[scaling]).alias(scaling) for scaling in projected))
-        components = dict(zip(projected, fit_components(PointTable(scaled, KEY), projected), strict=True))
+        scaled = customers.select(*(scaled_vector(scalers[scaling]).alias(scaling) for scaling in projected))
+        components = dict(zip(projected, fit_components(scaled, projected), strict=True))
     return {
         recipe: Preprocessing(scalers[scaling], components[scaling].leading(int(percent) / 100) if percent else None)
         for recipe, (scaling, percent) in parts.items()
     }
 
 
-def point_table(customers: DataFrame, fitted: dict[str, Preprocessing], keep: Sequence[str] = ()) -> PointTable:
+def point_table(
+    customers: DataFrame, fitted: dict[str, Preprocessing], keep: Sequence[str] = ()
+) -> AbstractContextManager[PointTable]:
     """The customers with one vector column per recipe, named after it."""
     for recipe, preprocessing in fitted.items():
         customers = preprocessing.apply(customers, recipe)
-    return PointTable(customers.select(KEY, *fitted, *keep), KEY)
+    return cached_points(customers.select(KEY, *fitted, *keep), KEY)

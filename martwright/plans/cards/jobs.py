@@ -12,11 +12,12 @@ from martwright.operators.checks import DataError
 from martwright.operators.clustering.hierarchy import MICRO_CLUSTERS, ward_cuts
 from martwright.operators.clustering.kmeans import Centres, Problem, fit_kmeans
 from martwright.operators.clustering.mixture import MixtureProblem, fit_mixtures
-from martwright.operators.clustering.points import Batch, PointTable, map_vectors
+from martwright.operators.clustering.points import cached_points
 from martwright.operators.clustering.quality import Quality, judge, outline_clusters
 from martwright.operators.correlation import rank_correlations
 from martwright.operators.evaluation import adjusted_rand
 from martwright.operators.joins import with_scalars
+from martwright.operators.passes import Batch, map_vectors
 from martwright.operators.profiling import describe_numbers, histogram
 from martwright.operators.reshape import melt, melt_numbers, small_table
 from martwright.operators.sampling import SEED, uniform
@@ -218,7 +219,7 @@ def cluster_quality(spark: SparkSession, source_dir: str, dimensions: int = 64)
         raise DataError(f"a labelling with more than {MAX_CLUSTERS} clusters cannot be scored")
     score, nearest = Quality(*[None] * len(Quality._fields)), F.col("label")
     if len(values):
-        with PointTable(vectors, "vec_id") as points:
+        with cached_points(vectors, "vec_id") as points:
             outlines = outline_clusters(points, [_GivenLabels("vector", len(values), values)], LANDMARKS_FOR_MEAN)
             (score,) = judge(points, outlines)
         centroids = Centres("vector", outlines[0].centroids)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from martwright.functions.aggregates import population_std
 from martwright.operators.clustering.kmeans import Centres, Problem, fit_kmeans
 from martwright.operators.clustering.pca import Components
-from martwright.operators.clustering.points import Batch, PointTable, map_vectors
+from martwright.operators.clustering.points import PointTable
+from martwright.operators.passes import Batch, map_vectors
 from martwright.operators.quantiles import Distribution
 from martwright.operators.reshape import melt_numbers, small_table
 from martwright.operators.scaling import FeatureScale
@@ -32,7 +33,7 @@ class SegmentModel:
         """Cluster the points, and number the segments by descending size so that a refit keeps its numbering."""
         found = find_centres(points, segments)
         label = map_vectors(lambda batch: found.labels(batch)[:, None], SEGMENT_RECIPE)[0].cast("int")
-        sizes = points.df.groupBy(label).agg(-F.count("*"), F.min(KEY)).collect()
+        sizes = points.keyed.groupBy(label).agg(-F.count("*"), F.min(KEY)).collect()
         centres = found.centres[[cluster for cluster, *_ in sorted(sizes, key=lambda row: row[1:])]]
         traits = centres @ preprocessing.components.loadings
         return cls(preprocessing, centres, [_name(number, trait) for number, trait in enumerate(traits, 1)])
