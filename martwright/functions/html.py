@@ -17,6 +17,9 @@ _ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
 _ANY_TAG = rf"</?[A-Za-z!]{_ATTRIBUTES}>"
 _HIDDEN = rf"(?is)<!--.*?(?:-->|\z)|<(script|style){_NAME_END}.*?(?:</\1\s*>|\z)"
 
+# The start of a numeric entity too large to be a character, which would make the decoder give up on the whole text.
+_BEYOND_UNICODE = "&(?=#(?:[1-9][0-9]{6}|[xX][1-9a-fA-F][0-9a-fA-F]{5}))"
+
 # How deep an element may nest elements of its own tag before its end is taken to be the next such start tag.
 _SAME_TAG_DEPTH = 16
 
@@ -71,7 +74,7 @@ def visible(html: ColumnOrName) -> Column:
 
 def decode_entities(text: ColumnOrName) -> Column:
     """Decode numeric and HTML 4 named entities, and ``&apos;``, with the decoder that ships inside Spark."""
-    prepared = F.replace(text, F.lit("&apos;"), F.lit("'"))
+    prepared = F.regexp_replace(F.replace(text, F.lit("&apos;"), F.lit("'")), _BEYOND_UNICODE, "&amp;")
     decoded = F.try_reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), prepared)
     return F.coalesce(F.when(F.contains(text, F.lit("&")), decoded), text)
 

@@ -12,10 +12,16 @@ from martwright.functions import ColumnOrName, as_column
 UNKNOWN = "unknown"
 
 
-def first_rule(rules: Iterable[tuple[str | Column, object]], default: object = None) -> Column:
-    """The outcome of the first ``(condition, outcome)`` rule that holds. A text condition is a SQL predicate."""
-    first, *rest = ((F.expr(test) if isinstance(test, str) else test, outcome) for test, outcome in rules)
-    return reduce(lambda case, rule: case.when(*rule), rest, F.when(*first)).otherwise(default)
+def first_rule(rules: Iterable[tuple[str, str | int]], default: str | int | None = None) -> Column:
+    """The code of the first ``(SQL predicate, code)`` rule that holds."""
+    branches = " ".join(f"WHEN {predicate} THEN {_literal(code)}" for predicate, code in rules)
+    return F.expr(f"CASE {branches} ELSE {_literal(default)} END")
+
+
+def first_case(cases: Iterable[tuple[Column, object]], default: object = None) -> Column:
+    """``first_rule`` for conditions and outcomes that are columns."""
+    first, *rest = cases
+    return reduce(lambda so_far, case: so_far.when(*case), rest, F.when(*first)).otherwise(default)
 
 
 def holds(predicate: str) -> Column:
@@ -30,15 +36,21 @@ def band(value: ColumnOrName, edges: Sequence[float], labels: Sequence[str], rig
         (value > low) & (value <= high) if right_closed else (value >= low) & (value < high)
         for low, high in pairwise(edges)
     ]
-    return first_rule(zip(inside, labels, strict=True))
+    return first_case(zip(inside, labels, strict=True))
 
 
 def recode(value: ColumnOrName, mapping: Mapping, keep_unmapped: bool = False) -> Column:
     """Translate values through a dictionary; the others become null, or stay with ``keep_unmapped``."""
     value = as_column(value)
-    return first_rule(((value == old, new) for old, new in mapping.items()), value if keep_unmapped else None)
+    return first_case(((value == old, new) for old, new in mapping.items()), value if keep_unmapped else None)
 
 
 def or_unknown(value: ColumnOrName) -> Column:
     """The value as text, with ``'unknown'`` for null, so that gaps form a visible segment."""
     return F.coalesce(as_column(value).cast("string"), F.lit(UNKNOWN))
+
+
+def _literal(code: str | int | None) -> str:
+    if isinstance(code, str):
+        return "'" + code.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "NULL" if code is None else str(code)

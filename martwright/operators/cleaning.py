@@ -45,11 +45,9 @@ def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
 
 def impute_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill the nulls of text columns with each column's most frequent value."""
-    return df.fillna(column_modes) if (column_modes := _column_modes(df, columns)) else df
-
-
-def _column_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    return dict(modes(df.unpivot([], list(columns), "feature", "value"), "value", ["feature"]).collect())
+    values = df.unpivot([], list(columns), "feature", "value")
+    most_frequent = dict(modes(values, "value", ["feature"]).collect())
+    return df.fillna(most_frequent) if most_frequent else df
 
 
 def impute_group_median(df: DataFrame, column: str, by: Sequence[str], sentinels: Sequence[float] = ()) -> DataFrame:

@@ -10,9 +10,11 @@ from martwright.functions.pvalues import correlation_p
 from martwright.operators.joins import lookup
 from martwright.operators.ordered import running_totals
 from martwright.operators.quantiles import Distribution
-from martwright.operators.reshape import melt, melt_numbers, union_tagged
+from martwright.operators.reshape import melt, melt_numbers, small_table, union_tagged
 from martwright.runtime import checkpoint
 
+_PAIR_NAMES = "pair int, feature_a string, feature_b string"
+
 
 def pearson_tests(df: DataFrame, target: str, variables: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Pearson's r of ``target`` with each variable and its two-sided p-value, over rows where both are known."""
@@ -56,14 +58,15 @@ def rank_correlations(
         .agg(F.expr("sort_array(collect_list(struct(feature, ranks))).ranks AS ranks"))
     )
     slot = {column: index for index, column in enumerate(sorted(columns))}
-    plan = F.expr(f"array({', '.join(f'array({slot[a]}, {scope[b]}, {slot[b]}, {scope[a]})' for a, b in pairs)})")
-    names = F.expr(f"array({', '.join(f'array({a!r}, {b!r})' for a, b in pairs)})[pair]")
+    places = ", ".join(f"array({slot[a]}, {scope[b]}, {slot[b]}, {scope[a]})" for a, b in pairs)
+    names = ((number, *pair) for number, pair in enumerate(pairs))
     return (
-        ranked_rows.select(*by, "ranks", F.posexplode(plan).alias("pair", "at"))
+        ranked_rows.selectExpr(*by, "ranks", f"posexplode(array({places})) AS (pair, at)")
         .selectExpr(*by, "pair", "ranks[at[0]][at[1]] AS a", "ranks[at[2]][at[3]] AS b")
         .groupBy(*by, "pair")
         .agg(F.regr_count("a", "b").alias("pair_count"), pearson("a", "b").alias("rho"))
-        .select(*by, names[0].alias("feature_a"), names[1].alias("feature_b"), "pair_count", "rho")
+        .join(small_table(df.sparkSession, names, _PAIR_NAMES), "pair", "inner" if by else "right")
+        .selectExpr(*by, "feature_a", "feature_b", "coalesce(pair_count, 0) AS pair_count", "rho")
     )
 
 

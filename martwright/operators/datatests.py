@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.checks import repeated_keys
-from martwright.operators.reshape import for_each, union_all
+from martwright.operators.reshape import count_per_table, small_table, union_all
 
 
 def not_null(column: str) -> Column:
@@ -59,22 +59,20 @@ class TableTests:
             )
         return union_all(found).select(F.lit(self.table_name).alias("table_name"), "*")
 
-    def roster(self) -> DataFrame:
-        """One row per test with the number of rows that it covers."""
-        counted = self.rows.select(F.lit(self.table_name).alias("table_name"), F.count("*").alias("rows_checked"))
-        return for_each(counted, "test_name", [*self.unique, *self.expect])
-
 
 def all_violations(suites: Iterable[TableTests]) -> DataFrame:
     """``table_name``, ``test_name``, ``failures`` and ``violating_row`` for everything that fails."""
     return union_all(suite.violations() for suite in suites)
 
 
-def summarize(suites: Iterable[TableTests], violations: DataFrame) -> DataFrame:
+def summarize(suites: Sequence[TableTests], violations: DataFrame) -> DataFrame:
     """One row per test, passed or not, from the (usually stored) result of ``all_violations``."""
+    tests = ((suite.table_name, name) for suite in suites for name in (*suite.unique, *suite.expect))
+    rows = {suite.table_name: suite.rows.selectExpr("true AS row") for suite in suites}
     failures = violations.groupBy("table_name", "test_name").agg(F.sum("failures").alias("failures"))
     return (
-        union_all(suite.roster() for suite in suites)
+        small_table(violations.sparkSession, tests, "table_name string, test_name string")
+        .join(count_per_table(rows, "count(row) AS rows_checked"), "table_name")
         .join(failures, ["table_name", "test_name"], "left")
         .fillna({"failures": 0})
         .selectExpr("test_name", "table_name", "rows_checked", "failures", "failures = 0 AS passed")

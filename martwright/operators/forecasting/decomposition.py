@@ -59,8 +59,9 @@ def stl(y: np.ndarray, period: int) -> tuple[np.ndarray, np.ndarray]:
             seasonal = cycle[period:-period] - level_of @ np.convolve(cycle, averages, "valid")
             trend = trend_of @ (y - seasonal)
         size = np.abs(y - trend - seasonal)
-        limit = max(6 * np.median(size), 1e-12 * np.abs(y).max(), 1e-300)
-        trust = (1 - (size / limit).clip(max=1) ** 2) ** 2
+        size /= max(6 * np.median(size), 1e-12 * np.abs(y).max(), 1e-300)
+        # The second term only matters where every nearby value is an outlier: the least outlying then carry the fit.
+        trust = (1 - size.clip(max=1) ** 2) ** 2 + 1e-12 / (1 + size) ** 4
     return trend, seasonal
 
 
@@ -79,8 +80,7 @@ class _Loess:
 
     def matrix(self, trust: np.ndarray) -> np.ndarray:
         """The linear map from values to smoothed values, given how far each value is trusted."""
-        # A trace of trust in every value keeps the fit defined where all nearby values are outliers.
-        weights = self.closeness * (trust + 1e-12)
+        weights = self.closeness * trust
         weights /= weights.sum(axis=1, keepdims=True)
         centre = (weights * self.offsets).sum(axis=1, keepdims=True)
         variance = (weights * (self.offsets - centre) ** 2).sum(axis=1, keepdims=True)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.runtime import checkpoint, store
+from martwright.runtime import checkpoint, estimated_bytes, store
 
 ROWS_PER_SALT = 100_000
 
@@ -64,4 +64,4 @@ def salted_join(
 
 def _fits_broadcast(df: DataFrame) -> bool:
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(df) <= threshold

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import PLAIN_DECIMAL
+from martwright.functions.rules import holds
 from martwright.functions.text import matches_of
 from martwright.runtime import spread
 
@@ -144,7 +145,7 @@ def _rings(vertices: DataFrame, shape: list[str]) -> DataFrame:
     )
     sign = "sign(area_m2) * if(ring_no = 0, 1, -1)"
     signed = {column: F.expr(f"{sign} * {column}") for column in ("area_m2", "moment_x", "moment_y")}
-    return sums.withColumns({"is_valid": F.expr("coalesce(is_valid AND point_count >= 4, false)"), **signed})
+    return sums.withColumns({"is_valid": holds("is_valid AND point_count >= 4 AND geometry_type IS NOT NULL"), **signed})
 
 
 def _fold(parts: DataFrame, whole: list[str], position: str) -> DataFrame:

@@ -44,7 +44,7 @@ def compare_sides(
             return F.abs(F.zeroifnull(a) - F.zeroifnull(b)) > tolerance
         return ~a.eqNullSafe(b)
 
-    presence = first_rule([(F.isnull(right), f"{left}_only"), (F.isnull(left), f"{right}_only")], "both")
+    presence = first_rule([(f"`{right}` IS NULL", f"{left}_only"), (f"`{left}` IS NULL", f"{right}_only")], "both")
     return (
         paired.withColumn("presence", presence)
         .withColumns({flag: F.when(F.expr("presence = 'both'"), differs(field)) for flag, field in flags.items()})

@@ -30,6 +30,13 @@ def union_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return union_all(frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items())
 
 
+def count_per_table(tables: Mapping[str, DataFrame], *counts: str) -> DataFrame:
+    """SQL counts of non-null values for each named table, empty ones included, from one shared aggregation."""
+    rows = union_tagged(tables, "table_name")
+    names = small_table(rows.sparkSession, zip(tables), "table_name string")
+    return union_all([rows, names]).groupBy("table_name").agg(*map(F.expr, counts))
+
+
 def melt(
     df: DataFrame, keep: Sequence[ColumnOrName], values: Mapping[str, ColumnOrName], name: str, value: str
 ) -> DataFrame:

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.rules import band
+from martwright.functions.rules import band, or_unknown
 from martwright.operators.ordered import first_per_key
-from martwright.operators.reshape import melt, melt_numbers
+from martwright.operators.reshape import crosstab, melt, melt_numbers
 from martwright.operators.significance import ARMS, Fraction, Mean
 from martwright.plans.experiments.exports import INQUIRY_TYPES, PLANS, Exports
 
@@ -104,6 +104,16 @@ def weekly_comparison(daily: DataFrame, end_of_first_week: date = END_OF_FIRST_W
     )
 
 
+def arm_balance(exports: Exports) -> DataFrame:
+    """How each gender, age band and user type is split between the arms; a lopsided split questions the assignment."""
+    traits = {"gender": "gender", "age": band("age", _AGE_EDGES, _AGE_LABELS), "user_type": "user_type"}
+    segments = {name: or_unknown(trait) for name, trait in traits.items()}
+    members = melt(exports.enrolled, ["arm"], segments, "dimension", "segment")
+    return crosstab(members, ["dimension", "segment"], "arm", ARMS).selectExpr(
+        "dimension", "segment", "A AS users_a", "B AS users_b", "B / (A + B) AS share_b"
+    )
+
+
 def segment_metrics(units: DataFrame, exports: Exports) -> DataFrame:
     """The main metrics per arm within gender, age and device segments; a user counts once in each device used."""
     facts = ["user_id", "arm", "revenue", "subscription_type", "refund_inquiries"]

@@ -31,6 +31,11 @@ def ab_export_issues(spark: SparkSession, source_dir: str) -> DataFrame:
     return export_issues(read_exports(spark, source_dir))
 
 
+def ab_arm_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check that the assignment spread each kind of user evenly over the arms."""
+    return analysis.arm_balance(read_exports(spark, source_dir))
+
+
 def ab_unit_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build one analysis row per enrolled user from the activity, payment, subscription and inquiry exports."""
     return analysis.unit_table(read_exports(spark, source_dir))

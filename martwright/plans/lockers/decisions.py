@@ -110,7 +110,7 @@ def decide(diagnosed: DataFrame, trends: DataFrame, borderline_pct: float = BORD
 
 
 def _apply(rules: list[Rule], action: str, rank: str) -> dict[str, Column]:
-    tests = [F.expr(f"diagnostic_group_code = '{rule.group}' AND ({rule.condition})") for rule in rules]
+    tests = [f"diagnostic_group_code = '{rule.group}' AND ({rule.condition})" for rule in rules]
     return {
         action: first_rule(zip(tests, (rule.action for rule in rules), strict=True)),
         rank: first_rule(zip(tests, (rule.rank for rule in rules), strict=True)),

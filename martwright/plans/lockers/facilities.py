@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import comparable, percent, percent_change, round_half_even
-from martwright.functions.rules import band, first_rule
+from martwright.functions.rules import band, first_case, first_rule
 from martwright.functions.text import match_key
 from martwright.operators.cleaning import column_quantiles
 from martwright.operators.joins import lookup
@@ -92,7 +92,7 @@ def benchmark(histories: DataFrame) -> DataFrame:
     low, _, high = map(comparable, quartiles["efficiency"])
     size = F.when(F.col("locker_count") < comparable(medians["locker_count"]), "small").otherwise("large")
     profiles = [
-        ("efficiency IS NULL", "check_data"),
+        (F.isnull("efficiency"), "check_data"),
         (comparable("efficiency") >= high, F.concat(size, F.lit("_high"))),
         (comparable("efficiency") <= low, F.concat(size, F.lit("_low"))),
     ]
@@ -102,7 +102,7 @@ def benchmark(histories: DataFrame) -> DataFrame:
         "district",
         "efficiency",
         *(percent(measure, medians[measure]).alias(index) for measure, index in indices.items()),
-        first_rule(profiles, "middle").alias("profile_type"),
+        first_case(profiles, "middle").alias("profile_type"),
         first_rule(gaps, "observed").alias("data_status"),
     )
 

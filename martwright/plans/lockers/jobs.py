@@ -46,9 +46,9 @@ def locker_registry_ingest(
 def locker_sheets_clean(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the occupancy and usage spreadsheets to one typed, keyed row per sheet and facility."""
     typed = checkpoint(sheets.typed_rows(read_table(spark, source_dir, "locker_sheets")))
-    cleaned, _ = Warehouse(spark, output_dir).write_all(
-        clean_sheets=sheets.clean_sheets(typed), sheet_issues=sheets.sheet_issues(typed)
-    )
+    cleaned = checkpoint(sheets.clean_sheets(typed))
+    tables = {f"{name}_sheet": cleaned.where(F.col("sheet") == name) for name in sheets.SHEETS}
+    Warehouse(spark, output_dir).write_all(**tables, sheet_issues=sheets.sheet_issues(typed))
     return cleaned
 
 

@@ -61,12 +61,15 @@ def growth_by_channel(events: DataFrame) -> DataFrame:
 
 
 def click_through_rates(events: DataFrame, attributes: Sequence[str] = PLACEMENT_ATTRIBUTES) -> DataFrame:
-    """Clicks over impressions for every value of each placement attribute."""
-    properties = parse_object("props", ", ".join(f"`{name}`: string" for name in attributes))
-    shown = once(events.where("event_type IN ('impression', 'click')"), "event_type", properties.alias("placement"))
-    placements = shown.groupBy("placement").agg(
-        F.expr("count_if(event_type = 'impression') AS impressions"),
-        F.expr("count_if(event_type = 'click') AS click_count"),
+    """Clicks over impressions for every value of each placement attribute; equal properties are parsed only once."""
+    placements = (
+        once(events.where("event_type IN ('impression', 'click')"), "event_type", "props")
+        .groupBy("props")
+        .agg(
+            F.expr("count_if(event_type = 'impression') AS impressions"),
+            F.expr("count_if(event_type = 'click') AS click_count"),
+        )
+        .withColumn("placement", parse_object("props", ", ".join(f"`{name}`: string" for name in attributes)))
     )
     values = {name: or_unknown(F.col("placement")[name]) for name in attributes}
     return (

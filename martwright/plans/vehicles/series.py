@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martwright.functions.aggregates import weighted_mean
 from martwright.functions.dates import month_range
 from martwright.functions.numbers import comparable, percent_change
-from martwright.functions.rules import first_rule
+from martwright.functions.rules import first_case
 from martwright.operators.checks import repeated_keys
 from martwright.operators.correlation import rank_correlations
 from martwright.operators.datatests import derived_from
@@ -55,7 +55,7 @@ def with_changes(monthly: DataFrame) -> DataFrame:
             "mom_pct": percent_change(before[1], "units"),
             "yoy_pct": percent_change(before[12], "units"),
             "moving_avg_3": (F.col("units") + before[1] + before[2]) / 3,
-            "split_name": first_rule(splits, "train"),
+            "split_name": first_case(splits, "train"),
         }
     )
 

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+SPREAD_BYTES = 4 << 20
+
 # No result depends on these; they only make the jobs faster and tidier.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -70,14 +72,20 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The planner's estimate of the frame's size: the size of its files for a scan, and far too high after a join."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` over all cores, ahead of work that costs far more than the rows' size suggests.
+    """Partition by ``keys`` ahead of work that costs far more than the rows' size suggests.
 
-    The explicit partition count stops adaptive execution from merging small but expensive partitions.
+    Every core gets a partition, and a large input up to ``spark.sql.shuffle.partitions``. Naming the count stops
+    adaptive execution from merging partitions that are small but expensive.
     """
     spark = df.sparkSession
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return df.repartition(partitions, *keys)
+    by_size = min(estimated_bytes(df) // SPREAD_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(max(by_size, spark.sparkContext.defaultParallelism), *keys)
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]], threads: int = 8) -> list[T]:

@@ -1,11 +1,11 @@
 """Reading a folder of CSV files whose encodings are mixed and not declared.
 
-No file is ever held whole. In all supported encodings the bytes of line ends, commas and quotes never occur inside
-another character, so Spark can split the files into lines and cells first and the text is decoded afterwards.
+No task ever holds a whole file. In all supported encodings the bytes of line ends and quotes never occur inside
+another character, so Spark can split the files into records first and decode them afterwards.
 """
 
 import csv
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +14,11 @@ from pyspark.sql.types import StructType
 
 from martwright.operators.checks import DataError
 from martwright.operators.joins import lookup
-from martwright.runtime import checkpoint
-from martwright.sources.csv import DIALECT
+from martwright.operators.ordered import running_totals
+from martwright.runtime import checkpoint, store
 
 ENCODINGS = ("utf-8", "cp949", "euc-kr")
-
-# Maps every byte to one character and back, so that cells pass through the CSV reader undecoded.
-_BYTE_PRESERVING = "ISO-8859-1"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_encoded_csv(spark: SparkSession, path: str, schema: str, encodings: Sequence[str] = ENCODINGS) -> DataFrame:
@@ -30,72 +28,92 @@ def read_encoded_csv(spark: SparkSession, path: str, schema: str, encodings: Seq
     are null. A file that no encoding decodes, or that lacks a declared column, stops the read.
     """
     declared = StructType.fromDDL(schema)
-    files = checkpoint(_inspect_files(spark, path, declared.names, encodings))
+    # Stored, so that both passes below agree on each line's place.
+    lines = store(
+        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS file",
+            "(_metadata.file_block_start AS block, monotonically_increasing_id() AS line_id) AS place",
+            "binary(value) AS line",
+            """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd_quotes""",
+        )
+    )
+    files = checkpoint(_inspect_files(lines, declared.names, encodings))
     summary = files.selectExpr(
         "min(if(encoding IS NULL, file, NULL)) AS undecodable",
         "min(if(array_contains(positions, -1), file, NULL)) AS incomplete",
         "coalesce(max(width), 1) AS width",
-        "coalesce(any(has_line_breaks), false) AS multi_line",
+        "any(has_line_breaks) AS has_line_breaks",
     ).first()
     if summary.undecodable:
         raise DataError(f"{summary.undecodable} is not in any of the encodings {', '.join(encodings)}")
     if summary.incomplete:
         raise DataError(f"{summary.incomplete} lacks one of the required columns {', '.join(declared.names)}")
 
-    reader = spark.read.options(**DIALECT, encoding=_BYTE_PRESERVING, multiLine=summary.multi_line)
-    raw = reader.csv(path, ", ".join(f"c{index} string" for index in range(summary.width)), recursiveFileLookup=True)
-    rows = raw.select(F.col("_metadata.file_path").alias("file"), F.array(*raw.columns).alias("cells"))
-
     @F.pandas_udf("string")
-    def decode(cells: pd.Series, codecs: pd.Series) -> pd.Series:
-        texts = [cell.encode(_BYTE_PRESERVING).decode(codec) if cell else None for cell, codec in zip(cells, codecs)]
-        return pd.Series(texts, dtype=object)
+    def decode(records: pd.Series, codecs: pd.Series) -> pd.Series:
+        return records.combine(codecs, lambda record, codec: record.decode(codec).removesuffix("\r"))
 
+    slots = [f"c{index}" for index in range(summary.width)]
+    cells = F.from_csv(decode("line", "encoding"), ", ".join(f"{slot} string" for slot in slots), {"escape": '"'})
+    picked = f"array({', '.join(f'cells.{slot}' for slot in slots)})"
     columns = (
-        decode(F.expr(f"cells[positions[{index}]]"), "encoding").cast(field.dataType).alias(field.name)
+        F.expr(f"nullif({picked}[positions[{index}]], '')").cast(field.dataType).alias(field.name)
         for index, field in enumerate(declared)
     )
-    return lookup(rows, files.select("file", "encoding", "positions"), ["file"]).select(*columns, "encoding")
+    return (
+        lookup(_rejoin_records(lines) if summary.has_line_breaks else lines, files, ["file"])
+        .where("place != header_place AND line NOT IN (X'', X'0D')")
+        .withColumn("cells", cells)
+        .select(*columns, "encoding")
+    )
 
 
-def _inspect_files(spark: SparkSession, path: str, required: Sequence[str], encodings: Sequence[str]) -> DataFrame:
+def _inspect_files(lines: DataFrame, required: Sequence[str], encodings: Sequence[str]) -> DataFrame:
     """Per file: its encoding, its header's width, where the required columns are, and whether cells span lines."""
 
-    def decodes(line: bytes, encoding: str) -> bool:
-        try:
-            line.decode(encoding)
-        except UnicodeDecodeError:
-            return False
-        return True
-
     @F.pandas_udf("int")
-    def fitting_encodings(lines: pd.Series) -> pd.Series:
-        return lines.map(lambda line: sum(decodes(line, name) << bit for bit, name in enumerate(encodings)))
+    def fitting_encodings(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda line: sum(_decodes(line, name) << bit for bit, name in enumerate(encodings)))
 
     def layout(fitting: int, header: bytes) -> tuple:
         encoding = next((name for bit, name in enumerate(encodings) if fitting >> bit & 1), None)
-        text = header.decode(encoding or _BYTE_PRESERVING).removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")
+        text = header.decode(encoding).removeprefix(BYTE_ORDER_MARK) if encoding else ""
         names = [name.strip() for name in next(csv.reader([text], skipinitialspace=True))]
         return encoding, len(names), [names.index(name) if name in names else -1 for name in required]
 
-    def with_layout(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            layouts = pd.DataFrame(map(layout, batch.fitting, batch.header), columns=["encoding", "width", "positions"])
-            yield batch[["file", "has_line_breaks"]].join(layouts)
+    @F.pandas_udf("encoding string, width int, positions array<int>")
+    def layouts(fitting: pd.Series, headers: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(layout, fitting, headers))
 
-    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
-        "_metadata.file_path AS file",
-        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
-        "binary(value) AS line",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS leaves_quote_open""",
-    )
     return (
         lines.withColumn("fitting", fitting_encodings("line"))
         .groupBy("file")
         .agg(
             F.bit_and("fitting").alias("fitting"),
             F.min_by("line", "place").alias("header"),
-            F.bool_or("leaves_quote_open").alias("has_line_breaks"),
+            F.min("place").alias("header_place"),
+            F.expr("any(odd_quotes = 1) AS has_line_breaks"),
         )
-        .mapInPandas(with_layout, "file string, has_line_breaks boolean, encoding string, width int, positions array<int>")
+        .select("file", "header_place", "has_line_breaks", F.inline(F.array(layouts("fitting", "header"))))
+    )
+
+
+def _decodes(line: bytes, encoding: str) -> bool:
+    try:
+        line.decode(encoding)
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def _rejoin_records(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record that spans several: from one with an odd number of quotes to the next such."""
+    counted = running_totals(lines, ["file"], ["place"], ["odd_quotes"])
+    spans = "odd_quotes = 1 OR odd_quotes_running % 2 = 1"
+    text = r"array_join(sort_array(collect_list((place, string(line) AS piece))).piece, '\n')"
+    joined = (
+        counted.where(spans)
+        .groupBy("file", F.expr("(odd_quotes_running + 1) div 2"))
+        .agg(F.min("place").alias("place"), F.expr(f"binary({text}) AS line"))
     )
+    return counted.where(f"NOT ({spans})").select("file", "place", "line").union(joined.select("file", "place", "line"))

@@ -36,18 +36,16 @@ _PAYLOAD_FIELDS = """
 
 def classify(fetches: DataFrame) -> DataFrame:
     """Add the parsed ``payload``, its ``entries`` and the ``outcome``: good, http_failure or bad_payload."""
-    is_json = F.col("feed").isin(*_LISTS)
-    outcome = first_rule(
-        [
-            ("http_status IS DISTINCT FROM 200", "http_failure"),
-            (F.isnull("body") | (is_json & F.isnull("entries")), "bad_payload"),
-        ],
-        "good",
-    )
+    is_json = f"feed IN {tuple(_LISTS)}"
+    lists = " ".join(f"WHEN '{feed}' THEN payload.{path}" for feed, path in _LISTS.items())
+    failures = [
+        ("http_status IS DISTINCT FROM 200", "http_failure"),
+        (f"body IS NULL OR {is_json} AND entries IS NULL", "bad_payload"),
+    ]
     return (
-        fetches.withColumn("payload", F.when(is_json, parse_object("body", _PAYLOAD_FIELDS)))
-        .withColumn("entries", first_rule((f"feed = '{feed}'", F.col(f"payload.{at}")) for feed, at in _LISTS.items()))
-        .withColumn("outcome", outcome)
+        fetches.withColumn("payload", F.when(F.expr(is_json), parse_object("body", _PAYLOAD_FIELDS)))
+        .withColumn("entries", F.expr(f"CASE feed {lists} END"))
+        .withColumn("outcome", first_rule(failures, "good"))
     )
 
 

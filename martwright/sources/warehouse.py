@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.operators.checks import DataError
-from martwright.operators.reshape import union_tagged
+from martwright.operators.reshape import count_per_table
 from martwright.runtime import in_parallel, scratch_path
 from martwright.sources.csv import write_csv
 from martwright.sources.files import exists
@@ -60,7 +60,4 @@ def publish_view(name: str, df: DataFrame) -> DataFrame:
 def row_and_key_counts(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """``table_name``, ``row_count`` and ``key_count`` for each ``name: (table, key)``, as a receipt of a load."""
     keys = {name: df.selectExpr(f"to_json(struct({', '.join(key)})) AS key") for name, (df, key) in tables.items()}
-    counted = {
-        name: df.selectExpr("count(*) AS row_count", "count(DISTINCT key) AS key_count") for name, df in keys.items()
-    }
-    return union_tagged(counted, "table_name")
+    return count_per_table(keys, "count(key) AS row_count", "count(DISTINCT key) AS key_count")

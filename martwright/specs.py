@@ -18,11 +18,21 @@ def _statements() -> dict[str, str]:
 
 
 def _with_inputs(name: str) -> list[str]:
-    inputs = [used for line in _USES.findall(_statements()[name]) for used in line.split(", ")]
+    inputs = [used for line in _USES.findall(statement_text(name)) for used in line.split(", ")]
     return list(dict.fromkeys([*(step for used in inputs for step in _with_inputs(used)), name]))
 
 
+def statement_names() -> list[str]:
+    """The names of all statements: those of jobs, and the shared steps that they use."""
+    return sorted(_statements())
+
+
+def statement_text(name: str) -> str:
+    """One statement on its own, without those that it uses."""
+    return _statements()[name]
+
+
 def spec_sql(name: str) -> str:
     """The self-contained query for the statement ``name``."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_statements()[step]})" for step in _with_inputs(name))
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{statement_text(step)})" for step in _with_inputs(name))
     return f"WITH {steps}\nSELECT * FROM {name}"

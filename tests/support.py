@@ -1,10 +1,13 @@
 """Helpers shared by the tests: building small frames and comparing jobs with their SQL statements."""
 
+import json
 import math
 from collections.abc import Iterable, Sequence
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -12,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from martwright.sources.tables import SCHEMAS
+from martwright.specs import spec_sql
 
 
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
@@ -34,6 +38,41 @@ def write_source(folder: Path, name: str, records: Iterable[dict]) -> str:
     return str(folder)
 
 
+def read_source(source_dir: str, name: str) -> pd.DataFrame:
+    """A raw table in pandas, for brute-force calculations."""
+    return pq.read_table(f"{source_dir}/{name}.parquet").to_pandas()
+
+
+def read_export(output_dir: Path, name: str) -> pd.DataFrame:
+    """All part files of a CSV export."""
+    return pd.concat(map(pd.read_csv, sorted((output_dir / f"{name}.csv").glob("part-*"))), ignore_index=True)
+
+
+def fetch(fetch_id: int, feed: str, body: object, subject: str = "s", page_key: str = "1", **overrides) -> dict:
+    """A successful fetch, landed ``fetch_id`` minutes into the year; a body that is not text is sent as JSON."""
+    return {
+        "fetch_id": fetch_id,
+        "feed": feed,
+        "subject": subject,
+        "page_key": page_key,
+        "url": "https://films.example/list?page=1",
+        "fetched_at": datetime(2026, 1, 1) + timedelta(minutes=fetch_id),
+        "http_status": 200,
+        "body": body if body is None or isinstance(body, str) else json.dumps(body),
+    } | overrides
+
+
+def chart_body(*films: dict) -> dict:
+    """The payload of a daily chart."""
+    return {"boxOfficeResult": {"dailyBoxOfficeList": list(films)}}
+
+
+def stated(source_dir: str, name: str) -> pd.DataFrame:
+    """The result of a SQL statement of the library, in pandas."""
+    columns, records = run_sql(source_dir, spec_sql(name))
+    return pd.DataFrame(records, columns=columns)
+
+
 def run_sql(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a query in DuckDB, over views of the tables in a source folder."""
     with duckdb.connect() as database:
