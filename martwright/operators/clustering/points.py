@@ -8,10 +8,10 @@ from typing import Protocol, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.passes import Batch, Scanner, to_batch
+from martwright.operators.passes import Batch, Scanner, map_vectors, to_batch
 from martwright.operators.sampling import SEED, uniform
 from martwright.runtime import cached, spread
 
@@ -61,12 +61,22 @@ def cached_points(df: DataFrame, key: str, seed: int = SEED) -> Iterator[PointTa
         yield PointTable(keyed, key)
 
 
+def label_column(labelling: Labelling) -> Column:
+    """Each row's cluster under the labelling."""
+    return map_vectors(lambda batch: labelling.labels(batch)[:, None], labelling.space)[0].cast("int")
+
+
+def distance_factors(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two sets, extended so that the dot product of a point and a centre is their squared distance."""
+    return (
+        np.column_stack([points, np.einsum("ij,ij->i", points, points), np.ones(len(points))]),
+        np.column_stack([-2 * centres, np.ones(len(centres)), np.einsum("ij,ij->i", centres, centres)]),
+    )
+
+
 def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The squared Euclidean distance from each point (rows) to each centre (columns)."""
-    left = np.column_stack([points, np.einsum("ij,ij->i", points, points), np.ones(len(points))])
-    right = np.column_stack([-2 * centres, np.ones(len(centres)), np.einsum("ij,ij->i", centres, centres)])
-    distances = left @ right.T
-    return np.maximum(distances, 0, out=distances)
+    return np.inner(*distance_factors(points, centres)).clip(0)
 
 
 def sums_by_label(values: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:

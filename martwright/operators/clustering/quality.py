@@ -6,14 +6,35 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-
-from martwright.operators.clustering.points import Labelling, PointTable, squared_distances, sums_by_label
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from martwright.operators.checks import DataError
+from martwright.operators.clustering.kmeans import Centres
+from martwright.operators.clustering.points import (
+    Labelling,
+    PointTable,
+    cached_points,
+    distance_factors,
+    label_column,
+    sums_by_label,
+)
+from martwright.operators.evaluation import adjusted_rand
+from martwright.operators.joins import with_scalars
 from martwright.operators.passes import Batch
+from martwright.operators.reshape import small_table
+
+# Landmarks per cluster: a mean silhouette needs fewer than the silhouette of each single row.
+LANDMARKS_FOR_MEAN = 256
+LANDMARKS_FOR_EACH = 1536
+
+# Centroids and landmarks go to every task, and some measures compare every two clusters.
+MAX_CLUSTERS = 4096
 
 # A cluster is cut into shells around its centroid, four for each doubling of the radius.
 _SHELLS = 48
 _MIN_LANDMARKS_PER_SHELL = 6
-_ROWS_PER_STEP = 256
+_DISTANCES_PER_STEP = 100_000
 
 
 class Quality(NamedTuple):
@@ -27,6 +48,9 @@ class Quality(NamedTuple):
     max_share: float
 
 
+QUALITY_SCHEMA = ", ".join(f"{measure} double" for measure in Quality._fields)
+
+
 @dataclass(frozen=True)
 class Outline:
     """A summary of each cluster of a labelling whose size does not grow with the data.
@@ -49,10 +73,7 @@ class Outline:
         vectors, labels = batch[self.labelling.space], self.labelling.labels(batch)
         distances = np.full((len(vectors), self.labelling.k), np.inf)
         for cluster in np.flatnonzero(self.sizes):
-            marks, weights = self.landmarks[cluster]
-            for start in range(0, len(vectors), _ROWS_PER_STEP):
-                rows = slice(start, start + _ROWS_PER_STEP)
-                distances[rows, cluster] = np.sqrt(squared_distances(vectors[rows], marks)) @ weights
+            distances[:, cluster] = _mean_distances(vectors - self.centroids[cluster], *self.landmarks[cluster])
         own = np.arange(len(vectors)), labels
         company = self.sizes[labels] - 1
         inside = distances[own] * (company + 1) / company.clip(1)
@@ -69,7 +90,9 @@ class Outline:
         return labels, labels * _SHELLS + shells.astype(int), radii
 
 
-def outline_clusters(points: PointTable, labellings: Sequence[Labelling], landmarks: int) -> list[Outline]:
+def outline_clusters(
+    points: PointTable, labellings: Sequence[Labelling], landmarks: int = LANDMARKS_FOR_MEAN
+) -> list[Outline]:
     """Outline every labelling of a non-empty table with about ``landmarks`` rows per cluster, in three passes."""
     moments = points.sums([partial(_moments, labelling) for labelling in labellings])
     outlines = list(map(_from_moments, labellings, moments))
@@ -88,6 +111,46 @@ def judge(points: PointTable, outlines: Sequence[Outline]) -> list[Quality]:
     return [_quality(outline, total) for outline, (total,) in zip(outlines, totals, strict=True)]
 
 
+def score_labelling(vectors: DataFrame, key: str, landmarks: int = LANDMARKS_FOR_MEAN) -> DataFrame:
+    """One row that judges the integer ``label`` given to each ``vector``, also by agreement with its own centroids."""
+    values = np.sort([label for (label,) in vectors.select("label").distinct().take(MAX_CLUSTERS + 1)])
+    if len(values) > MAX_CLUSTERS:
+        raise DataError(f"a labelling with more than {MAX_CLUSTERS} clusters cannot be scored")
+    quality, nearest = [None] * len(Quality._fields), F.col("label")
+    if len(values):
+        with cached_points(vectors.select(key, "vector", "label"), key) as points:
+            outlines = outline_clusters(points, [_GivenLabels("vector", len(values), values)], landmarks)
+            (quality,) = judge(points, outlines)
+        nearest = label_column(Centres("vector", outlines[0].centroids))
+    agreement = adjusted_rand(vectors.withColumn("nearest", nearest), "label", "nearest")
+    return with_scalars(small_table(vectors.sparkSession, [quality], QUALITY_SCHEMA), agreement).selectExpr(
+        "row_count AS point_count", f"{len(values)} AS cluster_count", "min_share", "max_share", "calinski_harabasz",
+        "davies_bouldin", "adjusted_rand", "silhouette",
+    )
+
+
+@dataclass(frozen=True)
+class _GivenLabels:
+    """The labelling that the column ``label`` states, out of the sorted ``values``."""
+
+    space: str
+    k: int
+    values: np.ndarray
+
+    def labels(self, batch: Batch) -> np.ndarray:
+        return np.searchsorted(self.values, batch["label"])
+
+
+def _mean_distances(offsets: np.ndarray, marks: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each row's weighted mean distance to the landmarks. Measured from the centroid, single precision is enough."""
+    left, right = (factor.astype(np.float32) for factor in distance_factors(offsets, marks))
+    means, weights = [], weights.astype(np.float32)
+    for rows in np.array_split(left, len(left) * len(right) // _DISTANCES_PER_STEP + 1):
+        squares = rows @ right.T
+        means.append(np.sqrt(np.abs(squares, out=squares), out=squares) @ weights)
+    return np.concatenate(means)
+
+
 def _moments(labelling: Labelling, batch: Batch) -> np.ndarray:
     vectors = batch[labelling.space]
     return sums_by_label(np.column_stack([(vectors**2).sum(axis=1), vectors]), labelling.labels(batch), labelling.k)
@@ -116,10 +179,10 @@ def _complete(outline: Outline, shell_totals: np.ndarray, flat: np.ndarray) -> O
     shells = drawn[:, 0].astype(int)
     stands_for = counts[shells] / np.bincount(shells)[shells]
     landmarks = []
-    for cluster, centroid in enumerate(outline.centroids):
+    for cluster in range(outline.labelling.k):
         members = shells // _SHELLS == cluster
         marks, weights = drawn[members, 1:], stands_for[members] / max(stands_for[members].sum(), 1)
-        landmarks.append((marks + (centroid - weights @ marks), weights))
+        landmarks.append((marks - weights @ marks, weights))
     by_cluster = distances.reshape(-1, _SHELLS).sum(axis=1)
     return replace(outline, distance_sums=by_cluster, inertia=float(squares.sum()), landmarks=landmarks)
 

@@ -11,7 +11,7 @@ from martwright.operators.joins import lookup
 from martwright.operators.ordered import running_totals
 from martwright.operators.quantiles import Distribution
 from martwright.operators.reshape import melt, melt_numbers, small_table, union_tagged
-from martwright.runtime import checkpoint
+from martwright.runtime import checkpoint, spread
 
 _PAIR_NAMES = "pair int, feature_a string, feature_b string"
 
@@ -53,7 +53,7 @@ def rank_correlations(
     )
     # A row regathers one entry per column, so these groups have a fixed size.
     ranked_rows = (
-        lookup(melt_numbers(df, [*by, key], columns), ranks, [*by, "feature", "value"])
+        lookup(melt_numbers(spread(df, *by, key), [*by, key], columns), ranks, [*by, "feature", "value"])
         .groupBy(*by, key)
         .agg(F.expr("sort_array(collect_list(struct(feature, ranks))).ranks AS ranks"))
     )

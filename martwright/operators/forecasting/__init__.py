@@ -1,6 +1,20 @@
 """Diagnosing and forecasting many regular series at once.
 
 A series is one row with its key columns and ``values``, an array in time order whose length the calendar bounds.
-Spark builds the series, spreads series and model families over the executors, and does all scoring and selection.
-Only the fit of one family to one series runs in NumPy.
+Spark builds the series, spreads them over the executors, and does all scoring and selection. Only the fit of one
+model family to one series runs in NumPy.
 """
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from martwright.runtime import checkpoint, spread
+
+
+def partition_series(series: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Spread the series over all cores; searching, ranking and refitting then need no further shuffle.
+
+    Without the checkpoint Spark would merge this shuffle with the one that built the series, and then coalesce it.
+    """
+    return spread(checkpoint(series), *key)

@@ -7,8 +7,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.runtime import spread
-
 SEASONAL_WINDOW = 7
 INNER_PASSES = 2
 ROBUST_PASSES = 15
@@ -28,8 +26,7 @@ def decompose(series: DataFrame, key: Sequence[str]) -> DataFrame:
 
     whole_series = Window.partitionBy(*key)
     return (
-        spread(series, *key)
-        .withColumn("parts", components("values", "period"))
+        series.withColumn("parts", components("values", "period"))
         .selectExpr("*", "posexplode_outer(values) AS (step, value)")
         .selectExpr("* EXCEPT (values, parts)", "parts[0][step] AS trend", "parts[1][step] AS seasonal")
         .withColumn("residual", F.expr("value - trend - seasonal"))

@@ -57,18 +57,20 @@ def periodogram(series: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def select_season(series: DataFrame, key: Sequence[str], periods: Sequence[int] = SEASONAL_PERIODS) -> DataFrame:
+def select_season(
+    series: DataFrame, key: Sequence[str], periods: Sequence[int] = SEASONAL_PERIODS, keep: Sequence[str] = ()
+) -> DataFrame:
     """Rank the candidate periods by autocorrelation and by spectral power, and mark the best sum of ranks."""
     rivals = Window.partitionBy(*key)
     # Ranked on rounded, scale-free values, so that rounding noise cannot break a tie.
-    ranks = (F.rank().over(rivals.orderBy(F.round(x, 12).desc())) for x in ("acf", F.try_divide("spectral_power", "squares")))
+    evidence = ("acf", F.try_divide("spectral_power", "squares"))
     return (
-        for_each(_detrended(series, key), "period", periods)
+        for_each(_detrended(series, [*key, *keep]), "period", periods)
         .selectExpr(
-            *key, "period", "squares", f"coalesce({_acf('period')}, 0) AS acf",
+            *key, *keep, "period", "squares", f"coalesce({_acf('period')}, 0) AS acf",
             f"{_power('ceil(size(r) / period - 0.5)')} AS spectral_power",
         )
-        .withColumn("rank_sum", sum(ranks))
+        .withColumn("rank_sum", sum(F.rank().over(rivals.orderBy(F.round(each, 12).desc())) for each in evidence))
         .withColumn("is_selected", F.row_number().over(rivals.orderBy("rank_sum", "period")) == 1)
         .drop("squares")
     )

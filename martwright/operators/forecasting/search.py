@@ -18,7 +18,6 @@ from martwright.operators.forecasting import arima, smoothing, trend_fourier
 from martwright.operators.forecasting.diagnostics import SEASONAL_PERIODS, error_measures
 from martwright.operators.ordered import first_per_key
 from martwright.operators.reshape import for_each
-from martwright.runtime import spread
 
 HORIZON = 12
 
@@ -52,11 +51,11 @@ def forecast_candidates(tasks: DataFrame, held_back: int, horizon: int = HORIZON
     """
     history = F.expr(f"slice(values, 1, size(values) - {held_back})")
     fitted = tasks.withColumn("fits", _fit_family(F.struct("family", "candidates", "period", history), horizon))
+    naive = F.when(F.col("family") == "baseline", _repeated(held_back, horizon))
     return (
         fitted.selectExpr("*", "posexplode_outer(candidates) AS (at, candidate)")
         .selectExpr("* EXCEPT (at, candidates, fits)", "inline(array(fits[at]))")
-        .withColumn("forecast", F.when(F.expr("family = 'baseline'"), _repeated(held_back, horizon)).otherwise(F.col("forecast")))
-        .withColumn("actual", _actual(held_back, horizon))
+        .withColumns({"forecast": F.coalesce(naive, "forecast"), "actual": _actual(held_back, horizon)})
     )
 
 
@@ -73,7 +72,7 @@ def validate(tasks: DataFrame, key: Sequence[str], horizon: int = HORIZON) -> Da
     """Every candidate's ``status`` and ``validation_mae``, and its ``candidate_rank`` within its series and family."""
     merit = Window.partitionBy(*key, "family").orderBy(F.asc_nulls_last("validation_mae"), "aic", "candidate")
     return (
-        forecast_candidates(spread(tasks, *key, "family"), 2 * horizon, horizon)
+        forecast_candidates(tasks, 2 * horizon, horizon)
         .withColumns({"status": _status(), "validation_mae": error_measures()["mae"]})
         .withColumn("candidate_rank", F.when(F.isnotnull("forecast"), F.row_number().over(merit)))
     )
@@ -105,7 +104,7 @@ def choose_seasonal_method(series: DataFrame, key: Sequence[str], horizon: int =
 def refit_or_repeat(chosen: DataFrame, key: Sequence[str], held_back: int, horizon: int = HORIZON) -> DataFrame:
     """``refit``, falling back to repeating the last season where the fit fails."""
     fallback = _repeated(held_back, horizon, "period")
-    return refit(spread(chosen, *key), key, held_back, horizon).withColumn("forecast", F.coalesce("forecast", fallback))
+    return refit(chosen, key, held_back, horizon).withColumn("forecast", F.coalesce("forecast", fallback))
 
 
 def _repeated(held_back: int | str, horizon: int, period: str | None = None) -> Column:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from martwright.operators.reshape import melt
 from martwright.operators.significance import ALPHA
-from martwright.runtime import spread
 
 # MacKinnon (1994), one series with a constant: polynomials from the statistic to a normal score, lowest power first,
 # below and above their meeting point, and the range in which they hold.
@@ -38,7 +37,7 @@ def stationarity_tests(series: DataFrame, key: Sequence[str]) -> DataFrame:
 
     changes = F.expr("transform(slice(values, 2, size(values)), (y, t) -> y - values[t])")
     return (
-        melt(spread(series, *key), key, {"level": "values", "first_difference": changes}, "transform", "values")
+        melt(series, key, {"level": "values", "first_difference": changes}, "transform", "values")
         .withColumn("tests", both_tests("values", F.expr("transform = 'level'")))
         .selectExpr(*key, "transform", "size(values) AS value_count", "tests.*")
         .withColumn("is_stationary", F.expr(f"adf_p < {ALPHA} AND kpss_p >= {ALPHA}"))

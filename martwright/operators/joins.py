@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.runtime import checkpoint, estimated_bytes, store
@@ -46,8 +46,8 @@ def salted_join(
 ) -> DataFrame:
     """A shuffled many-to-one join that splits each hot key's facts over as many tasks as their number calls for.
 
-    Only the table rows of hot keys are copied. A fact's salt is a hash of its contents, so a retried task sends it to
-    the same place; facts that are equal in every column should be counted, not repeated.
+    Only the table rows of hot keys are copied. A fact's salt is a hash of its contents and its input partition, which
+    splits up even identical facts and gives the same answer when a task is retried.
     """
     hot = checkpoint(
         facts.groupBy(*keys)
@@ -57,9 +57,13 @@ def salted_join(
         .limit(MAX_HOT_KEYS)
     )
     salts = F.coalesce("_salts", F.lit(1))
-    salted = join_nullsafe(facts, F.broadcast(hot), keys).withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), salts))
-    copied = join_nullsafe(table, F.broadcast(hot), keys).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_nullsafe(salted.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+    def with_salt(df: DataFrame, salt: Column) -> DataFrame:
+        return join_nullsafe(df, F.broadcast(hot), keys).withColumn("_salt", salt).drop("_salts")
+
+    scattered = with_salt(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts))
+    copied = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_nullsafe(scattered, copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def _fits_broadcast(df: DataFrame) -> bool:

@@ -40,7 +40,11 @@ class Distribution:
 
     def lower_median(self, name: str) -> DataFrame:
         """Per group: ``value_count`` and the middle value, the lower one if there are two."""
-        return self._per_group([f"{self._value_at('(value_count - 1) div 2')} AS `{name}`"])
+        return self.values_at(**{name: "(value_count - 1) div 2"})
+
+    def values_at(self, **indices: str) -> DataFrame:
+        """Per group: ``value_count`` and the value at each index from 0, a SQL expression of ``value_count``."""
+        return self._per_group([f"{self._value_at(index)} AS `{name}`" for name, index in indices.items()])
 
     def locate(self, df: DataFrame) -> DataFrame:
         """Add ``ties``, ``below`` and ``value_count`` to rows; every kind of rank follows from the three."""

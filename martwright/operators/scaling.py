@@ -2,16 +2,17 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from math import ceil, floor, log1p
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.aggregates import population_std
-from martwright.operators.cleaning import column_medians, column_quantiles
-from martwright.operators.reshape import melt_numbers
-from martwright.runtime import in_parallel
+from martwright.operators.quantiles import Distribution
+from martwright.operators.reshape import melt, melt_numbers
 
+SHAPES = ("raw", "winsor", "log")
+SCALES = ("standard", "robust")
 WINSOR_LIMITS = (0.01, 0.99)
 
 
@@ -28,6 +29,7 @@ class FeatureScale:
 
     @property
     def sql(self) -> str:
+        """All the steps as one SQL expression."""
         value = f"coalesce(`{self.name}`, {self.fill!r}D)"
         if self.clip:
             value = f"greatest({self.clip[0]!r}D, least({self.clip[1]!r}D, {value}))"
@@ -35,6 +37,16 @@ class FeatureScale:
             value = f"log1p(greatest(0D, {value}))"
         return f"({value} - ({self.centre!r}D)) / {self.divisor!r}D"
 
+    def reshaped(self, value: float) -> float:
+        """One known value after clipping and the logarithm."""
+        if self.clip:
+            value = max(self.clip[0], min(self.clip[1], value))
+        return log1p(max(value, 0)) if self.log else value
+
+    def scaled(self, centre: float, spread: float) -> "FeatureScale":
+        """The same steps with this centre and divisor; a column without spread is only centred."""
+        return replace(self, centre=centre, divisor=spread or 1.0)
+
 
 Scaler = Sequence[FeatureScale]
 
@@ -52,34 +64,59 @@ def fit_scalers(
     Shapes are ``raw``, ``winsor`` (clip to the 1% and 99% quantiles) and ``log`` (of the ``long_tailed`` features).
     Scales are ``standard`` (mean and standard deviation) and ``robust`` (median and interquartile range).
     """
-    medians = column_medians(df, features)
-    filled = [FeatureScale(name, fill=medians.get(name, 0.0)) for name in features]
-    fitted = in_parallel(df.sparkSession, (partial(_fit, df, filled, recipe, long_tailed) for recipe in recipes))
-    return dict(zip(recipes, fitted, strict=True))
-
-
-def _fit(df: DataFrame, scaler: Scaler, recipe: str, long_tailed: Collection[str]) -> Scaler:
-    shape, _, scale = recipe.partition("_")
-    if shape not in ("raw", "winsor", "log") or scale not in ("standard", "robust"):
-        raise ValueError(f"unknown scaling recipe {recipe!r}")
-    names = [feature.name for feature in scaler]
-
-    def so_far() -> DataFrame:
-        return df.selectExpr(*(f"{feature.sql} AS `{feature.name}`" for feature in scaler))
-
-    if shape == "winsor":
-        limits = column_quantiles(so_far(), names, *WINSOR_LIMITS)
-        scaler = [replace(feature, clip=limits.get(feature.name)) for feature in scaler]
-    if shape == "log":
-        scaler = [replace(feature, log=feature.name in long_tailed) for feature in scaler]
-    if scale == "robust":
-        quartiles = column_quantiles(so_far(), names, 0.25, 0.5, 0.75)
-        found = {name: (median, q3 - q1) for name, (q1, median, q3) in quartiles.items()}
-    else:
-        moments = melt_numbers(so_far(), [], names).groupBy("feature").agg(F.avg("value"), population_std("value"))
-        found = {name: (mean, deviation) for name, mean, deviation in moments.collect()}
-    statistics = (found.get(name, (0.0, 0.0)) for name in names)
-    return [
-        replace(feature, centre=centre, divisor=spread or 1.0)
-        for feature, (centre, spread) in zip(scaler, statistics, strict=True)
-    ]
+    steps = {recipe: recipe.partition("_")[::2] for recipe in recipes}
+    if any(shape not in SHAPES or scale not in SCALES for shape, scale in steps.values()):
+        raise ValueError(f"unknown scaling recipe among {', '.join(recipes)}")
+    marks = _order_statistics(df, features)
+
+    def quantiles(feature: FeatureScale, *probabilities: float) -> list[float]:
+        around = (marks[feature.name][probability] for probability in probabilities)
+        return [feature.reshaped(a) + (feature.reshaped(b) - feature.reshaped(a)) * part for a, b, part in around]
+
+    def fit(name: str, shape: str, scale: str) -> FeatureScale:
+        fill, *limits = quantiles(FeatureScale(name), 0.5, *WINSOR_LIMITS)
+        feature = FeatureScale(name, fill, limits if shape == "winsor" else None, shape == "log" and name in long_tailed)
+        q1, median, q3 = quantiles(feature, 0.25, 0.5, 0.75)
+        return feature.scaled(median, q3 - q1) if scale == "robust" else feature
+
+    scalers = {recipe: [fit(name, *step) for name in features] for recipe, step in steps.items()}
+    unscaled = {recipe: scalers[recipe] for recipe, (_, scale) in steps.items() if scale == "standard"}
+    return scalers | (_standardised(df, unscaled) if unscaled else {})
+
+
+def _order_statistics(df: DataFrame, features: Sequence[str]) -> dict[str, dict[float, tuple[float, float, float]]]:
+    """Per feature and probability: the two values around that quantile, and how far between them it lies.
+
+    The quantiles are those of the column with its nulls filled by its median, which puts them in the middle of the
+    sorted known values. Later steps keep the order of values, so this one sort serves every recipe.
+    """
+    rows = df.count()
+    positions = {probability: probability * max(rows - 1, 0) for probability in (*WINSOR_LIMITS, 0.25, 0.5, 0.75)}
+    indices = {"low_middle": "(value_count - 1) div 2", "high_middle": "value_count div 2"}
+    for index in {end(position) for position in positions.values() for end in (floor, ceil)}:
+        skipping_nulls = f"{index} - ({rows} - value_count)"
+        indices[f"at_{index}"] = f"""CASE WHEN {index} < value_count div 2 THEN {index}
+            WHEN {skipping_nulls} >= value_count div 2 THEN {skipping_nulls} END"""
+    found = Distribution(melt_numbers(df, [], features), "value", ["feature"]).values_at(**indices).collect()
+
+    marks = {name: dict.fromkeys(positions, (0.0, 0.0, 0.0)) for name in features}
+    for row in found:
+        median = (row.low_middle + row.high_middle) / 2
+        values = {name: median if value is None else value for name, value in row.asDict().items()}
+        marks[row.feature] = {
+            probability: (values[f"at_{floor(position)}"], values[f"at_{ceil(position)}"], position % 1)
+            for probability, position in positions.items()
+        }
+    return marks
+
+
+def _standardised(df: DataFrame, scalers: dict[str, Scaler]) -> dict[str, Scaler]:
+    """The scalers with each feature's mean and standard deviation, from one pass for all of them."""
+    vectors = melt(df, [], {recipe: scaled_vector(scaler) for recipe, scaler in scalers.items()}, "recipe", "vector")
+    values = vectors.select("recipe", F.posexplode("vector").alias("position", "value"))
+    moments = values.groupBy("recipe", "position").agg(F.avg("value"), population_std("value"))
+    found = {(recipe, position): statistics for recipe, position, *statistics in moments.collect()}
+    return {
+        recipe: [feature.scaled(*found.get((recipe, position), (0.0, 0.0))) for position, feature in enumerate(scaler)]
+        for recipe, scaler in scalers.items()
+    }

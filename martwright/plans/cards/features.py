@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from itertools import accumulate, count
 
 from pyspark.sql import DataFrame
 
 from martwright.operators.clustering.pca import Components, fit_components
 from martwright.operators.clustering.points import PointTable, cached_points
+from martwright.operators.reshape import small_table
 from martwright.operators.scaling import Scaler, fit_scalers, scaled_vector
 
 KEY = "cust_id"
@@ -57,6 +59,18 @@ def fit_recipes(customers: DataFrame, recipes: Sequence[str]) -> dict[str, Prepr
     }
 
 
+def component_table(customers: DataFrame, recipe: str) -> DataFrame:
+    """The principal components that a projected recipe keeps, with their variances and loadings."""
+    schema = """component_no int, explained_variance double, variance_share double, cumulative_share double,
+        loadings array<double>"""
+    if customers.isEmpty():
+        return small_table(customers.sparkSession, [], schema)
+    found = fit_recipes(customers, [recipe])[recipe].components
+    shares = [variance / found.total_variance for variance in found.variances]
+    rows = zip(count(1), found.variances, shares, accumulate(shares), found.loadings.tolist())
+    return small_table(customers.sparkSession, rows, schema)
+
+
 def point_table(
     customers: DataFrame, fitted: dict[str, Preprocessing], keep: Sequence[str] = ()
 ) -> AbstractContextManager[PointTable]:

@@ -1,52 +1,22 @@
 """Jobs that describe and segment card holders, who may arrive as Parquet or as CSV."""
 
-from dataclasses import dataclass
-from itertools import accumulate, combinations
+from itertools import combinations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.arrays import position_of_max
-from martwright.operators.checks import DataError
-from martwright.operators.clustering.hierarchy import MICRO_CLUSTERS, ward_cuts
-from martwright.operators.clustering.kmeans import Centres, Problem, fit_kmeans
-from martwright.operators.clustering.mixture import MixtureProblem, fit_mixtures
-from martwright.operators.clustering.points import cached_points
-from martwright.operators.clustering.quality import Quality, judge, outline_clusters
+from martwright.operators.clustering.quality import score_labelling
 from martwright.operators.correlation import rank_correlations
-from martwright.operators.evaluation import adjusted_rand
-from martwright.operators.joins import with_scalars
-from martwright.operators.passes import Batch, map_vectors
 from martwright.operators.profiling import describe_numbers, histogram
-from martwright.operators.reshape import melt, melt_numbers, small_table
-from martwright.operators.sampling import SEED, uniform
+from martwright.operators.reshape import melt, melt_numbers
 from martwright.operators.scaling import scaled_vector
-from martwright.plans.cards.features import (
-    FEATURES,
-    KEY,
-    PROJECTED_RECIPES,
-    SCALING_RECIPES,
-    SEGMENT_RECIPE,
-    fit_recipes,
-    point_table,
-)
-from martwright.plans.cards.segments import SEGMENTS, SegmentModel, find_centres, segment_profiles
-from martwright.runtime import checkpoint, in_parallel, spread
+from martwright.plans.cards import features, segments, studies
+from martwright.plans.cards.features import FEATURES, KEY
 from martwright.sources.tables import read_table
 from martwright.sources.warehouse import Warehouse
 
 HISTOGRAM_FEATURES = ("balance", "purchases", "cash_advance", "credit_limit", "payments", "minimum_payments")
 
-# Landmarks per cluster: a mean silhouette needs fewer than the silhouette of each single customer.
-LANDMARKS_FOR_MEAN = 256
-LANDMARKS_FOR_EACH = 1536
-
-# Centroids and landmarks go to every task, and some measures compare every two clusters.
-MAX_CLUSTERS = 1000
-
-_QUALITY_COLUMNS = ", ".join(f"{measure} double" for measure in Quality._fields)
-
 
 def card_feature_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Describe every card feature: centre, spread, tails, skew, zeros and gaps."""
@@ -55,7 +25,7 @@ def card_feature_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def card_histograms(spark: SparkSession, source_dir: str, bins: int = 45) -> DataFrame:
     """Bin the long-tailed money features on a log scale."""
-    amounts = melt_numbers(_customers(spark, source_dir), [KEY], HISTOGRAM_FEATURES).where("value >= 0")
+    amounts = melt_numbers(_customers(spark, source_dir), [], HISTOGRAM_FEATURES).where("value >= 0")
     return histogram(amounts.withColumn("value", F.log1p("value")), "value", ["feature"], bins)
 
 
@@ -67,168 +37,57 @@ def card_rank_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
 def card_feature_scaling(spark: SparkSession, source_dir: str) -> DataFrame:
     """Impute, clip or log, and scale the card features under each of four recipes."""
     customers = _customers(spark, source_dir)
-    vectors = {name: scaled_vector(recipe.scaler) for name, recipe in fit_recipes(customers, SCALING_RECIPES).items()}
+    fitted = features.fit_recipes(customers, features.SCALING_RECIPES)
+    vectors = {recipe: scaled_vector(preprocessing.scaler) for recipe, preprocessing in fitted.items()}
     return melt(customers, [KEY], vectors, "recipe", "features")
 
 
 def card_principal_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find the fewest principal components that explain 90% of the scaled features' variance."""
-    customers, rows = _customers(spark, source_dir), []
-    if not customers.isEmpty():
-        found = fit_recipes(customers, [SEGMENT_RECIPE])[SEGMENT_RECIPE].components
-        shares = [variance / found.total_variance for variance in found.variances]
-        rows = zip(range(1, len(shares) + 1), found.variances, shares, accumulate(shares), found.loadings.tolist())
-    schema = """component_no int, explained_variance double, variance_share double, cumulative_share double,
-        loadings array<double>"""
-    return small_table(spark, rows, schema)
+    return features.component_table(_customers(spark, source_dir), features.SEGMENT_RECIPE)
 
 
 def card_segmentation(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Segment the customers, save the model, and score them with the reloaded model to prove that it is complete."""
-    customers, warehouse = _customers(spark, source_dir), Warehouse(spark, output_dir)
-    result = small_table(
-        spark,
-        [],
-        f"{KEY} string, segment_no int, segment_name string, distance double, confidence_margin double, silhouette double",
-    )
-    if customers.isEmpty():
-        return result
-    fitted = fit_recipes(customers, [SEGMENT_RECIPE])
-    with point_table(customers, fitted) as points:
-        SegmentModel.fit(points, fitted[SEGMENT_RECIPE]).save(spark, warehouse.path("segment_model"))
-        model = SegmentModel.load(spark, warehouse.path("segment_model"))
-        (outline,) = outline_clusters(points, [Centres(SEGMENT_RECIPE, model.centres)], LANDMARKS_FOR_EACH)
-    silhouette = map_vectors(lambda batch: outline.silhouettes(batch)[:, None], SEGMENT_RECIPE)[0]
-    scored = checkpoint(model.score(spread(customers, KEY)).withColumn("silhouette", silhouette).drop(SEGMENT_RECIPE))
-    assignments = scored.select(*result.columns)
-    warehouse.export_csv(segment_assignments=assignments, segment_profiles=segment_profiles(scored))
+    """Segment the customers by behaviour, and publish the assignments, the segments' profiles and the model."""
+    warehouse = Warehouse(spark, output_dir)
+    scored = segments.segment_customers(_customers(spark, source_dir), warehouse.path("segment_model"))
+    assignments = scored.drop(*FEATURES)
+    warehouse.export_csv(segment_assignments=assignments, segment_profiles=segments.segment_profiles(scored))
     return assignments
 
 
-def card_segment_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+def card_segment_profiles(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe each customer segment by its size and by how each feature departs from the average."""
-    customers = _customers(spark, source_dir)
-    if customers.isEmpty():
-        return segment_profiles(customers.selectExpr("*", "0 AS segment_no", "'' AS segment_name"))
-    fitted = fit_recipes(customers, [SEGMENT_RECIPE])
-    with point_table(customers, fitted) as points:
-        model = SegmentModel.fit(points, fitted[SEGMENT_RECIPE])
-    return segment_profiles(checkpoint(model.score(customers).select("segment_no", "segment_name", *FEATURES)))
+    model_path = Warehouse(spark, output_dir).path("segment_model")
+    return segments.segment_profiles(segments.segment_customers(_customers(spark, source_dir), model_path))
+
+
+def card_mixture_segments(spark: SparkSession, source_dir: str, form: str = "diag") -> DataFrame:
+    """Give each customer soft memberships in five Gaussian components, with the fit's likelihood and BIC."""
+    return segments.soft_segments(_customers(spark, source_dir), form)
 
 
 def card_cluster_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare seven preprocessing recipes and 2 to 10 k-means clusters on separation and balance."""
-    customers, rows = _customers(spark, source_dir), []
-    if not customers.isEmpty():
-        recipes = SCALING_RECIPES + PROJECTED_RECIPES
-        with point_table(customers, fit_recipes(customers, recipes)) as points:
-            problems = [Problem(recipe, k) for recipe in recipes for k in range(2, 11)]
-            models = fit_kmeans(points, problems, starts=6, tolerance=1e-3)
-            scores = judge(points, outline_clusters(points, models, LANDMARKS_FOR_MEAN))
-        rows = [(model.space, *model.centres.shape, *score) for model, score in zip(models, scores, strict=True)]
-    return small_table(spark, rows, f"recipe string, k int, dimensions int, {_QUALITY_COLUMNS}")
+    recipes = features.SCALING_RECIPES + features.PROJECTED_RECIPES
+    return studies.compare_recipes(_customers(spark, source_dir), recipes, range(2, 11))
 
 
 def card_algorithm_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare k-means, diagonal and tied Gaussian mixtures, and Ward's hierarchy for 3 to 8 clusters."""
-    customers, rows, counts = _customers(spark, source_dir), [], range(3, 9)
-    if not customers.isEmpty():
-        partitions = [Problem(SEGMENT_RECIPE, k) for k in (*counts, MICRO_CLUSTERS)]
-        blends = [MixtureProblem(SEGMENT_RECIPE, k, form) for form in ("diag", "tied") for k in counts]
-        with point_table(customers, fit_recipes(customers, [SEGMENT_RECIPE])) as points:
-            (*flat, leaves), mixtures = in_parallel(
-                spark, [lambda: fit_kmeans(points, partitions, tolerance=2e-3), lambda: fit_mixtures(points, blends)]
-            )
-            entrants = [
-                *(("kmeans", model, None) for model in flat),
-                *((f"gmm_{model.form}", model, model.bic) for model in mixtures),
-                *(("ward", cut, None) for k, cut in ward_cuts(leaves).items() if k in counts),
-            ]
-            scores = judge(points, outline_clusters(points, [model for _, model, _ in entrants], LANDMARKS_FOR_MEAN))
-        rows = [(name, model.k, bic, *score) for (name, model, bic), score in zip(entrants, scores, strict=True)]
-    return small_table(spark, rows, f"algorithm string, k int, bic double, {_QUALITY_COLUMNS}")
-
-
-def card_mixture_segments(spark: SparkSession, source_dir: str, form: str = "diag") -> DataFrame:
-    """Give each customer soft memberships in five Gaussian components, with the fit's likelihood and BIC."""
-    customers = _customers(spark, source_dir)
-    if customers.isEmpty():
-        schema = f"""{KEY} string, dimensions int, covariance_form string, memberships array<double>, component_no int,
-            log_likelihood double, bic double"""
-        return small_table(spark, [], schema)
-    fitted = fit_recipes(customers, [SEGMENT_RECIPE])
-    with point_table(customers, fitted) as points:
-        (mixture,) = fit_mixtures(points, [MixtureProblem(SEGMENT_RECIPE, SEGMENTS, form)])
-    located = fitted[SEGMENT_RECIPE].apply(customers, SEGMENT_RECIPE)
-    return located.withColumn("memberships", map_vectors(mixture.memberships, SEGMENT_RECIPE)).select(
-        KEY,
-        F.lit(mixture.means.shape[1]).alias("dimensions"),
-        F.lit(form).alias("covariance_form"),
-        "memberships",
-        (position_of_max("memberships") + 1).alias("component_no"),
-        F.lit(mixture.log_likelihood).alias("log_likelihood"),
-        F.lit(mixture.bic).alias("bic"),
-    )
+    return studies.compare_algorithms(_customers(spark, source_dir), range(3, 9))
 
 
 def card_cluster_stability(spark: SparkSession, source_dir: str, runs: int = 20, share: float = 0.8) -> DataFrame:
     """Check that the segments reappear when the model is refitted on random subsamples."""
-    customers, rows = _customers(spark, source_dir), []
-    if not customers.isEmpty():
-        subsets = {f"in_run_{run}": uniform(KEY, SEED + run) < share for run in range(1, runs + 1)}
-        problems = [Problem(SEGMENT_RECIPE, SEGMENTS, subset) for subset in subsets]
-        fitted = fit_recipes(customers, [SEGMENT_RECIPE])
-        with point_table(customers.withColumns(subsets), fitted, list(subsets)) as points:
-            whole, refits = in_parallel(spark, [lambda: find_centres(points), lambda: fit_kmeans(points, problems)])
-            labels = map_vectors(
-                lambda batch: np.column_stack([model.labels(batch) for model in (whole, *refits)]), SEGMENT_RECIPE
-            )
-            labelled = points.df.select(labels.alias("labels"))
-            pairs = labelled.selectExpr("labels[0] AS segment", "posexplode_outer(labels) AS (run_no, refitted)")
-            agreement = adjusted_rand(pairs.where("run_no > 0"), "segment", "refitted", ["run_no"]).collect()
-        known = [index for *_, index in agreement if index is not None]
-        summary = (sum(known) / len(known), min(known), max(known)) if known else (None,) * 3
-        rows = [(run, n, int(refits[run - 1].sizes.sum()), index, *summary) for run, n, index in sorted(agreement)]
-    schema = """run_no int, customers bigint, sample_size bigint, adjusted_rand double, mean_rand double,
-        min_rand double, max_rand double"""
-    return small_table(spark, rows, schema)
-
-
-@dataclass(frozen=True)
-class _GivenLabels:
-    """The labelling that the column ``label`` states, out of the sorted ``values``."""
-
-    space: str
-    k: int
-    values: np.ndarray
-
-    def labels(self, batch: Batch) -> np.ndarray:
-        return np.searchsorted(self.values, batch["label"])
+    return studies.stability(_customers(spark, source_dir), runs, share)
 
 
 def cluster_quality(spark: SparkSession, source_dir: str, dimensions: int = 64) -> DataFrame:
     """Score the given labelling of the embeddings for separation, balance and agreement with its own centroids."""
-    usable = f"size(embedding) = {dimensions} AND forall(embedding, x -> abs(x) < float('inf'))"
-    vectors = (
-        read_table(spark, source_dir, "embeddings")
-        .where(f"label IS NOT NULL AND {usable}")
-        .selectExpr("vec_id", "cast(embedding AS ARRAY<DOUBLE>) AS vector", "label")
-    )
-    values = np.sort([row.label for row in vectors.select("label").distinct().take(MAX_CLUSTERS + 1)])
-    if len(values) > MAX_CLUSTERS:
-        raise DataError(f"a labelling with more than {MAX_CLUSTERS} clusters cannot be scored")
-    score, nearest = Quality(*[None] * len(Quality._fields)), F.col("label")
-    if len(values):
-        with cached_points(vectors, "vec_id") as points:
-            outlines = outline_clusters(points, [_GivenLabels("vector", len(values), values)], LANDMARKS_FOR_MEAN)
-            (score,) = judge(points, outlines)
-        centroids = Centres("vector", outlines[0].centroids)
-        nearest = map_vectors(lambda batch: centroids.labels(batch)[:, None], "vector")[0]
-    agreement = adjusted_rand(vectors.withColumn("nearest", nearest), "label", "nearest")
-    return with_scalars(small_table(spark, [score], _QUALITY_COLUMNS), agreement).selectExpr(
-        "row_count AS point_count", f"{len(values)} AS cluster_count", "min_share", "max_share", "calinski_harabasz",
-        "davies_bouldin", "adjusted_rand", "silhouette",
-    )
+    usable = f"label IS NOT NULL AND size(embedding) = {dimensions} AND forall(embedding, x -> abs(x) < float('inf'))"
+    embeddings = read_table(spark, source_dir, "embeddings").where(usable)
+    return score_labelling(embeddings.withColumn("vector", F.col("embedding").cast("array<double>")), "vec_id")
 
 
 def _customers(spark: SparkSession, source_dir: str) -> DataFrame:

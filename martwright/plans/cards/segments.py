@@ -8,17 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.aggregates import population_std
+from martwright.functions.arrays import position_of_max
 from martwright.operators.clustering.kmeans import Centres, Problem, fit_kmeans
+from martwright.operators.clustering.mixture import MixtureProblem, fit_mixtures
 from martwright.operators.clustering.pca import Components
-from martwright.operators.clustering.points import PointTable
+from martwright.operators.clustering.points import PointTable, label_column
+from martwright.operators.clustering.quality import LANDMARKS_FOR_EACH, outline_clusters
 from martwright.operators.passes import Batch, map_vectors
 from martwright.operators.quantiles import Distribution
 from martwright.operators.reshape import melt_numbers, small_table
 from martwright.operators.scaling import FeatureScale
-from martwright.plans.cards.features import FEATURES, KEY, SEGMENT_RECIPE, Preprocessing
+from martwright.plans.cards.features import FEATURES, KEY, SEGMENT_RECIPE, Preprocessing, fit_recipes, point_table
+from martwright.runtime import checkpoint, spread
 
 SEGMENTS = 5
 
+_ASSIGNMENT = {
+    "segment_no": "int",
+    "segment_name": "string",
+    "distance": "double",
+    "confidence_margin": "double",
+    "silhouette": "double",
+}
+
 
 @dataclass(frozen=True)
 class SegmentModel:
@@ -32,8 +44,7 @@ class SegmentModel:
     def fit(cls, points: PointTable, preprocessing: Preprocessing, segments: int = SEGMENTS) -> "SegmentModel":
         """Cluster the points, and number the segments by descending size so that a refit keeps its numbering."""
         found = find_centres(points, segments)
-        label = map_vectors(lambda batch: found.labels(batch)[:, None], SEGMENT_RECIPE)[0].cast("int")
-        sizes = points.keyed.groupBy(label).agg(-F.count("*"), F.min(KEY)).collect()
+        sizes = points.keyed.groupBy(label_column(found)).agg(-F.count("*"), F.min(KEY)).collect()
         centres = found.centres[[cluster for cluster, *_ in sorted(sizes, key=lambda row: row[1:])]]
         traits = centres @ preprocessing.components.loadings
         return cls(preprocessing, centres, [_name(number, trait) for number, trait in enumerate(traits, 1)])
@@ -85,6 +96,45 @@ def _name(number: int, traits: np.ndarray) -> str:
     return f"S{number}: " + ", ".join(f"{'high' if traits[at] > 0 else 'low'} {FEATURES[at]}" for at in marked)
 
 
+def segment_customers(customers: DataFrame, model_path: str) -> DataFrame:
+    """Fit and save the model, then add each customer's segment, confidence and silhouette.
+
+    Customers are scored with the reloaded model, which shows that what was saved is enough to score new ones.
+    """
+    spark = customers.sparkSession
+    if customers.isEmpty():
+        return customers.withColumns({name: F.lit(None).cast(kind) for name, kind in _ASSIGNMENT.items()})
+    fitted = fit_recipes(customers, [SEGMENT_RECIPE])
+    with point_table(customers, fitted) as points:
+        SegmentModel.fit(points, fitted[SEGMENT_RECIPE]).save(spark, model_path)
+        model = SegmentModel.load(spark, model_path)
+        (outline,) = outline_clusters(points, [Centres(SEGMENT_RECIPE, model.centres)], LANDMARKS_FOR_EACH)
+    silhouette = map_vectors(lambda batch: outline.silhouettes(batch)[:, None], SEGMENT_RECIPE)[0]
+    scored = model.score(spread(customers, KEY)).withColumn("silhouette", silhouette)
+    return checkpoint(scored.select(*customers.columns, *_ASSIGNMENT))
+
+
+def soft_segments(customers: DataFrame, form: str, components: int = SEGMENTS) -> DataFrame:
+    """Each customer's memberships in a Gaussian mixture whose covariances have the given form."""
+    if customers.isEmpty():
+        schema = f"""{KEY} string, dimensions int, covariance_form string, memberships array<double>, component_no int,
+            log_likelihood double, bic double"""
+        return small_table(customers.sparkSession, [], schema)
+    fitted = fit_recipes(customers, [SEGMENT_RECIPE])
+    with point_table(customers, fitted) as points:
+        (mixture,) = fit_mixtures(points, [MixtureProblem(SEGMENT_RECIPE, components, form)])
+    located = fitted[SEGMENT_RECIPE].apply(customers, SEGMENT_RECIPE)
+    return located.withColumn("memberships", map_vectors(mixture.memberships, SEGMENT_RECIPE)).select(
+        KEY,
+        F.lit(mixture.means.shape[1]).alias("dimensions"),
+        F.lit(form).alias("covariance_form"),
+        "memberships",
+        (position_of_max("memberships") + 1).alias("component_no"),
+        F.lit(mixture.log_likelihood).alias("log_likelihood"),
+        F.lit(mixture.bic).alias("bic"),
+    )
+
+
 def segment_profiles(scored: DataFrame) -> DataFrame:
     """Per segment and feature: the segment's size and share, and the feature's mean, median and mean z-score."""
     values = melt_numbers(scored, ["segment_no", "segment_name"], FEATURES)

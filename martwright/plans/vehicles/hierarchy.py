@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import percent_change
-from martwright.operators.forecasting import search
+from martwright.operators.forecasting import partition_series, search
 from martwright.operators.forecasting.diagnostics import error_measures
 from martwright.operators.forecasting.search import HORIZON
 from martwright.operators.joins import with_scalars
 from martwright.plans.vehicles.series import IS_TOTAL, KEY, with_period
-from martwright.runtime import checkpoint, in_parallel
+from martwright.runtime import checkpoint, in_parallel, spread
 
 Z_95 = 1.96
 
@@ -20,6 +20,7 @@ class Hierarchy:
     """Backtests the total's model families and each component's seasonal method, all at the total's period."""
 
     def __init__(self, series: DataFrame):
+        series = partition_series(series, KEY)
         self.total = checkpoint(with_period(series.where(IS_TOTAL)))
         components = with_scalars(series.where(f"NOT {IS_TOTAL}"), self.total.select("period"))
         methods = search.choose_seasonal_method(components, KEY)
@@ -61,8 +62,8 @@ class Hierarchy:
 
         The sum's interval comes from the spread of its test errors, the ARIMA's from the model itself.
         """
-        parts = search.refit_or_repeat(self.components.where(F.col("series_level") == level), KEY, held_back=0)
-        summed = _summed(parts, []).selectExpr("forecast AS summed")
+        parts = spread(self.components.where(F.col("series_level") == level), *KEY)
+        summed = _summed(search.refit_or_repeat(parts, KEY, held_back=0), []).selectExpr("forecast AS summed")
         errors = self.test_months().where(F.col("approach") == level).selectExpr("stddev(forecast - actual) AS sigma")
         direct = search.refit(self.families.where("family = 'arima'"), KEY, held_back=0)
         totals = {"last_year_total": f"slice(values, -{HORIZON}, {HORIZON})", "forecast_total": "summed"}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.forecasting import diagnostics, search
+from martwright.operators.forecasting import diagnostics, partition_series, search
 from martwright.operators.forecasting.decomposition import decompose
 from martwright.operators.forecasting.search import HORIZON
 from martwright.operators.forecasting.stationarity import stationarity_tests
@@ -69,7 +69,7 @@ def vehicle_factor_correlations(spark: SparkSession, source_dir: str) -> DataFra
 
 def season_selection(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Choose each series' seasonal period, and report the autocorrelations and spectrum behind the choice."""
-    history = checkpoint(before_test(_arrays(spark, source_dir)))
+    history = before_test(_partitioned(spark, source_dir))
     Warehouse(spark, output_dir).write_all(
         autocorrelations=diagnostics.autocorrelations(history, KEY), periodogram=diagnostics.periodogram(history, KEY)
     )
@@ -88,7 +88,7 @@ def series_periodogram(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def series_decomposition_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split each series into trend, season and remainder, and flag unusual months without removing them."""
-    return decompose(with_period(checkpoint(_arrays(spark, source_dir))), KEY).selectExpr(
+    return decompose(with_period(_partitioned(spark, source_dir)), KEY).selectExpr(
         *KEY, "add_months(first_month, step) AS month_start", "period", "bigint(value) AS units", "trend", "seasonal",
         "residual", "robust_z", "review_flag",
     )
@@ -96,7 +96,7 @@ def series_decomposition_anomalies(spark: SparkSession, source_dir: str) -> Data
 
 def series_stationarity_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the ADF and KPSS tests on each series' levels and first differences before the test year."""
-    return stationarity_tests(before_test(_arrays(spark, source_dir)), KEY)
+    return stationarity_tests(before_test(_partitioned(spark, source_dir)), KEY)
 
 
 def residual_diagnostics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def forecast_trend_fourier_search(spark: SparkSession, source_dir: str) -> DataF
 
 def forecast_arima_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """Search 48 plain and 143 seasonal ARIMA orders for every series and rank them on the validation year."""
-    seasonal = with_period(checkpoint(_forecastable(_arrays(spark, source_dir))))
+    seasonal = with_period(_forecastable(_partitioned(spark, source_dir)))
     return search.validate(search.with_candidates(seasonal, "arima", "sarima"), KEY).select(
         *KEY, "candidate", "family", "status", "forecast", "validation_mae", "aic", "candidate_rank"
     )
@@ -133,7 +133,7 @@ def forecast_arima_search(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def forecast_family_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pick each model family's best candidate on validation, refit it, and score it once on the test year."""
-    seasonal = with_period(checkpoint(_forecastable(_arrays(spark, source_dir))))
+    seasonal = with_period(_forecastable(_partitioned(spark, source_dir)))
     return search.backtest_families(seasonal, KEY).select(
         *KEY, "family", "actual", "candidate", "validation_mae", "status", "forecast", *diagnostics.error_measures(),
         "is_champion",
@@ -142,7 +142,7 @@ def forecast_family_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def forecast_bottom_up(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare forecasting the total directly with adding up the forecasts of its regions or of its models."""
-    hierarchy = Hierarchy(checkpoint(_forecastable(_arrays(spark, source_dir))))
+    hierarchy = Hierarchy(_forecastable(_arrays(spark, source_dir)))
     Warehouse(spark, output_dir).write("component_methods", hierarchy.component_report())
     return hierarchy.test_months()
 
@@ -155,10 +155,14 @@ def _arrays(spark: SparkSession, source_dir: str) -> DataFrame:
     return series.unit_arrays(_monthly(spark, source_dir))
 
 
+def _partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
+    return partition_series(_arrays(spark, source_dir), KEY)
+
+
 def _forecastable(arrays: DataFrame) -> DataFrame:
     return arrays.where(f"size(values) >= {MIN_FORECAST_MONTHS}")
 
 
 def _search_with_own_seasons(spark: SparkSession, source_dir: str, family: str) -> DataFrame:
-    arrays = _forecastable(_arrays(spark, source_dir)).withColumn("period", F.lit(None).cast("int"))
+    arrays = _forecastable(_partitioned(spark, source_dir)).withColumn("period", F.lit(None).cast("int"))
     return search.validate(search.with_candidates(arrays, family), KEY).select(*KEY, *_SEARCH_RESULTS)

@@ -76,7 +76,9 @@ def before_test(series: DataFrame, min_months: int = MIN_SEASON_MONTHS) -> DataF
 
 def with_period(series: DataFrame) -> DataFrame:
     """The series that are long enough to show a season, with the ``period`` chosen before their test year."""
-    return series.join(select_season(before_test(series), KEY).where("is_selected").select(*KEY, "period"), KEY)
+    history = before_test(series.withColumn("all_values", F.col("values")))
+    chosen = select_season(history, KEY, keep=["first_month", "all_values"]).where("is_selected")
+    return chosen.selectExpr(*KEY, "first_month", "all_values AS values", "period")
 
 
 def source_issues(sales: DataFrame, monthly: DataFrame) -> DataFrame:
