@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from martwright.functions import ColumnOrName, as_column
 
 # The characters with Unicode's White_Space property; Spark's own trim knows only the ASCII space.
-WHITE_SPACE = "".join(
-    chr(code)
-    for code in (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-)
+_SPACES = (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+WHITE_SPACE = "".join(map(chr, _SPACES))
 
 
 def strip(text: ColumnOrName) -> Column:

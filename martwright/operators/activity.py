@@ -123,7 +123,8 @@ def weekly_retention(events: DataFrame, start_type: str, returns: Mapping[str, C
         .join(cells, ["cohort_week", "week"], "left")
     )
     retained = {name: F.zeroifnull(name) for name in returns}
-    return melt(triangle, ["cohort_week", "week", "cohort_size"], retained, "return_event", "retained_users").selectExpr(
+    by_return = melt(triangle, ["cohort_week", "week", "cohort_size"], retained, "return_event", "retained_users")
+    return by_return.selectExpr(
         "cohort_week", "return_event", "int(datediff(week, cohort_week) / 7) AS week_offset", "cohort_size",
         "retained_users", "retained_users / cohort_size AS retention",
     )

@@ -39,8 +39,8 @@ class PointTable(Scanner):
 
     @cached_property
     def sample(self) -> Batch:
-        """A uniform sample of at most ``SEEDING_ROWS`` rows."""
-        return to_batch(self.df.orderBy("draw").limit(SEEDING_ROWS).toArrow())
+        """A uniform sample of about ``SEEDING_ROWS`` rows."""
+        return to_batch(self.df.where(F.col("draw") < SEEDING_ROWS / self.df.count()).toArrow())
 
     def on_sample(self, searches: Sequence[Callable[[Batch], T]]) -> list[T]:
         """Run independent searches of the sample on the executors and return their small results in order."""

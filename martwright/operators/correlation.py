@@ -80,7 +80,10 @@ def joined_correlations(left: DataFrame, right: DataFrame, on: str, by: Sequence
     x = left.dropna().groupBy(on, "value").agg(F.count("*").alias("copies"))
     y = right.dropna().groupBy(*by, on, "value").agg(F.count("*").alias("copies"))
     partners = F.sum("copies").alias("partners")
-    sides = {"x": x.join(y.groupBy(*by, on).agg(partners), on), "y": lookup(y, x.groupBy(on).agg(partners), [on], "inner")}
+    sides = {
+        "x": x.join(y.groupBy(*by, on).agg(partners), on),
+        "y": lookup(y, x.groupBy(on).agg(partners), [on], "inner"),
+    }
     values = checkpoint(union_tagged(sides, "side").selectExpr(*by, "side", on, "value", "copies * partners AS weight"))
 
     ranked = Distribution(values, "value", [*by, "side"], "weight").locate(values)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from martwright.operators.ordered import top_k
 from martwright.operators.reshape import small_table
-from martwright.runtime import in_parallel
+from martwright.runtime import checkpoint, in_parallel, shuffle_partitions
 
 MAX_LEVELS = 64
+_ROWS_PER_TASK = 5000
 
 
 @dataclass(frozen=True)
@@ -30,9 +31,9 @@ class TabularEncoder:
         """Learn the means and each category's ``MAX_LEVELS`` most frequent levels."""
         averages = train.selectExpr(*(f"coalesce(round(avg(double({name})), 9), 0D) AS {name}" for name in numeric))
         counts = train.unpivot([], list(categorical), "feature", "level").dropna().groupBy("feature", "level").count()
-        frequent = top_k(counts, ["feature"], [F.desc("count"), "level"], MAX_LEVELS, "place").select("feature", "level")
+        frequent = top_k(counts, ["feature"], [F.desc("count"), "level"], MAX_LEVELS, "place")
         means, levels = in_parallel(train.sparkSession, [averages.first, frequent.collect])
-        return cls(means.asDict(), sorted(map(tuple, levels)))
+        return cls(means.asDict(), sorted((row.feature, row.level) for row in levels))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the vector column ``features``."""
@@ -40,6 +41,11 @@ class TabularEncoder:
         indicators = (F.col(name).eqNullSafe(level).cast("double") for name, level in self.levels)
         return df.withColumn("features", array_to_vector(F.array(*numbers, *indicators)))
 
+    def training_table(self, train: DataFrame, key: str, row_count: int) -> DataFrame:
+        """The encoded rows in a layout that depends only on their keys, so that seeded fits repeat exactly."""
+        partitions = min(row_count // _ROWS_PER_TASK + 1, shuffle_partitions(train.sparkSession))
+        return checkpoint(self.transform(train.repartition(partitions, key).sortWithinPartitions(key)))
+
     def ranked_importances(self, spark: SparkSession, importances: Vector) -> DataFrame:
         """A tree model's importances per input column, with the levels of a category added up."""
         totals: dict[str, float] = {}

@@ -17,4 +17,4 @@ def partition_series(series: DataFrame, key: Sequence[str]) -> DataFrame:
 
     Without the checkpoint Spark would merge this shuffle with the one that built the series, and then coalesce it.
     """
-    return spread(checkpoint(series), *key)
+    return spread(checkpoint(series), *key, per_core=3)

@@ -33,13 +33,13 @@ def forecast(history: np.ndarray, candidates: Sequence[str], period: int, horizo
     stationary = np.array([np.convolve(y, poly)[:n] for y, poly in zip(centred / scale, differences, strict=True)])
     first = d + p + period * (seasonal_d + seasonal_p)
 
-    def errors(trial: np.ndarray) -> np.ndarray:
-        return _innovations(stationary, trial, first, period)
+    def errors(rows: np.ndarray, trial: np.ndarray) -> np.ndarray:
+        return _innovations(stationary[rows], trial, first[rows], period)
 
     slots = np.arange(_MAX_ORDER)
     used = np.column_stack([slots < p[:, None], slots < q[:, None], seasonal_p, seasonal_q]).astype(float)
     best = minimise_squares(errors, 0 * used, -_LIMIT * used, _LIMIT * used, steps=14)
-    shocks = scale * errors(best[:, None])[:, 0]
+    shocks = scale * _innovations(stationary, best[:, None], first, period)[:, 0]
     ar, ma = _coefficients(best[:, :3].T).T, _coefficients(best[:, 3:6].T).T
 
     def fit(c: int) -> Fit:
@@ -65,8 +65,9 @@ def _innovations(stationary: np.ndarray, trial: np.ndarray, first: np.ndarray, p
     ma = _coefficients(trial[3:6])[::-1]
     for t in range(1, len(w)):
         shocks[t] += (ma[-t:] * shocks[max(t - _MAX_ORDER, 0) : t]).sum(axis=0)
-    for t in range(period, len(w)):
-        shocks[t] += trial[7] * shocks[t - period]
+    for t in range(period, len(w), period):
+        season = shocks[t : t + period]
+        season += trial[7] * shocks[t - period :][: len(season)]
     return np.moveaxis(shocks, 0, -1).copy()
 
 

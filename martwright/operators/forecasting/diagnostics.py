@@ -22,8 +22,9 @@ def _acf(lag: str) -> str:
 
 def _power(cycles: str) -> str:
     """The spectral power of ``r`` at a whole number of cycles."""
-    parts = (_total(f"transform(r, (x, t) -> x * {wave}(2 * pi() * {cycles} * t / size(r)))") for wave in ("cos", "sin"))
-    return f"if(squares > 0, 2 / size(r) * ({' + '.join(f'pow({part}, 2)' for part in parts)}), 0)"
+    angle = f"2 * pi() * {cycles} * t / size(r)"
+    real, imaginary = (_total(f"transform(r, (x, t) -> x * {wave}({angle}))") for wave in ("cos", "sin"))
+    return f"if(squares > 0, 2 / size(r) * (pow({real}, 2) + pow({imaginary}, 2)), 0)"
 
 
 def _detrended(series: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -5,7 +5,12 @@ from typing import NamedTuple
 
 import numpy as np
 
+# Maps the indices of some candidates, and parameters of shape (candidates, variants, parameters) for them, to errors
+# of shape (candidates, variants, times). One call thus gives all the finite differences.
+Errors = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 _PROBE = 1e-6
+_SETTLED = 2e-5
 
 
 class Fit(NamedTuple):
@@ -16,27 +21,28 @@ class Fit(NamedTuple):
     standard_errors: np.ndarray | None = None
 
 
-def minimise_squares(
-    errors: Callable[[np.ndarray], np.ndarray], start: np.ndarray, lower: np.ndarray, upper: np.ndarray, steps: int
-) -> np.ndarray:
-    """Bounded Levenberg-Marquardt on each row of ``start``; a parameter with equal bounds stays fixed.
-
-    ``errors`` maps parameters of shape (candidates, variants, parameters) to errors of shape (candidates, variants,
-    times), so one call gives all the finite differences.
-    """
-    identity = np.eye(start.shape[1])
-    variants = np.vstack([np.zeros(len(identity)), _PROBE * identity])
-    best, damping = start.copy(), np.full(len(start), 0.1)
-    current = errors(best[:, None] + variants)
+def minimise_squares(errors: Errors, start: np.ndarray, lower: np.ndarray, upper: np.ndarray, steps: int) -> np.ndarray:
+    """Bounded Levenberg-Marquardt on each row of ``start``; a parameter with equal bounds stays fixed."""
+    varied = np.flatnonzero((lower < upper).any(axis=0))
+    identity, moves = np.eye(len(varied)), np.eye(start.shape[1])[varied]
+    variants = np.vstack([np.zeros(start.shape[1]), _PROBE * moves])
+    best, rows, damping = start.copy(), np.arange(len(start)), np.full(len(start), 0.1)
+    current = errors(rows, best[:, None] + variants)
     for _ in range(steps):
         slopes = (current[:, 1:] - current[:, :1]) / _PROBE
         gradient = np.einsum("cpt,ct->cp", slopes, current[:, 0])
-        free = np.where(gradient > 0, best > lower, best < upper)
+        free = np.where(gradient > 0, (best > lower)[rows][:, varied], (best < upper)[rows][:, varied])
         slopes *= free[:, :, None]
         curvature = slopes @ slopes.swapaxes(1, 2) * (1 + damping[:, None, None] * identity) + 1e-10 * identity
-        trial = (best - np.linalg.solve(curvature, (gradient * free)[:, :, None])[:, :, 0]).clip(lower, upper)
-        outcome = errors(trial[:, None] + variants)
-        better = np.isfinite(outcome).all(axis=(1, 2)) & ((outcome[:, 0] ** 2).sum(1) < (current[:, 0] ** 2).sum(1))
-        best[better], current[better] = trial[better], outcome[better]
+        step = np.linalg.solve(curvature, (gradient * free)[:, :, None])[:, :, 0]
+        trial = (best[rows] - step @ moves).clip(lower[rows], upper[rows])
+        outcome = errors(rows, trial[:, None] + variants)
+        before, after = (current[:, 0] ** 2).sum(axis=1), (outcome[:, 0] ** 2).sum(axis=1)
+        better = np.isfinite(outcome).all(axis=(1, 2)) & (after < before)
+        best[rows[better]], current[better] = trial[better], outcome[better]
         damping = np.where(better, damping / 4, damping * 8).clip(1e-6)
+        moving = ~np.isclose(after, before, rtol=_SETTLED, atol=0)
+        rows, current, damping = rows[moving], current[moving], damping[moving]
+        if not len(rows):
+            break
     return best

@@ -10,7 +10,8 @@ import numpy as np
 from martwright.operators.forecasting.fitting import Fit, minimise_squares
 
 SEASON_VARIANTS = ("add", "add_damped", "mul", "mul_damped")
-CANDIDATES = ("ses", "holt", "holt_damped", *(f"hw_{period}_{kind}" for period in (3, 6, 12) for kind in SEASON_VARIANTS))
+HOLT_WINTERS = tuple(f"hw_{period}_{variant}" for period in (3, 6, 12) for variant in SEASON_VARIANTS)
+CANDIDATES = ("ses", "holt", "holt_damped", *HOLT_WINTERS)
 
 # The error often has one minimum for a slowly and one for a quickly adapting level, so both are tried.
 _LEVEL_GAINS = (0.05, 0.6)
@@ -27,8 +28,11 @@ def forecast(history: np.ndarray, candidates: Sequence[str], period: int, horizo
     multiplies = np.array([["_mul" in name] for name, _ in runs])
     setups = [_setup(y, *run, length, periods.max()) for run, length in zip(runs, periods, strict=True)]
     start, lower, upper = np.array(setups).transpose(2, 0, 1)
-    best = minimise_squares(lambda trial: _filter(y, trial, periods, multiplies, 0) - y, start, lower, upper, steps=16)
 
+    def errors(rows: np.ndarray, trial: np.ndarray) -> np.ndarray:
+        return _filter(y, trial, periods[rows], multiplies[rows], 0) - y
+
+    best = minimise_squares(errors, start, lower, upper, steps=16)
     paths = _filter(y, best[:, None], periods, multiplies, horizon).reshape(len(feasible), len(_LEVEL_GAINS), -1)
     winners = ((paths[:, :, : len(y)] - y) ** 2).sum(axis=2).argmin(axis=1)
     fits = {name: Fit(scale * path[run, len(y) :]) for name, path, run in zip(feasible, paths, winners, strict=True)}

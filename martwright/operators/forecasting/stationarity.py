@@ -23,6 +23,8 @@ _KPSS_P_VALUES = (0.10, 0.05, 0.025, 0.01)
 _KPSS_LEVEL = (0.347, 0.463, 0.574, 0.739)
 _KPSS_TREND = (0.119, 0.146, 0.176, 0.216)
 
+_RESULTS = "adf_statistic double, adf_lags int, adf_p double, kpss_statistic double, kpss_lags int, kpss_p double"
+
 
 def stationarity_tests(series: DataFrame, key: Sequence[str]) -> DataFrame:
     """Both tests on each series' levels and first differences; ``is_stationary`` needs them to agree that it is.
@@ -31,7 +33,7 @@ def stationarity_tests(series: DataFrame, key: Sequence[str]) -> DataFrame:
     A series that leaves nothing to test, such as a constant, gets nulls.
     """
 
-    @F.pandas_udf("adf_statistic double, adf_lags int, adf_p double, kpss_statistic double, kpss_lags int, kpss_p double")
+    @F.pandas_udf(_RESULTS)
     def both_tests(values: pd.Series, around_trend: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([(*adf(y), *kpss(y, trend)) for y, trend in zip(values, around_trend)], dtype=object)
 

@@ -39,8 +39,9 @@ def _fit(y: np.ndarray, name: str, horizon: int) -> np.ndarray:
     waves = np.column_stack([np.sin(angles), np.cos(angles)])
 
     # Each step solves a ridge regression: the product form is linearised, and the Laplace prior is reweighted.
-    variances = np.array([_LINE_SCALE] * 2 + [float(change_scale)] * _CHANGEPOINTS + [float(season_scale)] * len(waves.T)) ** 2
-    changes, trend, season, noise = slice(2, len(lines.T)), np.full(len(months), y.mean()), np.zeros(len(months)), 1e-3
+    priors = [_LINE_SCALE, float(change_scale), float(season_scale)]
+    variances, changes = np.repeat(priors, [2, _CHANGEPOINTS, len(waves.T)]) ** 2, slice(2, 2 + _CHANGEPOINTS)
+    trend, season, noise = np.full(len(months), y.mean()), np.zeros(len(months)), 1e-3
     for _ in range(12):
         design, target = np.hstack([lines, waves])[:n], y
         if mode == "mul":

@@ -1,6 +1,6 @@
 """Exact nearest neighbours in a few dimensions, and oversampling between them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.joins import lookup, with_scalars
@@ -90,7 +90,8 @@ def synthesize(
     bases = number_rows(located, [], [uniform(key, seed), key], "turn").selectExpr(
         "turn", f"{key} AS base", "neighbors", f"{features} AS start"
     )
-    samples = minority.sparkSession.range(count).selectExpr("id + 1 AS sample_no", f"id % {minority.count()} + 1 AS turn")
+    numbers = minority.sparkSession.range(count)
+    samples = numbers.selectExpr("id + 1 AS sample_no", f"id % {minority.count()} + 1 AS turn")
     pick = F.floor(uniform("sample_no", seed + 1) * F.size("neighbors")).cast("int")
     paired = lookup(samples, bases, ["turn"]).withColumns(
         {"neighbor": F.get("neighbors", pick), "gap": uniform("sample_no", seed + 2)}

@@ -145,7 +145,8 @@ def _rings(vertices: DataFrame, shape: list[str]) -> DataFrame:
     )
     sign = "sign(area_m2) * if(ring_no = 0, 1, -1)"
     signed = {column: F.expr(f"{sign} * {column}") for column in ("area_m2", "moment_x", "moment_y")}
-    return sums.withColumns({"is_valid": holds("is_valid AND point_count >= 4 AND geometry_type IS NOT NULL"), **signed})
+    is_valid = holds("is_valid AND point_count >= 4 AND geometry_type IS NOT NULL")
+    return sums.withColumns({"is_valid": is_valid, **signed})
 
 
 def _fold(parts: DataFrame, whole: list[str], position: str) -> DataFrame:
@@ -161,4 +162,5 @@ def _fold(parts: DataFrame, whole: list[str], position: str) -> DataFrame:
 
 
 def _listed_by(position: str) -> Column:
-    return F.expr(f"concat('(', array_join(sort_array(collect_list(struct({position}, text))).text, ', '), ')') AS text")
+    parts = f"sort_array(collect_list(struct({position}, text))).text"
+    return F.expr(f"concat('(', array_join({parts}, ', '), ')') AS text")

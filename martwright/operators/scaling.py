@@ -75,7 +75,8 @@ def fit_scalers(
 
     def fit(name: str, shape: str, scale: str) -> FeatureScale:
         fill, *limits = quantiles(FeatureScale(name), 0.5, *WINSOR_LIMITS)
-        feature = FeatureScale(name, fill, limits if shape == "winsor" else None, shape == "log" and name in long_tailed)
+        clip, log = limits if shape == "winsor" else None, shape == "log" and name in long_tailed
+        feature = FeatureScale(name, fill, clip, log)
         q1, median, q3 = quantiles(feature, 0.25, 0.5, 0.75)
         return feature.scaled(median, q3 - q1) if scale == "robust" else feature
 

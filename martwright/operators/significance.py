@@ -25,7 +25,9 @@ class Mean:
 
     def summary(self, in_arm: str) -> Column:
         value = F.expr(f"if({in_arm}, {self.value}, NULL)")
-        return F.struct(F.count(value).alias("n"), F.avg(value).alias("value"), sample_variance(value).alias("variance"))
+        return F.struct(
+            F.count(value).alias("n"), F.avg(value).alias("value"), sample_variance(value).alias("variance")
+        )
 
 
 @dataclass(frozen=True)

@@ -80,7 +80,9 @@ class SegmentModel:
         document = json.loads(spark.read.text(path).first().value)
         scaler, parts = document["preprocessing"]["scaler"], document["preprocessing"]["components"]
         loadings = np.reshape(parts["loadings"], (-1, len(scaler)))
-        components = Components(np.array(parts["mean"]), loadings, np.array(parts["variances"]), parts["total_variance"])
+        components = Components(
+            np.array(parts["mean"]), loadings, np.array(parts["variances"]), parts["total_variance"]
+        )
         preprocessing = Preprocessing([FeatureScale(**feature) for feature in scaler], components)
         return cls(preprocessing, np.array(document["centres"]), document["names"])
 

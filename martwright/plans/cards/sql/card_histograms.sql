@@ -1,7 +1,8 @@
 -- uses: card_cells
 WITH logs AS (
     SELECT feature, ln(1 + value) AS x FROM card_cells
-    WHERE value >= 0 AND feature IN ('balance', 'purchases', 'cash_advance', 'credit_limit', 'payments', 'minimum_payments')
+    WHERE value >= 0
+        AND feature IN ('balance', 'purchases', 'cash_advance', 'credit_limit', 'payments', 'minimum_payments')
 ), ranges AS (
     SELECT feature, count(*) AS n, if(min(x) = max(x), min(x) - 0.5, min(x)) AS low,
         if(min(x) = max(x), 1, max(x) - min(x)) / 45 AS width

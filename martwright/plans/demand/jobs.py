@@ -28,8 +28,9 @@ def hourly_demand_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 def hourly_demand_models(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict the held-out hours with six models, rank them by RMSLE, and report what the tuned forest relies on."""
     study = DemandStudy(hourly_demand_features(spark, source_dir))
-    if study.train.isEmpty():
-        schema = "model_name string, hour_start timestamp_ntz, demand bigint, predicted double, rmsle double, model_rank int"
+    if not study.train_hours:
+        schema = """model_name string, hour_start timestamp_ntz, demand bigint, predicted double, rmsle double,
+            model_rank int"""
         return small_table(spark, [], schema)
     predictions = checkpoint(
         union_tagged({name: predict(model, study.held_out) for name, model in study.fit_all().items()}, "model_name")

@@ -31,13 +31,13 @@ class DemandStudy:
     """Splits the hours by day of the month and fits models that never see the held-out ones."""
 
     def __init__(self, hours: DataFrame):
-        # Sorted, so that the forests' resampling sees the same rows in the same order on every run.
-        hours = checkpoint(hours.withColumn("log_demand", F.log1p("demand")).orderBy("hour_start"))
+        hours = checkpoint(hours.withColumn("log_demand", F.log1p("demand")))
         is_held_out = F.day("hour_start") >= FIRST_HELD_OUT_DAY
-        self.spark = hours.sparkSession
-        self.encoder = TabularEncoder.fit(hours.where(~is_held_out), NUMERIC, CATEGORICAL)
-        encoded = self.encoder.transform(hours).select("hour_start", "demand", "log_demand", "features")
-        self.train, self.held_out = checkpoint(encoded.where(~is_held_out)), encoded.where(is_held_out)
+        train = hours.where(~is_held_out)
+        self.spark, self.train_hours = hours.sparkSession, train.count()
+        self.encoder = TabularEncoder.fit(train, NUMERIC, CATEGORICAL)
+        self.train = self.encoder.training_table(train, "hour_start", self.train_hours)
+        self.held_out = self.encoder.transform(hours.where(is_held_out))
 
     def fit_all(self) -> dict[str, Model]:
         """The six competing models by name."""

@@ -6,4 +6,5 @@ WITH words AS (
     SELECT post_id, list(term ORDER BY position) AS terms FROM words JOIN content_lexicon USING (word)
     WHERE length(word) >= 3 AND length(term) >= 3 GROUP BY post_id
 )
-SELECT post_id, ifnull(terms, []) AS tokens, len(tokens)::INT AS token_count FROM emotion_posts LEFT JOIN kept USING (post_id)
+SELECT post_id, ifnull(terms, []) AS tokens, len(tokens)::INT AS token_count FROM emotion_posts
+LEFT JOIN kept USING (post_id)

@@ -7,7 +7,8 @@ WITH tokens AS (
     FROM (SELECT post_id, unnest(split(clean_text, ' ')) AS word FROM emotion_text_clean)
 ), uses(post_id, block, term) AS (
     SELECT post_id, 'word', token FROM tokens
-    UNION ALL SELECT post_id, 'word', token || ' ' || lead(token) OVER (PARTITION BY post_id ORDER BY position) FROM tokens
+    UNION ALL SELECT post_id, 'word', token || ' ' || lead(token) OVER (PARTITION BY post_id ORDER BY position)
+    FROM tokens
     UNION ALL SELECT post_id, 'char', substr(padded, unnest(range(1, length(padded) - width + 2)), width) FROM windows
 ), counts AS (
     SELECT post_id, split_name, block, term, count(*) AS n FROM uses JOIN emotion_posts USING (post_id)
@@ -20,4 +21,6 @@ WITH tokens AS (
 )
 SELECT post_id, block, term,
     if(block = 'word', 1, 0.5) * raw / sqrt(sum(raw * raw) OVER (PARTITION BY post_id, block)) AS weight
-FROM (SELECT *, (1 + ln(n)) * (1 + ln((1 + posts) / (1 + holders))) AS raw FROM counts JOIN vocabulary USING (block, term))
+FROM (
+    SELECT *, (1 + ln(n)) * (1 + ln((1 + posts) / (1 + holders))) AS raw FROM counts JOIN vocabulary USING (block, term)
+)

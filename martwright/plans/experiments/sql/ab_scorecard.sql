@@ -22,7 +22,8 @@ observations(metric, arm, hits, trials) AS (
         if(test_name = 'z', pooled * (1 - pooled) * (1 / a.n + 1 / b.n), a.noise + b.noise) AS variance
     FROM arms a JOIN arms b USING (metric) WHERE a.arm = 'A' AND b.arm = 'B'
 )
-SELECT metric, a.n AS n_a, b.n AS n_b, a.value AS value_a, b.value AS value_b, b.value - a.value AS difference, test_name,
+SELECT metric, a.n AS n_a, b.n AS n_b, a.value AS value_a, b.value AS value_b, b.value - a.value AS difference,
+    test_name,
     CASE WHEN variance > 0 THEN (a.value - b.value) / sqrt(variance) END AS statistic,
     CASE WHEN variance > 0 AND test_name = 'welch'
         THEN variance ** 2 / (a.noise ** 2 / (a.n - 1) + b.noise ** 2 / (b.n - 1)) END AS degrees_of_freedom

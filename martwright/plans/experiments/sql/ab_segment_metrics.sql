@@ -6,6 +6,7 @@ WITH memberships(user_id, dimension, segment) AS (
     UNION SELECT user_id, 'device', device FROM trial_records WHERE feed = 'activity'
 )
 SELECT dimension, segment, arm, count(*) AS users, count(subscription_type) AS subscribers, avg(revenue) AS arpu,
-    subscribers / users AS conversion_rate, count(*) FILTER (subscription_type = 'yearly') / users AS yearly_conversion_rate,
+    subscribers / users AS conversion_rate, count(*) FILTER (subscription_type = 'yearly') / users
+        AS yearly_conversion_rate,
     count(subscription_type) FILTER (refund_inquiries > 0) / nullif(subscribers, 0) AS refund_inquiry_rate
 FROM ab_unit_table JOIN memberships USING (user_id) WHERE segment IS NOT NULL GROUP BY dimension, segment, arm

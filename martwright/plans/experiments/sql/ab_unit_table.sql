@@ -1,5 +1,6 @@
 WITH records AS (
-    SELECT DISTINCT *, if(feed = 'inquiry' AND record_date BETWEEN '2026-01-15' AND '2026-01-28', inquiry_type, NULL) AS asked
+    SELECT DISTINCT *, if(feed = 'inquiry' AND record_date BETWEEN '2026-01-15' AND '2026-01-28', inquiry_type, NULL)
+        AS asked
     FROM trial_records
 ), held AS (
     FROM trial_records WHERE feed = 'subscription' AND subscription_type IN ('monthly', 'yearly')

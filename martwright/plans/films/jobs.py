@@ -123,6 +123,8 @@ def _chart(fetches: DataFrame) -> DataFrame:
 def _review_terms(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     """The reviews, and one row for each of their content words."""
     fetches = _fetches(spark, source_dir)
-    reviews, lexicon = in_parallel(spark, [lambda: checkpoint(pages.reviews(fetches)), lambda: content_lexicon(fetches)])
+    reviews, lexicon = in_parallel(
+        spark, [lambda: checkpoint(pages.reviews(fetches)), lambda: content_lexicon(fetches)]
+    )
     words = matches_of("review", "[가-힣]+|[A-Za-z]+").alias("words")
     return reviews, to_terms(reviews.select("movie_id", "review_no", "critic_score", words), "words", lexicon)

@@ -1 +1 @@
-"""The parcel-locker warehouse: from a registry, hand-kept sheets and household statistics to a decision per district."""
+"""The parcel-locker warehouse: from a registry, hand-kept sheets and household statistics to district decisions."""

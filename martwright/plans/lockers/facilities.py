@@ -84,7 +84,11 @@ def benchmark(histories: DataFrame) -> DataFrame:
     """Index each standing facility against the overall medians (100) and profile it by size and efficiency."""
     latest = by_period(histories.where("removed_year IS NULL"), [LATEST])
     standing = latest.withColumnRenamed("monthly_usage_per_locker", "efficiency")
-    indices = {"locker_count": "locker_count_index", "monthly_avg_usage": "usage_index", "efficiency": "efficiency_index"}
+    indices = {
+        "locker_count": "locker_count_index",
+        "monthly_avg_usage": "usage_index",
+        "efficiency": "efficiency_index",
+    }
     found = column_quantiles(standing, list(indices), 0.25, 0.5, 0.75)
     quartiles = {name: [F.lit(value).cast("double") for value in found.get(name, [None] * 3)] for name in indices}
     medians = {name: median for name, (_, median, _) in quartiles.items()}

@@ -47,7 +47,8 @@ def _topmost(rows: DataFrame) -> DataFrame:
 
 def district_ages(rows: DataFrame) -> DataFrame:
     """One count per district and age group; the rows that total a whole city are set aside."""
-    return _topmost(rows.where("area_name != city")).selectExpr("city", "area_name AS district", "age_group", "households")
+    districts = _topmost(rows.where("area_name != city"))
+    return districts.selectExpr("city", "area_name AS district", "age_group", "households")
 
 
 def demand_bands(ages: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ SELECT district, pressure_median, utilization_median,
     END AS diagnostic_group_code,
     pressure_percentile, utilization_percentile,
     CASE WHEN usage_coverage_pct >= 90 AND locker_count_coverage_pct >= 90 THEN 'high'
-        WHEN usage_coverage_pct >= 80 AND locker_count_coverage_pct >= 80 THEN 'medium' ELSE 'low' END AS data_confidence,
+        WHEN usage_coverage_pct >= 80 AND locker_count_coverage_pct >= 80 THEN 'medium'
+            ELSE 'low' END AS data_confidence,
     ifnull(usage_coverage_pct < 80 OR locker_count_coverage_pct < 80 OR status_conflict_count > 0, false)
         AS has_data_caution
 FROM placed

@@ -15,6 +15,7 @@ SELECT summary.*,
     CASE WHEN facility_count < 5 THEN 'few' WHEN cv >= 0.5 THEN 'high' WHEN cv >= 0.3 THEN 'medium'
         ELSE 'low' END AS dispersion_type,
     CASE WHEN facility_count < 5 THEN 'check_individually' WHEN cv >= 0.5 THEN 'treat_separately'
-        WHEN cv < 0.3 AND round_even(100 * mean_efficiency, 0) < 900 THEN 'broad_underuse' ELSE 'monitor' END AS implication,
+        WHEN cv < 0.3 AND round_even(100 * mean_efficiency, 0) < 900 THEN 'broad_underuse'
+            ELSE 'monitor' END AS implication,
     final_action_code
 FROM summary LEFT JOIN district_final_action USING (district)

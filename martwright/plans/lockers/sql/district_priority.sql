@@ -6,7 +6,8 @@ WITH ordered AS (
             WHEN long_term + recent = -2 THEN 3 ELSE 2 END
         WHEN 'HIGH_UTILIZATION' THEN if(long_term = -1, 4, 5)
         WHEN 'LOCATION_REVIEW' THEN if(long_term = -1, 6, 7)
-        WHEN 'LOW_UTILIZATION' THEN CASE WHEN long_term = -1 THEN 9 WHEN greatest(long_term, recent) = 1 THEN 8 ELSE 10 END
+        WHEN 'LOW_UTILIZATION' THEN CASE WHEN long_term = -1 THEN 9 WHEN greatest(long_term, recent) = 1 THEN 8
+            ELSE 10 END
         ELSE 11 END AS display_order
     FROM district_evidence
 )

@@ -17,7 +17,8 @@ WITH kept AS (
 SELECT issue, area_name, age_group, amount::BIGINT AS amount FROM totals WHERE amount != 0
 UNION ALL SELECT 'duplicate', area_name, age_group, copies FROM kept WHERE copies > 1
 UNION ALL SELECT 'missing_value', area_name, age_group, NULL FROM kept WHERE households IS NULL
-UNION ALL SELECT 'unexpected_group', area_name, age_group, NULL FROM kept ANTI JOIN household_age_groups USING (age_group)
+UNION ALL SELECT 'unexpected_group', area_name, age_group, NULL FROM kept
+ANTI JOIN household_age_groups USING (age_group)
 UNION ALL SELECT 'missing_group', *, NULL FROM (
     SELECT area_name, unnest((SELECT list(age_group) FROM household_age_groups)) FROM kept
     EXCEPT SELECT area_name, age_group FROM kept)

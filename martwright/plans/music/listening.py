@@ -168,7 +168,8 @@ def above_average_songs(played: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     ahead = lookup(counts, songs, ["song_id"]).where("plays > avg_plays")
     by_gap = [comparable(F.expr("plays - avg_plays")).desc(), "song_id"]
-    return number_rows(ahead.select("user_id", "song_id", "song_title", "plays", "avg_plays"), ["user_id"], by_gap, "gap_rank")
+    ranked = number_rows(ahead, ["user_id"], by_gap, "gap_rank")
+    return ranked.select("user_id", "song_id", "song_title", "plays", "avg_plays", "gap_rank")
 
 
 def rhythm(played: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 WITH items(chart, item_id, item_name, item_count) AS (
     SELECT 'song', listed_song_id, song_title, count(*) FROM catalog_plays WHERE year(event_at) = 2024 GROUP BY ALL
     UNION ALL SELECT 'artist', artist_id, artist, count(*) FROM catalog_plays WHERE year(event_at) = 2024 GROUP BY ALL
-    UNION ALL SELECT 'releases', artist_id, min(artist_name), count(DISTINCT album_id) FILTER (year(release_date) = 2024)
+    UNION ALL SELECT 'releases', artist_id, min(artist_name),
+        count(DISTINCT album_id) FILTER (year(release_date) = 2024)
         FROM song_catalog GROUP BY artist_id HAVING bool_or(year(release_date) = 2024)
 )
 SELECT chart,

@@ -7,10 +7,12 @@ states AS (
     FULL JOIN (SELECT user_id, (month_start + INTERVAL 1 MONTH)::DATE AS month_start FROM active) before
         USING (user_id, month_start)
 )
-SELECT month_start, count(*) FILTER (is_first) AS new_users, count(*) FILTER (is_active AND was_active) AS current_users,
+SELECT month_start, count(*) FILTER (is_first) AS new_users,
+    count(*) FILTER (is_active AND was_active) AS current_users,
     count(*) FILTER (is_active AND NOT was_active AND NOT is_first) AS resurrected_users,
     count(*) FILTER (NOT is_active) AS dormant_users
 FROM (
-    SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start FROM active
+    SELECT unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+    FROM active
 ) LEFT JOIN states USING (month_start)
 GROUP BY month_start

@@ -8,7 +8,8 @@ WITH tests(test_name, table_name, rows_checked, failures) AS (
     UNION ALL SELECT 'trial_date_not_null', 'trial_records', count(*), count(*) - count(record_date) FROM trial_records
     UNION ALL SELECT 'vehicle_grain_unique', 'vehicle_months', count(*),
         count(*) - count(DISTINCT (region_name, model_name, sale_year, sale_month)) FROM vehicle_months
-    UNION ALL SELECT 'vehicle_units_not_null', 'vehicle_months', count(*), count(*) - count(units_sold) FROM vehicle_months
+    UNION ALL SELECT 'vehicle_units_not_null', 'vehicle_months', count(*), count(*) - count(units_sold)
+    FROM vehicle_months
     UNION ALL SELECT 'vehicle_revenue_derived', 'vehicle_months', count(*),
         count(*) FILTER (abs(revenue_eur - units_sold * avg_price_eur) > 0.005) FROM vehicle_months
     UNION ALL SELECT 'card_purchases_derived', 'card_holders', count(*),

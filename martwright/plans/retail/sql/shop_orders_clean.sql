@@ -3,7 +3,8 @@ WITH typed AS (
         lower(regexp_replace(COLUMNS('customer_name|city|channel'), '^[\s\v\x85\p{Z}]+|[\s\v\x85\p{Z}]+$', '', 'g')),
         try_cast(regexp_extract(regexp_replace(amount, '[,$\s\p{Z}]', '', 'g'), '^[+-]?(\d+\.?\d*|\.\d+)$') AS DOUBLE)
             AS amount,
-        try_strptime(signup_date, '%Y/%m/%d')::DATE AS signup_date, try_strptime(order_date, '%Y-%m-%d')::DATE AS order_date
+        try_strptime(signup_date, '%Y/%m/%d')::DATE AS signup_date,
+        try_strptime(order_date, '%Y-%m-%d')::DATE AS order_date
     FROM (SELECT DISTINCT * FROM shop_orders)
 ), named AS (SELECT * REPLACE (upper(customer_name[1]) || customer_name[2:] AS customer_name) FROM typed)
 SELECT order_id, customer_name, split(customer_name, ' ')[1] AS first_name, split(customer_name, ' ')[2] AS last_name,

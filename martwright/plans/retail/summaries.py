@@ -51,7 +51,8 @@ def monthly_channels(orders: DataFrame) -> DataFrame:
             F.expr("count_if(coupon_code IS NOT NULL AND status IS DISTINCT FROM 'refunded') AS kept_with_coupon"),
         )
     )
-    dense = densify(with_share(cells, "order_count", ["order_yearmonth"], "order_share"), ["channel"], "order_yearmonth")
+    shares = with_share(cells, "order_count", ["order_yearmonth"], "order_share")
+    dense = densify(shares, ["channel"], "order_yearmonth")
     return dense.fillna(0, ["order_count", "total_amount", "large_completed", "kept_with_coupon", "order_share"])
 
 
@@ -74,8 +75,10 @@ def age_city_summary(orders: DataFrame) -> DataFrame:
 def amount_boxes(orders: DataFrame) -> DataFrame:
     """The box-plot numbers of order amounts per city and channel."""
     group = ["city", "channel"]
-    boxes = Distribution(orders.fillna(UNKNOWN, group), "amount", group).box_stats()
-    return boxes.withColumnsRenamed({"value_count": "order_count", "median": "median_amount"})
+    placed = orders.fillna(UNKNOWN, group)
+    boxes = Distribution(placed, "amount", group).box_stats().withColumnRenamed("median", "median_amount")
+    sizes = placed.groupBy(*group).agg(F.count("*").alias("order_count"))
+    return sizes.join(boxes.drop("value_count"), group, "left")
 
 
 def coupon_targets(orders: DataFrame, year: int, big_month: int = BIG_MONTH, big_year: int = BIG_YEAR) -> DataFrame:

@@ -16,15 +16,14 @@ from martwright.sources.warehouse import Warehouse
 
 def subscription_classifiers(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict the test users with three class-weighted models, and report their scores and what boosting relies on."""
-    # Sorted, so that the forest's resampling sees the same rows in the same order on every run.
-    users = checkpoint(_users(spark, source_dir).orderBy("user_id"))
+    users = checkpoint(_users(spark, source_dir))
     train = users.where("split = 'train'")
     class_sizes = class_sizes_of(train)
     if not class_sizes:
         schema = "model_name string, user_id bigint, label int, probability double, threshold double, predicted int"
         return small_table(spark, [], schema)
     encoder = TabularEncoder.fit(train, models.NUMERIC, models.CATEGORICAL)
-    fitted = models.fit_classifiers(checkpoint(encoder.transform(train).select("label", "features")), class_sizes)
+    fitted = models.fit_classifiers(encoder.training_table(train, "user_id", sum(class_sizes.values())), class_sizes)
     predictions = models.predict_test_users(fitted, encoder.transform(users))
     Warehouse(spark, output_dir).write_all(
         classifier_scores=models.verdict_scores(predictions),

@@ -52,8 +52,8 @@ def predict_test_users(models: dict[str, Model], users: DataFrame) -> DataFrame:
     """Each model's probability and verdict for the test users, at the threshold that its validation users favour."""
     probability = (1 - vector_to_array("probability")[0]).alias("probability")
     unseen = users.where("split != 'train'")
-    scores = {name: model.transform(unseen).select("user_id", "label", "split", probability) for name, model in models.items()}
-    scored = checkpoint(union_tagged(scores, "model_name"))
+    scores = union_tagged({name: model.transform(unseen) for name, model in models.items()}, "model_name")
+    scored = checkpoint(scores.select("model_name", "user_id", "label", "split", probability))
     sweep = threshold_sweep(scored.where("split = 'validation'"), "label = 1", "probability", ["model_name"])
     best = sweep.where("is_best").select("model_name", "threshold_pct")
     # Without validation users all thresholds tie, and a tie goes to the lowest.

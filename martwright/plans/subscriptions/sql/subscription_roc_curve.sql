@@ -5,7 +5,8 @@ WITH steps AS (
     FROM ab_unit_table GROUP BY score
 ), points AS (
     SELECT *, row_number() OVER falling AS point_no,
-        sum(hits) OVER falling / nullif(sum(hits) OVER (), 0) AS y, sum(misses) OVER falling / nullif(sum(misses) OVER (), 0) AS x
+        sum(hits) OVER falling / nullif(sum(hits) OVER (), 0) AS y,
+        sum(misses) OVER falling / nullif(sum(misses) OVER (), 0) AS x
     FROM steps WINDOW falling AS (ORDER BY score DESC)
 ), strips AS (
     SELECT *, (x - lag(x, 1, 0) OVER curve) * (y + lag(y, 1, 0) OVER curve) / 2 AS area

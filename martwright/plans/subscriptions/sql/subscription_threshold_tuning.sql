@@ -8,7 +8,8 @@ WITH verdicts AS (
         count(*) FILTER (NOT positive AND flagged) AS false_positives,
         count(*) FILTER (positive AND NOT flagged) AS false_negatives,
         count(*) FILTER (NOT positive AND NOT flagged) AS true_negatives,
-        ifnull(avg(positive::INT) FILTER (flagged), 0) AS "precision", ifnull(avg(flagged::INT) FILTER (positive), 0) AS recall,
+        ifnull(avg(positive::INT) FILTER (flagged), 0) AS "precision",
+        ifnull(avg(flagged::INT) FILTER (positive), 0) AS recall,
         2 * true_positives / greatest(2 * true_positives + false_positives + false_negatives, 1) AS f1,
         avg((positive = flagged)::INT) AS accuracy
     FROM verdicts GROUP BY threshold_pct

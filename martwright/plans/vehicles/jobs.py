@@ -23,7 +23,7 @@ _SEARCH_RESULTS = ["candidate", "status", "forecast", "validation_mae", "candida
 
 
 def vehicle_forecast_run(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Go from sales rows, through data checks, model selection and backtests, to next year's forecast with intervals."""
+    """Go from sales rows, through checks, model selection and backtests, to next year's forecast with intervals."""
     sales, warehouse = read_table(spark, source_dir, "vehicle_months"), Warehouse(spark, output_dir)
     monthly = checkpoint(series.monthly_series(sales))
     arrays = checkpoint(series.unit_arrays(monthly))
@@ -41,7 +41,9 @@ def vehicle_forecast_run(spark: SparkSession, source_dir: str, output_dir: str |
         hierarchy = Hierarchy(_forecastable(arrays))
         outlook = checkpoint(hierarchy.outlook())
         approaches = hierarchy.approaches().select("approach", "component_count", *diagnostics.error_measures())
-        warehouse.export_csv(model_comparison=hierarchy.family_report(), hierarchy_comparison=approaches, forecast=outlook)
+        warehouse.export_csv(
+            model_comparison=hierarchy.family_report(), hierarchy_comparison=approaches, forecast=outlook
+        )
         champion = hierarchy.families.where("is_champion")
         summary = champion.selectExpr("period", "family AS best_family", "candidate AS best_model")
         best = approaches.selectExpr("min_by(approach, mae) AS best_approach", "min(mae) AS best_approach_mae")

@@ -29,7 +29,8 @@ _MEMBERSHIPS = """inline(array(
 
 def monthly_series(sales: DataFrame) -> DataFrame:
     """Every series in every month of the table's span, with sums and unit-weighted factors; null where nothing sold."""
-    dated = sales.where("sale_month BETWEEN 1 AND 12").withColumn("month_start", F.expr("make_date(sale_year, sale_month, 1)"))
+    first_day = F.make_date("sale_year", "sale_month", F.lit(1))
+    dated = sales.where("sale_month BETWEEN 1 AND 12").withColumn("month_start", first_day)
     rows = dated.selectExpr("*", _MEMBERSHIPS)
     sums = rows.groupBy(*KEY, "month_start").agg(
         F.sum("units_sold").alias("units"),

@@ -1,6 +1,7 @@
 -- uses: unit_history
 WITH targets AS (
-    SELECT *, unnest(['naive', 'seasonal_3', 'seasonal_6', 'seasonal_12']) AS model_name, unnest([1, 3, 6, 12]) AS period
+    SELECT *, unnest(['naive', 'seasonal_3', 'seasonal_6', 'seasonal_12']) AS model_name,
+        unnest([1, 3, 6, 12]) AS period
     FROM (SELECT *, min(t) OVER (PARTITION BY split_name) AS origin FROM unit_history QUALIFY max(t) OVER () >= 35)
     WHERE split_name != 'train'
 )

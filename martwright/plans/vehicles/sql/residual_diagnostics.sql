@@ -9,7 +9,8 @@ WITH residuals AS (
 ), lags AS (
     SELECT described.*, now.t - before.t AS lag,
         sum((now.e - mean) * (before.e - mean)) / nullif(deviation ** 2 * (n - 1), 0) AS acf
-    FROM described JOIN residuals now USING (series_level, series_name) JOIN residuals before USING (series_level, series_name)
+    FROM described JOIN residuals now USING (series_level, series_name)
+    JOIN residuals before USING (series_level, series_name)
     WHERE lag BETWEEN 1 AND 12 GROUP BY series_level, series_name, n, mean, deviation, lag
 )
 SELECT series_level, series_name, n AS residual_count, mean AS residual_mean, deviation AS residual_std,

@@ -5,7 +5,9 @@ WITH evidence AS (
     FROM series_autocorrelations JOIN series_periodogram spectrum USING (series_level, series_name)
     WHERE lag IN (3, 6, 12) GROUP BY series_level, series_name, lag, acf
 ), ranked AS (
-    SELECT *, (rank() OVER (series ORDER BY acf DESC) + rank() OVER (series ORDER BY spectral_power DESC))::INT AS rank_sum
+    SELECT *, (rank() OVER (series ORDER BY acf DESC) + rank() OVER (series ORDER BY spectral_power DESC))::INT
+        AS rank_sum
     FROM evidence WINDOW series AS (PARTITION BY series_level, series_name)
 )
-SELECT *, row_number() OVER (PARTITION BY series_level, series_name ORDER BY rank_sum, period) = 1 AS is_selected FROM ranked
+SELECT *, row_number() OVER (PARTITION BY series_level, series_name ORDER BY rank_sum, period) = 1 AS is_selected
+FROM ranked

@@ -13,7 +13,8 @@ WITH dated AS (
         sum(premium_share * units_sold) / nullif(sum(units_sold + 0 * premium_share), 0) AS premium_share,
         sum(gdp_growth * units_sold) / nullif(sum(units_sold + 0 * gdp_growth), 0) AS gdp_growth,
         sum(fuel_price_index * units_sold) / nullif(sum(units_sold + 0 * fuel_price_index), 0) AS fuel_price_index
-    FROM spine LEFT JOIN dated USING (series_level, series_name, month_start) GROUP BY series_level, series_name, month_start
+    FROM spine LEFT JOIN dated USING (series_level, series_name, month_start) GROUP BY series_level, series_name,
+        month_start
 )
 SELECT *, 100 * (units / nullif(lag(units) OVER in_time, 0) - 1) AS mom_pct,
     100 * (units / nullif(lag(units, 12) OVER in_time, 0) - 1) AS yoy_pct,

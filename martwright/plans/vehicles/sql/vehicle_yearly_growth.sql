@@ -1,6 +1,7 @@
 -- uses: vehicle_monthly_series
 WITH years AS (
-    SELECT series_level, series_name, year(month_start)::INT AS sale_year, sum(units)::BIGINT AS units, sum(revenue) AS revenue
+    SELECT series_level, series_name, year(month_start)::INT AS sale_year, sum(units)::BIGINT AS units,
+        sum(revenue) AS revenue
     FROM vehicle_monthly_series GROUP BY ALL
 )
 SELECT *, 100 * (units / nullif(lag(units) OVER in_time, 0) - 1) AS units_growth_pct,

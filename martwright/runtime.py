@@ -77,15 +77,20 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame, *keys: str, per_core: int = 1) -> DataFrame:
     """Partition by ``keys`` ahead of work that costs far more than the rows' size suggests.
 
-    Every core gets a partition, and a large input up to ``spark.sql.shuffle.partitions``. Naming the count stops
-    adaptive execution from merging partitions that are small but expensive.
+    Every core gets ``per_core`` partitions, and a large input up to ``spark.sql.shuffle.partitions`` in all. Naming
+    the count stops adaptive execution from merging partitions that are small but expensive.
     """
     spark = df.sparkSession
-    by_size = min(estimated_bytes(df) // SPREAD_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(max(by_size, spark.sparkContext.defaultParallelism), *keys)
+    by_size = min(estimated_bytes(df) // SPREAD_BYTES, shuffle_partitions(spark))
+    return df.repartition(max(by_size, per_core * spark.sparkContext.defaultParallelism), *keys)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a large shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]], threads: int = 8) -> list[T]:

@@ -1,6 +1,5 @@
 """Incremental jobs that keep a stored table current as files land.
 
 Each ``maintain_*`` function starts a query that resumes from its checkpoint under ``output_dir``; each ``read_*``
-function returns the table. By default a query processes what has landed and stops; give it an ``interval`` to keep
-it running. Batch boundaries, arrival order and restarts do not change the result.
+function returns the table. Batch boundaries, arrival order and restarts do not change the result.
 """

@@ -14,84 +14,80 @@ from martwright.functions.rules import or_unknown
 from martwright.operators.paths import VISIT_GAP, merge_visits, visit_fragments
 from martwright.runtime import checkpoint
 from martwright.sources.events import attributed
-from martwright.streaming.landing import read_landing, start
-from martwright.streaming.table import Change, MonthlyTable
+from martwright.streaming.landing import Landing
+from martwright.streaming.table import Change, UpsertTable
 
 _DAY = ["activity_date", "platform"]
-_VISIT_COUNTS = {"event_count": F.sum, "plays": F.sum}
+_COUNTS = {"event_count": F.sum, "plays": F.sum}
 
 
-def maintain_daily_activity(
-    spark: SparkSession, landing_dir: str, output_dir: str, files_per_batch: int | None = None, interval: str | None = None
-) -> StreamingQuery:
+def maintain_activity(spark: SparkSession, landing: Landing, output_dir: str, unit: str = "month") -> StreamingQuery:
     """Keep each day's events, plays and exact active users per platform.
 
     A stream cannot count distinct values, so a second de-duplication lets through each user's first event of a day,
     and those are counted. No state entry grows with the size of a day or of a user.
     """
-    events = _events(spark, landing_dir, files_per_batch).withColumns(
+    events = _events(spark, landing).withColumns(
         {"activity_date": F.to_date("event_at"), "platform": or_unknown("platform")}
     )
-    actions = events.select(*_DAY, "event_id", *_VISIT_COUNTS).dropDuplicates(["event_id"]).drop("event_id")
+    actions = events.select(*_DAY, "event_id", *_COUNTS).dropDuplicates(["event_id"]).drop("event_id")
     arrivals = events.select(*_DAY, "user_id").dropDuplicates().selectExpr(*_DAY, "1L AS dau")
     totals = (
         actions.unionByName(arrivals, allowMissingColumns=True)
         .groupBy(*_DAY)
-        .agg(*(F.sum(count).alias(count) for count in (*_VISIT_COUNTS, "dau")))
+        .agg(*(F.sum(count).alias(count) for count in (*_COUNTS, "dau")))
     )
-    table = _activity_table(spark, output_dir)
+    table = _activity_table(spark, output_dir, unit)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        table.apply(batch_id, lambda stored: Change(removed=changed.select(*_DAY), added=changed))
+        table.apply(batch_id, lambda: Change(removed=changed.select(*_DAY), added=changed))
 
-    return start(totals, upsert, f"{output_dir}/daily_activity_progress", interval)
+    return landing.start(totals, upsert, f"{table.path}_progress")
 
 
-def read_daily_activity(spark: SparkSession, output_dir: str) -> DataFrame:
+def read_activity(spark: SparkSession, output_dir: str) -> DataFrame:
     """One row per day and platform."""
-    return _activity_table(spark, output_dir).read()
+    return _activity_table(spark, output_dir).read().drop("period")
 
 
-def maintain_visits(
-    spark: SparkSession, landing_dir: str, output_dir: str, files_per_batch: int | None = None, interval: str | None = None
-) -> StreamingQuery:
+def maintain_visits(spark: SparkSession, landing: Landing, output_dir: str, unit: str = "month") -> StreamingQuery:
     """Keep every user's visits, open ones included; a late event may extend a stored visit or join two."""
-    events = _events(spark, landing_dir, files_per_batch).select("event_id", "user_id", "event_at", *_VISIT_COUNTS)
-    table = _visit_table(spark, output_dir)
+    events = _events(spark, landing).select("event_id", "user_id", "event_at", *_COUNTS)
+    table = _visit_table(spark, output_dir, unit)
 
     def absorb(fresh: DataFrame, batch_id: int) -> None:
-        table.apply(batch_id, partial(_merged_visits, fresh))
+        table.apply(batch_id, partial(_merged_visits, fresh, table))
 
-    return start(events.dropDuplicates(["event_id"]), absorb, f"{output_dir}/visits_progress", interval)
+    return landing.start(events.dropDuplicates(["event_id"]), absorb, f"{table.path}_progress")
 
 
 def read_visits(spark: SparkSession, output_dir: str) -> DataFrame:
     """One row per user and visit."""
-    return _visit_table(spark, output_dir).read()
+    return _visit_table(spark, output_dir).read().drop("period")
 
 
-def _events(spark: SparkSession, landing_dir: str, files_per_batch: int | None) -> DataFrame:
-    events = attributed(read_landing(spark, landing_dir, "app_events", files_per_batch))
+def _events(spark: SparkSession, landing: Landing) -> DataFrame:
+    events = attributed(landing.read(spark, "app_events"))
     return events.selectExpr("*", "1L AS event_count", "bigint(event_type = 'play') AS plays")
 
 
-def _merged_visits(fresh: DataFrame, stored: DataFrame) -> Change:
+def _merged_visits(fresh: DataFrame, table: UpsertTable) -> Change:
     """Replace the stored visits within reach of a user's new events by their merger with those events."""
-    gap = F.lit(VISIT_GAP)
-    reach = fresh.groupBy("user_id").agg((F.min("event_at") - gap).alias("since"), (F.max("event_at") + gap).alias("until"))
+    since, until = F.min("event_at") - F.lit(VISIT_GAP), F.max("event_at") + F.lit(VISIT_GAP)
+    reach = fresh.groupBy("user_id").agg(since.alias("since"), until.alias("until"))
     # A constant bound is pushed into the scan, where Parquet's statistics skip the files of older visits.
-    earliest = reach.selectExpr("string(min(since))").first()[0]
-    recent = stored.drop("month").where(F.col("visit_end") >= F.lit(earliest).cast("timestamp_ntz"))
+    (earliest,) = fresh.select(since.cast("string")).first()
+    recent = table.read().drop("period").where(F.col("visit_end") >= F.lit(earliest).cast("timestamp_ntz"))
     touched = recent.join(reach, "user_id").where("visit_end >= since AND visit_start <= until").select(*recent.columns)
-    merged = merge_visits(touched.unionByName(visit_fragments(fresh, _VISIT_COUNTS)), _VISIT_COUNTS)
+    merged = merge_visits(touched.unionByName(visit_fragments(fresh, _COUNTS)), _COUNTS)
     return Change(removed=touched.select("user_id", "visit_start"), added=checkpoint(merged))
 
 
-def _activity_table(spark: SparkSession, output_dir: str) -> MonthlyTable:
+def _activity_table(spark: SparkSession, output_dir: str, unit: str = "month") -> UpsertTable:
     schema = "activity_date date, platform string, event_count bigint, plays bigint, dau bigint"
-    return MonthlyTable(spark, f"{output_dir}/daily_activity", schema, "activity_date")
+    return UpsertTable(spark, f"{output_dir}/daily_activity", schema, "activity_date", unit)
 
 
-def _visit_table(spark: SparkSession, output_dir: str) -> MonthlyTable:
+def _visit_table(spark: SparkSession, output_dir: str, unit: str = "month") -> UpsertTable:
     schema = "user_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, event_count bigint, plays bigint"
-    return MonthlyTable(spark, f"{output_dir}/visits", schema, "visit_start")
+    return UpsertTable(spark, f"{output_dir}/visits", schema, "visit_start", unit)

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martwright.functions.dates import month_start
 from martwright.operators.ordered import first_per_key
 from martwright.operators.reshape import union_all
 from martwright.plans.films.charts import FEED, chart_rows, with_chart_day
 from martwright.runtime import checkpoint, in_parallel
 from martwright.sources.fetches import classify
-from martwright.streaming.landing import read_landing, start
-from martwright.streaming.table import Change, MonthlyTable
+from martwright.streaming.landing import Landing
+from martwright.streaming.table import Change, UpsertTable
 
 _DAY = ["market", "chart_date"]
 _COLUMNS = [*_DAY, "movie_code", "title", "chart_rank", "audience", "sales_amount", "screens", "shows", "fetch_id"]
@@ -21,19 +20,17 @@ _SCHEMA = """market string, chart_date date, movie_code string, title string, ch
     sales_amount bigint, screens bigint, shows bigint, fetch_id bigint, fetched_at timestamp_ntz"""
 
 
-def maintain_chart(
-    spark: SparkSession, landing_dir: str, output_dir: str, files_per_batch: int | None = None, interval: str | None = None
-) -> StreamingQuery:
+def maintain_chart(spark: SparkSession, landing: Landing, output_dir: str, unit: str = "month") -> StreamingQuery:
     """Replace a day's rows whenever a newer good fetch of it lands, and log failed fetches in ``failed_fetches``."""
-    table = _table(spark, output_dir)
+    table = _table(spark, output_dir, unit)
 
     def absorb(fetches: DataFrame, batch_id: int) -> None:
         failures = fetches.where("outcome != 'good'").drop("entries").write.mode("overwrite")
         log_failures = partial(failures.parquet, f"{output_dir}/failed_fetches/batch={batch_id}")
-        in_parallel(spark, [log_failures, partial(table.apply, batch_id, partial(_newer_days, fetches))])
+        in_parallel(spark, [log_failures, partial(table.apply, batch_id, partial(_newer_days, fetches, table))])
 
-    landed = read_landing(spark, landing_dir, "web_fetches", files_per_batch).where(F.col("feed") == FEED)
-    return start(classify(landed).drop("body", "payload"), absorb, f"{output_dir}/daily_chart_progress", interval)
+    landed = landing.read(spark, "web_fetches").where(F.col("feed") == FEED)
+    return landing.start(classify(landed).drop("body", "payload"), absorb, f"{table.path}_progress")
 
 
 def read_chart(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -41,19 +38,18 @@ def read_chart(spark: SparkSession, output_dir: str) -> DataFrame:
     return _table(spark, output_dir).read().where("movie_code IS NOT NULL").select(*_COLUMNS)
 
 
-def _table(spark: SparkSession, output_dir: str) -> MonthlyTable:
-    return MonthlyTable(spark, f"{output_dir}/daily_chart", _SCHEMA, "chart_date")
+def _table(spark: SparkSession, output_dir: str, unit: str = "month") -> UpsertTable:
+    return UpsertTable(spark, f"{output_dir}/daily_chart", _SCHEMA, "chart_date", unit)
 
 
-def _newer_days(fetches: DataFrame, stored: DataFrame) -> Change:
+def _newer_days(fetches: DataFrame, table: UpsertTable) -> Change:
     """Each day also keeps one row without a film that says which fetch it shows, even if that fetch listed nothing."""
     offered = with_chart_day(fetches.where("outcome = 'good'"))
-    months = offered.select(month_start("chart_date").alias("month"))
-    shown = stored.where("movie_code IS NULL").join(months, "month", "left_semi")
+    shown = table.read().where("movie_code IS NULL").join(offered.select(table.period), "period", "left_semi")
     newer = checkpoint(
         first_per_key(offered, _DAY, [F.desc("fetched_at"), F.desc("fetch_id")])
         .join(shown.selectExpr(*_DAY, "(fetched_at, fetch_id) AS shown"), _DAY, "left")
         .where("shown IS NULL OR shown < (fetched_at, fetch_id)")
     )
     rows = union_all([chart_rows(newer).select(*_COLUMNS), newer.select(*_DAY, "fetch_id", "fetched_at")])
-    return Change(removed=newer.select(*_DAY), added=rows)
+    return Change(removed=newer.select(*_DAY), added=checkpoint(rows))

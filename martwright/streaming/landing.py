@@ -1,6 +1,7 @@
 """Reading a landing folder as a stream and handing its batches to a sink."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -9,19 +10,27 @@ from martwright.runtime import checkpoint
 from martwright.sources.tables import SCHEMAS
 
 
-def read_landing(spark: SparkSession, landing_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive anywhere under ``landing_dir``, under the declared schema of a raw table."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(landing_dir)
+@dataclass(frozen=True)
+class Landing:
+    """A folder under which Parquet files arrive, and the pace at which a job takes them in.
 
+    Without an ``interval``, such as ``'5 minutes'``, a job processes what has landed and stops.
+    """
 
-def start(
-    changes: DataFrame, sink: Callable[[DataFrame, int], None], progress_dir: str, interval: str | None = None
-) -> StreamingQuery:
-    """Feed each batch's new or updated rows, and the batch's id, to ``sink``.
+    folder: str
+    files_per_batch: int | None = None
+    interval: str | None = None
 
-    The batch is computed once and in full before the sink sees it, so state is committed however the sink reads it.
-    """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = changes.writeStream.outputMode("update").option("checkpointLocation", progress_dir).trigger(**trigger)
-    return writer.foreachBatch(lambda batch, batch_id: sink(checkpoint(batch), batch_id)).start()
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The arriving rows, under the declared schema of a raw table."""
+        options = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+        return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(self.folder, recursiveFileLookup=True)
+
+    def start(self, changes: DataFrame, sink: Callable[[DataFrame, int], None], progress_dir: str) -> StreamingQuery:
+        """Feed each batch's new or updated rows, and the batch's id, to ``sink``.
+
+        A batch is computed once and in full before the sink sees it, so state is committed however the sink reads.
+        """
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = changes.writeStream.outputMode("update").option("checkpointLocation", progress_dir).trigger(**trigger)
+        return writer.foreachBatch(lambda batch, batch_id: sink(checkpoint(batch), batch_id)).start()

@@ -1,13 +1,12 @@
-"""Exactly-once upserts into a plain Parquet table that is partitioned by month."""
+"""Exactly-once upserts into a plain Parquet table that is partitioned by time."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.dates import month_start
 from martwright.operators.reshape import small_table, union_all
 from martwright.sources.files import exists
 
@@ -20,44 +19,50 @@ class Change(NamedTuple):
 
 
 @dataclass(frozen=True)
-class MonthlyTable:
-    """A table partitioned by the ``month`` of its ``time`` column, of which a batch rewrites only the months it touches.
+class UpsertTable:
+    """A table partitioned by ``period``, the 'day', 'week' or 'month' (``unit``) of its ``time`` column.
 
-    The new contents of those months are first staged beside the table under the batch's id, then copied over it. If
-    a job stops in between, the replayed batch finds its staged months and only copies them again, so no change is
-    lost or applied twice.
+    A batch rewrites only the periods that it touches. Their new contents are first staged beside the table under the
+    batch's id, then copied over it. If a job stops in between, the replayed batch finds what it staged and only
+    copies that again, so no change is lost or applied twice.
     """
 
     spark: SparkSession
     path: str
     schema: str
     time: str
+    unit: str = "month"
+
+    @property
+    def period(self) -> Column:
+        """The partition to which a row belongs."""
+        day = F.to_date(self.time)
+        return (day if self.unit == "day" else F.trunc(day, self.unit)).alias("period")
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._stored().drop("month")
+        """The current rows, with their ``period``."""
+        return self._read(self.path).where(F.isnotnull(self.time))
 
-    def apply(self, batch_id: int, change_of: Callable[[DataFrame], Change]) -> None:
-        """Apply the change that ``change_of`` derives from the stored rows, which it may prune by ``month``."""
+    def apply(self, batch_id: int, find_change: Callable[[], Change]) -> None:
+        """Apply a batch's change. It is asked for only while the table is as the previous batch left it."""
         staging = f"{self.path}_staged"
         if not (exists(self.spark, f"{staging}/_SUCCESS") and exists(self.spark, f"{staging}/batch={batch_id}")):
-            removed, added = change_of(self._stored())
-            touched = removed.select(self.time).union(added.select(self.time)).select(month_start(self.time))
-            months = [month for (month,) in touched.distinct().collect()]
-            if not months:
+            removed, added = find_change()
+            touched = removed.select(self.period).union(added.select(self.period)).distinct().collect()
+            if not touched:
                 return
-            kept = self._stored().where(F.col("month").isin(months)).join(removed, removed.columns, "left_anti")
-            # A month that loses its last row would not be overwritten at all, so each gets a placeholder of nulls.
-            placeholders = small_table(self.spark, zip(months), "month date")
-            contents = union_all([kept, added.withColumn("month", month_start(self.time)), placeholders])
-            staged = contents.repartitionByRange("month", self.time).withColumn("batch", F.lit(batch_id))
+            stored = self.read().where(F.col("period").isin([period for (period,) in touched]))
+            # A period that loses its last row would not be overwritten at all, so each gets a placeholder of nulls.
+            placeholders = small_table(self.spark, touched, "period date")
+            kept = stored.join(removed, removed.columns, "left_anti")
+            contents = union_all([kept, added.select("*", self.period), placeholders])
+            staged = contents.repartitionByRange("period", self.time).withColumn("batch", F.lit(batch_id))
             staged.write.option("partitionOverwriteMode", "static").parquet(staging, "overwrite", "batch")
         staged = self._read(f"{staging}/batch={batch_id}")
-        staged.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", "month")
-
-    def _stored(self) -> DataFrame:
-        return self._read(self.path).where(F.isnotnull(self.time))
+        staged.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", "period")
 
     def _read(self, path: str) -> DataFrame:
-        schema = f"{self.schema}, month date"
-        return self.spark.read.schema(schema).parquet(path) if exists(self.spark, path) else small_table(self.spark, [], schema)
+        schema = f"{self.schema}, period date"
+        if not exists(self.spark, path):
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(path)

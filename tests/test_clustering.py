@@ -40,7 +40,8 @@ def separation(points: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     between = ((points - points.mean(0)) ** 2).sum() - radii @ radii
     scatter = [radii[labels == c].mean() for c in range(k)]
     ratios = [
-        max((scatter[a] + scatter[b]) / np.linalg.norm(means[a] - means[b]) for b in range(k) if b != a) for a in range(k)
+        max((scatter[a] + scatter[b]) / np.linalg.norm(means[a] - means[b]) for b in range(k) if b != a)
+        for a in range(k)
     ]
     return between / (k - 1) / (radii @ radii / (n - k)), np.mean(ratios)
 
@@ -189,7 +190,9 @@ def test_quality_of_a_given_labelling(spark, large_tables):
     assert found.silhouette == pytest.approx(silhouettes(points, labels).mean(), abs=0.02)
     cells = pd.crosstab(labels, distances(points, centroids(points, labels)).argmin(1)).to_numpy()
     both, first, second, pairs = ((n * (n - 1) / 2).sum() for n in (cells, cells.sum(1), cells.sum(0), cells.sum()))
-    assert found.adjusted_rand == pytest.approx((both - first * second / pairs) / ((first + second) / 2 - first * second / pairs))
+    assert found.adjusted_rand == pytest.approx(
+        (both - first * second / pairs) / ((first + second) / 2 - first * second / pairs)
+    )
 
 
 def test_unusable_vectors_are_left_out_and_one_cluster_has_no_separation(spark, tmp_path):

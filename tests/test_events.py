@@ -13,7 +13,13 @@ START = datetime(2024, 1, 31, 23, 40)
 def event_log(folder, *events: tuple) -> str:
     """Events as (id, user, seconds after the start, type, props), each of them sent twice."""
     records = [
-        {"event_id": number, "user_id": user, "event_at": START + timedelta(seconds=at), "event_type": kind, "props": props}
+        {
+            "event_id": number,
+            "user_id": user,
+            "event_at": START + timedelta(seconds=at),
+            "event_type": kind,
+            "props": props,
+        }
         for number, user, at, kind, props in events
     ]
     return write_source(folder, "app_events", records * 2)

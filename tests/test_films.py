@@ -60,7 +60,14 @@ def pages(rough_tables) -> pd.DataFrame:
 @pytest.fixture(scope="module")
 def parsed_reviews(pages) -> list[tuple]:
     return [
-        (page.subject, number, page.root.text("h1"), by.text(".name"), score and float(score), by.parent.text(".review"))
+        (
+            page.subject,
+            number,
+            page.root.text("h1"),
+            by.text(".name"),
+            score and float(score),
+            by.parent.text(".review"),
+        )
         for page in pages.query("feed == 'film_detail'").itertuples()
         for number, by in enumerate(page.root.find(".reviewer"), 1)
         for score in [by.text(".num")]
@@ -123,7 +130,8 @@ def test_a_missing_field_is_never_taken_from_a_neighbour(spark, tmp_path):
     # Sloppy markup, made up for this test.
     page = """<h1>A <i>film</i></h1><h1>other</h1><ul>
         <li><div class="reviewer"><span class="num">n/a</span></div>
-        <li><p class="review">first</p><div class="reviewer"><b class="name">Kim</b></div><span class="num">3</span></li>
+        <li><p class="review">first</p><div class="reviewer"><b class="name">Kim</b></div>
+        <span class="num">3</span></li>
         </ul><div class="reviewer"><span class="num">9</span></div><p class="review">loose</p>"""
     source = write_source(tmp_path, "web_fetches", [fetch(1, "film_detail", page, "7")])
     assert rows(jobs.film_reviews_extract(spark, source)) == [
@@ -136,8 +144,11 @@ def test_a_missing_field_is_never_taken_from_a_neighbour(spark, tmp_path):
 def test_links(spark, tmp_path):
     page = """<a href="/">home</a><!-- <a href="/movie/info/?movie_id=1">no</a> -->
         <a title="href=x" href='/movie/info/?movie_id=7&amp;tab=2'> See <b>it</b></a>
-        <a href=http://other.example/movie/info/?movie_id=8><img src="p.png"></a><a href="/movie/info/?movie_id=">?</a>"""
-    source = write_source(tmp_path, "web_fetches", [fetch(1, "film_detail", page, "7"), fetch(2, "film_detail", None, "8")])
+        <a href=http://other.example/movie/info/?movie_id=8><img src="p.png"></a>
+        <a href="/movie/info/?movie_id=">?</a>"""
+    source = write_source(
+        tmp_path, "web_fetches", [fetch(1, "film_detail", page, "7"), fetch(2, "film_detail", None, "8")]
+    )
     assert rows(jobs.film_page_links(spark, source)) == [
         (1, 1, "See it", "7", "https://films.example/movie/info/?movie_id=7&tab=2", True),
         (1, 2, None, "8", "http://other.example/movie/info/?movie_id=8", False),
@@ -154,7 +165,9 @@ def test_chart_ingest_keeps_odd_rows_and_records_failed_days(spark, tmp_path):
     ]
     chart = jobs.boxoffice_daily_ingest(spark, write_source(tmp_path, "web_fetches", fetches), str(tmp_path))
     assert rows(chart, "movie_code", "chart_rank", "audience") == [("1", 1, None)]
-    assert rows(spark.read.parquet(str(tmp_path / "failed_chart_days")), "page_key", "bad_payloads") == [("20260102", 1)]
+    assert rows(
+        spark.read.parquet(str(tmp_path / "failed_chart_days")), "page_key", "bad_payloads"
+    ) == [("20260102", 1)]
     assert list(read_export(tmp_path, "daily_chart").chart_date) == ["2026-01-01"]
 
 
@@ -167,7 +180,9 @@ def test_review_keywords(spark, rough_tables, parsed_reviews, review_terms):
         weights = {term: counts[film, term] * value for term, value in idf.items()}
         best = sorted(weights, key=lambda term: (-weights[term], term))[:5]
         written = sum(review[0] == film and review[5] is not None for review in parsed_reviews)
-        expected.append((film, written, " / ".join(best), [weights[term] / math.hypot(*weights.values()) for term in best]))
+        expected.append(
+            (film, written, " / ".join(best), [weights[term] / math.hypot(*weights.values()) for term in best])
+        )
     assert_same_rows(rows(jobs.review_keywords(spark, rough_tables)), expected)
 
 

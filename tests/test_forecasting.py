@@ -20,7 +20,13 @@ SEASON = np.tile([-20, -15, 10, -5, 0, 20, -10, -25, 15, 0, 5, 25], 8)
 
 def sales(folder, **units_by_region) -> str:
     records = [
-        {"region_name": region, "model_name": "m", "sale_year": 2018 + t // 12, "sale_month": t % 12 + 1, "units_sold": n}
+        {
+            "region_name": region,
+            "model_name": "m",
+            "sale_year": 2018 + t // 12,
+            "sale_month": t % 12 + 1,
+            "units_sold": n,
+        }
         for region, units in units_by_region.items()
         for t, n in enumerate(map(int, units))
     ]
@@ -146,7 +152,9 @@ def test_factor_correlations(spark, tables):
             assert found[*key, basis, "avg_price"].rho == pytest.approx(values.round(9).corr("spearman").iloc[0, 1])
 
 
-@pytest.mark.parametrize(("job", "candidates"), [(jobs.forecast_smoothing_search, 15), (jobs.forecast_trend_fourier_search, 17)])
+@pytest.mark.parametrize(
+    ("job", "candidates"), [(jobs.forecast_smoothing_search, 15), (jobs.forecast_trend_fourier_search, 17)]
+)
 def test_searches_rank_on_validation_and_beat_the_naive_forecast(spark, tables, history, job, candidates):
     found, wins = job(spark, tables).toPandas(), 0
     assert len(found) == candidates * len(history)
@@ -174,7 +182,9 @@ def test_the_test_year_never_affects_a_choice_or_a_forecast(spark, tiny_tables,
     changed = read_source(tiny_tables, "vehicle_months").astype({"units_sold": "Int64"})
     changed.loc[changed.sale_year == changed.sale_year.max(), "units_sold"] *= 3
     changed.to_parquet(tmp_path / "vehicle_months.parquet")
-    before, after = (keyed(jobs.forecast_family_backtest(spark, at), *KEY, "family") for at in (tiny_tables, str(tmp_path)))
+    before, after = (
+        keyed(jobs.forecast_family_backtest(spark, at), *KEY, "family") for at in (tiny_tables, str(tmp_path))
+    )
     assert sum(row.is_champion for row in before.values()) * 5 == len(before)
     for key, row in before.items():
         assert all(row[name] == after[key][name] for name in ("candidate", "forecast", "is_champion"))
@@ -187,7 +197,8 @@ def test_bottom_up_sums_its_components(spark, tables, history, tmp_path):
     assert len(found) == 36
     for level, parts in methods.groupby("series_level"):
         summed = found[found.approach == level]
-        assert list(summed.actual) == list(history["total", "all"][-12:]) and set(summed.component_count) == {len(parts)}
+        assert list(summed.actual) == list(history["total", "all"][-12:])
+        assert set(summed.component_count) == {len(parts)}
         assert (summed.forecast - summed.actual).mean() == pytest.approx(parts.bias.sum())
         assert summed.wape.iloc[0] < 25
 
@@ -206,10 +217,19 @@ def test_forecast_run(spark, tables, history, tmp_path):
     assert list(found.month_start) == list(pd.date_range("2026-01-01", periods=12, freq="MS").date)
     assert np.allclose(found.upper_95, found.forecast + 1.96 * found.sigma) and first.sigma > 0
     assert ((found.direct_lower_95 < found.direct_forecast) & (found.direct_forecast < found.direct_upper_95)).all()
-    assert (first.last_year_total, first.forecast_total) == pytest.approx((history["total", "all"][-12:].sum(), found.forecast.sum()))
+    assert first.last_year_total == history["total", "all"][-12:].sum()
+    assert first.forecast_total == pytest.approx(found.forecast.sum())
     assert -25 < first.growth_pct < 25
-    sizes = {"forecast": 12, "model_comparison": 5, "hierarchy_comparison": 3, "source_issues": 3, "factor_correlations": 12}
-    sizes |= {"monthly_series": 96 * len(history), "seasonality_evidence": 3 * len(history), "yearly_growth": 8 * len(history)}
+    sizes = {
+        "forecast": 12,
+        "model_comparison": 5,
+        "hierarchy_comparison": 3,
+        "source_issues": 3,
+        "factor_correlations": 12,
+        "monthly_series": 96 * len(history),
+        "seasonality_evidence": 3 * len(history),
+        "yearly_growth": 8 * len(history),
+    }
     assert {name: len(read_export(tmp_path, name)) for name in sizes} == sizes
     summary = json.loads("".join(part.read_text() for part in (tmp_path / "summary.json").glob("part-*")))
     assert summary["forecast_total"] == pytest.approx(first.forecast_total) and summary["period"] in (3, 6, 12)

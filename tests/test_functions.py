@@ -72,7 +72,11 @@ def test_clock_arithmetic_ignores_daylight_saving(check):
 
 
 def test_rules_and_bands(check):
-    check(lambda x: rules.first_rule([("x > 1", "it's big"), ("x > 0", "small")]), {2: "it's big", 1: "small", 0: None}, "int")
+    check(
+        lambda x: rules.first_rule([("x > 1", "it's big"), ("x > 0", "small")]),
+        {2: "it's big", 1: "small", 0: None},
+        "int",
+    )
     check(lambda x: rules.band(x, [0, 5, 9], ["a", "b"]), {0: "a", 5: "b", 9: None}, "int")
     check(lambda x: rules.band(x, [0, 5, 9], ["a", "b"], right_closed=True), {0: None, 5: "a", 9: "b"}, "int")
     check(lambda x: rules.recode(x, {"a": "b"}, keep_unmapped=True), {"a": "b", "c": "c", None: None})

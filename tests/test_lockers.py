@@ -34,8 +34,15 @@ def test_registry_patches_gaps_and_quarantines_the_rest(spark, tmp_path):
         return {"ANSIMINM": name, "ADDRDETAIL": district, "ANSIMIADDR": "Lane  1", "WGSXPT": latitude, "WGSYPT": "127"}
 
     entries = [entry("Hall"), entry("Hall"), entry("Gym\t2", " "), entry("Pool", ""), entry("Far", latitude="127"), 7]
-    fixes = [{"name": "Gym 2", "district": "Zed"}, {"name": "Gym  2", "district": "Oak"}, {"name": "Hall", "district": "No"}]
-    fetches = [fetch(1, "locker_registry", {"lockerService": {"row": entries}}), fetch(2, "locker_fixes", {"fixes": fixes})]
+    fixes = [
+        {"name": "Gym 2", "district": "Zed"},
+        {"name": "Gym  2", "district": "Oak"},
+        {"name": "Hall", "district": "No"},
+    ]
+    fetches = [
+        fetch(1, "locker_registry", {"lockerService": {"row": entries}}),
+        fetch(2, "locker_fixes", {"fixes": fixes}),
+    ]
     warehouse = Warehouse(spark, str(tmp_path / "out"))
     source = write_source(tmp_path, "web_fetches", fetches)
     locations = jobs.locker_registry_ingest(spark, source, warehouse.root, run_date=date(2026, 8, 26))
@@ -52,7 +59,8 @@ def test_every_combination_of_signals_gets_the_stated_decision(spark):
     signs = {"positive": 1, "stable": 0, "negative": -1}
     groups = sorted({rule.group for rule in decisions.FINAL_RULES})
     cases = [(str(number), *case) for number, case in enumerate(product(groups, signs, signs, ["high", "limited"]))]
-    schema = "district string, diagnostic_group_code string, long_term_signal string, recent_signal string, trend_confidence string"
+    schema = """district string, diagnostic_group_code string, long_term_signal string, recent_signal string,
+        trend_confidence string"""
     grid = small_table(spark, cases, schema)
     measures = ["pressure", "utilization", "pressure_median", "utilization_median", "usage_coverage_pct"]
     diagnosed = grid.selectExpr(
@@ -94,7 +102,9 @@ def test_a_missing_source_column_stops_the_build_before_it_writes(spark, tiny_ta
 def test_a_stopped_build_resumes_to_the_tables_of_a_clean_one(spark, tables, tmp_path, monkeypatch):
     warehouse, decide = Warehouse(spark, str(tmp_path)), decisions.decide
     with monkeypatch.context() as stop, pytest.raises(Exception, match="power cut"):
-        stop.setattr(decisions, "decide", lambda *inputs: decide(*inputs).where("assert_true(pressure < 0, 'power cut') IS NULL"))
+        stop.setattr(
+            decisions, "decide", lambda *inputs: decide(*inputs).where("assert_true(pressure < 0, 'power cut') IS NULL")
+        )
         jobs.locker_warehouse_build(spark, tables, warehouse.root, build_id="nightly")
     with pytest.raises(DataError):
         warehouse.read("mart_decisions")

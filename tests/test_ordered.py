@@ -51,7 +51,8 @@ def test_a_hot_group_is_spread_over_tasks(spark, as_if_large):
 
 def test_quantiles_and_ranks(frame, records, any_size):
     distribution = Distribution(frame, "v", ["g"])
-    found, lower = keyed(distribution.quantiles(a=0, b=0.33, c=0.5, d=1), "g"), keyed(distribution.lower_median("m"), "g")
+    found = keyed(distribution.quantiles(a=0, b=0.33, c=0.5, d=1), "g")
+    lower = keyed(distribution.lower_median("m"), "g")
     for group, values in records.fillna({"g": ""}).groupby("g").v:
         assert found[group or None][2:] == pytest.approx(values.quantile([0, 0.33, 0.5, 1]).tolist())
         assert lower[group or None].m == values.quantile(0.5, interpolation="lower")
@@ -72,7 +73,9 @@ def test_values_on_a_fence_are_not_outliers(spark):
 
 
 @settings(max_examples=8, deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow])
-@given(st.lists(st.tuples(st.sampled_from("xy"), st.sampled_from([None, None, None, "p", "q"])), min_size=12, max_size=40))
+@given(
+    st.lists(st.tuples(st.sampled_from("xy"), st.sampled_from([None, None, None, "p", "q"])), min_size=12, max_size=40)
+)
 def test_forward_fill_crosses_blocks_but_not_groups(spark, cells):
     expected, above = [], {}
     for position, (group, value) in enumerate(cells, -5):

@@ -33,10 +33,10 @@ def to_grid(latitude: float, longitude: float) -> tuple[float, float]:
 
 
 def polygons_of(wkt: str) -> list[list[list[tuple[Fraction, ...]]]]:
-    return [
-        [[tuple(map(Fraction, point.split())) for point in ring.split(",")] for ring in re.findall(r"\(([^()]+)\)", part)]
-        for part in re.findall(r"\(\(.*?\)\)", wkt)
-    ]
+    def points(ring: str) -> list[tuple[Fraction, ...]]:
+        return [tuple(map(Fraction, point.split())) for point in ring.split(",")]
+
+    return [list(map(points, re.findall(r"\(([^()]+)\)", part))) for part in re.findall(r"\(\(.*?\)\)", wkt)]
 
 
 def area_and_centroid(wkt: str) -> tuple[float, float, float]:
@@ -62,7 +62,9 @@ def test_every_valid_shape_projects_back_onto_its_source(spark, tables):
         assert row.area_m2 == pytest.approx(area, rel=1e-10)
         assert to_grid(row.centroid_latitude, row.centroid_longitude) == pytest.approx(centroid, abs=1e-3)
         assert re.sub(r"[\d.]", "", row.wkt_degrees) == re.sub(r"[\d.]", "", wkt)
-        metres, degrees = ([tuple(map(float, p)) for p in re.findall(r"([\d.]+) ([\d.]+)", w)] for w in (wkt, row.wkt_degrees))
+        metres, degrees = (
+            [tuple(map(float, p)) for p in re.findall(r"([\d.]+) ([\d.]+)", w)] for w in (wkt, row.wkt_degrees)
+        )
         assert max(math.dist(to_grid(lat, lon), point) for (lon, lat), point in zip(degrees, metres)) < 1e-3
         longitudes, latitudes = zip(*degrees)
         assert row.point_count == len(metres)

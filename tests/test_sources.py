@@ -97,7 +97,9 @@ def test_mixed_encodings_lose_no_character(spark, tmp_path, awkward):
     ]
 
 
-@pytest.mark.parametrize(("content", "problem"), [(b"n,text\n1,\xff\xff\n", "encodings"), (b"n\n1\n", "required columns")])
+@pytest.mark.parametrize(
+    ("content", "problem"), [(b"n,text\n1,\xff\xff\n", "encodings"), (b"n\n1\n", "required columns")]
+)
 def test_an_unusable_file_stops_the_read(spark, tmp_path, content, problem):
     (tmp_path / "good.csv").write_bytes(b"n,text\n1,a\n")
     (tmp_path / "bad.csv").write_bytes(content)

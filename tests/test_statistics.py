@@ -73,7 +73,9 @@ def test_mann_whitney_with_ties(spark, as_if_large):
 
 def test_correlations_use_the_rows_where_both_are_known(spark):
     random = np.random.default_rng(2)
-    data = pd.DataFrame(random.integers(0, 6, (80, 3)), columns=list("abc")).mask(random.random((80, 3)) < [0.2, 0.3, 0])
+    data = pd.DataFrame(random.integers(0, 6, (80, 3)), columns=list("abc")).mask(
+        random.random((80, 3)) < [0.2, 0.3, 0]
+    )
     frame = spark.createDataFrame(data.assign(id=range(80), flat=1.0)).replace(float("nan"), None)
     pairs = [("a", "b"), ("c", "a"), ("a", "flat")]
     found = keyed(rank_correlations(frame, "id", pairs), "feature_a", "feature_b")
@@ -82,7 +84,9 @@ def test_correlations_use_the_rows_where_both_are_known(spark):
     assert found["a", "flat"].rho is None
     linear = pearson_tests(frame, "a", ["b"]).first()
     t_squared = linear.r**2 * (linear.pair_count - 2) / (1 - linear.r**2)
-    assert (linear.r, linear.p_value) == pytest.approx((data.corr().a.b, pvalues.f_tail(t_squared, 1, linear.pair_count - 2)))
+    assert (linear.r, linear.p_value) == pytest.approx(
+        (data.corr().a.b, pvalues.f_tail(t_squared, 1, linear.pair_count - 2))
+    )
 
 
 def test_joined_correlations_equal_those_of_the_formed_pairs(spark):

@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from martwright.specs import spec_sql
 from martwright.streaming import activity, charts
-from martwright.streaming.table import MonthlyTable
+from martwright.streaming.landing import Landing
+from martwright.streaming.table import UpsertTable
 from tests.support import assert_matches_sql, chart_body, fetch, rows, write_source
 
 
@@ -33,29 +34,29 @@ class Stream:
         for part in np.array_split(np.random.default_rng(0).permutation(len(table)), files):
             pq.write_table(table.take(part), self.next_folder() / "part.parquet")
 
-    def run(self) -> None:
-        self.maintain(self.spark, str(self.landing), self.output, files_per_batch=1).awaitTermination()
+    def run(self, unit: str = "month") -> None:
+        self.maintain(self.spark, Landing(str(self.landing), files_per_batch=1), self.output, unit).awaitTermination()
 
 
 @pytest.mark.parametrize(
     ("maintain", "read", "table", "statement"),
     [
         (charts.maintain_chart, charts.read_chart, "web_fetches", "current_chart"),
-        (activity.maintain_daily_activity, activity.read_daily_activity, "app_events", "daily_activity"),
+        (activity.maintain_activity, activity.read_activity, "app_events", "daily_activity"),
         (activity.maintain_visits, activity.read_visits, "app_events", "stored_visits"),
     ],
 )
 def test_a_replayed_batch_is_applied_once(spark, rough_tables, tmp_path, monkeypatch, maintain, read, table, statement):
-    stream, apply = Stream(spark, tmp_path, maintain, table), MonthlyTable.apply
+    stream, apply = Stream(spark, tmp_path, maintain, table), UpsertTable.apply
     stream.land_shuffled(rough_tables, files=3)
 
-    def stop_before_commit(self, batch_id, change_of):
-        apply(self, batch_id, change_of)
+    def stop_before_commit(self, batch_id, find_change):
+        apply(self, batch_id, find_change)
         if batch_id == 1:
             raise RuntimeError("power cut")
 
     with monkeypatch.context() as stop, pytest.raises(StreamingQueryException, match="power cut"):
-        stop.setattr(MonthlyTable, "apply", stop_before_commit)
+        stop.setattr(UpsertTable, "apply", stop_before_commit)
         stream.run()
     stream.run()
     assert_matches_sql(read(spark, stream.output), rough_tables, spec_sql(statement))
@@ -67,7 +68,9 @@ def test_an_emptied_day_is_not_refilled_by_an_older_fetch(spark, tmp_path):
         return fetch(fetch_id, "daily_chart", body, market, "20260101", **overrides)
 
     stream = Stream(spark, tmp_path, charts.maintain_chart, "web_fetches")
-    for batch in ([day(2, "x", "y"), day(3, "z", market="b")], [day(5)], [day(4, "old"), day(6, market="b", http_status=503)]):
+    for batch in (
+        [day(2, "x", "y"), day(3, "z", market="b")], [day(5)], [day(4, "old"), day(6, market="b", http_status=503)]
+    ):
         stream.land(*batch)
         stream.run()
     chart = charts.read_chart(spark, stream.output)
@@ -75,16 +78,22 @@ def test_an_emptied_day_is_not_refilled_by_an_older_fetch(spark, tmp_path):
     assert rows(spark.read.parquet(f"{stream.output}/failed_fetches"), "fetch_id", "outcome") == [(6, "http_failure")]
 
 
-def test_a_late_event_joins_two_visits_across_months(spark, tmp_path):
+@pytest.mark.parametrize("unit", ["day", "month"])
+def test_a_late_event_joins_two_visits_across_partitions(spark, tmp_path, unit):
     start = datetime(2024, 1, 31, 23, 30)
 
     def play(event_id: int, minutes: int) -> dict:
-        return {"event_id": event_id, "user_id": 1, "event_at": start + timedelta(minutes=minutes), "event_type": "play"}
+        return {
+            "event_id": event_id,
+            "user_id": 1,
+            "event_at": start + timedelta(minutes=minutes),
+            "event_type": "play",
+        }
 
     stream = Stream(spark, tmp_path, activity.maintain_visits, "app_events")
     stream.land(play(1, 0), play(2, 60))
-    stream.run()
+    stream.run(unit)
     assert activity.read_visits(spark, stream.output).count() == 2
     stream.land(play(3, 30), play(2, 60))
-    stream.run()
+    stream.run(unit)
     assert rows(activity.read_visits(spark, stream.output)) == [(1, start, start + timedelta(hours=1), 3, 3)]

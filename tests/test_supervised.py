@@ -13,7 +13,9 @@ from tests.support import keyed, rows, stated, write_source
 
 
 def test_a_score_on_the_threshold_is_predicted_positive(spark):
-    scores = small_table(spark, [(29 / 100, True), (57 / 100, True), (0.5699, False), (3.0, False)], "s double, y boolean")
+    scores = small_table(
+        spark, [(29 / 100, True), (57 / 100, True), (0.5699, False), (3.0, False)], "s double, y boolean"
+    )
     sweep = keyed(threshold_sweep(scores, "y", "s"), "threshold_pct")
     assert [sweep[pct].true_positives for pct in (29, 30, 57, 58)] == [2, 1, 1, 0]
     assert [sweep[pct].false_positives for pct in (56, 57, 99)] == [2, 1, 1]

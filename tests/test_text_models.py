@@ -22,14 +22,19 @@ def test_the_fit_reaches_the_optimum_of_its_objective(spark, loss):
     y = (x[:, :3] * [3, 2, 1] + 0.3 * random.random((300, 3))).argmax(1)
     records = [(int(label), (np.flatnonzero(row).tolist(), row[row > 0].tolist())) for label, row in zip(y, x)]
     vectors = small_table(spark, records, "label int, v struct<indices: array<int>, values: array<float>>")
-    (model,) = fit_linear(vectors, [LinearProblem({"v": 2}, loss, cost=1.5)], {"v": 20}, [1, 7], dict(Counter(y.tolist())))
+    (model,) = fit_linear(
+        vectors, [LinearProblem({"v": 2}, loss, cost=1.5)], {"v": 20}, [1, 7], dict(Counter(y.tolist()))
+    )
 
     design = np.where(y == 1, 1, -1)[:, None] * np.column_stack([2 * x, np.ones(300)])
     cost, penalty = 1.5 * 100 / np.bincount(y)[y], np.append(np.ones(20), 0)
 
     def objective(w: np.ndarray) -> tuple[float, np.ndarray]:
         m = design @ w
-        losses, slopes = (np.log1p(np.exp(-m)), -1 / (1 + np.exp(m))) if loss == "logistic" else ((1 - m).clip(0) ** 2, -2 * (1 - m).clip(0))
+        if loss == "logistic":
+            losses, slopes = np.log1p(np.exp(-m)), -1 / (1 + np.exp(m))
+        else:
+            losses, slopes = (1 - m).clip(0) ** 2, -2 * (1 - m).clip(0)
         return cost @ losses + penalty @ w**2 / 2, cost * slopes @ design + penalty * w
 
     best = np.zeros(21)
@@ -53,7 +58,9 @@ def test_folds_and_samples_ignore_partitioning(spark, as_if_large):
     sizes = dealt.toPandas().groupby(["label", "fold"]).size().unstack()
     assert (sizes.max(axis=1) - sizes.min(axis=1) <= 1).all()
     assert rows(dealt) == rows(stratified_folds(posts.repartition(3), "label", "id", 3))
-    assert rows(sample_per_group(posts, ["label"], "id", 2)) == rows(sample_per_group(posts.repartition(3), ["label"], "id", 2))
+    assert rows(sample_per_group(posts, ["label"], "id", 2)) == rows(
+        sample_per_group(posts.repartition(3), ["label"], "id", 2)
+    )
 
 
 def test_every_row_of_a_group_has_the_same_chance(spark):
@@ -73,7 +80,8 @@ def test_emotion_classifier(spark, tables, tmp_path):
     found = jobs.emotion_classifier(spark, tables, str(tmp_path)).toPandas()
     scores, labelled = np.stack(found.scores), found.dropna(subset="label")
     assert len(found) == (read_source(tables, "emotion_posts").split_name == "test").sum()
-    assert (found.pred_label == scores.argmax(1)).all() and (found.pred_emotion == np.take(EMOTIONS, found.pred_label)).all()
+    assert (found.pred_label == scores.argmax(1)).all()
+    assert (found.pred_emotion == np.take(EMOTIONS, found.pred_label)).all()
     assert np.allclose(found.margin, np.diff(np.sort(scores))[:, -1])
     report = read_export(tmp_path, "emotion_report")
     assert report.accuracy[0] == pytest.approx((labelled.label == labelled.pred_label).mean())
@@ -82,7 +90,9 @@ def test_emotion_classifier(spark, tables, tmp_path):
 
 
 def test_equal_texts_score_alike_whatever_their_labels(spark, tmp_path):
-    train = [("train", text, label) for text, label in [("sad rain", 0), ("glad sun", 1), (None, 1), ("rain sun", None)] * 3]
+    train = [
+        ("train", text, label) for text, label in [("sad rain", 0), ("glad sun", 1), (None, 1), ("rain sun", None)] * 3
+    ]
     test = [("test", "SAD rain!", 1), ("test", "sad, rain @x", 0), ("test", None, None), ("test", "qqq", 4)]
     columns = ("split_name", "post_text", "label")
     records = [{"post_id": number, **dict(zip(columns, post))} for number, post in enumerate(test + train)]
