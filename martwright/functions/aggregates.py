@@ -54,4 +54,5 @@ def pearson(x: ColumnOrName, y: ColumnOrName) -> Column:
     """Pearson's r over the rows where both are known; null for a constant side, on which ``corr`` raises."""
     x, y = as_column(x), as_column(y)
     spread = F.sqrt(sample_variance(F.when(y.isNotNull(), x)) * sample_variance(F.when(x.isNotNull(), y)))
-    return F.when(spread > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.covar_samp(x, y) / spread)))
+    # Rounding makes a perfect correlation exactly 1 or -1.
+    return F.round(F.try_divide(F.covar_samp(x, y), spread), 14)

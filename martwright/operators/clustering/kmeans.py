@@ -3,17 +3,20 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 
-from martwright.operators.clustering.points import PointTable, squared_distances, sums_by_label
+from martwright.operators.clustering.points import PointTable, distance_factors, row_weights, sums_by_label
 from martwright.operators.passes import Batch
 from martwright.operators.sampling import SEED
 
 TOLERANCE = 1e-4
 MAX_PASSES = 300
 
+_INERTIA = attrgetter("inertia")
+
 
 class Problem(NamedTuple):
     """Find ``k`` centres for the vector column ``space``, using only the rows flagged by ``subset`` if it is given."""
@@ -22,8 +25,8 @@ class Problem(NamedTuple):
     k: int
     subset: str | None = None
 
-    def vectors(self, batch: Batch) -> np.ndarray:
-        return batch[self.space][batch[self.subset]] if self.subset else batch[self.space]
+    def weights(self, batch: Batch) -> np.ndarray:
+        return row_weights(batch) * (batch[self.subset] if self.subset else 1)
 
 
 @dataclass(frozen=True)
@@ -75,41 +78,49 @@ def fit_kmeans(
         if not moving:
             break
     rivals = (models[first : first + finalists] for first in range(0, len(runs), finalists))
-    return [min(candidates, key=lambda model: model.inertia) for candidates in rivals]
+    return [min(candidates, key=_INERTIA) for candidates in rivals]
 
 
 def best_on_sample(problem: Problem, starts: int, seed: Sequence[int], sample: Batch) -> np.ndarray:
     """The centres with the least inertia that ``starts`` k-means++ starts reach on the sample."""
-    if not len(problem.vectors(sample)):
-        problem = problem._replace(subset=None)
-    vectors, random = problem.vectors(sample), np.random.default_rng(seed)
-    whole, solutions = Problem(problem.space, problem.k), []
-    for _ in range(starts):
-        model, gain = Centres(problem.space, _spread_out(vectors, problem.k, random), inertia=0.0), np.inf
-        while gain > TOLERANCE * model.inertia + 1e-12:
-            model, gain = _recentre(model, _cluster_totals(whole, model.centres, {problem.space: vectors}))
-        solutions.append(model)
-    return min(solutions, key=lambda solution: solution.inertia).centres
-
-
-def _spread_out(vectors: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    vectors, weights, random = sample[problem.space], problem.weights(sample), np.random.default_rng(seed)
+
+    def settle(centres: np.ndarray, tolerance: float) -> Centres:
+        model, gain = Centres(problem.space, centres, inertia=0.0), np.inf
+        while gain > tolerance * model.inertia + 1e-12:
+            model, gain = _recentre(model, _cluster_totals(problem, model.centres, sample))
+        return model
+
+    # All starts run until their ranking is clear, and only the leaders to the end.
+    heats = [settle(_spread_out(vectors, weights, problem.k, random), 100 * TOLERANCE) for _ in range(starts)]
+    finals = [settle(leader.centres, TOLERANCE) for leader in sorted(heats, key=_INERTIA)[:3]]
+    return min(finals, key=_INERTIA).centres
+
+
+def _spread_out(vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++ seeding (Arthur and Vassilvitskii, 2007): of a few far-off rows, add the one that helps most."""
-    chosen = [random.integers(len(vectors))]
-    gaps = squared_distances(vectors, vectors[chosen])
+
+    def draw(odds: np.ndarray, count: int) -> np.ndarray:
+        bounds = np.cumsum(odds.clip(1e-12))
+        return np.searchsorted(bounds, random.random(count) * bounds[-1])
+
+    as_points, as_centres = distance_factors(vectors, vectors)
+    chosen = [*draw(weights, 1)]
+    gaps = as_points @ as_centres[chosen[0]]
     while len(chosen) < k:
-        odds = gaps[:, 0] + 1e-12
-        offers = random.choice(len(vectors), size=4, p=odds / odds.sum())
-        narrowed = np.minimum(gaps, squared_distances(vectors, vectors[offers]))
-        best = narrowed.sum(axis=0).argmin()
+        offers = draw(weights * gaps, 3)
+        narrowed = np.minimum(gaps, as_centres[offers] @ as_points.T)
+        best = (narrowed @ weights).argmin()
         chosen.append(offers[best])
-        gaps = narrowed[:, [best]]
+        gaps = narrowed[best]
     return vectors[chosen]
 
 
 def _cluster_totals(problem: Problem, centres: np.ndarray, batch: Batch) -> np.ndarray:
-    """Each cluster's count and coordinate sums, flattened, followed by the sum of all squared coordinates."""
-    vectors = problem.vectors(batch)
-    return np.append(sums_by_label(vectors, nearest(vectors, centres), problem.k), np.vdot(vectors, vectors))
+    """Each cluster's size and coordinate sums, flattened, followed by the sum of all squared coordinates."""
+    vectors, weights = batch[problem.space], problem.weights(batch)
+    totals = sums_by_label(vectors, nearest(vectors, centres), problem.k, weights)
+    return np.append(totals, weights @ np.einsum("ij,ij->i", vectors, vectors))
 
 
 def _recentre(model: Centres, flat: np.ndarray) -> tuple[Centres, float]:

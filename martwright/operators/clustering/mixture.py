@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 
 from martwright.operators.clustering.kmeans import Problem, best_on_sample, nearest
-from martwright.operators.clustering.points import PointTable
+from martwright.operators.clustering.points import PointTable, row_weights
 from martwright.operators.passes import Batch
 from martwright.operators.sampling import SEED
 
@@ -49,8 +49,8 @@ class Mixture:
         spreads = {"diag": k * d, "tied": d * (d + 1) / 2, "full": k * d * (d + 1) / 2}[self.form]
         return float((spreads + k * d + k - 1) * np.log(self.row_count) - 2 * self.log_likelihood)
 
-    def explain(self, batch: Batch) -> tuple[np.ndarray, float]:
-        """Each row's probability of belonging to each component, and the log likelihood of all the rows."""
+    def explain(self, batch: Batch) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's probability of belonging to each component, and its log likelihood."""
         vectors, scores = batch[self.space], []
         for weight, mean, root in zip(self.weights, self.means, np.linalg.cholesky(self.covariances), strict=True):
             whitened = (vectors - mean) @ np.linalg.inv(root).T
@@ -58,7 +58,7 @@ class Mixture:
             scores.append(np.log(weight) - volume - np.einsum("ij,ij->i", whitened, whitened) / 2)
         peak = np.max(scores, axis=0)
         densities = np.exp(scores - peak)
-        return (densities / densities.sum(axis=0)).T, float((peak + np.log(densities.sum(axis=0))).sum())
+        return (densities / densities.sum(axis=0)).T, peak + np.log(densities.sum(axis=0))
 
     def memberships(self, batch: Batch) -> np.ndarray:
         return self.explain(batch)[0]
@@ -91,20 +91,21 @@ def fit_mixtures(
 
 def _warm_up(problem: MixtureProblem, seed: Sequence[int], sample: Batch) -> np.ndarray:
     """The moments that a fit on the sample reaches from a k-means start."""
-    vectors = sample[problem.space]
+    vectors, weights = sample[problem.space], row_weights(sample)
     centres = best_on_sample(Problem(problem.space, problem.k), 1, seed, sample)
-    moments, likelihood = _weighted_moments(vectors, np.eye(problem.k)[nearest(vectors, centres)]), -np.inf
+    memberships = np.eye(problem.k)[nearest(vectors, centres)]
+    moments, likelihood = _weighted_moments(vectors, memberships * weights[:, None]), -np.inf
     for _ in range(MAX_PASSES):
         flat = _expect(_maximise(problem, moments), sample)
-        if flat[-1] - likelihood < TOLERANCE / 10 * len(vectors):
+        if flat[-1] - likelihood < TOLERANCE / 10 * weights.sum():
             break
         moments, likelihood = flat[:-1], flat[-1]
     return moments
 
 
 def _expect(model: Mixture, batch: Batch) -> np.ndarray:
-    memberships, log_likelihood = model.explain(batch)
-    return np.append(_weighted_moments(batch[model.space], memberships), log_likelihood)
+    (memberships, log_likelihoods), weights = model.explain(batch), row_weights(batch)
+    return np.append(_weighted_moments(batch[model.space], memberships * weights[:, None]), weights @ log_likelihoods)
 
 
 def _weighted_moments(vectors: np.ndarray, memberships: np.ndarray) -> np.ndarray:

@@ -17,8 +17,8 @@ from martwright.runtime import cached, spread
 
 T = TypeVar("T")
 
-# Starting points are sought on this many rows. The fits that start from them use every row.
-SEEDING_ROWS = 4096
+# Starting points are sought on a sample of this order. The fits that start from them use every row.
+SEEDING_ROWS = 3000
 
 
 class Labelling(Protocol):
@@ -39,8 +39,16 @@ class PointTable(Scanner):
 
     @cached_property
     def sample(self) -> Batch:
-        """A uniform sample of about ``SEEDING_ROWS`` rows."""
-        return to_batch(self.df.where(F.col("draw") < SEEDING_ROWS / self.df.count()).toArrow())
+        """A weighted sample of, on average, at most twice ``SEEDING_ROWS`` rows.
+
+        Rows far from the origin, around which scaled vectors lie, are drawn more often and get a smaller ``weight``
+        (Bachem, Lucic and Krause, 2018). A uniform sample would miss the few extreme rows that deserve a cluster.
+        """
+        vectors = (name for name, kind in self.df.dtypes if kind.startswith("array"))
+        reach = " + ".join(f"aggregate(`{name}`, 0D, (total, x) -> total + x * x)" for name in vectors)
+        count, total = self.df.selectExpr("count(*)", f"sum({reach})").first()
+        chance = F.expr(f"least(1, {SEEDING_ROWS} * greatest(1 / {count}, try_divide({reach}, {total!r}D)))")
+        return to_batch(self.df.withColumn("weight", 1 / chance).where("draw * weight < 1").toArrow())
 
     def on_sample(self, searches: Sequence[Callable[[Batch], T]]) -> list[T]:
         """Run independent searches of the sample on the executors and return their small results in order."""
@@ -79,7 +87,12 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.inner(*distance_factors(points, centres)).clip(0)
 
 
-def sums_by_label(values: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
-    """Per label: the number of rows, followed by the sum of each column of ``values``."""
-    members = (labels == np.arange(k)[:, None]).astype(float)
-    return np.column_stack([np.bincount(labels, minlength=k), members @ values])
+def row_weights(batch: Batch) -> np.ndarray:
+    """How many rows each row stands for: 1, except in the sample."""
+    return batch.get("weight", np.ones(len(batch["draw"])))
+
+
+def sums_by_label(values: np.ndarray, labels: np.ndarray, k: int, weights: np.ndarray | float = 1.0) -> np.ndarray:
+    """Per label: the total weight of its rows, followed by the weighted sum of each column of ``values``."""
+    members = (labels == np.arange(k)[:, None]) * weights
+    return np.column_stack([members.sum(axis=1), members @ values])

@@ -25,8 +25,8 @@ from martwright.operators.passes import Batch
 from martwright.operators.reshape import small_table
 
 # Landmarks per cluster: a mean silhouette needs fewer than the silhouette of each single row.
-LANDMARKS_FOR_MEAN = 256
-LANDMARKS_FOR_EACH = 1536
+LANDMARKS_FOR_MEAN = 128
+LANDMARKS_FOR_EACH = 512
 
 # Centroids and landmarks go to every task, and some measures compare every two clusters.
 MAX_CLUSTERS = 4096

@@ -29,7 +29,7 @@ def compare_recipes(customers: DataFrame, recipes: Sequence[str], cluster_counts
         return small_table(spark, [], schema)
     problems = [Problem(recipe, k) for recipe in recipes for k in cluster_counts]
     with point_table(customers, fit_recipes(customers, recipes)) as points:
-        models = fit_kmeans(points, problems, starts=6, tolerance=_COMPARISON_TOLERANCE)
+        models = fit_kmeans(points, problems, starts=30, tolerance=_COMPARISON_TOLERANCE)
         scores = judge(points, outline_clusters(points, models))
     rows = ((model.space, *model.centres.shape, *score) for model, score in zip(models, scores, strict=True))
     return small_table(spark, rows, schema)

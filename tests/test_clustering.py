@@ -86,7 +86,7 @@ def test_planted_clusters_are_found_beyond_the_seeding_sample(spark):
         flat, leaves = fit_kmeans(points, [Problem("v", 3), Problem("v", 12)], tolerance=1e-9)
         mixtures = fit_mixtures(points, [MixtureProblem("v", 3, form) for form in ("diag", "tied", "full")])
         models = [flat, ward_cuts(leaves)[3], *mixtures, leaves]
-        scores = judge(points, outline_clusters(points, models, 256))
+        scores = judge(points, outline_clusters(points, models))
     assert flat.sizes.sum() == 9000 and mixtures[0].weights == pytest.approx([0.6, 0.3, 0.1], abs=0.02)
     for model, score in zip(models, scores, strict=True):
         labels = model.labels({"v": vectors})
@@ -95,6 +95,14 @@ def test_planted_clusters_are_found_beyond_the_seeding_sample(spark):
         assert score.silhouette == pytest.approx(silhouettes(vectors, labels).mean(), abs=0.01)
 
 
+def test_one_extreme_row_gets_a_cluster_of_its_own(spark):
+    vectors = spark.range(60_000).selectExpr("id", "array(if(id = 123, 1e4, sin(id)), cos(id)) AS v")
+    with cached_points(vectors, "id") as points:
+        (model,) = fit_kmeans(points, [Problem("v", 2)])
+        assert len(points.sample["v"]) < 6000
+    assert sorted(model.sizes) == [1, 59_999]
+
+
 def test_ward_merges_the_cheapest_pair_first():
     leaves = Centres("v", np.array([[0.0], [2.0], [10.0], [13.0]]), sizes=np.array([100.0, 100.0, 1.0, 1.0]))
     groups = {k: cut.groups.tolist() for k, cut in ward_cuts(leaves).items()}
