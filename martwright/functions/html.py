@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from martwright.functions import ColumnOrName
-from martwright.functions.text import first_match_of, matches_of, squish
+from martwright.functions.text import matches_of, squish
 
 _NAME_END = r"(?=[\s/>])"
 _ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
@@ -18,7 +18,7 @@ _ANY_TAG = rf"</?[A-Za-z!]{_ATTRIBUTES}>"
 _HIDDEN = rf"(?is)<!--.*?(?:-->|\z)|<(script|style){_NAME_END}.*?(?:</\1\s*>|\z)"
 
 # The start of a numeric entity too large to be a character, which would make the decoder give up on the whole text.
-_BEYOND_UNICODE = "&(?=#(?:[1-9][0-9]{6}|[xX][1-9a-fA-F][0-9a-fA-F]{5}))"
+_BEYOND_UNICODE = "&(?=#(?:0*[1-9][0-9]{6}|[xX]0*[1-9a-fA-F][0-9a-fA-F]{5}))"
 
 # How deep an element may nest elements of its own tag before its end is taken to be the next such start tag.
 _SAME_TAG_DEPTH = 16
@@ -63,8 +63,7 @@ class Selector:
 
     def without_first(self, html: ColumnOrName) -> Column:
         """The markup with the first match replaced by a space."""
-        match = self.first(html)
-        return F.overlay(html, F.lit(" "), F.position(match, html), F.length(match))
+        return F.regexp_replace(html, f"(?s){self.pattern}(.*)", " $3")
 
 
 def visible(html: ColumnOrName) -> Column:
@@ -73,10 +72,10 @@ def visible(html: ColumnOrName) -> Column:
 
 
 def decode_entities(text: ColumnOrName) -> Column:
-    """Decode numeric and HTML 4 named entities, and ``&apos;``, with the decoder that ships inside Spark."""
-    prepared = F.regexp_replace(F.replace(text, F.lit("&apos;"), F.lit("'")), _BEYOND_UNICODE, "&amp;")
-    decoded = F.try_reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), prepared)
-    return F.coalesce(F.when(F.contains(text, F.lit("&")), decoded), text)
+    """Decode numeric and HTML 4 named entities, and ``&apos;``, with a decoder that ships in Spark; null is empty."""
+    prepared = F.replace(F.coalesce(text, F.lit("")), F.lit("&apos;"), F.lit("'"))
+    decoder = F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4")
+    return F.reflect(*decoder, F.regexp_replace(prepared, _BEYOND_UNICODE, "&amp;"))
 
 
 def text_of(html: ColumnOrName) -> Column:
@@ -85,10 +84,10 @@ def text_of(html: ColumnOrName) -> Column:
 
 
 def attribute(element: ColumnOrName, name: str) -> Column:
-    """The decoded value of an attribute of the element's start tag, quoted or not; null if absent or empty."""
-    before = r"""(?:[^>"']|"[^"]*+"|'[^']*+')*?"""
+    """The decoded value of an attribute of the element's start tag, quoted or not; empty if absent."""
+    before = rf"""(?:[^>"'\s]++|"[^"]*+"|'[^']*+'|\s(?!{name}\s*=))*+"""
     value = r"""["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
-    return decode_entities(first_match_of(element, rf"(?i)^<{before}\s{name}\s*=\s*{value}"))
+    return decode_entities(F.regexp_extract(element, rf"(?i)^<{before}\s{name}\s*=\s*{value}", 1))
 
 
 def absolute_url(href: ColumnOrName, page_url: ColumnOrName) -> Column:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.rules import holds
 from martwright.operators.joins import lookup
 from martwright.operators.ordered import first_per_key
 from martwright.operators.quantiles import FENCE_RANGES, Distribution
@@ -65,8 +66,18 @@ def impute_group_median(df: DataFrame, column: str, by: Sequence[str], sentinels
     return filled.drop("_scope", "_median")
 
 
-def flag_outliers(df: DataFrame, column: str, by: Sequence[str] = (), ranges: float = FENCE_RANGES) -> DataFrame:
-    """Add ``is_outlier``: the value lies strictly more than ``ranges`` interquartile ranges outside the quartiles."""
+def flag_outliers(
+    df: DataFrame,
+    column: str,
+    by: Sequence[str] = (),
+    ranges: float = FENCE_RANGES,
+    plausible: tuple[float, float] | None = None,
+) -> DataFrame:
+    """Add ``is_outlier``: the value lies strictly more than ``ranges`` interquartile ranges outside the quartiles.
+
+    A value within the ``plausible`` bounds is rare but real, and is never flagged.
+    """
     fences = Distribution(df, column, by).fences(ranges).select(*by, "lower_fence", "upper_fence")
-    outside = F.expr(f"coalesce(`{column}` NOT BETWEEN lower_fence AND upper_fence, false)")
+    accepted = [("lower_fence", "upper_fence"), *([plausible] if plausible else [])]
+    outside = holds(" AND ".join(f"`{column}` NOT BETWEEN {low} AND {high}" for low, high in accepted))
     return lookup(df, fences, by).withColumn("is_outlier", outside).drop("lower_fence", "upper_fence")

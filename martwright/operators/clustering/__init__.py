@@ -1,4 +1,4 @@
-"""Clustering for model searches: dozens of models are fitted and judged in the same few passes over the data.
+"""Clustering for model searches: dozens of models are fitted and scored in the same few passes over the data.
 
 MLlib fits one model, from one start, per series of passes, so a search over recipes, cluster counts and restarts
 would scan the data thousands of times. Here each task adds up the sufficient statistics of all models at once.

@@ -105,14 +105,14 @@ def outline_clusters(
     return list(map(_complete, outlines, shells, drawn))
 
 
-def judge(points: PointTable, outlines: Sequence[Outline]) -> list[Quality]:
+def assess(points: PointTable, outlines: Sequence[Outline]) -> list[Quality]:
     """The quality of each outlined labelling; the silhouette is averaged over all rows in one more pass."""
     totals = points.sums([partial(_silhouette_total, outline) for outline in outlines])
     return [_quality(outline, total) for outline, (total,) in zip(outlines, totals, strict=True)]
 
 
 def score_labelling(vectors: DataFrame, key: str, landmarks: int = LANDMARKS_FOR_MEAN) -> DataFrame:
-    """One row that judges the integer ``label`` given to each ``vector``, also by agreement with its own centroids."""
+    """One row that scores the integer ``label`` given to each ``vector``, also by agreement with its own centroids."""
     values = np.sort([label for (label,) in vectors.select("label").distinct().take(MAX_CLUSTERS + 1)])
     if len(values) > MAX_CLUSTERS:
         raise DataError(f"a labelling with more than {MAX_CLUSTERS} clusters cannot be scored")
@@ -120,7 +120,7 @@ def score_labelling(vectors: DataFrame, key: str, landmarks: int = LANDMARKS_FOR
     if len(values):
         with cached_points(vectors.select(key, "vector", "label"), key) as points:
             outlines = outline_clusters(points, [_GivenLabels("vector", len(values), values)], landmarks)
-            (quality,) = judge(points, outlines)
+            (quality,) = assess(points, outlines)
         nearest = label_column(Centres("vector", outlines[0].centroids))
     agreement = adjusted_rand(vectors.withColumn("nearest", nearest), "label", "nearest")
     return with_scalars(small_table(vectors.sparkSession, [quality], QUALITY_SCHEMA), agreement).selectExpr(

@@ -13,8 +13,8 @@ from martwright.runtime import checkpoint, spread
 
 
 def partition_series(series: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Spread the series over all cores; searching, ranking and refitting then need no further shuffle.
+    """Spread rows that are tiny but slow to fit over all cores.
 
-    Without the checkpoint Spark would merge this shuffle with the one that built the series, and then coalesce it.
+    Without the checkpoint Spark would merge this shuffle with the one before it, and then coalesce it.
     """
     return spread(checkpoint(series), *key, per_core=3)

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from martwright.functions.rules import recode
-from martwright.operators.forecasting import arima, smoothing, trend_fourier
+from martwright.operators.forecasting import arima, partition_series, smoothing, trend_fourier
 from martwright.operators.forecasting.diagnostics import SEASONAL_PERIODS, error_measures
 from martwright.operators.ordered import first_per_key
 from martwright.operators.reshape import for_each
@@ -81,7 +81,7 @@ def validate(tasks: DataFrame, key: Sequence[str], horizon: int = HORIZON) -> Da
 def refit(chosen: DataFrame, key: Sequence[str], held_back: int, horizon: int = HORIZON) -> DataFrame:
     """Fit each validated row's one candidate again, to a longer history."""
     tasks = chosen.selectExpr(*key, "values", "period", "family", "validation_mae", "array(candidate) AS candidates")
-    return forecast_candidates(tasks, held_back, horizon).withColumn("status", _status())
+    return forecast_candidates(partition_series(tasks, key), held_back, horizon).withColumn("status", _status())
 
 
 def backtest_families(series: DataFrame, key: Sequence[str], horizon: int = HORIZON) -> DataFrame:

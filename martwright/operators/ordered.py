@@ -45,24 +45,40 @@ def running_totals(
     )
     one_slice = Window.partitionBy("_group", "_slice")
     so_far = one_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {f"{weight}_running": F.sum(weight).over(so_far) for weight in weights}
-    if sliced.rdd.getNumPartitions() <= 1:
-        totals = {f"{weight}_total": F.sum(weight).over(one_slice) for weight in weights}
-        return sliced.withColumns(running | totals).drop("_group", "_slice")
+    frames = {"running": so_far, "total": one_slice}
+    sums = {f"{weight}_{kind}": F.sum(weight).over(frame) for weight in weights for kind, frame in frames.items()}
+    slices = sliced.rdd.getNumPartitions()
+    if slices <= 1:
+        return sliced.withColumns(sums).drop("_group", "_slice")
+    return (
+        sliced.repartitionById(slices, "_slice")
+        .withColumns(sums)
+        .join(F.broadcast(_in_other_slices(sliced, weights)), ["_group", "_slice"], "left")
+        .withColumns({name: F.expr(f"{name} + coalesce({name}_elsewhere, 0)") for name in sums})
+        .select(*df.columns, *sums)
+    )
 
-    all_slices = Window.partitionBy("_group")
-    earlier_slices = all_slices.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
+
+def _in_other_slices(sliced: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """What a group's earlier slices, and all its other slices, hold.
+
+    Only a group that crosses a cut has other slices, and each cut goes through at most one group, so the result has
+    at most two rows per slice.
+    """
+    in_order = Window.partitionBy("_group").orderBy("_slice")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
         sliced.groupBy("_group", "_slice")
         .agg(*(F.sum(weight).alias(weight) for weight in weights))
-        .withColumns({f"{weight}_running": F.zeroifnull(F.sum(weight).over(earlier_slices)) for weight in weights})
-        .withColumns({f"{weight}_total": F.sum(weight).over(all_slices) for weight in weights})
-        .drop(*weights)
-    )
-    return (
-        sliced.join(carried, ["_group", "_slice"])
-        .withColumns({name: F.col(name) + within_slice for name, within_slice in running.items()})
-        .drop("_group", "_slice")
+        .select(
+            "_group",
+            "_slice",
+            F.count("*").over(whole).alias("_slices"),
+            *(F.sum(weight).over(earlier).alias(f"{weight}_running_elsewhere") for weight in weights),
+            *((F.sum(weight).over(whole) - F.col(weight)).alias(f"{weight}_total_elsewhere") for weight in weights),
+        )
+        .where("_slices > 1")
     )
 
 

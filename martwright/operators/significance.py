@@ -92,7 +92,7 @@ def levene_test(
     values = df.where(F.col(arm).isin(*arms) & F.isnotnull(value))
     medians = Distribution(values, value, [*by, arm]).quantiles(median=0.5)
     deviations = lookup(values, medians, [*by, arm]).withColumn("deviation", F.expr(f"abs(`{value}` - median)"))
-    # Deviations inherit the rounding noise of the values, so they are judged constant on that scale.
+    # Deviations inherit the rounding noise of the values, so they count as constant on that scale.
     per_arm = deviations.groupBy(*by, arm).agg(
         F.count("*").alias("n"),
         F.max("median").alias("median"),

@@ -6,10 +6,10 @@ from statistics import fmean
 import numpy as np
 from pyspark.sql import DataFrame
 
-from martwright.operators.clustering.hierarchy import MICRO_CLUSTERS, ward_cuts
+from martwright.operators.clustering.hierarchy import fit_hierarchy
 from martwright.operators.clustering.kmeans import Problem, fit_kmeans
 from martwright.operators.clustering.mixture import MixtureProblem, fit_mixtures
-from martwright.operators.clustering.quality import QUALITY_SCHEMA, judge, outline_clusters
+from martwright.operators.clustering.quality import QUALITY_SCHEMA, assess, outline_clusters
 from martwright.operators.evaluation import adjusted_rand
 from martwright.operators.passes import Batch, map_vectors
 from martwright.operators.reshape import small_table
@@ -19,7 +19,7 @@ from martwright.plans.cards.segments import SEGMENTS, find_centres
 from martwright.runtime import in_parallel
 
 # Candidates that are only compared need not be refined as far as the segments themselves.
-_COMPARISON_TOLERANCE = 1e-3
+_COMPARISON_EFFORT = {"starts": 30, "tolerance": 1e-3}
 
 
 def compare_recipes(customers: DataFrame, recipes: Sequence[str], cluster_counts: Sequence[int]) -> DataFrame:
@@ -29,8 +29,8 @@ def compare_recipes(customers: DataFrame, recipes: Sequence[str], cluster_counts
         return small_table(spark, [], schema)
     problems = [Problem(recipe, k) for recipe in recipes for k in cluster_counts]
     with point_table(customers, fit_recipes(customers, recipes)) as points:
-        models = fit_kmeans(points, problems, starts=30, tolerance=_COMPARISON_TOLERANCE)
-        scores = judge(points, outline_clusters(points, models))
+        models = fit_kmeans(points, problems, **_COMPARISON_EFFORT)
+        scores = assess(points, outline_clusters(points, models))
     rows = ((model.space, *model.centres.shape, *score) for model, score in zip(models, scores, strict=True))
     return small_table(spark, rows, schema)
 
@@ -40,19 +40,23 @@ def compare_algorithms(customers: DataFrame, cluster_counts: Sequence[int]) -> D
     spark, schema = customers.sparkSession, f"algorithm string, k int, bic double, {QUALITY_SCHEMA}"
     if customers.isEmpty():
         return small_table(spark, [], schema)
-    splits = [Problem(SEGMENT_RECIPE, k) for k in (*cluster_counts, MICRO_CLUSTERS)]
+    splits = [Problem(SEGMENT_RECIPE, k) for k in cluster_counts]
     blends = [MixtureProblem(SEGMENT_RECIPE, k, form) for form in ("diag", "tied") for k in cluster_counts]
     with point_table(customers, fit_recipes(customers, [SEGMENT_RECIPE])) as points:
-        (*flat, leaves), mixtures = in_parallel(
+        flat, mixtures, levels = in_parallel(
             spark,
-            [lambda: fit_kmeans(points, splits, tolerance=_COMPARISON_TOLERANCE), lambda: fit_mixtures(points, blends)],
+            [
+                lambda: fit_kmeans(points, splits, **_COMPARISON_EFFORT),
+                lambda: fit_mixtures(points, blends),
+                lambda: fit_hierarchy(points, SEGMENT_RECIPE),
+            ],
         )
         entrants = [
             *(("kmeans", model, None) for model in flat),
             *((f"gmm_{model.form}", model, model.bic) for model in mixtures),
-            *(("ward", cut, None) for k, cut in ward_cuts(leaves).items() if k in cluster_counts),
+            *(("ward", levels[k], None) for k in cluster_counts),
         ]
-        scores = judge(points, outline_clusters(points, [model for _, model, _ in entrants]))
+        scores = assess(points, outline_clusters(points, [model for _, model, _ in entrants]))
     rows = ((name, model.k, bic, *score) for (name, model, bic), score in zip(entrants, scores, strict=True))
     return small_table(spark, rows, schema)
 

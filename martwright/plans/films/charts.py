@@ -44,11 +44,11 @@ def chart_rows(chosen: DataFrame) -> DataFrame:
     Repeats are found within the list itself, which needs no shuffle.
     """
     fields = ["movieCd", "movieNm", "openDt", *NUMBER_FIELDS.values()]
+    is_first = "film.movieCd != '' AND array_position(films.movieCd, film.movieCd) = at + 1"
     return (
         with_chart_day(chosen)
         .withColumn("films", F.transform("entries", lambda entry: parse_entry(entry, fields)))
-        .selectExpr("market", "chart_date", "fetch_id", "films", "posexplode_outer(films) AS (entry_no, film)")
-        .where("film.movieCd != '' AND array_position(films.movieCd, film.movieCd) = entry_no + 1")
+        .withColumn("film", F.expr(f"explode(filter(films, (film, at) -> {is_first}))"))
         .select(
             "market",
             "chart_date",

@@ -1,5 +1,5 @@
 -- uses: shop_orders_clean
-WITH judged AS (
+WITH marked AS (
     SELECT *, quantile_cont(amount, 0.25) OVER () AS q1, quantile_cont(amount, 0.75) OVER () AS q3,
         amount BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
     FROM shop_orders_clean
@@ -10,4 +10,4 @@ SELECT ifnull(city, 'unknown') AS city,
     count(*) FILTER (NOT inside) AS outliers, count(*) FILTER (inside) AS order_count,
     count(DISTINCT customer_name) FILTER (inside) AS customers,
     ifnull(sum(amount) FILTER (inside), 0)::BIGINT AS total_amount, avg(amount) FILTER (inside) AS avg_amount
-FROM judged GROUP BY ALL
+FROM marked GROUP BY ALL

@@ -1,5 +1,5 @@
 -- uses: shop_orders_clean
-WITH judged AS (
+WITH marked AS (
     SELECT *, quantile_cont(amount, 0.25) OVER box AS q1, quantile_cont(amount, 0.75) OVER box AS q3,
         amount BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
     FROM (SELECT ifnull(city, 'unknown') AS city, ifnull(channel, 'unknown') AS channel, amount FROM shop_orders_clean)
@@ -8,4 +8,4 @@ WITH judged AS (
 SELECT city, channel, count(*) AS order_count, q1, median(amount) AS median_amount, q3,
     min(amount) FILTER (inside) AS lower_whisker, max(amount) FILTER (inside) AS upper_whisker,
     count(*) FILTER (NOT inside) AS outlier_count
-FROM judged GROUP BY ALL
+FROM marked GROUP BY ALL

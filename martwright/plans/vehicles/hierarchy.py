@@ -11,7 +11,7 @@ from martwright.operators.forecasting.diagnostics import error_measures
 from martwright.operators.forecasting.search import HORIZON
 from martwright.operators.joins import with_scalars
 from martwright.plans.vehicles.series import IS_TOTAL, KEY, with_period
-from martwright.runtime import checkpoint, in_parallel, spread
+from martwright.runtime import checkpoint, in_parallel
 
 Z_95 = 1.96
 
@@ -62,7 +62,7 @@ class Hierarchy:
 
         The sum's interval comes from the spread of its test errors, the ARIMA's from the model itself.
         """
-        parts = spread(self.components.where(F.col("series_level") == level), *KEY)
+        parts = self.components.where(F.col("series_level") == level)
         summed = _summed(search.refit_or_repeat(parts, KEY, held_back=0), []).selectExpr("forecast AS summed")
         errors = self.test_months().where(F.col("approach") == level).selectExpr("stddev(forecast - actual) AS sigma")
         direct = search.refit(self.families.where("family = 'arima'"), KEY, held_back=0)

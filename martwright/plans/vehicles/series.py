@@ -39,7 +39,7 @@ def monthly_series(sales: DataFrame) -> DataFrame:
         *(weighted_mean(factor, "units_sold").alias(factor) for factor in MARKET_FACTORS),
     )
     calendar = dated.agg(month_range(F.min("month_start"), F.max("month_start")).alias("months"))
-    spine = with_scalars(rows.select(*KEY).distinct(), calendar).select(*KEY, F.explode("months").alias("month_start"))
+    spine = with_scalars(rows.select(*KEY).distinct(), calendar).selectExpr(*KEY, "explode_outer(months) month_start")
     return spine.join(sums, [*KEY, "month_start"], "left")
 
 

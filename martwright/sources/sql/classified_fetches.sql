@@ -4,7 +4,7 @@ WITH parsed AS (
         CASE feed WHEN 'locker_registry' THEN '$.lockerService.row' WHEN 'locker_fixes' THEN '$.fixes'
             WHEN 'daily_chart' THEN '$.boxOfficeResult.dailyBoxOfficeList' WHEN 'lexicon' THEN '$.entries' END AS path
     FROM web_fetches
-), judged AS (
+), marked AS (
     SELECT *, CASE WHEN json_type(payload, path) = 'ARRAY' THEN json_extract(payload, path)::JSON[] END AS entries,
         coalesce(http_status = 200 AND body IS NOT NULL AND (path IS NULL OR entries IS NOT NULL), false) AS is_good
     FROM parsed
@@ -12,5 +12,5 @@ WITH parsed AS (
 SELECT *,
     is_good AND row_number() OVER (request ORDER BY fetched_at DESC, fetch_id DESC) = 1 AS is_current,
     is_good AND row_number() OVER (request ORDER BY fetched_at, fetch_id) = 1 AS is_first
-FROM judged
+FROM marked
 WINDOW request AS (PARTITION BY feed, subject, page_key, is_good)

@@ -45,7 +45,8 @@ def read_source(source_dir: str, name: str) -> pd.DataFrame:
 
 def read_export(output_dir: Path, name: str) -> pd.DataFrame:
     """All part files of a CSV export."""
-    return pd.concat(map(pd.read_csv, sorted((output_dir / f"{name}.csv").glob("part-*"))), ignore_index=True)
+    parts = map(pd.read_csv, sorted((output_dir / f"{name}.csv").glob("part-*")))
+    return pd.concat([part for part in parts if len(part)], ignore_index=True)
 
 
 def fetch(fetch_id: int, feed: str, body: object, subject: str = "s", page_key: str = "1", **overrides) -> dict:

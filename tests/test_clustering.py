@@ -8,7 +8,7 @@ from martwright.operators.clustering.hierarchy import ward_cuts
 from martwright.operators.clustering.kmeans import Centres, Problem, fit_kmeans
 from martwright.operators.clustering.mixture import MixtureProblem, fit_mixtures
 from martwright.operators.clustering.points import cached_points
-from martwright.operators.clustering.quality import judge, outline_clusters
+from martwright.operators.clustering.quality import assess, outline_clusters
 from martwright.operators.passes import Scanner
 from martwright.operators.reshape import small_table
 from martwright.plans.cards import jobs
@@ -86,7 +86,7 @@ def test_planted_clusters_are_found_beyond_the_seeding_sample(spark):
         flat, leaves = fit_kmeans(points, [Problem("v", 3), Problem("v", 12)], tolerance=1e-9)
         mixtures = fit_mixtures(points, [MixtureProblem("v", 3, form) for form in ("diag", "tied", "full")])
         models = [flat, ward_cuts(leaves)[3], *mixtures, leaves]
-        scores = judge(points, outline_clusters(points, models))
+        scores = assess(points, outline_clusters(points, models))
     assert flat.sizes.sum() == 9000 and mixtures[0].weights == pytest.approx([0.6, 0.3, 0.1], abs=0.02)
     for model, score in zip(models, scores, strict=True):
         labels = model.labels({"v": vectors})

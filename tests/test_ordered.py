@@ -46,7 +46,7 @@ def test_numbering_and_running_totals(frame, records, any_size):
 def test_a_hot_group_is_spread_over_tasks(spark, as_if_large):
     hot = spark.range(20_000).selectExpr("id", "'hot' AS g")
     sizes = number_rows(hot, ["g"], ["id"], "n").groupBy(F.spark_partition_id()).agg(F.count("n"))
-    assert max(size for _, size in sizes.collect()) < 12_000
+    assert max(size for _, size in sizes.collect()) < 4000
 
 
 def test_quantiles_and_ranks(frame, records, any_size):
@@ -70,6 +70,7 @@ def test_sketched_quantiles_are_observed_values_of_nearly_the_right_rank(spark):
 def test_values_on_a_fence_are_not_outliers(spark):
     values = small_table(spark, zip([-3, -2, 4, 5, 6, 7, 8, 14, 15, None]), "v int")
     assert rows(flag_outliers(values, "v").where("is_outlier"), "v") == [(-3,), (15,)]
+    assert rows(flag_outliers(values, "v", plausible=(0, 20)).where("is_outlier"), "v") == [(-3,)]
 
 
 @settings(max_examples=8, deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow])
