@@ -54,13 +54,13 @@ def _with_curve_position(sites: DataFrame, dimensions: int) -> DataFrame:
     """Add ``curve``, which interleaves the leading bits of the coordinates."""
     bits = 62 // dimensions
     extent = sites.selectExpr("min(array_min(at)) AS low", "max(array_max(at)) AS high")
-    bit = f"bigint(bit_get(steps[place % {dimensions}], int(place div {dimensions})))"
-    return (
-        with_scalars(sites, extent)
-        .withColumn("steps", F.expr(f"transform(at, x -> bigint(try_divide(x - low, high - low) * {2**bits - 1}))"))
-        .withColumn("curve", F.expr(f"aggregate(sequence(0, 61), 0L, (z, place) -> z | shiftleft({bit}, place))"))
-        .drop("low", "high", "steps")
-    )
+    steps = {
+        f"step_{axis}": F.expr(f"bigint(try_divide(at[{axis}] - low, high - low) * {2**bits - 1})")
+        for axis in range(dimensions)
+    }
+    digits = (f"(shiftright({step}, {bit}) & 1)" for bit in range(bits) for step in steps)
+    curve = F.expr(" + ".join(f"shiftleft({digit}, {place})" for place, digit in enumerate(digits)))
+    return with_scalars(sites, extent).withColumns(steps).select(*sites.columns, curve.alias("curve"))
 
 
 def _share_a_cell(reaches: DataFrame, others: DataFrame, dimensions: int) -> DataFrame:

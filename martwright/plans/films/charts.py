@@ -10,11 +10,12 @@ from martwright.functions.dates import COMPACT_DATE, is_weekend, parse_date
 from martwright.functions.numbers import parse_whole
 from martwright.functions.text import strip
 from martwright.operators.joins import lookup
+from martwright.operators.ordered import first_per_key
 from martwright.operators.quantiles import Distribution
 from martwright.operators.reshape import for_each, melt_numbers
 from martwright.operators.significance import mann_whitney_test
 from martwright.runtime import checkpoint
-from martwright.sources.fetches import classify, parse_entry
+from martwright.sources.fetches import REQUEST, classify, entries_of
 
 FEED = "daily_chart"
 
@@ -41,23 +42,18 @@ def with_chart_day(fetches: DataFrame) -> DataFrame:
 def chart_rows(chosen: DataFrame) -> DataFrame:
     """One typed row per market, day and film from one good fetch per day; a film's first entry in a list wins.
 
-    Repeats are found within the list itself, which needs no shuffle.
+    Repeats are sought per request, so the partitioning that chose the fetches is reused.
     """
     fields = ["movieCd", "movieNm", "openDt", *NUMBER_FIELDS.values()]
-    is_first = "film.movieCd != '' AND array_position(films.movieCd, film.movieCd) = at + 1"
-    return (
-        with_chart_day(chosen)
-        .withColumn("films", F.transform("entries", lambda entry: parse_entry(entry, fields)))
-        .withColumn("film", F.expr(f"explode(filter(films, (film, at) -> {is_first}))"))
-        .select(
-            "market",
-            "chart_date",
-            F.col("film.movieCd").alias("movie_code"),
-            F.col("film.movieNm").alias("title"),
-            parse_date(strip("film.openDt")).alias("open_date"),
-            *(parse_whole(strip(f"film.{field}")).alias(column) for column, field in NUMBER_FIELDS.items()),
-            "fetch_id",
-        )
+    films = entries_of(with_chart_day(chosen), fields, keep=[*REQUEST, "market", "chart_date", "fetch_id"])
+    return first_per_key(films.where("movieCd != ''"), [*REQUEST, "movieCd"], ["entry_no"]).select(
+        "market",
+        "chart_date",
+        F.col("movieCd").alias("movie_code"),
+        F.col("movieNm").alias("title"),
+        parse_date(strip("openDt")).alias("open_date"),
+        *(parse_whole(strip(field)).alias(column) for column, field in NUMBER_FIELDS.items()),
+        "fetch_id",
     )
 
 

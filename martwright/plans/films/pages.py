@@ -8,7 +8,7 @@ from martwright.functions.html import Selector, absolute_url, attribute, text_of
 from martwright.functions.numbers import parse_decimal, parse_whole
 from martwright.functions.text import distinct_items, first_match_of
 from martwright.operators.joins import lookup
-from martwright.runtime import checkpoint
+from martwright.runtime import checkpoint, spread_if_small
 from martwright.sources.fetches import REQUEST, current_fetches
 
 SITE = "https://films.example"
@@ -27,7 +27,8 @@ _MOVIE_ID = "movie_id=([0-9]*)"
 
 def current_pages(fetches: DataFrame, *feeds: str) -> DataFrame:
     """The visible markup of each request's current ``page``."""
-    return current_fetches(fetches, *feeds).select(*REQUEST, "fetch_id", "url", visible("body").alias("page"))
+    landed = current_fetches(fetches, *feeds).select(*REQUEST, "fetch_id", "url", "body")
+    return spread_if_small(landed, "fetch_id").withColumn("page", visible("body")).drop("body")
 
 
 def listing_cards(listings: DataFrame, site: str = SITE) -> DataFrame:

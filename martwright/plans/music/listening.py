@@ -186,9 +186,12 @@ def rhythm(played: DataFrame) -> DataFrame:
 
 def type_profiles(events: DataFrame, members: DataFrame) -> DataFrame:
     """Type listeners by where most of their plays originate, and split each type's plays by who, when and weather."""
-    context = [json_field("props", "origin").alias("origin"), F.weekday("event_at").alias("weekday"), "weather"]
-    counts = checkpoint(plays(events, "user_id", *context).groupBy("user_id", "origin", "weekday", "weather").count())
-    types = modes(counts, "origin", ["user_id"], weight="count").withColumnRenamed("origin", "listener_type")
+    played = plays(events, "user_id", "props", F.weekday("event_at").alias("weekday"), "weather")
+    counts = checkpoint(played.groupBy("user_id", "props", "weekday", "weather").count())
+    # Counting first means that a user's equal properties are parsed once.
+    origins = counts.groupBy("user_id", "props").agg(F.sum("count").alias("count"))
+    origins = origins.withColumn("listener_type", json_field("props", "origin"))
+    types = modes(checkpoint(origins.drop("props")), "listener_type", ["user_id"], weight="count")
     listeners = types.join(members.select("user_id", "age", "gender"), "user_id", "full")
     traits = {"age": decade("age"), "gender": "gender", "weekday": "weekday", "weather": "weather"}
     segments = {name: or_unknown(trait) for name, trait in traits.items()}

@@ -2,54 +2,71 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.aggregates import total
 from martwright.functions.dates import seconds_between
 from martwright.functions.json import json_field, parse_object
 from martwright.functions.numbers import parse_decimal, parse_whole
 from martwright.functions.rules import or_unknown
 from martwright.operators.activity import once
 from martwright.operators.joins import lookup
-from martwright.operators.paths import visits
-from martwright.operators.reshape import melt, union_all
+from martwright.operators.paths import first_events, visits
+from martwright.operators.reshape import melt
+from martwright.runtime import checkpoint
 
 PLACEMENT_ATTRIBUTES = ("area", "index", "badge", "discount_pct")
 
-# The property that holds each money event's amount.
-_MONEY_FIELDS = {"landing": "cost", "purchase": "amount"}
-
-# What a signed-up user must do, at or after their first sign-up, to count towards each rate.
+# What one of a signed-up user's days must show for them to count towards each rate.
+_ON_FIRST_DAY = "BETWEEN signed_up_at AND signed_up_at + INTERVAL 24 HOURS"
 _MILESTONES = {
-    "activation_rate": "event_type = 'play' AND event_at <= signed_up_at + INTERVAL 24 HOURS",
-    "return_rate": "datediff(event_at, signed_up_at) BETWEEN 1 AND 7",
-    "paid_rate": "event_type = 'purchase'",
-    "referral_rate": "event_type = 'invite'",
+    "activation_rate": f"first_play {_ON_FIRST_DAY} OR last_play {_ON_FIRST_DAY}",
+    "return_rate": "datediff(day, signed_up_at) BETWEEN 1 AND 7",
+    "paid_rate": "last_purchase >= signed_up_at",
+    "referral_rate": "last_invite >= signed_up_at",
 }
 
 
 def growth_by_channel(events: DataFrame) -> DataFrame:
-    """Acquisition, activation, retention, revenue and referral, per channel of each user's first event."""
-    columns = ["user_id", "event_at", "event_type", "channel"]
-    kind = F.col("event_type")
-    # Only sums are harmed by re-sends, so only the few money events pay for removing them.
-    money = (
-        once(events.where(kind == name), *columns, parse_decimal(json_field("props", field)).alias(field))
-        for name, field in _MONEY_FIELDS.items()
-    )
-    actions = union_all([events.where(~kind.isin(*_MONEY_FIELDS)).select("event_id", *columns), *money])
-    sign_ups = events.where(kind == "sign_up").groupBy("user_id").agg(F.min("event_at").alias("signed_up_at"))
-    users = (
-        lookup(actions, sign_ups, ["user_id"])
+    """Acquisition, activation, retention, revenue and referral, per channel of each user's first event.
+
+    Milestones are read off one row per user and day: 24 hours always hold the end of one day and the start of the
+    next, so if they hold any play, they hold a day's last or first.
+    """
+
+    def moment(end: str, kind: str, name: str) -> Column:
+        return F.expr(f"{end}(if(event_type = '{kind}', event_at, NULL)) AS {name}")
+
+    progress = checkpoint(
+        events.groupBy("user_id", F.to_date("event_at").alias("day"))
+        .agg(
+            moment("min", "sign_up", "signed_up_at"),
+            moment("min", "play", "first_play"),
+            *(moment("max", kind, f"last_{kind}") for kind in ("play", "purchase", "invite")),
+        )
+        .withColumn("signed_up_at", F.min("signed_up_at").over(Window.partitionBy("user_id")))
+        .where("signed_up_at IS NOT NULL")
         .groupBy("user_id", "signed_up_at")
+        .agg(*(F.expr(f"any({test}) AS {rate}") for rate, test in _MILESTONES.items()))
+    )
+    # Only sums are harmed by re-sends, so only the few money events pay for removing them.
+    money = once(events.where("event_type IN ('landing', 'purchase')"), "user_id", "event_type", "event_at", "props")
+    sums = (
+        lookup(money, progress.select("user_id", "signed_up_at"), ["user_id"])
+        .withColumn("stated", parse_object("props", "cost: string, amount: string"))
+        .withColumns({name: parse_decimal(f"stated.{name}") for name in ("cost", "amount")})
+        .groupBy("user_id")
         .agg(
-            F.min_by("channel", F.struct("event_at", "event_id")).alias("channel"),
-            total("cost").alias("cost"),
-            total("amount", F.expr("event_at >= signed_up_at")).alias("amount"),
-            *(F.expr(f"any(event_at >= signed_up_at AND {test}) AS {rate}") for rate, test in _MILESTONES.items()),
+            F.expr("sum(if(event_type = 'landing', cost, 0)) AS cost"),
+            F.expr("sum(if(event_type = 'purchase' AND event_at >= signed_up_at, amount, 0)) AS amount"),
         )
     )
+    users = (
+        first_events(events, "channel")
+        .join(progress, "user_id", "left")
+        .join(sums, "user_id", "left")
+        .fillna(0, ["cost", "amount"])
+    )
     return users.groupBy(or_unknown("channel").alias("channel")).agg(
         F.count("*").alias("visitors"),
         F.count("signed_up_at").alias("signups"),

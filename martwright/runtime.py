@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+# How much stored input a task should get when each row takes real work.
 SPREAD_BYTES = 4 << 20
 
 # No result depends on these; they only make the jobs faster and tidier.
@@ -88,6 +89,12 @@ def spread(df: DataFrame, *keys: str, per_core: int = 1) -> DataFrame:
     return df.repartition(max(by_size, per_core * spark.sparkContext.defaultParallelism), *keys)
 
 
+def spread_if_small(df: DataFrame, *keys: str) -> DataFrame:
+    """``spread`` an input that is too small to occupy every core; a large one does so without another shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return spread(df, *keys) if estimated_bytes(df) < 4 * cores * SPREAD_BYTES else df
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a large shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

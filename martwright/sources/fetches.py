@@ -10,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions import ColumnOrName
 from martwright.functions.json import parse_object
 from martwright.functions.numbers import parse_whole
 from martwright.functions.rules import first_rule
@@ -65,16 +64,12 @@ def _pick_good(fetches: DataFrame, feeds: Sequence[str], order: Sequence[Column]
     return first_per_key(answered, REQUEST, [F.expr("outcome != 'good'"), *order]).where("outcome = 'good'")
 
 
-def parse_entry(entry: ColumnOrName, fields: Sequence[str]) -> Column:
-    """The declared fields of one list entry, as text."""
-    return F.from_json(entry, ", ".join(f"`{name}` string" for name in fields))
-
-
 def entries_of(classified: DataFrame, fields: Sequence[str], keep: Sequence[str] = ("subject",)) -> DataFrame:
     """One row per list entry: the ``keep`` columns, ``entry_no`` from 0 and the declared fields."""
     listed = classified.select(*keep, F.posexplode("entries").alias("entry_no", "entry"))
+    entry = F.from_json("entry", ", ".join(f"`{name}` string" for name in fields))
     # A generator is a barrier: filters on the fields stay above it and cannot trigger a parse of their own.
-    return listed.select(*keep, "entry_no", F.inline(F.array(parse_entry("entry", fields))))
+    return listed.select(*keep, "entry_no", F.inline(F.array(entry)))
 
 
 def audit_requests(fetches: DataFrame) -> DataFrame:

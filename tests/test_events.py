@@ -48,6 +48,24 @@ def test_funnel_steps_must_come_in_order_and_in_time(spark, tmp_path):
     assert keyed(jobs.signup_journeys(spark, source), "journey_rank")[2].journey == "sign_up"
 
 
+def test_growth_counts_only_what_follows_the_sign_up(spark, tmp_path):
+    source = event_log(
+        tmp_path,
+        (1, 1, -9, "landing", '{"cost":30}'),
+        (2, 1, -5, "purchase", '{"amount":99}'),
+        (3, 1, 0, "sign_up", None),
+        (4, 1, 0, "purchase", '{"amount":7}'),
+        (5, 1, 86400, "play", None),
+        (6, 1, 86900, "play", None),
+        (7, 2, -1, "play", None),
+        (8, 2, 0, "sign_up", None),
+        (9, 2, 86401, "play", None),
+        (10, 3, 0, "landing", '{"cost":10}'),
+        (11, 3, 5, "invite", None),
+    )
+    assert rows(jobs.growth_metrics(spark, source)) == [("unknown", 3, 2, 2 / 3, 20.0, 0.5, 1.0, 0.5, 0.0, 7.0)]
+
+
 def test_lifecycle_lists_empty_months(spark, tmp_path):
     source = event_log(tmp_path, (1, 1, 0, "play", None), (2, 1, 3600, "play", None), (3, 1, 70 * 86400, "play", None))
     assert rows(jobs.user_lifecycle(spark, source)) == [
