@@ -70,14 +70,14 @@ class SegmentModel:
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as one JSON document."""
+        """Write the model as one JSON document, replacing an earlier model."""
         document = json.dumps(asdict(self), default=np.ndarray.tolist)
-        small_table(spark, [(document,)], "value string").write.mode("overwrite").text(path)
+        small_table(spark, [(document,)], "value string").write.mode("overwrite").text(f"{path}/parameters")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SegmentModel":
         """Read a model that ``save`` wrote."""
-        document = json.loads(spark.read.text(path).first().value)
+        document = json.loads(spark.read.text(f"{path}/parameters").first().value)
         scaler, parts = document["preprocessing"]["scaler"], document["preprocessing"]["components"]
         loadings = np.reshape(parts["loadings"], (-1, len(scaler)))
         components = Components(

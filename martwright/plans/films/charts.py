@@ -12,7 +12,8 @@ from martwright.functions.text import strip
 from martwright.operators.joins import lookup
 from martwright.operators.ordered import first_per_key
 from martwright.operators.quantiles import Distribution
-from martwright.operators.reshape import for_each, melt_numbers
+from martwright.operators.reconcile import side_by_side
+from martwright.operators.reshape import for_each, melt_numbers, union_tagged
 from martwright.operators.significance import mann_whitney_test
 from martwright.runtime import checkpoint
 from martwright.sources.fetches import REQUEST, classify, entries_of
@@ -72,6 +73,31 @@ def failed_days(fetches: DataFrame) -> DataFrame:
     )
 
 
+def listing_agreement(cards: DataFrame, chart: DataFrame) -> DataFrame:
+    """Per listed market and day: the titles in either source or both, and how many of those differ in audience.
+
+    The sources share no id, so films are matched by title, and films of one title are added up first.
+    """
+    film = ["market", "chart_date", "title"]
+    listed = cards.withColumn("chart_date", parse_date("page_key", COMPACT_DATE)).withColumnsRenamed(
+        {"daily_audience": "audience", "total_audience": "audience_total"}
+    )
+    figures = ("audience", "audience_total")
+    sources = {"listing": listed.select(*film, *figures), "chart": chart.select(*film, *figures)}
+    totals = union_tagged(sources, "source").groupBy(*film, "source").agg(*(F.sum(x).alias(x) for x in figures))
+    return (
+        side_by_side(totals.where("title IS NOT NULL"), film, "source", list(sources))
+        .groupBy("market", "chart_date")
+        .agg(
+            F.count("listing").alias("listed_titles"),
+            F.count("chart").alias("chart_titles"),
+            F.expr("count_if(listing IS NOT NULL AND chart IS NOT NULL) AS common_titles"),
+            *(F.expr(f"count_if(listing.{figure} != chart.{figure}) AS {figure}_mismatches") for figure in figures),
+        )
+        .where("listed_titles > 0")
+    )
+
+
 def exposure_efficiency(chart: DataFrame) -> DataFrame:
     """Audience per day, show and screen, for the films with at least their market's median number of shows."""
     films = checkpoint(

@@ -52,6 +52,18 @@ def film_genre_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return pages.genre_counts(pages.catalog(_fetches(spark, source_dir)))
 
 
+def film_source_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check the review site's listings against the chart feed: which titles both show, and whether figures agree."""
+    fetches = _fetches(spark, source_dir)
+    return charts.listing_agreement(pages.listing_cards(pages.current_pages(fetches, "film_listing")), _chart(fetches))
+
+
+def film_score_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check each film's most recently listed score against the mean of the critics' scores on its page."""
+    fetches = _fetches(spark, source_dir)
+    return pages.score_gaps(pages.listing_cards(pages.current_pages(fetches, "film_listing")), pages.reviews(fetches))
+
+
 def critic_audience_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Match reviewed films to chart films by title and test, per market, whether scores move with audiences."""
     fetches = _fetches(spark, source_dir)

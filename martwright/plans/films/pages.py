@@ -8,6 +8,7 @@ from martwright.functions.html import Selector, absolute_url, attribute, text_of
 from martwright.functions.numbers import parse_decimal, parse_whole
 from martwright.functions.text import distinct_items, first_match_of
 from martwright.operators.joins import lookup
+from martwright.operators.ordered import first_per_key
 from martwright.runtime import checkpoint, spread_if_small
 from martwright.sources.fetches import REQUEST, current_fetches
 
@@ -124,6 +125,18 @@ def reviews(fetches: DataFrame) -> DataFrame:
     )
 
 
+def score_gaps(cards: DataFrame, critics: DataFrame) -> DataFrame:
+    """Per listed and reviewed film: its latest listed score, its critics' mean, and how far the two are apart."""
+    scored = cards.select("movie_id", "site_score", "page_key", "market", "card_no").dropna()
+    latest = first_per_key(scored, ["movie_id"], [F.desc("page_key"), "market", "card_no"])
+    means = critics.groupBy("movie_id").agg(
+        F.count("critic_score").alias("critic_count"), F.avg("critic_score").alias("critic_mean")
+    )
+    return latest.join(means, "movie_id").selectExpr(
+        "movie_id", "site_score", "critic_count", "critic_mean", "abs(site_score - critic_mean) AS score_gap"
+    )
+
+
 def film_links(fetches: DataFrame) -> DataFrame:
     """Every link to a film page, in page order, and whether that page has been fetched."""
     anchors = F.transform(

@@ -27,64 +27,79 @@ class LockerModels:
 
     @cached_property
     def locations(self) -> DataFrame:
+        """One row per locker in the registry."""
         fetches = self.source("web_fetches")
         return self.keep("locations", lambda: registry.locations(registry.registry_entries(fetches)), shared=True)
 
     @cached_property
     def clean_sheets(self) -> DataFrame:
+        """One row per sheet and facility."""
         return sheets.clean_sheets(sheets.typed_rows(self.source("locker_sheets")))
 
     @cached_property
     def histories(self) -> DataFrame:
+        """One wide row per facility, with the cells of both sheets."""
         return self.keep("histories", lambda: sheets.facility_histories(self.clean_sheets), shared=True)
 
     @cached_property
     def panel(self) -> DataFrame:
+        """One row per facility and period."""
         return self.keep("panel", lambda: sheets.panel(self.histories))
 
     @cached_property
     def household_ages(self) -> DataFrame:
+        """One row per district and age group."""
         raw = self.source("household_rows")
         return self.keep("household_ages", lambda: households.district_ages(households.clean_rows(raw)))
 
     @cached_property
     def demand(self) -> DataFrame:
+        """One row per district, with its households by age band."""
         return self.keep("demand", lambda: households.demand_bands(self.household_ages), shared=True)
 
     @cached_property
     def boundaries(self) -> DataFrame:
+        """One row per district shape."""
         return self.keep("boundaries", lambda: boundaries.boundaries(self.source("district_shapes")))
 
     @cached_property
     def master(self) -> DataFrame:
+        """One row per facility of either source."""
         return self.keep("master", lambda: facilities.master(*self.prepare("locations", "histories")))
 
     @cached_property
     def period_metrics(self) -> DataFrame:
+        """The panel with each facility's master status."""
         master = self.master
         return self.keep("period_metrics", lambda: facilities.period_metrics(self.histories, master))
 
     @cached_property
     def demand_supply(self) -> DataFrame:
+        """One row per district, with its pressure, utilisation and coverage."""
         demand, master = self.prepare("demand", "master")
         return self.keep("demand_supply", lambda: districts.demand_supply(demand, master, self.histories), shared=True)
 
     @cached_property
     def diagnosis(self) -> DataFrame:
+        """``demand_supply`` with each district's quadrant."""
         return self.keep("diagnosis", lambda: districts.diagnose(self.demand_supply))
 
     @cached_property
     def overall_trend(self) -> DataFrame:
+        """One row per period of the balanced panel."""
         return self.keep("overall_trend", lambda: trends.overall_trend(self.histories))
 
     @cached_property
     def district_trends(self) -> DataFrame:
+        """One row per district of the balanced panel."""
         return self.keep("district_trends", lambda: trends.district_trends(self.histories))
 
     @cached_property
     def decisions(self) -> DataFrame:
+        """One row per district, with its action, evidence and cautions."""
         return self.keep("decisions", lambda: decisions.decide(self.diagnosis, self.district_trends))
 
     @cached_property
     def dashboard(self) -> DataFrame:
+        """One row per district, with its decision and its outline."""
         return self.keep("dashboard", lambda: boundaries.dashboard(self.decisions, self.boundaries))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions import ColumnOrName
-from martwright.functions.aggregates import total, totals_by_slot
+from martwright.functions.aggregates import total
 from martwright.functions.dates import in_year
 from martwright.functions.json import json_field
 from martwright.functions.numbers import comparable, decade
@@ -93,11 +93,10 @@ def year_summaries(played: DataFrame, catalog: DataFrame, year: int) -> DataFram
         .groupBy("user_id", "song_id")
         .agg(
             F.count("played_at").alias("plays"),
-            totals_by_slot("month(played_at)", range(1, 13)).alias("by_month"),
+            *(F.expr(f"count_if(month(played_at) = {number}) AS {month}") for number, month in enumerate(months, 1)),
             F.max("played_at").alias("last_played_at"),
             F.expr("any(played_at IS NULL) AS heard_before"),
         )
-        .selectExpr("* EXCEPT (by_month)", *(f"by_month[{index}] AS {month}" for index, month in enumerate(months)))
     )
     listed = named_songs(catalog).withColumn("listed_song_id", F.col("song_id"))
 

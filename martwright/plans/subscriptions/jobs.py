@@ -1,10 +1,13 @@
 """Jobs that model and evaluate the yearly subscription."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martwright.functions.numbers import decade
 from martwright.operators.encoding import TabularEncoder
 from martwright.operators.evaluation import roc_curve, threshold_sweep
 from martwright.operators.neighbors import synthesize
+from martwright.operators.profiling import rate_by_factor
 from martwright.operators.reshape import small_table
 from martwright.operators.sampling import class_sizes_of
 from martwright.operators.scaling import FeatureScale, fit_scalers, scaled_vector
@@ -32,6 +35,15 @@ def subscription_classifiers(spark: SparkSession, source_dir: str, output_dir: s
     return predictions
 
 
+def subscription_rate_by_factor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare the rate of yearly subscriptions across user traits and early behaviour, to see what could predict it."""
+    traits = {name: name for name in models.CATEGORICAL} | {"age": decade("age")}
+    behaviour = {f"any_{name}": F.col(name) > 0 for name in ("clicks_monthly", "clicks_yearly")}
+    users = _users(spark, source_dir).withColumn("subscribed", F.expr("label = 1"))
+    rates = rate_by_factor(users, "subscribed", traits | behaviour)
+    return rates.withColumnsRenamed({"row_count": "users", "outcome_count": "subscribers"})
+
+
 def subscription_oversample(spark: SparkSession, source_dir: str) -> DataFrame:
     """Make the synthetic subscribers, between real ones who are alike, that would balance the training users."""
     train = checkpoint(_users(spark, source_dir).where("split = 'train'"))

@@ -43,8 +43,9 @@ class Warehouse:
         return self.spark.read.parquet(self.path(name))
 
     def export_csv(self, **exports: DataFrame) -> None:
-        """Write each frame as CSV with a header, to the folder ``<name>.csv``."""
-        in_parallel(self.spark, (partial(write_csv, df, self.path(f"{name}.csv")) for name, df in exports.items()))
+        """Write each frame as CSV with a header, replacing the earlier export ``<name>.csv``."""
+        writes = (partial(write_csv, df, self.path(f"{name}.csv"), "overwrite") for name, df in exports.items())
+        in_parallel(self.spark, writes)
 
     def export_json(self, name: str, df: DataFrame) -> None:
         """Write a frame as JSON lines, to the folder ``<name>.json``."""

@@ -4,8 +4,10 @@ An event counts once however often it is re-sent and however late it arrives, so
 seen stay in the state store. Use the RocksDB state store provider, which keeps that state off the heap.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,8 +32,8 @@ def maintain_activity(spark: SparkSession, landing: Landing, output_dir: str, un
     events = _events(spark, landing).withColumns(
         {"activity_date": F.to_date("event_at"), "platform": or_unknown("platform")}
     )
-    actions = events.select(*_DAY, "event_id", *_COUNTS).dropDuplicates(["event_id"]).drop("event_id")
-    arrivals = events.select(*_DAY, "user_id").dropDuplicates().selectExpr(*_DAY, "1L AS dau")
+    actions = _first_sightings(events.select(*_DAY, "event_id", *_COUNTS), "event_id").drop("event_id")
+    arrivals = _first_sightings(events.select(*_DAY, "user_id"), *_DAY, "user_id").selectExpr(*_DAY, "1L AS dau")
     totals = (
         actions.unionByName(arrivals, allowMissingColumns=True)
         .groupBy(*_DAY)
@@ -58,7 +60,7 @@ def maintain_visits(spark: SparkSession, landing: Landing, output_dir: str, unit
     def absorb(fresh: DataFrame, batch_id: int) -> None:
         table.apply(batch_id, partial(_merged_visits, fresh, table))
 
-    return landing.start(events.dropDuplicates(["event_id"]), absorb, f"{table.path}_progress")
+    return landing.start(_first_sightings(events, "event_id"), absorb, f"{table.path}_progress")
 
 
 def read_visits(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -71,6 +73,21 @@ def _events(spark: SparkSession, landing: Landing) -> DataFrame:
     return events.selectExpr("*", "1L AS event_count", "bigint(event_type = 'play') AS plays")
 
 
+def _first_sightings(stream: DataFrame, *key: str) -> DataFrame:
+    """The first row of each key that the stream has ever seen.
+
+    Streaming de-duplication has no map-side step, so equal rows are first merged within each Arrow batch. A shared
+    account or a storm of re-sends then reaches its state partition as a trickle.
+    """
+    columns = stream.columns
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(columns, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(key))
+
+
 def _merged_visits(fresh: DataFrame, table: UpsertTable) -> Change:
     """Replace the stored visits within reach of a user's new events by their merger with those events."""
     since, until = F.min("event_at") - F.lit(VISIT_GAP), F.max("event_at") + F.lit(VISIT_GAP)

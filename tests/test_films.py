@@ -126,6 +126,36 @@ def test_genres_count_each_film_once(spark, rough_tables, parsed_cards):
     assert_same_rows(rows(jobs.film_genre_counts(spark, rough_tables)), expected)
 
 
+def test_listed_scores_are_checked_against_the_critics(spark, rough_tables, parsed_cards, parsed_reviews):
+    oldest_first = sorted(parsed_cards, key=lambda card: (-int(card[1]), card[0], card[2]), reverse=True)
+    listed = {card[9]: card[5] for card in oldest_first if card[5] is not None}
+    found = keyed(jobs.film_score_check(spark, rough_tables), "movie_id")
+    assert set(found) == set(listed) & {review[0] for review in parsed_reviews}
+    for film, row in found.items():
+        scores = [review[4] for review in parsed_reviews if review[0] == film and review[4]]
+        gap = abs(listed[film] - sum(scores) / len(scores)) if scores else None
+        assert (row.critic_count, row.score_gap) == pytest.approx((len(scores), gap))
+
+
+def test_listings_are_reconciled_with_the_chart(spark, tmp_path):
+    def card(title: str, daily: int) -> str:
+        figures = f'<div class="etc_info"><p>{daily}명</p><p>누적 : 1,000명</p></div>'
+        return f'<div class="list_with_upthumb_item"><p class="title">{title}</p>{figures}</div>'
+
+    charted = [("Same", 5), ("Off", 6), ("Twin", 1), ("Twin", 2), ("Unlisted", 9)]
+    films = (
+        {"movieCd": code, "movieNm": name, "audiCnt": n, "audiAcc": 1000} for code, (name, n) in enumerate(charted)
+    )
+    listing = card("Same", 5) + card("Off", 7) + card("Twin", 3) + card("Uncharted", 1) + card("Rare", 1) + card("", 1)
+    fetches = [
+        fetch(1, "film_listing", listing, page_key="20260101"),
+        fetch(2, "daily_chart", chart_body(*films), page_key="20260101"),
+        fetch(3, "daily_chart", chart_body({"movieCd": 1, "movieNm": "Same"}), page_key="20260102"),
+    ]
+    (day,) = rows(jobs.film_source_reconcile(spark, write_source(tmp_path, "web_fetches", fetches)))
+    assert day[2:] == (5, 4, 3, 1, 1)
+
+
 def test_a_missing_field_is_never_taken_from_a_neighbour(spark, tmp_path):
     # Sloppy markup, made up for this test.
     page = """<h1>A <i>film</i></h1><h1>other</h1><ul>

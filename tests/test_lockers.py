@@ -55,6 +55,27 @@ def test_registry_patches_gaps_and_quarantines_the_rest(spark, tmp_path):
     assert reasons == [(3, "missing_district"), (4, "bad_latitude"), (5, "missing_name")]
 
 
+def test_sheet_jobs_report_what_they_settle(spark, tmp_path):
+    def row(sheet: str, row_no: int, **cells: str) -> dict:
+        return {"city": "c", "sheet": sheet, "row_no": row_no, "facility_name": "Hall"} | cells
+
+    records = [
+        row("occupancy", 1, district="Ward", facility_name="—"),
+        row("occupancy", 40_000, installed_year="2019년", locker_count="18.5"),
+        row("occupancy", 40_001, installed_year="2020"),
+        row("usage", 1, district=" Ward ", installed_year="2020.0", locker_count="18", y2026_h1="60"),
+    ]
+    source, warehouse = write_source(tmp_path, "locker_sheets", records), Warehouse(spark, str(tmp_path / "out"))
+    jobs.locker_sheets_clean(spark, source, warehouse.root)
+    assert rows(warehouse.read("occupancy_sheet"), "district", "row_no", "locker_count") == [("Ward", 40_000, 18)]
+    assert rows(warehouse.read("sheet_issues"), "issue") == [("fractional_locker_count",), ("repeated_id",)]
+    latest = jobs.locker_panel_build(spark, source, warehouse.root).where("is_partial_year")
+    assert rows(latest, "installed_year", "monthly_avg_usage") == [(None, 10.0)]
+    assert rows(warehouse.read("source_conflicts"))[0][-2:] == (2019, 2020)
+    jobs.sheet_reconcile(spark, source, warehouse.root)
+    assert rows(warehouse.read("sheet_difference_counts").where("differences > 0")) == [("installed_year", 1)]
+
+
 def test_every_combination_of_signals_gets_the_stated_decision(spark):
     signs = {"positive": 1, "stable": 0, "negative": -1}
     groups = sorted({rule.group for rule in decisions.FINAL_RULES})

@@ -143,3 +143,10 @@ def test_the_command_line_runs_a_job(spark, tiny_tables, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).count() == len(orders)
     gaps = keyed(spark.read.parquet(str(tmp_path / "orders_missing_values")), "column_name")
     assert gaps["age"].null_count == orders.age.isna().sum()
+
+
+def test_the_command_line_passes_typed_parameters(spark, tiny_tables, tmp_path):
+    cli.main(["card_histograms", "--source", tiny_tables, "--output", str(tmp_path), "--set", "bins=4"])
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 6 * 4
+    with pytest.raises(SystemExit):
+        cli.main(["card_histograms", "--source", tiny_tables, "--set", "colour=red"])
