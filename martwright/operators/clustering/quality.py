@@ -31,7 +31,8 @@ LANDMARKS_FOR_EACH = 512
 # Centroids and landmarks go to every task, and some measures compare every two clusters.
 MAX_CLUSTERS = 4096
 
-# A cluster is cut into shells around its centroid, four for each doubling of the radius.
+# A cluster is cut into shells around its centroid, four for each doubling of the radius,
+# from an eighth of its typical radius upwards.
 _SHELLS = 48
 _MIN_LANDMARKS_PER_SHELL = 6
 _DISTANCES_PER_STEP = 100_000
@@ -86,7 +87,7 @@ class Outline:
         """Each row's cluster, its shell counted over all clusters, and its distance to its centroid."""
         labels = self.labelling.labels(batch)
         radii = np.linalg.norm(batch[self.labelling.space] - self.centroids[labels], axis=1)
-        shells = (4 * np.log2((radii / self.typical_radii[labels]).clip(1 / 8)) + 12).clip(0, _SHELLS - 1)
+        shells = (4 * np.log2((8 * radii / self.typical_radii[labels]).clip(1))).clip(max=_SHELLS - 1)
         return labels, labels * _SHELLS + shells.astype(int), radii
 
 

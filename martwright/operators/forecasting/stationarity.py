@@ -76,7 +76,7 @@ def kpss(y: np.ndarray, around_trend: bool) -> tuple:
         return None, None, None
     covariances = np.correlate(residuals, residuals, "full")[n - 1 :] * np.where(time > 0, 2, 1) / n
     pilot = slice(int(n ** (2 / 9)) + 1)
-    memory = (time[pilot] @ covariances[pilot] / covariances[pilot].sum()) ** 2
+    memory = (time[pilot] @ covariances[pilot]) ** 2 / max(covariances[pilot].sum() ** 2, 1e-24 * covariances[0] ** 2)
     lags = int(min(n - 1, 1.1447 * (memory * n) ** (1 / 3)))
     long_run_variance = covariances @ (1 - time / (lags + 1)).clip(0)
     statistic = np.sum(np.cumsum(residuals) ** 2) / (n**2 * long_run_variance)

@@ -39,6 +39,13 @@ def polygons_of(wkt: str) -> list[list[list[tuple[Fraction, ...]]]]:
     return [list(map(points, re.findall(r"\(([^()]+)\)", part))) for part in re.findall(r"\(\(.*?\)\)", wkt)]
 
 
+def is_well_formed(wkt: str | None) -> bool:
+    if wkt is None or wkt.count("(") != wkt.count(")"):
+        return False
+    rings = [ring for polygon in polygons_of(wkt) for ring in polygon]
+    return all(ring[0] == ring[-1] and sum(a[0] * b[1] - b[0] * a[1] for a, b in pairwise(ring)) for ring in rings)
+
+
 def area_and_centroid(wkt: str) -> tuple[float, float, float]:
     area = x = y = 0
     for polygon in polygons_of(wkt):
@@ -51,11 +58,12 @@ def area_and_centroid(wkt: str) -> tuple[float, float, float]:
     return float(area), float(x / area), float(y / area)
 
 
-def test_every_valid_shape_projects_back_onto_its_source(spark, tables):
-    source = read_source(tables, "district_shapes").set_index("district_code").geometry_wkt
-    found = keyed(district_boundary_load(spark, tables), "district_code")
+def test_every_valid_shape_projects_back_onto_its_source(spark, large_tables):
+    source = read_source(large_tables, "district_shapes").set_index("district_code").geometry_wkt
+    found = keyed(district_boundary_load(spark, large_tables), "district_code")
     valid = [row for row in found.values() if row.is_valid]
-    assert set(found) == set(source.index) and len(valid) > 0.9 * len(found)
+    assert {code: row.is_valid for code, row in found.items()} == source.map(is_well_formed).to_dict()
+    assert len(valid) > 0.9 * len(found)
     for row in valid:
         wkt = source[row.district_code]
         area, *centroid = area_and_centroid(wkt)
