@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from operator import attrgetter
 from typing import NamedTuple
 
@@ -77,8 +78,7 @@ def fit_kmeans(
                 moving.remove(number)
         if not moving:
             break
-    rivals = (models[first : first + finalists] for first in range(0, len(runs), finalists))
-    return [min(candidates, key=_INERTIA) for candidates in rivals]
+    return [min(rivals, key=_INERTIA) for rivals in batched(models, finalists)]
 
 
 def best_on_sample(problem: Problem, starts: int, seed: Sequence[int], sample: Batch) -> np.ndarray:

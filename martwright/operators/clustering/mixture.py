@@ -3,6 +3,9 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched
+from math import isqrt
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -70,40 +73,44 @@ class Mixture:
 def fit_mixtures(
     points: PointTable, problems: Sequence[MixtureProblem], starts: int = 3, seed: int = SEED
 ) -> list[Mixture]:
-    """Fit each problem by expectation-maximisation over all rows, keeping the likeliest of ``starts`` runs."""
-    runs = [problem for problem in problems for _ in range(starts)]
-    warmed = points.on_sample([partial(_warm_up, run, (seed, number)) for number, run in enumerate(runs)])
-    models = [_maximise(run, moments) for run, moments in zip(runs, warmed, strict=True)]
+    """Fit each problem by expectation-maximisation over all rows, from the likeliest of ``starts`` sample fits."""
+    searches = [
+        partial(_warm_up, problem, (seed, number, start))
+        for number, problem in enumerate(problems)
+        for start in range(starts)
+    ]
+    warmed = batched(points.on_sample(searches), starts)
+    models = [_maximise(problem, max(rivals, key=itemgetter(-1))) for problem, rivals in zip(problems, warmed)]
+    # A trial's likelihood is known only after its pass, which also yields the next trial.
     trials = dict(enumerate(models))
     for _ in range(MAX_PASSES):
-        statistics = points.sums([partial(_expect, trial) for trial in trials.values()])
-        for number, flat in zip(list(trials), statistics, strict=True):
-            following = _maximise(runs[number], flat[:-1])
-            gain = (flat[-1] - models[number].log_likelihood) / following.row_count
-            models[number] = replace(trials.pop(number), row_count=following.row_count, log_likelihood=float(flat[-1]))
+        found = points.sums([partial(_expect, trial) for trial in trials.values()])
+        for number, statistics in zip(list(trials), found, strict=True):
+            following, likelihood = _maximise(problems[number], statistics), float(statistics[-1])
+            gain = (likelihood - models[number].log_likelihood) / following.row_count
+            models[number] = replace(trials.pop(number), row_count=following.row_count, log_likelihood=likelihood)
             if gain >= TOLERANCE:
                 trials[number] = following
         if not trials:
             break
-    rivals = (models[first : first + starts] for first in range(0, len(runs), starts))
-    return [max(candidates, key=lambda model: model.log_likelihood) for candidates in rivals]
+    return models
 
 
 def _warm_up(problem: MixtureProblem, seed: Sequence[int], sample: Batch) -> np.ndarray:
-    """The moments that a fit on the sample reaches from a k-means start."""
+    """The statistics that a fit on the sample reaches from a k-means start."""
     vectors, weights = sample[problem.space], row_weights(sample)
     centres = best_on_sample(Problem(problem.space, problem.k), 1, seed, sample)
     memberships = np.eye(problem.k)[nearest(vectors, centres)]
-    moments, likelihood = _weighted_moments(vectors, memberships * weights[:, None]), -np.inf
+    statistics = np.append(_weighted_moments(vectors, memberships * weights[:, None]), -np.inf)
     for _ in range(MAX_PASSES):
-        flat = _expect(_maximise(problem, moments), sample)
-        if flat[-1] - likelihood < TOLERANCE / 10 * weights.sum():
+        before, statistics = statistics[-1], _expect(_maximise(problem, statistics), sample)
+        if statistics[-1] - before < TOLERANCE / 10 * weights.sum():
             break
-        moments, likelihood = flat[:-1], flat[-1]
-    return moments
+    return statistics
 
 
 def _expect(model: Mixture, batch: Batch) -> np.ndarray:
+    """The model's statistics: each component's moments, flattened, followed by the log likelihood."""
     (memberships, log_likelihoods), weights = model.explain(batch), row_weights(batch)
     return np.append(_weighted_moments(batch[model.space], memberships * weights[:, None]), weights @ log_likelihoods)
 
@@ -114,9 +121,9 @@ def _weighted_moments(vectors: np.ndarray, memberships: np.ndarray) -> np.ndarra
     return np.ravel([(extended.T * share) @ extended for share in memberships.T])
 
 
-def _maximise(problem: MixtureProblem, flat: np.ndarray) -> Mixture:
-    side = round((len(flat) / problem.k) ** 0.5)
-    moments = flat.reshape(problem.k, side, side)
+def _maximise(problem: MixtureProblem, statistics: np.ndarray) -> Mixture:
+    side = isqrt((len(statistics) - 1) // problem.k)
+    moments = statistics[:-1].reshape(problem.k, side, side)
     moments = moments[np.argsort(-moments[:, 0, 0], kind="stable")]
     sizes = moments[:, 0, 0] + 1e-12
     means = moments[:, 0, 1:] / sizes[:, None]

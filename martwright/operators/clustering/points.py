@@ -4,6 +4,7 @@ import pickle
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
+from threading import Lock
 from typing import Protocol, TypeVar
 
 import numpy as np
@@ -35,7 +36,7 @@ class PointTable(Scanner):
 
     def __init__(self, keyed: DataFrame, key: str):
         super().__init__(keyed.drop(key))
-        self.keyed = keyed
+        self.keyed, self._sampling = keyed, Lock()
 
     @cached_property
     def sample(self) -> Batch:
@@ -52,7 +53,8 @@ class PointTable(Scanner):
 
     def on_sample(self, searches: Sequence[Callable[[Batch], T]]) -> list[T]:
         """Run independent searches of the sample on the executors and return their small results in order."""
-        sample, spark = self.sample, self.df.sparkSession
+        with self._sampling:
+            sample, spark = self.sample, self.df.sparkSession
 
         @F.arrow_udf("binary")
         def search(numbers: pa.Array) -> pa.Array:

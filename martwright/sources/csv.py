@@ -9,13 +9,17 @@ from martwright.operators.checks import require_columns
 # RFC 4180: a quote inside a cell is doubled, and spaces belong to the cell.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# 1 for a line of text that opens or closes a cell which spans lines, else 0.
+ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
 
-def read_csv(spark: SparkSession, path: str, schema: str, multi_line: bool = False) -> DataFrame:
+
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The declared columns of UTF-8 files, found by header name; a missing column or an unreadable cell is an error.
 
-    Set ``multi_line`` only if cells may hold line breaks, because Spark cannot split such files between tasks.
+    Spark cannot split a file between tasks in multi-line mode, so that is used only if some cell holds a line break.
     """
     declared = StructType.fromDDL(schema)
+    multi_line = not spark.read.text(path).where(f"{ODD_QUOTES} = 1").isEmpty()
     options = DIALECT | {"multiLine": multi_line, "mode": "FAILFAST", "enforceSchema": False}
     header = spark.read.options(**options).csv(path).columns
     names = [name.strip() for name in header]

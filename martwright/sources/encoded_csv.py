@@ -16,6 +16,7 @@ from martwright.operators.checks import DataError
 from martwright.operators.joins import lookup
 from martwright.operators.ordered import running_totals
 from martwright.runtime import checkpoint, store
+from martwright.sources.csv import ODD_QUOTES
 
 ENCODINGS = ("utf-8", "cp949", "euc-kr")
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -34,7 +35,7 @@ def read_encoded_csv(spark: SparkSession, path: str, schema: str, encodings: Seq
             "_metadata.file_path AS file",
             "(_metadata.file_block_start AS block, monotonically_increasing_id() AS line_id) AS place",
             "binary(value) AS line",
-            """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd_quotes""",
+            f"{ODD_QUOTES} AS odd_quotes",
         )
     )
     files = checkpoint(_inspect_files(lines, declared.names, encodings))

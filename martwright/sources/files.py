@@ -15,6 +15,6 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+    """Create an empty marker file, unless it exists."""
     file_system, location = _locate(spark, path)
     file_system.createNewFile(location)

@@ -49,15 +49,12 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
-# Tables whose cells may hold line breaks.
-_FREE_TEXT = {"web_fetches", "locker_sheets", "shop_orders", "emotion_posts"}
-
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """The declared columns of ``<name>.parquet``, or else of ``<name>.csv``; stops if one is missing."""
     parquet, csv = f"{source_dir}/{name}.parquet", f"{source_dir}/{name}.csv"
     if exists(spark, csv) and not exists(spark, parquet):
-        return read_csv(spark, csv, SCHEMAS[name], multi_line=name in _FREE_TEXT)
+        return read_csv(spark, csv, SCHEMAS[name])
     table = spark.read.parquet(parquet)
     declared = StructType.fromDDL(SCHEMAS[name]).names
     require_columns(table.columns, declared, name)

@@ -9,7 +9,7 @@ from martwright.operators.checks import DataError
 from martwright.operators.reshape import count_per_table
 from martwright.runtime import in_parallel, scratch_path
 from martwright.sources.csv import write_csv
-from martwright.sources.files import exists
+from martwright.sources.files import exists, touch
 
 
 class Warehouse:
@@ -30,6 +30,7 @@ class Warehouse:
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a table and return it, read back."""
         df.write.mode("overwrite").parquet(self.path(name))
+        touch(self.spark, self._stamp(name))
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def write_all(self, **tables: DataFrame) -> list[DataFrame]:
@@ -38,7 +39,7 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A table that was written to the end."""
-        if not exists(self.spark, f"{self.path(name)}/_SUCCESS"):
+        if not exists(self.spark, self._stamp(name)):
             raise DataError(f"table {name} is missing or was not written to the end")
         return self.spark.read.parquet(self.path(name))
 
@@ -51,6 +52,10 @@ class Warehouse:
         """Write a frame as JSON lines, to the folder ``<name>.json``."""
         df.write.mode("overwrite").json(self.path(f"{name}.json"), ignoreNullFields=False)
 
+    def _stamp(self, name: str) -> str:
+        """Spark usually leaves this marker itself, but a cluster can switch that off."""
+        return f"{self.path(name)}/_SUCCESS"
+
 
 def publish_view(name: str, df: DataFrame) -> DataFrame:
     """Make a frame available to SQL in this session, and return the view."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.reshape import small_table, union_all
-from martwright.sources.files import exists
+from martwright.sources.files import exists, touch
 
 
 class Change(NamedTuple):
@@ -46,7 +46,8 @@ class UpsertTable:
     def apply(self, batch_id: int, find_change: Callable[[], Change]) -> None:
         """Apply a batch's change. It is asked for only while the table is as the previous batch left it."""
         staging = f"{self.path}_staged"
-        if not (exists(self.spark, f"{staging}/_SUCCESS") and exists(self.spark, f"{staging}/batch={batch_id}")):
+        stamp = f"{staging}/_BATCH_{batch_id}"
+        if not exists(self.spark, stamp):
             removed, added = find_change()
             touched = removed.select(self.period).union(added.select(self.period)).distinct().collect()
             if not touched:
@@ -56,10 +57,9 @@ class UpsertTable:
             placeholders = small_table(self.spark, touched, "period date")
             kept = stored.join(removed, removed.columns, "left_anti")
             contents = union_all([kept, added.select("*", self.period), placeholders])
-            staged = contents.repartitionByRange("period", self.time).withColumn("batch", F.lit(batch_id))
-            staged.write.option("partitionOverwriteMode", "static").parquet(staging, "overwrite", "batch")
-        staged = self._read(f"{staging}/batch={batch_id}")
-        staged.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", "period")
+            contents.repartitionByRange("period", self.time).write.parquet(staging, "overwrite")
+            touch(self.spark, stamp)
+        self._read(staging).write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", "period")
 
     def _read(self, path: str) -> DataFrame:
         schema = f"{self.schema}, period date"

@@ -1,5 +1,6 @@
 """The incremental jobs equal their batch statements across batches, restarts and a stop in mid-batch."""
 
+import shutil
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -7,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from martwright.operators.reshape import small_table
 from martwright.specs import spec_sql
 from martwright.streaming import activity, charts
 from martwright.streaming.landing import Landing
-from martwright.streaming.table import UpsertTable
+from martwright.streaming.table import Change, UpsertTable
 from tests.support import assert_matches_sql, chart_body, fetch, rows, write_source
 
 
@@ -62,6 +64,21 @@ def test_a_replayed_batch_is_applied_once(spark, rough_tables, tmp_path, monkeyp
     assert_matches_sql(read(spark, stream.output), rough_tables, spec_sql(statement))
 
 
+def test_a_stop_while_copying_loses_no_stored_row(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path / "table"), "day date, n int", "day")
+
+    def add(n: int) -> Change:
+        added = small_table(spark, [(date(2024, 1, n), n)], table.schema)
+        return Change(removed=added.select("day"), added=added)
+
+    table.apply(0, lambda: add(1))
+    table.apply(1, lambda: add(2))
+    # The worst moment to stop: the old partition is gone and the new one is not yet in place.
+    shutil.rmtree(tmp_path / "table" / "period=2024-01-01")
+    table.apply(1, lambda: pytest.fail("a staged change must not be derived again"))
+    assert rows(table.read(), "n") == [(1,), (2,)]
+
+
 def test_an_emptied_day_is_not_refilled_by_an_older_fetch(spark, tmp_path):
     def day(fetch_id: int, *codes: str, market: str = "a", **overrides) -> dict:
         body = chart_body(*({"movieCd": code} for code in codes))
