@@ -27,6 +27,7 @@ class Problem(NamedTuple):
     subset: str | None = None
 
     def weights(self, batch: Batch) -> np.ndarray:
+        """Each row's weight in the fit: 0 outside the subset."""
         return row_weights(batch) * (batch[self.subset] if self.subset else 1)
 
 
@@ -41,6 +42,7 @@ class Centres:
 
     @property
     def k(self) -> int:
+        """The number of clusters."""
         return len(self.centres)
 
     def labels(self, batch: Batch) -> np.ndarray:

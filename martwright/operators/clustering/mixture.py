@@ -64,9 +64,11 @@ class Mixture:
         return (densities / densities.sum(axis=0)).T, peak + np.log(densities.sum(axis=0))
 
     def memberships(self, batch: Batch) -> np.ndarray:
+        """Each row's probability of belonging to each component."""
         return self.explain(batch)[0]
 
     def labels(self, batch: Batch) -> np.ndarray:
+        """Each row's most probable component."""
         return self.memberships(batch).argmax(axis=1)
 
 

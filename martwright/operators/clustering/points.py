@@ -28,7 +28,8 @@ class Labelling(Protocol):
     space: str
     k: int
 
-    def labels(self, batch: Batch) -> np.ndarray: ...
+    def labels(self, batch: Batch) -> np.ndarray:
+        """Each row's cluster."""
 
 
 class PointTable(Scanner):

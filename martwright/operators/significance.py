@@ -24,6 +24,7 @@ class Mean:
     test_name = "welch"
 
     def summary(self, in_arm: str) -> Column:
+        """The aggregate ``n``, ``value`` and ``variance`` over the units that meet the predicate."""
         value = F.expr(f"if({in_arm}, {self.value}, NULL)")
         return F.struct(
             F.count(value).alias("n"), F.avg(value).alias("value"), sample_variance(value).alias("variance")
@@ -39,6 +40,7 @@ class Fraction:
     test_name = "z"
 
     def summary(self, in_arm: str) -> Column:
+        """The aggregate ``n``, ``value`` and ``variance`` over the units that meet the predicate."""
         hits, trials = (f"coalesce(sum(if({in_arm}, bigint({part}), 0)), 0)" for part in (self.hits, self.trials))
         return F.expr(f"struct({trials} AS n, try_divide({hits}, {trials}) AS value, double(NULL) AS variance)")
 

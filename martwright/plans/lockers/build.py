@@ -59,6 +59,7 @@ class PublishedModels(LockerModels):
         self.source = dict(zip(SOURCES, read_tables(self.spark, source_dir, *SOURCES), strict=True)).get
 
     def keep(self, name: str, build: Callable[[], DataFrame], shared: bool = False) -> DataFrame:
+        """Publish a model's table, unless this build has already finished it."""
         table = TABLES[name].name
         stamp = f"{self.warehouse.path(table)}/_BUILD_{self.build_id}"
         if exists(self.spark, stamp):

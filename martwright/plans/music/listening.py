@@ -6,7 +6,7 @@ a shared account nor a hit song piles up in one task. Items are told apart by id
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions import ColumnOrName
@@ -87,51 +87,53 @@ def year_summaries(played: DataFrame, catalog: DataFrame, year: int) -> DataFram
     ``played`` holds the plays up to the end of the year; the earlier ones only tell which artists are not new.
     """
     months = [f"month_{number}" for number in range(1, 13)]
-    month_sums = [F.sum(month).alias(month) for month in months]
-    songs = (
-        played.withColumn("played_at", F.when(in_year("event_at", year), F.col("event_at")))
-        .groupBy("user_id", "song_id")
-        .agg(
-            F.count("played_at").alias("plays"),
-            *(F.expr(f"count_if(month(played_at) = {number}) AS {month}") for number, month in enumerate(months, 1)),
-            F.max("played_at").alias("last_played_at"),
-            F.expr("any(played_at IS NULL) AS heard_before"),
-        )
-    )
     listed = named_songs(catalog).withColumn("listed_song_id", F.col("song_id"))
-
-    def favourite(item: str, name: str) -> str:
-        return f"min(if(plays > 0 AND {item} IS NOT NULL, struct(-plays, {name} IS NULL, {name}, {item} AS id), NULL))"
-
-    artists = (
-        lookup(songs, listed, ["song_id"])
+    return (
+        lookup(_song_years(played, year, months), listed, ["song_id"])
         .groupBy("user_id", "artist_id", "artist_name")
         .agg(
-            F.sum("plays").alias("plays"),
-            *month_sums,
+            *(F.sum(count).alias(count) for count in ("plays", *months)),
             total(F.expr("plays * duration_seconds")).alias("total_seconds"),
             F.expr("count_if(plays > 0 AND song_id IS NOT NULL) AS distinct_songs"),
-            F.expr(f"{favourite('listed_song_id', 'song_title')} AS top_song"),
+            _most_played("listed_song_id", "song_title").alias("top_song"),
             F.max("last_played_at").alias("last_played_at"),
             F.bool_or("heard_before").alias("heard_before"),
         )
-    )
-    return (
-        artists.where("plays > 0")
+        .where("plays > 0")
         .groupBy("user_id")
         .agg(
             F.sum("plays").alias("plays"),
-            F.array(*month_sums).alias("monthly_plays"),
+            F.array(*map(F.sum, months)).alias("monthly_plays"),
             F.sum("total_seconds").alias("total_seconds"),
             F.sum("distinct_songs").alias("distinct_songs"),
-            F.expr("min(top_song).id AS top_song_id"),
-            F.expr(f"{favourite('artist_id', 'artist_name')}.id AS top_artist_id"),
+            F.min("top_song")["id"].alias("top_song_id"),
+            _most_played("artist_id", "artist_name")["id"].alias("top_artist_id"),
             F.expr("count_if(artist_id IS NOT NULL AND NOT heard_before) AS new_artists"),
             F.max("last_played_at").alias("last_played_at"),
         )
     )
 
 
+def _song_years(played: DataFrame, year: int, months: Sequence[str]) -> DataFrame:
+    """Per user and song: the plays in the year and in each month, the last one, and whether any came earlier."""
+    return (
+        played.withColumn("played_at", F.when(in_year("event_at", year), F.col("event_at")))
+        .groupBy("user_id", "song_id")
+        .agg(
+            F.count("played_at").alias("plays"),
+            *(F.expr(f"count_if(month(played_at) = {number}) AS {month}") for number, month in enumerate(months, 1)),
+            F.max("played_at").alias("last_played_at"),
+            F.expr("any(played_at IS NULL) AS heard_before"),
+        )
+    )
+
+
+def _most_played(item: str, name: str) -> Column:
+    """The group's first item in chart order, as a struct that ends in its ``id`` and sorts in that order itself."""
+    place = f"struct(-plays, {name} IS NULL, {name}, {item} AS id)"
+    return F.expr(f"min(if(plays > 0 AND {item} IS NOT NULL, {place}, NULL))")
+
+
 def with_artist(played: DataFrame, catalog: DataFrame) -> DataFrame:
     """The rows whose song has a known artist, with its ``artist_id``."""
     return lookup(played, catalog.where("artist_id IS NOT NULL").select("song_id", "artist_id"), ["song_id"], "inner")

@@ -28,16 +28,35 @@ _MILESTONES = {
 
 
 def growth_by_channel(events: DataFrame) -> DataFrame:
-    """Acquisition, activation, retention, revenue and referral, per channel of each user's first event.
+    """Acquisition, activation, retention, revenue and referral, per channel of each user's first event."""
+    members = checkpoint(_milestones(events))
+    users = (
+        first_events(events, "channel")
+        .join(members, "user_id", "left")
+        .join(_money(events, members), "user_id", "left")
+        .fillna(0, ["cost", "amount"])
+    )
+    return users.groupBy(or_unknown("channel").alias("channel")).agg(
+        F.count("*").alias("visitors"),
+        F.count("signed_up_at").alias("signups"),
+        F.expr("count(signed_up_at) / count(*) AS signup_rate"),
+        F.expr("try_divide(sum(cost), count(signed_up_at)) AS acquisition_cost"),
+        *(F.expr(f"try_divide(count_if({rate}), count(signed_up_at)) AS {rate}") for rate in _MILESTONES),
+        F.expr("try_divide(sum(amount), count_if(paid_rate)) AS revenue_per_payer"),
+    )
 
-    Milestones are read off one row per user and day: 24 hours always hold the end of one day and the start of the
-    next, so if they hold any play, they hold a day's last or first.
+
+def _milestones(events: DataFrame) -> DataFrame:
+    """Each signed-up user's first sign-up and the milestones that they reached, read off one row per day.
+
+    24 hours always hold the end of one day and the start of the next, so if they hold any play, they hold a day's
+    last or first.
     """
 
     def moment(end: str, kind: str, name: str) -> Column:
         return F.expr(f"{end}(if(event_type = '{kind}', event_at, NULL)) AS {name}")
 
-    progress = checkpoint(
+    return (
         events.groupBy("user_id", F.to_date("event_at").alias("day"))
         .agg(
             moment("min", "sign_up", "signed_up_at"),
@@ -49,10 +68,13 @@ def growth_by_channel(events: DataFrame) -> DataFrame:
         .groupBy("user_id", "signed_up_at")
         .agg(*(F.expr(f"any({test}) AS {rate}") for rate, test in _MILESTONES.items()))
     )
-    # Only sums are harmed by re-sends, so only the few money events pay for removing them.
+
+
+def _money(events: DataFrame, members: DataFrame) -> DataFrame:
+    """What each user cost to acquire and paid after signing up. Only these sums need re-sent events removed."""
     money = once(events.where("event_type IN ('landing', 'purchase')"), "user_id", "event_type", "event_at", "props")
-    sums = (
-        lookup(money, progress.select("user_id", "signed_up_at"), ["user_id"])
+    return (
+        lookup(money, members.select("user_id", "signed_up_at"), ["user_id"])
         .withColumn("stated", parse_object("props", "cost: string, amount: string"))
         .withColumns({name: parse_decimal(f"stated.{name}") for name in ("cost", "amount")})
         .groupBy("user_id")
@@ -61,20 +83,6 @@ def growth_by_channel(events: DataFrame) -> DataFrame:
             F.expr("sum(if(event_type = 'purchase' AND event_at >= signed_up_at, amount, 0)) AS amount"),
         )
     )
-    users = (
-        first_events(events, "channel")
-        .join(progress, "user_id", "left")
-        .join(sums, "user_id", "left")
-        .fillna(0, ["cost", "amount"])
-    )
-    return users.groupBy(or_unknown("channel").alias("channel")).agg(
-        F.count("*").alias("visitors"),
-        F.count("signed_up_at").alias("signups"),
-        F.expr("count(signed_up_at) / count(*) AS signup_rate"),
-        F.expr("try_divide(sum(cost), count(signed_up_at)) AS acquisition_cost"),
-        *(F.expr(f"try_divide(count_if({rate}), count(signed_up_at)) AS {rate}") for rate in _MILESTONES),
-        F.expr("try_divide(sum(amount), count_if(paid_rate)) AS revenue_per_payer"),
-    )
 
 
 def click_through_rates(events: DataFrame, attributes: Sequence[str] = PLACEMENT_ATTRIBUTES) -> DataFrame:
