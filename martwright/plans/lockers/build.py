@@ -74,8 +74,8 @@ def build_warehouse(warehouse: Warehouse, source_dir: str, build_id: str | None
     """Publish every model, record the data tests and the load counts, and return the dashboard table."""
     models = PublishedModels(warehouse, source_dir, build_id)
     models.prepare("locations", "histories", "demand", "boundaries")
-    models.prepare("master", "panel", "overall_trend", "district_trends")
-    models.prepare("period_metrics", "dashboard")
+    models.prepare("master", "district_trends")
+    models.prepare("dashboard", "panel", "period_metrics", "overall_trend")
 
     suites = [*table_tests(models), source_count_tests(models)]
     loaded = {table.name: (getattr(models, model), table.key) for model, table in TABLES.items()}

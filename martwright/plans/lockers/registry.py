@@ -49,7 +49,8 @@ def registry_entries(fetches: DataFrame) -> DataFrame:
 
 def locations(entries: DataFrame) -> DataFrame:
     """One row per locker, keyed by name and position, with the source of its district and address."""
-    position = (F.format_string("%.7f", axis) for axis in ("latitude", "longitude"))
+    # Unlike Java's "%.7f", format_number rounds the exact binary value, so other tools can recompute the same id.
+    position = (F.format_number(axis, 7) for axis in ("latitude", "longitude"))
     keyed = entries.where("reject_reason IS NULL").select(
         surrogate_key("LKR_", "locker_name", *position).alias("locker_id"),
         "city",

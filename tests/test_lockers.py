@@ -1,5 +1,6 @@
 """The locker warehouse: matching, decision rules, side outputs, and restarting a stopped build."""
 
+import hashlib
 from datetime import date
 from itertools import product
 
@@ -55,6 +56,14 @@ def test_registry_patches_gaps_and_quarantines_the_rest(spark, tmp_path):
     assert reasons == [(3, "missing_district"), (4, "bad_latitude"), (5, "missing_name")]
 
 
+def test_locker_ids_can_be_recomputed_from_long_coordinates(spark, tmp_path):
+    places = [(f"37.{number:07}5", f"127.{number:07}5") for number in range(0, 9_999_999, 77_773)]
+    entries = [{"ANSIMINM": "홀", "ADDRDETAIL": "d", "ANSIMIADDR": "a", "WGSXPT": x, "WGSYPT": y} for x, y in places]
+    source = write_source(tmp_path, "web_fetches", [fetch(1, "locker_registry", {"lockerService": {"row": entries}})])
+    digests = (hashlib.sha256(f"홀|{float(x):.7f}|{float(y):.7f}".encode()).hexdigest() for x, y in places)
+    assert set(keyed(jobs.locker_registry_ingest(spark, source), "locker_id")) == {f"LKR_{d[:12]}" for d in digests}
+
+
 def test_sheet_jobs_report_what_they_settle(spark, tmp_path):
     def row(sheet: str, row_no: int, **cells: str) -> dict:
         return {"city": "c", "sheet": sheet, "row_no": row_no, "facility_name": "Hall"} | cells
