@@ -114,3 +114,24 @@ def test_a_late_event_joins_two_visits_across_partitions(spark, tmp_path, unit):
     stream.land(play(3, 30), play(2, 60))
     stream.run(unit)
     assert rows(activity.read_visits(spark, stream.output)) == [(1, start, start + timedelta(hours=1), 3, 3)]
+
+
+def test_a_running_query_with_rocksdb_state_picks_up_new_files(spark, tmp_path):
+    def event(event_id: int, user_id: int) -> dict:
+        return {"event_id": event_id, "user_id": user_id, "event_at": datetime(2024, 5, 1), "event_type": "search"}
+
+    stream = Stream(spark, tmp_path, activity.maintain_activity, "app_events")
+    stream.land(event(1, 1))
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    query = activity.maintain_activity(spark, Landing(str(stream.landing), interval="1 second"), stream.output)
+    try:
+        query.processAllAvailable()
+        # A running query must never see a file that is still being written, so it is moved into place.
+        write_source(tmp_path, "app_events", [event(1, 1), event(2, 1), event(3, 2)])
+        (tmp_path / "app_events.parquet").rename(stream.next_folder() / "part.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+        spark.conf.unset(provider)
+    assert rows(activity.read_activity(spark, stream.output)) == [(date(2024, 5, 1), "unknown", 3, 0, 2)]
