@@ -2,15 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.runtime import checkpoint, estimated_bytes, store
-
-ROWS_PER_SALT = 100_000
-
-# A key outside this many most frequent ones holds under 1/10,000 of the rows and needs no splitting.
-MAX_HOT_KEYS = 10_000
+from martwright.runtime import estimated_bytes, store
 
 
 def join_nullsafe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -29,43 +24,24 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Give each fact the columns of the one row of ``table`` with its keys. Null keys match each other.
 
-    The table is broadcast only if its size, estimated or else measured, is within the session's
-    ``spark.sql.autoBroadcastJoinThreshold``. Beyond that, hot keys are salted.
+    The facts are computed once, whatever the size of the table; see ``join_side``.
     """
-    if not keys:
-        return with_scalars(facts, table)
-    if not _fits_broadcast(table):
-        table = store(table)
-        if not _fits_broadcast(table):
-            return salted_join(facts, table, keys, how)
-    return join_nullsafe(facts, F.broadcast(table), keys, how)
+    return join_nullsafe(facts, join_side(table), keys, how) if keys else with_scalars(facts, table)
 
 
-def salted_join(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", rows_per_salt: int = ROWS_PER_SALT
-) -> DataFrame:
-    """A shuffled many-to-one join that splits each hot key's facts over as many tasks as their number calls for.
+def join_side(table: DataFrame) -> DataFrame:
+    """Prepare the "one" side of a many-to-one join.
 
-    Only the table rows of hot keys are copied. A fact's salt is a hash of its contents and its input partition, which
-    splits up even identical facts and gives the same answer when a task is retried.
+    It is broadcast only if its size, estimated or else measured, is within ``spark.sql.autoBroadcastJoinThreshold``.
+    Beyond that it is read back from storage. Both sides of the join are then plain shuffles, which is what adaptive
+    execution needs to split a hot key over many tasks; it cannot do so for a join that sits on an aggregate.
     """
-    hot = checkpoint(
-        facts.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where("_salts > 1")
-        .orderBy(F.desc("_salts"))
-        .limit(MAX_HOT_KEYS)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def with_salt(df: DataFrame, salt: Column) -> DataFrame:
-        return join_nullsafe(df, F.broadcast(hot), keys).withColumn("_salt", salt).drop("_salts")
-
-    scattered = with_salt(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts))
-    copied = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_nullsafe(scattered, copied, [*keys, "_salt"], how).drop("_salt")
+    if not fits_broadcast(table):
+        table = store(table)
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def _fits_broadcast(df: DataFrame) -> bool:
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the frame's estimated size is within the session's limit for broadcasts."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(df) <= threshold

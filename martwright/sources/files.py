@@ -18,3 +18,14 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it exists."""
     file_system, location = _locate(spark, path)
     file_system.createNewFile(location)
+
+
+def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files that Spark has just written to ``folder`` the extension ``new`` in place of ``old``."""
+    file_system, location = _locate(spark, folder)
+    for status in file_system.listStatus(location):
+        name = status.getPath().getName()
+        if name.startswith("part-") and name.endswith(old):
+            renamed = spark._jvm.org.apache.hadoop.fs.Path(location, name.removesuffix(old) + new)
+            if not file_system.rename(status.getPath(), renamed):
+                raise OSError(f"could not rename {name} in {folder}")

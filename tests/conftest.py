@@ -11,6 +11,7 @@ import pytest
 
 from martwright.runtime import session_builder
 from martwright.sources.tables import SCHEMAS
+from tests.support import configured
 
 NEVER_NULL = {
     "web_fetches": {"fetch_id", "feed", "subject", "page_key", "url", "fetched_at"},
@@ -33,11 +34,12 @@ REPEATABLE = {"app_events": "event_id", "shop_orders": "order_id", "trial_record
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         session_builder("tests")
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.ui.showConsoleProgress", "false")
@@ -53,11 +55,8 @@ def spark():
 def as_if_large(spark):
     """Make small inputs take the paths of large ones: several slices and no broadcast."""
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with configured(spark, settings):
+        yield
 
 
 @pytest.fixture(scope="session")

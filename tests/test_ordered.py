@@ -8,11 +8,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from martwright.operators.cleaning import flag_outliers
-from martwright.operators.joins import join_nullsafe, lookup, salted_join
+from martwright.operators.joins import join_nullsafe, lookup
 from martwright.operators.ordered import forward_fill, number_rows, running_totals
 from martwright.operators.quantiles import Distribution, approximate_quantiles
 from martwright.operators.reshape import densify, small_table
-from tests.support import keyed, rows
+from tests.support import configured, keyed, rows
 
 
 @pytest.fixture(scope="module")
@@ -87,12 +87,31 @@ def test_forward_fill_crosses_blocks_but_not_groups(spark, cells):
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
-def test_salting_changes_no_row(spark, frame, as_if_large, how):
+def test_a_shuffled_lookup_changes_no_row(spark, frame, as_if_large, how):
     names = small_table(spark, [("hot", 1), ("a", 2), (None, 3), ("unused", 4)], "g string, code int")
-    expected = rows(join_nullsafe(frame, names, ["g"], how))
-    salted = salted_join(frame, names, ["g"], how, rows_per_salt=20)
-    assert rows(salted) == rows(lookup(frame, names, ["g"], how)) == expected
-    assert len({task for task, group in salted.select(F.spark_partition_id(), "g").collect() if group == "hot"}) > 4
+    assert rows(lookup(frame, names, ["g"], how)) == rows(join_nullsafe(frame, names, ["g"], how))
+
+
+def test_a_shuffled_lookup_computes_its_facts_once_and_splits_a_hot_key(spark, as_if_large):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    facts = spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, 0, id) AS g")
+    totals = spark.range(60_000).groupBy(F.col("id").alias("g")).count()
+    small_partitions = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with configured(spark, small_partitions):
+        joined = lookup(facts.mapInArrow(counted, facts.schema), totals, ["g"])
+        placed = joined.select("id", "g", "count", F.spark_partition_id().alias("task")).toPandas()
+    assert len(placed) == computed.value == 60_000
+    assert placed[placed.g == 0].task.nunique() > 1
 
 
 def test_densify_adds_the_missing_cells(spark):
