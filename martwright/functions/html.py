@@ -1,96 +1,152 @@
-"""Field extraction from landed HTML with regular expressions that run in the JVM.
-
-This is not a DOM. A ``Selector`` finds elements by tag and class and follows nested elements of the same tag to the
-matching end tag. Apply ``visible`` to a page first, so that look-alike markup in scripts and comments is not found.
-"""
+"""Field extraction from landed HTML. A page is parsed once, with a stack of open tags that may be of any depth."""
 
+import re
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from html.parser import HTMLParser
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, StructType
 
 from martwright.functions import ColumnOrName
-from martwright.functions.text import matches_of, squish
-
-_NAME_END = r"(?=[\s/>])"
-_ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
-_ANY_TAG = rf"</?[A-Za-z!]{_ATTRIBUTES}>"
-_HIDDEN = rf"(?is)<!--.*?(?:-->|\z)|<(script|style){_NAME_END}.*?(?:</\1\s*>|\z)"
-
-# The start of a numeric entity too large to be a character, which would make the decoder give up on the whole text.
-_BEYOND_UNICODE = "&(?=#(?:0*[1-9][0-9]{6}|[xX]0*[1-9a-fA-F][0-9a-fA-F]{5}))"
-
-# How deep an element may nest elements of its own tag before its end is taken to be the next such start tag.
-_SAME_TAG_DEPTH = 16
+from martwright.functions.text import WHITE_SPACE
 
+# Elements that have no end tag, those whose content is not shown, and those that hold list items.
+_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+_HIDDEN = {"script", "style"}
+_LISTS = {"ul", "ol", "menu"}
 
-def _content_pattern() -> str:
-    """The inside of an element whose tag name was captured as group 1."""
-    plain = rf"[^<]++|<(?!/?\1{_NAME_END})"
-    content = f"(?:{plain})*+"
-    for _ in range(_SAME_TAG_DEPTH):
-        # A new p, li or a ends an open one, because their end tags are often left out.
-        content = rf"(?:{plain}|<(?!(?:p|li|a){_NAME_END})\1{_ATTRIBUTES}>{content}</\1\s*>)*+"
-    return content
+# A number far beyond Unicode stands for U+FFFD, but may be too long for Python to convert.
+_HUGE_ENTITY = re.compile("&#[0-9]{100,};?")
+_SPACES = re.compile(f"[{WHITE_SPACE}]+")
 
 
-@dataclass(frozen=True)
-class Selector:
-    """Elements with a tag name, a class or both."""
+@dataclass(eq=False)
+class Element:
+    """An element of a page. Its descendants and its text are ranges of the page's flat lists, so nothing recurses."""
 
-    tag: str = "[a-z][a-z0-9]*+"
-    css_class: str | None = None
+    page: "_Page"
+    tag: str
+    attributes: dict[str, str | None]
+    parent: "Element | None"
+    first_child: int
+    first_piece: int
+    end_child: int | None = None
+    end_piece: int | None = None
 
-    @property
-    def pattern(self) -> str:
-        """Matches one whole element; group 2 is its content."""
-        has_class = ""
-        if self.css_class:
-            has_class = rf"""(?=[^>]*?\sclass\s*=\s*(?:["'](?:[^"']*\s)?)?(?-i:{self.css_class})[\s"'>])"""
-        return rf"(?i)<({self.tag}){_NAME_END}{has_class}{_ATTRIBUTES}>({_content_pattern()})(?:</\1\s*>)?"
+    def find_all(self, tag: str | None = None, css_class: str | None = None) -> Iterator["Element"]:
+        """The descendants with a tag name, a class or both, in page order."""
+        for element in self.page.elements[self.first_child : self.end_child]:
+            if tag in (None, element.tag) and (not css_class or css_class in element.attribute("class").split()):
+                yield element
 
-    def all(self, html: ColumnOrName) -> Column:
-        """The markup of every outermost match, in page order."""
-        return matches_of(html, self.pattern)
+    def ancestors(self, tag: str) -> Iterator["Element"]:
+        """The enclosing elements with a tag name, nearest first."""
+        element = self
+        while element := element.parent:
+            if element.tag == tag:
+                yield element
 
-    def first(self, html: ColumnOrName) -> Column:
-        """The markup of the first match, or null."""
-        return F.regexp_substr(html, F.lit(self.pattern))
+    def attribute(self, name: str) -> str:
+        """The decoded value of an attribute; empty if absent."""
+        return self.attributes.get(name) or ""
 
-    def text(self, html: ColumnOrName) -> Column:
-        """The readable text of the first match, or null."""
-        return text_of(F.regexp_extract(html, self.pattern, 2))
+    def text(self, without: "Element | None" = None) -> str | None:
+        """Readable text, less that of one descendant: tags are spaces and white space is collapsed; None if empty."""
+        pieces = self.page.pieces[self.first_piece : self.end_piece]
+        if without:
+            end = without.end_piece and without.end_piece - self.first_piece
+            del pieces[without.first_piece - self.first_piece : end]
+        return _SPACES.sub(" ", "".join(pieces)).strip(" ") or None
 
-    def without_first(self, html: ColumnOrName) -> Column:
-        """The markup with the first match replaced by a space."""
-        return F.regexp_replace(html, f"(?s){self.pattern}(.*)", " $3")
+    def text_of(self, tag: str | None = None, css_class: str | None = None) -> str | None:
+        """The text of the first such descendant, if there is one."""
+        return next((element.text() for element in self.find_all(tag, css_class)), None)
 
 
-def visible(html: ColumnOrName) -> Column:
-    """The page without its comments, scripts and styles."""
-    return F.regexp_replace(html, _HIDDEN, "")
+def parse_page(markup: str) -> Element:
+    """The root of a page. Entities are decoded as in HTML5, and comments, scripts and styles are left out."""
+    page = _Page()
+    page.feed(_HUGE_ENTITY.sub("\N{REPLACEMENT CHARACTER}", markup))
+    page.close()
+    return page.root
 
 
-def decode_entities(text: ColumnOrName) -> Column:
-    """Decode numeric and HTML 4 named entities, and ``&apos;``, with a decoder that ships in Spark; null is empty."""
-    prepared = F.replace(F.coalesce(text, F.lit("")), F.lit("&apos;"), F.lit("'"))
-    decoder = F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4")
-    return F.reflect(*decoder, F.regexp_replace(prepared, _BEYOND_UNICODE, "&amp;"))
+def page_records(markup: ColumnOrName, extract: Callable[[Element], Iterable[tuple]], schema: str) -> Column:
+    """An array of the records, with the fields of ``schema``, that ``extract`` finds on each page."""
+    records = ArrayType(StructType.fromDDL(schema))
+    arrow_type = to_arrow_type(records)
 
+    @F.arrow_udf(records)
+    def extracted(pages: pa.Array) -> pa.Array:
+        return pa.array([list(extract(parse_page(page.as_py() or ""))) for page in pages], arrow_type)
 
-def text_of(html: ColumnOrName) -> Column:
-    """Readable text: tags become spaces, entities are decoded and white space is collapsed; null if empty."""
-    return F.regexp_substr(squish(decode_entities(F.regexp_replace(html, _ANY_TAG, " "))), F.lit("(?s).+"))
-
-
-def attribute(element: ColumnOrName, name: str) -> Column:
-    """The decoded value of an attribute of the element's start tag, quoted or not; empty if absent."""
-    before = rf"""(?:[^>"'\s]++|"[^"]*+"|'[^']*+'|\s(?!{name}\s*=))*+"""
-    value = r"""["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
-    return decode_entities(F.regexp_extract(element, rf"(?i)^<{before}\s{name}\s*=\s*{value}", 1))
+    return extracted(markup)
 
 
 def absolute_url(href: ColumnOrName, page_url: ColumnOrName) -> Column:
     """A link as it is if it starts with http, else behind the scheme and host of the page."""
     origin = F.regexp_extract(page_url, "^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*", 0)
     return F.concat(F.when(F.startswith(href, F.lit("http")), "").otherwise(origin), href)
+
+
+class _Page(HTMLParser):
+    def __init__(self):
+        super().__init__()
+        self.elements: list[Element] = []
+        self.pieces: list[str] = []
+        self.root = self._current = Element(self, "", {}, None, 0, 0)
+        self._open_tags, self._open_lists, self._is_hidden = Counter(), [], False
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._is_hidden = tag in _HIDDEN
+        if self._is_hidden:
+            return
+        if self._ends_its_sibling(tag):
+            self.handle_endtag(tag)
+        self.pieces.append(" ")
+        element = Element(self, tag, dict(reversed(attrs)), self._current, len(self.elements) + 1, len(self.pieces))
+        self.elements.append(element)
+        self._current = element
+        self._open_tags[tag] += 1
+        if tag == "li" or tag in _LISTS:
+            self._open_lists.append(tag)
+        if tag in _VOID:
+            self.handle_endtag(tag)
+
+    def handle_endtag(self, tag: str) -> None:
+        """Close the nearest open element with this tag and all inside it; without one, the tag is only a space."""
+        if tag in _HIDDEN:
+            self._is_hidden = False
+            return
+        still_open = self._open_tags[tag] - 1
+        while self._open_tags[tag] > max(still_open, 0):
+            closed, self._current = self._current, self._current.parent
+            closed.end_child, closed.end_piece = len(self.elements), len(self.pieces)
+            self._open_tags[closed.tag] -= 1
+            if closed.tag == "li" or closed.tag in _LISTS:
+                self._open_lists.pop()
+        self.pieces.append(" ")
+
+    def handle_data(self, data: str) -> None:
+        if not self._is_hidden:
+            self.pieces.append(data)
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """As in a browser, a comment that is never closed runs to the end of the page."""
+        end = super().parse_comment(i, report)
+        return len(self.rawdata) if end < 0 else end
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """As in a browser, ``<![...>`` is a comment; the standard parser raises on kinds that it does not know."""
+        return self.parse_bogus_comment(i, report)
+
+    def _ends_its_sibling(self, tag: str) -> bool:
+        """End tags are often left out before the next item of the same list, the next paragraph or the next link."""
+        if tag == "li":
+            return self._open_lists[-1:] == ["li"]
+        return tag == "a" or tag == "p" == self._current.tag

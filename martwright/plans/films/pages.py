@@ -1,10 +1,12 @@
 """What the review site's listing and detail pages say."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import parse_date
-from martwright.functions.html import Selector, absolute_url, attribute, text_of, visible
+from martwright.functions.html import Element, absolute_url, page_records
 from martwright.functions.numbers import parse_decimal, parse_whole
 from martwright.functions.text import distinct_items, first_match_of
 from martwright.operators.joins import lookup
@@ -21,34 +23,24 @@ TOTAL_AUDIENCE_LABEL = "누적"
 OPEN_DATE_LABEL = "개봉일"
 PEOPLE = "명"
 
-_ANCHOR = Selector("a")
-_SCORE = Selector(css_class="num")
 _MOVIE_ID = "movie_id=([0-9]*)"
 
 
 def current_pages(fetches: DataFrame, *feeds: str) -> DataFrame:
-    """The visible markup of each request's current ``page``."""
-    landed = current_fetches(fetches, *feeds).select(*REQUEST, "fetch_id", "url", "body")
-    return spread_if_small(landed, "fetch_id").withColumn("page", visible("body")).drop("body")
+    """The ``body`` of each request's current page."""
+    return spread_if_small(current_fetches(fetches, *feeds).select(*REQUEST, "fetch_id", "url", "body"), "fetch_id")
 
 
 def listing_cards(listings: DataFrame, site: str = SITE) -> DataFrame:
     """One row per ranked film card of the listing pages."""
-    cards = listings.select(
+    fields = "card_no int, rank string, title string, score string, figures array<string>, link string"
+    return listings.select("subject", "page_key", F.inline(page_records("body", _cards, fields))).select(
         F.col("subject").alias("market"),
         "page_key",
-        F.posexplode(Selector("div", "list_with_upthumb_item").all("page")).alias("position", "card"),
-    )
-    figures = F.transform(Selector("p").all(Selector(css_class="etc_info").first("card")), lambda item: text_of(item))
-    links = F.transform(_ANCHOR.all("card"), lambda anchor: attribute(anchor, "href"))
-    link = F.get(F.filter(links, lambda href: href.contains("movie_id=")), 0)
-    return cards.withColumns({"figures": figures, "link": link}).select(
-        "market",
-        "page_key",
-        F.expr("position + 1 AS card_no"),
-        parse_whole(Selector(css_class="rank").text("card")).try_cast("int").alias("chart_rank"),
-        Selector(css_class="title").text("card").alias("title"),
-        parse_decimal(_SCORE.text("card")).alias("site_score"),
+        "card_no",
+        parse_whole("rank").try_cast("int").alias("chart_rank"),
+        "title",
+        parse_decimal("score").alias("site_score"),
         _head_count(_figure(f"(?!{TOTAL_AUDIENCE_LABEL}|{OPEN_DATE_LABEL})")).alias("daily_audience"),
         _head_count(_figure(TOTAL_AUDIENCE_LABEL)).alias("total_audience"),
         parse_date(_figure(OPEN_DATE_LABEL)).alias("open_date"),
@@ -57,6 +49,15 @@ def listing_cards(listings: DataFrame, site: str = SITE) -> DataFrame:
     )
 
 
+def _cards(page: Element) -> Iterator[tuple]:
+    for number, card in enumerate(page.find_all("div", "list_with_upthumb_item"), 1):
+        box = next(card.find_all(css_class="etc_info"), None)
+        figures = [paragraph.text() for paragraph in box.find_all("p")] if box else []
+        links = (anchor.attribute("href") for anchor in card.find_all("a"))
+        texts = (card.text_of(css_class=name) for name in ("rank", "title", "num"))
+        yield number, *texts, figures, next((link for link in links if "movie_id=" in link), None)
+
+
 def _figure(label: str) -> Column:
     """The first of a card's figures that starts with the ``label`` pattern, without it."""
     prefix = f"^{label}[ :]*"
@@ -69,18 +70,19 @@ def _head_count(figure: Column) -> Column:
 
 def film_facts(details: DataFrame) -> DataFrame:
     """One row per ``movie_id`` with a labelled fact: the text of the first list item that carries each label."""
-    heading = Selector("p", "title")
-    facts = (
-        details.select(F.col("subject").alias("movie_id"), F.posexplode(Selector("li").all("page")).alias("at", "item"))
-        .withColumn("label", heading.text("item"))
-        .where(F.col("label").isin(*FACT_LABELS.values()))
-        .withColumn("fact", text_of(heading.without_first("item")))
-    )
+    found = page_records("body", _facts, "at int, label string, fact string")
+    facts = details.select(F.col("subject").alias("movie_id"), F.inline(found))
     return facts.groupBy("movie_id").agg(
         *(F.expr(f"min_by(fact, if(label = '{label}', at, NULL)) AS {name}") for name, label in FACT_LABELS.items())
     )
 
 
+def _facts(page: Element) -> Iterator[tuple]:
+    for at, heading in enumerate(page.find_all("p", "title")):
+        if heading.text() in FACT_LABELS.values() and (item := next(heading.ancestors("li"), None)):
+            yield at, heading.text(), item.text(without=heading)
+
+
 def catalog(fetches: DataFrame) -> DataFrame:
     """The listing cards with the facts of their films' detail pages."""
     cards = listing_cards(current_pages(fetches, "film_listing"))
@@ -102,27 +104,22 @@ def genre_counts(films: DataFrame) -> DataFrame:
 
 def reviews(fetches: DataFrame) -> DataFrame:
     """One row per critic's byline on the detail pages, with the review text of the list item that holds it."""
-    # Cutting the page at every list-item boundary means that a missing field cannot be found in a neighbour.
-    blocks = F.split("page", r"(?i)(?=<li[\s>])|</li\s*>")
-
-    def entries(block: Column) -> Column:
-        body = F.when(block.rlike(r"(?i)^<li[\s>]"), Selector(css_class="review").first(block))
-        bylines = Selector("div", "reviewer").all(block)
-        return F.transform(bylines, lambda byline: F.struct(byline.alias("byline"), body.alias("body")))
-
-    return (
-        current_pages(fetches, "film_detail")
-        .withColumn("title", Selector("h1").text("page"))
-        .select("subject", "title", F.posexplode(F.flatten(F.transform(blocks, entries))).alias("position", "entry"))
-        .select(
-            F.col("subject").alias("movie_id"),
-            F.expr("position + 1 AS review_no"),
-            "title",
-            Selector(css_class="name").text("entry.byline").alias("critic"),
-            parse_decimal(_SCORE.text("entry.byline")).alias("critic_score"),
-            text_of("entry.body").alias("review"),
-        )
-    )
+    fields = "review_no int, title string, critic string, critic_score string, review string"
+    found = page_records("body", _reviews, fields)
+    listed = current_pages(fetches, "film_detail").select(F.col("subject").alias("movie_id"), F.inline(found))
+    return listed.withColumn("critic_score", parse_decimal("critic_score"))
+
+
+def _reviews(page: Element) -> Iterator[tuple]:
+    """A text belongs to the nearest list item that has a byline, so a reply never stands in for a missing review."""
+    items = {byline: next(byline.ancestors("li"), None) for byline in page.find_all("div", "reviewer")}
+    title, signed, texts = page.text_of("h1"), set(items.values()), {}
+    for body in page.find_all(css_class="review"):
+        if owner := next((item for item in body.ancestors("li") if item in signed), None):
+            texts.setdefault(owner, body)
+    for number, (byline, item) in enumerate(items.items(), 1):
+        review = texts[item].text() if item in texts else None
+        yield number, title, byline.text_of(css_class="name"), byline.text_of(css_class="num"), review
 
 
 def score_gaps(cards: DataFrame, critics: DataFrame) -> DataFrame:
@@ -139,20 +136,17 @@ def score_gaps(cards: DataFrame, critics: DataFrame) -> DataFrame:
 
 def film_links(fetches: DataFrame) -> DataFrame:
     """Every link to a film page, in page order, and whether that page has been fetched."""
-    anchors = F.transform(
-        _ANCHOR.all("page"), lambda anchor: F.struct(anchor.alias("markup"), attribute(anchor, "href").alias("href"))
-    )
-    to_films = F.filter(anchors, lambda anchor: anchor["href"].contains(FILM_LINK))
+    found = page_records("body", _film_anchors, "link_no int, anchor_text string, href string")
     links = (
         current_pages(fetches, "film_listing", "film_detail")
-        .select("fetch_id", "url", F.posexplode(to_films).alias("position", "anchor"))
-        .select(
-            "fetch_id",
-            F.expr("position + 1 AS link_no"),
-            text_of("anchor.markup").alias("anchor_text"),
-            first_match_of("anchor.href", _MOVIE_ID).alias("movie_id"),
-            absolute_url("anchor.href", "url").alias("absolute_url"),
-        )
+        .select("fetch_id", "url", F.inline(found))
+        .withColumns({"movie_id": first_match_of("href", _MOVIE_ID), "absolute_url": absolute_url("href", "url")})
+        .drop("url", "href")
     )
     fetched = current_fetches(fetches, "film_detail").selectExpr("subject AS movie_id", "true AS is_fetched").distinct()
     return lookup(links, fetched, ["movie_id"]).fillna({"is_fetched": False})
+
+
+def _film_anchors(page: Element) -> Iterator[tuple]:
+    anchors = (anchor for anchor in page.find_all("a") if FILM_LINK in anchor.attribute("href"))
+    return ((number, anchor.text(), anchor.attribute("href")) for number, anchor in enumerate(anchors, 1))

@@ -171,6 +171,25 @@ def test_a_missing_field_is_never_taken_from_a_neighbour(spark, tmp_path):
     ]
 
 
+def test_nested_markup_cuts_no_text(spark, tmp_path):
+    # Awkward markup, made up for this test.
+    byline, tags = '<div class="reviewer"><b class="name">Kim</b></div>', "<ul><li>acting</li><li>music</ul>"
+    bodies = {
+        f'<div class="review">good {tags} overall</div>': "good acting music overall",
+        f'{tags}<p class="review">after the tags</p>': "after the tags",
+        f'<div class="review">start{"<div>" * 100}&starf;{"</div>" * 100}end</div>': "start ★ end",
+        f'<ol><li>{byline}<p class="review">a reply</p></li></ol>': None,
+    }
+    detail = f'<ul><li><p class="title">{FACT_LABELS["genre"]}</p><ul><li>Drama,</li><li>War</li></ul></li></ul>'
+    detail += "<ul>" + "".join(f"<li>{byline}{body}</li>" for body in bodies) + "</ul>"
+    card = '<div class="list_with_upthumb_item"><a href="/movie/info/?movie_id=7">x</a></div>'
+    fetches = [fetch(1, "film_detail", detail, "7"), fetch(2, "film_listing", card)]
+    source = write_source(tmp_path, "web_fetches", fetches)
+    found = rows(jobs.film_reviews_extract(spark, source), "review_no", "review")
+    assert found == list(enumerate([*bodies.values(), "a reply"], 1))
+    assert rows(jobs.film_catalog_extract(spark, source), "genre") == [("Drama, War",)]
+
+
 def test_links(spark, tmp_path):
     page = """<a href="/">home</a><!-- <a href="/movie/info/?movie_id=1">no</a> -->
         <a title="href=x" href='/movie/info/?movie_id=7&amp;tab=2'> See <b>it</b></a>
