@@ -11,13 +11,19 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 def parse_object(text: ColumnOrName, fields: str) -> Column:
     """A JSON object as a struct of ``fields``, such as ``'a: string'``; null unless the whole text is valid.
 
-    On its own ``from_json`` keeps the fields that precede a cut and ignores whatever trails the object. Nesting the
-    text in an outer object turns trailing matter into a syntax error, and the corrupt-record field exposes both.
+    On its own ``from_json`` keeps the fields that precede a cut and ignores whatever trails the object. So the text is
+    put in a list with a seal after it, and must leave the seal in second place. The seal is a hash of the text, which
+    the text cannot supply itself.
     """
-    nested = F.concat(F.lit('{"value":'), text, F.lit(',"end":true}'))
-    parsed = F.from_json(nested, f"value struct<{fields}>, end boolean, corrupt string", _STRICT)
+    seal = F.xxhash64(text)
+    listed = F.concat(F.lit('{"values":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
+    parsed = F.from_json(listed, f"values array<struct<{fields}, _seal: bigint>>, corrupt string", _STRICT)
+
+    def is_sealed(result: Column) -> Column:
+        return result["corrupt"].isNull() & (F.get(result["values"], 1)["_seal"] == seal)
+
     # Filtering a one-element array names the parse result, so that the text is parsed only once.
-    return F.get(F.filter(F.array(parsed), lambda result: result["end"] & result["corrupt"].isNull()), 0)["value"]
+    return F.get(F.filter(F.array(parsed), is_sealed), 0)["values"][0]
 
 
 def json_field(text: ColumnOrName, name: str) -> Column:

@@ -84,9 +84,15 @@ def test_rules_and_bands(check):
 
 def test_json_must_be_valid_to_the_end(check):
     broken = dict.fromkeys(['{"a":"1","b', '{"a":"1"', '{"a":"1"} junk', '{"a":"1"}}', "{'a':'1'}", "[1]", "", None])
+    endings = [',"error":"x"', ",{}", ",", '],"x":[1', ',{"_seal":0}]}', ',"end":true}']
+    broken |= dict.fromkeys('{"a":"1"}' + ending for ending in endings)
     check(lambda x: json.json_field(x, "a"), {'{"b":[1],"a":3}': "3", '{"a":null}': None, "{}": None} | broken)
 
 
+def box_text(column: str):
+    return html.page_records(column, lambda page: [(page.text_of(css_class="box"),)], "text string")[0]["text"]
+
+
 def test_selectors_follow_nesting_and_whole_class_names(check):
     cases = {
         '<div class="x box"><div>a</div>b</div><div>c</div>': "a b",
@@ -94,15 +100,20 @@ def test_selectors_follow_nesting_and_whole_class_names(check):
         "<p class='box'>open<p>next": "open",
         '<i class="boxer">no</i><i data-class="box">no</i>': None,
         '<b class="box" title="1 > 0">1 &lt;b&gt; &amp;amp;&nbsp;&#8230;<br>2 < 3</b>': "1 <b> &amp; … 2 < 3",
-        '<b class="box">&#99999999; &amp; &apos;</b>': "&#99999999; & '",
+        '<b class="box">&#99999999; &amp; &apos;</b>': "\N{REPLACEMENT CHARACTER} & '",
+        '<b class="box">&starf;&excl;&AMP;&#150;</b>': "★!&–",
+        '<div class="box">start' + "<div>" * 5000 + "deep" + "</div>" * 5000 + "end</div>no": "start deep end",
+        '<div class="box">a</span>b<![odd]>c<br/>d<hr></hr>e</div>no': "a bc d e",
+        '<b class="box">a<!-- <i>never closed</i>': "a",
+        None: None,
         '<!-- <b class="box">no</b> --><script>"<b class=box>no</b>"</script><b class="box"> </b>': None,
     }
-    check(lambda x: html.Selector(css_class="box").text(html.visible(x)), cases)
+    check(box_text, cases)
 
 
 def test_selectors_read_very_long_elements(check):
     page = '<div class="box">' + "<div><b>w</b></div>" * 30_000 + "</div>"
-    check(lambda x: F.length(html.Selector("div", "box").text(x)), {page: 59_999})
+    check(lambda x: F.length(box_text(x)), {page: 59_999})
 
 
 def test_post_cleaning(check):
