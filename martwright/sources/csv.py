@@ -5,22 +5,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
 from martwright.operators.checks import require_columns
+from martwright.sources.csv_records import opens_cell
+from martwright.sources.encoded_csv import read_encoded_csv
 
 # RFC 4180: a quote inside a cell is doubled, and spaces belong to the cell.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# 1 for a line of text that opens or closes a cell which spans lines, else 0.
-ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
 
-
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str, multi_line: bool | None = None) -> DataFrame:
     """The declared columns of UTF-8 files, found by header name; a missing column or an unreadable cell is an error.
 
-    Spark cannot split a file between tasks in multi-line mode, so that is used only if some cell holds a line break.
+    Spark's own multi-line mode cannot split a file between tasks, so input in which a cell holds a line break is cut
+    into records by ``read_encoded_csv`` instead. Say whether it does in ``multi_line`` to save the scan that finds out.
     """
-    declared = StructType.fromDDL(schema)
-    multi_line = not spark.read.text(path).where(f"{ODD_QUOTES} = 1").isEmpty()
-    options = DIALECT | {"multiLine": multi_line, "mode": "FAILFAST", "enforceSchema": False}
+    if multi_line is None:
+        multi_line = not spark.read.text(path).where(opens_cell(F.col("value"))).isEmpty()
+    if multi_line:
+        return read_encoded_csv(spark, path, schema, ["utf-8"]).drop("encoding")
+    declared, options = StructType.fromDDL(schema), DIALECT | {"mode": "FAILFAST", "enforceSchema": False}
     header = spark.read.options(**options).csv(path).columns
     names = [name.strip() for name in header]
     require_columns(names, declared.names, path)

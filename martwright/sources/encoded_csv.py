@@ -1,22 +1,23 @@
 """Reading a folder of CSV files whose encodings are mixed and not declared.
 
-No task ever holds a whole file. In all supported encodings the bytes of line ends and quotes never occur inside
-another character, so Spark can split the files into records first and decode them afterwards.
+No task ever holds a whole file. In all supported encodings the bytes of a line end never occur inside another
+character, so Spark can split the files into lines first and decode them afterwards.
 """
 
-import csv
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martwright.functions.text import strip
 from martwright.operators.checks import DataError
 from martwright.operators.joins import lookup
-from martwright.operators.ordered import running_totals
-from martwright.runtime import checkpoint, store
-from martwright.sources.csv import ODD_QUOTES
+from martwright.operators.ordered import first_per_key
+from martwright.operators.reshape import union_all
+from martwright.runtime import store
+from martwright.sources.csv_records import join_lines, read_lines
 
 ENCODINGS = ("utf-8", "cp949", "euc-kr")
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -26,95 +27,59 @@ def read_encoded_csv(spark: SparkSession, path: str, schema: str, encodings: Seq
     """The declared columns of every file, with the ``encoding`` that was the first to decode all of that file.
 
     Each file's header may order and pad its names in its own way. Cells come back unchanged, except that empty ones
-    are null. A file that no encoding decodes, or that lacks a declared column, stops the read.
+    are null. A file that no encoding decodes, that lacks a declared column or that leaves a quoted cell open stops the
+    read. UTF-8 is tested and read in the JVM; only the other files go through Python.
     """
     declared = StructType.fromDDL(schema)
-    # Stored, so that both passes below agree on each line's place.
-    lines = store(
-        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path AS file",
-            "(_metadata.file_block_start AS block, monotonically_increasing_id() AS line_id) AS place",
-            "binary(value) AS line",
-            f"{ODD_QUOTES} AS odd_quotes",
-        )
-    )
-    files = checkpoint(_inspect_files(lines, declared.names, encodings))
-    summary = files.selectExpr(
-        "min(if(encoding IS NULL, file, NULL)) AS undecodable",
-        "min(if(array_contains(positions, -1), file, NULL)) AS incomplete",
-        "coalesce(max(width), 1) AS width",
-        "any(has_line_breaks) AS has_line_breaks",
-    ).first()
-    if summary.undecodable:
-        raise DataError(f"{summary.undecodable} is not in any of the encodings {', '.join(encodings)}")
-    if summary.incomplete:
-        raise DataError(f"{summary.incomplete} lacks one of the required columns {', '.join(declared.names)}")
-
-    @F.pandas_udf("string")
-    def decode(records: pd.Series, codecs: pd.Series) -> pd.Series:
-        return records.combine(codecs, lambda record, codec: record.decode(codec).removesuffix("\r"))
-
-    slots = [f"c{index}" for index in range(summary.width)]
-    cells = F.from_csv(decode("line", "encoding"), ", ".join(f"{slot} string" for slot in slots), {"escape": '"'})
-    picked = f"array({', '.join(f'cells.{slot}' for slot in slots)})"
-    columns = (
-        F.expr(f"nullif({picked}[positions[{index}]], '')").cast(field.dataType).alias(field.name)
-        for index, field in enumerate(declared)
-    )
-    return (
-        lookup(_rejoin_records(lines) if summary.has_line_breaks else lines, files, ["file"])
-        .where("place != header_place AND line NOT IN (X'', X'0D')")
-        .withColumn("cells", cells)
-        .select(*columns, "encoding")
-    )
-
+    records = join_lines(union_all(_decoded_files(read_lines(spark, path), encodings)))
+    records = records.withColumn("text", F.regexp_replace("text", r"\r\z", "")).where("text != ''")
+    headers = store(first_per_key(records, ["file"], ["place"]))
+    width = headers.agg(F.max(F.size(F.split("text", ",")))).first()[0] or 1
 
-def _inspect_files(lines: DataFrame, required: Sequence[str], encodings: Sequence[str]) -> DataFrame:
-    """Per file: its encoding, its header's width, where the required columns are, and whether cells span lines."""
-
-    @F.pandas_udf("int")
-    def fitting_encodings(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda line: sum(_decodes(line, name) << bit for bit, name in enumerate(encodings)))
-
-    def layout(fitting: int, header: bytes) -> tuple:
-        encoding = next((name for bit, name in enumerate(encodings) if fitting >> bit & 1), None)
-        text = header.decode(encoding).removeprefix(BYTE_ORDER_MARK) if encoding else ""
-        names = [name.strip() for name in next(csv.reader([text], skipinitialspace=True))]
-        return encoding, len(names), [names.index(name) if name in names else -1 for name in required]
-
-    @F.pandas_udf("encoding string, width int, positions array<int>")
-    def layouts(fitting: pd.Series, headers: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(layout, fitting, headers))
-
-    return (
-        lines.withColumn("fitting", fitting_encodings("line"))
-        .groupBy("file")
-        .agg(
-            F.bit_and("fitting").alias("fitting"),
-            F.min_by("line", "place").alias("header"),
-            F.min("place").alias("header_place"),
-            F.expr("any(odd_quotes = 1) AS has_line_breaks"),
-        )
-        .select("file", "header_place", "has_line_breaks", F.inline(F.array(layouts("fitting", "header"))))
-    )
-
-
-def _decodes(line: bytes, encoding: str) -> bool:
-    try:
-        line.decode(encoding)
-    except UnicodeDecodeError:
-        return False
-    return True
+    names = _cells(F.ltrim("text", F.lit(BYTE_ORDER_MARK)), width, ignoreLeadingWhiteSpace="true")
+    positions = F.array(*(F.array_position(F.transform("names", strip), name) - 1 for name in declared.names))
+    layouts = headers.withColumn("names", names).select("file", F.col("place").alias("header"), positions.alias("at"))
+    if incomplete := layouts.where("array_contains(at, -1)").first():
+        raise DataError(f"{incomplete.file} lacks one of the required columns {', '.join(declared.names)}")
 
-
-def _rejoin_records(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record that spans several: from one with an odd number of quotes to the next such."""
-    counted = running_totals(lines, ["file"], ["place"], ["odd_quotes"])
-    spans = "odd_quotes = 1 OR odd_quotes_running % 2 = 1"
-    text = r"array_join(sort_array(collect_list((place, string(line) AS piece))).piece, '\n')"
-    joined = (
-        counted.where(spans)
-        .groupBy("file", F.expr("(odd_quotes_running + 1) div 2"))
-        .agg(F.min("place").alias("place"), F.expr(f"binary({text}) AS line"))
+    columns = (
+        F.expr(f"nullif(cells[at[{index}]], '')").cast(field.dataType).alias(field.name)
+        for index, field in enumerate(declared)
     )
-    return counted.where(f"NOT ({spans})").select("file", "place", "line").union(joined.select("file", "place", "line"))
+    rows = lookup(records, layouts, ["file"]).where("place != header")
+    return rows.withColumn("cells", _cells(F.col("text"), width)).select(*columns, "encoding")
+
+
+def _decoded_files(lines: DataFrame, encodings: Sequence[str]) -> Iterator[DataFrame]:
+    """For each encoding in turn, the ``text`` of the files that it decodes and that no earlier one did."""
+    for encoding in encodings:
+        if encoding == "utf-8":
+            decoded = lines.withColumn("text", F.try_validate_utf8(F.col("line").cast("string")))
+        else:
+            decoded = store(lines.withColumn("text", _try_decode("line", encoding)))
+        failed = store(decoded.where("text IS NULL").select("file").distinct())
+        yield decoded.join(failed, "file", "left_anti").drop("line").withColumn("encoding", F.lit(encoding))
+        if not (example := failed.first()):
+            return
+        lines = lines.join(failed, "file", "left_semi")
+    raise DataError(f"{example.file} is not in any of the encodings {', '.join(encodings)}")
+
+
+def _try_decode(column: str, encoding: str) -> Column:
+    def decode(line: bytes) -> str | None:
+        try:
+            return line.decode(encoding)
+        except UnicodeDecodeError:
+            return None
+
+    @F.arrow_udf("string")
+    def decoded(lines: pa.Array) -> pa.Array:
+        return pa.array(map(decode, lines.to_numpy(zero_copy_only=False)), pa.string())
+
+    return decoded(column)
+
+
+def _cells(record: Column, width: int, **options: str) -> Column:
+    slots = [f"c{index}" for index in range(width)]
+    parsed = F.from_csv(record, ", ".join(f"{slot} string" for slot in slots), {"escape": '"', **options})
+    return F.transform(F.array(parsed), lambda cells: F.array(*(cells[slot] for slot in slots)))[0]

@@ -1,5 +1,6 @@
 """Readers, writers and the shared scratch folder. The broken payloads and files are made up for these tests."""
 
+import random
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -17,7 +18,7 @@ from martwright.sources.csv import read_csv, write_csv
 from martwright.sources.encoded_csv import read_encoded_csv
 from martwright.sources.tables import read_table
 from martwright.sources.warehouse import Warehouse
-from tests.support import fetch, keyed, read_source, rows, write_source
+from tests.support import configured, fetch, keyed, read_source, rows, write_source
 
 
 def test_only_a_good_fetch_becomes_current(spark, tmp_path):
@@ -107,6 +108,39 @@ def test_an_unusable_file_stops_the_read(spark, tmp_path, content, problem):
         read_encoded_csv(spark, str(tmp_path), "n int, text string")
 
 
+SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "1"}
+
+
+@pytest.mark.parametrize("read", [read_csv, read_encoded_csv])
+def test_a_stray_quote_loses_no_row_and_leaves_the_file_splittable(spark, tmp_path, read):
+    cells = ['5" disc' if n == 1 else f"item {n}" for n in range(1000)]
+    (tmp_path / "t.csv").write_text("n,text\n" + "".join(f"{n},{cell}\n" for n, cell in enumerate(cells)))
+    with configured(spark, SMALL_BLOCKS):
+        table = read(spark, str(tmp_path), "n int, text string")
+        found = table.selectExpr("n", "text", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in found) == list(enumerate(cells)) and len({row.task for row in found}) > 5
+
+
+@pytest.mark.parametrize("read", [read_csv, read_encoded_csv])
+def test_cells_span_lines_and_blocks_without_python(spark, tmp_path, monkeypatch, read):
+    monkeypatch.setattr("martwright.sources.encoded_csv._try_decode", lambda *_: pytest.fail("UTF-8 needs no Python"))
+    draw = random.Random(1)
+    cells = ["".join(draw.choices('a",\n\né', k=3000 if n == 90 else draw.randrange(1, 9))) for n in range(400)]
+    quoted = ['"' + cell.replace('"', '""') + '"' for cell in cells]
+    lines = (f'{quoted[n]},{n},{n}" wide,{quoted[n + 1]}\n' for n in range(0, 400, 2))
+    (tmp_path / "t.csv").write_text("a,n,size,b\n" + "".join(lines), encoding="utf-8")
+    with configured(spark, SMALL_BLOCKS):
+        found = rows(read(spark, str(tmp_path), "n int, a string, size string, b string"), "n", "a", "size", "b")
+    assert sorted(found) == [(n, cells[n], f'{n}" wide', cells[n + 1]) for n in range(0, 400, 2)]
+
+
+@pytest.mark.parametrize(("read", "rest"), [(read_csv, "2,b\n"), (read_encoded_csv, '2,b\n3,"c"\n')])
+def test_an_unclosed_cell_stops_the_read(spark, tmp_path, read, rest):
+    (tmp_path / "t.csv").write_text(f'n,text\n1,"open\n{rest}')
+    with pytest.raises(DataError, match="not closed"):
+        read(spark, str(tmp_path), "n int, text string")
+
+
 def test_writes_replace_and_unfinished_tables_are_refused(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.write("numbers", spark.range(5))
