@@ -20,12 +20,17 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what a folder holds; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
 def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Give the part files that Spark has just written to ``folder`` the extension ``new`` in place of ``old``."""
-    file_system, location = _locate(spark, folder)
-    for status in file_system.listStatus(location):
-        name = status.getPath().getName()
+    for name in names_in(spark, folder):
         if name.startswith("part-") and name.endswith(old):
-            renamed = spark._jvm.org.apache.hadoop.fs.Path(location, name.removesuffix(old) + new)
-            if not file_system.rename(status.getPath(), renamed):
+            file_system, location = _locate(spark, f"{folder}/{name}")
+            if not file_system.rename(location, _locate(spark, f"{folder}/{name.removesuffix(old)}{new}")[1]):
                 raise OSError(f"could not rename {name} in {folder}")

@@ -1,13 +1,9 @@
 """Daily active users and visits from the live event log.
 
-An event counts once however often it is re-sent and however late it arrives, so there is no watermark and the ids
-seen stay in the state store. Use the RocksDB state store provider, which keeps that state off the heap.
+An event counts once however often it is re-sent and however late it arrives, which rules out a watermark. So the
+streams keep no state at all: the events seen are in a ledger on storage, of which a batch reads only its own periods.
 """
 
-from collections.abc import Iterator
-from functools import partial
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,94 +13,88 @@ from martwright.operators.paths import VISIT_GAP, merge_visits, visit_fragments
 from martwright.runtime import checkpoint
 from martwright.sources.events import attributed
 from martwright.streaming.landing import Landing
-from martwright.streaming.table import Change, UpsertTable
+from martwright.streaming.table import Change, Ledger, UpsertTable
 
 _DAY = ["activity_date", "platform"]
 _COUNTS = {"event_count": F.sum, "plays": F.sum}
 
 
-def maintain_activity(spark: SparkSession, landing: Landing, output_dir: str, unit: str = "month") -> StreamingQuery:
-    """Keep each day's events, plays and exact active users per platform.
-
-    A stream cannot count distinct values, so a second de-duplication lets through each user's first event of a day,
-    and those are counted. No state entry grows with the size of a day or of a user.
-    """
-    events = _events(spark, landing).withColumns(
-        {"activity_date": F.to_date("event_at"), "platform": or_unknown("platform")}
-    )
-    actions = _first_sightings(events.select(*_DAY, "event_id", *_COUNTS), "event_id").drop("event_id")
-    arrivals = _first_sightings(events.select(*_DAY, "user_id"), *_DAY, "user_id").selectExpr(*_DAY, "1L AS dau")
-    totals = (
-        actions.unionByName(arrivals, allowMissingColumns=True)
-        .groupBy(*_DAY)
-        .agg(*(F.sum(count).alias(count) for count in (*_COUNTS, "dau")))
-    )
+def maintain_activity(spark: SparkSession, landing: Landing, output_dir: str, unit: str = "day") -> StreamingQuery:
+    """Keep each day's events, plays and exact active users per platform; a batch recounts the days that it adds to."""
     table = _activity_table(spark, output_dir, unit)
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        table.apply(batch_id, lambda: Change(removed=changed.select(*_DAY), added=changed))
+    def recount(events: DataFrame, batch_id: int) -> Change:
+        fresh, earlier = _ledger(table).admit(batch_id, events)
+        totals = checkpoint(
+            fresh.union(earlier)
+            .groupBy(F.to_date("event_at").alias("activity_date"), "platform")
+            .agg(*map(F.expr, ("count(*) AS event_count", "sum(plays) AS plays", "count(DISTINCT user_id) AS dau")))
+        )
+        return Change(removed=totals.select(*_DAY), added=totals)
 
-    return landing.start(totals, upsert, f"{table.path}_progress")
+    def absorb(events: DataFrame, batch_id: int) -> None:
+        table.apply(batch_id, lambda: recount(events, batch_id))
+
+    return landing.start(_events(spark, landing), absorb, f"{table.path}_progress")
 
 
 def read_activity(spark: SparkSession, output_dir: str) -> DataFrame:
     """One row per day and platform."""
-    return _activity_table(spark, output_dir).read().drop("period")
+    return _activity_table(spark, output_dir).read()
+
 
+def maintain_visits(
+    spark: SparkSession, landing: Landing, output_dir: str, unit: str = "day", user_buckets: int = 4
+) -> StreamingQuery:
+    """Keep every user's visits, open ones included; a late event may extend a stored visit or join two.
 
-def maintain_visits(spark: SparkSession, landing: Landing, output_dir: str, unit: str = "month") -> StreamingQuery:
-    """Keep every user's visits, open ones included; a late event may extend a stored visit or join two."""
-    events = _events(spark, landing).select("event_id", "user_id", "event_at", *_COUNTS)
-    table = _visit_table(spark, output_dir, unit)
+    Visits are stored by the period in which they end and by a bucket of users, so that a late event rewrites little.
+    """
+    table = _visit_table(spark, output_dir, unit, user_buckets)
 
-    def absorb(fresh: DataFrame, batch_id: int) -> None:
-        table.apply(batch_id, partial(_merged_visits, fresh, table))
+    def absorb(events: DataFrame, batch_id: int) -> None:
+        table.apply(batch_id, lambda: _merged_visits(_ledger(table).admit(batch_id, events)[0], table))
 
-    return landing.start(_first_sightings(events, "event_id"), absorb, f"{table.path}_progress")
+    return landing.start(_events(spark, landing), absorb, f"{table.path}_progress")
 
 
 def read_visits(spark: SparkSession, output_dir: str) -> DataFrame:
     """One row per user and visit."""
-    return _visit_table(spark, output_dir).read().drop("period")
+    return _visit_table(spark, output_dir).read()
 
 
 def _events(spark: SparkSession, landing: Landing) -> DataFrame:
+    plays = F.expr("bigint(event_type <=> 'play') AS plays")
     events = attributed(landing.read(spark, "app_events"))
-    return events.selectExpr("*", "1L AS event_count", "bigint(event_type = 'play') AS plays")
+    return events.select("event_id", "user_id", "event_at", or_unknown("platform").alias("platform"), plays)
 
 
-def _first_sightings(stream: DataFrame, *key: str) -> DataFrame:
-    """The first row of each key that the stream has ever seen.
-
-    Streaming de-duplication has no map-side step, so equal rows are first merged within each Arrow batch. A shared
-    account or a storm of re-sends then reaches its state partition as a trickle.
-    """
-    columns = stream.columns
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(columns, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(key))
+def _ledger(table: UpsertTable) -> Ledger:
+    schema = "event_id bigint, user_id bigint, event_at timestamp_ntz, platform string, plays bigint"
+    return Ledger(table.spark, f"{table.path}_events", schema, "event_at", table.unit)
 
 
 def _merged_visits(fresh: DataFrame, table: UpsertTable) -> Change:
-    """Replace the stored visits within reach of a user's new events by their merger with those events."""
+    """Replace the stored visits within reach of a user's new events by their merger with those events.
+
+    A visit in reach cannot have ended long before the first of them, however early it began.
+    """
     since, until = F.min("event_at") - F.lit(VISIT_GAP), F.max("event_at") + F.lit(VISIT_GAP)
-    reach = fresh.groupBy("user_id").agg(since.alias("since"), until.alias("until"))
-    # A constant bound is pushed into the scan, where Parquet's statistics skip the files of older visits.
-    (earliest,) = fresh.select(since.cast("string")).first()
-    recent = table.read().drop("period").where(F.col("visit_end") >= F.lit(earliest).cast("timestamp_ntz"))
-    touched = recent.join(reach, "user_id").where("visit_end >= since AND visit_start <= until").select(*recent.columns)
-    merged = merge_visits(touched.unionByName(visit_fragments(fresh, _COUNTS)), _COUNTS)
-    return Change(removed=touched.select("user_id", "visit_start"), added=checkpoint(merged))
+    reach = fresh.groupBy("user_id", F.to_date("event_at")).agg(since.alias("since"), until.alias("until"))
+    first = fresh.agg(since.alias(table.time)).select(table.period).first().period
+    recent = table.read(lambda period: first is not None and period >= first)
+    in_reach = F.expr("user_id = visitor AND visit_end >= since AND visit_start <= until")
+    touched = checkpoint(recent.join(reach.withColumnRenamed("user_id", "visitor"), in_reach, "left_semi"))
+    fragments = visit_fragments(fresh.withColumn("event_count", F.lit(1)), _COUNTS)
+    merged = merge_visits(touched.unionByName(fragments), _COUNTS)
+    return Change(removed=touched.select("user_id", "visit_end"), added=checkpoint(merged))
 
 
-def _activity_table(spark: SparkSession, output_dir: str, unit: str = "month") -> UpsertTable:
+def _activity_table(spark: SparkSession, output_dir: str, unit: str = "day") -> UpsertTable:
     schema = "activity_date date, platform string, event_count bigint, plays bigint, dau bigint"
     return UpsertTable(spark, f"{output_dir}/daily_activity", schema, "activity_date", unit)
 
 
-def _visit_table(spark: SparkSession, output_dir: str, unit: str = "month") -> UpsertTable:
+def _visit_table(spark: SparkSession, output_dir: str, unit: str = "day", user_buckets: int = 1) -> UpsertTable:
     schema = "user_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, event_count bigint, plays bigint"
-    return UpsertTable(spark, f"{output_dir}/visits", schema, "visit_start", unit)
+    return UpsertTable(spark, f"{output_dir}/visits", schema, "visit_end", unit, "user_id", user_buckets)

@@ -45,7 +45,7 @@ def _table(spark: SparkSession, output_dir: str, unit: str = "month") -> UpsertT
 def _newer_days(fetches: DataFrame, table: UpsertTable) -> Change:
     """Each day also keeps one row without a film that says which fetch it shows, even if that fetch listed nothing."""
     offered = with_chart_day(fetches.where("outcome = 'good'"))
-    shown = table.read().where("movie_code IS NULL").join(offered.select(table.period), "period", "left_semi")
+    shown = table.read(table.periods_of(offered).__contains__).where("movie_code IS NULL")
     newer = checkpoint(
         first_per_key(offered, _DAY, [F.desc("fetched_at"), F.desc("fetch_id")])
         .join(shown.selectExpr(*_DAY, "(fetched_at, fetch_id) AS shown"), _DAY, "left")

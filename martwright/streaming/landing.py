@@ -27,10 +27,10 @@ class Landing:
         return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(self.folder, recursiveFileLookup=True)
 
     def start(self, changes: DataFrame, sink: Callable[[DataFrame, int], None], progress_dir: str) -> StreamingQuery:
-        """Feed each batch's new or updated rows, and the batch's id, to ``sink``.
+        """Feed each batch's rows, and the batch's id, to ``sink``.
 
-        A batch is computed once and in full before the sink sees it, so state is committed however the sink reads.
+        A batch is computed once and in full before the sink sees it, however often the sink reads it.
         """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = changes.writeStream.outputMode("update").option("checkpointLocation", progress_dir).trigger(**trigger)
+        writer = changes.writeStream.option("checkpointLocation", progress_dir).trigger(**trigger)
         return writer.foreachBatch(lambda batch, batch_id: sink(checkpoint(batch), batch_id)).start()

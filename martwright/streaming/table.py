@@ -1,14 +1,16 @@
-"""Exactly-once upserts into a plain Parquet table that is partitioned by time."""
+"""Exactly-once changes to plain Parquet tables that are partitioned by time. A batch opens only what it touches."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.reshape import small_table, union_all
-from martwright.sources.files import exists, touch
+from martwright.runtime import checkpoint
+from martwright.sources.files import exists, names_in, touch
 
 
 class Change(NamedTuple):
@@ -19,13 +21,8 @@ class Change(NamedTuple):
 
 
 @dataclass(frozen=True)
-class UpsertTable:
-    """A table partitioned by ``period``, the 'day', 'week' or 'month' (``unit``) of its ``time`` column.
-
-    A batch rewrites only the periods that it touches. Their new contents are first staged beside the table under the
-    batch's id, then copied over it. If a job stops in between, the replayed batch finds what it staged and only
-    copies that again, so no change is lost or applied twice.
-    """
+class _PeriodTable:
+    """A table partitioned by ``period``, the 'day', 'week' or 'month' (``unit``) of its ``time`` column."""
 
     spark: SparkSession
     path: str
@@ -35,34 +32,77 @@ class UpsertTable:
 
     @property
     def period(self) -> Column:
-        """The partition to which a row belongs."""
+        """The period to which a row belongs."""
         day = F.to_date(self.time)
         return (day if self.unit == "day" else F.trunc(day, self.unit)).alias("period")
 
-    def read(self) -> DataFrame:
-        """The current rows, with their ``period``."""
-        return self._read(self.path).where(F.isnotnull(self.time))
+    def periods_of(self, rows: DataFrame) -> set[date]:
+        """The periods to which some rows belong."""
+        return {period for (period,) in rows.select(self.period).distinct().collect()}
+
+    def _scan(self, wanted: Callable[[date], bool], subdivision: str) -> DataFrame:
+        """The wanted periods; the folders of all others are not even listed."""
+        folders = (name.partition("=") for name in names_in(self.spark, self.path))
+        days = [day for column, _, day in folders if column == "period" and wanted(date.fromisoformat(day))]
+        schema = f"{self.schema}, period date, {subdivision} bigint"
+        if not days:
+            return small_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/period={day}" for day in days))
+
+
+@dataclass(frozen=True)
+class Ledger(_PeriodTable):
+    """The distinct rows that a stream has delivered, kept on storage instead of in its state.
+
+    A copy has the time of its original, so however late it comes, only its own period has to be searched. Each batch
+    adds a folder of its own to the periods that it touches, and a replayed batch replaces it.
+    """
+
+    def admit(self, batch_id: int, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Record a batch. Returns its rows that no earlier batch had, and the earlier rows of the same periods."""
+        touched = self.periods_of(rows)
+        earlier = self._scan(touched.__contains__, "batch").where(F.col("batch") < batch_id).select(*rows.columns)
+        fresh = checkpoint(rows.distinct().join(earlier, rows.columns, "left_anti"))
+        placed = fresh.select("*", self.period, F.lit(batch_id).alias("batch")).repartitionByRange(self.time)
+        placed.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", ["period", "batch"])
+        return fresh, earlier
+
+
+@dataclass(frozen=True)
+class UpsertTable(_PeriodTable):
+    """A table whose periods are split further into ``buckets`` by a hash of the column ``bucket_by``, if it is given.
+
+    A batch rewrites only the partitions that it touches. Their new contents are first staged beside the table under the
+    batch's id, then copied over it. If a job stops in between, the replayed batch finds what it staged and only
+    copies that again, so no change is lost or applied twice.
+    """
+
+    bucket_by: str | None = None
+    buckets: int = 1
+
+    def read(self, wanted: Callable[[date], bool] = lambda period: True) -> DataFrame:
+        """The current rows of the wanted periods."""
+        return self._scan(wanted, "bucket").where(F.isnotnull(self.time)).drop("period", "bucket")
 
     def apply(self, batch_id: int, find_change: Callable[[], Change]) -> None:
         """Apply a batch's change. It is asked for only while the table is as the previous batch left it."""
         staging = f"{self.path}_staged"
         stamp = f"{staging}/_BATCH_{batch_id}"
         if not exists(self.spark, stamp):
-            removed, added = find_change()
-            touched = removed.select(self.period).union(added.select(self.period)).distinct().collect()
-            if not touched:
-                return
-            stored = self.read().where(F.col("period").isin([period for (period,) in touched]))
-            # A period that loses its last row would not be overwritten at all, so each gets a placeholder of nulls.
-            placeholders = small_table(self.spark, touched, "period date")
-            kept = stored.join(removed, removed.columns, "left_anti")
-            contents = union_all([kept, added.select("*", self.period), placeholders])
-            contents.repartitionByRange("period", self.time).write.parquet(staging, "overwrite")
+            contents = self._changed_partitions(*find_change())
+            contents.repartitionByRange("period", "bucket", self.time).write.parquet(staging, "overwrite")
             touch(self.spark, stamp)
-        self._read(staging).write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", "period")
+        staged = self.spark.read.schema(f"{self.schema}, period date, bucket bigint").parquet(staging)
+        staged.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", ["period", "bucket"])
 
-    def _read(self, path: str) -> DataFrame:
-        schema = f"{self.schema}, period date"
-        if not exists(self.spark, path):
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(path)
+    def _changed_partitions(self, removed: DataFrame, added: DataFrame) -> DataFrame:
+        bucket = F.pmod(F.xxhash64(self.bucket_by or F.lit(0)), F.lit(self.buckets)).alias("bucket")
+        touched = removed.select(self.period, bucket).union(added.select(self.period, bucket)).distinct().collect()
+        # A partition that loses its last row would not be overwritten at all, so each gets a placeholder of nulls.
+        placeholders = small_table(self.spark, touched, "period date, bucket bigint")
+        names = [f"{period}/{number}" for period, number in touched]
+        stored = self._scan({period for period, _ in touched}.__contains__, "bucket")
+        stored = stored.where(F.concat_ws("/", "period", "bucket").isin(names) & F.isnotnull(self.time))
+        kept = stored.join(removed, removed.columns, "left_anti")
+        return union_all([kept, added.select("*", self.period, bucket), placeholders])

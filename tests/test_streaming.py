@@ -116,14 +116,31 @@ def test_a_late_event_joins_two_visits_across_partitions(spark, tmp_path, unit):
     assert rows(activity.read_visits(spark, stream.output)) == [(1, start, start + timedelta(hours=1), 3, 3)]
 
 
-def test_a_running_query_with_rocksdb_state_picks_up_new_files(spark, tmp_path):
+def test_a_late_event_rewrites_only_its_own_day_and_bucket(spark, tmp_path):
+    def event(day: int, user_id: int, minute: int = 0) -> dict:
+        when = datetime(2024, 5, day, 12, minute)
+        return {"event_id": int(f"{day}{user_id}{minute}"), "user_id": user_id, "event_at": when, "event_type": "play"}
+
+    stream = Stream(spark, tmp_path, activity.maintain_visits, "app_events")
+    stream.land(*(event(day, user_id) for day in range(1, 6) for user_id in range(8)))
+    stream.run("day")
+    before = set(tmp_path.glob("output/*/period=*/*/part-*"))
+    stream.land(event(3, 1, minute=5), event(3, 1), event(1, 2))
+    stream.run("day")
+    changed = {file.parent for file in before ^ set(tmp_path.glob("output/*/period=*/*/part-*"))}
+    assert sorted(folder.parts[-3:-1] for folder in changed) == [
+        ("visits", "period=2024-05-03"),
+        ("visits_events", "period=2024-05-03"),
+    ]
+    assert rows(activity.read_visits(spark, stream.output).groupBy("event_count").count()) == [(1, 39), (2, 1)]
+
+
+def test_a_running_query_picks_up_new_files_and_keeps_no_state(spark, tmp_path):
     def event(event_id: int, user_id: int) -> dict:
         return {"event_id": event_id, "user_id": user_id, "event_at": datetime(2024, 5, 1), "event_type": "search"}
 
     stream = Stream(spark, tmp_path, activity.maintain_activity, "app_events")
     stream.land(event(1, 1))
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     query = activity.maintain_activity(spark, Landing(str(stream.landing), interval="1 second"), stream.output)
     try:
         query.processAllAvailable()
@@ -131,7 +148,7 @@ def test_a_running_query_with_rocksdb_state_picks_up_new_files(spark, tmp_path):
         write_source(tmp_path, "app_events", [event(1, 1), event(2, 1), event(3, 2)])
         (tmp_path / "app_events.parquet").rename(stream.next_folder() / "part.parquet")
         query.processAllAvailable()
+        assert not query.lastProgress.stateOperators
     finally:
         query.stop()
-        spark.conf.unset(provider)
     assert rows(activity.read_activity(spark, stream.output)) == [(date(2024, 5, 1), "unknown", 3, 0, 2)]
