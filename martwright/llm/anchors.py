@@ -81,19 +81,21 @@ class Anchoring:
         return least
 
     def _sightings(self, batch: pa.RecordBatch) -> Iterator[Shipment]:
+        return (self._sightings_in(batch[rows]) for rows in text_slices(batch["body"], CHUNK_BYTES))
+
+    def _sightings_in(self, chunk: pa.RecordBatch) -> Shipment:
         """Each document's distinct anchors. Of a crowd, one member tells the anchor's bucket and the rest scatter."""
-        for rows in text_slices(batch["body"], CHUNK_BYTES):
-            found = self.stretches(Ragged.of_bytes(batch["body"][rows]))
-            order = np.argsort(found.anchor, kind="stable")
-            order = order[run_heads(found.anchor[order], found.row[order])]
-            holders = runs(found.anchor[order]).lengths()
-            seen = np.empty(len(order), _SIGHTING)
-            seen["anchor"], seen["doc_id"] = found.anchor[order], batch["doc_id"][rows].to_numpy()[found.row[order]]
-            seen["crowded"] = np.repeat(holders >= CROWD_IN_CHUNK, holders)
-            buckets = seen["anchor"] >> 32
-            surplus = seen["crowded"] & ~run_heads(seen["anchor"])
-            buckets[surplus] = bucket_of(seen["doc_id"][surplus], self.buckets)
-            yield Shipment(buckets, seen)
+        found = self.stretches(Ragged.of_bytes(chunk["body"]))
+        order = np.argsort(found.anchor, kind="stable")
+        order = order[run_heads(found.anchor[order], found.row[order])]
+        holders = runs(found.anchor[order]).lengths()
+        seen = np.empty(len(order), _SIGHTING)
+        seen["anchor"], seen["doc_id"] = found.anchor[order], chunk["doc_id"].to_numpy()[found.row[order]]
+        seen["crowded"] = np.repeat(holders >= CROWD_IN_CHUNK, holders)
+        buckets = seen["anchor"] >> 32
+        surplus = seen["crowded"] & ~run_heads(seen["anchor"])
+        buckets[surplus] = bucket_of(seen["doc_id"][surplus], self.buckets)
+        return Shipment(buckets, seen)
 
 
 def per_document(found: DataFrame, name: str) -> DataFrame:

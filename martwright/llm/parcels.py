@@ -9,6 +9,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from martwright.llm.ragged import Ragged, runs
+from martwright.llm.texts import limit_batches
 
 _SCHEMA = "bucket long, records binary, payload binary"
 
@@ -34,6 +35,7 @@ def exchange(
     ``receive`` gets all records of a bucket at once, and their bytes joined in the same order. The sender must
     therefore keep the buckets small.
     """
+    limit_batches(df.sparkSession)
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -76,12 +76,12 @@ def longest_previous_factors(suffixes: np.ndarray, positions: np.ndarray) -> np.
     """
     count, depth = suffixes.shape
     order = np.argsort(suffixes.view(f"S{depth}").ravel())
-    ordered = suffixes.take(order, axis=0)
-    differs = np.ones((count, depth + 1), bool)
-    longest = np.zeros(count, np.int64)
-    for neighbour in smaller_neighbours(positions[order], np.arange(count)):
-        np.not_equal(ordered, ordered.take(neighbour, axis=0, mode="clip"), out=differs[:, :depth])
-        np.maximum(longest, differs.argmax(axis=1) * ((neighbour >= 0) & (neighbour < count)), out=longest)
-    factors = np.empty_like(longest)
-    factors[order] = longest
+    neighbours = smaller_neighbours(positions[order], np.arange(count))
+    factors, step = np.zeros(count, np.int64), 1 + _COMPARED_AT_ONCE // (4 * depth)
+    for low in range(0, count, step):
+        own = order[low : low + step]
+        ordered, differs = suffixes.take(own, axis=0), np.ones((2, len(own), depth + 1), bool)
+        ranks = np.array([side[low : low + step] for side in neighbours])
+        np.not_equal(ordered, suffixes.take(order.take(ranks, mode="clip"), axis=0), out=differs[:, :, :depth])
+        factors[own] = (differs.argmax(axis=2) * ((ranks >= 0) & (ranks < count))).max(axis=0)
     return factors

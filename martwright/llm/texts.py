@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -15,6 +15,7 @@ from martwright.llm.ragged import Ragged, ranges, scramble
 
 # A task's working arrays are a few dozen times the size of the text that it handles at once.
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 6 << 20
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -33,6 +34,16 @@ def spare_name(df: DataFrame, stem: str) -> str:
     return name
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Limit the bytes of the rows that Spark hands to Python at once, unless the session has a limit of its own.
+
+    Spark allows 64 MB, and both sides hold several copies of a batch outside the heap. No result depends on this.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive runs of rows whose sizes add up to at most ``limit``. A larger row is a run of its own."""
     ends = np.cumsum(sizes, dtype=np.int64)
