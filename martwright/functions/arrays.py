@@ -1,5 +1,8 @@
 """Statistics and rules over short numeric arrays, such as a customer's twelve monthly totals."""
 
+import json
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +24,37 @@ def binarize(values: ColumnOrName, limit: float) -> Column:
     return F.transform(values, lambda value: (value >= limit).cast("int"))
 
 
+def floor_bonus_ceiling(values: ColumnOrName, floor: int, bonus_from: int, bonus: int, ceiling: int) -> Column:
+    """Raise each element to ``floor``; one of ``bonus_from`` or more gains ``bonus``, up to ``ceiling``."""
+
+    def adjusted(value: Column) -> Column:
+        rewarded = F.least(value + bonus, F.lit(ceiling))
+        return F.when(value < floor, floor).when(value >= bonus_from, rewarded).otherwise(value)
+
+    return F.transform(values, adjusted)
+
+
+def constant_array(values: np.ndarray) -> Column:
+    """A vector or matrix as one constant. The optimiser parses it once, where ``lit`` would send every element."""
+    return F.from_json(F.lit(json.dumps(values.tolist())), f"{'array<' * values.ndim}double{'>' * values.ndim}")
+
+
+def dot(one: ColumnOrName, other: ColumnOrName) -> Column:
+    """The dot product of two vectors."""
+    return _total(F.zip_with(one, other, lambda a, b: a * b))
+
+
+def squared_distance(one: ColumnOrName, other: ColumnOrName) -> Column:
+    """The squared Euclidean distance between two vectors."""
+    return _total(F.zip_with(one, other, lambda a, b: (a - b) * (a - b)))
+
+
+def sample_std(values: ColumnOrName) -> Column:
+    """The sample standard deviation of the elements; null for fewer than two."""
+    means = F.array_repeat(F.try_divide(_total(values), F.size(values)), F.size(values))
+    return F.when(F.size(values) > 1, F.sqrt(squared_distance(values, means) / (F.size(values) - 1)))
+
+
 def position_of_max(values: ColumnOrName) -> Column:
     """The index, from 0, of the first of the largest elements."""
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")
@@ -29,3 +63,7 @@ def position_of_max(values: ColumnOrName) -> Column:
 def top_margin(values: ColumnOrName) -> Column:
     """How far the largest element leads the second largest."""
     return F.array_max(values) - F.sort_array(values, asc=False)[1]
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -22,6 +22,12 @@ def parse_whole(text: ColumnOrName) -> Column:
     return F.regexp_substr(text, F.lit(r"^[+-]?[0-9]++(?=(?:\.0*+)?\z)")).try_cast("bigint")
 
 
+def finite(value: ColumnOrName) -> Column:
+    """The value as a double; null if it is infinite or not a number."""
+    value = as_column(value).cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def comparable(value: ColumnOrName) -> Column:
     """The value without the floating-point noise in its last digits."""
     return F.round(value, COMPARISON_DECIMALS)

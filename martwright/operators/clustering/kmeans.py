@@ -1,22 +1,23 @@
-"""Many k-means fits that share their passes over the data."""
+"""Many k-means fits, each from many starts, that share their passes over the data. Every start sees every row."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched
-from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 
-from martwright.operators.clustering.points import PointTable, distance_factors, row_weights, sums_by_label
-from martwright.operators.passes import Batch
+from martwright.operators.clustering.points import PointTable, distance_factors, in_steps, nearest
+from martwright.operators.passes import Batch, report_unconverged
 from martwright.operators.sampling import SEED
 
+# A run has converged once a pass saves less than this share of its inertia.
 TOLERANCE = 1e-4
-MAX_PASSES = 300
+MAX_PASSES = 500
 
-_INERTIA = attrgetter("inertia")
+# Seeding draws a uniform round and two by squared distance, each of about this many rows per cluster.
+_SEEDING_ROUNDS = 3
+_DRAWS_PER_CLUSTER = 16
 
 
 class Problem(NamedTuple):
@@ -26,9 +27,9 @@ class Problem(NamedTuple):
     k: int
     subset: str | None = None
 
-    def weights(self, batch: Batch) -> np.ndarray:
-        """Each row's weight in the fit: 0 outside the subset."""
-        return row_weights(batch) * (batch[self.subset] if self.subset else 1)
+    def rows(self, batch: Batch, column: str | None = None) -> np.ndarray:
+        """The vectors, or another column, of the rows that take part."""
+        return batch[column or self.space][batch[self.subset] if self.subset else slice(None)]
 
 
 @dataclass(frozen=True)
@@ -50,57 +51,129 @@ class Centres:
         return nearest(batch[self.space], self.centres)
 
 
-def nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The index of each vector's nearest centre."""
-    return (vectors @ (-2 * centres.T) + np.einsum("ij,ij->i", centres, centres)).argmin(axis=1)
-
-
 def fit_kmeans(
     points: PointTable,
     problems: Sequence[Problem],
     starts: int = 10,
-    finalists: int = 1,
     tolerance: float = TOLERANCE,
     seed: int = SEED,
+    max_passes: int = MAX_PASSES,
 ) -> list[Centres]:
-    """Solve each problem with Lloyd's algorithm over all its rows.
+    """Solve each problem by Lloyd's algorithm from ``starts`` seedings, and keep the run with the least inertia.
 
-    Every problem gets ``finalists`` runs, each beginning at the best of ``starts`` solutions on the table's sample,
-    and keeps the one with the least inertia. A run ends once a pass improves it by less than ``tolerance``.
+    All runs go on until they converge. With a ``tolerance`` under the usual one, the winner is then refined further.
     """
-    runs = [problem for problem in problems for _ in range(finalists)]
-    searches = [partial(best_on_sample, run, starts, (seed, number)) for number, run in enumerate(runs)]
-    models = [Centres(run.space, centres) for run, centres in zip(runs, points.on_sample(searches), strict=True)]
-    moving = list(range(len(runs)))
-    for _ in range(MAX_PASSES):
-        totals = points.sums([partial(_cluster_totals, runs[number], models[number].centres) for number in moving])
-        for number, flat in zip(moving.copy(), totals, strict=True):
-            models[number], gain = _recentre(models[number], flat)
-            if gain <= tolerance * models[number].inertia:
-                moving.remove(number)
-        if not moving:
-            break
-    return [min(rivals, key=_INERTIA) for rivals in batched(models, finalists)]
-
-
-def best_on_sample(problem: Problem, starts: int, seed: Sequence[int], sample: Batch) -> np.ndarray:
-    """The centres with the least inertia that ``starts`` k-means++ starts reach on the sample."""
-    vectors, weights, random = sample[problem.space], problem.weights(sample), np.random.default_rng(seed)
-
-    def settle(centres: np.ndarray, tolerance: float) -> Centres:
-        model, gain = Centres(problem.space, centres, inertia=0.0), np.inf
-        while gain > tolerance * model.inertia + 1e-12:
-            model, gain = _recentre(model, _cluster_totals(problem, model.centres, sample))
-        return model
-
-    # All starts run until their ranking is clear, and only the leaders to the end.
-    heats = [settle(_spread_out(vectors, weights, problem.k, random), 100 * TOLERANCE) for _ in range(starts)]
-    finals = [settle(leader.centres, TOLERANCE) for leader in sorted(heats, key=_INERTIA)[:3]]
-    return min(finals, key=_INERTIA).centres
+    random = np.random.default_rng(seed)
+    fits = [
+        _Runs(problem, np.array([_spread_out(*pool, problem.k, random) for _ in range(starts)]))
+        for problem, pool in zip(problems, _candidate_pools(points, problems, random), strict=True)
+    ]
+    _converge(points, fits, max(tolerance, TOLERANCE), max_passes)
+    if tolerance < TOLERANCE:
+        fits = [_Runs(fit.problem, fit.best().centres[None]) for fit in fits]
+        _converge(points, fits, tolerance, max_passes)
+    return [fit.best() for fit in fits]
+
+
+class _Runs:
+    """The runs of one problem; ``centres`` has the shape (runs, k, dimensions)."""
+
+    def __init__(self, problem: Problem, centres: np.ndarray):
+        self.problem, self.centres, self.moving = problem, centres, np.arange(len(centres))
+        self.sizes, self.inertia = np.zeros(centres.shape[:2]), np.full(len(centres), np.inf)
+
+    def recentre(self, flat: np.ndarray, tolerance: float) -> None:
+        """Move each centre to the mean of its rows, and retire the runs in which that saves next to nothing."""
+        totals, before = flat[:-1].reshape(len(self.moving), self.problem.k, -1), self.centres[self.moving]
+        sizes = totals[:, :, :1]
+        after = np.where(sizes > 0, totals[:, :, 1:] / sizes.clip(1), before)
+        inertia = (flat[-1] - (sizes * after**2).sum(axis=(1, 2))).clip(0)
+        self.centres[self.moving], self.sizes[self.moving], self.inertia[self.moving] = after, sizes[:, :, 0], inertia
+        saved = (sizes * (after - before) ** 2).sum(axis=(1, 2))
+        self.moving = self.moving[saved > tolerance * inertia + 1e-20 * flat[-1]]
+
+    def best(self) -> Centres:
+        run = self.inertia.argmin()
+        return Centres(self.problem.space, self.centres[run], self.sizes[run], float(self.inertia[run]))
+
+
+def _converge(points: PointTable, fits: Sequence[_Runs], tolerance: float, max_passes: int) -> None:
+    for _ in range(max_passes):
+        totals = points.sums([partial(_cluster_totals, fit.problem, fit.centres[fit.moving]) for fit in fits])
+        for fit, flat in zip(fits, totals, strict=True):
+            fit.recentre(flat, tolerance)
+        if not (fits := [fit for fit in fits if len(fit.moving)]):
+            return
+    report_unconverged([fit.problem for fit in fits], max_passes)
+
+
+def _cluster_totals(problem: Problem, centres: np.ndarray, batch: Batch) -> np.ndarray:
+    """The size and coordinate sums of each cluster of each run, followed by the sum of all squared coordinates."""
+    vectors, (runs, k, dimensions) = problem.rows(batch), centres.shape
+    extended = np.column_stack([np.ones(len(vectors)), vectors])
+    flat = centres.swapaxes(0, 1).reshape(k * runs, dimensions)
+    pull, totals = np.column_stack([(flat**2).sum(axis=1), -2 * flat]), np.zeros((k, runs, dimensions + 1))
+    for rows in in_steps(len(vectors), k * runs):
+        gaps = (pull @ extended[rows].T).reshape(k, runs, -1)
+        least = gaps.min(axis=0)
+        is_free = np.ones(least.shape, bool)
+        for cluster in range(k):
+            joins = (gaps[cluster] == least) & is_free
+            totals[cluster] += joins @ extended[rows]
+            is_free ^= joins
+    return np.append(totals.swapaxes(0, 1), np.einsum("ij,ij", vectors, vectors))
+
+
+def _candidate_pools(
+    points: PointTable, problems: Sequence[Problem], random: np.random.Generator
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each problem's candidate centres, and how many rows are nearest to each: k-means|| (Bahmani et al., 2012).
+
+    In every round each row is drawn with a chance in proportion to its squared distance from the candidates so far, so
+    a small, far-off cluster is found however large the table is. Problems on the same rows share their candidates.
+    """
+    most = max(problem.k for problem in problems)
+    pools = dict.fromkeys(problem._replace(k=most) for problem in problems)
+    for _ in range(_SEEDING_ROUNDS):
+        costs = points.sums([partial(_total_gap, *pool) for pool in pools.items()])
+        drawn = points.pick(
+            [
+                partial(_draw, *pool, _DRAWS_PER_CLUSTER * most / max(cost[0], 1e-300), random.integers(1 << 62))
+                for pool, cost in zip(pools.items(), costs, strict=True)
+            ]
+        )
+        for (problem, known), flat, cost in zip(pools.items(), drawn, costs, strict=True):
+            # The origin keeps the pool of a problem without rows from being empty.
+            earlier = np.zeros((1, len(cost) - 1)) if known is None else known
+            pools[problem] = np.vstack([flat.reshape(-1, len(cost))[:, 1:], earlier])
+    weights = dict(zip(pools, points.sums([partial(_followers, *pool) for pool in pools.items()]), strict=True))
+    return [(pools[shared], weights[shared]) for shared in (problem._replace(k=most) for problem in problems)]
+
+
+def _gaps(problem: Problem, pool: np.ndarray | None, batch: Batch) -> np.ndarray:
+    """Each row's squared distance from the pool, 1 while there is none, followed by its vector."""
+    vectors = problem.rows(batch)
+    gaps = np.ones(len(vectors)) if pool is None else ((vectors - pool[nearest(vectors, pool)]) ** 2).sum(axis=1)
+    return np.column_stack([gaps, vectors])
+
+
+def _total_gap(problem: Problem, pool: np.ndarray | None, batch: Batch) -> np.ndarray:
+    return _gaps(problem, pool, batch).sum(axis=0)
+
+
+def _draw(problem: Problem, pool: np.ndarray | None, odds: float, salt: int, batch: Batch) -> np.ndarray:
+    """Multiplying a row's draw by a random odd number gives it a fresh one that a retried task repeats."""
+    fresh = (problem.rows(batch, "draw") * 2.0**53).astype(np.uint64) * np.uint64(2 * salt + 1) / 2.0**64
+    gaps = _gaps(problem, pool, batch)
+    return gaps[fresh < odds * gaps[:, 0]]
+
+
+def _followers(problem: Problem, pool: np.ndarray, batch: Batch) -> np.ndarray:
+    return np.bincount(nearest(problem.rows(batch), pool), minlength=len(pool))
 
 
 def _spread_out(vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ seeding (Arthur and Vassilvitskii, 2007): of a few far-off rows, add the one that helps most."""
+    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): of a few far-off candidates, add the one that helps most."""
 
     def draw(odds: np.ndarray, count: int) -> np.ndarray:
         bounds = np.cumsum(odds.clip(1e-12))
@@ -116,19 +189,3 @@ def _spread_out(vectors: np.ndarray, weights: np.ndarray, k: int, random: np.ran
         chosen.append(offers[best])
         gaps = narrowed[best]
     return vectors[chosen]
-
-
-def _cluster_totals(problem: Problem, centres: np.ndarray, batch: Batch) -> np.ndarray:
-    """Each cluster's size and coordinate sums, flattened, followed by the sum of all squared coordinates."""
-    vectors, weights = batch[problem.space], problem.weights(batch)
-    totals = sums_by_label(vectors, nearest(vectors, centres), problem.k, weights)
-    return np.append(totals, weights @ np.einsum("ij,ij->i", vectors, vectors))
-
-
-def _recentre(model: Centres, flat: np.ndarray) -> tuple[Centres, float]:
-    """Move each centre to the mean of its rows; also returns the inertia that this saves."""
-    totals = flat[:-1].reshape(model.k, -1)
-    sizes = totals[:, 0]
-    centres = np.where(sizes[:, None] > 0, totals[:, 1:] / sizes.clip(1)[:, None], model.centres)
-    inertia = max(flat[-1] - sizes @ (centres**2).sum(axis=1), 0.0)
-    return Centres(model.space, centres, sizes, inertia), sizes @ ((centres - model.centres) ** 2).sum(axis=1)

@@ -5,20 +5,20 @@ from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched
 from math import isqrt
-from operator import itemgetter
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
 
-from martwright.operators.clustering.kmeans import Problem, best_on_sample, nearest
-from martwright.operators.clustering.points import PointTable, row_weights
-from martwright.operators.passes import Batch
+from martwright.operators.clustering.kmeans import Centres, Problem, fit_kmeans
+from martwright.operators.clustering.points import PointTable
+from martwright.operators.passes import Batch, report_unconverged
 from martwright.operators.sampling import SEED
 
 MAX_PASSES = 400
 
 # A fit ends when a pass adds less than this to the log likelihood per row.
-TOLERANCE = 1e-3
+TOLERANCE = 1e-4
 
 # Added to every variance, so that a component on identical rows keeps a finite density.
 VARIANCE_FLOOR = 1e-5
@@ -75,46 +75,35 @@ class Mixture:
 def fit_mixtures(
     points: PointTable, problems: Sequence[MixtureProblem], starts: int = 3, seed: int = SEED
 ) -> list[Mixture]:
-    """Fit each problem by expectation-maximisation over all rows, from the likeliest of ``starts`` sample fits."""
-    searches = [
-        partial(_warm_up, problem, (seed, number, start))
-        for number, problem in enumerate(problems)
-        for start in range(starts)
-    ]
-    warmed = batched(points.on_sample(searches), starts)
-    models = [_maximise(problem, max(rivals, key=itemgetter(-1))) for problem, rivals in zip(problems, warmed)]
+    """Fit each problem by expectation-maximisation from ``starts`` k-means splits, and keep the likeliest fit."""
+    runs = [problem for problem in problems for _ in range(starts)]
+    splits = fit_kmeans(points, [Problem(run.space, run.k) for run in runs], starts=1, seed=seed)
+    models = list(map(_maximise, runs, points.sums([partial(_split_statistics, split) for split in splits])))
     # A trial's likelihood is known only after its pass, which also yields the next trial.
     trials = dict(enumerate(models))
     for _ in range(MAX_PASSES):
         found = points.sums([partial(_expect, trial) for trial in trials.values()])
         for number, statistics in zip(list(trials), found, strict=True):
-            following, likelihood = _maximise(problems[number], statistics), float(statistics[-1])
+            following, likelihood = _maximise(runs[number], statistics), float(statistics[-1])
             gain = (likelihood - models[number].log_likelihood) / following.row_count
             models[number] = replace(trials.pop(number), row_count=following.row_count, log_likelihood=likelihood)
             if gain >= TOLERANCE:
                 trials[number] = following
         if not trials:
             break
-    return models
+    report_unconverged([runs[number] for number in trials], MAX_PASSES)
+    return [max(rivals, key=attrgetter("log_likelihood")) for rivals in batched(models, starts)]
 
 
-def _warm_up(problem: MixtureProblem, seed: Sequence[int], sample: Batch) -> np.ndarray:
-    """The statistics that a fit on the sample reaches from a k-means start."""
-    vectors, weights = sample[problem.space], row_weights(sample)
-    centres = best_on_sample(Problem(problem.space, problem.k), 1, seed, sample)
-    memberships = np.eye(problem.k)[nearest(vectors, centres)]
-    statistics = np.append(_weighted_moments(vectors, memberships * weights[:, None]), -np.inf)
-    for _ in range(MAX_PASSES):
-        before, statistics = statistics[-1], _expect(_maximise(problem, statistics), sample)
-        if statistics[-1] - before < TOLERANCE / 10 * weights.sum():
-            break
-    return statistics
+def _split_statistics(split: Centres, batch: Batch) -> np.ndarray:
+    """The statistics of a mixture in which each row belongs wholly to its k-means cluster."""
+    return np.append(_weighted_moments(batch[split.space], np.eye(split.k)[split.labels(batch)]), 0)
 
 
 def _expect(model: Mixture, batch: Batch) -> np.ndarray:
     """The model's statistics: each component's moments, flattened, followed by the log likelihood."""
-    (memberships, log_likelihoods), weights = model.explain(batch), row_weights(batch)
-    return np.append(_weighted_moments(batch[model.space], memberships * weights[:, None]), weights @ log_likelihoods)
+    memberships, log_likelihoods = model.explain(batch)
+    return np.append(_weighted_moments(batch[model.space], memberships), log_likelihoods.sum())
 
 
 def _weighted_moments(vectors: np.ndarray, memberships: np.ndarray) -> np.ndarray:

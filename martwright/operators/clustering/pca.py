@@ -6,8 +6,10 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from martwright.operators.passes import Batch, Scanner, map_vectors
+from martwright.functions.arrays import constant_array, dot
+from martwright.operators.passes import Batch, Scanner
 
 
 @dataclass(frozen=True)
@@ -27,7 +29,8 @@ class Components:
 
     def project(self, vectors: str) -> Column:
         """The coordinates of a vector column along the components."""
-        return map_vectors(lambda batch: (batch[vectors] - self.mean) @ self.loadings.T, vectors)
+        centred = F.zip_with(vectors, constant_array(self.mean), lambda value, mean: value - mean)
+        return F.transform(constant_array(self.loadings), lambda direction: dot(centred, direction))
 
 
 def fit_components(df: DataFrame, spaces: Sequence[str]) -> list[Components]:

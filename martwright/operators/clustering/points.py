@@ -1,26 +1,16 @@
 """A cached table of vectors that many clustering models are fitted to."""
 
-import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cached_property
-from threading import Lock
-from typing import Protocol, TypeVar
+from typing import Protocol
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from martwright.operators.passes import Batch, Scanner, map_vectors, to_batch
+from martwright.operators.passes import Batch, Scanner
 from martwright.operators.sampling import SEED, uniform
 from martwright.runtime import cached, spread
 
-T = TypeVar("T")
-
-# Starting points are sought on a sample of this order. The fits that start from them use every row.
-SEEDING_ROWS = 3000
-
 
 class Labelling(Protocol):
     """Anything that puts each vector of the column ``space`` into one of ``k`` clusters, numbered from 0."""
@@ -33,48 +23,19 @@ class Labelling(Protocol):
 
 
 class PointTable(Scanner):
-    """Passes over vector columns of fixed length, where each row also has a repeatable uniform ``draw``."""
-
-    def __init__(self, keyed: DataFrame, key: str):
-        super().__init__(keyed.drop(key))
-        self.keyed, self._sampling = keyed, Lock()
-
-    @cached_property
-    def sample(self) -> Batch:
-        """A weighted sample of, on average, at most twice ``SEEDING_ROWS`` rows.
-
-        Rows far from the origin, around which scaled vectors lie, are drawn more often and get a smaller ``weight``
-        (Bachem, Lucic and Krause, 2018). A uniform sample would miss the few extreme rows that deserve a cluster.
-        """
-        vectors = (name for name, kind in self.df.dtypes if kind.startswith("array"))
-        reach = " + ".join(f"aggregate(`{name}`, 0D, (total, x) -> total + x * x)" for name in vectors)
-        count, total = self.df.selectExpr("count(*)", f"sum({reach})").first()
-        chance = F.expr(f"least(1, {SEEDING_ROWS} * greatest(1 / {count}, try_divide({reach}, {total!r}D)))")
-        return to_batch(self.df.withColumn("weight", 1 / chance).where("draw * weight < 1").toArrow())
-
-    def on_sample(self, searches: Sequence[Callable[[Batch], T]]) -> list[T]:
-        """Run independent searches of the sample on the executors and return their small results in order."""
-        with self._sampling:
-            sample, spark = self.sample, self.df.sparkSession
+    """Passes over the vector and flag columns of ``keyed``, where each row also has a repeatable uniform ``draw``."""
 
-        @F.arrow_udf("binary")
-        def search(numbers: pa.Array) -> pa.Array:
-            return pa.array([pickle.dumps(searches[number](sample)) for number in numbers.to_pylist()])
-
-        tasks = spark.range(len(searches), numPartitions=min(len(searches), spark.sparkContext.defaultParallelism))
-        return [pickle.loads(result) for (result,) in tasks.select(search("id")).collect()]
+    def __init__(self, keyed: DataFrame):
+        scanned = (name for name, kind in keyed.dtypes if kind.startswith(("array", "boolean")))
+        super().__init__(keyed.select("draw", *scanned))
+        self.keyed = keyed
 
 
 @contextmanager
 def cached_points(df: DataFrame, key: str, seed: int = SEED) -> Iterator[PointTable]:
     """The rows, which have a unique ``key``, spread over all cores and cached for the duration of a ``with`` block."""
     with cached(spread(df, key).sortWithinPartitions(key).withColumn("draw", uniform(key, seed))) as keyed:
-        yield PointTable(keyed, key)
-
-
-def label_column(labelling: Labelling) -> Column:
-    """Each row's cluster under the labelling."""
-    return map_vectors(lambda batch: labelling.labels(batch)[:, None], labelling.space)[0].cast("int")
+        yield PointTable(keyed)
 
 
 def distance_factors(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -90,12 +51,19 @@ def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.inner(*distance_factors(points, centres)).clip(0)
 
 
-def row_weights(batch: Batch) -> np.ndarray:
-    """How many rows each row stands for: 1, except in the sample."""
-    return batch.get("weight", np.ones(len(batch["draw"])))
+def in_steps(count: int, width: int) -> Iterator[slice]:
+    """Slices of ``count`` rows, so short that ``width`` numbers for each row stay in a processor's cache."""
+    step = max((1 << 17) // max(width, 1), 1)
+    return (slice(start, start + step) for start in range(0, max(count, 1), step))
+
+
+def nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The index of each vector's nearest centre, the first of equally near ones."""
+    pull, length = -2 * centres.T, np.einsum("ij,ij->i", centres, centres)
+    steps = in_steps(len(vectors), len(centres))
+    return np.concatenate([(vectors[rows] @ pull + length).argmin(axis=1) for rows in steps])
 
 
-def sums_by_label(values: np.ndarray, labels: np.ndarray, k: int, weights: np.ndarray | float = 1.0) -> np.ndarray:
-    """Per label: the total weight of its rows, followed by the weighted sum of each column of ``values``."""
-    members = (labels == np.arange(k)[:, None]) * weights
-    return np.column_stack([members.sum(axis=1), members @ values])
+def sums_by_label(values: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
+    """Per label: the number of its rows, followed by the sum of each column of ``values``."""
+    return np.column_stack([np.bincount(labels, column, k) for column in (None, *values.T)]).astype(float)

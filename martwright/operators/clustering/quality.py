@@ -1,4 +1,4 @@
-"""How well labellings separate their vectors, for many labellings in the same passes and without all pairs."""
+"""How well fitted models separate their vectors, for many models in the same passes and without all pairs."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -6,35 +6,18 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from martwright.operators.checks import DataError
-from martwright.operators.clustering.kmeans import Centres
-from martwright.operators.clustering.points import (
-    Labelling,
-    PointTable,
-    cached_points,
-    distance_factors,
-    label_column,
-    sums_by_label,
-)
-from martwright.operators.evaluation import adjusted_rand
-from martwright.operators.joins import with_scalars
+
+from martwright.operators.clustering.points import Labelling, PointTable, distance_factors, sums_by_label
 from martwright.operators.passes import Batch
-from martwright.operators.reshape import small_table
 
 # Landmarks per cluster: a mean silhouette needs fewer than the silhouette of each single row.
 LANDMARKS_FOR_MEAN = 128
 LANDMARKS_FOR_EACH = 512
 
-# Centroids and landmarks go to every task, and some measures compare every two clusters.
-MAX_CLUSTERS = 4096
-
 # A cluster is cut into shells around its centroid, four for each doubling of the radius,
 # from an eighth of its typical radius upwards.
-_SHELLS = 48
-_MIN_LANDMARKS_PER_SHELL = 6
+SHELLS = 48
+MIN_LANDMARKS_PER_SHELL = 6
 _DISTANCES_PER_STEP = 100_000
 
 
@@ -87,8 +70,8 @@ class Outline:
         """Each row's cluster, its shell counted over all clusters, and its distance to its centroid."""
         labels = self.labelling.labels(batch)
         radii = np.linalg.norm(batch[self.labelling.space] - self.centroids[labels], axis=1)
-        shells = (4 * np.log2((8 * radii / self.typical_radii[labels]).clip(1))).clip(max=_SHELLS - 1)
-        return labels, labels * _SHELLS + shells.astype(int), radii
+        shells = (4 * np.log2((8 * radii / self.typical_radii[labels]).clip(1))).clip(max=SHELLS - 1)
+        return labels, labels * SHELLS + shells.astype(int), radii
 
 
 def outline_clusters(
@@ -99,7 +82,7 @@ def outline_clusters(
     outlines = list(map(_from_moments, labellings, moments))
     shells = [flat.reshape(3, -1) for flat in points.sums([partial(_shell_totals, outline) for outline in outlines])]
     odds = [
-        np.maximum(landmarks / outline.sizes.clip(1).repeat(_SHELLS), _MIN_LANDMARKS_PER_SHELL / counts.clip(1))
+        np.maximum(landmarks / outline.sizes.clip(1).repeat(SHELLS), MIN_LANDMARKS_PER_SHELL / counts.clip(1))
         for outline, (counts, _, _) in zip(outlines, shells, strict=True)
     ]
     drawn = points.pick([partial(_draw_landmarks, *pair) for pair in zip(outlines, odds, strict=True)])
@@ -112,36 +95,6 @@ def assess(points: PointTable, outlines: Sequence[Outline]) -> list[Quality]:
     return [_quality(outline, total) for outline, (total,) in zip(outlines, totals, strict=True)]
 
 
-def score_labelling(vectors: DataFrame, key: str, landmarks: int = LANDMARKS_FOR_MEAN) -> DataFrame:
-    """One row that scores the integer ``label`` given to each ``vector``, also by agreement with its own centroids."""
-    values = np.sort([label for (label,) in vectors.select("label").distinct().take(MAX_CLUSTERS + 1)])
-    if len(values) > MAX_CLUSTERS:
-        raise DataError(f"a labelling with more than {MAX_CLUSTERS} clusters cannot be scored")
-    quality, nearest = [None] * len(Quality._fields), F.col("label")
-    if len(values):
-        with cached_points(vectors.select(key, "vector", "label"), key) as points:
-            outlines = outline_clusters(points, [_GivenLabels("vector", len(values), values)], landmarks)
-            (quality,) = assess(points, outlines)
-        nearest = label_column(Centres("vector", outlines[0].centroids))
-    agreement = adjusted_rand(vectors.withColumn("nearest", nearest), "label", "nearest")
-    return with_scalars(small_table(vectors.sparkSession, [quality], QUALITY_SCHEMA), agreement).selectExpr(
-        "row_count AS point_count", f"{len(values)} AS cluster_count", "min_share", "max_share", "calinski_harabasz",
-        "davies_bouldin", "adjusted_rand", "silhouette",
-    )
-
-
-@dataclass(frozen=True)
-class _GivenLabels:
-    """The labelling that the column ``label`` states, out of the sorted ``values``."""
-
-    space: str
-    k: int
-    values: np.ndarray
-
-    def labels(self, batch: Batch) -> np.ndarray:
-        return np.searchsorted(self.values, batch["label"])
-
-
 def _mean_distances(offsets: np.ndarray, marks: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Each row's weighted mean distance to the landmarks. Measured from the centroid, single precision is enough."""
     left, right = (factor.astype(np.float32) for factor in distance_factors(offsets, marks))
@@ -166,7 +119,7 @@ def _from_moments(labelling: Labelling, flat: np.ndarray) -> Outline:
 
 def _shell_totals(outline: Outline, batch: Batch) -> np.ndarray:
     _, shells, radii = outline.locate(batch)
-    return np.array([np.bincount(shells, radii**power, outline.labelling.k * _SHELLS) for power in range(3)])
+    return np.array([np.bincount(shells, radii**power, outline.labelling.k * SHELLS) for power in range(3)])
 
 
 def _draw_landmarks(outline: Outline, odds: np.ndarray, batch: Batch) -> np.ndarray:
@@ -181,10 +134,10 @@ def _complete(outline: Outline, shell_totals: np.ndarray, flat: np.ndarray) -> O
     stands_for = counts[shells] / np.bincount(shells)[shells]
     landmarks = []
     for cluster in range(outline.labelling.k):
-        members = shells // _SHELLS == cluster
+        members = shells // SHELLS == cluster
         marks, weights = drawn[members, 1:], stands_for[members] / max(stands_for[members].sum(), 1)
         landmarks.append((marks - weights @ marks, weights))
-    by_cluster = distances.reshape(-1, _SHELLS).sum(axis=1)
+    by_cluster = distances.reshape(-1, SHELLS).sum(axis=1)
     return replace(outline, distance_sums=by_cluster, inertia=float(squares.sum()), landmarks=landmarks)
 
 

@@ -4,6 +4,7 @@ Iterative fits use these to serve many models with each scan of the data.
 """
 
 import math
+import warnings
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -37,6 +38,16 @@ BatchFunction = Callable[[Batch], np.ndarray]
 _PARTIALS = "number int, content binary"
 
 
+class ConvergenceWarning(UserWarning):
+    """A fit used up its passes before it converged."""
+
+
+def report_unconverged(fits: Sequence[object], passes: int) -> None:
+    """Warn that the fits, if there are any, are returned as they stood after their last pass."""
+    if fits:
+        warnings.warn(f"not converged after {passes} passes: {', '.join(map(str, fits))}", ConvergenceWarning, 3)
+
+
 class Scanner:
     """Repeated passes over one frame, which should be cached.
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.aggregates import population_std
+from martwright.functions.numbers import finite
 from martwright.operators.quantiles import Distribution
 from martwright.operators.reshape import melt, melt_numbers
 
@@ -28,14 +29,14 @@ class FeatureScale:
     divisor: float = 1.0
 
     @property
-    def sql(self) -> str:
-        """All the steps as one SQL expression."""
-        value = f"coalesce(`{self.name}`, {self.fill!r}D)"
+    def column(self) -> Column:
+        """All the steps as one expression. A value that is not finite counts as missing."""
+        value = F.coalesce(finite(self.name), F.lit(self.fill))
         if self.clip:
-            value = f"greatest({self.clip[0]!r}D, least({self.clip[1]!r}D, {value}))"
+            value = F.greatest(F.lit(self.clip[0]), F.least(F.lit(self.clip[1]), value))
         if self.log:
-            value = f"log1p(greatest(0D, {value}))"
-        return f"({value} - ({self.centre!r}D)) / {self.divisor!r}D"
+            value = F.log1p(F.greatest(F.lit(0.0), value))
+        return (value - self.centre) / self.divisor
 
     def reshaped(self, value: float) -> float:
         """One known value after clipping and the logarithm."""
@@ -53,7 +54,7 @@ Scaler = Sequence[FeatureScale]
 
 def scaled_vector(scaler: Scaler) -> Column:
     """The scaled features as one array."""
-    return F.expr(f"array({', '.join(feature.sql for feature in scaler)})")
+    return F.array(*(feature.column for feature in scaler))
 
 
 def fit_scalers(
@@ -98,7 +99,8 @@ def _order_statistics(df: DataFrame, features: Sequence[str]) -> dict[str, dict[
         skipping_nulls = f"{index} - ({rows} - value_count)"
         indices[f"at_{index}"] = f"""CASE WHEN {index} < value_count div 2 THEN {index}
             WHEN {skipping_nulls} >= value_count div 2 THEN {skipping_nulls} END"""
-    found = Distribution(melt_numbers(df, [], features), "value", ["feature"]).values_at(**indices).collect()
+    known = melt_numbers(df, [], features).withColumn("value", finite("value"))
+    found = Distribution(known, "value", ["feature"]).values_at(**indices).collect()
 
     marks = {name: dict.fromkeys(positions, (0.0, 0.0, 0.0)) for name in features}
     for row in found:

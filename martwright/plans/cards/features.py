@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from itertools import accumulate, count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwright.operators.clustering.pca import Components, fit_components
 from martwright.operators.clustering.points import PointTable, cached_points
@@ -40,8 +41,11 @@ class Preprocessing:
 
     def apply(self, customers: DataFrame, name: str) -> DataFrame:
         """Add each customer's vector as the column ``name``."""
-        scaled = customers.withColumn(name, scaled_vector(self.scaler))
-        return scaled.withColumn(name, self.components.project(name)) if self.components else scaled
+        if not self.components:
+            return customers.withColumn(name, scaled_vector(self.scaler))
+        # The generator keeps the optimiser from scaling a row anew for each component.
+        scaled = customers.withColumn(name, F.explode(F.array(scaled_vector(self.scaler))))
+        return scaled.withColumn(name, self.components.project(name))
 
 
 def fit_recipes(customers: DataFrame, recipes: Sequence[str]) -> dict[str, Preprocessing]:

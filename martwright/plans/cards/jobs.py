@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.clustering.quality import score_labelling
+from martwright.operators.clustering.given_labels import score_labelling
 from martwright.operators.correlation import rank_correlations
 from martwright.operators.profiling import describe_numbers, histogram
 from martwright.operators.reshape import melt, melt_numbers
@@ -59,7 +59,29 @@ def card_segmentation(spark: SparkSession, source_dir: str, output_dir: str | No
 def card_segment_profiles(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe each customer segment by its size and by how each feature departs from the average."""
     model_path = Warehouse(spark, output_dir).path("segment_model")
-    return segments.segment_profiles(segments.segment_customers(_customers(spark, source_dir), model_path))
+    scored = segments.segment_customers(_customers(spark, source_dir), model_path, silhouettes=False)
+    return segments.segment_profiles(scored)
+
+
+def card_segment_scoring(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Assign every customer, unseen ones included, to a segment with a saved model, and export the assignments.
+
+    With a ``model_path`` nothing is fitted. Without one, a model is first fitted and saved for the established
+    customers alone; those whose id ends in 0 or 5 are treated as new.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    customers = _customers(spark, source_dir).withColumn("is_new", F.right(KEY, F.lit(1)).isin("0", "5"))
+    established = customers.where("NOT is_new")
+    if model_path is None and not established.isEmpty():
+        model_path = warehouse.path("segment_model")
+        segments.train_segment_model(established, model_path)
+    assignments = segments.score_with_saved_model(customers, model_path).select(
+        KEY, "is_new", "point", "segment_no", "segment_name", "distance", "confidence_margin"
+    )
+    warehouse.export_csv(segment_assignments=assignments)
+    return assignments
 
 
 def card_mixture_segments(spark: SparkSession, source_dir: str, form: str = "diag") -> DataFrame:
@@ -87,7 +109,8 @@ def cluster_quality(spark: SparkSession, source_dir: str, dimensions: int = 64)
     """Score the given labelling of the embeddings for separation, balance and agreement with its own centroids."""
     usable = f"label IS NOT NULL AND size(embedding) = {dimensions} AND forall(embedding, x -> abs(x) < float('inf'))"
     embeddings = read_table(spark, source_dir, "embeddings").where(usable)
-    return score_labelling(embeddings.withColumn("vector", F.col("embedding").cast("array<double>")), "vec_id")
+    vectors = embeddings.withColumn("vector", F.col("embedding").cast("array<double>"))
+    return score_labelling(vectors, "vec_id", dimensions)
 
 
 def _customers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,18 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.aggregates import population_std
-from martwright.functions.arrays import position_of_max
+from martwright.functions.arrays import constant_array, position_of_max, squared_distance
+from martwright.functions.numbers import finite
+from martwright.operators.checks import DataError, require_columns
 from martwright.operators.clustering.kmeans import Centres, Problem, fit_kmeans
 from martwright.operators.clustering.mixture import MixtureProblem, fit_mixtures
 from martwright.operators.clustering.pca import Components
-from martwright.operators.clustering.points import PointTable, label_column
+from martwright.operators.clustering.points import PointTable
 from martwright.operators.clustering.quality import LANDMARKS_FOR_EACH, outline_clusters
-from martwright.operators.passes import Batch, map_vectors
+from martwright.operators.passes import map_vectors
 from martwright.operators.quantiles import Distribution
 from martwright.operators.reshape import melt_numbers, small_table
 from martwright.operators.scaling import FeatureScale
 from martwright.plans.cards.features import FEATURES, KEY, SEGMENT_RECIPE, Preprocessing, fit_recipes, point_table
-from martwright.runtime import checkpoint, spread
+from martwright.runtime import checkpoint
 
 SEGMENTS = 5
 
@@ -43,31 +45,24 @@ class SegmentModel:
     @classmethod
     def fit(cls, points: PointTable, preprocessing: Preprocessing, segments: int = SEGMENTS) -> "SegmentModel":
         """Cluster the points, and number the segments by descending size so that a refit keeps its numbering."""
-        found = find_centres(points, segments)
-        sizes = points.keyed.groupBy(label_column(found)).agg(-F.count("*"), F.min(KEY)).collect()
-        centres = found.centres[[cluster for cluster, *_ in sorted(sizes, key=lambda row: row[1:])]]
+        found = find_centres(points, segments).centres
+        sizes = _with_nearest(points.keyed, found).groupBy("segment_no").agg(-F.count("*"), F.min(KEY)).collect()
+        centres = found[[number - 1 for number, *_ in sorted(sizes, key=lambda row: row[1:])]]
         traits = centres @ preprocessing.components.loadings
         return cls(preprocessing, centres, [_name(number, trait) for number, trait in enumerate(traits, 1)])
 
     def score(self, customers: DataFrame) -> DataFrame:
-        """Add each customer's point, nearest segment, distance to it, and lead over the second nearest."""
-
-        def distances(batch: Batch) -> np.ndarray:
-            return np.linalg.norm(batch[SEGMENT_RECIPE][:, None, :] - self.centres, axis=2)
-
-        return (
-            self.preprocessing.apply(customers, SEGMENT_RECIPE)
-            .withColumn("distances", map_vectors(distances, SEGMENT_RECIPE))
-            .selectExpr(
-                "* EXCEPT (distances)",
-                "array_min(distances) AS distance",
-                "int(array_position(distances, distance)) AS segment_no",
-                "get(sort_array(distances), 1) AS runner_up",
-                "(runner_up - distance) / greatest(runner_up, 1e-9) AS confidence_margin",
-            )
-            .withColumn("segment_name", F.element_at(F.lit(self.names), F.col("segment_no")))
-            .drop("runner_up")
-        )
+        """Add each customer's point, nearest segment, distance to it, and lead over the second nearest.
+
+        Each row is scored on its own, in the JVM. Input that lacks a feature of the model stops the job.
+        """
+        require_columns(customers.columns, (feature.name for feature in self.preprocessing.scaler), "the customers")
+        return self.assign(self.preprocessing.apply(customers, SEGMENT_RECIPE))
+
+    def assign(self, points: DataFrame) -> DataFrame:
+        """``score`` for customers who already have their point."""
+        name = F.element_at(F.lit(self.names), F.col("segment_no"))
+        return _with_nearest(points, self.centres).withColumn("segment_name", name)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as one JSON document, replacing an earlier model."""
@@ -89,7 +84,20 @@ class SegmentModel:
 
 def find_centres(points: PointTable, segments: int = SEGMENTS) -> Centres:
     """The best of 50 starts, refined until practically no customer changes segment."""
-    return fit_kmeans(points, [Problem(SEGMENT_RECIPE, segments)], starts=10, finalists=5, tolerance=1e-10)[0]
+    return fit_kmeans(points, [Problem(SEGMENT_RECIPE, segments)], starts=50, tolerance=1e-10)[0]
+
+
+def _with_nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    distances = F.transform(constant_array(centres), lambda centre: F.sqrt(squared_distance(SEGMENT_RECIPE, centre)))
+    # The generator keeps the optimiser from working out the point anew for each centre.
+    located = points.withColumn(SEGMENT_RECIPE, F.explode(F.array(SEGMENT_RECIPE))).withColumn("distances", distances)
+    return located.selectExpr(
+        "* EXCEPT (distances)",
+        "array_min(distances) AS distance",
+        "int(array_position(distances, distance)) AS segment_no",
+        "get(sort_array(distances), 1) AS runner_up",
+        "(runner_up - distance) / greatest(runner_up, 1e-9) AS confidence_margin",
+    ).drop("runner_up")
 
 
 def _name(number: int, traits: np.ndarray) -> str:
@@ -98,22 +106,45 @@ def _name(number: int, traits: np.ndarray) -> str:
     return f"S{number}: " + ", ".join(f"{'high' if traits[at] > 0 else 'low'} {FEATURES[at]}" for at in marked)
 
 
-def segment_customers(customers: DataFrame, model_path: str) -> DataFrame:
-    """Fit and save the model, then add each customer's segment, confidence and silhouette.
+def segment_customers(customers: DataFrame, model_path: str, silhouettes: bool = True) -> DataFrame:
+    """Fit and save the model, then add each customer's segment, confidence and, if wanted, silhouette.
 
     Customers are scored with the reloaded model, which shows that what was saved is enough to score new ones.
     """
     spark = customers.sparkSession
     if customers.isEmpty():
-        return customers.withColumns({name: F.lit(None).cast(kind) for name, kind in _ASSIGNMENT.items()})
+        return _unassigned(customers)
     fitted = fit_recipes(customers, [SEGMENT_RECIPE])
-    with point_table(customers, fitted) as points:
+    with point_table(customers, fitted, FEATURES) as points:
         SegmentModel.fit(points, fitted[SEGMENT_RECIPE]).save(spark, model_path)
         model = SegmentModel.load(spark, model_path)
-        (outline,) = outline_clusters(points, [Centres(SEGMENT_RECIPE, model.centres)], LANDMARKS_FOR_EACH)
-    silhouette = map_vectors(lambda batch: outline.silhouettes(batch)[:, None], SEGMENT_RECIPE)[0]
-    scored = model.score(spread(customers, KEY)).withColumn("silhouette", silhouette)
-    return checkpoint(scored.select(*customers.columns, *_ASSIGNMENT))
+        scored = model.score(points.keyed)
+        if silhouettes:
+            (outline,) = outline_clusters(points, [Centres(SEGMENT_RECIPE, model.centres)], LANDMARKS_FOR_EACH)
+            silhouette = map_vectors(lambda batch: outline.silhouettes(batch)[:, None], SEGMENT_RECIPE)[0]
+            scored = scored.withColumn("silhouette", silhouette)
+        return checkpoint(scored.select(KEY, *FEATURES, *(name for name in _ASSIGNMENT if name in scored.columns)))
+
+
+def train_segment_model(customers: DataFrame, model_path: str) -> None:
+    """Fit the preprocessing and the segments to these customers, of whom there must be some, and save the model."""
+    if customers.isEmpty():
+        raise DataError("there are no customers to fit the segments to")
+    fitted = fit_recipes(customers, [SEGMENT_RECIPE])
+    with point_table(customers, fitted) as points:
+        SegmentModel.fit(points, fitted[SEGMENT_RECIPE]).save(customers.sparkSession, model_path)
+
+
+def score_with_saved_model(customers: DataFrame, model_path: str | None) -> DataFrame:
+    """Add each customer's ``point`` and segment under a saved model, fitting nothing; nulls if there is no model."""
+    if model_path is None:
+        return _unassigned(customers).withColumn("point", F.lit(None).cast("array<double>"))
+    scored = SegmentModel.load(customers.sparkSession, model_path).score(customers)
+    return scored.withColumnRenamed(SEGMENT_RECIPE, "point")
+
+
+def _unassigned(customers: DataFrame) -> DataFrame:
+    return customers.withColumns({name: F.lit(None).cast(kind) for name, kind in _ASSIGNMENT.items()})
 
 
 def soft_segments(customers: DataFrame, form: str, components: int = SEGMENTS) -> DataFrame:
@@ -139,7 +170,7 @@ def soft_segments(customers: DataFrame, form: str, components: int = SEGMENTS) -
 
 def segment_profiles(scored: DataFrame) -> DataFrame:
     """Per segment and feature: the segment's size and share, and the feature's mean, median and mean z-score."""
-    values = melt_numbers(scored, ["segment_no", "segment_name"], FEATURES)
+    values = melt_numbers(scored, ["segment_no", "segment_name"], FEATURES).withColumn("value", finite("value"))
     cell = ["segment_no", "feature"]
     medians = Distribution(values, "value", cell).quantiles(median_value=0.5)
     overall = values.groupBy("feature").agg(

@@ -6,7 +6,7 @@ from statistics import fmean
 import numpy as np
 from pyspark.sql import DataFrame
 
-from martwright.operators.clustering.hierarchy import fit_hierarchy
+from martwright.operators.clustering.hierarchy import SUMMARY_RADIUS, summarise, ward_cuts
 from martwright.operators.clustering.kmeans import Problem, fit_kmeans
 from martwright.operators.clustering.mixture import MixtureProblem, fit_mixtures
 from martwright.operators.clustering.quality import QUALITY_SCHEMA, assess, outline_clusters
@@ -18,8 +18,9 @@ from martwright.plans.cards.features import KEY, SEGMENT_RECIPE, fit_recipes, po
 from martwright.plans.cards.segments import SEGMENTS, find_centres
 from martwright.runtime import in_parallel
 
-# Candidates that are only compared need not be refined as far as the segments themselves.
-_COMPARISON_EFFORT = {"starts": 30, "tolerance": 1e-3}
+# The number of k-means starts for a candidate in a comparison, and for a refit on a subsample.
+COMPARISON_STARTS = 30
+REFIT_STARTS = 20
 
 
 def compare_recipes(customers: DataFrame, recipes: Sequence[str], cluster_counts: Sequence[int]) -> DataFrame:
@@ -29,14 +30,16 @@ def compare_recipes(customers: DataFrame, recipes: Sequence[str], cluster_counts
         return small_table(spark, [], schema)
     problems = [Problem(recipe, k) for recipe in recipes for k in cluster_counts]
     with point_table(customers, fit_recipes(customers, recipes)) as points:
-        models = fit_kmeans(points, problems, **_COMPARISON_EFFORT)
+        models = fit_kmeans(points, problems, COMPARISON_STARTS)
         scores = assess(points, outline_clusters(points, models))
     rows = ((model.space, *model.centres.shape, *score) for model, score in zip(models, scores, strict=True))
     return small_table(spark, rows, schema)
 
 
-def compare_algorithms(customers: DataFrame, cluster_counts: Sequence[int]) -> DataFrame:
-    """The quality of k-means, two forms of Gaussian mixture and Ward's hierarchy on the segmentation's points."""
+def compare_algorithms(
+    customers: DataFrame, cluster_counts: Sequence[int], radius: float = SUMMARY_RADIUS
+) -> DataFrame:
+    """The quality of k-means, two forms of Gaussian mixture and Ward's hierarchy over summaries of ``radius``."""
     spark, schema = customers.sparkSession, f"algorithm string, k int, bic double, {QUALITY_SCHEMA}"
     if customers.isEmpty():
         return small_table(spark, [], schema)
@@ -46,9 +49,9 @@ def compare_algorithms(customers: DataFrame, cluster_counts: Sequence[int]) -> D
         flat, mixtures, levels = in_parallel(
             spark,
             [
-                lambda: fit_kmeans(points, splits, **_COMPARISON_EFFORT),
+                lambda: fit_kmeans(points, splits, COMPARISON_STARTS),
                 lambda: fit_mixtures(points, blends),
-                lambda: fit_hierarchy(points, SEGMENT_RECIPE),
+                lambda: ward_cuts(summarise(points, SEGMENT_RECIPE, radius), max(cluster_counts)),
             ],
         )
         entrants = [
@@ -71,7 +74,8 @@ def stability(customers: DataFrame, runs: int, share: float) -> DataFrame:
     subsets = {f"in_run_{run}": uniform(KEY, SEED + run) < share for run in range(1, runs + 1)}
     problems = [Problem(SEGMENT_RECIPE, SEGMENTS, subset) for subset in subsets]
     with point_table(customers.withColumns(subsets), fit_recipes(customers, [SEGMENT_RECIPE]), list(subsets)) as points:
-        whole, refits = in_parallel(spark, [lambda: find_centres(points), lambda: fit_kmeans(points, problems)])
+        fits = [lambda: find_centres(points), lambda: fit_kmeans(points, problems, REFIT_STARTS)]
+        whole, refits = in_parallel(spark, fits)
 
         def all_labels(batch: Batch) -> np.ndarray:
             return np.column_stack([model.labels(batch) for model in (whole, *refits)])

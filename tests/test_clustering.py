@@ -4,14 +4,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from martwright.operators.clustering.hierarchy import ward_cuts
+from martwright.operators.checks import DataError
+from martwright.operators.clustering.given_labels import score_labelling
+from martwright.operators.clustering.hierarchy import summarise, ward_cuts
 from martwright.operators.clustering.kmeans import Centres, Problem, fit_kmeans
 from martwright.operators.clustering.mixture import MixtureProblem, fit_mixtures
 from martwright.operators.clustering.points import cached_points
 from martwright.operators.clustering.quality import assess, outline_clusters
-from martwright.operators.passes import Scanner
+from martwright.operators.passes import ConvergenceWarning, Scanner
 from martwright.operators.reshape import small_table
 from martwright.plans.cards import jobs
+from martwright.plans.cards.features import FEATURES, LONG_TAILED
 from martwright.plans.cards.segments import SegmentModel
 from martwright.sources.tables import read_table
 from tests.support import keyed, read_export, read_source, rows, stated, write_source
@@ -26,11 +29,14 @@ def centroids(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def silhouettes(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    members = labels[:, None] == np.unique(labels)
-    sums = np.vstack([distances(part, points) @ members for part in np.array_split(points, len(points) // 500 + 1)])
-    company = members @ members.sum(0) - 1
-    inside, outside = sums[members] / company.clip(1), np.where(members, np.inf, sums / members.sum(0)).min(1)
-    return np.where(company > 0, (outside - inside) / np.maximum(inside, outside), 0)
+    _, labels, sizes = np.unique(labels, return_inverse=True, return_counts=True)
+    grouped, inside, outside = points[np.argsort(labels)], np.empty(len(points)), np.empty(len(points))
+    for part in np.array_split(np.arange(len(points)), len(points) // 500 + 1):
+        sums = np.add.reduceat(distances(points[part], grouped), np.cumsum(sizes) - sizes, axis=1)
+        is_own = labels[part, None] == np.arange(len(sizes))
+        inside[part] = (sums / (sizes - 1).clip(1))[is_own]
+        outside[part] = np.where(is_own, np.inf, sums / sizes).min(1)
+    return np.where(sizes[labels] > 1, (outside - inside) / np.maximum(inside, outside), 0)
 
 
 def separation(points: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -38,9 +44,9 @@ def separation(points: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     labels, means = np.unique(labels, return_inverse=True)[1], centroids(points, labels)
     radii, n, k = np.linalg.norm(points - means[labels], axis=1), len(points), len(means)
     between = ((points - points.mean(0)) ** 2).sum() - radii @ radii
-    scatter = [radii[labels == c].mean() for c in range(k)]
+    scatter = np.bincount(labels, radii) / np.bincount(labels)
     ratios = [
-        max((scatter[a] + scatter[b]) / np.linalg.norm(means[a] - means[b]) for b in range(k) if b != a)
+        (np.delete(scatter + scatter[a], a) / np.delete(np.linalg.norm(means - means[a], axis=1), a)).max()
         for a in range(k)
     ]
     return between / (k - 1) / (radii @ radii / (n - k)), np.mean(ratios)
@@ -78,14 +84,14 @@ def test_partial_sums_merge_through_a_tree(spark):
     assert total.tolist() == [sum(range(201, 1000))] and count.tolist() == [799] * 4
 
 
-def test_planted_clusters_are_found_beyond_the_seeding_sample(spark):
+def test_planted_clusters_are_found_by_every_method(spark):
     random = np.random.default_rng(5)
     planted, truth = np.array([[0, 0, 0], [9, 0, 0], [0, 30, 0]]), random.choice(3, 9000, p=[0.6, 0.3, 0.1])
     vectors = planted[truth] + random.standard_t(5, (9000, 3))
     with cached_points(small_table(spark, enumerate(vectors.tolist()), "id long, v array<double>"), "id") as points:
         flat, leaves = fit_kmeans(points, [Problem("v", 3), Problem("v", 12)], tolerance=1e-9)
         mixtures = fit_mixtures(points, [MixtureProblem("v", 3, form) for form in ("diag", "tied", "full")])
-        models = [flat, ward_cuts(leaves)[3], *mixtures, leaves]
+        models = [flat, ward_cuts(leaves, 3)[3], *mixtures, leaves]
         scores = assess(points, outline_clusters(points, models))
     assert flat.sizes.sum() == 9000 and mixtures[0].weights == pytest.approx([0.6, 0.3, 0.1], abs=0.02)
     for model, score in zip(models, scores, strict=True):
@@ -99,13 +105,23 @@ def test_one_extreme_row_gets_a_cluster_of_its_own(spark):
     vectors = spark.range(60_000).selectExpr("id", "array(if(id = 123, 1e4, sin(id)), cos(id)) AS v")
     with cached_points(vectors, "id") as points:
         (model,) = fit_kmeans(points, [Problem("v", 2)])
-        assert len(points.sample["v"]) < 6000
+        with pytest.warns(ConvergenceWarning, match="after 1 passes"):
+            fit_kmeans(points, [Problem("v", 5)], max_passes=1)
     assert sorted(model.sizes) == [1, 59_999]
 
 
+def test_the_radius_sets_how_finely_rows_are_summarised(spark):
+    vectors = np.random.default_rng(2).normal(size=(3000, 2))
+    with cached_points(small_table(spark, enumerate(vectors.tolist()), "id long, v array<double>"), "id") as points:
+        summaries = {radius: summarise(points, "v", radius) for radius in (5, 0.8, 0.2)}
+    assert summaries[5].k == 1 < summaries[0.8].k < 48 < summaries[0.2].k
+    for radius, leaves in summaries.items():
+        assert leaves.sizes.sum() == 3000 and (distances(vectors, leaves.centres).min(1) ** 2).mean() <= radius**2
+
+
 def test_ward_merges_the_cheapest_pair_first():
     leaves = Centres("v", np.array([[0.0], [2.0], [10.0], [13.0]]), sizes=np.array([100.0, 100.0, 1.0, 1.0]))
-    groups = {k: cut.groups.tolist() for k, cut in ward_cuts(leaves).items()}
+    groups = {k: cut.groups.tolist() for k, cut in ward_cuts(leaves, 4).items()}
     # Joining the two heavy clusters would add 50 * 2^2 = 200; adding the light pair to one adds 200/102 * 9.5^2 = 177.
     assert groups == {4: [0, 1, 2, 3], 3: [0, 1, 2, 2], 2: [0, 1, 1, 1]}
 
@@ -142,6 +158,49 @@ def test_segmentation(spark, large_tables, tmp_path):
     assert len(read_export(tmp_path, "segment_assignments")) == profile.customers.sum() == len(points)
 
 
+def test_new_customers_are_scored_without_touching_the_model(spark, rough_tables, tmp_path):
+    found = jobs.card_segment_scoring(spark, rough_tables, str(tmp_path)).toPandas().set_index("cust_id").sort_index()
+    table = read_source(rough_tables, "card_holders")
+    is_new = table.cust_id.str.endswith(("0", "5"))
+    table[~is_new].to_parquet(tmp_path / "card_holders.parquet", index=False)
+    points, known = np.stack(found.point), ~found.is_new.to_numpy()
+    assert set(found.index[found.is_new]) == set(table.cust_id[is_new])
+    assert np.allclose(abs(points[known]), abs(principal(scaled_cards(str(tmp_path))["log_robust"], 0.9)[0]))
+    gaps = distances(points, centroids(points[known], found.segment_no.to_numpy()[known]))
+    assert (gaps.argmin(1) + 1 == found.segment_no).all() and np.allclose(gaps.min(1), found.distance)
+    assert len(read_export(tmp_path, "segment_assignments")) == len(table)
+
+    table[is_new].to_parquet(tmp_path / "card_holders.parquet")
+    model_path = str(tmp_path / "segment_model")
+    alone = jobs.card_segment_scoring(spark, str(tmp_path), model_path=model_path)
+    assert rows(alone, "cust_id", "distance") == list(found.distance[found.is_new].items())
+    with pytest.raises(DataError, match="tenure"):
+        SegmentModel.load(spark, model_path).score(read_table(spark, rough_tables, "card_holders").drop("tenure"))
+
+
+def test_values_that_are_not_finite_are_scaled_like_missing_ones(spark, tmp_path):
+    balances = [1.0, 5.0, 30.0, None, float("nan"), float("inf"), -float("inf")]
+    records = [{"cust_id": str(number), "balance": balance} for number, balance in enumerate(balances)]
+    source = write_source(tmp_path, "card_holders", records)
+    found = keyed(jobs.card_feature_scaling(spark, source), "cust_id", "recipe")
+    for (customer, recipe), row in found.items():
+        assert np.isfinite(row.features).all()
+        assert (row.features == found["1", recipe].features) == (customer not in "02")
+
+
+def test_a_small_planted_segment_is_found_among_many_customers(spark, tmp_path):
+    random, sizes = np.random.default_rng(3), [3000, 2000, 1200, 780, 20]
+    levels = np.vstack([random.uniform(2, 6, (4, len(FEATURES))), np.full(len(FEATURES), 30)]).repeat(sizes, axis=0)
+    table = pd.DataFrame(levels + random.normal(0, 0.05, levels.shape), columns=FEATURES)
+    table[list(LONG_TAILED)] = np.expm1(table[list(LONG_TAILED)])
+    table.assign(cust_id=table.index.astype(str)).to_parquet(tmp_path / "card_holders.parquet")
+    search = keyed(jobs.card_cluster_search(spark, str(tmp_path)), "recipe", "k")
+    assert search["log_robust", 5][-2:] == pytest.approx((20 / 7000, 3000 / 7000))
+    components = jobs.card_mixture_segments(spark, str(tmp_path)).groupBy("component_no").count()
+    assert rows(components) == list(enumerate(sizes, 1))
+    assert jobs.card_cluster_stability(spark, str(tmp_path)).first().min_rand == pytest.approx(1)
+
+
 def test_identical_customers_share_one_segment(spark, tmp_path):
     source = write_source(tmp_path, "card_holders", [{"cust_id": name, "balance": 5.0} for name in "abc"])
     assert rows(jobs.card_segmentation(spark, source), "segment_no", "distance", "silhouette") == [(1, 0.0, 0.0)] * 3
@@ -193,11 +252,25 @@ def test_segments_are_stable(spark, tables):
 def test_quality_of_a_given_labelling(spark, large_tables):
     table = read_source(large_tables, "embeddings")
     points, labels = np.stack(table.embedding).astype(float), table.label.to_numpy()
-    found = jobs.cluster_quality(spark, large_tables).first()
+    assert_quality(jobs.cluster_quality(spark, large_tables).first(), points, labels)
+
+
+def test_quality_of_five_thousand_labels_with_a_hot_one(spark, as_if_large):
+    random = np.random.default_rng(4)
+    labels = np.concatenate([np.arange(5000), random.integers(5000, size=1700), np.full(3300, 7)])
+    points = random.normal(size=(5000, 4))[labels] + random.normal(0, 0.2, (10_000, 4))
+    records = zip(range(10_000), labels.tolist(), points.tolist())
+    found = score_labelling(small_table(spark, records, "id long, label int, vector array<double>"), "id", 4).first()
+    assert found[:4] == (10_000, 5000, 1e-4, np.mean(labels == 7))
+    assert_quality(found, points, labels)
+
+
+def assert_quality(found, points: np.ndarray, labels: np.ndarray) -> None:
     assert (found.calinski_harabasz, found.davies_bouldin) == pytest.approx(separation(points, labels))
     assert found.silhouette == pytest.approx(silhouettes(points, labels).mean(), abs=0.02)
-    cells = pd.crosstab(labels, distances(points, centroids(points, labels)).argmin(1)).to_numpy()
-    both, first, second, pairs = ((n * (n - 1) / 2).sum() for n in (cells, cells.sum(1), cells.sum(0), cells.sum()))
+    cells = pd.DataFrame({"given": labels, "nearest": distances(points, centroids(points, labels)).argmin(1)})
+    sizes = cells.value_counts(), cells.given.value_counts(), cells.nearest.value_counts(), np.int64(len(cells))
+    both, first, second, pairs = ((n * (n - 1) / 2).sum() for n in sizes)
     assert found.adjusted_rand == pytest.approx(
         (both - first * second / pairs) / ((first + second) / 2 - first * second / pairs)
     )
