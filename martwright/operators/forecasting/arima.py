@@ -23,7 +23,7 @@ _LIMIT = 0.999
 
 
 def forecast(history: np.ndarray, candidates: Sequence[str], period: int, horizon: int) -> list[Fit | None]:
-    """Fit the candidates together. One whose order leaves no observations to fit on fails."""
+    """Fit the candidates together. One that does not converge, or whose order leaves nothing to fit on, fails."""
     orders = np.array([[*map(int, name.replace("x", ",").split(",")), 0, 0, 0][:6] for name in candidates])
     p, d, q, seasonal_p, seasonal_d, seasonal_q = orders.T
     has_mean = (d == 0) & np.array(["x" not in name for name in candidates])
@@ -38,7 +38,7 @@ def forecast(history: np.ndarray, candidates: Sequence[str], period: int, horizo
 
     slots = np.arange(_MAX_ORDER)
     used = np.column_stack([slots < p[:, None], slots < q[:, None], seasonal_p, seasonal_q]).astype(float)
-    best = minimise_squares(errors, 0 * used, -_LIMIT * used, _LIMIT * used, steps=14)
+    best, converged = minimise_squares(errors, 0 * used, -_LIMIT * used, _LIMIT * used)
     shocks = scale * _innovations(stationary, best[:, None], first, period)[:, 0]
     ar, ma = _coefficients(best[:, :3].T).T, _coefficients(best[:, 3:6].T).T
 
@@ -49,9 +49,11 @@ def forecast(history: np.ndarray, candidates: Sequence[str], period: int, horizo
         likelihood = (n - len(differences[c]) + 1) * (np.log(2 * np.pi * variance) + 1)
         path = _extend(centred[c], np.convolve(shocks[c], right)[n:], left, horizon) + has_mean[c] * history.mean()
         response = _extend(np.zeros(0), right, left, horizon)
-        return Fit(path, likelihood + 2 * (used[c].sum() + has_mean[c] + 1), np.sqrt(variance * np.cumsum(response**2)))
+        aic, spread = likelihood + 2 * (used[c].sum() + has_mean[c] + 1), np.sqrt(variance * np.cumsum(response**2))
+        terms = ar[c, : p[c]], -ma[c, : q[c]], has_mean[c] * history.mean()
+        return Fit(path, aic, spread, *terms, shocks[c, first[c] :])
 
-    return [fit(c) if n - first[c] > used[c].sum() else None for c in range(len(candidates))]
+    return [fit(c) if converged[c] and n - first[c] > used[c].sum() else None for c in range(len(candidates))]
 
 
 def _innovations(stationary: np.ndarray, trial: np.ndarray, first: np.ndarray, period: int) -> np.ndarray:

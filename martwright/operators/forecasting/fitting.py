@@ -9,26 +9,38 @@ import numpy as np
 # of shape (candidates, variants, times). One call thus gives all the finite differences.
 Errors = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
+# A fit has converged once a step changes its squared error by less than this share. One that has not after so many
+# steps, which is a hundred times the usual number, is reported as failed.
+TOLERANCE = 1e-9
+MAX_STEPS = 5000
+
+# Series are scaled to about 1. An error that tends to 0 would never settle by its own share, but does by that of this.
+_NEAR_EXACT = 1e-3
 _PROBE = 1e-6
-_SETTLED = 2e-5
 
 
 class Fit(NamedTuple):
-    """A candidate's forecast and, where the family has them, its AIC and the forecast's standard errors."""
+    """A candidate's forecast and, where the family has them, its AIC, standard errors, terms and residuals."""
 
     forecast: np.ndarray
     aic: float | None = None
     standard_errors: np.ndarray | None = None
+    ar: np.ndarray | None = None
+    ma: np.ndarray | None = None
+    fitted_mean: float | None = None
+    residuals: np.ndarray | None = None
 
 
-def minimise_squares(errors: Errors, start: np.ndarray, lower: np.ndarray, upper: np.ndarray, steps: int) -> np.ndarray:
-    """Bounded Levenberg-Marquardt on each row of ``start``; a parameter with equal bounds stays fixed."""
+def minimise_squares(
+    errors: Errors, start: np.ndarray, lower: np.ndarray, upper: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Bounded Levenberg-Marquardt on each row of ``start``, and whether it converged; equal bounds fix a parameter."""
     varied = np.flatnonzero((lower < upper).any(axis=0))
     identity, moves = np.eye(len(varied)), np.eye(start.shape[1])[varied]
     variants = np.vstack([np.zeros(start.shape[1]), _PROBE * moves])
     best, rows, damping = start.copy(), np.arange(len(start)), np.full(len(start), 0.1)
     current = errors(rows, best[:, None] + variants)
-    for _ in range(steps):
+    for _ in range(MAX_STEPS):
         slopes = (current[:, 1:] - current[:, :1]) / _PROBE
         gradient = np.einsum("cpt,ct->cp", slopes, current[:, 0])
         free = np.where(gradient > 0, (best > lower)[rows][:, varied], (best < upper)[rows][:, varied])
@@ -40,9 +52,9 @@ def minimise_squares(errors: Errors, start: np.ndarray, lower: np.ndarray, upper
         before, after = (current[:, 0] ** 2).sum(axis=1), (outcome[:, 0] ** 2).sum(axis=1)
         better = np.isfinite(outcome).all(axis=(1, 2)) & (after < before)
         best[rows[better]], current[better] = trial[better], outcome[better]
-        damping = np.where(better, damping / 4, damping * 8).clip(1e-6)
-        moving = ~np.isclose(after, before, rtol=_SETTLED, atol=0)
+        damping = np.where(better, damping / 4, damping * 8).clip(1e-12)
+        moving = ~np.isclose(after, before, rtol=TOLERANCE, atol=TOLERANCE * _NEAR_EXACT)
         rows, current, damping = rows[moving], current[moving], damping[moving]
         if not len(rows):
             break
-    return best
+    return best, ~np.isin(np.arange(len(start)), rows)

@@ -34,7 +34,8 @@ _FITTED_FAMILIES = {
     "sarima": arima.forecast,
     "trend_fourier": trend_fourier.forecast,
 }
-_FITS = "array<struct<forecast: array<double>, aic: double, standard_errors: array<double>>>"
+_FIT = "forecast: array<double>, aic: double, standard_errors: array<double>"
+_FIT_IN_DETAIL = f"{_FIT}, ar: array<double>, ma: array<double>, fitted_mean: double, residuals: array<double>"
 
 
 def with_candidates(series: DataFrame, *families: str) -> DataFrame:
@@ -43,14 +44,14 @@ def with_candidates(series: DataFrame, *families: str) -> DataFrame:
     return for_each(series, "family", families).withColumn("candidates", recode("family", grids))
 
 
-def forecast_candidates(tasks: DataFrame, held_back: int, horizon: int = HORIZON) -> DataFrame:
+def forecast_candidates(tasks: DataFrame, held_back: int, horizon: int = HORIZON, fields: str = _FIT) -> DataFrame:
     """One row per listed ``candidate``, fitted to all but the last ``held_back`` values of its series.
 
     ``tasks`` have ``values``, ``period``, ``family`` and ``candidates``. The result adds ``forecast`` (null if the fit
     failed), ``aic``, ``standard_errors`` and the ``actual`` values that followed.
     """
     history = F.expr(f"slice(values, 1, size(values) - {held_back})")
-    fitted = tasks.withColumn("fits", _fit_family(F.struct("family", "candidates", "period", history), horizon))
+    fitted = tasks.withColumn("fits", _fit_family(F.struct("family", "candidates", "period", history), horizon, fields))
     naive = F.when(F.col("family") == "baseline", _repeated(held_back, horizon))
     return (
         fitted.selectExpr("*", "posexplode_outer(candidates) AS (at, candidate)")
@@ -79,9 +80,10 @@ def validate(tasks: DataFrame, key: Sequence[str], horizon: int = HORIZON) -> Da
 
 
 def refit(chosen: DataFrame, key: Sequence[str], held_back: int, horizon: int = HORIZON) -> DataFrame:
-    """Fit each validated row's one candidate again, to a longer history."""
+    """Fit each validated row's one candidate again, to a longer history; an ARIMA adds its terms and residuals."""
     tasks = chosen.selectExpr(*key, "values", "period", "family", "validation_mae", "array(candidate) AS candidates")
-    return forecast_candidates(partition_series(tasks, key), held_back, horizon).withColumn("status", _status())
+    fitted = forecast_candidates(partition_series(tasks, key), held_back, horizon, _FIT_IN_DETAIL)
+    return fitted.withColumn("status", _status())
 
 
 def backtest_families(series: DataFrame, key: Sequence[str], horizon: int = HORIZON) -> DataFrame:
@@ -122,8 +124,9 @@ def _status() -> Column:
     return F.expr("nvl2(forecast, 'ok', 'failed')")
 
 
-def _fit_family(task: Column, horizon: int) -> Column:
-    result_type = to_arrow_type(DataType.fromDDL(_FITS))
+def _fit_family(task: Column, horizon: int, fields: str) -> Column:
+    fits_type = DataType.fromDDL(f"array<struct<{fields}>>")
+    result_type = to_arrow_type(fits_type)
 
     def fit(family: str, candidates: list[str], period: int, history: list[float]) -> list[dict | None]:
         fits = [None] * len(candidates)
@@ -133,7 +136,7 @@ def _fit_family(task: Column, horizon: int) -> Column:
                 fits = _FITTED_FAMILIES[family](np.array(history), candidates, period, horizon)
         return [found._asdict() if found and np.isfinite(found.forecast).all() else None for found in fits]
 
-    @F.arrow_udf(_FITS)
+    @F.arrow_udf(fits_type)
     def fit_batch(tasks: pa.Array) -> pa.Array:
         return pa.array([fit(*row.values()) for row in tasks.to_pylist()], result_type)
 

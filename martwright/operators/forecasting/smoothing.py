@@ -18,7 +18,7 @@ _LEVEL_GAINS = (0.05, 0.6)
 
 
 def forecast(history: np.ndarray, candidates: Sequence[str], period: int, horizon: int) -> list[Fit | None]:
-    """Fit the candidates, which name their own period. A multiplicative season needs a positive history."""
+    """Fit the candidates, which name their own period. All must converge, and a multiplicative one needs y > 0."""
     feasible = [name for name in candidates if "_mul" not in name or history.min() > 0]
     if not feasible:
         return [None] * len(candidates)
@@ -32,10 +32,10 @@ def forecast(history: np.ndarray, candidates: Sequence[str], period: int, horizo
     def errors(rows: np.ndarray, trial: np.ndarray) -> np.ndarray:
         return _filter(y, trial, periods[rows], multiplies[rows], 0) - y
 
-    best = minimise_squares(errors, start, lower, upper, steps=16)
-    paths = _filter(y, best[:, None], periods, multiplies, horizon).reshape(len(feasible), len(_LEVEL_GAINS), -1)
-    winners = ((paths[:, :, : len(y)] - y) ** 2).sum(axis=2).argmin(axis=1)
-    fits = {name: Fit(scale * path[run, len(y) :]) for name, path, run in zip(feasible, paths, winners, strict=True)}
+    best, converged = minimise_squares(errors, start, lower, upper)
+    paths = _filter(y, best[:, None], periods, multiplies, horizon)[:, 0]
+    best_last = np.argsort(-((paths[:, : len(y)] - y) ** 2).sum(axis=1), kind="stable")
+    fits = {runs[run][0]: Fit(scale * paths[run, len(y) :]) for run in best_last if converged[run]}
     return [fits.get(name) for name in candidates]
 
 

@@ -9,10 +9,13 @@ from itertools import product
 
 import numpy as np
 
-from martwright.operators.forecasting.fitting import Fit
+from martwright.operators.forecasting.fitting import MAX_STEPS, Fit
 
 CANDIDATES = ("basic", *map("_".join, product(("0.01", "0.05", "0.2", "0.5"), ("1", "10"), ("add", "mul"))))
 
+# A fit has converged once a step moves no value, past or future, by more than this share of the largest.
+TOLERANCE = 1e-7
+
 _BASIC = "0.05_10_add"
 _CHANGEPOINTS = 25
 _CHANGEPOINT_RANGE = 0.8
@@ -24,12 +27,13 @@ _QUARTERLY_CYCLES = (4,)
 
 
 def forecast(history: np.ndarray, candidates: Sequence[str], period: int, horizon: int) -> list[Fit | None]:
-    """Fit each candidate; their seasons are fixed, so ``period`` plays no part."""
+    """Fit each candidate, failing if it does not converge. Their seasons are fixed, so ``period`` plays no part."""
     scale = np.abs(history).max() or 1.0
-    return [Fit(scale * _fit(history / scale, name, horizon)) for name in candidates]
+    paths = (_fit(history / scale, name, horizon) for name in candidates)
+    return [None if path is None else Fit(scale * path) for path in paths]
 
 
-def _fit(y: np.ndarray, name: str, horizon: int) -> np.ndarray:
+def _fit(y: np.ndarray, name: str, horizon: int) -> np.ndarray | None:
     change_scale, season_scale, mode = (_BASIC if name == "basic" else name).split("_")
     months, n = np.arange(len(y) + horizon), len(y)
     time = months[:, None] / (n - 1)
@@ -42,14 +46,16 @@ def _fit(y: np.ndarray, name: str, horizon: int) -> np.ndarray:
     priors = [_LINE_SCALE, float(change_scale), float(season_scale)]
     variances, changes = np.repeat(priors, [2, _CHANGEPOINTS, len(waves.T)]) ** 2, slice(2, 2 + _CHANGEPOINTS)
     trend, season, noise = np.full(len(months), y.mean()), np.zeros(len(months)), 1e-3
-    for _ in range(12):
-        design, target = np.hstack([lines, waves])[:n], y
+    design, target, path = np.hstack([lines, waves])[:n], y, np.inf
+    for _ in range(MAX_STEPS):
         if mode == "mul":
             design = np.hstack([lines * (1 + season[:, None]), waves * trend[:, None]])[:n]
             target = y + (trend * season)[:n]
         solution = np.linalg.solve(design.T @ design + np.diag(noise / variances), design.T @ target)
         trend, season = lines @ solution[: changes.stop], waves @ solution[changes.stop :]
-        path = trend * (1 + season) if mode == "mul" else trend + season
+        before, path = path, trend * (1 + season) if mode == "mul" else trend + season
+        if np.abs(path - before).max() <= TOLERANCE:
+            return path[n:]
         noise = max(np.mean((path[:n] - y) ** 2), 1e-8)
         variances[changes] = float(change_scale) * (np.abs(solution[changes]) + 1e-9)
-    return path[n:]
+    return None

@@ -16,14 +16,19 @@ from martwright.runtime import checkpoint, in_parallel
 Z_95 = 1.96
 
 
+def total_and_methods(series: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The total with its seasonal ``period``, and each component's best method at that period on validation."""
+    series = partition_series(series, KEY)
+    total = checkpoint(with_period(series.where(IS_TOTAL)))
+    components = with_scalars(series.where(f"NOT {IS_TOTAL}"), total.select("period"))
+    return total, search.choose_seasonal_method(components, KEY)
+
+
 class Hierarchy:
     """Backtests the total's model families and each component's seasonal method, all at the total's period."""
 
     def __init__(self, series: DataFrame):
-        series = partition_series(series, KEY)
-        self.total = checkpoint(with_period(series.where(IS_TOTAL)))
-        components = with_scalars(series.where(f"NOT {IS_TOTAL}"), self.total.select("period"))
-        methods = search.choose_seasonal_method(components, KEY)
+        self.total, methods = total_and_methods(series)
         self.families, self.components = in_parallel(
             series.sparkSession,
             [

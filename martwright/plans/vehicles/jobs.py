@@ -9,7 +9,7 @@ from martwright.operators.forecasting.search import HORIZON
 from martwright.operators.forecasting.stationarity import stationarity_tests
 from martwright.operators.joins import with_scalars
 from martwright.operators.reshape import melt
-from martwright.plans.vehicles import series
+from martwright.plans.vehicles import monitoring, series
 from martwright.plans.vehicles.hierarchy import Hierarchy
 from martwright.plans.vehicles.series import IS_TOTAL, KEY, before_test, with_period
 from martwright.runtime import checkpoint, in_parallel
@@ -149,12 +149,24 @@ def forecast_bottom_up(spark: SparkSession, source_dir: str, output_dir: str | N
     return hierarchy.test_months()
 
 
+def arima_residual_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test whether each series' selected ARIMA model leaves autocorrelation in its residuals."""
+    return monitoring.arima_residuals(_forecastable(_partitioned(spark, source_dir)))
+
+
+def forecast_retrain_monitor(
+    spark: SparkSession, source_dir: str, max_wape: float = monitoring.MAX_RECENT_WAPE
+) -> DataFrame:
+    """Follow each region's and model's forecast through the test year and flag the months that call for retraining."""
+    return monitoring.retraining_flags(_forecastable(_arrays(spark, source_dir)), max_wape)
+
+
 def _monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return series.monthly_series(read_table(spark, source_dir, "vehicle_months"))
 
 
 def _arrays(spark: SparkSession, source_dir: str) -> DataFrame:
-    return series.unit_arrays(_monthly(spark, source_dir))
+    return series.unit_arrays(series.monthly_series(read_table(spark, source_dir, "vehicle_months"), ["units"]))
 
 
 def _partitioned(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """From sales rows to complete monthly series, and the descriptive reports on them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,10 +17,12 @@ from martwright.operators.forecasting.search import HORIZON
 from martwright.operators.joins import with_scalars
 from martwright.operators.profiling import with_share
 from martwright.operators.reshape import union_tagged
+from martwright.runtime import checkpoint
 
 KEY = ["series_level", "series_name"]
 IS_TOTAL = "series_level = 'total'"
 MARKET_FACTORS = ("bev_share", "premium_share", "gdp_growth", "fuel_price_index")
+MEASURES = ("units", "revenue", "avg_price", *MARKET_FACTORS)
 MIN_SEASON_MONTHS = 24
 
 _MEMBERSHIPS = """inline(array(
@@ -27,19 +31,26 @@ _MEMBERSHIPS = """inline(array(
     ('model' AS series_level, model_name AS series_name)))"""
 
 
-def monthly_series(sales: DataFrame) -> DataFrame:
-    """Every series in every month of the table's span, with sums and unit-weighted factors; null where nothing sold."""
+def monthly_series(sales: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
+    """Every series in every month of the table's span, with sums and unit-weighted factors; null where nothing sold.
+
+    The sales are read once, and only for the ``measures`` asked for; the calendar and the keys come from the sums.
+    """
     first_day = F.make_date("sale_year", "sale_month", F.lit(1))
     dated = sales.where("sale_month BETWEEN 1 AND 12").withColumn("month_start", first_day)
-    rows = dated.selectExpr("*", _MEMBERSHIPS)
-    sums = rows.groupBy(*KEY, "month_start").agg(
-        F.sum("units_sold").alias("units"),
-        F.sum("revenue_eur").alias("revenue"),
-        F.expr("try_divide(sum(revenue_eur), sum(units_sold)) AS avg_price"),
-        *(weighted_mean(factor, "units_sold").alias(factor) for factor in MARKET_FACTORS),
+    sums = checkpoint(
+        dated.selectExpr("*", _MEMBERSHIPS)
+        .groupBy(*KEY, "month_start")
+        .agg(
+            F.sum("units_sold").alias("units"),
+            F.sum("revenue_eur").alias("revenue"),
+            F.expr("try_divide(sum(revenue_eur), sum(units_sold)) AS avg_price"),
+            *(weighted_mean(factor, "units_sold").alias(factor) for factor in MARKET_FACTORS),
+        )
+        .select(*KEY, "month_start", *measures)
     )
-    calendar = dated.agg(month_range(F.min("month_start"), F.max("month_start")).alias("months"))
-    spine = with_scalars(rows.select(*KEY).distinct(), calendar).selectExpr(*KEY, "explode_outer(months) month_start")
+    calendar = sums.agg(month_range(F.min("month_start"), F.max("month_start")).alias("months"))
+    spine = with_scalars(sums.select(*KEY).distinct(), calendar).selectExpr(*KEY, "explode_outer(months) month_start")
     return spine.join(sums, [*KEY, "month_start"], "left")
 
 

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from martwright.functions.pvalues import chi_square_tail
-from martwright.operators.forecasting import arima, smoothing, trend_fourier
+from martwright.operators.forecasting import arima, fitting, smoothing, trend_fourier
 from martwright.operators.forecasting.decomposition import stl
 from martwright.operators.forecasting.stationarity import adf, kpss
 from martwright.plans.vehicles import jobs
@@ -87,6 +87,35 @@ def test_trend_model_follows_a_changed_slope():
         assert fit.forecast == pytest.approx(truth[84:], rel=0.01)
 
 
+FAMILIES = [
+    (arima.forecast, arima.PLAIN_CANDIDATES),
+    (arima.forecast, arima.SEASONAL_CANDIDATES),
+    (smoothing.forecast, smoothing.CANDIDATES),
+    (trend_fourier.forecast, trend_fourier.CANDIDATES),
+]
+
+
+@pytest.mark.parametrize(("forecast", "candidates"), FAMILIES)
+def test_a_much_larger_budget_changes_no_winner(history, monkeypatch, forecast, candidates):
+    def winner(y: np.ndarray) -> int:
+        fits = forecast(y[:-24].astype(float), candidates, 12, 12)
+        return np.argmin([np.abs(fit.forecast - y[-24:-12]).mean() if fit else np.inf for fit in fits])
+
+    with np.errstate(all="ignore"):
+        usual = list(map(winner, history))
+        for module in (fitting, trend_fourier):
+            monkeypatch.setattr(module, "TOLERANCE", module.TOLERANCE / 100)
+            monkeypatch.setattr(module, "MAX_STEPS", module.MAX_STEPS * 10)
+        assert list(map(winner, history)) == usual
+
+
+@pytest.mark.parametrize(("forecast", "candidates"), FAMILIES)
+def test_a_fit_that_does_not_converge_fails(history, monkeypatch, forecast, candidates):
+    for module in (fitting, trend_fourier):
+        monkeypatch.setattr(module, "MAX_STEPS", 2)
+    assert forecast(history["total", "all"].astype(float), candidates[-1:], 12, 12) == [None]
+
+
 @pytest.mark.parametrize("noise", [0, 1])
 @pytest.mark.parametrize("period", [3, 6, 12])
 @pytest.mark.parametrize("at", [17, 50, 77])
@@ -120,7 +149,8 @@ def test_plain_series_have_no_season_and_nothing_to_test(spark, tmp_path):
 
 def test_short_tables_are_not_forecast(spark, tmp_path):
     source = sales(tmp_path, r=100 + SEASON[:20])
-    for job in (jobs.forecast_baselines, jobs.forecast_arima_search, jobs.vehicle_forecast_run):
+    checks = jobs.arima_residual_checks, jobs.forecast_retrain_monitor
+    for job in (jobs.forecast_baselines, jobs.forecast_arima_search, jobs.vehicle_forecast_run, *checks):
         assert job(spark, source).collect() == []
 
 
@@ -211,6 +241,36 @@ def test_a_failed_refit_falls_back_to_the_last_season(spark, tmp_path):
     assert [row.forecast for row in found.orderBy("month_start").collect()] == list(np.resize(units[81:84], 12))
 
 
+def test_residuals_follow_from_the_published_coefficients(spark, tables, history):
+    found = keyed(jobs.arima_residual_checks(spark, tables), *KEY)
+    assert set(found) == set(history.index)
+    for key, row in found.items():
+        p, d, q = map(int, row.candidate.split(","))
+        w, residuals = np.diff(history[key][:-12], d) - row.fitted_mean, []
+        for t in range(p, len(w)):
+            carried = sum(weight * earlier for weight, earlier in zip(row.ma, residuals[::-1]))
+            residuals.append(w[t] - np.dot(row.ar, w[t - p : t][::-1]) - carried)
+        centred, n = residuals - np.mean(residuals), len(residuals)
+        terms = ((centred[lag:] @ centred[:-lag] / (centred @ centred)) ** 2 / (n - lag) for lag in range(1, 13))
+        assert (row.status, len(row.ar), len(row.ma), row.fitted_mean != 0) == ("ok", p, q, d == 0)
+        assert row.residuals == pytest.approx(residuals, abs=1e-4)
+        assert (row.residual_count, row.q_statistic) == pytest.approx((n, n * (n + 2) * sum(terms)))
+
+
+def test_a_slump_calls_for_retraining_from_the_month_it_begins(spark, tmp_path):
+    steady = 1000 + 100 * np.abs(TIME % 12 - 6)
+    source = sales(tmp_path, steady=steady, slump=np.where(TIME >= 90, steady / 2, steady), noisy=1000 + TIME**2 % 37)
+    found = jobs.forecast_retrain_monitor(spark, source).toPandas().sort_values("month_start")
+    calm, slump, noisy = (found[found.series_name == name] for name in ("steady", "slump", "noisy"))
+    assert len(found) == 4 * 12 and set(calm.method) == {"seasonal_naive"} and not calm.needs_retraining.any()
+    assert list(slump.needs_retraining) == [False] * 6 + [True] * 6 and list(slump.forecast) == list(steady[84:])
+    recent = 100 * (noisy.forecast - noisy.actual).abs().rolling(3).sum() / noisy.actual.rolling(3).sum()
+    assert np.allclose(noisy.wape_3, recent, equal_nan=True)
+    (fit,) = smoothing.forecast(1000.0 + TIME[:72] ** 2 % 37, [noisy.method.iloc[0]], 12, 12)
+    assert np.allclose(noisy.sigma, np.std(fit.forecast - TIME[72:84] ** 2 % 37, ddof=1), rtol=1e-4)
+    assert np.allclose(noisy.upper_95, noisy.forecast + 1.96 * noisy.sigma)
+
+
 def test_forecast_run(spark, tables, history, tmp_path):
     found = jobs.vehicle_forecast_run(spark, tables, str(tmp_path)).toPandas().sort_values("month_start")
     first = found.iloc[0]
