@@ -6,13 +6,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from martwright.operators import linear
 from martwright.operators.linear import LinearProblem, fit_linear
+from martwright.operators.passes import ConvergenceWarning
 from martwright.operators.reshape import small_table
 from martwright.operators.sampling import sample_per_group, stratified_folds
-from martwright.operators.tfidf import count_terms, fit_vocabulary
+from martwright.operators.tfidf import count_terms, fit_vocabulary, weigh
 from martwright.plans.emotions import jobs
 from martwright.plans.emotions.posts import EMOTIONS, word_block
-from tests.support import keyed, read_export, read_source, rows, stated, write_source
+from tests.support import fetch, keyed, read_export, read_source, rows, stated, write_source
 
 
 @pytest.mark.parametrize("loss", ["squared_hinge", "logistic"])
@@ -41,15 +43,26 @@ def test_the_fit_reaches_the_optimum_of_its_objective(spark, loss):
     for _ in range(20_000):
         best -= 3e-4 * objective(best)[1]
     fitted = np.append(model.coefficients["v"][0] / 2, model.intercepts[0])
-    assert objective(fitted)[0] <= 1.02 * objective(best)[0]
+    assert objective(fitted)[0] <= 1.000001 * objective(best)[0]
     assert (x @ model.coefficients["v"][1] + model.intercepts[1] < 0).all()
 
 
-def test_the_vocabulary_keeps_the_most_used_terms(spark):
+def test_a_fit_that_runs_out_of_passes_is_reported(spark, monkeypatch):
+    records = [(number % 2, ([number % 3], [1.0])) for number in range(7)]
+    vectors = small_table(spark, records, "label int, v struct<indices: array<int>, values: array<float>>")
+    monkeypatch.setattr(linear, "MAX_PASSES", 2)
+    with pytest.warns(ConvergenceWarning):
+        fit_linear(vectors, [LinearProblem({"v": 1})], {"v": 3}, [1], {0: 4, 1: 3})
+
+
+def test_the_vocabulary_keeps_the_most_used_terms_and_need_not_be_broadcast(spark, as_if_large, capsys):
     texts = ["bb bb all", "all cc aa", "aa all zz", "cc zz zz all bb", "all once"]
     counts = count_terms(small_table(spark, enumerate(texts), "id long, clean_text string"), "id", [word_block()])
     vocabulary = fit_vocabulary(counts, len(texts), [word_block()], max_terms=3)
     assert rows(vocabulary, "place", "term") == [(1, "bb"), (2, "zz"), (3, "aa")]
+    weights = weigh(counts, "id", vocabulary, [word_block()])
+    weights.explain()
+    assert weights.count() == 6 and "Broadcast" not in capsys.readouterr().out
 
 
 def test_folds_and_samples_ignore_partitioning(spark, as_if_large):
@@ -101,6 +114,25 @@ def test_equal_texts_score_alike_whatever_their_labels(spark, tmp_path):
     assert found[0].pred_emotion == "sadness"
 
 
+def test_keywords_and_bayes_scores_by_hand(spark, tmp_path):
+    posts = [("train", "rain", 0)] * 3 + [("train", "Sun!", 1)] * 3 + [("train", "fog", 1), ("train", None, 1)]
+    posts += [("test", "rain rain fog", None), ("test", None, 1)]
+    records = [dict(zip(("split_name", "post_text", "label"), post), post_id=n) for n, post in enumerate(posts)]
+    entries = [{"form": word, "pos": "noun", "lemma": word} for word in ("rain", "sun", "fog")]
+    write_source(tmp_path, "web_fetches", [fetch(1, "lexicon", {"entries": entries, "stopwords": []})])
+    source = write_source(tmp_path, "emotion_posts", records)
+    # Each word's three uses all fall in a label with 3/8 or 5/8 of the posts, and its smoothed lift is 4.
+    assert rows(jobs.emotion_keywords(spark, source)) == [
+        (0, 1, "rain", 3, 0, pytest.approx(5 * np.log(4))),
+        (1, 1, "sun", 3, 0, pytest.approx(1.8 * np.log(4))),
+    ]
+    # Outside label 0, rain has 0.5 of a mass of 4; outside label 1, 3.5 of 4; outside the others, half.
+    assert rows(jobs.emotion_bayes_scores(spark, source)) == [
+        (8, None, pytest.approx(np.log([8, 8 / 7, 2, 2, 2, 2])), 0, pytest.approx(np.log(4))),
+        (9, 1, [0] * 6, 0, 0),
+    ]
+
+
 def test_polarity_classifier(spark, tables, tmp_path):
     found = jobs.polarity_classifier(spark, tables, str(tmp_path)).toPandas()
     positive, score = found.true_polarity == "positive", found.decision_score.to_numpy()
@@ -111,7 +143,7 @@ def test_polarity_classifier(spark, tables, tmp_path):
     assert report.accuracy[0] >= 0.8 and area >= 0.9
 
 
-def test_top_coefficients_are_typical_of_their_emotion(spark, tables):
+def test_top_coefficients_are_typical_of_their_emotion_and_final(spark, tables, monkeypatch):
     train = stated(tables, "emotion_text_clean").query("split_name == 'train'")
     texts = " " + train.clean_text.str.findall("[a-z]{2,}").str.join(" ") + " "
     found = jobs.emotion_top_coefficients(spark, tables).toPandas().sort_values(["label", "term_rank"])
@@ -120,6 +152,9 @@ def test_top_coefficients_are_typical_of_their_emotion(spark, tables):
         holds = pd.DataFrame({term: texts.str.contains(f" {term} ") for term in terms.term})
         assert terms.coefficient.is_monotonic_decreasing
         assert (holds[train.label == label].mean() > holds[train.label != label].mean()).sum() >= 12
+    monkeypatch.setattr(linear, "TOLERANCE", linear.TOLERANCE / 1000)
+    refined = jobs.emotion_top_coefficients(spark, tables).toPandas().sort_values(["label", "term_rank"])
+    assert list(refined.term) == list(found.term)
 
 
 def test_cross_validation(spark, tables):
