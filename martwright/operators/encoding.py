@@ -3,16 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, VectorAssembler
 from pyspark.ml.linalg import Vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.ordered import top_k
-from martwright.operators.reshape import small_table
-from martwright.runtime import checkpoint, in_parallel, shuffle_partitions
+from martwright.functions.numbers import comparable, finite
+from martwright.operators.joins import lookup
+from martwright.operators.ordered import number_rows
+from martwright.operators.reshape import melt, small_table
+from martwright.runtime import checkpoint, in_parallel, shuffle_partitions, store
 
-MAX_LEVELS = 64
 _ROWS_PER_TASK = 5000
 
 
@@ -20,37 +22,54 @@ _ROWS_PER_TASK = 5000
 class TabularEncoder:
     """Numbers with their gaps filled by the training mean, followed by one indicator per category level.
 
-    A null, unseen or very rare level sets no indicator, so no row is ever dropped and the vector stays short.
+    Every level has a ``place`` in the table ``levels``, which rows find by a join, and vectors with many indicators are
+    sparse. A null or unseen level sets no indicator, and a number that is not finite is a gap, so no row is dropped.
     """
 
     means: dict[str, float]
-    levels: list[tuple[str, str]]
+    levels: DataFrame
+    level_counts: dict[str, int]
+    indicators: OneHotEncoderModel | None
 
     @classmethod
     def fit(cls, train: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> "TabularEncoder":
-        """Learn the means and each category's ``MAX_LEVELS`` most frequent levels."""
-        averages = train.selectExpr(*(f"coalesce(round(avg(double({name})), 9), 0D) AS {name}" for name in numeric))
-        counts = train.unpivot([], list(categorical), "feature", "level").dropna().groupBy("feature", "level").count()
-        frequent = top_k(counts, ["feature"], [F.desc("count"), "level"], MAX_LEVELS, "place")
-        means, levels = in_parallel(train.sparkSession, [averages.first, frequent.collect])
-        return cls(means.asDict(), sorted((row.feature, row.level) for row in levels))
+        """Learn the means and number the levels of each category."""
+        spark, texts = train.sparkSession, {name: F.col(name).cast("string") for name in categorical}
+        averages = train.select(*(F.zeroifnull(comparable(F.avg(finite(name)))).alias(name) for name in numeric))
+        seen = melt(train, [], texts, "feature", "level").dropna().distinct()
+        means, levels = in_parallel(
+            spark, [averages.first, lambda: store(number_rows(seen, ["feature"], ["level"], "place"))]
+        )
+        counts, indicators = dict(sorted(levels.groupBy("feature").count().collect())), None
+        if counts:
+            # The encoder learns its widths from the last index of each category; the one after it sets no indicator.
+            indices, vectors = ([f"_{name}_{part}" for name in counts] for part in ("index", "vector"))
+            last = small_table(spark, [[n - 1 for n in counts.values()]], ", ".join(f"{name} int" for name in indices))
+            indicators = OneHotEncoder(inputCols=indices, outputCols=vectors, handleInvalid="keep").fit(last)
+        return cls(means.asDict(), levels, counts, indicators)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the vector column ``features``."""
-        numbers = (F.expr(f"coalesce(double({name}), {mean!r}D)") for name, mean in self.means.items())
-        indicators = (F.col(name).eqNullSafe(level).cast("double") for name, level in self.levels)
-        return df.withColumn("features", array_to_vector(F.array(*numbers, *indicators)))
+        filled = {f"_{name}_filled": F.coalesce(finite(name), F.lit(mean)) for name, mean in self.means.items()}
+        encoded = df.withColumns(filled)
+        for name, count in self.level_counts.items():
+            places = self.levels.where(F.col("feature") == name).selectExpr("level AS _level", "place AS _place")
+            found = lookup(encoded.withColumn("_level", F.col(name).cast("string")), places, ["_level"])
+            encoded = found.withColumn(f"_{name}_index", F.coalesce(F.col("_place") - 1, F.lit(count))).drop("_place")
+        parts = [*filled, *(f"_{name}_vector" for name in self.level_counts)]
+        encoded = self.indicators.transform(encoded) if self.indicators else encoded
+        return VectorAssembler(inputCols=parts, outputCol="features").transform(encoded).select(*df.columns, "features")
 
     def training_table(self, train: DataFrame, key: str, row_count: int) -> DataFrame:
         """The encoded rows in a layout that depends only on their keys, so that seeded fits repeat exactly."""
         partitions = min(row_count // _ROWS_PER_TASK + 1, shuffle_partitions(train.sparkSession))
-        return checkpoint(self.transform(train.repartition(partitions, key).sortWithinPartitions(key)))
+        return checkpoint(self.transform(train).repartition(partitions, key).sortWithinPartitions(key))
 
     def ranked_importances(self, spark: SparkSession, importances: Vector) -> DataFrame:
         """A tree model's importances per input column, with the levels of a category added up."""
-        totals: dict[str, float] = {}
-        for name, importance in zip([*self.means, *(name for name, _ in self.levels)], importances.toArray()):
-            totals[name] = totals.get(name, 0.0) + float(importance)
+        widths = dict.fromkeys(self.means, 1) | self.level_counts
+        parts = np.split(importances.toArray(), np.cumsum(list(widths.values())))
+        totals = {name: float(part.sum()) for name, part in zip(widths, parts)}
         ranked = sorted(totals.items(), key=lambda item: (-item[1], item[0]))
         rows = ((place, *item) for place, item in enumerate(ranked, 1))
         return small_table(spark, rows, "importance_rank int, feature string, importance double")

@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from martwright.operators.joins import lookup, with_scalars
 from martwright.operators.ordered import number_rows, top_k
 from martwright.operators.sampling import SEED, uniform
-from martwright.runtime import checkpoint, spread
+from martwright.runtime import checkpoint, spread, store
+
+# A grid cell with more sites than this is dealt out over several tasks.
+SITES_PER_SHARE = 256
 
 
 def nearest_neighbors(df: DataFrame, key: str, point: str, dimensions: int, k: int) -> DataFrame:
@@ -38,7 +41,7 @@ def nearest_neighbors(df: DataFrame, key: str, point: str, dimensions: int, k: i
         .withColumn("cell_size", F.expr("pow(2, ceil(log2(radius)))"))
         .where("radius > 0")
     )
-    within_reach = _share_a_cell(reaches, others, dimensions).withColumn("distance", distance)
+    within_reach = share_a_cell(reaches, others, dimensions).withColumn("distance", distance)
     at_home = sites.selectExpr("site", "at", "0D AS distance", "ids AS other_ids")
     candidates = within_reach.where("distance <= radius AND site != other").select(*at_home.columns).union(at_home)
     found = (
@@ -63,8 +66,12 @@ def _with_curve_position(sites: DataFrame, dimensions: int) -> DataFrame:
     return with_scalars(sites, extent).withColumns(steps).select(*sites.columns, curve.alias("curve"))
 
 
-def _share_a_cell(reaches: DataFrame, others: DataFrame, dimensions: int) -> DataFrame:
-    """Pair each site with the sites in the cells that its radius touches: at most three cells along each axis."""
+def share_a_cell(reaches: DataFrame, others: DataFrame, dimensions: int) -> DataFrame:
+    """Pair each site with the sites in the cells that its radius touches: at most three cells along each axis.
+
+    A far outlier needs a grid so coarse that one cell may hold nearly every site. Such a cell is split into shares,
+    each of which meets a copy of the few sites that probe it. Cells that no site probes take no part in the join.
+    """
     cells = [f"cell_{axis}" for axis in range(dimensions)]
     probes = reaches
     for axis, cell in enumerate(cells):
@@ -75,7 +82,12 @@ def _share_a_cell(reaches: DataFrame, others: DataFrame, dimensions: int) -> Dat
     residents = grids.withColumn("cell_size", F.explode("cell_size")).withColumns(
         {cell: F.expr(f"floor(other_at[{axis}] / cell_size)") for axis, cell in enumerate(cells)}
     )
-    return probes.join(residents.hint("merge"), ["cell_size", *cells])
+    cell = ["cell_size", *cells]
+    residents = store(lookup(residents, probes.select(*cell).distinct(), cell, "inner"))
+    shares = store(residents.groupBy(*cell).agg(F.ceil(F.count("*") / SITES_PER_SHARE).alias("shares")))
+    dealt = lookup(residents, shares, cell).withColumn("share", F.expr("other % shares"))
+    copied = lookup(probes, shares, cell, "inner").withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
+    return copied.join(dealt.hint("merge"), [*cell, "shares", "share"])
 
 
 def synthesize(

@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import LinearRegression
 
+from martwright.operators.encoding import TabularEncoder
 from martwright.operators.evaluation import roc_curve, threshold_sweep
-from martwright.operators.neighbors import nearest_neighbors
+from martwright.operators.neighbors import nearest_neighbors, share_a_cell
 from martwright.operators.reshape import small_table
 from martwright.plans.demand.jobs import hourly_demand_models
 from martwright.plans.subscriptions.jobs import subscription_classifiers, subscription_oversample
@@ -40,6 +42,26 @@ def test_neighbours_are_exact_with_repeats_and_outliers(spark, count):
         assert np.allclose(gaps[row.id, row.neighbors], np.sort(gaps[row.id])[1:6])
 
 
+def test_the_cell_that_a_far_outlier_probes_is_shared_out(spark, as_if_large):
+    sites = spark.range(20_000).selectExpr("id AS other", "array(2 + sin(id), 2 + cos(id)) AS other_at")
+    outlier = small_table(spark, [([1e6, 0.0], 1e6, 2.0**20)], "at array<double>, radius double, cell_size double")
+    tasks = share_a_cell(outlier, sites, 2).selectExpr("other", "spark_partition_id() AS task").toPandas()
+    assert sorted(tasks.other) == list(range(20_000)) and tasks.task.value_counts().max() < 20_000 / 4
+
+
+def test_a_model_learns_from_every_level_of_a_category(spark):
+    levels = [*(f"common {number % 99}" for number in range(297)), "rare"]
+    schema = "kind string, unused string, x double, label double"
+    train = small_table(spark, [(level, None, float("nan"), 9.0 * (level == "rare")) for level in levels], schema)
+    encoder = TabularEncoder.fit(train, ["x"], ["kind", "unused"])
+    model = LinearRegression(regParam=1e-6).fit(encoder.transform(train))
+    unseen = small_table(spark, [(kind, None, None, None) for kind in ("rare", "common 1", "new", None)], schema)
+    found = keyed(model.transform(encoder.transform(unseen)), "kind")
+    assert (found["rare"].prediction, found["common 1"].prediction) == pytest.approx((9, 0), abs=0.01)
+    assert list(found["rare"].features.indices) == [100] and len(found["rare"].features) == 101
+    assert found["new"].features.numNonzeros() == found[None].features.numNonzeros() == 0
+
+
 def test_oversampling_balances_the_classes_between_true_neighbours(spark, rough_tables):
     train = stated(rough_tables, "ab_unit_table").query("user_id % 5 > 1").set_index("user_id")
     age = train.age.where(train.age.between(1, 100))
