@@ -16,7 +16,7 @@ from martwright.operators.reconcile import side_by_side
 from martwright.operators.reshape import for_each, melt_numbers, union_tagged
 from martwright.operators.significance import mann_whitney_test
 from martwright.runtime import checkpoint
-from martwright.sources.fetches import REQUEST, classify, entries_of
+from martwright.sources.fetches import REQUEST, entries_of
 
 FEED = "daily_chart"
 
@@ -58,11 +58,10 @@ def chart_rows(chosen: DataFrame) -> DataFrame:
     )
 
 
-def failed_days(fetches: DataFrame) -> DataFrame:
+def failed_days(classified: DataFrame) -> DataFrame:
     """The requested days for which no fetch was good, to be fetched again."""
     return (
-        classify(fetches.where(F.col("feed") == FEED))
-        .groupBy(F.col("subject").alias("market"), "page_key")
+        classified.groupBy(F.col("subject").alias("market"), "page_key")
         .agg(
             F.count("*").alias("attempts"),
             F.expr("count_if(outcome = 'http_failure') AS http_failures"),

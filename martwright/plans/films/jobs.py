@@ -10,8 +10,8 @@ from martwright.operators.correlation import joined_correlations, pearson_tests
 from martwright.operators.keywords import term_contrast, tfidf_keywords, to_terms
 from martwright.operators.profiling import missing_counts
 from martwright.plans.films import charts, pages
-from martwright.runtime import checkpoint, in_parallel
-from martwright.sources.fetches import current_fetches
+from martwright.runtime import checkpoint, in_parallel, store
+from martwright.sources.fetches import classify, current_fetches, latest_good
 from martwright.sources.lexicon import content_lexicon
 from martwright.sources.tables import read_table
 from martwright.sources.warehouse import Warehouse
@@ -23,7 +23,11 @@ LOW_SCORE = 6
 def boxoffice_daily_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten the landed daily charts into a typed table, export it, and record the days that failed."""
     fetches, warehouse = _fetches(spark, source_dir), Warehouse(spark, output_dir)
-    chart, _ = warehouse.write_all(daily_chart=_chart(fetches), failed_chart_days=charts.failed_days(fetches))
+    parsed = store(classify(fetches.where(F.col("feed") == charts.FEED)).drop("body", "payload"))
+    chart, _ = warehouse.write_all(
+        daily_chart=charts.chart_rows(latest_good(parsed)).drop("fetch_id"),
+        failed_chart_days=charts.failed_days(parsed),
+    )
     warehouse.export_csv(daily_chart=chart)
     return chart
 

@@ -50,18 +50,26 @@ def classify(fetches: DataFrame) -> DataFrame:
 
 def current_fetches(fetches: DataFrame, *feeds: str) -> DataFrame:
     """The current fetch of every request of the feeds, classified."""
-    return _pick_good(fetches, feeds, [F.desc("fetched_at"), F.desc("fetch_id")])
+    return latest_good(_answered(fetches, feeds))
+
+
+def latest_good(classified: DataFrame) -> DataFrame:
+    """``current_fetches`` of fetches that are already classified."""
+    return _pick_good(classified, [F.desc("fetched_at"), F.desc("fetch_id")])
 
 
 def earliest_fetches(fetches: DataFrame, *feeds: str) -> DataFrame:
     """The first good fetch of every request of the feeds: what a build saw before any re-fetch."""
-    return _pick_good(fetches, feeds, [F.asc("fetched_at"), F.asc("fetch_id")])
+    return _pick_good(_answered(fetches, feeds), [F.asc("fetched_at"), F.asc("fetch_id")])
+
+
+def _answered(fetches: DataFrame, feeds: Sequence[str]) -> DataFrame:
+    return classify(fetches.where(F.col("feed").isin(*feeds)).where("http_status = 200 AND body IS NOT NULL"))
 
 
-def _pick_good(fetches: DataFrame, feeds: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    answered = classify(fetches.where(F.col("feed").isin(*feeds)).where("http_status = 200 AND body IS NOT NULL"))
+def _pick_good(classified: DataFrame, order: Sequence[Column]) -> DataFrame:
     # Bad payloads are sorted last and dropped afterwards: a filter in front would parse every body a second time.
-    return first_per_key(answered, REQUEST, [F.expr("outcome != 'good'"), *order]).where("outcome = 'good'")
+    return first_per_key(classified, REQUEST, [F.expr("outcome != 'good'"), *order]).where("outcome = 'good'")
 
 
 def entries_of(classified: DataFrame, fields: Sequence[str], keep: Sequence[str] = ("subject",)) -> DataFrame:
