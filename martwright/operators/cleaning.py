@@ -10,6 +10,7 @@ from martwright.operators.joins import lookup
 from martwright.operators.ordered import first_per_key
 from martwright.operators.quantiles import FENCE_RANGES, Distribution
 from martwright.operators.reshape import melt_numbers
+from martwright.runtime import store
 
 
 def patch_gaps(df: DataFrame, corrections: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -45,25 +46,33 @@ def column_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
 
 
 def impute_modes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fill the nulls of text columns with each column's most frequent value."""
+    """Fill the nulls of columns of one type with each column's most frequent value."""
     values = df.unpivot([], list(columns), "feature", "value")
     most_frequent = dict(modes(values, "value", ["feature"]).collect())
     return df.fillna(most_frequent) if most_frequent else df
 
 
-def impute_group_median(df: DataFrame, column: str, by: Sequence[str], sentinels: Sequence[float] = ()) -> DataFrame:
-    """Fill nulls with the median of the row's group, or of all rows if the group has no value.
+def impute_group_medians(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str], sentinels: Sequence[float] = ()
+) -> DataFrame:
+    """Fill each column's nulls with the median of the row's group, or of all rows if the group has no value.
 
     ``sentinels`` are codes such as "withheld": they stay as they are and never enter a median.
     """
-    measured = df.where(~F.col(column).isin(*sentinels)) if sentinels else df
-    grouped = df.withColumn("_scope", F.struct(*by))
     # Each value is counted in its own group and in the null scope, which stands for the whole table.
-    scoped = measured.select(F.explode(F.array(F.struct(*by), F.lit(None))).alias("_scope"), column)
-    medians = Distribution(scoped, column, ["_scope"]).quantiles(_median=0.5).drop("value_count")
-    overall = medians.where("_scope IS NULL").select("_median").scalar()
-    filled = lookup(grouped, medians, ["_scope"]).withColumn(column, F.coalesce(column, "_median", overall))
-    return filled.drop("_scope", "_median")
+    scoped = df.withColumn("_scope", F.explode(F.array(F.struct(*by), F.lit(None))))
+    values = melt_numbers(scoped, ["_scope"], columns).where(~F.col("value").isin(*sentinels))
+    slots = {column: f"_median_{column}" for column in columns}
+    medians = store(
+        Distribution(values, "value", ["_scope", "feature"])
+        .quantiles(median=0.5)
+        .groupBy("_scope")
+        .agg(*(F.expr(f"max(if(feature = '{column}', median, NULL)) AS {slot}") for column, slot in slots.items()))
+    )
+    overall = medians.where("_scope IS NULL")
+    filled = {column: F.coalesce(column, slot, overall.select(slot).scalar()) for column, slot in slots.items()}
+    found = lookup(df.withColumn("_scope", F.struct(*by)), medians, ["_scope"])
+    return found.withColumns(filled).select(*df.columns)
 
 
 def flag_outliers(

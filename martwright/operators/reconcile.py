@@ -2,16 +2,20 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DoubleType, NumericType
 
 from martwright.functions.rules import first_rule
+from martwright.operators.joins import join_side
 from martwright.operators.ordered import number_rows
 from martwright.operators.reshape import union_all, union_tagged
 
 NUMBER_TOLERANCE = 1e-6
 
+# One task may sort this many records of a key; a key with more is cut into slices.
+CROWDED_RECORDS = 100_000
+
 
 def side_by_side(df: DataFrame, key: Sequence[str], side: str, sides: Sequence[str]) -> DataFrame:
     """One row per key with a struct column per value of ``side``, null where that side lacks the key.
@@ -52,6 +56,37 @@ def compare_sides(
     )
 
 
+def cell_differences(
+    versions: Mapping[str, DataFrame], key: Sequence[str], tolerance: float | None = None
+) -> DataFrame:
+    """What differs between two named versions of a table, in long form.
+
+    A key that only one has gives a row with the ``column_name`` '*' and the ``difference`` '<name>_only'. A cell that
+    is 'changed' gives a row with both values, in ``<name>_number`` or ``<name>_text``. With a ``tolerance``, doubles
+    may differ by that much and count null as 0; all else must be equal, null only to null.
+    """
+    left, right = versions
+    paired = side_by_side(union_tagged(versions, "_side"), key, "_side", list(versions))
+    in_both = F.col(left).isNotNull() & F.col(right).isNotNull()
+
+    def entry(column: str, difference: Column, kind: str = "", values: Sequence[Column] = (None, None)) -> Column:
+        shown = (
+            F.lit(value if kind == slot else None).cast(slot_type).alias(f"{side}_{slot}")
+            for slot, slot_type in (("text", "string"), ("number", "double"))
+            for side, value in zip(versions, values, strict=True)
+        )
+        return F.struct(F.lit(column).alias("column_name"), difference.alias("difference"), *shown)
+
+    entries = [F.when(~in_both, entry("*", F.when(F.col(right).isNull(), f"{left}_only").otherwise(f"{right}_only")))]
+    for field in paired.schema[left].dataType:
+        a, b = (F.col(side)[field.name] for side in versions)
+        is_lenient = tolerance is not None and isinstance(field.dataType, DoubleType)
+        differs = F.abs(F.zeroifnull(a) - F.zeroifnull(b)) > tolerance if is_lenient else ~a.eqNullSafe(b)
+        kind = "number" if isinstance(field.dataType, NumericType) else "text"
+        entries.append(F.when(in_both & differs, entry(field.name, F.lit("changed"), kind, (a, b))))
+    return paired.select(F.concat_ws("|", *key).alias("row_key"), F.inline(F.array_compact(F.array(*entries))))
+
+
 def rows_on_one_side(frames: Mapping[str, DataFrame], side: str = "side") -> DataFrame:
     """The distinct rows that occur in only one of the named frames: a two-way ``EXCEPT`` in a single shuffle."""
     tagged = union_tagged(frames, side)
@@ -60,7 +95,9 @@ def rows_on_one_side(frames: Mapping[str, DataFrame], side: str = "side") -> Dat
     return sides.where(F.col(side) == F.col("_last_side")).select(side, *columns)
 
 
-def pair_records(left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, right_id: str) -> DataFrame:
+def pair_records(
+    left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, right_id: str, crowded: int = CROWDED_RECORDS
+) -> DataFrame:
     """Match two sources one to one on ``on``, giving the struct columns ``left`` and ``right``.
 
     Records that share the match columns pair up in ascending order of their ids, so a crowded key never multiplies
@@ -71,9 +108,17 @@ def pair_records(left: DataFrame, right: DataFrame, on: Sequence[str], left_id:
         for side, frame, identifier in (("left", left, left_id), ("right", right, right_id))
     )
     unmatchable = F.expr(" OR ".join(f"`{column}` IS NULL" for column in on))
-    return (
-        number_rows(records, [*on, "_side"], ["_id"], "_turn")
-        .groupBy(*on, "_turn", F.when(unmatchable, F.col("_side")))
+    matchable, key = records.where(~unmatchable), list(on)
+    crowds = matchable.groupBy(*key).count().where(F.col("count") > crowded)
+    numbered = []
+    if not crowds.isEmpty():
+        crowds = join_side(crowds)
+        numbered.append(number_rows(matchable.join(crowds, key, "left_semi"), [*key, "_side"], ["_id"], "_turn"))
+        matchable = matchable.join(crowds, key, "left_anti")
+    turn = F.row_number().over(Window.partitionBy(*key, "_side").orderBy("_id"))
+    pairs = (
+        union_all([*numbered, matchable.repartition(*key).withColumn("_turn", turn)])
+        .groupBy(*key, "_turn")
         .agg(*(F.first(side, ignorenulls=True).alias(side) for side in ("left", "right")))
-        .select("left", "right")
     )
+    return pairs.select("left", "right").union(records.where(unmatchable).select("left", "right"))

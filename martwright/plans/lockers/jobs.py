@@ -1,6 +1,7 @@
 """Jobs of the locker warehouse. Each builds what it needs from the raw tables and publishes its own layer."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from martwright.operators.checks import require_invariants, require_none, requir
 from martwright.operators.quantiles import approximate_quantiles
 from martwright.operators.reconcile import compare_sides
 from martwright.operators.reshape import melt_numbers
-from martwright.plans.lockers import decisions, districts, facilities, households, registry, sheets, trends
+from martwright.plans.lockers import decisions, districts, facilities, households, registry, revisions, sheets, trends
 from martwright.plans.lockers.build import build_warehouse
 from martwright.plans.lockers.models import LockerModels
 from martwright.plans.lockers.periods import PERIODS
@@ -29,6 +30,20 @@ def locker_warehouse_build(
     return build_warehouse(Warehouse(spark, output_dir), source_dir, build_id)
 
 
+def locker_build_reconcile(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the warehouse from the first and from the current fetches, and list everything that differs.
+
+    To compare two builds that are already stored, use ``revisions.compare_builds``.
+    """
+    models, warehouse = LockerModels(spark, source_dir), Warehouse(spark, output_dir)
+    builds = [Warehouse(spark, warehouse.path(name)) for name in ("first_build", "current_build")]
+    sources = [models.before_refetches(), models]
+    in_parallel(spark, (partial(revisions.store_build, *pair) for pair in zip(sources, builds, strict=True)))
+    differences = warehouse.write("build_differences", revisions.compare_builds(*builds))
+    warehouse.write("build_verdicts", revisions.verdicts(differences))
+    return differences
+
+
 def locker_registry_ingest(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
@@ -172,6 +187,11 @@ def district_trend(spark: SparkSession, source_dir: str, output_dir: str | None
     return trend
 
 
+def district_efficiency_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Report how each district's usage per locker changed over the full years, and where it stands now."""
+    return trends.efficiency_changes(sheets.facility_histories(LockerModels(spark, source_dir).clean_sheets))
+
+
 def district_priority(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each district the first-pass recommendation and display order that precede the robustness review."""
     priority = LockerModels(spark, source_dir).decisions.select(

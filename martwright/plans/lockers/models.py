@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.plans.lockers import boundaries, decisions, districts, facilities, households, registry, sheets, trends
 from martwright.runtime import checkpoint, in_parallel
+from martwright.sources.fetches import earliest_fetches
 from martwright.sources.tables import read_table
 
 
@@ -14,7 +15,7 @@ class LockerModels:
     """Builds each model from the raw tables when it is first asked for, and only once."""
 
     def __init__(self, spark: SparkSession, source_dir: str):
-        self.spark = spark
+        self.spark, self.source_dir = spark, source_dir
         self.source = partial(read_table, spark, source_dir)
 
     def keep(self, name: str, build: Callable[[], DataFrame], shared: bool = False) -> DataFrame:
@@ -25,11 +26,22 @@ class LockerModels:
         """Build side by side models that have no unbuilt input in common."""
         return in_parallel(self.spark, (partial(getattr, self, name) for name in names))
 
+    def before_refetches(self) -> "LockerModels":
+        """The models that each request's first good fetch gives. Those that read no fetch are shared with these."""
+        earlier = LockerModels(self.spark, self.source_dir)
+        earlier.histories, earlier.demand = self.prepare("histories", "demand")
+        earlier.fetches = earliest_fetches(self.fetches, *registry.FEEDS).select(*self.fetches.columns)
+        return earlier
+
+    @cached_property
+    def fetches(self) -> DataFrame:
+        """The landed responses."""
+        return self.source("web_fetches")
+
     @cached_property
     def locations(self) -> DataFrame:
         """One row per locker in the registry."""
-        fetches = self.source("web_fetches")
-        return self.keep("locations", lambda: registry.locations(registry.registry_entries(fetches)), shared=True)
+        return self.keep("locations", lambda: registry.locations(registry.registry_entries(self.fetches)), shared=True)
 
     @cached_property
     def clean_sheets(self) -> DataFrame:

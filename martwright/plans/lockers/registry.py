@@ -10,6 +10,8 @@ from martwright.operators.cleaning import patch_gaps
 from martwright.operators.ordered import first_per_key
 from martwright.sources.fetches import current_fetches, entries_of
 
+FEEDS = ("locker_registry", "locker_fixes")
+
 # The service area, in degrees.
 LATITUDES = (37, 38)
 LONGITUDES = (126, 128)

@@ -8,7 +8,7 @@ from martwright.functions.rules import first_rule
 from martwright.operators.joins import lookup
 from martwright.operators.quantiles import Distribution
 from martwright.operators.reshape import melt
-from martwright.plans.lockers.periods import FULL_YEARS, PERIODS, Period
+from martwright.plans.lockers.periods import FULL_YEARS, LATEST, PERIODS, Period
 from martwright.plans.lockers.sheets import by_period
 
 STABLE_BAND_PCT = 5
@@ -51,9 +51,6 @@ def district_trends(histories: DataFrame, stable_band_pct: float = STABLE_BAND_P
     """
     first, *_, previous, last = FULL_YEARS
 
-    def efficiency(period: Period) -> Column:
-        return F.expr(f"try_divide(sum(usage.{period.cell}) / {period.months}, sum(locker_count))")
-
     def change_since(period: Period) -> Column:
         return comparable(percent_change(f"usage_{period.name}", f"usage_{last.name}"))
 
@@ -68,7 +65,7 @@ def district_trends(histories: DataFrame, stable_band_pct: float = STABLE_BAND_P
         .agg(
             F.count("*").alias("balanced_facility_count"),
             *(_mean_monthly_usage(period).alias(f"usage_{period.name}") for period in PERIODS),
-            *(efficiency(period).alias(f"efficiency_{period.name}") for period in (first, last)),
+            *map(_efficiency, (first, last)),
         )
         .withColumns({"long_term_change_pct": change_since(first), "recent_change_pct": change_since(previous)})
         .withColumns({"long_term_signal": signal("long_term_change_pct"), "recent_signal": signal("recent_change_pct")})
@@ -76,6 +73,19 @@ def district_trends(histories: DataFrame, stable_band_pct: float = STABLE_BAND_P
     )
 
 
+def efficiency_changes(histories: DataFrame) -> DataFrame:
+    """Per district: usage per locker in the first and last full year and the latest period, and its change."""
+    first, *_, last = FULL_YEARS
+    change = percent_change(f"efficiency_{first.name}", f"efficiency_{last.name}")
+    return (
+        balanced(histories)
+        .where("district IS NOT NULL")
+        .groupBy("district")
+        .agg(F.count("*").alias("balanced_facility_count"), *map(_efficiency, (first, last, LATEST)))
+        .withColumn("efficiency_change_pct", comparable(change))
+    )
+
+
 def usage_rows(histories: DataFrame, decisions: DataFrame) -> DataFrame:
     """Facility-period rows with their district's decision and its mean usage, over all facilities, in each period."""
     placed = histories.where("district IS NOT NULL")
@@ -94,3 +104,9 @@ def usage_rows(histories: DataFrame, decisions: DataFrame) -> DataFrame:
 
 def _mean_monthly_usage(period: Period) -> Column:
     return F.expr(f"avg(usage.{period.cell}) / {period.months}")
+
+
+def _efficiency(period: Period) -> Column:
+    """Monthly usage per locker; a facility of unknown size adds only its usage."""
+    monthly_usage = F.sum(f"usage.{period.cell}") / period.months
+    return F.try_divide(monthly_usage, F.sum("locker_count")).alias(f"efficiency_{period.name}")

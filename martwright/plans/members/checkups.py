@@ -1,17 +1,112 @@
-"""Body-mass classes from health check-ups."""
+"""Health check-ups: cleaning their readings, and profiles of body mass, blood pressure and glucose."""
 
 from math import inf
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martwright.functions.numbers import decade
+from martwright.functions.numbers import comparable, decade
 from martwright.functions.rules import band, or_unknown
+from martwright.operators.cleaning import column_quantiles, impute_group_medians, impute_modes
+from martwright.operators.quantiles import FENCE_RANGES
+from martwright.operators.reshape import melt
 
 # The Asia-Pacific cut-offs for the body-mass index.
 BMI_EDGES = (-inf, 18.5, 23, 25, inf)
 BMI_CLASSES = ("underweight", "normal", "overweight", "obese")
 
+# The readings that a living adult can have. Anything outside them is a slip of the keyboard.
+POSSIBLE_RANGES = {
+    "height_cm": (100, 230),
+    "weight_kg": (25, 250),
+    "waist_cm": (40, 200),
+    "systolic": (60, 260),
+    "diastolic": (30, 160),
+    "glucose": (30, 700),
+}
+
+# The code that stands in place of a visual acuity for a blind eye.
+BLIND = 9.9
+_EYES = ("sight_left", "sight_right")
+
+_BMI = "try_divide(10000 * weight_kg, height_cm * height_cm)"
+
+# The usual clinical limits, in mmHg and in mg/dL of fasting glucose.
+_RISKS = {
+    "hypertension_share": "if(systolic + diastolic IS NOT NULL, systolic >= 140 OR diastolic >= 90, NULL)",
+    "normal_glucose_share": "glucose < 100",
+    "impaired_glucose_share": "glucose >= 100 AND glucose < 126",
+    "diabetes_share": "glucose >= 126",
+}
+
+
+def screen_readings(checkups: DataFrame) -> DataFrame:
+    """Blank the impossible readings, and flag those and the merely extreme ones in ``blanked`` and ``extreme``.
+
+    Both are structs with a flag per measure. An extreme reading lies beyond the fences of the possible ones, and stays:
+    the people most at risk have such readings.
+    """
+    is_possible = {name: F.col(name).between(*limits) for name, limits in POSSIBLE_RANGES.items()}
+    screened = checkups.withColumns(
+        {"blanked": _flags({name: ~test for name, test in is_possible.items()})}
+        | {name: F.when(test, F.col(name)) for name, test in is_possible.items()}
+    )
+    quartiles = column_quantiles(screened, list(POSSIBLE_RANGES), 0.25, 0.75)
+
+    def is_extreme(name: str) -> Column:
+        low, high = quartiles.get(name, (0, 0))
+        fences = low - FENCE_RANGES * (high - low), high + FENCE_RANGES * (high - low)
+        return ~comparable(name).between(*(comparable(F.lit(fence)) for fence in fences))
+
+    return screened.withColumn("extreme", _flags({name: is_extreme(name) for name in POSSIBLE_RANGES}))
+
+
+def outlier_report(screened: DataFrame) -> DataFrame:
+    """Per measure, how many readings were impossible and how many are extreme."""
+    pair = "(count_if(blanked.{0}) AS impossible, count_if(extreme.{0}) AS extreme) AS {0}"
+    totals = screened.selectExpr(*map(pair.format, POSSIBLE_RANGES))
+    return totals.unpivot([], totals.columns, "measure", "counts").select("measure", "counts.*")
+
+
+def fill_gaps(screened: DataFrame) -> DataFrame:
+    """Fill each gap by its variable's own rule, and count each row's blanked and extreme readings.
+
+    Categories take their mode. Waist, pressures and glucose take the median of the same gender and age band, and sight
+    that of all eyes that see. Height and weight stay empty, so that no body-mass index is invented.
+    """
+    seeing = screened.select(*(F.nullif(F.col(eye), F.lit(BLIND)).alias(eye) for eye in _EYES))
+    sights = {eye: F.coalesce(eye, F.lit(median)) for eye, (median,) in column_quantiles(seeing, _EYES, 0.5).items()}
+    grouped = impute_modes(impute_modes(screened, ["gender", "smoking", "drinking"]), ["age_band"])
+    filled = impute_group_medians(grouped, ["waist_cm", "systolic", "diastolic", "glucose"], ["gender", "age_band"])
+    counts = (
+        sum(F.col(kind)[name].cast("int") for name in POSSIBLE_RANGES).alias(f"{kind}_count")
+        for kind in ("blanked", "extreme")
+    )
+    return filled.withColumns(sights).select(
+        "checkup_id", "gender", "age_band", "smoking", "drinking", "height_cm", "weight_kg", "waist_cm", *_EYES,
+        "systolic", "diastolic", "glucose", *counts,
+    )
+
+
+def risk_profile(cleaned: DataFrame) -> DataFrame:
+    """Mean readings and the shares at risk, overall and by body-mass class, gender, age and lifestyle."""
+    levels = {name: or_unknown(name) for name in ("gender", "age_band", "smoking", "drinking")}
+    factors = levels | {
+        "all": F.lit("all"),
+        "bmi_class": or_unknown(band("bmi", BMI_EDGES, BMI_CLASSES)),
+        "gender_age": F.concat_ws("|", levels["gender"], levels["age_band"]),
+    }
+    readings = ["bmi", "systolic", "diastolic", "glucose"]
+    return (
+        melt(cleaned.withColumn("bmi", F.expr(_BMI)), readings, factors, "factor", "factor_level")
+        .groupBy("factor", "factor_level")
+        .agg(
+            F.count("*").alias("people"),
+            *(F.avg(name).alias(f"mean_{name}") for name in readings),
+            *(F.expr(f"avg(int({test})) AS {name}") for name, test in _RISKS.items()),
+        )
+    )
+
 
 def bmi_profile(checkups: DataFrame) -> DataFrame:
     """The size, mean index and share of each body-mass class by gender and age decade.
@@ -21,7 +116,7 @@ def bmi_profile(checkups: DataFrame) -> DataFrame:
     group = ["gender", "age_decade"]
     # One counted row per class reaches the window.
     return (
-        checkups.withColumn("bmi", F.expr("try_divide(10000 * weight_kg, height_cm * height_cm)"))
+        checkups.withColumn("bmi", F.expr(_BMI))
         .groupBy(
             or_unknown("gender").alias("gender"),
             or_unknown(decade("age")).alias("age_decade"),
@@ -30,3 +125,7 @@ def bmi_profile(checkups: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("people"), F.avg("bmi").alias("mean_bmi"))
         .withColumn("class_share", F.col("people") / F.sum("people").over(Window.partitionBy(*group)))
     )
+
+
+def _flags(tests: dict[str, Column]) -> Column:
+    return F.struct(*(F.coalesce(test, F.lit(False)).alias(name) for name, test in tests.items()))

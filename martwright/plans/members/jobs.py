@@ -1,9 +1,13 @@
-"""Jobs on the member list."""
+"""Jobs on the member list and on health check-ups."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.operators.cleaning import impute_group_median, impute_modes
+from martwright.operators.cleaning import impute_group_medians, impute_modes
+from martwright.operators.profiling import missing_counts
+from martwright.plans.members import checkups
+from martwright.runtime import in_parallel, store
 from martwright.sources.tables import read_table
+from martwright.sources.warehouse import Warehouse
 
 AGE_WITHHELD = 999
 
@@ -13,8 +17,28 @@ def member_grouped_imputation(spark: SparkSession, source_dir: str) -> DataFrame
     categories = ["gender", "user_type"]
     members = read_table(spark, source_dir, "members")
     marked = members.selectExpr("*", "gender IS NULL AS lacked_gender", "age IS NULL AS lacked_age")
-    filled = impute_group_median(impute_modes(marked, categories), "age", categories, sentinels=[AGE_WITHHELD])
+    filled = impute_group_medians(impute_modes(marked, categories), ["age"], categories, sentinels=[AGE_WITHHELD])
     return filled.selectExpr(
         "user_id", *categories, "age",
         "lacked_gender AND gender IS NOT NULL AS gender_imputed", "lacked_age AND age IS NOT NULL AS age_imputed",
     )
+
+
+def health_checkups_clean(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Blank the check-ups' impossible readings, keep the merely extreme ones, report both and fill the gaps."""
+    screened, warehouse = _screened(spark, source_dir), Warehouse(spark, output_dir)
+    reports = {
+        "checkups_missing_values": missing_counts(screened.drop("blanked", "extreme")),
+        "checkup_outliers": checkups.outlier_report(screened),
+    }
+    return in_parallel(spark, [lambda: checkups.fill_gaps(screened), lambda: warehouse.write_all(**reports)])[0]
+
+
+def health_risk_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Go from raw check-ups to blood-pressure and glucose risk by body-mass class, gender, age and lifestyle."""
+    return checkups.risk_profile(checkups.fill_gaps(_screened(spark, source_dir)))
+
+
+def _screened(spark: SparkSession, source_dir: str) -> DataFrame:
+    # Stored, because every statistic would otherwise remove the repeats anew.
+    return checkups.screen_readings(store(read_table(spark, source_dir, "health_checkups").distinct()))

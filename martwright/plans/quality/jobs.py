@@ -15,6 +15,7 @@ from martwright.operators.profiling import profile_columns
 from martwright.operators.reconcile import rows_on_one_side
 from martwright.operators.reshape import union_tagged
 from martwright.plans.films import charts
+from martwright.plans.quality.tracking import APP_PLAN, TrackingPlan, audit_tracking
 from martwright.sources.fetches import audit_requests, current_fetches, earliest_fetches
 from martwright.sources.tables import read_table, read_tables
 from martwright.sources.warehouse import Warehouse
@@ -36,6 +37,11 @@ def chart_revision_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows_on_one_side({side: charts.chart_rows(chosen).select(*compared) for side, chosen in builds.items()})
 
 
+def event_tracking_audit(spark: SparkSession, source_dir: str, plan: TrackingPlan = APP_PLAN) -> DataFrame:
+    """Check the event log against its tracking plan: which required attributes arrive empty or unreadable, by day."""
+    return audit_tracking(read_table(spark, source_dir, "app_events"), plan)
+
+
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the columns of the analysis tables with their types, nulls, blanks, distinct values and zeros."""
     profiles = map(profile_columns, read_tables(spark, source_dir, *PROFILED_TABLES))

@@ -39,6 +39,11 @@ def shop_coupon_targets(spark: SparkSession, source_dir: str, year: int = 2024)
     return summaries.coupon_targets(_orders(spark, source_dir), year)
 
 
+def shop_spend_points(spark: SparkSession, source_dir: str, year: int = 2024) -> DataFrame:
+    """Turn every customer's monthly spending into points, adjusted by a floor, a bonus and a ceiling."""
+    return summaries.spend_points(_orders(spark, source_dir), year)
+
+
 def order_loss_by_factor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare the rate of lost orders across channel, city, coupon, age, amount and weekday."""
     return summaries.loss_by_factor(_orders(spark, source_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.aggregates import total, totals_by_slot
-from martwright.functions.arrays import binarize, positions_reaching, values_above
+from martwright.functions.arrays import binarize, floor_bonus_ceiling, positions_reaching, values_above
 from martwright.functions.rules import UNKNOWN, band, holds, or_unknown
 from martwright.operators.cleaning import flag_outliers
 from martwright.operators.joins import lookup
@@ -16,6 +16,8 @@ LARGE_AMOUNT = 1500
 BIG_MONTH = 10_000
 BIG_YEAR = 30_000
 HIGH_RISK_COUNT = 3
+AMOUNT_PER_POINT = 100
+POINT_RULES = {"floor": 60, "bonus_from": 90, "bonus": 5, "ceiling": 100}
 
 _AGE_EDGES = (18, 30, 45, 60, 65)
 _AGE_LABELS = ("18-29", "30-44", "45-59", "60-64")
@@ -81,8 +83,8 @@ def amount_boxes(orders: DataFrame) -> DataFrame:
     return sizes.join(boxes.drop("value_count"), group, "left")
 
 
-def coupon_targets(orders: DataFrame, year: int, big_month: int = BIG_MONTH, big_year: int = BIG_YEAR) -> DataFrame:
-    """The customers with a big month or a big year of completed orders, described by their monthly spending."""
+def monthly_spending(orders: DataFrame, year: int) -> DataFrame:
+    """What each named customer spent on completed orders, in each month of the year and in all."""
     return (
         orders.where(f"status = 'completed' AND customer_name IS NOT NULL AND year(order_date) = {year}")
         .groupBy("customer_name")
@@ -90,6 +92,24 @@ def coupon_targets(orders: DataFrame, year: int, big_month: int = BIG_MONTH, big
             totals_by_slot("month(order_date)", range(1, 13), "amount").alias("monthly_spend"),
             F.sum("amount").alias("total_spend"),
         )
+    )
+
+
+def spend_points(orders: DataFrame, year: int) -> DataFrame:
+    """Each customer's monthly spending as whole points, before and after the floor, the bonus and the ceiling."""
+    points = F.transform("monthly_spend", lambda spend: F.floor(spend / AMOUNT_PER_POINT))
+    return (
+        monthly_spending(orders, year)
+        .select("customer_name", points.alias("raw_points"))
+        .withColumn("adjusted_points", floor_bonus_ceiling("raw_points", **POINT_RULES))
+        .withColumn("total_points", F.expr("aggregate(adjusted_points, 0L, (total, points) -> total + points)"))
+    )
+
+
+def coupon_targets(orders: DataFrame, year: int, big_month: int = BIG_MONTH, big_year: int = BIG_YEAR) -> DataFrame:
+    """The customers with a big month or a big year of completed orders, described by their monthly spending."""
+    return (
+        monthly_spending(orders, year)
         .where(f"array_max(monthly_spend) >= {big_month} OR total_spend >= {big_year}")
         .withColumns({"big_months": binarize("monthly_spend", big_month), "mean_spend": F.expr("total_spend / 12")})
         .withColumns(

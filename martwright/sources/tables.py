@@ -46,6 +46,10 @@ SCHEMAS = {
         region_name string, model_name string, sale_year int, sale_month int, units_sold bigint,
         avg_price_eur double, revenue_eur double, bev_share double, premium_share double, gdp_growth double,
         fuel_price_index double""",
+    "health_checkups": """
+        checkup_id bigint, gender string, age_band int, height_cm int, weight_kg int, waist_cm double,
+        sight_left double, sight_right double, systolic int, diastolic int, glucose int, smoking string,
+        drinking string""",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 

@@ -26,11 +26,18 @@ NEVER_NULL = {
     "card_holders": {"cust_id"},
     "emotion_posts": {"post_id", "split_name"},
     "vehicle_months": {"region_name", "model_name", "sale_year", "sale_month"},
+    "health_checkups": {"checkup_id"},
     "embeddings": {"vec_id"},
 }
 
 # Tables in which whole rows may repeat, with the id that repeated rows share.
-REPEATABLE = {"app_events": "event_id", "shop_orders": "order_id", "trial_records": None, "vehicle_months": None}
+REPEATABLE = {
+    "app_events": "event_id",
+    "shop_orders": "order_id",
+    "health_checkups": "checkup_id",
+    "trial_records": None,
+    "vehicle_months": None,
+}
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from martwright.plans.members.jobs import member_grouped_imputation
+from martwright.plans.members.jobs import health_checkups_clean, health_risk_profile, member_grouped_imputation
 from martwright.plans.retail import jobs
 from tests.support import rows, write_source
 
@@ -50,3 +50,26 @@ def test_a_withheld_age_stays_and_enters_no_median(spark, tmp_path):
         (3, "m", None, 999.0, False, False),
         (4, "m", None, 25.0, False, True),
     ]
+
+
+def test_points_meet_their_floor_bonus_and_ceiling(spark, tmp_path):
+    spent = enumerate([5999, 6100, 8999, 9000, 9600, 50_000, -50], 1)
+    customer = {"customer_name": "ann", "status": "completed"}
+    source = orders(tmp_path, *(customer | {"order_date": f"2024-0{m}-01", "amount": str(n)} for m, n in spent))
+    adjusted = [60, 61, 89, 95, 100, 100, *[60] * 6]
+    expected = ("Ann", [59, 61, 89, 90, 96, 500, -1, *[0] * 5], adjusted, sum(adjusted))
+    assert rows(jobs.shop_spend_points(spark, source)) == [expected]
+
+
+def test_impossible_readings_are_refilled_and_extreme_ones_stay(spark, tmp_path):
+    people = [("f", 90, 9.9), ("f", 100, 1.0), ("m", 102, 0.5), ("m", 104, 9.9), ("x", 700, None), (None, 999, None)]
+    columns = "gender", "glucose", "sight_left"
+    records = [dict(zip(columns, person), checkup_id=number) for number, person in enumerate(people)]
+    source = write_source(tmp_path, "health_checkups", records + records[2:])
+    cleaned = health_checkups_clean(spark, source, str(tmp_path / "out")).where("checkup_id > 2")
+    expected = [("f", 95, 0.75, 1, 0), ("m", 104, 9.9, 0, 0), ("x", 700, 0.75, 0, 1)]
+    assert rows(cleaned, *columns, "blanked_count", "extreme_count") == expected
+    report = spark.read.parquet(str(tmp_path / "out" / "checkup_outliers"))
+    assert rows(report.where("impossible + extreme > 0")) == [("glucose", 1, 2)]
+    by_group = health_risk_profile(spark, source).where("factor_level = 'f|unknown'")
+    assert rows(by_group) == [("gender_age", "f|unknown", 3, None, None, None, 95, None, 2 / 3, 1 / 3, 0)]

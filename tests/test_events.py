@@ -5,6 +5,8 @@ from datetime import date, datetime, timedelta
 import pandas as pd
 
 from martwright.plans.product import jobs
+from martwright.plans.quality.jobs import event_tracking_audit
+from martwright.plans.quality.tracking import TrackingPlan
 from tests.support import keyed, rows, stated, write_source
 
 START = datetime(2024, 1, 31, 23, 40)
@@ -17,6 +19,7 @@ def event_log(folder, *events: tuple) -> str:
             "event_id": number,
             "user_id": user,
             "event_at": START + timedelta(seconds=at),
+            "received_at": START,
             "event_type": kind,
             "props": props,
         }
@@ -76,6 +79,55 @@ def test_lifecycle_lists_empty_months(spark, tmp_path):
     ]
 
 
+def test_activity_engagement_retention_and_follow_ups_by_hand(spark, tmp_path):
+    day = 86400
+    source = event_log(
+        tmp_path,
+        (1, 1, 0, "sign_up", None),
+        (2, 1, 0, "play", None),
+        (3, 1, 14 * day, "favorite", None),
+        (4, 2, day, "sign_up", None),
+        (5, 2, day + 1, "play", None),
+        (6, 2, day + 1, "play", None),
+        (7, 2, 2 * day, "play", None),
+        (8, None, 30 * day, "play", None),
+    )
+    active = jobs.active_users(spark, source).where("dimension = 'platform' AND segment = 'unknown'")
+    assert sorted(rows(active, "activity_date", "dau", "mau", "stickiness")) == [
+        (date(2024, 1, 31), 1, 1, 1),
+        *((date(2024, 2, number), 1, 2, 0.5) for number in (1, 2, 14)),
+    ]
+    assert rows(jobs.event_engagement(spark, source).where("event_type = 'play'")) == [
+        (date(2024, 1, 1), "play", 1, 1, 1, 1, 1),
+        (date(2024, 2, 1), "play", 3, 1, 0.5, 3, 2),
+    ]
+    assert rows(jobs.cohort_retention(spark, source)) == [
+        (date(2024, 1, 29), kind, offset, 2, users, users / 2)
+        for kind, returns in {"any": (1, 0, 1), "play": (1, 0, 0)}.items()
+        for offset, users in enumerate(returns)
+    ]
+    follow_ups = keyed(jobs.first_play_follow_ups(spark, source), "follow_up")
+    assert (follow_ups["favorite"][1:], follow_ups["invite"][1:]) == ((2, 1, 0.5, 14 * 24), (2, 0, 0, None))
+
+
+def test_unreadable_properties_are_unknown_placements_and_are_audited(spark, tmp_path):
+    # The broken properties are made up for this test.
+    shown = ['{"area":"top","index":0}', '{"area":"top","index":null}', '{"area":"top"},"x":1', "", "[]", None]
+    clicked = ['{"area":"top","index":[]}', '{"area":""}']
+    kinds = ["impression"] * len(shown) + ["click"] * len(clicked)
+    source = event_log(tmp_path, *((n, None, 0, *event) for n, event in enumerate(zip(kinds, shown + clicked))))
+    by_area = jobs.placement_ctr(spark, source).where("attribute = 'area'").drop("attribute")
+    assert rows(by_area) == [("", 0, 1, None), ("top", 2, 1, 0.5), ("unknown", 4, 0, 0)]
+    plan = TrackingPlan(always=[], columns={"click": ["user_id"]}, props=dict.fromkeys(kinds, ["area", "index"]))
+    assert rows(event_tracking_audit(spark, source, plan).drop("received_date")) == [
+        ("click", "area", 2, 1, 0, 0.5),
+        ("click", "index", 2, 1, 0, 0.5),
+        ("click", "user_id", 2, 2, 0, 0),
+        ("impression", "area", 6, 1, 3, 2 / 6),
+        ("impression", "index", 6, 2, 3, 1 / 6),
+    ]
+
+
 def test_estimated_active_users_are_close(spark, rough_tables):
     events = stated(rough_tables, "attributed_events")
     day = events.event_at.dt.normalize()

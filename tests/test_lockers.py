@@ -9,18 +9,19 @@ import pytest
 from pyspark.errors import PySparkException
 
 from martwright.operators.checks import DataError
-from martwright.operators.reconcile import pair_records, side_by_side
+from martwright.operators.reconcile import cell_differences, pair_records, side_by_side
 from martwright.operators.reshape import small_table
-from martwright.plans.lockers import build, decisions, jobs
+from martwright.plans.lockers import build, decisions, households, jobs, revisions
 from martwright.sources.warehouse import Warehouse
 from martwright.specs import statement_text
 from tests.support import assert_same_rows, fetch, keyed, read_source, rows, stated, write_source
 
 
-def test_crowded_keys_pair_in_id_order_and_null_keys_never_match(spark, as_if_large):
+@pytest.mark.parametrize("crowded", [2, 100])
+def test_crowded_keys_pair_in_id_order_and_null_keys_never_match(spark, as_if_large, crowded):
     left = small_table(spark, [("l3", "x"), ("l1", "x"), ("l2", "x"), ("l4", None)], "a string, k string")
     right = small_table(spark, [("r2", "x"), ("r1", "x"), ("r3", None), ("r4", "y")], "b string, k string")
-    pairs = set(rows(pair_records(left, right, ["k"], "a", "b"), "left.a", "right.b"))
+    pairs = set(rows(pair_records(left, right, ["k"], "a", "b", crowded), "left.a", "right.b"))
     assert pairs == {("l1", "r1"), ("l2", "r2"), ("l3", None), ("l4", None), (None, "r3"), (None, "r4")}
 
 
@@ -85,6 +86,57 @@ def test_sheet_jobs_report_what_they_settle(spark, tmp_path):
     assert rows(warehouse.read("sheet_difference_counts").where("differences > 0")) == [("installed_year", 1)]
 
 
+def test_household_bands_and_checks_by_hand(spark, tmp_path):
+    cells = [("Ward", "연령별", "1"), ("Ward ", "합계", "1,600"), ("Ward", "20∼24세", "2"), ("Ward", "20~24세", "9")]
+    cells += [("Ward", "80~84", "6"), ("Ward", "40~44세", "-"), ("Ward", "odd", "5"), (None, "합계", "7")]
+    columns = "area_name", "age_group", "households"
+    records = [dict(zip(columns, row), city="c", row_no=n) for n, row in enumerate([*cells, ("c", "합계", "1,700")])]
+    source = write_source(tmp_path, "household_rows", records)
+    assert rows(jobs.household_demand_bands(spark, source)) == [("Ward", 1600, 0, 2, 0, 6, 0.12, 0.38, 1592)]
+    issues = rows(jobs.household_source_checks(spark, source))
+    assert [issue for issue in issues if issue[0] != "missing_group"] == [
+        ("age_total", "Ward", "합계", 1592),
+        ("age_total", "c", "합계", 1700),
+        ("city_total", "c", "합계", 100),
+        ("duplicate", "Ward", "20~24세", 2),
+        ("missing_value", "Ward", "40~44세", None),
+        ("unexpected_group", "Ward", "odd", None),
+    ]
+    assert len(issues) - 6 == 2 * (len(households.AGE_GROUPS) + 1) - 5
+
+
+def test_only_doubles_get_a_tolerance(spark):
+    schema = "k int, x double, n int, flag boolean"
+    old = small_table(spark, [(1, None, None, True), (2, 1.0, 1, None), (3, 0.0, 0, None)], schema)
+    new = small_table(spark, [(1, 1e-7, 0, False), (2, 1.1, 1, None), (4, 0.0, 0, None)], schema)
+    assert rows(cell_differences({"old": old, "new": new}, ["k"], tolerance=1e-6)) == [
+        ("1", "flag", "changed", "true", "false", None, None),
+        ("1", "n", "changed", None, None, None, 0),
+        ("2", "x", "changed", None, None, 1, 1.1),
+        ("3", "*", "old_only", None, None, None, None),
+        ("4", "*", "new_only", None, None, None, None),
+    ]
+
+
+def test_two_builds_differ_where_their_statements_do(spark, tables, tmp_path):
+    earliest = stated(tables, "classified_fetches").query("is_first").fetch_id
+    for name in ("web_fetches", "locker_sheets", "household_rows"):
+        table = read_source(tables, name)
+        table = table[table.fetch_id.isin(earliest)] if name == "web_fetches" else table
+        table.to_parquet(tmp_path / f"{name}.parquet")
+    first, current = (stated(at, "facility_master").set_index("facility_entity_id") for at in (str(tmp_path), tables))
+    both = first.index.intersection(current.index)
+    changed = (first.loc[both].fillna(-1) != current.loc[both].fillna(-1)).stack()
+    expected = {*changed.index[changed], *((key, "*") for key in first.index.symmetric_difference(current.index))}
+
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    found = jobs.locker_build_reconcile(spark, tables, warehouse.root)
+    assert set(rows(found.where("table_name = 'facility_master'"), "row_key", "column_name")) == expected != set()
+    assert keyed(warehouse.read("build_verdicts"), "table_name")["facility_master"][1:] == (len(expected), False)
+    stored = Warehouse(spark, warehouse.path("current_build"))
+    assert revisions.compare_builds(stored, stored).isEmpty()
+
+
 def test_every_combination_of_signals_gets_the_stated_decision(spark):
     signs = {"positive": 1, "stable": 0, "negative": -1}
     groups = sorted({rule.group for rule in decisions.FINAL_RULES})
