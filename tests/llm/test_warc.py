@@ -12,8 +12,9 @@ import zstandard
 from martwright.llm.jobs import warc_round_trip
 from martwright.llm.warc import ArchiveSettings, read_warc, restore_pages, write_warc
 from martwright.llm.warc_format import read_records
+from martwright.specs import spec_sql
 from tests.llm.corpus import ODD_TEXTS, prose, with_extras
-from tests.support import keyed, read_source, rows
+from tests.support import assert_matches_sql, read_source, rows
 
 
 def pages_of(spark, records):
@@ -55,11 +56,8 @@ def test_the_smallest_tables(spark, tmp_path, records):
 
 
 def test_each_record_is_a_frame_that_the_leading_dictionary_opens(spark, tables, tmp_path):
-    found, source = keyed(warc_round_trip(spark, tables, str(tmp_path)), "page_id"), read_source(tables, "pages")
-    payloads = {page.page_id: page.html.encode() for page in source.itertuples()}
-    assert {key: row.payload_digest for key, row in found.items()} == {
-        key: hashlib.sha256(payload).hexdigest() for key, payload in payloads.items()
-    }
+    assert_matches_sql(warc_round_trip(spark, tables, str(tmp_path)), tables, spec_sql("warc_round_trip"))
+    payloads = {page.page_id: page.html.encode() for page in read_source(tables, "pages").itertuples()}
     with_dictionary = without = 0
     for row in read_warc(spark, str(tmp_path / "archives"), payloads=False).collect():
         archive = Path(row.archive.removeprefix("file:")).read_bytes()
