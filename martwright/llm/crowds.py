@@ -27,12 +27,18 @@ def links_across_components(lists: DataFrame, sets: DataFrame, rule: Resemblance
     The members outside a list's main component are its strays. Every missing link has a stray at one end, so a block
     is compared only with the blocks that hold a stray of one of its lists, and only if sizes and reaches allow a link.
     """
-    lists = store(lists.withColumn("reach", rule.largest_partner(F.col("n_shingles"), F.col("ahead"))))
-    main = F.min(F.struct(-F.col("reach"), "component_id"))["component_id"]
-    summary = store(lists.groupBy("value").agg(main.alias("main"), F.min("n_shingles").alias("smallest")))
-    postings = store(
-        lists.join(summary, "value").where("reach >= smallest").withColumn("is_stray", F.expr("component_id != main"))
+    lists = lists.withColumn("reach", rule.largest_partner(F.col("n_shingles"), F.col("ahead")))
+    summary = store(
+        lists.groupBy("value")
+        .agg(
+            F.min(F.struct(-F.col("reach"), "component_id"))["component_id"].alias("main"),
+            F.min("n_shingles").alias("smallest"),
+            F.expr("min(component_id) < max(component_id) AS has_strays"),
+        )
+        .where("has_strays")
     )
+    postings = lists.join(summary, "value").where("reach >= smallest")
+    postings = store(postings.withColumn("is_stray", F.expr("component_id != main")))
     if postings.where("is_stray").isEmpty():
         return postings.select("component_id", "main").limit(0)
 

@@ -122,20 +122,16 @@ def _settle_crowds(lists: DataFrame, sets: DataFrame, roots: DataFrame, rule: Re
 
     Their lists are built again from full sets, where the overlap needed is exact and so rules out far more.
     """
-    divided = _divided(_with_components(lists, roots), SHORT_LIST)
-    unsettled = store(_members(lists.join(divided, "value", "left_semi")))
-    if unsettled.isEmpty():
+    is_divided = (F.count("*") > SHORT_LIST) & (F.min("component_id") < F.max("component_id"))
+    divided = _with_components(lists, roots).groupBy("value").agg(is_divided.alias("is_divided")).where("is_divided")
+    divided = store(divided)
+    if divided.isEmpty():
         return roots
-    exact = inverted_lists(sets.join(unsettled, "doc_id", "left_semi"), rule.least_overlap(F.col("n_shingles")))
-    exact = _with_components(exact, roots)
-    links = store(links_across_components(exact.join(_divided(exact, 1), "value", "left_semi"), sets, rule))
-    return roots if links.isEmpty() else connected_components(roots.union(links))
-
-
-def _divided(lists: DataFrame, more_than: int) -> DataFrame:
-    """The values whose lists have more than so many members, not all in one component."""
-    is_divided = (F.count("*") > more_than) & (F.min("component_id") < F.max("component_id"))
-    return store(lists.groupBy("value").agg(is_divided.alias("is_divided")).where("is_divided").select("value"))
+    unsettled = sets.join(_members(lists.join(divided, "value", "left_semi")), "doc_id", "left_semi")
+    exact = inverted_lists(store(unsettled), rule.least_overlap(F.col("n_shingles")))
+    merged = connected_components(links_across_components(_with_components(exact, roots), sets, rule))
+    moved = roots.join(merged.toDF("root", "new_root"), "root", "left")
+    return moved.select("node", F.coalesce("new_root", "root")).union(merged)
 
 
 def _members(lists: DataFrame) -> DataFrame:
