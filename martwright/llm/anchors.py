@@ -50,8 +50,8 @@ class Anchoring:
 
     def shared_anchors(self, texts: DataFrame) -> DataFrame:
         """``doc_id`` and ``shared``: the anchors of its ``body`` that occur elsewhere, and which are ``crowded``."""
-        identified = texts.where("doc_id IS NOT NULL").select("doc_id", "body")
-        found = exchange(identified, self._sightings, _shared, _SIGHTING, "doc_id long, anchor long, crowded boolean")
+        schema = "doc_id long, anchor long, crowded boolean"
+        found = exchange(texts.select("doc_id", "body"), self._sightings, _shared, _SIGHTING, schema)
         return per_document(found, "shared")
 
     def stretches(self, texts: Ragged) -> Stretches:

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from martwright.llm.ragged import Ragged, runs
 from martwright.llm.texts import limit_batches
@@ -28,7 +29,7 @@ def exchange(
     send: Callable[[pa.RecordBatch], Iterator[Shipment]],
     receive: Callable[[np.ndarray, np.ndarray], pa.Table],
     record_type: np.dtype,
-    schema: str,
+    schema: StructType | str,
 ) -> DataFrame:
     """Ship what ``send`` makes of each batch of rows, and return what ``receive`` makes of each bucket.
 

@@ -3,6 +3,7 @@
 One suffix array of a whole corpus would be many times its size. But only matches of a minimum length count, and the
 suffixes that agree so far have the same anchor (see ``anchors``). So the suffixes are sharded by anchor, those whose
 anchor is in no other document are left out, and each shard sorts its own. The result is that of the whole array.
+Identical texts enter it once, under their smallest id.
 """
 
 import math
@@ -21,18 +22,18 @@ from martwright.llm.parcels import Shipment, exchange
 from martwright.llm.ragged import Ragged, Spans, ranges, run_heads
 from martwright.llm.suffixes import longest_previous_factors
 from martwright.llm.texts import SLICE_BYTES, slices, text_slices
-from martwright.runtime import shuffle_partitions
+from martwright.operators.joins import join_side
+from martwright.runtime import shuffle_partitions, store
 
 # A shard answers for this many bytes of the corpus, and so sorts at most about as many suffixes.
 SHARD_BYTES = 1 << 20
 
-# Anchors are about a fourteenth as many as suffixes, so a bucket of them can answer for that much more text.
-_SHARDS_PER_ANCHOR_BUCKET = 8
+# So many shards travel together, which makes their parcels fewer and lets them compress better.
+_SHARDS_PER_BUCKET = 8
 
 # Bytes ``start`` to ``start + size`` of a text. A ``settled`` piece is known to go, and travels without its bytes.
-_PIECE = np.dtype(
-    [("doc_id", np.int64), ("version", np.int32), ("start", np.int32), ("size", np.int32), ("settled", bool)]
-)
+_SPAN = [("doc_id", np.int64), ("version", np.int32), ("start", np.int32), ("size", np.int32)]
+_PIECE = np.dtype([*_SPAN, ("settled", bool), ("shard", np.uint8)])
 
 
 def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -50,30 +51,40 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, shard_bytes
         raise ValueError("min_bytes must be positive")
     body = F.coalesce(F.col("text").cast("string").cast("binary"), F.lit(b""))
     texts = docs.select(F.col("doc_id").cast("long"), body.alias("body"))
-    size = texts.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    version = F.hash("body").alias("version")  # Tells apart texts that share an id.
+    whole = "0 AS start", "octet_length(body) AS size", "unhex(sha2(body, 256)) AS digest"
+    wholes = store(texts.select("doc_id", version, *map(F.expr, whole)))
     tasks = shuffle_partitions(docs.sparkSession)
-    shards = max(math.ceil(size / shard_bytes), tasks)
-    index = ShardedSuffixes(Anchoring(min_bytes, max(shards // _SHARDS_PER_ANCHOR_BUCKET, tasks)), shards)
-
-    # Both joins below read the texts from this one shuffle. The version tells apart texts that share an id.
-    placed = texts.repartition("doc_id")
-    version = F.hash("body").alias("version")
-    marked = placed.join(index.anchoring.shared_anchors(texts), "doc_id", "left").select("*", version)
-    matches = exchange(marked, index.pieces, index.matches, _PIECE, "doc_id long, version int, start int, size int")
+    buckets = max(math.ceil((wholes.agg(F.sum("size")).first()[0] or 0) / (_SHARDS_PER_BUCKET * shard_bytes)), tasks)
+    index, copies = ShardedSuffixes(Anchoring(min_bytes, buckets)), _later_copies(wholes.where(f"size >= {min_bytes}"))
+
+    # All three joins read the texts from this one shuffle. Sorting makes a retried task combine the same rows.
+    placed = texts.repartition("doc_id").select("*", version)
+    is_skipped = F.coalesce(F.array_contains("copies.version", F.col("version")), F.isnull("doc_id"))
+    originals = placed.join(per_document(copies, "copies"), "doc_id", "left").where(~is_skipped)
+    shared = index.anchoring.shared_anchors(originals.sortWithinPartitions("doc_id"))
+    marked = placed.join(shared, "doc_id", "left").sortWithinPartitions("doc_id")
+    matches = exchange(marked, index.pieces, index.matches, _PIECE, copies.schema).union(copies)
     cut = F.arrow_udf(_cut_out, "removed_spans array<struct<start: long, end: long>>, kept_bytes binary")
     return (
         placed.join(per_document(matches, "matches"), "doc_id", "left")
-        .withColumn("cut", cut("body", version, "matches"))
+        .withColumn("cut", cut("body", "version", "matches"))
         .select("doc_id", F.octet_length("body").cast("long").alias("n_bytes"), "cut.*")
     )
 
 
+def _later_copies(wholes: DataFrame) -> DataFrame:
+    """The spans of the whole texts that an earlier document has too. They can be the first match of nothing."""
+    firsts = wholes.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    repeated = wholes.join(join_side(firsts.where("first_id < last_id")), "digest")
+    return store(repeated.where("doc_id > first_id").select(*dict(_SPAN)))
+
+
 @dataclass(frozen=True)
 class ShardedSuffixes:
     """The two ends of the shuffle that brings together all suffixes that may match."""
 
     anchoring: Anchoring
-    shards: int
 
     def pieces(self, batch: pa.RecordBatch) -> Iterator[Shipment]:
         """Send each stretch with a shared anchor to that anchor's shard.
@@ -93,17 +104,19 @@ class ShardedSuffixes:
                 yield self._single_windows(pieces[chosen], Ragged.of_bytes(data.take(chosen)))
 
     def matches(self, pieces: np.ndarray, data: np.ndarray) -> pa.Table:
-        """The spans of one shard that repeat an earlier document.
+        """The spans of one bucket that repeat an earlier document, found shard by shard.
 
         A suffix's position is its document's id, so that a previous factor is always in an earlier document.
         """
         window, found, unsettled = self.anchoring.window, [pieces[pieces["settled"]]], pieces[~pieces["settled"]]
-        if len(unsettled):
-            suffixes, at = self._windows(unsettled)
+        origins = Ragged.of_lengths(data, unsettled["size"]).bounds[:-1]
+        for shard in np.unique(unsettled["shard"]):
+            members = unsettled["shard"] == shard
+            suffixes, at = self._windows(unsettled[members], origins[members])
             factors = longest_previous_factors(sliding_window_view(data, window)[at], suffixes["doc_id"])
             found.append(_join_overlaps(suffixes.compress(factors == window)))
         spans = np.concatenate(found)
-        return pa.table({name: spans[name].copy() for name in ("doc_id", "version", "start", "size")})
+        return pa.table({name: spans[name].copy() for name, _ in _SPAN})
 
     def _shared_stretches(self, chunk: pa.RecordBatch) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
         """The stretches with a shared anchor: as pieces, their bytes, their anchors and whether these are crowded."""
@@ -120,25 +133,26 @@ class ShardedSuffixes:
         return pieces, _copy_out(texts.values, start, pieces["size"]), found.anchor[chosen], crowded
 
     def _single_windows(self, pieces: np.ndarray, data: Ragged) -> Shipment:
-        windows, at = self._windows(pieces)
+        windows, at = self._windows(pieces, data.bounds[:-1])
         contents = _copy_out(data.values, at, windows["size"])
         _settle_copies(windows, contents)
         return self._shipment(windows, contents, substring_hashes(data.values, self.anchoring.window)[at])
 
-    def _windows(self, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A piece for each window of the pieces, and where it starts in their joined bytes."""
+    def _windows(self, pieces: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A piece for each window of the pieces, and where its bytes are if theirs begin at ``origins``."""
         counts = pieces["size"] - self.anchoring.window + 1
         windows = np.repeat(pieces, counts)
         windows["start"], windows["size"] = ranges(pieces["start"], counts).values, self.anchoring.window
-        return windows, ranges(np.cumsum(pieces["size"]) - pieces["size"], counts).values
+        return windows, ranges(origins, counts).values
 
     def _shipment(self, pieces: np.ndarray, data: pa.Array, keys: np.ndarray) -> Shipment:
         """Unsettled pieces go where their keys say. Settled ones only pass through a shard, chosen by document."""
-        is_open = ~pieces["settled"]
-        settled = _join_overlaps(pieces[~is_open])
-        buckets = np.concatenate((bucket_of(keys[is_open], self.shards), bucket_of(settled["doc_id"], self.shards)))
+        is_open, count = ~pieces["settled"], self.anchoring.buckets
+        settled, unsettled = _join_overlaps(pieces[~is_open]), pieces[is_open]
+        unsettled["shard"], buckets = np.divmod(bucket_of(keys[is_open], count * _SHARDS_PER_BUCKET), count)
+        buckets = np.concatenate((buckets, bucket_of(settled["doc_id"], count)))
         payloads = pa.concat_arrays([data.filter(is_open), pa.repeat(pa.scalar(b"", data.type), len(settled))])
-        return Shipment(buckets, np.concatenate((pieces[is_open], settled)), payloads)
+        return Shipment(buckets, np.concatenate((unsettled, settled)), payloads)
 
 
 def _settle_copies(pieces: np.ndarray, data: pa.Array) -> None:

@@ -72,7 +72,7 @@ def test_an_empty_table_and_one_without_a_window(spark):
 def test_a_phrase_that_all_documents_share_is_spread_over_the_shards():
     phrase = "a phrase of some forty bytes in every text"
     bodies = pa.array([f"{' '.join(prose(seed, 8))} {phrase} {seed:030}".encode() for seed in range(3000)])
-    index = ShardedSuffixes(Anchoring(50, 4), 64)
+    index = ShardedSuffixes(Anchoring(50, 64))
     anchors, holders = np.unique(index.anchoring.stretches(Ragged.of_bytes(bodies)).anchor, return_counts=True)
     shared = [{"anchor": anchor, "crowded": True} for anchor in anchors[holders > 2000]]
     batch = pa.record_batch({"doc_id": range(3000), "body": bodies, "shared": [shared] * 3000, "version": [0] * 3000})
