@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from martwright.llm.bloom import drop_listed
 from martwright.llm.bm25 import Bm25Index
 from martwright.llm.ragged import Ragged, ranges
-from martwright.llm.texts import Columns, Words, code_points, ngram_hashes, per_text, text_of, translate
+from martwright.llm.texts import Columns, Words, code_points, limit_batches, ngram_hashes, per_text, text_of, translate
 from martwright.runtime import store
 
 # How much item text one index covers. Each task holds one index, of about a dozen times this size.
@@ -79,6 +79,7 @@ def match_items(
     The documents are never shuffled. The items are measured and indexed in shards of ``index_bytes``, and the documents
     are read once for each shard.
     """
+    limit_batches(docs.sparkSession)
     found = (
         docs.select("doc_id", per_text(partial(_match, shard, rule), f"matches array<struct<{_MATCH}>>").alias("found"))
         for shard in _index_shards(items, rule, index_bytes)

@@ -78,6 +78,7 @@ def with_measures(
     docs: DataFrame, measure: Callable[[pa.Array], Columns], schema: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """Add the columns of ``per_text`` to the documents."""
+    limit_batches(docs.sparkSession)
     found = per_text(measure, schema, slice_bytes)
     return docs.withColumns({name: found[name] for name in StructType.fromDDL(schema).names})
 
