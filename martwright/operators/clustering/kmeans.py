@@ -61,17 +61,21 @@ def fit_kmeans(
 ) -> list[Centres]:
     """Solve each problem by Lloyd's algorithm from ``starts`` seedings, and keep the run with the least inertia.
 
-    All runs go on until they converge. With a ``tolerance`` under the usual one, the winner is then refined further.
+    All runs go on until they converge. With a ``tolerance`` under the usual one, the leader is refined further.
     """
     random = np.random.default_rng(seed)
     fits = [
         _Runs(problem, np.array([_spread_out(*pool, problem.k, random) for _ in range(starts)]))
         for problem, pool in zip(problems, _candidate_pools(points, problems, random), strict=True)
     ]
-    _converge(points, fits, max(tolerance, TOLERANCE), max_passes)
-    if tolerance < TOLERANCE:
-        fits = [_Runs(fit.problem, fit.best().centres[None]) for fit in fits]
-        _converge(points, fits, tolerance, max_passes)
+    active = fits
+    for _ in range(max_passes):
+        totals = points.sums([partial(_cluster_totals, fit.problem, fit.centres[fit.moving]) for fit in active])
+        for fit, flat in zip(active, totals, strict=True):
+            fit.recentre(flat, tolerance)
+        if not (active := [fit for fit in active if len(fit.moving)]):
+            break
+    report_unconverged([fit.problem for fit in active], max_passes)
     return [fit.best() for fit in fits]
 
 
@@ -80,7 +84,7 @@ class _Runs:
 
     def __init__(self, problem: Problem, centres: np.ndarray):
         self.problem, self.centres, self.moving = problem, centres, np.arange(len(centres))
-        self.sizes, self.inertia = np.zeros(centres.shape[:2]), np.full(len(centres), np.inf)
+        self.sizes, (self.inertia, self.saved) = np.zeros(centres.shape[:2]), np.zeros((2, len(centres)))
 
     def recentre(self, flat: np.ndarray, tolerance: float) -> None:
         """Move each centre to the mean of its rows, and retire the runs in which that saves next to nothing."""
@@ -89,24 +93,15 @@ class _Runs:
         after = np.where(sizes > 0, totals[:, :, 1:] / sizes.clip(1), before)
         inertia = (flat[-1] - (sizes * after**2).sum(axis=(1, 2))).clip(0)
         self.centres[self.moving], self.sizes[self.moving], self.inertia[self.moving] = after, sizes[:, :, 0], inertia
-        saved = (sizes * (after - before) ** 2).sum(axis=(1, 2))
-        self.moving = self.moving[saved > tolerance * inertia + 1e-20 * flat[-1]]
+        self.saved[self.moving] = (sizes * (after - before) ** 2).sum(axis=(1, 2))
+        shares = np.where(np.arange(len(self.centres)) == self.inertia.argmin(), tolerance, max(tolerance, TOLERANCE))
+        self.moving = np.flatnonzero(self.saved > shares * self.inertia + 1e-20 * flat[-1])
 
     def best(self) -> Centres:
         run = self.inertia.argmin()
         return Centres(self.problem.space, self.centres[run], self.sizes[run], float(self.inertia[run]))
 
 
-def _converge(points: PointTable, fits: Sequence[_Runs], tolerance: float, max_passes: int) -> None:
-    for _ in range(max_passes):
-        totals = points.sums([partial(_cluster_totals, fit.problem, fit.centres[fit.moving]) for fit in fits])
-        for fit, flat in zip(fits, totals, strict=True):
-            fit.recentre(flat, tolerance)
-        if not (fits := [fit for fit in fits if len(fit.moving)]):
-            return
-    report_unconverged([fit.problem for fit in fits], max_passes)
-
-
 def _cluster_totals(problem: Problem, centres: np.ndarray, batch: Batch) -> np.ndarray:
     """The size and coordinate sums of each cluster of each run, followed by the sum of all squared coordinates."""
     vectors, (runs, k, dimensions) = problem.rows(batch), centres.shape
