@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.llm.parcels import Shipment, exchange
+from martwright.llm.parcels import Route, Shipment, exchange
 from martwright.llm.ragged import Ragged, run_heads, runs, scramble
 from martwright.llm.texts import text_slices
 
@@ -24,8 +24,9 @@ _HASHED_AT_ONCE = 1 << 15
 # Periodic text has a single anchor throughout; it is cut into stretches of at most this many windows.
 _LONGEST_STRETCH = 4096
 
-# An anchor is crowded if so many documents of one chunk, or of the whole corpus, have it.
+# An anchor is crowded if so many documents have it: of one chunk, of the chunks that share a relay, or of the corpus.
 CROWD_IN_CHUNK = 16
+CROWD_IN_RELAY = 256
 CROWD_IN_CORPUS = 4096
 
 _SIGHTING = np.dtype([("anchor", np.int64), ("doc_id", np.int64), ("crowded", bool)])
@@ -43,15 +44,16 @@ class Stretches:
 
 @dataclass(frozen=True)
 class Anchoring:
-    """Anchors for windows of ``window`` bytes. An anchor is its bucket, one of ``buckets``, and 32 more bits."""
+    """Anchors for windows of ``window`` bytes. An anchor is its bucket on the ``route`` and 32 more bits."""
 
     window: int
-    buckets: int
+    route: Route
 
     def shared_anchors(self, texts: DataFrame) -> DataFrame:
         """``doc_id`` and ``shared``: the anchors of its ``body`` that occur elsewhere, and which are ``crowded``."""
         schema = "doc_id long, anchor long, crowded boolean"
-        found = exchange(texts.select("doc_id", "body"), self._sightings, _shared, _SIGHTING, schema)
+        bodies = texts.select("doc_id", "body")
+        found = exchange(bodies, self.route, self._sightings, self._combined, _shared, _SIGHTING, schema)
         return per_document(found, "shared")
 
     def stretches(self, texts: Ragged) -> Stretches:
@@ -67,7 +69,7 @@ class Anchoring:
             hashes.append(scramble(least.compress(opens[low : low + len(least)])))
         start, hashed = np.flatnonzero(opens), np.concatenate(hashes)
         row = texts.owners_at(start)
-        anchor = ((hashed >> 32) % self.buckets << 32 | hashed & 0xFFFFFFFF).view(np.int64)
+        anchor = ((hashed >> 32) % self.route.buckets << 32 | hashed & 0xFFFFFFFF).view(np.int64)
         inside = start + self.window <= texts.bounds[row + 1]
         return Stretches(row[inside], start[inside], np.diff(start, append=count)[inside], anchor[inside])
 
@@ -84,17 +86,25 @@ class Anchoring:
         return (self._sightings_in(batch[rows]) for rows in text_slices(batch["body"], CHUNK_BYTES))
 
     def _sightings_in(self, chunk: pa.RecordBatch) -> Shipment:
-        """Each document's distinct anchors. Of a crowd, one member tells the anchor's bucket and the rest scatter."""
+        """Each document's distinct anchors."""
         found = self.stretches(Ragged.of_bytes(chunk["body"]))
         order = np.argsort(found.anchor, kind="stable")
         order = order[run_heads(found.anchor[order], found.row[order])]
-        holders = runs(found.anchor[order]).lengths()
-        seen = np.empty(len(order), _SIGHTING)
+        seen = np.zeros(len(order), _SIGHTING)
         seen["anchor"], seen["doc_id"] = found.anchor[order], chunk["doc_id"].to_numpy()[found.row[order]]
-        seen["crowded"] = np.repeat(holders >= CROWD_IN_CHUNK, holders)
+        return self._shipment(seen, CROWD_IN_CHUNK)
+
+    def _combined(self, seen: np.ndarray, *_: np.ndarray) -> Shipment:
+        return self._shipment(seen[np.lexsort((seen["doc_id"], seen["anchor"]))], CROWD_IN_RELAY)
+
+    def _shipment(self, seen: np.ndarray, crowd: int) -> Shipment:
+        """Address sightings that are sorted by anchor. Of a crowd, one tells the anchor's bucket; the rest scatter."""
+        groups = runs(seen["anchor"])
+        holders = groups.lengths()
+        seen["crowded"] = np.repeat((holders >= crowd) | (groups.count(seen["crowded"]) > 0), holders)
         buckets = seen["anchor"] >> 32
         surplus = seen["crowded"] & ~run_heads(seen["anchor"])
-        buckets[surplus] = bucket_of(seen["doc_id"][surplus], self.buckets)
+        buckets[surplus] = bucket_of(seen["doc_id"][surplus], self.route.buckets)
         return Shipment(buckets, seen)
 
 

@@ -1,7 +1,14 @@
-"""Shuffling many tiny records as a few compressed parcels, where a row for each would mostly be overhead."""
+"""Shuffling many tiny records as a few compressed parcels, where a row for each would mostly be overhead.
+
+Senders and buckets both grow in number with the input. If each sender addressed every bucket, parcels would shrink to
+single records, and a key that all senders hold would flood its bucket. So a sender addresses only so many places, and
+further buckets are reached through relays. A relay serves one block of buckets for one share of the senders, and
+combines what they have in common before passing it on.
+"""
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,10 +16,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from martwright.llm.ragged import Ragged, runs
+from martwright.llm.ragged import Ragged, runs, scramble
 from martwright.llm.texts import limit_batches
 
-_SCHEMA = "bucket long, records binary, payload binary"
+# With so many places to address, a sender's parcels still hold about a hundred records each.
+FAN_OUT = 4096
+
+_SCHEMA = "place long, records binary, payload binary"
 
 
 @dataclass(frozen=True)
@@ -24,48 +34,105 @@ class Shipment:
     payloads: pa.Array | None = None
 
 
+@dataclass(frozen=True)
+class Route:
+    """The way to one of ``buckets``, in as few hops as let no sender address more than ``fan_out`` places."""
+
+    buckets: int
+    fan_out: int = FAN_OUT
+
+    def __post_init__(self) -> None:
+        if self.fan_out < 2:
+            raise ValueError("fan_out must be at least 2")
+
+    def widths(self) -> list[int]:
+        """How many buckets a place serves after each hop. The last hop ends at the bucket itself."""
+        hops = next(hops for hops in count(1) if self.fan_out**hops >= self.buckets)
+        branches = next(branches for branches in count(1) if branches**hops >= self.buckets)
+        return [branches**left for left in reversed(range(hops))]
+
+
 def exchange(
     df: DataFrame,
+    route: Route,
     send: Callable[[pa.RecordBatch], Iterator[Shipment]],
+    combine: Callable[[np.ndarray, np.ndarray, np.ndarray], Shipment],
     receive: Callable[[np.ndarray, np.ndarray], pa.Table],
     record_type: np.dtype,
     schema: StructType | str,
 ) -> DataFrame:
     """Ship what ``send`` makes of each batch of rows, and return what ``receive`` makes of each bucket.
 
-    ``receive`` gets all records of a bucket at once, and their bytes joined in the same order. The sender must
-    therefore keep the buckets small.
+    ``receive`` gets all records of a bucket at once, and their bytes joined in the same order. At a relay, ``combine``
+    gets the same and each record's bucket. It may scatter records that any bucket can take, and these stay within the
+    relay's block. Its choices must not depend on the order of the records, which differs in a retried task.
     """
     limit_batches(df.sparkSession)
+    widths = route.widths()
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (_pack(shipment) for shipment in send(batch) if len(shipment.records))
+            for shipment in send(batch):
+                if len(shipment.records):
+                    yield _pack(shipment, widths[0], _lane(shipment.records, widths[0]))
+
+    def relay(width: int, next_width: int) -> Callable[[pa.Table], pa.Table]:
+        def relayed(parcels: pa.Table) -> pa.Table:
+            block, lane = divmod(parcels["place"][0].as_py(), width)
+            labelled, data = _unpack(parcels, _with_label(record_type))
+            combined = combine(labelled["record"].copy(), data, block * width + labelled["label"])
+            onward = replace(combined, buckets=block * width + combined.buckets % width)
+            return pa.Table.from_batches([_pack(onward, next_width, lane % next_width)])
+
+        return relayed
 
     def received(parcels: pa.Table) -> pa.Table:
-        expand = zstandard.ZstdDecompressor().decompress
-        planes = (np.frombuffer(expand(blob), np.uint8) for blob in parcels["records"].to_pylist())
-        joined = np.concatenate([plane.reshape(record_type.itemsize, -1) for plane in planes], axis=1)
-        payload = b"".join(map(expand, parcels["payload"].drop_null().to_pylist()))
-        return receive(np.frombuffer(joined.T.tobytes(), record_type), np.frombuffer(payload, np.uint8))
+        return receive(*_unpack(parcels, record_type))
+
+    travelling = df.mapInArrow(sent, _SCHEMA)
+    for width, next_width in pairwise(widths):
+        travelling = travelling.groupBy("place").applyInArrow(relay(width, next_width), _SCHEMA)
+    return travelling.groupBy("place").applyInArrow(received, schema)
+
 
-    return df.mapInArrow(sent, _SCHEMA).groupBy("bucket").applyInArrow(received, schema)
+def _lane(records: np.ndarray, width: int) -> int:
+    """Which of a block's relays a sender uses. It follows from the records, so that a retried task picks the same."""
+    fields = records.dtype.names if width > 1 else ()
+    return sum(int(scramble(records[field].astype(np.uint64)).sum()) for field in fields) % width
 
 
-def _pack(shipment: Shipment) -> pa.RecordBatch:
-    """One row per bucket. Records are laid out a byte position at a time, since their high bytes seldom change."""
+def _with_label(record_type: np.dtype) -> np.dtype:
+    """On its way to a relay, a record is labelled with its bucket's position in the relay's block."""
+    return np.dtype([("record", record_type), ("label", np.int64)])
+
+
+def _pack(shipment: Shipment, width: int, lane: int) -> pa.RecordBatch:
+    """One row per place. Records are laid out a byte position at a time, since their high bytes seldom change."""
     shrink = zstandard.ZstdCompressor(level=1).compress
-    order = np.argsort(shipment.buckets, kind="stable")
-    buckets = runs(shipment.buckets[order])
-    records = shipment.records.view(np.uint8).reshape(len(order), -1).take(order, axis=0)
-    payloads = [None] * len(buckets)
+    places, records = shipment.buckets, shipment.records
+    if width > 1:
+        records = np.empty(len(places), _with_label(records.dtype))
+        records["record"], records["label"] = shipment.records, places % width
+        places = places - records["label"] + lane
+    order = np.argsort(places, kind="stable")
+    parcels = runs(places[order])
+    records = records.view(np.uint8).reshape(len(order), -1).take(order, axis=0)
+    payloads = [None] * len(parcels)
     if shipment.payloads is not None:
         data = Ragged.of_bytes(shipment.payloads.take(order))
-        payloads = [shrink(row) for row in Ragged(data.values, data.bounds[buckets.bounds]).rows()]
+        payloads = [shrink(row) for row in Ragged(data.values, data.bounds[parcels.bounds]).rows()]
     return pa.record_batch(
         {
-            "bucket": pa.array(buckets.values[buckets.bounds[:-1]], pa.int64()),
-            "records": [shrink(rows.T.tobytes()) for rows in Ragged(records, buckets.bounds).rows()],
+            "place": pa.array(parcels.values[parcels.bounds[:-1]], pa.int64()),
+            "records": [shrink(rows.T.tobytes()) for rows in Ragged(records, parcels.bounds).rows()],
             "payload": pa.array(payloads, pa.binary()),
         }
     )
+
+
+def _unpack(parcels: pa.Table, record_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    expand = zstandard.ZstdDecompressor().decompress
+    planes = (np.frombuffer(expand(blob), np.uint8) for blob in parcels["records"].to_pylist())
+    joined = np.concatenate([plane.reshape(record_type.itemsize, -1) for plane in planes], axis=1)
+    payload = b"".join(map(expand, parcels["payload"].drop_null().to_pylist()))
+    return np.frombuffer(joined.T.tobytes(), record_type), np.frombuffer(payload, np.uint8)

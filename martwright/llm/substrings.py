@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.anchors import CHUNK_BYTES, Anchoring, bucket_of, per_document, substring_hashes
-from martwright.llm.parcels import Shipment, exchange
+from martwright.llm.parcels import FAN_OUT, Route, Shipment, exchange
 from martwright.llm.ragged import Ragged, Spans, ranges, run_heads
 from martwright.llm.suffixes import longest_previous_factors
 from martwright.llm.texts import SLICE_BYTES, slices, text_slices
@@ -36,7 +36,9 @@ _SPAN = [("doc_id", np.int64), ("version", np.int32), ("start", np.int32), ("siz
 _PIECE = np.dtype([*_SPAN, ("settled", bool), ("shard", np.uint8)])
 
 
-def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeated_substrings(
+    docs: DataFrame, min_bytes: int = 50, shard_bytes: int = SHARD_BYTES, fan_out: int = FAN_OUT
+) -> DataFrame:
     """Remove each byte that lies in a string of ``min_bytes`` which a document with a smaller id also holds.
 
     Returns ``doc_id``, ``n_bytes``, ``removed_spans`` (the maximal runs, as byte offsets with exclusive ends) and
@@ -45,7 +47,8 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, shard_bytes
     ``kept_bytes`` back into text with ``make_valid_utf8``.
 
     A null text is empty. Rows that share an id are judged one by one, and none is earlier than another. A row without
-    an id is left as it is and removes nothing. Other columns are ignored.
+    an id is left as it is and removes nothing. Other columns are ignored. ``shard_bytes`` and ``fan_out`` (see
+    ``parcels``) bound what one task holds, and no result depends on them.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
@@ -56,7 +59,8 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, shard_bytes
     wholes = store(texts.select("doc_id", version, *map(F.expr, whole)))
     tasks = shuffle_partitions(docs.sparkSession)
     buckets = max(math.ceil((wholes.agg(F.sum("size")).first()[0] or 0) / (_SHARDS_PER_BUCKET * shard_bytes)), tasks)
-    index, copies = ShardedSuffixes(Anchoring(min_bytes, buckets)), _later_copies(wholes.where(f"size >= {min_bytes}"))
+    route = Route(buckets, fan_out)
+    index, copies = ShardedSuffixes(Anchoring(min_bytes, route)), _later_copies(wholes.where(f"size >= {min_bytes}"))
 
     # All three joins read the texts from this one shuffle. Sorting makes a retried task combine the same rows.
     placed = texts.repartition("doc_id").select("*", version)
@@ -64,7 +68,7 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, shard_bytes
     originals = placed.join(per_document(copies, "copies"), "doc_id", "left").where(~is_skipped)
     shared = index.anchoring.shared_anchors(originals.sortWithinPartitions("doc_id"))
     marked = placed.join(shared, "doc_id", "left").sortWithinPartitions("doc_id")
-    matches = exchange(marked, index.pieces, index.matches, _PIECE, copies.schema).union(copies)
+    matches = exchange(marked, route, index.pieces, index.combined, index.matches, _PIECE, copies.schema).union(copies)
     cut = F.arrow_udf(_cut_out, "removed_spans array<struct<start: long, end: long>>, kept_bytes binary")
     return (
         placed.join(per_document(matches, "matches"), "doc_id", "left")
@@ -82,7 +86,7 @@ def _later_copies(wholes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ShardedSuffixes:
-    """The two ends of the shuffle that brings together all suffixes that may match."""
+    """The steps of the shuffle that brings together all suffixes that may match."""
 
     anchoring: Anchoring
 
@@ -103,6 +107,18 @@ class ShardedSuffixes:
                 chosen = np.sort(alike[part])
                 yield self._single_windows(pieces[chosen], Ragged.of_bytes(data.take(chosen)))
 
+    def combined(self, pieces: np.ndarray, data: np.ndarray, buckets: np.ndarray) -> Shipment:
+        """Settle the pieces that an earlier document of another sender has too, and scatter them by document."""
+        was_open = ~pieces["settled"]
+        arrived = pieces[was_open]
+        contents = Ragged.of_lengths(data, arrived["size"]).to_binary()
+        _settle_copies(arrived, contents)
+        pieces[was_open] = arrived
+        remaining = Ragged.of_bytes(contents.filter(~arrived["settled"])).values
+        payloads = Ragged.of_lengths(remaining, pieces["size"] * ~pieces["settled"]).to_binary()
+        scattered = bucket_of(pieces["doc_id"], self.anchoring.route.buckets)
+        return Shipment(np.where(pieces["settled"], scattered, buckets), pieces, payloads)
+
     def matches(self, pieces: np.ndarray, data: np.ndarray) -> pa.Table:
         """The spans of one bucket that repeat an earlier document, found shard by shard.
 
@@ -147,7 +163,7 @@ class ShardedSuffixes:
 
     def _shipment(self, pieces: np.ndarray, data: pa.Array, keys: np.ndarray) -> Shipment:
         """Unsettled pieces go where their keys say. Settled ones only pass through a shard, chosen by document."""
-        is_open, count = ~pieces["settled"], self.anchoring.buckets
+        is_open, count = ~pieces["settled"], self.anchoring.route.buckets
         settled, unsettled = _join_overlaps(pieces[~is_open]), pieces[is_open]
         unsettled["shard"], buckets = np.divmod(bucket_of(keys[is_open], count * _SHARDS_PER_BUCKET), count)
         buckets = np.concatenate((buckets, bucket_of(settled["doc_id"], count)))

@@ -11,10 +11,11 @@ import pytest
 
 from martwright.llm.anchors import Anchoring
 from martwright.llm.jobs import substring_dedup
+from martwright.llm.parcels import FAN_OUT, Route
 from martwright.llm.ragged import Ragged
 from martwright.llm.substrings import ShardedSuffixes, remove_repeated_substrings
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_extras
-from tests.support import read_source, rows
+from tests.support import configured, read_source, rows
 
 
 def brute_force(ids: list[int | None], texts: list[str | None], size: int) -> list[tuple]:
@@ -47,21 +48,30 @@ def test_only_later_documents_lose_strings_of_full_length(spark):
     assert {row.doc_id: row.kept_bytes.decode() for row in found} == dict(zip([7, 3, 8, 9, 10], ["<>", *texts[1:]]))
 
 
-@pytest.mark.parametrize("size", [1, 7, 18, 50])
-def test_texts_spliced_from_each_other(spark, size):
+@pytest.mark.parametrize("size, fan_out", [(1, FAN_OUT), (7, FAN_OUT), (18, FAN_OUT), (50, FAN_OUT), (7, 2), (50, 3)])
+def test_texts_spliced_from_each_other(spark, size, fan_out):
     draw, texts = random.Random(size), ["".join(prose(0, 100))]
     for _ in range(150):
         copied = [text[draw.randrange(len(text)) :][: draw.randrange(120)] for text in draw.choices(texts, k=3)]
         texts.append("".join(part + "".join(draw.choices("abé\0", k=draw.randrange(1, 40))) for part in copied))
-    assert_exact(spark, draw.sample(range(-500, 500), len(texts)), texts, size, shard_bytes=500)
+    assert_exact(spark, draw.sample(range(-500, 500), len(texts)), texts, size, shard_bytes=500, fan_out=fan_out)
 
 
-def test_crowds_odd_rows_and_long_periodic_texts(spark, as_if_large):
+@pytest.mark.parametrize("fan_out", [FAN_OUT, 3])
+def test_crowds_odd_rows_and_long_periodic_texts(spark, as_if_large, fan_out):
     line, copy, long = " ".join(prose(2, 14)), " ".join(prose(3, 90)), " ".join(prose(4, 60_000))
     texts = [f"{' '.join(prose(seed % 150, 9))} {line} {seed % 7} {' '.join(prose(seed, 9))}" for seed in range(400)]
     texts += [*[copy] * 200, *ODD_TEXTS, long, long[1000:] + "!", "ab" * 100_000, "b" + "ab" * 40_000 + "c"]
     ids = random.Random(5).sample(range(len(texts)), len(texts))
-    assert_exact(spark, [*ids, None, None, 2**62, 2**62, 2**62], [*texts, copy, line, copy, copy, f"new {line}"])
+    ids, texts = [*ids, None, None, 2**62, 2**62, 2**62], [*texts, copy, line, copy, copy, f"new {line}"]
+    assert_exact(spark, ids, texts, fan_out=fan_out)
+
+
+def test_a_crowd_that_only_the_relays_can_see(spark):
+    line = " ".join(prose(2, 14))
+    texts = [f"{' '.join(prose(seed, 6))} {line} {seed}" for seed in range(1500)]
+    with configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "1500"}):
+        assert_exact(spark, random.Random(6).sample(range(1500), 1500), texts, fan_out=3)
 
 
 def test_an_empty_table_and_one_without_a_window(spark):
@@ -72,7 +82,7 @@ def test_an_empty_table_and_one_without_a_window(spark):
 def test_a_phrase_that_all_documents_share_is_spread_over_the_shards():
     phrase = "a phrase of some forty bytes in every text"
     bodies = pa.array([f"{' '.join(prose(seed, 8))} {phrase} {seed:030}".encode() for seed in range(3000)])
-    index = ShardedSuffixes(Anchoring(50, 64))
+    index = ShardedSuffixes(Anchoring(50, Route(64)))
     anchors, holders = np.unique(index.anchoring.stretches(Ragged.of_bytes(bodies)).anchor, return_counts=True)
     shared = [{"anchor": anchor, "crowded": True} for anchor in anchors[holders > 2000]]
     batch = pa.record_batch({"doc_id": range(3000), "body": bodies, "shared": [shared] * 3000, "version": [0] * 3000})
