@@ -176,7 +176,8 @@ def _settle_copies(pieces: np.ndarray, data: pa.Array) -> None:
     coded = data.dictionary_encode()
     contents = coded.indices.to_numpy()
     earliest = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, contents, pieces["doc_id"].copy())
+    # ``at`` is fast only for NumPy's own instance of a type, not for the unpickled one that a task gets.
+    np.minimum.at(earliest, contents, pieces["doc_id"].astype(np.int64))
     pieces["settled"] = pieces["doc_id"] > earliest[contents]
 
 
