@@ -12,6 +12,23 @@ from martwright.llm.ragged import Ragged, run_heads, runs
 FULL_SCORE = 1 << 24
 
 
+@dataclass(frozen=True)
+class Collection:
+    """The number and total length of all entries, and how many hold each of the sorted ``terms`` of one index."""
+
+    entries: int
+    length: int
+    terms: np.ndarray
+    holders: np.ndarray
+
+    @classmethod
+    def of(cls, entries: Ragged) -> "Collection":
+        """The statistics of rows of term hashes."""
+        terms, numbered = np.unique(entries.values, return_inverse=True)
+        postings = np.unique(numbered * len(entries) + entries.owners())
+        return cls(len(entries), len(entries.values), terms, np.bincount(postings // max(len(entries), 1)))
+
+
 @dataclass(frozen=True)
 class Bm25Index:
     """Posting lists laid end to end. A posting's key is ``term * stride + entry``, so one search moves any cursor.
@@ -31,15 +48,23 @@ class Bm25Index:
     block_maxima: np.ndarray
 
     @classmethod
-    def of(cls, entries: Ragged, k1: float = 1.2, b: float = 0.75, block_postings: int = 16) -> "Bm25Index":
-        """Index rows of term hashes."""
-        stride, lengths = len(entries) + 1, entries.lengths()
+    def of(
+        cls,
+        entries: Ragged,
+        k1: float = 1.2,
+        b: float = 0.75,
+        block_postings: int = 16,
+        part_of: Collection | None = None,
+    ) -> "Bm25Index":
+        """Index rows of term hashes. If they are ``part_of`` a larger collection, they score as in an index of it."""
+        stride, lengths, whole = len(entries) + 1, entries.lengths(), part_of or Collection.of(entries)
         terms, numbered = np.unique(entries.values, return_inverse=True)
         keys, frequency = np.unique(numbered * stride + entries.owners(), return_counts=True)
         term, entry = np.divmod(keys, stride)
         holders = np.bincount(term)
-        rarity = np.log1p((len(entries) - holders + 0.5) / (holders + 0.5))
-        damping = k1 * (1 - b + b * lengths * len(entries) / max(lengths.sum(), 1))
+        all_holders = whole.holders[np.searchsorted(whole.terms, terms)]
+        rarity = np.log1p((whole.entries - all_holders + 0.5) / (all_holders + 0.5))
+        damping = k1 * (1 - b + b * lengths * whole.entries / max(whole.length, 1))
         scores = rarity[term] * frequency * (k1 + 1) / (frequency + damping[entry])
         weights = np.ceil(FULL_SCORE * scores / np.bincount(entry, scores)[entry]).astype(np.int64)
 

@@ -13,11 +13,11 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.llm.bloom import drop_listed
-from martwright.llm.bm25 import Bm25Index
+from martwright.llm.bm25 import Bm25Index, Collection
 from martwright.llm.ragged import Ragged, ranges
 from martwright.llm.texts import Columns, Words, code_points, limit_batches, ngram_hashes, per_text, text_of, translate
 from martwright.runtime import store
@@ -77,7 +77,7 @@ def match_items(
     overlap. Repeated items count once. A null or empty text matches nothing, and so does an empty test set.
 
     The documents are never shuffled. The items are measured and indexed in shards of ``index_bytes``, and the documents
-    are read once for each shard.
+    are read once for each shard. Term statistics cover all items, so no result depends on the size of the shards.
     """
     limit_batches(docs.sparkSession)
     found = (
@@ -141,15 +141,40 @@ def _index_shards(items: DataFrame, rule: LeakRule, index_bytes: int) -> Iterato
     parts = [text_of(part).alias(part) for part in ("question", "answer")]
     items = items.select(F.col("item_id").cast("long"), *parts).distinct()
     size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 1
-    shards = math.ceil(size / index_bytes)
-    items = store(items) if shards > 1 else items
-    for shard in range(shards):
-        table = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(shards)) == shard).toArrow()
-        yield items.sparkSession.sparkContext.broadcast(_build_index(table, rule))
+    count = math.ceil(size / index_bytes)
+    for table, part_of in _shards(items, rule, count) if count > 1 else [(items.toArrow(), None)]:
+        yield items.sparkSession.sparkContext.broadcast(_build_index(table, rule, part_of))
 
 
-def _build_index(items: pa.Table, rule: LeakRule) -> dict:
+def _shards(items: DataFrame, rule: LeakRule, count: int) -> Iterator[tuple[pa.Table, Collection]]:
+    """Each shard's items, with the statistics of its terms over all items. A term has at most one row per shard."""
+
+    def count_terms(shard: pa.Table) -> pa.Table:
+        own = Collection.of(_pieces(shard, rule)[-1])
+        totals = {"shard": shard["shard"][0].as_py(), "entries": own.entries, "length": own.length}
+        repeated = {name: np.full(len(own.terms), total) for name, total in totals.items()}
+        return pa.table(repeated | {"term": own.terms.view(np.int64), "holders": own.holders})
+
+    dealt = store(items.withColumn("shard", F.pmod(F.xxhash64(*items.columns), F.lit(count))))
+    schema = "shard long, entries long, length long, term long, holders long"
+    counted = dealt.groupBy("shard").applyInArrow(count_terms, schema)
+    counted = store(counted.withColumn("holders", F.sum("holders").over(Window.partitionBy("term"))))
+    entries, length = counted.dropDuplicates(["shard"]).agg(F.sum("entries"), F.sum("length")).fillna(0).first()
+    for shard in range(count):
+        table, found = (frame.where(F.col("shard") == shard).toArrow() for frame in (dealt, counted))
+        terms, order = np.unique(found["term"].to_numpy().view(np.uint64), return_index=True)
+        yield table, Collection(entries, length, terms, found["holders"].to_numpy()[order])
+
+
+def _build_index(items: pa.Table, rule: LeakRule, part_of: Collection | None) -> dict:
     """The index of some items and what verification needs, as plain arrays that any worker can unpickle."""
+    parts, item, terms = _pieces(items, rule)
+    index = Bm25Index.of(terms, part_of=part_of)
+    return {"index": asdict(index), "parts": asdict(parts), "items": item, "ids": items["item_id"].to_pylist()}
+
+
+def _pieces(items: pa.Table, rule: LeakRule) -> tuple[Ragged, np.ndarray, Ragged]:
+    """The words of the questions and answers in turn, and the item and the terms of each piece that is indexed."""
     parts = word_hashes([item[part] for item in items.to_pylist() for part in ("question", "answer")])
     whole = Ragged(parts.values, parts.bounds[::2])
     lengths = whole.lengths()
@@ -159,8 +184,7 @@ def _build_index(items: pa.Table, rule: LeakRule) -> dict:
     start, end = (whole.bounds[item] + lengths[item] * (numbers.values + side) // counts[item] for side in (0, 1))
     positions = ranges(start, end - start)
     pieces = Ragged(whole.values[positions.values], positions.bounds)
-    index = Bm25Index.of(ngram_hashes(pieces, rule.term_words))
-    return {"index": asdict(index), "parts": asdict(parts), "items": item, "ids": items["item_id"].to_pylist()}
+    return parts, item, ngram_hashes(pieces, rule.term_words)
 
 
 def _match(shard: Broadcast, rule: LeakRule, texts: pa.Array) -> Columns:

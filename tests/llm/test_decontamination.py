@@ -91,6 +91,16 @@ def test_question_and_answer_must_both_overlap(spark):
     assert rows(in_shards, "doc_id", "item_id") == [(0, 1), (1, 1), (2, 2)]
 
 
+def test_no_match_or_score_depends_on_the_size_of_the_shards(spark):
+    preamble = " ".join(prose(40, 25))
+    questions = [f"{preamble} {' '.join(prose(seed, 4 + seed, 60))}" for seed in range(24)]
+    items = items_of(spark, *((number, question, None) for number, question in enumerate(questions)))
+    docs = documents(spark, [preamble, *(question[: len(question) * 9 // 10] for question in questions)])
+    in_one = sorted(rows(match_items(docs, items)))
+    assert len(in_one) > 12 and sorted(rows(match_items(docs, items, index_bytes=800))) == in_one
+    assert match_items(docs, items_of(spark, (1, "too short", None)), index_bytes=8).isEmpty()
+
+
 def test_rows_are_dropped_by_their_own_text(spark, as_if_large):
     leak, items = f"{QUESTION} {ANSWER}", items_of(spark, (None, QUESTION, ANSWER))
     docs = with_extras(documents(spark, [leak, "clean", leak, None, "clean"], [1, 1, None, None, 1]), "_listed")
