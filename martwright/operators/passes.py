@@ -13,6 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# So many entries of sparse vectors are multiplied at a time, which keeps all working arrays in the processor's cache.
+_ENTRIES_AT_ONCE = 64_000
+
 
 class SparseRows(NamedTuple):
     """A batch of sparse vectors, read from a column of ``struct<indices: array<int>, values: array<float>>``."""
@@ -23,12 +26,28 @@ class SparseRows(NamedTuple):
     values: np.ndarray
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
-        """Each vector's product with ``weights``."""
-        return np.bincount(self.rows, weights[self.columns] * self.values, self.row_count)
-
-    def weighted_sum(self, factors: np.ndarray, size: int) -> np.ndarray:
-        """The dense sum of the vectors, each times its factor."""
-        return np.bincount(self.columns, factors[self.rows] * self.values, size)
+        """For each row of ``weights``, its product with every vector."""
+        products = np.zeros((len(weights), self.row_count))
+        for rows, bounds, columns, values in self._blocks():
+            products[:, rows] += [np.add.reduceat(each.take(columns) * values, bounds[:-1]) for each in weights]
+        return products
+
+    def weighted_sums(self, factors: np.ndarray, size: int) -> np.ndarray:
+        """For each row of ``factors``, the dense sum of the vectors, each times its factor."""
+        sums = np.zeros((len(factors), size))
+        for rows, bounds, columns, values in self._blocks():
+            lengths = np.diff(bounds)
+            for total, each in zip(sums, factors[:, rows], strict=True):
+                total += np.bincount(columns, each.repeat(lengths) * values, size)
+        return sums
+
+    def _blocks(self) -> Iterator[tuple[np.ndarray, ...]]:
+        """Runs of entries: the vectors that they belong to, where these begin and end, their columns and values."""
+        for start in range(0, len(self.rows), _ENTRIES_AT_ONCE):
+            part = slice(start, start + _ENTRIES_AT_ONCE)
+            rows = self.rows[part]
+            bounds = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1], [True])))
+            yield rows[bounds[:-1]], bounds, self.columns[part], self.values[part].astype(float)
 
 
 # Some rows by column name: a vector for a scalar column, a matrix for an array column, or sparse rows.

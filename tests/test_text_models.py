@@ -6,9 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from martwright.operators import linear
+from martwright.operators import linear, passes
 from martwright.operators.linear import LinearProblem, fit_linear
-from martwright.operators.passes import ConvergenceWarning
+from martwright.operators.passes import ConvergenceWarning, SparseRows
 from martwright.operators.reshape import small_table
 from martwright.operators.sampling import sample_per_group, stratified_folds
 from martwright.operators.tfidf import count_terms, fit_vocabulary, weigh
@@ -17,6 +17,16 @@ from martwright.plans.emotions.posts import EMOTIONS, word_block
 from tests.support import fetch, keyed, read_export, read_source, rows, stated, write_source
 
 
+@pytest.mark.parametrize("density", [0, 0.05, 0.9])
+def test_sparse_products_equal_dense_ones_when_vectors_cross_blocks(monkeypatch, density):
+    monkeypatch.setattr(passes, "_ENTRIES_AT_ONCE", 7)
+    random = np.random.default_rng(3)
+    x = random.random((40, 20)) * (random.random((40, 20)) < density)
+    sparse, weights, factors = SparseRows(40, *x.nonzero(), x[x > 0]), random.random((3, 20)), random.random((3, 40))
+    assert np.allclose(sparse.dot(weights), weights @ x.T)
+    assert np.allclose(sparse.weighted_sums(factors, 20), factors @ x)
+
+
 @pytest.mark.parametrize("loss", ["squared_hinge", "logistic"])
 def test_the_fit_reaches_the_optimum_of_its_objective(spark, loss):
     random = np.random.default_rng(4)
