@@ -9,6 +9,7 @@ from functools import reduce
 from itertools import product
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from martwright.operators.forecasting.fitting import Fit, minimise_squares
 
@@ -58,19 +59,21 @@ def forecast(history: np.ndarray, candidates: Sequence[str], period: int, horizo
 
 def _innovations(stationary: np.ndarray, trial: np.ndarray, first: np.ndarray, period: int) -> np.ndarray:
     """The shocks that the differenced series implies, taken as 0 before each candidate's ``first`` usable time."""
-    trial, w = np.moveaxis(trial, -1, 0), stationary.T[:, :, None]
-    shocks = w + np.zeros(trial.shape[1:])
+    count, variants, parameters = trial.shape
+    trial, w = trial.reshape(-1, parameters).T.copy(), stationary.T.repeat(variants, axis=1)
+    padded = np.vstack([np.zeros((_MAX_ORDER, count * variants)), w])
+    shocks = padded[_MAX_ORDER:]
     for lag, coefficient in enumerate(_coefficients(trial[:3]), 1):
         shocks[lag:] -= coefficient * w[:-lag]
     shocks[period:] -= trial[6] * shocks[:-period]
-    shocks *= (np.arange(len(w))[:, None] >= first)[:, :, None]
-    ma = _coefficients(trial[3:6])[::-1]
-    for t in range(1, len(w)):
-        shocks[t] += (ma[-t:] * shocks[max(t - _MAX_ORDER, 0) : t]).sum(axis=0)
+    shocks *= np.arange(len(w))[:, None] >= first.repeat(variants)
+    ma, start = _coefficients(trial[3:6])[::-1].T, first.min()
+    for shock, earlier in zip(shocks[start:], sliding_window_view(padded, _MAX_ORDER, axis=0)[start:]):
+        shock += np.einsum("ck,ck->c", ma, earlier)
     for t in range(period, len(w), period):
         season = shocks[t : t + period]
         season += trial[7] * shocks[t - period :][: len(season)]
-    return np.moveaxis(shocks, 0, -1).copy()
+    return shocks.T.copy().reshape(count, variants, len(w))
 
 
 def _coefficients(partials: np.ndarray) -> np.ndarray:

@@ -49,12 +49,23 @@ def minimise_squares(
         step = np.linalg.solve(curvature, (gradient * free)[:, :, None])[:, :, 0]
         trial = (best[rows] - step @ moves).clip(lower[rows], upper[rows])
         outcome = errors(rows, trial[:, None] + variants)
+        foreseen = current[:, 0] + np.einsum("cp,cpt->ct", (trial - best[rows])[:, varied], slopes)
         before, after = (current[:, 0] ** 2).sum(axis=1), (outcome[:, 0] ** 2).sum(axis=1)
         better = np.isfinite(outcome).all(axis=(1, 2)) & (after < before)
         best[rows[better]], current[better] = trial[better], outcome[better]
-        damping = np.where(better, damping / 4, damping * 8).clip(1e-12)
-        moving = ~np.isclose(after, before, rtol=TOLERANCE, atol=TOLERANCE * _NEAR_EXACT)
+        easing = _easing(before - after, before - (foreseen**2).sum(axis=1))
+        damping = np.maximum(damping * np.where(better, easing, 8), 1e-12)
+        moving = ~(np.abs(after - before) <= TOLERANCE * (before + _NEAR_EXACT))
         rows, current, damping = rows[moving], current[moving], damping[moving]
         if not len(rows):
             break
     return best, ~np.isin(np.arange(len(start)), rows)
+
+
+def _easing(gain: np.ndarray, promised: np.ndarray) -> np.ndarray:
+    """The factor on the damping after a good step (Nielsen, 1999).
+
+    A step that gains far less than its slopes promised has overshot a valley, and more damping stops the zigzag.
+    """
+    kept = np.minimum(gain / np.maximum(promised, np.finfo(float).eps), 1)
+    return np.maximum(1 - (2 * np.maximum(kept, 0) - 1) ** 3, 1 / 4)
