@@ -80,7 +80,7 @@ def validate(tasks: DataFrame, key: Sequence[str], horizon: int = HORIZON) -> Da
 
 
 def refit(chosen: DataFrame, key: Sequence[str], held_back: int, horizon: int = HORIZON) -> DataFrame:
-    """Fit each validated row's one candidate again, to a longer history; an ARIMA adds its terms and residuals."""
+    """Fit each validated row's one candidate again, to a longer history, with any terms and residuals it has."""
     tasks = chosen.selectExpr(*key, "values", "period", "family", "validation_mae", "array(candidate) AS candidates")
     fitted = forecast_candidates(partition_series(tasks, key), held_back, horizon, _FIT_IN_DETAIL)
     return fitted.withColumn("status", _status())

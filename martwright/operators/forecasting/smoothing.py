@@ -4,6 +4,7 @@ Candidates are ``ses``, ``holt``, ``holt_damped`` and Holt-Winters models named
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 import numpy as np
 
@@ -13,8 +14,10 @@ SEASON_VARIANTS = ("add", "add_damped", "mul", "mul_damped")
 HOLT_WINTERS = tuple(f"hw_{period}_{variant}" for period in (3, 6, 12) for variant in SEASON_VARIANTS)
 CANDIDATES = ("ses", "holt", "holt_damped", *HOLT_WINTERS)
 
-# The error often has one minimum for a slowly and one for a quickly adapting level, so both are tried.
-_LEVEL_GAINS = (0.05, 0.6)
+# The error often has one minimum where a part of the model adapts slowly and another where it adapts quickly. So each
+# candidate starts from every combination of these gains for the parts that it has.
+_LEVEL_GAINS = (0.05, 0.6, 0.95)
+_OTHER_GAINS = (0.05, 0.6)
 
 
 def forecast(history: np.ndarray, candidates: Sequence[str], period: int, horizon: int) -> list[Fit | None]:
@@ -23,7 +26,7 @@ def forecast(history: np.ndarray, candidates: Sequence[str], period: int, horizo
     if not feasible:
         return [None] * len(candidates)
     scale = np.abs(history).mean() or 1.0
-    y, runs = history / scale, [(name, gain) for name in feasible for gain in _LEVEL_GAINS]
+    y, runs = history / scale, [(name, gains) for name in feasible for gains in _starts(name)]
     periods = np.array([int(name.split("_")[1]) if name.startswith("hw_") else 1 for name, _ in runs])
     multiplies = np.array([["_mul" in name] for name, _ in runs])
     setups = [_setup(y, *run, length, periods.max()) for run, length in zip(runs, periods, strict=True)]
@@ -34,21 +37,26 @@ def forecast(history: np.ndarray, candidates: Sequence[str], period: int, horizo
 
     best, converged = minimise_squares(errors, start, lower, upper)
     paths = _filter(y, best[:, None], periods, multiplies, horizon)[:, 0]
-    best_last = np.argsort(-((paths[:, : len(y)] - y) ** 2).sum(axis=1), kind="stable")
-    fits = {runs[run][0]: Fit(scale * paths[run, len(y) :]) for run in best_last if converged[run]}
+    forecasts, residuals = scale * paths[:, len(y) :], history - scale * paths[:, : len(y)]
+    best_last = np.argsort(-(residuals**2).sum(axis=1), kind="stable")
+    fits = {runs[run][0]: Fit(forecasts[run], residuals=residuals[run]) for run in best_last if converged[run]}
     return [fits.get(name) for name in candidates]
 
 
-def _setup(y: np.ndarray, name: str, gain: float, period: int, longest: int) -> list[tuple[float, float, float]]:
+def _starts(name: str) -> list[tuple[float, ...]]:
+    """The gains of level, trend and season that a candidate starts from."""
+    trend, season = (_OTHER_GAINS if used else [0.0] for used in (name != "ses", name.startswith("hw_")))
+    return list(product(_LEVEL_GAINS, trend, season))
+
+
+def _setup(y: np.ndarray, name: str, gains: Sequence[float], period: int, longest: int) -> list[tuple[float, ...]]:
     """Start, lower and upper bound of: the three gains, the damping, and the initial level, trend and season."""
     early = y[: period * max(2, 24 // period)]
     level, shape = early.mean(), early[: len(early) // period * period].reshape(-1, period).mean(axis=0)
     off, has_trend = (0.0, 0.0, 0.0), name != "ses"
     season = [(x / level, 1e-3, np.inf) if "_mul" in name else (x - level, -np.inf, np.inf) for x in shape]
     return [
-        (gain, 0.0, 1.0),
-        (0.05, 0.0, 1.0) if has_trend else off,
-        (0.05, 0.0, 1.0) if period > 1 else off,
+        *((gain, 0.0, 1.0) if used else off for gain, used in zip(gains, (True, has_trend, period > 1), strict=True)),
         (0.95, 0.8, 0.995) if name.endswith("_damped") else (1.0, 1.0, 1.0),
         (level, -np.inf, np.inf),
         (0.0, -np.inf, np.inf) if has_trend else off,

@@ -62,6 +62,18 @@ def test_simple_smoothing_finds_the_least_squared_error():
     assert fit.forecast == pytest.approx([min(map(run, np.linspace(0, 1, 1001)))[1]] * 3, abs=0.01)
 
 
+def test_other_starts_find_no_better_smoothing(history, monkeypatch):
+    def squared_errors() -> np.ndarray:
+        with np.errstate(all="ignore"):
+            fits = [smoothing.forecast(y[:-24].astype(float), smoothing.CANDIDATES, 12, 12) for y in history]
+        return np.array([fit.residuals @ fit.residuals for of_series in fits for fit in of_series if fit])
+
+    usual = squared_errors()
+    monkeypatch.setattr(smoothing, "_LEVEL_GAINS", (0.25, 0.8))
+    monkeypatch.setattr(smoothing, "_OTHER_GAINS", (0.2, 0.8))
+    assert (usual / squared_errors()).max() < 1.01
+
+
 def test_arima_recovers_planted_coefficients():
     shocks, y = np.random.default_rng(1).normal(size=3000), np.zeros(3000)
     for t in range(1, 3000):
