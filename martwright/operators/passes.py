@@ -10,9 +10,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.reduction import PIECES, assemble, reduce_by_range, to_pieces
+
 # So many entries of sparse vectors are multiplied at a time, which keeps all working arrays in the processor's cache.
 _ENTRIES_AT_ONCE = 64_000
 
@@ -93,6 +96,18 @@ class Scanner:
         totals = _added(_unpacked(partials.toArrow().to_batches()))
         return [totals[number] for number in range(len(statistics))]
 
+    def sparse_sums(self, statistics: Sequence[BatchFunction], sizes: Sequence[int]) -> list[np.ndarray]:
+        """Like ``sums``, for long statistics of the given sizes such as gradients; see ``reduction``.
+
+        Tasks send only the entries that their rows touch, and the driver gets one copy of each statistic.
+        """
+
+        def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return to_pieces(_added(_applied(statistics, batches)).items(), TaskContext.get().partitionId())
+
+        pieces = reduce_by_range(self.df.mapInArrow(compute, PIECES), self.task_count, sum(sizes), self.fan_in)
+        return assemble(pieces.toArrow(), sizes)
+
     def pick(self, selections: Sequence[BatchFunction]) -> list[np.ndarray]:
         """Fetch, flattened, the rows that each selection keeps. A selection must keep a bounded number in all."""
         kept = self.df.mapInArrow(lambda batches: _packed(_applied(selections, batches)), _PARTIALS)
