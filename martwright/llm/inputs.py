@@ -1,6 +1,7 @@
 """The tables of a corpus and the tokenizer that the jobs use."""
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,10 @@ REQUIRED_COLUMNS = {
 }
 
 
-def read_corpus(spark: SparkSession, source_dir: str, name: str = "documents") -> DataFrame:
-    """All columns of ``<name>.parquet``; stops if one that the operators need is missing."""
+def read_corpus(spark: SparkSession, source_dir: str, name: str = "documents", needed: Sequence[str] = ()) -> DataFrame:
+    """All columns of ``<name>.parquet``; stops if one that all operators need, or one of ``needed``, is missing."""
     table = spark.read.parquet(f"{source_dir}/{name}.parquet")
-    require_columns(table.columns, REQUIRED_COLUMNS[name], name)
+    require_columns(table.columns, (*REQUIRED_COLUMNS[name], *needed), name)
     return table
 
 

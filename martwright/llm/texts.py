@@ -97,6 +97,12 @@ def translate(points: np.ndarray, convert: Callable[[str], int], dtype: type) ->
     return table.take(points)
 
 
+def lowered_bytes(texts: pa.Array) -> Ragged:
+    """The UTF-8 bytes of each text, with A to Z, and nothing else, in lower case."""
+    data = Ragged.of_bytes(texts)
+    return Ragged(np.frombuffer(data.values.tobytes().lower(), np.uint8), data.bounds)
+
+
 def is_word_byte(data: np.ndarray) -> np.ndarray:
     """Whether each byte is other than ASCII white space: the space, and tab to carriage return."""
     return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
