@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from martwright.llm.bpe import count_tokens, encode
 from martwright.llm.decontamination import report_contamination, split_items
+from martwright.llm.divergence import overused_terms, profile_sources, source_distances
 from martwright.llm.inputs import load_vocabulary, read_corpus
 from martwright.llm.language import identify_languages, train_languages
+from martwright.llm.markov import score_texts, train_markov_model
 from martwright.llm.near_duplicates import group_near_duplicates
 from martwright.llm.quality import judge_quality
 from martwright.llm.secrets import SHAPES, scan_secrets
 from martwright.llm.shingles import Resemblance
+from martwright.llm.spelling import group_variants, word_occurrences
 from martwright.llm.substrings import remove_repeated_substrings
 from martwright.llm.token_counts import length_histogram
 from martwright.llm.warc import read_warc, write_warc
@@ -97,7 +100,36 @@ def warc_round_trip(spark: SparkSession, source_dir: str, output_dir: str | None
 
 def language_identification(spark: SparkSession, source_dir: str) -> DataFrame:
     """Learn the languages from three quarters of the documents and predict that of all, marking those held out."""
-    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
-    docs = read_corpus(spark, source_dir).withColumn("held_out", held_out)
+    docs = read_corpus(spark, source_dir, needed=["lang"]).withColumn("held_out", _is_held_out(one_in=4))
     model = train_languages(docs.where("NOT held_out"))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train a hidden Markov model on six sevenths of the documents and score all, marking those held out."""
+    docs, held_out = read_corpus(spark, source_dir), _is_held_out(one_in=7)
+    model = train_markov_model(docs.where(~held_out))
+    train_tokens = F.lit(model.words.n_tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rank, for each source in each language, the other sources by distance and its own most overused terms."""
+    profiles = profile_sources(read_corpus(spark, source_dir, needed=["lang", "source"]))
+
+    def part(name: str, ranking: DataFrame, item: str) -> DataFrame:
+        return ranking.select("lang", "source", F.lit(name).alias("part"), F.col(item).alias("item"), "value", "rank")
+
+    pairs = part("pair", source_distances(profiles), "other_source")
+    return pairs.union(part("term", overused_terms(profiles), "term"))
+
+
+def spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give each long word of the documents the far more frequent spelling that it is one edit away from, if any."""
+    return group_variants(word_occurrences(read_corpus(spark, source_dir)))
+
+
+def _is_held_out(one_in: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % one_in).eqNullSafe(2)
