@@ -72,16 +72,6 @@ def join_listed(df: DataFrame, table: DataFrame, key: str, how: str = "inner") -
     return df.join(table, key, how)
 
 
-def drop_listed(df: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
-    """The rows whose key is not in the one-column frame ``keys``. Only those that might be are shuffled."""
-    listed = spare_name(df, "listed")
-    keys = store(keys.toDF(listed).distinct())
-    if fits_broadcast(keys):
-        return df.join(keys, key == F.col(listed), "left_anti")
-    possible, absent = BloomFilter.of(keys).split(df, key)
-    return absent.union(possible.join(keys, key == F.col(listed), "left_anti"))
-
-
 def _block(hashed: Column, count: int) -> Column:
     return F.pmod(hashed, F.lit(count)).cast("int")
 

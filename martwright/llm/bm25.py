@@ -12,6 +12,11 @@ from martwright.llm.ragged import Ragged, run_heads, runs
 FULL_SCORE = 1 << 24
 
 
+def needed_weight(threshold: float) -> int:
+    """The summed weight at which an entry reaches a share ``threshold`` of its full score."""
+    return max(round(threshold * FULL_SCORE), 1)
+
+
 @dataclass(frozen=True)
 class Collection:
     """The number and total length of all entries, and how many hold each of the sorted ``terms`` of one index."""
@@ -91,12 +96,22 @@ class Bm25Index:
         """The number of each term, or -1 if no entry has it."""
         return self._term_index.get_indexer(hashes)
 
+    def telling_terms(self, spared: int) -> tuple[np.ndarray, np.ndarray]:
+        """The terms left when each entry drops its lightest ones up to a weight of ``spared``, with their maxima."""
+        term, entry = np.divmod(self.keys, self.stride)
+        order = np.lexsort((self.weights, entry))
+        weights, entries, maxima = self.weights[order], runs(entry[order]), np.zeros(len(self.terms), np.int64)
+        so_far = np.cumsum(weights)
+        is_telling = so_far - np.repeat((so_far - weights)[entries.bounds[:-1]], entries.lengths()) > spared
+        np.maximum.at(maxima, term[order][is_telling], weights[is_telling])
+        return self.terms[maxima > 0], maxima[maxima > 0]
+
     def search(self, queries: np.ndarray, terms: np.ndarray, threshold: float) -> list[tuple[int, int, float]]:
         """``(query, entry, score)`` for all entries that score ``threshold`` or more, given pairs of query and term.
 
         Each query has a cursor in the list of each of its distinct terms. All queries take their steps together.
         """
-        needed = max(round(threshold * FULL_SCORE), 1)
+        needed = needed_weight(threshold)
         pairs = np.sort(queries * len(self.terms) + terms)
         query, term = np.divmod(pairs[run_heads(pairs)], max(len(self.terms), 1))
         entry, hits = self.keys[self.list_starts[term]] % self.stride, []

@@ -4,48 +4,31 @@ The items are indexed with BM25. Every passage of every document is a query, all
 retrieved, and each is verified by how much of its question and of its answer the passage's surroundings repeat.
 """
 
-import math
-import unicodedata
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from martwright.llm.bloom import drop_listed
-from martwright.llm.bm25 import Bm25Index, Collection
-from martwright.llm.ragged import Ragged, ranges
-from martwright.llm.texts import Columns, Words, code_points, limit_batches, ngram_hashes, per_text, text_of, translate
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from martwright.llm.bloom import BloomFilter, join_listed
+from martwright.llm.bm25 import needed_weight
+from martwright.llm.item_index import MATCH, SHARD_BYTES, LeakRule, Shard, build_shards, term_hashes, word_hashes
+from martwright.llm.texts import Columns, limit_batches, per_text, spare_name, text_of, text_slices
+from martwright.operators.joins import lookup
+from martwright.operators.ordered import first_per_key
 from martwright.runtime import store
 
-# How much item text one index covers. Each task holds one index, of about a dozen times this size.
-INDEX_BYTES = 4 << 20
-
-_MATCH = "item_id long, score double, question_overlap double, answer_overlap double, leaked boolean"
-
+# Every task holds the whole index if it is no larger than this.
+MEMORY_BYTES = 96 << 20
 
-@dataclass(frozen=True)
-class LeakRule:
-    """When a document holds a test item. Words are runs of letters, marks and digits, whatever their case.
+# With a larger index, a task searches one shard with about this much text.
+ROUTED_BYTES = 32 << 20
 
-    Passages are twice ``stride_words`` long and start ``stride_words`` apart, and a longer item is indexed in pieces of
-    at most ``stride_words``, so that every piece in a document lies whole in some passage. A term is a run of
-    ``term_words`` words; pairs of words keep the posting lists short. A piece is retrieved if a passage reaches
-    ``min_score`` of its BM25 score against itself. The item has leaked if ``min_overlap`` of its question's words, and
-    of its answer's if it has one, lie in runs of ``run_words`` that the passage or its surroundings hold. An item of
-    fewer than ``min_item_words`` words would be found everywhere and proves nothing.
-    """
-
-    stride_words: int = 64
-    term_words: int = 2
-    min_score: float = 0.35
-    run_words: int = 3
-    min_overlap: float = 0.6
-    min_item_words: int = 5
+_MATCHES = f"matches array<struct<{MATCH}>>"
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -68,151 +51,136 @@ def split_items(benchmark: DataFrame) -> DataFrame:
 
 
 def match_items(
-    docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), index_bytes: int = INDEX_BYTES
+    docs: DataFrame,
+    items: DataFrame,
+    rule: LeakRule = LeakRule(),
+    shard_bytes: int = SHARD_BYTES,
+    memory_bytes: int = MEMORY_BYTES,
 ) -> DataFrame:
     """A row for each item retrieved for a document: ``doc_id``, ``item_id`` and the figures of its best passage.
 
     These are ``score``, ``question_overlap``, ``answer_overlap`` and the verdict ``leaked``. ``items`` has an integer
     ``item_id``, a ``question`` and an ``answer``; a part that is null or has no word is not verified and has a null
-    overlap. Repeated items count once. A null or empty text matches nothing, and so does an empty test set.
+    overlap. Every item with a word is searched for, and repeated items count once. Each row is judged by its own text,
+    whatever its id. A null or empty text matches nothing, and so does an empty test set.
 
-    The documents are never shuffled. The items are measured and indexed in shards of ``index_bytes``, and the documents
-    are read once for each shard. Term statistics cover all items, so no result depends on the size of the shards.
+    An index of up to ``memory_bytes`` goes to every task, and the documents are read once and never shuffled. Beyond
+    that, texts are routed to the shards that their terms leave a chance. No result depends on either size.
     """
-    limit_batches(docs.sparkSession)
-    found = (
-        docs.select("doc_id", per_text(partial(_match, shard, rule), f"matches array<struct<{_MATCH}>>").alias("found"))
-        for shard in _index_shards(items, rule, index_bytes)
-    )
+    found, name = _with_matches(docs.select("doc_id", "text"), items, rule, shard_bytes, memory_bytes)
     # An outer generator, so that the optimiser adds no test for empty arrays, which would run the search twice.
-    return reduce(DataFrame.union, found).select("doc_id", F.inline_outer("found.matches")).where("score IS NOT NULL")
+    return found.select("doc_id", F.inline_outer(name)).where("score IS NOT NULL")
 
 
 def report_contamination(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """For every row: ``doc_id``, ``contaminated``, ``n_retrieved``, ``n_leaked`` and the figures of its best match.
 
-    The best match is a leaked item if there is one, then that of the highest score, then of the smallest id. Rows that
-    share an id, or have none, are reported as one document. See ``match_items`` for the rest.
+    The best match is a leaked item if there is one, then that of the highest score, then of the smallest id, a null id
+    first. See ``match_items`` for the rest.
     """
-    figures = F.struct("item_id", "score", "question_overlap", "answer_overlap")
-    summary = (
-        match_items(docs, items, rule)
-        .distinct()
-        .groupBy(F.col("doc_id").alias("matched_id"))
-        .agg(
-            F.count("*").alias("n_retrieved"),
-            F.count_if("leaked").alias("n_leaked"),
-            F.min(F.struct(~F.col("leaked"), -F.col("score"), figures.alias("figures")))["figures"].alias("best"),
-        )
-    )
-    return (
-        docs.select("doc_id")
-        .join(store(summary), F.expr("doc_id <=> matched_id"), "left")
-        .fillna(0, ["n_retrieved", "n_leaked"])
-        .select("doc_id", F.expr("n_leaked > 0").alias("contaminated"), "n_retrieved", "n_leaked", "best.*")
-    )
+    found, name = _with_matches(docs.select("doc_id", "text"), items, rule)
+    ranked = F.transform(name, lambda match: F.struct(~match["leaked"], -match["score"], match.alias("match")))
+    return found.select(
+        "doc_id",
+        _has_leak(name).alias("contaminated"),
+        F.size(name).cast("long").alias("n_retrieved"),
+        F.size(F.filter(name, lambda match: match["leaked"])).cast("long").alias("n_leaked"),
+        F.array_min(ranked)["match"].dropFields("leaked").alias("best"),
+    ).selectExpr("* EXCEPT (best)", "best.*")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """The documents in which no item has leaked, with their own columns unchanged. Each row is judged by its text."""
-    key = F.unhex(F.sha2(text_of(), 256))
-    leaks = match_items(docs.select(key.alias("doc_id"), "text"), items, rule).where("leaked")
-    return drop_listed(docs, key, leaks.select("doc_id"))
-
-
-def word_hashes(texts: Sequence[str]) -> Ragged:
-    """The words of each text, without regard to case, punctuation or compatibility forms."""
-    points = code_points([unicodedata.normalize("NFKC", text).casefold() for text in texts])
-    in_word = translate(points.values, lambda character: unicodedata.category(character)[0] in "LMN", bool)
-    return Words.of(points, in_word).hashes()
-
-
-def overlap(part: list[int], context: list[int], run_words: int) -> float | None:
-    """The share of a part's words that lie in a run which the context also has. Short parts take shorter runs."""
-    if not part:
-        return None
-    size = min(run_words, (len(part) + 1) // 2)
-    present = set(zip(*(context[offset:] for offset in range(size))))
-    starts = (start for start in range(len(part) - size + 1) if tuple(part[start : start + size]) in present)
-    return len({start + offset for start in starts for offset in range(size)}) / len(part)
-
-
-def _index_shards(items: DataFrame, rule: LeakRule, index_bytes: int) -> Iterator[Broadcast]:
-    parts = [text_of(part).alias(part) for part in ("question", "answer")]
-    items = items.select(F.col("item_id").cast("long"), *parts).distinct()
-    size = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer") + 8)).first()[0] or 1
-    count = math.ceil(size / index_bytes)
-    for table, part_of in _shards(items, rule, count) if count > 1 else [(items.toArrow(), None)]:
-        yield items.sparkSession.sparkContext.broadcast(_build_index(table, rule, part_of))
-
-
-def _shards(items: DataFrame, rule: LeakRule, count: int) -> Iterator[tuple[pa.Table, Collection]]:
-    """Each shard's items, with the statistics of its terms over all items. A term has at most one row per shard."""
-
-    def count_terms(shard: pa.Table) -> pa.Table:
-        own = Collection.of(_pieces(shard, rule)[-1])
-        totals = {"shard": shard["shard"][0].as_py(), "entries": own.entries, "length": own.length}
-        repeated = {name: np.full(len(own.terms), total) for name, total in totals.items()}
-        return pa.table(repeated | {"term": own.terms.view(np.int64), "holders": own.holders})
-
-    dealt = store(items.withColumn("shard", F.pmod(F.xxhash64(*items.columns), F.lit(count))))
-    schema = "shard long, entries long, length long, term long, holders long"
-    counted = dealt.groupBy("shard").applyInArrow(count_terms, schema)
-    counted = store(counted.withColumn("holders", F.sum("holders").over(Window.partitionBy("term"))))
-    entries, length = counted.dropDuplicates(["shard"]).agg(F.sum("entries"), F.sum("length")).fillna(0).first()
-    for shard in range(count):
-        table, found = (frame.where(F.col("shard") == shard).toArrow() for frame in (dealt, counted))
-        terms, order = np.unique(found["term"].to_numpy().view(np.uint64), return_index=True)
-        yield table, Collection(entries, length, terms, found["holders"].to_numpy()[order])
-
-
-def _build_index(items: pa.Table, rule: LeakRule, part_of: Collection | None) -> dict:
-    """The index of some items and what verification needs, as plain arrays that any worker can unpickle."""
-    parts, item, terms = _pieces(items, rule)
-    index = Bm25Index.of(terms, part_of=part_of)
-    return {"index": asdict(index), "parts": asdict(parts), "items": item, "ids": items["item_id"].to_pylist()}
-
-
-def _pieces(items: pa.Table, rule: LeakRule) -> tuple[Ragged, np.ndarray, Ragged]:
-    """The words of the questions and answers in turn, and the item and the terms of each piece that is indexed."""
-    parts = word_hashes([item[part] for item in items.to_pylist() for part in ("question", "answer")])
-    whole = Ragged(parts.values, parts.bounds[::2])
-    lengths = whole.lengths()
-    counts = -(-lengths // rule.stride_words) * (lengths >= rule.min_item_words)
-    numbers = ranges(np.zeros_like(counts), counts)
-    item = numbers.owners()
-    start, end = (whole.bounds[item] + lengths[item] * (numbers.values + side) // counts[item] for side in (0, 1))
-    positions = ranges(start, end - start)
-    pieces = Ragged(whole.values[positions.values], positions.bounds)
-    return parts, item, ngram_hashes(pieces, rule.term_words)
-
-
-def _match(shard: Broadcast, rule: LeakRule, texts: pa.Array) -> Columns:
-    parts, words = Ragged(**shard.value["parts"]), word_hashes(texts.to_pylist())
-    best = [{} for _ in range(len(words))]
-    for row, start, piece, score in _retrieve(Bm25Index(**shard.value["index"]), words, rule):
-        item = int(shard.value["items"][piece])
-        question, answer = parts.row(2 * item).tolist(), parts.row(2 * item + 1).tolist()
-        margin = len(question) + len(answer)
-        context = words.row(row)[max(start - margin, 0) : start + 2 * rule.stride_words + margin].tolist()
-        overlaps = [overlap(part, context, rule.run_words) for part in (question, answer)]
-        weakest = min(share for share in overlaps if share is not None)
-        if item not in best[row] or (weakest, score) > best[row][item][0]:
-            match = shard.value["ids"][item], score, *overlaps, weakest >= rule.min_overlap
-            best[row][item] = (weakest, score), match
-    return {"matches": [[match for _, match in found.values()] for found in best]}
-
-
-def _retrieve(index: Bm25Index, words: Ragged, rule: LeakRule) -> Iterator[tuple[int, int, int, float]]:
-    """The text, the passage's first word, the piece and the score of every hit. A term lies in two passages."""
-    grams = ngram_hashes(words, rule.term_words)
-    terms = index.term_numbers(grams.values)
-    at = np.flatnonzero(terms >= 0)
-    row = grams.owners_at(at)
-    counts = np.maximum(-(-grams.lengths() // rule.stride_words) - 1, 1)
-    passages = ranges(np.zeros_like(counts), counts)
-    step = (at - grams.bounds[row]) // rule.stride_words
-    queries = [passages.bounds[row] + np.clip(step - back, 0, counts[row] - 1) for back in (0, 1)]
-    owners = passages.owners()
-    for passage, piece, score in index.search(np.concatenate(queries), np.tile(terms[at], 2), rule.min_score):
-        yield owners[passage], passages.values[passage] * rule.stride_words, piece, score
+    found, name = _with_matches(docs, items, rule)
+    return found.where(~_has_leak(name)).drop(name)
+
+
+def _has_leak(matches: str) -> Column:
+    return F.exists(matches, lambda match: match["leaked"])
+
+
+def _with_matches(
+    docs: DataFrame, items: DataFrame, rule: LeakRule, shard_bytes: int = SHARD_BYTES, memory_bytes: int = MEMORY_BYTES
+) -> tuple[DataFrame, str]:
+    """The documents with an array of their matches, and the name of that column."""
+    limit_batches(docs.sparkSession)
+    shards, name = build_shards(items, rule, shard_bytes), spare_name(docs, "matches")
+    if (shards.agg(F.sum("size")).first()[0] or 0) <= memory_bytes:
+        contents = docs.sparkSession.sparkContext.broadcast(shards.select("content").toArrow()["content"].to_pylist())
+        opened = []
+
+        def search(texts: pa.Array) -> Columns:
+            opened[:] = opened or map(Shard.from_bytes, contents.value)
+            return {"matches": _search(opened, texts, rule)}
+
+        return docs.withColumn(name, per_text(search, _MATCHES)["matches"]), name
+
+    key, digest = spare_name(docs, "digest"), F.unhex(F.sha2(text_of(), 256))
+    texts = docs.select(digest.alias("digest"), text_of().alias("text"))
+    matched = store(_search_routed(texts, shards, rule).toDF(key, name))
+    possible, absent = BloomFilter.of(matched.select(key)).split(docs, digest)
+    found = possible.join(matched, digest == F.col(key), "left").drop(key).union(absent.withColumn(name, F.lit(None)))
+    return found.withColumn(name, F.coalesce(name, F.array())), name
+
+
+def _search(shards: Sequence[Shard], texts: pa.Array, rule: LeakRule) -> list[list[tuple]]:
+    words, found = word_hashes(texts.to_pylist()), [[] for _ in range(len(texts))]
+    for shard in shards:
+        for row, match in shard.matches(words, rule):
+            found[row].append(match)
+    return found
+
+
+def _search_routed(texts: DataFrame, shards: DataFrame, rule: LeakRule) -> DataFrame:
+    """``digest`` and ``matches`` of the distinct texts that have any. A much-asked shard is copied to several tasks."""
+    schema = StructType.fromDDL(f"digest binary, {_MATCHES}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def search(asking: pa.Table, shard: pa.Table) -> pa.Table:
+        opened, own = [Shard.from_bytes(shard["content"][0].as_py())], asking["text"].combine_chunks()
+        matches = [found for rows in text_slices(own) for found in _search(opened, own[rows], rule)]
+        return pa.table({"digest": asking["digest"], "matches": matches}, arrow_schema)
+
+    routes = route_texts(texts, shards, rule).groupBy("digest").agg(F.collect_set("shard").alias("shard"))
+    routed = first_per_key(join_listed(texts, routes, "digest"), ["digest"], [F.lit(0)])
+    routed = store(routed).withColumn("shard", F.explode("shard"))
+    shares = store(routed.groupBy("shard").agg(F.ceil(F.sum(F.octet_length("text")) / ROUTED_BYTES).alias("shares")))
+    dealt = lookup(routed, shares, ["shard"]).withColumn("share", F.expr("pmod(xxhash64(digest), shares)"))
+    copies = store(shares.selectExpr("shard", "explode(sequence(0, shares - 1)) AS share")).join(shards, "shard")
+    found = dealt.groupBy("shard", "share").cogroup(copies.groupBy("shard", "share")).applyInArrow(search, schema)
+    return found.where(F.size("matches") > 0).groupBy("digest").agg(F.flatten(F.collect_list("matches")))
+
+
+def route_texts(texts: DataFrame, shards: DataFrame, rule: LeakRule) -> DataFrame:
+    """``digest`` and ``shard`` for every shard that might retrieve an item for a ``text``, some more than once.
+
+    The terms that are not telling give a piece under half of the score needed. So a passage needs the other half from
+    a shard's telling terms, even if each counts with the greatest weight that it has in any piece there.
+    """
+    needed = needed_weight(rule.min_score)
+
+    def telling(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, content in (row for batch in batches for row in zip(batch["shard"], batch["content"])):
+            terms, weights = Shard.from_bytes(content.as_py()).index.telling_terms(needed // 2)
+            numbers = pa.repeat(shard, len(terms))
+            yield pa.record_batch({"term": terms.view(np.int64), "shard": numbers, "weight": weights})
+
+    terms = texts.mapInArrow(partial(_list_terms, rule), "digest binary, stride long, term long")
+    return (
+        join_listed(terms, shards.mapInArrow(telling, "term long, shard long, weight long"), "term")
+        .withColumn("passage", F.expr("explode(array(stride - 1, stride))"))
+        .groupBy("digest", "passage", "shard")
+        .agg(F.sum("weight").alias("bound"))
+        .where(F.col("bound") >= needed - needed // 2)
+        .select("digest", "shard")
+    )
+
+
+def _list_terms(rule: LeakRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for texts in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
+        words = word_hashes(texts["text"].to_pylist())
+        for size in range(1, rule.term_words + 1):
+            grams = term_hashes(words, size, rule)
+            rows, terms = grams.owners(), grams.values.view(np.int64)
+            strides = (np.arange(len(terms)) - grams.bounds[rows]) // rule.stride_words
+            yield pa.record_batch({"digest": texts["digest"].take(rows), "stride": strides, "term": terms})

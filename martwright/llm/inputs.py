@@ -25,6 +25,17 @@ def read_corpus(spark: SparkSession, source_dir: str, name: str = "documents", n
     return table
 
 
+def read_block_list(spark: SparkSession, path: str) -> DataFrame:
+    """The ``url`` column of a ``.parquet`` table, or else the lines of text files, apart from ``#`` comments.
+
+    Published lists often leave the scheme out, so a line without one is taken as an HTTP address.
+    """
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path).select("url")
+    lines = spark.read.text(path).selectExpr("trim(value) AS line").where("line RLIKE '^[^#]'")
+    return lines.selectExpr("if(line RLIKE '^[A-Za-z]+://', line, 'http://' || line) AS url")
+
+
 def load_vocabulary(tokenizer_path: str | None = None) -> Vocabulary:
     """The tokenizer at ``tokenizer_path``, or else the standard one in the folder that ``TOKENIZER_DIR`` names."""
     return Vocabulary.from_file(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))

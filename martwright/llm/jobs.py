@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from martwright.llm.bpe import count_tokens, encode
 from martwright.llm.decontamination import report_contamination, split_items
 from martwright.llm.divergence import overused_terms, profile_sources, source_distances
-from martwright.llm.inputs import load_vocabulary, read_corpus
+from martwright.llm.inputs import load_vocabulary, read_block_list, read_corpus
 from martwright.llm.language import identify_languages, train_languages
 from martwright.llm.markov import score_texts, train_markov_model
 from martwright.llm.near_duplicates import group_near_duplicates
@@ -16,6 +16,7 @@ from martwright.llm.shingles import Resemblance
 from martwright.llm.spelling import group_variants, word_occurrences
 from martwright.llm.substrings import remove_repeated_substrings
 from martwright.llm.token_counts import length_histogram
+from martwright.llm.urls import judge_pages
 from martwright.llm.warc import read_warc, write_warc
 from martwright.runtime import scratch_path
 
@@ -98,6 +99,15 @@ def warc_round_trip(spark: SparkSession, source_dir: str, output_dir: str | None
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def url_verdicts(spark: SparkSession, source_dir: str, block_list: str | None = None) -> DataFrame:
+    """Allow or block each page by the site rules, and else by a list of addresses of any size.
+
+    ``block_list`` is a Parquet table or text with one address per line; by default the source's ``block_list.parquet``.
+    """
+    listed = read_block_list(spark, block_list or f"{source_dir}/block_list.parquet")
+    return judge_pages(read_corpus(spark, source_dir, "pages"), listed)
+
+
 def language_identification(spark: SparkSession, source_dir: str) -> DataFrame:
     """Learn the languages from three quarters of the documents and predict that of all, marking those held out."""
     docs = read_corpus(spark, source_dir, needed=["lang"]).withColumn("held_out", _is_held_out(one_in=4))

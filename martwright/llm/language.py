@@ -7,6 +7,7 @@ of all its trigrams, and a language's prototype bundles the profiles of its text
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,15 +15,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.llm.ragged import Ragged, run_heads, runs, scramble
-from martwright.llm.texts import SLICE_BYTES, Columns, code_points, slices, text_of, translate, with_measures
-from martwright.operators.checks import DataError
+from martwright.llm.texts import (
+    SLICE_BYTES,
+    Columns,
+    code_points,
+    limit_batches,
+    per_text,
+    slices,
+    spare_name,
+    text_of,
+    translate,
+)
+from martwright.operators.ordered import number_rows
+from martwright.runtime import store
 
 UNDETERMINED = "und"
 
 DIMENSIONS = 2048
 
-# Prototypes travel with every task. At 2,048 dimensions this is room for 8,192 languages, more than ISO 639-3 names.
-MAX_MODEL_BYTES = 128 << 20
+# A task holds this much of the prototypes at a time: those of 2,048 languages at 2,048 dimensions.
+BLOCK_BYTES = 32 << 20
 
 # Profiles are a matrix product of this many texts by this many trigrams at a time.
 _TEXTS_AT_ONCE = 64
@@ -31,10 +43,16 @@ _TRIGRAMS_AT_ONCE = 512
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages in alphabetical order, each with a prototype of length 1."""
+    """``prototypes`` has each ``lang`` with its ``vector`` and its ``place``, from 1, in alphabetical order."""
 
-    languages: list[str]
-    prototypes: np.ndarray
+    prototypes: DataFrame
+    dimensions: int
+
+    def blocks(self, block_bytes: int) -> Iterator[pa.Table]:
+        """The prototypes in order, fetched a block of bounded size at a time."""
+        size = max(block_bytes // (8 * self.dimensions), 1)
+        for before in range(0, self.prototypes.count(), size):
+            yield self.prototypes.where(F.col("place").between(before + 1, before + size)).toArrow().sort_by("place")
 
 
 def train_languages(labelled: DataFrame, dimensions: int = DIMENSIONS) -> LanguageModel:
@@ -49,49 +67,43 @@ def train_languages(labelled: DataFrame, dimensions: int = DIMENSIONS) -> Langua
         sums = {}
         for batch in batches:
             for lang, texts in _by_language(batch):
-                sums[lang] = sums.get(lang, 0) + profiles(texts, dimensions, together=True)[0]
-        for lang, vector in sums.items():
-            if vector.any():
-                yield pa.record_batch({"lang": [lang], "vector": [vector.astype(np.int64)]})
-
+                sums[lang] = sums.get(lang, 0) + profiles(texts, dimensions, together=True)[0].astype(np.int64)
+                if 8 * dimensions * len(sums) >= BLOCK_BYTES:
+                    yield pa.record_batch({"lang": list(sums), "vector": list(sums.values())})
+                    sums.clear()
+        if sums:
+            yield pa.record_batch({"lang": list(sums), "vector": list(sums.values())})
+
+    limit_batches(labelled.sparkSession)
     given = labelled.select(F.col("lang").cast("string"), text_of().alias("text")).where("lang IS NOT NULL")
-    most = MAX_MODEL_BYTES // (8 * dimensions)
-    learned = (
+    learned = store(
         given.mapInArrow(bundles, "lang string, vector array<long>")
+        .where(F.exists("vector", lambda entry: entry != 0))
         .select("lang", F.posexplode("vector"))
         .groupBy("lang", "pos")
         .agg(F.sum("col").alias("total"))
         .groupBy("lang")
         .agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("vector"))
-        .limit(most + 1)
-        .toArrow()
-        .sort_by("lang")
     )
-    if len(learned) > most:
-        raise DataError(f"lang has over {most} distinct values, which cannot all be languages")
-    vectors = learned["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
-    return LanguageModel(learned["lang"].to_pylist(), _unit(vectors))
+    return LanguageModel(store(number_rows(learned, [], ["lang"], "place")), dimensions)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the cosine with its prototype or 0 if that is negative. Only ``text`` is read.
 
     A tie goes to the first language. A null text or one without a letter is ``und`` with a score of 0, and so is every
-    text under a model that has learned nothing. There is no shuffle.
+    text under a model that has learned nothing. There is no shuffle. Any number of languages is allowed: each further
+    block of prototypes takes one more pass over the stored rows, which carry their best language so far.
     """
-    names = np.array([*model.languages, UNDETERMINED], object)
-
-    def predict(texts: pa.Array) -> Columns:
-        best, scores = np.full(len(texts), -1), np.zeros(len(texts))
-        for start in range(0, len(texts) if model.languages else 0, _TEXTS_AT_ONCE):
-            rows = slice(start, start + _TEXTS_AT_ONCE)
-            vectors = profiles(texts[rows].to_pylist(), model.prototypes.shape[1])
-            cosines = _unit(vectors) @ model.prototypes.T
-            best[rows] = np.where(vectors.any(axis=1), cosines.argmax(axis=1), -1)
-            scores[rows] = cosines.max(axis=1).clip(0, 1)
-        return {"lang_pred": names[best], "score": scores}
-
-    return with_measures(docs, predict, "lang_pred string, score double")
+    limit_batches(docs.sparkSession)
+    best = spare_name(docs, "best")
+    docs = docs.withColumn(best, F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(-np.inf).alias("cosine")))
+    for number, block in enumerate(model.blocks(block_bytes)):
+        found = per_text(partial(_nearest_prototypes, block), "lang string, cosine double")
+        better = F.when(found["cosine"] > F.col(best)["cosine"], found).otherwise(F.col(best))
+        docs = (store(docs) if number else docs).withColumn(best, better)
+    score = F.least(F.greatest(F.col(best)["cosine"], F.lit(0.0)), F.lit(1.0))
+    return docs.withColumns({"lang_pred": F.col(best)["lang"], "score": score}).drop(best)
 
 
 def profiles(texts: Sequence[str], dimensions: int, together: bool = False) -> np.ndarray:
@@ -150,5 +162,18 @@ def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, list[str]]]:
             yield lang, batch["text"].take(own[part]).to_pylist()
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(min=1)
+def _nearest_prototypes(block: pa.Table, texts: pa.Array) -> Columns:
+    """Products of whole numbers are divided last, so that equal prototypes tie exactly, in any block."""
+    prototypes = block["vector"].combine_chunks().flatten().to_numpy().reshape(len(block), -1).astype(float)
+    lengths, best, cosines = _lengths(prototypes), np.empty(len(texts), int), np.empty(len(texts))
+    for start in range(0, len(texts), _TEXTS_AT_ONCE):
+        rows = slice(start, start + _TEXTS_AT_ONCE)
+        vectors = profiles(texts[rows].to_pylist(), prototypes.shape[1])
+        projections = vectors @ prototypes.T / lengths
+        best[rows] = projections.argmax(axis=1)
+        cosines[rows] = np.where(vectors.any(axis=1), projections.max(axis=1) / _lengths(vectors), -np.inf)
+    return {"lang": block["lang"].combine_chunks().take(best), "cosine": cosines}
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(vectors, axis=1).clip(min=1)

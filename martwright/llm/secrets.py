@@ -50,14 +50,17 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_mixed", ascii_letters + digits + "+/_-", 32, 4.25),
 )
 
-# Strings that look random but are no secrets.
+# A word of an identifier or path: lower-case letters after a few capitals at most, or capitals alone.
+_WORD = r"(?:[A-Z]{0,4}[a-z]{3,24}+|[A-Z]?[a-z]{2}|(?<![A-Za-z])[a-z])(?![a-z])|[A-Z]{1,24}+(?![A-Za-z])"
+
+# Stretches of a run that look random but are no secrets.
 ALLOW_LIST = (
     r"^[0-9]+$",  # numbers
-    r"^[A-Za-z/_-]+$",  # words, identifiers and paths
-    r"^\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}$",  # UUIDs
-    r"^sha(1|256|384|512)-",  # integrity digests
-    r"^(iVBORw0KGgo|/9j/|R0lGOD)",  # PNG, JPEG and GIF images in Base64
-    r"(?i)example|placeholder|abcdefgh|01234567",  # samples from documentation
+    rf"^(?:{_WORD}|[/_-])++$",  # words, identifiers and paths
+    r"^[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",  # UUIDs
+    r"^sha(?:1|256|384|512)-.*",  # integrity digests
+    r"^(?:iVBORw0KGgo|/9j/|R0lGOD).*",  # PNG, JPEG and GIF images in Base64
+    r"(?i:example|placeholder|abcdefgh(?:ijklmnopqrstuvwxyz)?|01234567(?:89)?)",  # samples from documentation
 )
 
 # Sums of c * log2(c) are kept in whole multiples of 1 / _UNITS, so that updating them leaves no rounding drift.
@@ -94,8 +97,9 @@ def secret_spans(
     """The secrets of a text as an array of ``struct<kind, start, end, value_start, entropy>``.
 
     Positions count code points from 0, and ``end`` is exclusive. Each kind is matched on its own, leftmost first and
-    without overlaps; the spans are ordered by start, then by kind as listed. ``allow_list`` holds patterns that
-    suppress a find by entropy, never one by shape. ``entropy`` is that of the best window, and null for shapes.
+    without overlaps; the spans are ordered by start, then by kind as listed. ``entropy`` is that of the best window,
+    and null for shapes. The windows that touch a match of a pattern of ``allow_list`` do not count, so an allowed word
+    hides no key beside it. A find by shape is never suppressed.
     """
 
     def spans(whole: Column) -> Column:
@@ -150,9 +154,10 @@ def _shaped(text: Column, shape: Shape) -> Column:
 
 def _random(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
     def span(value: Column, end: Column) -> Column:
-        is_allowed = value.rlike("|".join(f"(?:{pattern})" for pattern in allow_list)) if allow_list else F.lit(False)
-        start = end - F.length(value)
-        return _span(characters.kind, start, end, start, F.when(~is_allowed, peak_entropy(value, characters)))
+        rest = F.split(value, "|".join(f"(?:{pattern})" for pattern in allow_list)) if allow_list else F.array(value)
+        scored = F.filter(rest, lambda stretch: F.length(stretch) >= characters.window)
+        start, peaks = end - F.length(value), F.transform(scored, lambda stretch: peak_entropy(stretch, characters))
+        return _span(characters.kind, start, end, start, F.array_max(peaks))
 
     return F.filter(_each_match(text, characters.pattern, span), lambda each: each["entropy"] >= characters.min_bits)
 

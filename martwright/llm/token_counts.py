@@ -42,7 +42,10 @@ def length_histogram(counted: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def length_quantiles(histogram: DataFrame, shares: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
-    """For each ``share`` from 0 to 1, the smallest ``n_tokens`` that at least that share of the documents fits in."""
+    """For each ``share`` from 0 to 1, the smallest ``n_tokens`` that at least that share of the documents fits in.
+
+    An empty histogram has no quantiles and gives no rows.
+    """
     exact = F.array(*(F.lit(Decimal(str(share))) for share in shares))
     return (
         histogram.withColumn("share", F.explode(exact))
@@ -56,6 +59,7 @@ def truncated_totals(histogram: DataFrame, context_limits: Sequence[int], by: Se
     """For each ``context_limit``, the ``docs_cut`` by it and the ``tokens_kept`` and ``tokens_lost``.
 
     These follow from the suffix sums at the first length beyond the limit, whether or not the limit itself occurs.
+    An empty histogram gives no rows.
     """
 
     def beyond(suffix_sum: str):

@@ -42,6 +42,22 @@ class UrlRule:
         return ((host == self.host) | host.endswith(f".{self.host}")) & path.startswith(self.path)
 
 
+# The crawl's policy: commercial hosts are wanted, apart from some sections by language.
+SITE_RULES = (
+    UrlRule("allow", "com"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
+
+
+def judge_pages(pages: DataFrame, block_list: DataFrame, rules: Sequence[UrlRule] = SITE_RULES) -> DataFrame:
+    """Each row's ``page_id`` with the ``host``, ``path``, ``rule``, ``verdict`` and ``listed`` of ``filter_urls``."""
+    judged = filter_urls(pages.select("page_id", "url"), block_list, rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "listed")
+
+
 def filter_urls(
     pages: DataFrame,
     block_list: DataFrame,

@@ -21,11 +21,10 @@ from martwright.llm.warc_format import (
     split_message,
     train_dictionary,
 )
+from martwright.operators.checks import DataError, require_none
 from martwright.operators.joins import lookup
 from martwright.operators.ordered import first_per_key
-from martwright.sources.files import change_extension
-
-EXTENSION = ".warc.zst"
+from martwright.sources.files import exists, touch
 
 _RECORD = """
     archive string, offset long, length long, record_id string, record_type string, captured_at string, url string,
@@ -59,8 +58,11 @@ def write_warc(
     be read alone, yet the dictionary spares it the markup and headers that all records have in common.
 
     Spark's file writer stores the archives, so any of its file systems will do and a lost task leaves nothing behind.
-    To that writer an archive is one line, and the empty frame that closes it is the line's end. A table without rows
-    gives a folder without records. See ``warc_records`` for odd rows.
+    To that writer an archive is one line, and the empty frame that closes it is the line's end. Every part file under
+    ``records`` is thus a whole ``.warc.zst`` archive; it keeps the writer's name, since on object stores a rename is a
+    copy. The ``manifest`` of their names and sizes is written last, and only that makes the folder readable.
+
+    A table without rows gives a folder without records. See ``warc_records`` for odd rows.
     """
     records = warc_records(pages, captured_at or datetime.now(UTC), settings.min_revisit_bytes)
     draw = F.pmod(F.xxhash64("page_id"), F.lit(max(pages.count() // (2 * settings.sample_records), 1))) == 0
@@ -72,8 +74,9 @@ def write_warc(
     else:
         archives = records.select("record").limit(0)
     lines = archives.select(archives[0].cast("string"))
-    lines.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep=EMPTY_FRAME.decode("ascii"))
-    change_extension(pages.sparkSession, folder, ".txt", EXTENSION)
+    lines.write.option("maxRecordsPerFile", 1).text(f"{folder}/records", "none", EMPTY_FRAME.decode("ascii"))
+    _archive_files(pages.sparkSession, folder).select("file", "length").write.json(f"{folder}/manifest")
+    touch(pages.sparkSession, f"{folder}/manifest/_SUCCESS")
 
 
 def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
@@ -82,7 +85,15 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
     ``archive``, ``offset`` and ``length`` locate the record. ``payload_digest`` and ``payload_bytes`` describe the full
     payload, also for a revisit, whose own ``payload`` is null and which ``refers_to`` a ``page_id``. Without
     ``payloads`` they are checked but not returned. A task holds one archive in memory at a time.
+
+    A folder whose write was stopped is refused, and so is one whose archives are not those of its manifest.
     """
+    if not exists(spark, f"{folder}/manifest/_SUCCESS"):
+        raise DataError(f"the archives in {folder} are missing or were not written to the end")
+    files = _archive_files(spark, folder)
+    manifest = spark.read.schema("file string, length long").json(f"{folder}/manifest").toDF("file", "stated_length")
+    compared = manifest.join(files.select("file", "length"), "file", "full")
+    require_none(compared.where("NOT length <=> stated_length"), f"the archives in {folder} differ from their manifest")
     schema = StructType.fromDDL(_RECORD)
     arrow_schema = to_arrow_schema(schema)
 
@@ -97,7 +108,6 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
                     rows, held = [], 0
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{EXTENSION}").load(folder)
     return files.select("path", "content").mapInArrow(parsed, schema)
 
 
@@ -134,6 +144,11 @@ def warc_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int
     return lookup(hashed, originals, ["digest"]).select("page_id", _record(date).cast("binary").alias("record"))
 
 
+def _archive_files(spark: SparkSession, folder: str) -> DataFrame:
+    files = spark.read.format("binaryFile").load(f"{folder}/records")
+    return files.withColumn("file", F.substring_index("path", "/", -1))
+
+
 def _record(date: str) -> Column:
     def record_id(page_id: str, url: str) -> Column:
         name = F.md5(F.concat_ws(" ", page_id, url, "digest", F.lit(date)))

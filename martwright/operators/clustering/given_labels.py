@@ -1,39 +1,40 @@
 """Scoring a labelling that comes with the data. It may have any number of clusters, so they stay in tables too."""
 
 import math
-from collections.abc import Callable, Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.arrays import squared_distance
+from martwright.operators.blocks import Blocks
 from martwright.operators.clustering.points import in_steps, nearest, squared_distances
 from martwright.operators.clustering.quality import LANDMARKS_FOR_MEAN, MIN_LANDMARKS_PER_SHELL, SHELLS
 from martwright.operators.evaluation import adjusted_rand
 from martwright.operators.joins import lookup, with_scalars
-from martwright.operators.passes import Batch, to_batch
+from martwright.operators.passes import Batch
+from martwright.operators.pivots import PivotTree
 from martwright.operators.sampling import uniform
-from martwright.runtime import checkpoint, store
+from martwright.runtime import spread_if_small, store
 
-# A task compares this many vectors with about as many landmarks or centroids at a time.
-BLOCK_VECTORS = 2048
+# The centroids are indexed in cells of at most this many, and the landmarks of a cell's clusters form one block.
+CLUSTERS_PER_CELL = 128
 
 
 def score_labelling(vectors: DataFrame, key: str, dimensions: int, landmarks: int = LANDMARKS_FOR_MEAN) -> DataFrame:
     """One row that scores the integer ``label`` given to each ``vector``, also by agreement with its own centroids.
 
     All figures are exact but the silhouette, which measures each row against weighted landmarks of every cluster (see
-    ``quality.Outline``). Whatever involves two clusters is worked out block against block.
+    ``quality.Outline``). A pivot tree over the centroids tells which clusters can matter to each other, and a row
+    meets only their landmarks. Few clusters are one small block, which goes to the rows so that no vector is shuffled.
     """
     rows = vectors.select(F.col(key).alias("id"), F.col("label").cast("long"), "vector")
     mean = F.array(*(F.avg(F.col("vector")[axis]) for axis in range(dimensions))).alias("centroid")
     centroids = store(rows.groupBy("label").agg(F.count("*").alias("size"), mean))
     located = lookup(rows, centroids, ["label"]).withColumn("radius", F.sqrt(squared_distance("vector", "centroid")))
     located = store(located.drop("size", "centroid"))
-    spreads = located.groupBy("label").agg(F.expr("avg(radius) AS scatter"), F.expr("avg(radius * radius) AS variance"))
-    clusters = store(centroids.join(spreads, "label"))
+    spreads = "avg(radius) AS scatter", "avg(radius * radius) AS variance", "max(radius) AS widest"
+    clusters = store(centroids.join(located.groupBy("label").agg(*map(F.expr, spreads)), "label"))
 
     overall = with_scalars(clusters, rows.agg(mean).withColumnRenamed("centroid", "middle")).agg(
         F.count("*").cast("int").alias("cluster_count"),
@@ -44,9 +45,11 @@ def score_labelling(vectors: DataFrame, key: str, dimensions: int, landmarks: in
             F.expr("sum(size * variance) * (count(*) - 1)"),
         ).alias("calinski_harabasz"),
     )
-    measured = checkpoint(_measure_rows(located, _outlines(located, clusters, landmarks)))
+    cells, nearby = index_centroids(clusters)
+    outlines = _outlines(located, clusters.join(cells, "label"), landmarks)
+    measured = store(_measure_rows(route_rows(spread_if_small(located), nearby), outlines))
     for figures in (
-        _davies_bouldin(clusters),
+        _davies_bouldin(nearby),
         adjusted_rand(measured, "label", "nearest"),
         measured.agg(F.avg("silhouette").alias("silhouette")),
     ):
@@ -54,6 +57,33 @@ def score_labelling(vectors: DataFrame, key: str, dimensions: int, landmarks: in
     return overall.selectExpr("row_count AS point_count", "* EXCEPT (row_count)")
 
 
+def index_centroids(clusters: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``label`` with its own ``cell``, and each with every cell that matters to it.
+
+    The second has the cluster's largest Davies-Bouldin ``ratio`` in the cell, how far its centroid is from the
+    ``closest`` there, and its ``bound`` over all cells: the least distance to another centroid plus that one's scatter.
+    """
+    summaries = clusters.selectExpr("label AS id", "centroid AS vector", "scatter AS extent", "widest")
+    tree = PivotTree.of(summaries, CLUSTERS_PER_CELL)
+    # A higher ratio than the best so far needs a centroid within the two scatters divided by that ratio.
+    slope = F.expr("1 / greatest(ratio, 1e-150)")
+    reach = F.greatest(F.expr("bound + 2 * widest"), slope * F.col("extent"))
+    found = tree.search(summaries, 2, _against_centroids, "ratio double, closest double, bound double", reach, slope)
+    found = store(found.withColumnRenamed("id", "label"))
+    nearby = found.drop("bound").join(found.groupBy("label").agg(F.min("bound").alias("bound")), "label")
+    return tree.members.selectExpr("id AS label", "cell"), nearby.join(clusters.select("label", "widest"), "label")
+
+
+def route_rows(located: DataFrame, nearby: DataFrame) -> DataFrame:
+    """A row for each ``cell`` that may hold a row's own cluster, its nearest centroid or its nearest other cluster.
+
+    A row at ``radius`` from its centroid is, on average, within ``bound + radius`` of some other cluster. It is no
+    nearer to a cluster than to that cluster's centroid, which in a cell is at least ``closest - radius`` away.
+    """
+    rivals = nearby.where("closest <= bound + 2 * widest").selectExpr("label", "cell", "closest - bound AS lead")
+    return located.join(store(rivals), "label").where("lead <= 2 * radius").select("id", "label", "vector", "cell")
+
+
 def _outlines(located: DataFrame, clusters: DataFrame, landmarks: int) -> DataFrame:
     """Each cluster's landmarks, drawn shell by shell, as rows with the ``weight`` of the rows that they stand for."""
     shell = F.expr(f"least(floor(4 * log2(greatest(1, try_divide(8 * radius, sqrt(variance))))), {SHELLS - 1})")
@@ -65,16 +95,16 @@ def _outlines(located: DataFrame, clusters: DataFrame, landmarks: int) -> DataFr
         .groupBy("label", "shell", "count")
         .agg(F.collect_list("vector").alias("vectors"))
         .join(clusters, "label")
-        .selectExpr("label", "size", "centroid", "count / size(vectors) AS weight", "explode(vectors) AS vector")
+        .withColumns({"weight": F.expr("count / size(vectors)"), "vector": F.explode("vectors")})
+        .select("cell", "label", "size", "centroid", "weight", "vector")
     )
 
 
-def _measure_rows(located: DataFrame, outlines: DataFrame) -> DataFrame:
+def _measure_rows(routed: DataFrame, outlines: DataFrame) -> DataFrame:
     """Each row's ``label``, the label of its ``nearest`` centroid, and its ``silhouette``."""
-    rows = located.selectExpr("id", "label", "vector")
-    schema = f"id {dict(rows.dtypes)['id']}, label long, inside double, outside double, gap double, nearest long"
     return (
-        _block_against_block(rows, "id", outlines, _against_outlines, schema)
+        Blocks(outlines)
+        .meet(routed, _against_outlines, ["id", "label"], "inside double, outside double, gap double, nearest long")
         .groupBy("id", "label")
         .agg(F.min("inside").alias("a"), F.min("outside").alias("b"), F.expr("min((gap, nearest)).nearest AS nearest"))
         .select(
@@ -86,35 +116,15 @@ def _measure_rows(located: DataFrame, outlines: DataFrame) -> DataFrame:
     )
 
 
-def _davies_bouldin(clusters: DataFrame) -> DataFrame:
-    summaries = clusters.select("label", "scatter", "centroid")
-    likeness = _block_against_block(summaries, "label", summaries, _against_centroids, "label long, ratio double")
-    mean = likeness.groupBy("label").agg(F.max("ratio").alias("worst")).agg(F.avg("worst").alias("mean"))
+def _davies_bouldin(nearby: DataFrame) -> DataFrame:
+    mean = nearby.groupBy("label").agg(F.max("ratio").alias("worst")).agg(F.avg("worst").alias("mean"))
     return mean.select(F.when(_is_finite("mean"), F.col("mean")).alias("davies_bouldin"))
 
 
-def _block_against_block(
-    rows: DataFrame, key: str, clusters: DataFrame, compare: Callable[[Batch, Batch], dict], schema: str
-) -> DataFrame:
-    """Compare every block of ``rows`` with every block of ``clusters``, whose rows stay together by ``label``."""
-
-    def blocks(df: DataFrame, by: str, name: str) -> tuple[DataFrame, int]:
-        count = max(math.ceil(df.count() / BLOCK_VECTORS), 1)
-        grouped = df.groupBy(F.pmod(F.xxhash64(by), F.lit(count)).alias(f"{name}_no"))
-        return grouped.agg(F.sort_array(F.collect_list(F.struct(*df.columns))).alias(name)), count
-
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pair in (pair for batch in batches for pair in zip(*batch.columns)):
-            yield pa.record_batch(compare(*(to_batch(pa.RecordBatch.from_struct_array(side.values)) for side in pair)))
-
-    (left, left_count), (right, right_count) = blocks(rows, key, "left"), blocks(clusters, "label", "right")
-    left = left.withColumn("right_no", F.explode(F.sequence(F.lit(0), F.lit(right_count - 1))))
-    right = right.withColumn("left_no", F.explode(F.sequence(F.lit(0), F.lit(left_count - 1))))
-    return left.join(right.hint("merge"), ["left_no", "right_no"]).select("left", "right").mapInArrow(compared, schema)
-
-
-def _against_outlines(rows: Batch, marks: Batch) -> dict:
+def _against_outlines(rows: Batch, marks: Batch) -> tuple[np.ndarray, dict]:
     """Per row: its mean distance to its own cluster and to the nearest other, and its nearest centroid, in a block."""
+    order = np.argsort(marks["label"])
+    marks = {name: column[order] for name, column in marks.items()}
     labels, firsts, counts = np.unique(marks["label"], return_index=True, return_counts=True)
     sizes, centroids = marks["size"][firsts], marks["centroid"][firsts]
     weights = marks["weight"] / np.add.reduceat(marks["weight"], firsts).repeat(counts)
@@ -128,17 +138,19 @@ def _against_outlines(rows: Batch, marks: Batch) -> dict:
         outside[part] = np.where(is_own, np.inf, means).min(axis=1)
     best = nearest(vectors, centroids)
     found = {"inside": inside, "outside": outside, "gap": ((vectors - centroids[best]) ** 2).sum(axis=1)}
-    return {"id": rows["id"], "label": rows["label"], **found, "nearest": labels[best]}
-
-
-def _against_centroids(own: Batch, other: Batch) -> dict:
-    """Per cluster, its largest ratio of summed scatter to distance in a block: infinite if two centroids coincide."""
-    ratios = []
-    for label, scatter, centroid in zip(own["label"], own["scatter"], own["centroid"]):
-        apart = np.linalg.norm(other["centroid"] - centroid, axis=1)
-        ratio = np.divide(scatter + other["scatter"], apart, out=np.full(len(apart), np.inf), where=apart > 0)
-        ratios.append(ratio.max(where=other["label"] != label, initial=-np.inf))
-    return {"label": own["label"], "ratio": ratios}
+    return np.arange(len(vectors)), found | {"nearest": labels[best]}
+
+
+def _against_centroids(own: Batch, other: Batch) -> tuple[np.ndarray, dict]:
+    """The columns of ``index_centroids`` within one cell. The ratio is infinite if two centroids coincide."""
+    ratio, closest, bound = np.empty((3, len(own["id"])))
+    for part in in_steps(len(ratio), other["vector"].size):
+        apart = np.linalg.norm(own["vector"][part, None] - other["vector"], axis=2)
+        is_other, scatter = own["id"][part, None] != other["id"], own["extent"][part, None] + other["extent"]
+        ratios = np.divide(scatter, apart, out=np.full(apart.shape, np.inf), where=apart > 0)
+        ratio[part], closest[part] = ratios.max(axis=1, where=is_other, initial=-np.inf), apart.min(axis=1)
+        bound[part] = (apart + other["extent"]).min(axis=1, where=is_other, initial=np.inf)
+    return np.arange(len(ratio)), {"ratio": ratio, "closest": closest, "bound": bound}
 
 
 def _is_finite(column: str) -> Column:

@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import comparable, finite
+from martwright.operators.checks import require_columns
 from martwright.operators.joins import lookup
 from martwright.operators.ordered import number_rows
 from martwright.operators.reshape import melt, small_table
 from martwright.runtime import checkpoint, in_parallel, shuffle_partitions, store
+from martwright.sources.files import read_document, write_document
 
 _ROWS_PER_TASK = 5000
 
@@ -27,6 +29,7 @@ class TabularEncoder:
     """
 
     means: dict[str, float]
+    categorical: list[str]
     levels: DataFrame
     level_counts: dict[str, int]
     indicators: OneHotEncoderModel | None
@@ -46,10 +49,26 @@ class TabularEncoder:
             indices, vectors = ([f"_{name}_{part}" for name in counts] for part in ("index", "vector"))
             last = small_table(spark, [[n - 1 for n in counts.values()]], ", ".join(f"{name} int" for name in indices))
             indicators = OneHotEncoder(inputCols=indices, outputCols=vectors, handleInvalid="keep").fit(last)
-        return cls(means.asDict(), levels, counts, indicators)
+        return cls(means.asDict(), list(categorical), levels, counts, indicators)
+
+    def save(self, folder: str) -> None:
+        """Write the feature list with its fill values, the table of levels and the indicators into a new folder."""
+        settings = {"means": self.means, "categorical": self.categorical, "level_counts": self.level_counts}
+        write_document(self.levels.sparkSession, f"{folder}/features.json", settings)
+        self.levels.write.parquet(f"{folder}/levels")
+        if self.indicators:
+            self.indicators.save(f"{folder}/indicators")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "TabularEncoder":
+        """Read what ``save`` wrote. The levels stay a table."""
+        settings = read_document(spark, f"{folder}/features.json")
+        indicators = OneHotEncoderModel.load(f"{folder}/indicators") if settings["level_counts"] else None
+        return cls(**settings, levels=spark.read.parquet(f"{folder}/levels"), indicators=indicators)
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add the vector column ``features``."""
+        """Add the vector column ``features``. Input that lacks one of the encoder's columns stops the job."""
+        require_columns(df.columns, [*self.means, *self.categorical], "the input of the model")
         filled = {f"_{name}_filled": F.coalesce(finite(name), F.lit(mean)) for name, mean in self.means.items()}
         encoded = df.withColumns(filled)
         for name, count in self.level_counts.items():

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.runtime import estimated_bytes, store
@@ -43,5 +43,9 @@ def join_side(table: DataFrame) -> DataFrame:
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the frame's estimated size is within the session's limit for broadcasts."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(df) <= threshold
+    return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session allows a broadcast; negative if it allows none."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

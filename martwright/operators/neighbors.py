@@ -1,29 +1,49 @@
-"""Exact nearest neighbours in a few dimensions, and oversampling between them."""
+"""Nearest neighbours, on a grid in a few dimensions and by a pivot tree in many, and oversampling between them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.arrays import squared_distance
 from martwright.operators.joins import lookup, with_scalars
 from martwright.operators.ordered import number_rows, top_k
+from martwright.operators.pivots import CELL_SIZE, PivotTree
 from martwright.operators.sampling import SEED, uniform
-from martwright.runtime import checkpoint, spread, store
+from martwright.runtime import checkpoint, spread, spread_if_small, store
 
 # A grid cell with more sites than this is dealt out over several tasks.
 SITES_PER_SHARE = 256
 
+# A radius touches up to three grid cells along each axis, which is too many with more axes than this.
+GRID_DIMENSIONS = 4
 
-def nearest_neighbors(df: DataFrame, key: str, point: str, dimensions: int, k: int) -> DataFrame:
+
+def nearest_neighbors(
+    df: DataFrame, key: str, point: str, dimensions: int, k: int, recall: float = 1.0, cell_size: int = CELL_SIZE
+) -> DataFrame:
     """Add ``neighbors``: the keys of the ``k`` other rows nearest to each row's ``point``, nearest first.
 
     Rows at the same point form one site with at most ``k + 1`` representatives, so repeated points cost nothing.
+    The result is exact, unless wide points are searched with a ``recall`` under 1; see ``PivotTree.nearest``.
+    """
+    kept = top_k(df.select(F.col(point).alias("at"), F.col(key).alias("id")), ["at"], ["id"], k + 1, "turn")
+    if dimensions <= GRID_DIMENSIONS:
+        closest = _on_a_grid(kept.groupBy("at").agg(F.collect_list("id").alias("ids")), dimensions, k)
+    else:
+        kept = store(kept.withColumnRenamed("at", "vector"))
+        sites = kept.where("turn = 1")
+        closest = PivotTree.of(kept.drop("turn"), cell_size).nearest(spread_if_small(sites), k + 1, recall)
+        closest = closest.join(sites, "id").selectExpr("id AS site", "vector AS at", "place", "neighbor AS id")
+    listed = F.expr("sort_array(collect_list(struct(place, id))).id AS neighbors")
+    found = closest.groupBy("site", F.col("at").alias(point)).agg(listed).drop("site")
+    return lookup(df, found, [point]).withColumn("neighbors", F.slice(F.array_remove("neighbors", F.col(key)), 1, k))
+
+
+def _on_a_grid(sites: DataFrame, dimensions: int, k: int) -> DataFrame:
+    """The ``k + 1`` rows nearest to each site.
+
     Sites that are close along a Z-order curve give each site a radius that surely holds enough rows, and a grid
     join at the scale of that radius then finds everything inside it (Zhang, Li and Jestes, 2012).
     """
-    sites = (
-        top_k(df.select(F.col(point).alias("at"), F.col(key).alias("id")), ["at"], ["id"], k + 1, "place")
-        .groupBy("at")
-        .agg(F.collect_list("id").alias("ids"))
-    )
     curve = number_rows(_with_curve_position(checkpoint(sites), dimensions), [], ["curve", "at"], "site")
     sites = checkpoint(spread(curve.select("site", "at", "ids"), "site"))
     others = sites.toDF("other", "other_at", "other_ids")
@@ -44,13 +64,7 @@ def nearest_neighbors(df: DataFrame, key: str, point: str, dimensions: int, k: i
     within_reach = share_a_cell(reaches, others, dimensions).withColumn("distance", distance)
     at_home = sites.selectExpr("site", "at", "0D AS distance", "ids AS other_ids")
     candidates = within_reach.where("distance <= radius AND site != other").select(*at_home.columns).union(at_home)
-    found = (
-        closest(candidates)
-        .groupBy("site", F.col("at").alias(point))
-        .agg(F.expr("sort_array(collect_list(struct(place, id))).id AS neighbors"))
-        .drop("site")
-    )
-    return lookup(df, found, [point]).withColumn("neighbors", F.slice(F.array_remove("neighbors", F.col(key)), 1, k))
+    return closest(candidates)
 
 
 def _with_curve_position(sites: DataFrame, dimensions: int) -> DataFrame:
@@ -91,14 +105,22 @@ def share_a_cell(reaches: DataFrame, others: DataFrame, dimensions: int) -> Data
 
 
 def synthesize(
-    minority: DataFrame, key: str, point: str, features: str, dimensions: int, count: int, k: int = 5, seed: int = SEED
+    minority: DataFrame,
+    key: str,
+    point: str,
+    features: str,
+    dimensions: int,
+    count: int,
+    k: int = 5,
+    seed: int = SEED,
+    recall: float = 1.0,
 ) -> DataFrame:
     """Make ``count`` synthetic rows, each on the line from a minority row to one of its ``k`` nearest (SMOTE).
 
-    Distances are measured on ``point`` and ``features`` are interpolated. Rows take turns as the base, so all are
-    used equally often, give or take one. There must be at least two rows.
+    Neighbours are found by ``point``, and ``features`` are interpolated; ``distance`` is the length of that line. Rows
+    take turns as the base, so all are used equally often, give or take one. There must be at least two rows.
     """
-    located = nearest_neighbors(minority.select(key, point, features), key, point, dimensions, k)
+    located = nearest_neighbors(minority, key, point, dimensions, k, recall)
     bases = number_rows(located, [], [uniform(key, seed), key], "turn").selectExpr(
         "turn", f"{key} AS base", "neighbors", f"{features} AS start"
     )
@@ -108,6 +130,11 @@ def synthesize(
     paired = lookup(samples, bases, ["turn"]).withColumns(
         {"neighbor": F.get("neighbors", pick), "gap": uniform("sample_no", seed + 2)}
     )
-    return lookup(paired, minority.selectExpr(f"{key} AS neighbor", f"{features} AS finish"), ["neighbor"]).selectExpr(
-        "sample_no", "base", "neighbor", "gap", f"zip_with(start, finish, (a, b) -> a + gap * (b - a)) AS {features}"
+    return lookup(paired, minority.selectExpr(f"{key} AS neighbor", f"{features} AS finish"), ["neighbor"]).select(
+        "sample_no",
+        "base",
+        "neighbor",
+        F.sqrt(squared_distance("start", "finish")).alias("distance"),
+        "gap",
+        F.expr(f"zip_with(start, finish, (a, b) -> a + gap * (b - a)) AS {features}"),
     )

@@ -1,11 +1,14 @@
-"""Validating, measuring and reprojecting WKT polygons with column arithmetic."""
+"""Validating, measuring and reprojecting WKT polygons with column arithmetic, and writing them as text or binary."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions import wkb
 from martwright.functions.numbers import PLAIN_DECIMAL
 from martwright.functions.rules import holds
 from martwright.functions.text import matches_of
@@ -80,6 +83,15 @@ class TransverseMercator:
         )
 
 
+class _Notation(NamedTuple):
+    """How vertices get their ``text``, and how an array of parts is put together at each level above them."""
+
+    vertices: Callable[[DataFrame], DataFrame]
+    ring: Callable[[Column], Column]
+    polygon: Callable[[Column], Column]
+    shape: Callable[[Column], Column]
+
+
 def measure_polygons(shapes: DataFrame, key: str, wkt: str, grid: TransverseMercator) -> DataFrame:
     """Replace the projected ``wkt`` of each row by its validity, planar area, centroid, bounds and WKT in degrees.
 
@@ -88,19 +100,50 @@ def measure_polygons(shapes: DataFrame, key: str, wkt: str, grid: TransverseMerc
     exploded to vertices and folded back, so no group is larger than the one text it came from.
     """
     kept = [column for column in shapes.columns if column != wkt]
-    shape = [*kept, "geometry_type"]
-    vertices = grid.to_degrees(_vertices(spread(shapes, key), wkt, kept), "point[0]", "point[1]")
-    polygons = _fold(_rings(vertices, shape), [*shape, "polygon_no"], "ring_no")
-    whole = _fold(polygons, shape, "polygon_no")
-    centred = grid.to_degrees(whole, "try_divide(moment_x, area_m2)", "try_divide(moment_y, area_m2)", "centroid_")
-    text = F.expr("concat(geometry_type, ' ', if(geometry_type = 'POLYGON', substr(text, 2, length(text) - 2), text))")
     results = [
         "geometry_type", "point_count", "area_m2", "centroid_latitude", "centroid_longitude",
         "min_latitude", "max_latitude", "min_longitude", "max_longitude", "wkt_degrees",
     ]
-    return centred.withColumn("wkt_degrees", text).selectExpr(
-        *kept, "is_valid", *(f"if(is_valid, {column}, NULL) AS {column}" for column in results)
+    point = F.expr("concat_ws(' ', try_cast(longitude AS DECIMAL(12, 9)), try_cast(latitude AS DECIMAL(12, 9)))")
+    notation = _Notation(lambda vertices: vertices.withColumn("text", point), _bracketed, _bracketed, _bracketed)
+    shaped = _reshape(shapes, key, wkt, grid, notation)
+    return _if_valid(shaped.withColumn("wkt_degrees", F.concat_ws(" ", "geometry_type", "text")), kept, results)
+
+
+def encode_polygons(shapes: DataFrame, key: str, wkt: str, grid: TransverseMercator) -> DataFrame:
+    """Replace the projected ``wkt`` of each row by its ``outline`` and ``centroid`` as Well-Known Binary in degrees.
+
+    The outline keeps the shape's type and all its parts and points in order, which are also counted. An invalid shape
+    is not repaired and has nulls; see ``measure_polygons``.
+    """
+    kept = [column for column in shapes.columns if column != wkt]
+    notation = _Notation(
+        lambda vertices: wkb.with_coordinates(vertices, "text", "longitude", "latitude"),
+        wkb.ring,
+        wkb.polygon,
+        wkb.multipolygon,
     )
+    shaped = _reshape(shapes, key, wkt, grid, notation)
+    encoded = wkb.with_coordinates(shaped, "centroid", "centroid_longitude", "centroid_latitude").withColumns(
+        {"outline": F.unhex("text"), "centroid": F.unhex(wkb.point(F.col("centroid")))}
+    )
+    results = ["outline", "centroid", "geometry_type", "polygon_count", "ring_count", "point_count", "byte_count"]
+    return _if_valid(encoded.withColumn("byte_count", F.length("outline")), kept, results)
+
+
+def _reshape(shapes: DataFrame, key: str, wkt: str, grid: TransverseMercator, notation: _Notation) -> DataFrame:
+    """Each shape's measures, and its ``text`` in degrees."""
+    shape = [*(column for column in shapes.columns if column != wkt), "geometry_type"]
+    vertices = grid.to_degrees(_vertices(spread(shapes, key), wkt, shape[:-1]), "point[0]", "point[1]")
+    rings = _rings(notation.vertices(vertices), shape).withColumn("text", notation.ring(F.col("parts")))
+    polygons = _fold(rings, [*shape, "polygon_no"], "ring_no").withColumn("text", notation.polygon(F.col("parts")))
+    text = F.when(F.col("geometry_type") == "POLYGON", F.col("parts")[0]).otherwise(notation.shape(F.col("parts")))
+    whole = _fold(polygons, shape, "polygon_no").withColumns({"text": text, "polygon_count": F.size("parts")})
+    return grid.to_degrees(whole, "try_divide(moment_x, area_m2)", "try_divide(moment_y, area_m2)", "centroid_")
+
+
+def _if_valid(shaped: DataFrame, kept: list[str], results: list[str]) -> DataFrame:
+    return shaped.selectExpr(*kept, "is_valid", *(f"if(is_valid, {column}, NULL) AS {column}" for column in results))
 
 
 def _vertices(shapes: DataFrame, wkt: str, kept: list[str]) -> DataFrame:
@@ -133,8 +176,7 @@ def _vertices(shapes: DataFrame, wkt: str, kept: list[str]) -> DataFrame:
 def _rings(vertices: DataFrame, shape: list[str]) -> DataFrame:
     """Shoelace sums per ring, signed so that outer rings add and holes subtract whichever way they run."""
     cross = "(x * next_y - next_x * y)"
-    text = F.expr("concat_ws(' ', try_cast(longitude AS DECIMAL(12, 9)), try_cast(latitude AS DECIMAL(12, 9)))")
-    sums = vertices.withColumn("text", text).groupBy(*shape, "polygon_no", "ring_no").agg(
+    sums = vertices.groupBy(*shape, "polygon_no", "ring_no").agg(
         F.expr("cast(count(*) AS INT) AS point_count"),
         F.expr(f"sum({cross}) / 2 AS area_m2"),
         F.expr(f"sum(((x + next_x) / 3 + origin[0]) * {cross}) / 2 AS moment_x"),
@@ -146,13 +188,13 @@ def _rings(vertices: DataFrame, shape: list[str]) -> DataFrame:
     sign = "sign(area_m2) * if(ring_no = 0, 1, -1)"
     signed = {column: F.expr(f"{sign} * {column}") for column in ("area_m2", "moment_x", "moment_y")}
     is_valid = holds("is_valid AND point_count >= 4 AND geometry_type IS NOT NULL")
-    return sums.withColumns({"is_valid": is_valid, **signed})
+    return sums.withColumns({"is_valid": is_valid, "ring_count": F.lit(1), **signed})
 
 
 def _fold(parts: DataFrame, whole: list[str], position: str) -> DataFrame:
     """Combine rings into polygons, or polygons into shapes."""
     return parts.groupBy(*whole).agg(
-        F.expr("cast(sum(point_count) AS INT) AS point_count"),
+        *(F.sum(column).cast("int").alias(column) for column in ("point_count", "ring_count")),
         *(F.sum(column).alias(column) for column in ("area_m2", "moment_x", "moment_y")),
         F.every("is_valid").alias("is_valid"),
         *(F.min(column).alias(column) for column in ("min_latitude", "min_longitude")),
@@ -162,5 +204,8 @@ def _fold(parts: DataFrame, whole: list[str], position: str) -> DataFrame:
 
 
 def _listed_by(position: str) -> Column:
-    parts = f"sort_array(collect_list(struct({position}, text))).text"
-    return F.expr(f"concat('(', array_join({parts}, ', '), ')') AS text")
+    return F.expr(f"sort_array(collect_list(struct({position}, text))).text AS parts")
+
+
+def _bracketed(parts: Column) -> Column:
+    return F.concat(F.lit("("), F.array_join(parts, ", "), F.lit(")"))

@@ -1,12 +1,14 @@
 """Repeatable randomness. Draws are hashes of a row's key, so they survive retries and ignore partitioning."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions import ColumnOrName
-from martwright.operators.ordered import number_rows, top_k
+from martwright.operators.joins import lookup
+from martwright.operators.ordered import number_rows
 
 SEED = 42
 
@@ -16,9 +18,30 @@ def uniform(key: ColumnOrName, seed: int = SEED) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / float(2**53)
 
 
-def sample_per_group(df: DataFrame, by: Sequence[str], key: str, n: int, seed: int = SEED) -> DataFrame:
-    """Up to ``n`` rows of each group, drawn without replacement and numbered from 1 in ``draw_no``."""
-    return top_k(df.withColumn("_draw", uniform(key, seed)), by, ["_draw", key], n, "draw_no").drop("_draw")
+def sample_per_group(
+    df: DataFrame, by: Sequence[str], key: str, n: int, seed: int = SEED, group_size: str | None = None
+) -> DataFrame:
+    """Exactly ``n`` rows of each group, or all, numbered from 1 in ``draw_no`` and optionally with the group's size.
+
+    Rows with the same ``key`` must be copies, and count once. The sample is the rows with the smallest draws, so it
+    depends on no other group, and a larger one extends a smaller.
+
+    No group is sorted. Its draws are counted in narrow bands, which tells the band in which the sample ends and how
+    many rows lie below each one. Rows beyond that band are dropped where they are read, and each band up to it, of
+    about the square root of ``n`` rows at most, is numbered on its own.
+    """
+    draw = uniform(key, seed)
+    # Bands are of equal width on a log scale, so they suit a group of any size.
+    band = F.floor(F.log2(draw + 2.0**-53) * max(math.isqrt(n), 1)).alias("_band")
+    in_order = Window.partitionBy(*by or [F.lit(0)]).orderBy("_band")
+    total = F.sum("count").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    below = (F.sum("count").over(in_order) - F.col("count")).alias("_below")
+    counts = df.select(*by, key).distinct().groupBy(*by, band).count()
+    bands = counts.select(*by, "_band", below, total.alias(group_size or "_size")).where(F.col("_below") < n)
+    drawn = lookup(df.select("*", band), bands, [*by, "_band"], "inner").distinct()
+    place = F.col("_below") + F.row_number().over(Window.partitionBy(*by, "_band").orderBy(draw, key))
+    numbered = drawn.withColumn("draw_no", place).where(F.col("draw_no") <= n).drop("_band", "_below", "_size")
+    return numbered.withColumn("draw_no", F.col("draw_no").cast("int" if n < 2**31 else "long"))
 
 
 def stratified_folds(df: DataFrame, label: str, key: str, folds: int, seed: int = SEED) -> DataFrame:

@@ -5,12 +5,12 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.clustering.given_labels import score_labelling
 from martwright.operators.correlation import rank_correlations
+from martwright.operators.drift import stability_index
 from martwright.operators.profiling import describe_numbers, histogram
 from martwright.operators.reshape import melt, melt_numbers
 from martwright.operators.scaling import scaled_vector
-from martwright.plans.cards import features, segments, studies
+from martwright.plans.cards import features, monitoring, segments, studies
 from martwright.plans.cards.features import FEATURES, KEY
 from martwright.sources.tables import read_table
 from martwright.sources.warehouse import Warehouse
@@ -72,7 +72,7 @@ def card_segment_scoring(
     customers alone; those whose id ends in 0 or 5 are treated as new.
     """
     warehouse = Warehouse(spark, output_dir)
-    customers = _customers(spark, source_dir).withColumn("is_new", F.right(KEY, F.lit(1)).isin("0", "5"))
+    customers = _with_arrival(_customers(spark, source_dir))
     established = customers.where("NOT is_new")
     if model_path is None and not established.isEmpty():
         model_path = warehouse.path("segment_model")
@@ -84,6 +84,32 @@ def card_segment_scoring(
     return assignments
 
 
+def card_segment_drift(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    model_path: str | None = None,
+    batch_dir: str | None = None,
+) -> DataFrame:
+    """Check whether new customers have drifted from those that the segments were fitted to, feature by feature.
+
+    The source's customers are the baseline and those of ``batch_dir`` the new batch; without one, the source is split
+    as in ``card_segment_scoring``. Without a ``model_path``, a model is first fitted to the baseline. Beside the bins,
+    the job publishes each segment's share in both groups, and a verdict on retraining with both mean silhouettes.
+    """
+    warehouse, baseline = Warehouse(spark, output_dir), _customers(spark, source_dir)
+    if batch_dir:
+        batch = _customers(spark, batch_dir)
+    else:
+        baseline, batch = (_with_arrival(baseline).where(group) for group in ("NOT is_new", "is_new"))
+    if model_path is None:
+        if baseline.isEmpty():
+            return warehouse.write("feature_drift", stability_index(baseline, batch, FEATURES))
+        model_path = warehouse.path("segment_model")
+        segments.train_segment_model(baseline, model_path)
+    return warehouse.write_all(**monitoring.monitor_segments(model_path, baseline, batch)._asdict())[0]
+
+
 def card_mixture_segments(spark: SparkSession, source_dir: str, form: str = "diag") -> DataFrame:
     """Give each customer soft memberships in five Gaussian components, with the fit's likelihood and BIC."""
     return segments.soft_segments(_customers(spark, source_dir), form)
@@ -105,13 +131,9 @@ def card_cluster_stability(spark: SparkSession, source_dir: str, runs: int = 20,
     return studies.stability(_customers(spark, source_dir), runs, share)
 
 
-def cluster_quality(spark: SparkSession, source_dir: str, dimensions: int = 64) -> DataFrame:
-    """Score the given labelling of the embeddings for separation, balance and agreement with its own centroids."""
-    usable = f"label IS NOT NULL AND size(embedding) = {dimensions} AND forall(embedding, x -> abs(x) < float('inf'))"
-    embeddings = read_table(spark, source_dir, "embeddings").where(usable)
-    vectors = embeddings.withColumn("vector", F.col("embedding").cast("array<double>"))
-    return score_labelling(vectors, "vec_id", dimensions)
-
-
 def _customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "card_holders")
+
+
+def _with_arrival(customers: DataFrame) -> DataFrame:
+    return customers.withColumn("is_new", F.right(KEY, F.lit(1)).isin("0", "5"))

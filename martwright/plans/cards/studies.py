@@ -6,9 +6,10 @@ from statistics import fmean
 import numpy as np
 from pyspark.sql import DataFrame
 
-from martwright.operators.clustering.hierarchy import SUMMARY_RADIUS, summarise, ward_cuts
+from martwright.operators.clustering.hierarchy import SUMMARY_RADIUS, Cut, with_groups
 from martwright.operators.clustering.kmeans import Problem, fit_kmeans
 from martwright.operators.clustering.mixture import MixtureProblem, fit_mixtures
+from martwright.operators.clustering.points import cached_points
 from martwright.operators.clustering.quality import QUALITY_SCHEMA, assess, outline_clusters
 from martwright.operators.evaluation import adjusted_rand
 from martwright.operators.passes import Batch, map_vectors
@@ -46,20 +47,21 @@ def compare_algorithms(
     splits = [Problem(SEGMENT_RECIPE, k) for k in cluster_counts]
     blends = [MixtureProblem(SEGMENT_RECIPE, k, form) for form in ("diag", "tied") for k in cluster_counts]
     with point_table(customers, fit_recipes(customers, [SEGMENT_RECIPE])) as points:
-        flat, mixtures, levels = in_parallel(
+        flat, mixtures, grouped = in_parallel(
             spark,
             [
                 lambda: fit_kmeans(points, splits, COMPARISON_STARTS),
                 lambda: fit_mixtures(points, blends),
-                lambda: ward_cuts(summarise(points, SEGMENT_RECIPE, radius), max(cluster_counts)),
+                lambda: with_groups(points.keyed, KEY, SEGMENT_RECIPE, max(cluster_counts), radius),
             ],
         )
         entrants = [
             *(("kmeans", model, None) for model in flat),
             *((f"gmm_{model.form}", model, model.bic) for model in mixtures),
-            *(("ward", levels[k], None) for k in cluster_counts),
+            *(("ward", Cut(SEGMENT_RECIPE, k), None) for k in cluster_counts),
         ]
-        scores = assess(points, outline_clusters(points, [model for _, model, _ in entrants]))
+        with cached_points(grouped, KEY) as labelled:
+            scores = assess(labelled, outline_clusters(labelled, [model for _, model, _ in entrants]))
     rows = ((name, model.k, bic, *score) for (name, model, bic), score in zip(entrants, scores, strict=True))
     return small_table(spark, rows, schema)
 

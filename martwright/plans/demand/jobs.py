@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.bundles import ModelBundle
 from martwright.operators.evaluation import rmsle
 from martwright.operators.reshape import small_table, union_tagged
 from martwright.plans.demand.features import hourly_demand, with_features
-from martwright.plans.demand.models import DemandStudy, predict
-from martwright.runtime import checkpoint
+from martwright.plans.demand.models import FIRST_HELD_OUT_DAY, DemandStudy, predict
+from martwright.runtime import checkpoint, store
 from martwright.sources.tables import read_table
 from martwright.sources.warehouse import Warehouse
 
@@ -44,3 +45,27 @@ def hourly_demand_models(spark: SparkSession, source_dir: str, output_dir: str |
     errors = predictions.groupBy("model_name").agg(rmsle("demand", "predicted")).collect()
     ranked = ((*row, place) for place, row in enumerate(sorted(errors, key=lambda row: row[::-1]), 1))
     return predictions.join(small_table(spark, ranked, "model_name string, rmsle double, model_rank int"), "model_name")
+
+
+def hourly_demand_scoring(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Set every hour's demand beside what the saved demand model expects, and flag the hours that surprise it.
+
+    With a ``model_dir``, the output folder of an earlier run, nothing is fitted. Without one, the tuned forest is first
+    fitted and saved with its RMSLE on the held-out days. An hour ``is_unusual`` if its log error is over three of those.
+    """
+    warehouse, hours = Warehouse(spark, output_dir), store(hourly_demand_features(spark, source_dir))
+    if model_dir is None:
+        study = DemandStudy(hours)
+        if not study.train_hours:
+            schema = "hour_start timestamp_ntz, demand bigint, predicted double, log_error double, is_unusual boolean"
+            return small_table(spark, [], schema)
+        error = predict(study.tuned_forest, study.held_out).select(rmsle("demand", "predicted")).first()[0]
+        bundle = ModelBundle(study.encoder, study.tuned_forest, {"held_out_rmsle": error})
+        bundle.save(warehouse, "demand_model", hours.where(F.day("hour_start") < FIRST_HELD_OUT_DAY), "hour_start")
+    saved = ModelBundle.load(Warehouse(spark, model_dir or warehouse.root), "demand_model")
+    predicted = predict(saved.model, saved.encoder.transform(hours))
+    scored = predicted.withColumn("log_error", F.log1p("demand") - F.log1p("predicted"))
+    is_unusual = F.abs("log_error") > 3 * F.lit(saved.settings["held_out_rmsle"])
+    return warehouse.write("demand_scores", scored.withColumn("is_unusual", is_unusual))

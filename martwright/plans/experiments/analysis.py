@@ -34,10 +34,13 @@ _AGE_EDGES = (1, 20, 30, 40, 50, 60, 101)
 _AGE_LABELS = ("10s", "20s", "30s", "40s", "50s", "60s+")
 
 
-def unit_table(exports: Exports, first_day: date = FIRST_DAY, last_day: date = LAST_DAY) -> DataFrame:
+def unit_table(
+    exports: Exports, first_day: date = FIRST_DAY, last_day: date = LAST_DAY, everyone: bool = False
+) -> DataFrame:
     """One row per enrolled user. Each export is reduced to one row per user before any join, so nothing fans out.
 
-    Only successful payments are revenue, and only inquiries made during the experiment count.
+    Only successful payments are revenue, and only inquiries made during the experiment count. With ``everyone``, the
+    members outside the experiment get a row too.
     """
     inquired = f"feed = 'inquiry' AND record_date BETWEEN DATE '{first_day}' AND DATE '{last_day}'"
     inquiries = {f"{kind}_inquiries": f"count_if({inquired} AND inquiry_type = '{kind}')" for kind in INQUIRY_TYPES}
@@ -55,7 +58,8 @@ def unit_table(exports: Exports, first_day: date = FIRST_DAY, last_day: date = L
         "user_id", "subscription_type", "record_date AS subscribed_date", "unsubscribed_date"
     )
     return (
-        exports.enrolled.join(totals, "user_id", "left")
+        (exports.members if everyone else exports.enrolled)
+        .join(totals, "user_id", "left")
         .join(held, "user_id", "left")
         .fillna(0, [*usage, *inquiries])
         .selectExpr("user_id", "arm", "user_type", "gender", "age", *usage, *held.columns[1:], *inquiries)

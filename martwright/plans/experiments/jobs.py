@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.operators.bootstrap import bootstrap_difference
 from martwright.operators.checks import require_unique
 from martwright.operators.reshape import melt, small_table
-from martwright.operators.significance import levene_test, scorecard
+from martwright.operators.sampling import SEED
+from martwright.operators.significance import levene_test, mann_whitney_test, scorecard
 from martwright.plans.experiments import analysis
 from martwright.plans.experiments.exports import export_issues, read_exports
-from martwright.runtime import checkpoint, in_parallel
+from martwright.runtime import checkpoint, in_parallel, store
 from martwright.sources.warehouse import Warehouse
 
 
@@ -49,6 +51,26 @@ def ab_variance_test(spark: SparkSession, source_dir: str) -> DataFrame:
     return small_table(spark, zip(revenue), "metric string").join(tests, "metric", "left").fillna(0, ["n_a", "n_b"])
 
 
+def ab_revenue_bootstrap(spark: SparkSession, source_dir: str, resamples: int = 2000, seed: int = SEED) -> DataFrame:
+    """Check the revenue difference without assuming normal revenue, by a rank test and a bootstrap interval.
+
+    Most users pay nothing and the others one of a few prices, which is far from what the scorecard's t-test expects.
+    """
+    revenue = {name: F.expr(metric.value) for name, metric in analysis.REVENUE_METRICS.items()}
+    values = store(melt(ab_unit_table(spark, source_dir), ["arm"], revenue, "metric", "value"))
+    ranked = values.selectExpr("metric", "round(value, 6) AS value", "arm = 'B' AS is_treated")
+    return (
+        small_table(spark, zip(revenue), "metric string")
+        .join(bootstrap_difference(values, "value", "arm", ["metric"], resamples, seed), "metric", "left")
+        .join(mann_whitney_test(ranked, "value", "is_treated", ["metric"]), "metric", "left")
+        .fillna(0, ["n_a", "n_b"])
+        .select(
+            "metric", "n_a", "n_b", "difference", "u_statistic", "rank_biserial", "p_value",
+            "standard_error", "lower_95", "upper_95",
+        )
+    )
+
+
 def ab_daily_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Follow the click and conversion rates of both arms day by day."""
     return analysis.daily_rates(read_exports(spark, source_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from martwright.operators.ordered import first_per_key
-from martwright.operators.polygons import TransverseMercator, measure_polygons
+from martwright.operators.polygons import TransverseMercator, encode_polygons, measure_polygons
 
 # EPSG:5186, the grid in which the boundaries are delivered.
 BOUNDARY_GRID = TransverseMercator(
@@ -22,6 +22,12 @@ def boundaries(shapes: DataFrame) -> DataFrame:
     return measure_polygons(shapes, "district_code", "geometry_wkt", BOUNDARY_GRID)
 
 
+def map_geometry(shapes: DataFrame) -> DataFrame:
+    """Every district's outline and centroid as geometry values in degrees."""
+    encoded = encode_polygons(shapes, "district_code", "geometry_wkt", BOUNDARY_GRID)
+    return encoded.withColumnsRenamed({"outline": "district_geom", "centroid": "district_centroid"})
+
+
 def dashboard(decisions: DataFrame, measured: DataFrame) -> DataFrame:
     """Each district's decision with its outline and centroid, taken from its first valid shape if it has one."""
     outlines = first_per_key(measured.where("is_valid AND district IS NOT NULL"), ["district"], ["district_code"])

@@ -11,7 +11,6 @@ from martwright.operators.datatests import TableTests, accepted_values, all_viol
 from martwright.plans.lockers import decisions, districts, facilities, registry, sheets, trends
 from martwright.plans.lockers.models import LockerModels
 from martwright.plans.lockers.periods import PERIODS
-from martwright.sources.files import exists, touch
 from martwright.sources.tables import read_tables
 from martwright.sources.warehouse import Warehouse, publish_view, row_and_key_counts
 
@@ -47,7 +46,7 @@ TABLES = {
 class PublishedModels(LockerModels):
     """The locker models, each written as a warehouse table and read back; staging tables also become views.
 
-    A finished table is stamped with the ``build_id``. A build that is started again under the same id keeps those
+    A finished table is tagged with the ``build_id``. A build that is started again under the same id keeps those
     tables and writes the rest; any other id replaces everything.
     """
 
@@ -61,12 +60,10 @@ class PublishedModels(LockerModels):
     def keep(self, name: str, build: Callable[[], DataFrame], shared: bool = False) -> DataFrame:
         """Publish a model's table, unless this build has already finished it."""
         table = TABLES[name].name
-        stamp = f"{self.warehouse.path(table)}/_BUILD_{self.build_id}"
-        if exists(self.spark, stamp):
+        if self.warehouse.tag(table) == self.build_id:
             published = self.warehouse.read(table)
         else:
-            published = self.warehouse.write(table, build())
-            touch(self.spark, stamp)
+            published = self.warehouse.write(table, build(), self.build_id)
         return publish_view(table, published) if table.startswith("staging_") else published
 
 

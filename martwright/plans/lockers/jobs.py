@@ -6,11 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.operators.checks import require_invariants, require_none, require_unique
+from martwright.operators.checks import repeated_keys, require_invariants, require_none, require_unique
 from martwright.operators.quantiles import approximate_quantiles
 from martwright.operators.reconcile import compare_sides
 from martwright.operators.reshape import melt_numbers
 from martwright.plans.lockers import decisions, districts, facilities, households, registry, revisions, sheets, trends
+from martwright.plans.lockers.boundaries import map_geometry
 from martwright.plans.lockers.build import build_warehouse
 from martwright.plans.lockers.models import LockerModels
 from martwright.plans.lockers.periods import PERIODS
@@ -121,6 +122,21 @@ def district_boundary_load(spark: SparkSession, source_dir: str, output_dir: str
     return boundaries
 
 
+def district_map_geometry(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish each district's outline and centroid as Well-Known Binary, for a map or a spatial database to load.
+
+    A map joins on the district's name, so the job also reports the names that repeat and the districts it cannot draw.
+    """
+    warehouse = Warehouse(spark, output_dir)
+    geometry = warehouse.write("district_geometry", map_geometry(read_table(spark, source_dir, "district_shapes")))
+    missing = geometry.where("district_geom IS NULL OR district_centroid IS NULL")
+    warehouse.write_all(
+        districts_without_geometry=missing.select("district_code", "district"),
+        repeated_district_names=repeated_keys(geometry.where("district IS NOT NULL"), ["district"]),
+    )
+    return geometry
+
+
 def facility_master(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match the registry to the usage history, giving one master record per facility with its lifecycle status."""
     models = LockerModels(spark, source_dir)

@@ -6,14 +6,29 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import in_year
 from martwright.operators.joins import lookup
 from martwright.operators.ordered import top_k
-from martwright.plans.music import listening
+from martwright.plans.music import listening, schema
 from martwright.plans.music.listening import before_end_of, plays
+from martwright.sources.database import Database
 from martwright.sources.events import attributed
 from martwright.sources.tables import read_table, read_tables
+from martwright.sources.warehouse import Warehouse
 
 REVIEW_YEAR = 2024
 
 
+def music_database_publish(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, database: str = "music"
+) -> DataFrame:
+    """Publish users, artists, albums, songs and plays as a database that SQL can use, and describe what it holds.
+
+    Each table is replaced all or nothing. The description has a row per column, with counts that are read back by name.
+    """
+    published = Database(Warehouse(spark, output_dir), database)
+    published.publish_tables(**schema.tables(*read_tables(spark, source_dir, "members", "song_catalog", "app_events")))
+    published.publish("play_details", schema.PLAY_DETAILS, "view")
+    return published.describe()
+
+
 def user_year_review(spark: SparkSession, source_dir: str, year: int = REVIEW_YEAR) -> DataFrame:
     """Produce every listener's year in review: volume, monthly rhythm, favourites and discoveries."""
     events, catalog, members = read_tables(spark, source_dir, "app_events", "song_catalog", "members")

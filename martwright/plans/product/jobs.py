@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators import activity, paths
+from martwright.operators.sampling import SEED, sample_per_group
 from martwright.plans.product import metrics
 from martwright.sources.events import read_attributed_events
 from martwright.sources.tables import read_table
@@ -25,6 +26,16 @@ def active_users_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.trailing_active_users(read_attributed_events(spark, source_dir), {"dau": 1, "wau": 7, "mau": 30})
 
 
+def event_stratified_sample(spark: SparkSession, source_dir: str, size: int = 5000, seed: int = SEED) -> DataFrame:
+    """Draw a repeatable sample of exactly ``size`` events of each type, so that rare types can be studied too.
+
+    Re-sends raise no event's chance. ``type_events`` counts all events of the type, for weighting the sample back.
+    """
+    events = read_table(spark, source_dir, "app_events").select("event_type", "event_id", "user_id", "event_at")
+    drawn = sample_per_group(events, ["event_type"], "event_id", size, seed, "type_events")
+    return drawn.select("event_type", "draw_no", "event_id", "user_id", "event_at", "type_events")
+
+
 def event_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare event types by how many active users adopt them and how often they use them."""
     return activity.engagement(read_attributed_events(spark, source_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import decade
+from martwright.operators.bundles import ModelBundle
 from martwright.operators.encoding import TabularEncoder
 from martwright.operators.evaluation import roc_curve, threshold_sweep
 from martwright.operators.neighbors import synthesize
@@ -11,9 +12,10 @@ from martwright.operators.profiling import rate_by_factor
 from martwright.operators.reshape import small_table
 from martwright.operators.sampling import class_sizes_of
 from martwright.operators.scaling import FeatureScale, fit_scalers, scaled_vector
+from martwright.plans.experiments.exports import read_exports
 from martwright.plans.experiments.jobs import ab_unit_table
-from martwright.plans.subscriptions import models
-from martwright.runtime import checkpoint
+from martwright.plans.subscriptions import models, scoring
+from martwright.runtime import checkpoint, store
 from martwright.sources.warehouse import Warehouse
 
 
@@ -35,6 +37,26 @@ def subscription_classifiers(spark: SparkSession, source_dir: str, output_dir: s
     return predictions
 
 
+def subscription_scoring(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Score every member, enrolled or not, with the saved subscription model, and publish the scores.
+
+    With a ``model_dir``, the output folder of an earlier run, nothing is fitted. Without one, the boosted model is
+    first fitted and saved; if there is no user to train on, there is no model and all scores are null.
+    """
+    warehouse, members = Warehouse(spark, output_dir), store(scoring.all_members(read_exports(spark, source_dir)))
+    if model_dir is None and not members.where("split = 'train'").isEmpty():
+        scoring.train_and_save(members, warehouse)
+        model_dir = warehouse.root
+    if model_dir:
+        scored = scoring.score_members(members, ModelBundle.load(Warehouse(spark, model_dir), scoring.MODEL))
+    else:
+        scored = members.withColumns({name: F.lit(None).cast(kind) for name, kind in scoring.SCORES.items()})
+    scores = scored.selectExpr("user_id", "split AS split_name", "label", *scoring.SCORES)
+    return warehouse.write("subscription_scores", scores)
+
+
 def subscription_rate_by_factor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare the rate of yearly subscriptions across user traits and early behaviour, to see what could predict it."""
     traits = {name: name for name in models.CATEGORICAL} | {"age": decade("age")}
@@ -58,7 +80,8 @@ def subscription_oversample(spark: SparkSession, source_dir: str) -> DataFrame:
     subscribers = train.where("label = 1").select(
         "user_id", scaled_vector(scaler).alias("point"), scaled_vector(unscaled).alias("features")
     )
-    return synthesize(subscribers, "user_id", "point", "features", len(scaler), shortfall).toDF(*nothing.columns)
+    made = synthesize(subscribers, "user_id", "point", "features", len(scaler), shortfall)
+    return made.drop("distance").toDF(*nothing.columns)
 
 
 def subscription_threshold_tuning(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Class-weighted classifiers whose decision threshold is tuned on validation users."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml import Estimator, Model
@@ -17,6 +18,8 @@ from martwright.runtime import checkpoint, in_parallel
 
 NUMERIC = ("age", "visits", "clicks_monthly", "clicks_yearly")
 CATEGORICAL = ("arm", "user_type", "gender")
+KNOWN_AGE = "if(age BETWEEN 1 AND 100, age, NULL)"
+NAMES = ("logistic", "forest", "boosted")
 BOOSTING_WEIGHTS = {0: 1.0, 1: 2.5}
 
 
@@ -25,15 +28,15 @@ def labelled_users(units: DataFrame) -> DataFrame:
     return units.selectExpr(
         "user_id",
         *CATEGORICAL,
-        "if(age BETWEEN 1 AND 100, age, NULL) AS age",
+        f"{KNOWN_AGE} AS age",
         *NUMERIC[1:],
         "int(subscription_type <=> 'yearly') AS label",
         "CASE pmod(user_id, 5) WHEN 0 THEN 'test' WHEN 1 THEN 'validation' ELSE 'train' END AS split",
     )
 
 
-def fit_classifiers(train: DataFrame, class_sizes: dict[int, int]) -> dict[str, Model]:
-    """A logistic model and a forest with balanced classes, and boosted trees with milder weights."""
+def fit_classifiers(train: DataFrame, class_sizes: dict[int, int], names: Sequence[str] = NAMES) -> dict[str, Model]:
+    """The named ones of a logistic model and a forest with balanced classes, and boosted trees with milder weights."""
     balanced = balanced_weights(class_sizes)
     entrants = {
         "logistic": (LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4), balanced),
@@ -44,8 +47,8 @@ def fit_classifiers(train: DataFrame, class_sizes: dict[int, int]) -> dict[str,
     def fit(estimator: Estimator, weights: dict[int, float]) -> Model:
         return estimator.setWeightCol("weight").fit(train.withColumn("weight", recode("label", weights)))
 
-    fitted = in_parallel(train.sparkSession, (partial(fit, *entrant) for entrant in entrants.values()))
-    return dict(zip(entrants, fitted, strict=True))
+    fitted = in_parallel(train.sparkSession, (partial(fit, *entrants[name]) for name in names))
+    return dict(zip(names, fitted, strict=True))
 
 
 def predict_test_users(models: dict[str, Model], users: DataFrame) -> DataFrame:

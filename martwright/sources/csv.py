@@ -5,23 +5,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
 from martwright.operators.checks import require_columns
-from martwright.sources.csv_records import opens_cell
+from martwright.sources.csv_records import record_widths, require_even_records
 from martwright.sources.encoded_csv import read_encoded_csv
 
 # RFC 4180: a quote inside a cell is doubled, and spaces belong to the cell.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, multi_line: bool | None = None) -> DataFrame:
-    """The declared columns of UTF-8 files, found by header name; a missing column or an unreadable cell is an error.
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The declared columns of UTF-8 files, found by header name.
 
-    Spark's own multi-line mode cannot split a file between tasks, so input in which a cell holds a line break is cut
-    into records by ``read_encoded_csv`` instead. Say whether it does in ``multi_line`` to save the scan that finds out.
+    A missing column, an unreadable cell and a row with more or fewer cells than its header are errors. Spark's own
+    multi-line mode cannot split a file between tasks, so input in which a cell holds a line break is cut into records
+    by ``read_encoded_csv`` instead.
     """
-    if multi_line is None:
-        multi_line = not spark.read.text(path).where(opens_cell(F.col("value"))).isEmpty()
-    if multi_line:
+    widths = record_widths(spark.read.text(path).selectExpr("_metadata.file_path AS file", "value AS text"))
+    if not widths.where("is_open").isEmpty():
         return read_encoded_csv(spark, path, schema, ["utf-8"]).drop("encoding")
+    require_even_records(widths)
     declared, options = StructType.fromDDL(schema), DIALECT | {"mode": "FAILFAST", "enforceSchema": False}
     header = spark.read.options(**options).csv(path).columns
     names = [name.strip() for name in header]

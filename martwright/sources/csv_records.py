@@ -16,6 +16,9 @@ from martwright.runtime import checkpoint, store
 _QUOTED = r'(?:[^"]++|"")*+'
 _ENDS_OPEN = rf'^(?:(?:"{_QUOTED}"|(?!"))[^,]*+,)*+"{_QUOTED}\z'
 _CLOSES_BADLY = rf'^{_QUOTED}"(?!,|\r?\z)'
+_CELL_AND_COMMA = rf'(?:"{_QUOTED}")?+[^,]*+,'
+
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -34,6 +37,23 @@ def opens_cell(text: Column) -> Column:
     return text.contains('"') & text.rlike(_ENDS_OPEN)
 
 
+def cell_count(record: Column) -> Column:
+    """The number of cells in a whole record."""
+    return F.regexp_count(F.concat(F.ltrim(record, F.lit(BYTE_ORDER_MARK)), F.lit(",")), F.lit(_CELL_AND_COMMA))
+
+
+def record_widths(records: DataFrame) -> DataFrame:
+    """Per ``file``: the ``fewest`` and ``most`` cells of a ``text``, and whether one ``is_open`` at its end."""
+    counted = records.where("text != ''").withColumn("cells", cell_count(F.col("text")))
+    is_open = F.bool_or(opens_cell(F.col("text"))).alias("is_open")
+    return store(counted.groupBy("file").agg(F.min("cells").alias("fewest"), F.max("cells").alias("most"), is_open))
+
+
+def require_even_records(widths: DataFrame) -> None:
+    """Stop if any record has more or fewer cells than the header of its own file."""
+    require_none(widths.where("fewest < most").drop("is_open"), "a row does not have as many cells as its header")
+
+
 def join_lines(lines: DataFrame) -> DataFrame:
     """Turn rows of ``file``, ``place``, ``text`` and ``encoding`` from lines into records.
 

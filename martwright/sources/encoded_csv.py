@@ -17,24 +17,25 @@ from martwright.operators.joins import lookup
 from martwright.operators.ordered import first_per_key
 from martwright.operators.reshape import union_all
 from martwright.runtime import store
-from martwright.sources.csv_records import join_lines, read_lines
+from martwright.sources.csv_records import BYTE_ORDER_MARK, join_lines, read_lines, record_widths, require_even_records
 
 ENCODINGS = ("utf-8", "cp949", "euc-kr")
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_encoded_csv(spark: SparkSession, path: str, schema: str, encodings: Sequence[str] = ENCODINGS) -> DataFrame:
     """The declared columns of every file, with the ``encoding`` that was the first to decode all of that file.
 
     Each file's header may order and pad its names in its own way. Cells come back unchanged, except that empty ones
-    are null. A file that no encoding decodes, that lacks a declared column or that leaves a quoted cell open stops the
-    read. UTF-8 is tested and read in the JVM; only the other files go through Python.
+    are null. A file that no encoding decodes, lacks a declared column, leaves a quoted cell open or has a row with more
+    or fewer cells than its header stops the read. UTF-8 is read in the JVM; only the other files go through Python.
     """
     declared = StructType.fromDDL(schema)
     records = join_lines(union_all(_decoded_files(read_lines(spark, path), encodings)))
     records = records.withColumn("text", F.regexp_replace("text", r"\r\z", "")).where("text != ''")
     headers = store(first_per_key(records, ["file"], ["place"]))
-    width = headers.agg(F.max(F.size(F.split("text", ",")))).first()[0] or 1
+    widths = record_widths(records)
+    require_even_records(widths)
+    width = widths.agg(F.max("most")).first()[0] or 1
 
     names = _cells(F.ltrim("text", F.lit(BYTE_ORDER_MARK)), width, ignoreLeadingWhiteSpace="true")
     positions = F.array(*(F.array_position(F.transform("names", strip), name) - 1 for name in declared.names))

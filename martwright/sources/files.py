@@ -1,11 +1,10 @@
 """Small file-system questions, answered through Hadoop so that any store Spark can read works."""
 
-from functools import partial
+import json
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-from martwright.runtime import in_parallel
-
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -31,17 +30,15 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
-def change_extension(spark: SparkSession, folder: str, old: str, new: str, threads: int = 16) -> None:
-    """Give the part files that Spark has just written to ``folder`` the extension ``new`` in place of ``old``.
-
-    Each rename waits for the store, so several run at a time.
-    """
-    file_system, location = _locate(spark, folder)
+def write_document(spark: SparkSession, path: str, document: dict) -> None:
+    """Write some settings as one JSON file, which must not exist yet."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(json.dumps(document, indent=1).encode())
 
-    def rename(names: list[str]) -> None:
-        for name in names:
-            if not file_system.rename(location.suffix(f"/{name}"), location.suffix(f"/{name.removesuffix(old)}{new}")):
-                raise OSError(f"could not rename {name} in {folder}")
 
-    parts = [name for name in names_in(spark, folder) if name.startswith("part-") and name.endswith(old)]
-    in_parallel(spark, (partial(rename, parts[first::threads]) for first in range(min(threads, len(parts)))), threads)
+def read_document(spark: SparkSession, path: str) -> dict:
+    """What ``write_document`` wrote."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())

@@ -1,6 +1,7 @@
 """The folder in which a job publishes its tables, reports and exports."""
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,18 @@ from martwright.operators.checks import DataError
 from martwright.operators.reshape import count_per_table
 from martwright.runtime import in_parallel, scratch_path
 from martwright.sources.csv import write_csv
-from martwright.sources.files import exists, touch
+from martwright.sources.files import names_in, touch
+
+_COMMITS = "_commits"
 
 
 class Warehouse:
-    """Parquet tables under one root, by name. Without a root, a new folder in the shared scratch space is used.
+    """Parquet tables and models under one root, by name. Without a root, a new folder in the scratch space is used.
 
-    Every write replaces the earlier table of that name, so running a job again changes nothing. Spark shows a write's
-    files only when its job commits, and ``read`` refuses a table whose write never did.
+    A write is all or nothing. It fills a new version folder, and then creates one empty file, named after that folder,
+    in ``_commits``. Readers take the latest version that has such a marker, so a job that stops at any point leaves
+    the earlier table as it was, and a query that is under way keeps its files. Nothing is renamed, which object stores
+    cannot do atomically, and nothing is deleted; ``superseded`` lists what an expiry rule may remove.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -24,27 +29,59 @@ class Warehouse:
         self.root = root or scratch_path(spark, "warehouse")
 
     def path(self, name: str) -> str:
-        """Where the table, export or model of that name lives."""
+        """The folder that holds everything of that name."""
         return f"{self.root}/{name}"
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace a table and return it, read back."""
-        df.write.mode("overwrite").parquet(self.path(name))
-        touch(self.spark, self._stamp(name))
-        return self.spark.read.schema(df.schema).parquet(self.path(name))
+    def publish(self, name: str, fill: Callable[[str], None], tag: str = "") -> str:
+        """Have ``fill`` write a new version into the folder that it is given, commit it, and return that folder.
+
+        The version's name ends in ``tag``, by which a restarted job can recognise its own finished work.
+        """
+        number = max((int(version.partition("-")[0]) for version in self.versions(name)), default=0) + 1
+        version = f"{number:08}-{uuid.uuid4().hex[:12]}" + (tag and f"-{tag}")
+        fill(f"{self.path(name)}/{version}")
+        touch(self.spark, f"{self.path(name)}/{_COMMITS}/{version}")
+        return f"{self.path(name)}/{version}"
+
+    def versions(self, name: str) -> list[str]:
+        """The committed versions, oldest first."""
+        return sorted(names_in(self.spark, f"{self.path(name)}/{_COMMITS}"))
+
+    def tag(self, name: str) -> str | None:
+        """The tag of the current version, or ``None`` if there is no version or it has no tag."""
+        parts = "".join(self.versions(name)[-1:]).split("-", 2)
+        return parts[2] if len(parts) == 3 else None
+
+    def location(self, name: str, version: str | None = None) -> str:
+        """The folder of a committed version, by default the current one."""
+        wanted = [each for each in self.versions(name) if version in (None, each)]
+        if not wanted:
+            raise DataError(f"{self.path(name)}/{version or ''} is missing or was not written to the end")
+        return f"{self.path(name)}/{wanted[-1]}"
+
+    def superseded(self, name: str) -> list[str]:
+        """The folders of the versions, finished or not, that were begun before the current one."""
+        current = "".join(self.versions(name)[-1:]).partition("-")[0]
+        return [f"{self.path(name)}/{each}" for each in sorted(names_in(self.spark, self.path(name))) if each < current]
+
+    def names(self) -> list[str]:
+        """Everything that has a committed version."""
+        return [name for name in sorted(names_in(self.spark, self.root)) if self.versions(name)]
+
+    def write(self, name: str, df: DataFrame, tag: str = "") -> DataFrame:
+        """Replace a table, which ``df`` may itself read, and return it, read back."""
+        return self.spark.read.schema(df.schema).parquet(self.publish(name, df.write.parquet, tag))
 
     def write_all(self, **tables: DataFrame) -> list[DataFrame]:
         """Replace several independent tables at once and return them in order, read back."""
         return in_parallel(self.spark, (partial(self.write, name, df) for name, df in tables.items()))
 
-    def read(self, name: str) -> DataFrame:
-        """A table that was written to the end."""
-        if not exists(self.spark, self._stamp(name)):
-            raise DataError(f"table {name} is missing or was not written to the end")
-        return self.spark.read.parquet(self.path(name))
+    def read(self, name: str, version: str | None = None) -> DataFrame:
+        """The current or an earlier version of a table."""
+        return self.spark.read.parquet(self.location(name, version))
 
     def export_csv(self, **exports: DataFrame) -> None:
-        """Write each frame as CSV with a header, replacing the earlier export ``<name>.csv``."""
+        """Replace each export ``<name>.csv``. Other tools need a fixed path, so exports have no versions."""
         writes = (partial(write_csv, df, self.path(f"{name}.csv"), "overwrite") for name, df in exports.items())
         in_parallel(self.spark, writes)
 
@@ -52,10 +89,6 @@ class Warehouse:
         """Write a frame as JSON lines, to the folder ``<name>.json``."""
         df.write.mode("overwrite").json(self.path(f"{name}.json"), ignoreNullFields=False)
 
-    def _stamp(self, name: str) -> str:
-        """Spark usually leaves this marker itself, but a cluster can switch that off."""
-        return f"{self.path(name)}/_SUCCESS"
-
 
 def publish_view(name: str, df: DataFrame) -> DataFrame:
     """Make a frame available to SQL in this session, and return the view."""

@@ -4,14 +4,19 @@ An event counts once however often it is re-sent and however late it arrives, wh
 streams keep no state at all: the events seen are in a ledger on storage, of which a batch reads only its own periods.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martwright.functions.dates import seconds_between
 from martwright.functions.rules import or_unknown
 from martwright.operators.paths import VISIT_GAP, merge_visits, visit_fragments
+from martwright.operators.reshape import union_all
 from martwright.runtime import checkpoint
 from martwright.sources.events import attributed
+from martwright.sources.files import names_in, touch
 from martwright.streaming.landing import Landing
 from martwright.streaming.table import Change, Ledger, UpsertTable
 
@@ -20,20 +25,25 @@ _COUNTS = {"event_count": F.sum, "plays": F.sum}
 
 
 def maintain_activity(spark: SparkSession, landing: Landing, output_dir: str, unit: str = "day") -> StreamingQuery:
-    """Keep each day's events, plays and exact active users per platform; a batch recounts the days that it adds to."""
-    table = _activity_table(spark, output_dir, unit)
+    """Keep each day's events, plays and exact active users per platform.
 
-    def recount(events: DataFrame, batch_id: int) -> Change:
-        fresh, earlier = _ledger(table).admit(batch_id, events)
-        totals = checkpoint(
-            fresh.union(earlier)
-            .groupBy(F.to_date("event_at").alias("activity_date"), "platform")
-            .agg(*map(F.expr, ("count(*) AS event_count", "sum(plays) AS plays", "count(DISTINCT user_id) AS dau")))
-        )
+    Nothing is recounted. A second ledger knows who has been active on each day and platform, so a batch adds only its
+    new events and its new users to the stored counts.
+    """
+    table = _activity_table(spark, output_dir, unit)
+    users = Ledger(spark, f"{table.path}_users", "activity_date date, platform string, user_id bigint", table.time, unit)
+
+    def add_counts(events: DataFrame, batch_id: int) -> Change:
+        fresh = _ledger(table).admit(batch_id, events).withColumn("activity_date", F.to_date("event_at"))
+        arrivals = users.admit(batch_id, fresh.select(*_DAY, "user_id"))
+        stored = table.read(table.periods_of(fresh).__contains__)
+        counts = [stored, fresh.selectExpr(*_DAY, "1L AS event_count", "plays"), arrivals.selectExpr(*_DAY, "1L AS dau")]
+        sums = (F.sum(name).alias(name) for name in (*_COUNTS, "dau"))
+        totals = checkpoint(union_all(counts).groupBy(*_DAY).agg(*sums))
         return Change(removed=totals.select(*_DAY), added=totals)
 
     def absorb(events: DataFrame, batch_id: int) -> None:
-        table.apply(batch_id, lambda: recount(events, batch_id))
+        table.apply(batch_id, lambda: add_counts(events, batch_id))
 
     return landing.start(_events(spark, landing), absorb, f"{table.path}_progress")
 
@@ -53,7 +63,7 @@ def maintain_visits(
     table = _visit_table(spark, output_dir, unit, user_buckets)
 
     def absorb(events: DataFrame, batch_id: int) -> None:
-        table.apply(batch_id, lambda: _merged_visits(_ledger(table).admit(batch_id, events)[0], table))
+        table.apply(batch_id, lambda: _merged_visits(_ledger(table).admit(batch_id, events), table))
 
     return landing.start(_events(spark, landing), absorb, f"{table.path}_progress")
 
@@ -75,19 +85,34 @@ def _ledger(table: UpsertTable) -> Ledger:
 
 
 def _merged_visits(fresh: DataFrame, table: UpsertTable) -> Change:
-    """Replace the stored visits within reach of a user's new events by their merger with those events.
-
-    A visit in reach cannot have ended long before the first of them, however early it began.
-    """
+    """Replace the stored visits within reach of a user's new events by their merger with those events."""
     since, until = F.min("event_at") - F.lit(VISIT_GAP), F.max("event_at") + F.lit(VISIT_GAP)
     reach = fresh.groupBy("user_id", F.to_date("event_at")).agg(since.alias("since"), until.alias("until"))
-    first = fresh.agg(since.alias(table.time)).select(table.period).first().period
-    recent = table.read(lambda period: first is not None and period >= first)
+    longest = _longest_visit(table)
+    nearby = table.read_partitions(_partitions_in_reach(fresh, table, longest)).drop("period", "bucket")
     in_reach = F.expr("user_id = visitor AND visit_end >= since AND visit_start <= until")
-    touched = checkpoint(recent.join(reach.withColumnRenamed("user_id", "visitor"), in_reach, "left_semi"))
+    touched = checkpoint(nearby.join(reach.withColumnRenamed("user_id", "visitor"), in_reach, "left_semi"))
     fragments = visit_fragments(fresh.withColumn("event_count", F.lit(1)), _COUNTS)
-    merged = merge_visits(touched.unionByName(fragments), _COUNTS)
-    return Change(removed=touched.select("user_id", "visit_end"), added=checkpoint(merged))
+    merged = checkpoint(merge_visits(touched.unionByName(fragments), _COUNTS))
+    touch(table.spark, f"{table.path}_longest/{max(longest, _longest_of(merged))}")
+    return Change(removed=touched.select("user_id", "visit_end"), added=merged)
+
+
+def _partitions_in_reach(fresh: DataFrame, table: UpsertTable, longest: int) -> set[tuple[date, int]]:
+    """A visit that an event joins ends no earlier than a gap before it, and at most a gap and its length after it."""
+    ends = F.col("event_at") - F.lit(VISIT_GAP), F.col("event_at") + F.lit(VISIT_GAP + timedelta(hours=longest))
+    days = F.explode(F.sequence(*map(F.to_date, ends))).alias(table.time)
+    return set(map(tuple, fresh.select(days, table.bucket).select(table.period, "bucket").distinct().collect()))
+
+
+def _longest_visit(table: UpsertTable) -> int:
+    """The hours that no stored visit exceeds. A marker of that name is left before any longer visit is stored."""
+    recorded = names_in(table.spark, f"{table.path}_longest")
+    return max(map(int, recorded)) if recorded else _longest_of(table.read())
+
+
+def _longest_of(visits: DataFrame) -> int:
+    return visits.agg(F.ceil(F.max(seconds_between("visit_start", "visit_end")) / 3600)).first()[0] or 0
 
 
 def _activity_table(spark: SparkSession, output_dir: str, unit: str = "day") -> UpsertTable:

@@ -1,6 +1,6 @@
 """Exactly-once changes to plain Parquet tables that are partitioned by time. A batch opens only what it touches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
@@ -40,10 +40,14 @@ class _PeriodTable:
         """The periods to which some rows belong."""
         return {period for (period,) in rows.select(self.period).distinct().collect()}
 
+    def stored_periods(self) -> list[date]:
+        """The periods that have a folder."""
+        folders = (name.partition("=") for name in names_in(self.spark, self.path))
+        return [date.fromisoformat(day) for column, _, day in folders if column == "period"]
+
     def _scan(self, wanted: Callable[[date], bool], subdivision: str) -> DataFrame:
         """The wanted periods; the folders of all others are not even listed."""
-        folders = (name.partition("=") for name in names_in(self.spark, self.path))
-        days = [day for column, _, day in folders if column == "period" and wanted(date.fromisoformat(day))]
+        days = list(filter(wanted, self.stored_periods()))
         schema = f"{self.schema}, period date, {subdivision} bigint"
         if not days:
             return small_table(self.spark, [], schema)
@@ -59,14 +63,14 @@ class Ledger(_PeriodTable):
     adds a folder of its own to the periods that it touches, and a replayed batch replaces it.
     """
 
-    def admit(self, batch_id: int, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Record a batch. Returns its rows that no earlier batch had, and the earlier rows of the same periods."""
+    def admit(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Record a batch, and return its distinct rows that no earlier batch had."""
         touched = self.periods_of(rows)
         earlier = self._scan(touched.__contains__, "batch").where(F.col("batch") < batch_id).select(*rows.columns)
         fresh = checkpoint(rows.distinct().join(earlier, rows.columns, "left_anti"))
         placed = fresh.select("*", self.period, F.lit(batch_id).alias("batch")).repartitionByRange(self.time)
         placed.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", ["period", "batch"])
-        return fresh, earlier
+        return fresh
 
 
 @dataclass(frozen=True)
@@ -81,6 +85,17 @@ class UpsertTable(_PeriodTable):
     bucket_by: str | None = None
     buckets: int = 1
 
+    @property
+    def bucket(self) -> Column:
+        """The bucket to which a row belongs."""
+        return F.pmod(F.xxhash64(self.bucket_by or F.lit(0)), F.lit(self.buckets)).alias("bucket")
+
+    def read_partitions(self, partitions: Collection[tuple[date, int]]) -> DataFrame:
+        """The current rows of some pairs of ``period`` and ``bucket``, with these columns. No other file is opened."""
+        names = [f"{period}/{bucket}" for period, bucket in partitions]
+        stored = self._scan({period for period, _ in partitions}.__contains__, "bucket")
+        return stored.where(F.concat_ws("/", "period", "bucket").isin(names) & F.isnotnull(self.time))
+
     def read(self, wanted: Callable[[date], bool] = lambda period: True) -> DataFrame:
         """The current rows of the wanted periods."""
         return self._scan(wanted, "bucket").where(F.isnotnull(self.time)).drop("period", "bucket")
@@ -97,12 +112,9 @@ class UpsertTable(_PeriodTable):
         staged.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", ["period", "bucket"])
 
     def _changed_partitions(self, removed: DataFrame, added: DataFrame) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(self.bucket_by or F.lit(0)), F.lit(self.buckets)).alias("bucket")
-        touched = removed.select(self.period, bucket).union(added.select(self.period, bucket)).distinct().collect()
+        place = self.period, self.bucket
+        touched = removed.select(*place).union(added.select(*place)).distinct().collect()
         # A partition that loses its last row would not be overwritten at all, so each gets a placeholder of nulls.
         placeholders = small_table(self.spark, touched, "period date, bucket bigint")
-        names = [f"{period}/{number}" for period, number in touched]
-        stored = self._scan({period for period, _ in touched}.__contains__, "bucket")
-        stored = stored.where(F.concat_ws("/", "period", "bucket").isin(names) & F.isnotnull(self.time))
-        kept = stored.join(removed, removed.columns, "left_anti")
-        return union_all([kept, added.select("*", self.period, bucket), placeholders])
+        kept = self.read_partitions(touched).join(removed, removed.columns, "left_anti")
+        return union_all([kept, added.select("*", *place), placeholders])

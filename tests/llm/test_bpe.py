@@ -107,4 +107,5 @@ def test_suffix_sums_answer_any_quantile_and_limit(spark, as_if_large):
         for limit in limits:
             kept = sum(min(length, limit) for length in lengths)
             assert totals[name, limit][2:] == (sum(length > limit for length in lengths), kept, sum(lengths) - kept)
-    assert rows(length_histogram(counted.limit(0))) == []
+    empty = length_histogram(counted.limit(0))
+    assert rows(empty) == rows(length_quantiles(empty, shares)) == rows(truncated_totals(empty, limits)) == []

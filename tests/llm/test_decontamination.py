@@ -2,18 +2,20 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from martwright.llm.bm25 import Bm25Index
 from martwright.llm.decontamination import (
-    LeakRule,
     drop_contaminated,
     match_items,
     report_contamination,
+    route_texts,
     split_items,
 )
+from martwright.llm.item_index import LeakRule, build_shards
 from martwright.llm.jobs import benchmark_contamination
 from martwright.llm.ragged import Ragged
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, with_extras
@@ -78,17 +80,19 @@ def test_question_and_answer_must_both_overlap(spark):
         (" ".join(sorted(f"{QUESTION} {ANSWER}".split())), None),
         (" ".join(essay[:100]), None),
         ("it is so, of the", None),
+        ("it is so, of course", 3),
         *((text, None) for text in ODD_TEXTS),
     ]
-    items = [(1, QUESTION, ANSWER), (1, QUESTION, ANSWER), (2, " ".join(essay), None), (3, "of the", ""), (None,) * 3]
+    items = [*[(1, QUESTION, ANSWER)] * 2, (2, " ".join(essay), None), (3, "of course", ""), (None,) * 3]
     docs = with_extras(documents(spark, (text for text, _ in cases)), "item_id", "score", "found")
     found = keyed(report_contamination(docs, items_of(spark, *items)), "doc_id")
     for number, (_, item) in enumerate(cases):
         assert (found[number].contaminated, found[number].n_leaked) == (item is not None, item is not None)
         assert item is None or found[number].item_id == item
     assert (found[3].n_retrieved, found[3].question_overlap, found[3].answer_overlap) == (1, 1.0, 0.0)
-    in_shards = match_items(docs, items_of(spark, *items), index_bytes=1000).where("leaked")
-    assert rows(in_shards, "doc_id", "item_id") == [(0, 1), (1, 1), (2, 2)]
+    in_shards = match_items(docs, items_of(spark, *items), shard_bytes=1000).where("leaked")
+    assert rows(in_shards, "doc_id", "item_id") == [(0, 1), (1, 1), (2, 2), (8, 3)]
+    assert plan_of(in_shards).count("ArrowEvalPython") == 1
 
 
 def test_no_match_or_score_depends_on_the_size_of_the_shards(spark):
@@ -97,8 +101,60 @@ def test_no_match_or_score_depends_on_the_size_of_the_shards(spark):
     items = items_of(spark, *((number, question, None) for number, question in enumerate(questions)))
     docs = documents(spark, [preamble, *(question[: len(question) * 9 // 10] for question in questions)])
     in_one = sorted(rows(match_items(docs, items)))
-    assert len(in_one) > 12 and sorted(rows(match_items(docs, items, index_bytes=800))) == in_one
-    assert match_items(docs, items_of(spark, (1, "too short", None)), index_bytes=8).isEmpty()
+    assert len(in_one) > 12 and sorted(rows(match_items(docs, items, shard_bytes=800))) == in_one
+    assert match_items(docs, items_of(spark, (1, "too short", None)), shard_bytes=8).isEmpty()
+
+
+def test_short_and_unspaced_items_ties_and_rows_that_share_an_id(spark):
+    items = [(8, "Who wrote Middlemarch?", "Eliot"), (7, "who wrote middlemarch", "ELIOT"), (3, "Zugzwang", None)]
+    items += [(4, "法国的首都是哪里？", "巴黎"), (5, "ใครเขียนเรื่องนี้", None)]
+    cases = [
+        (None, "Quiz: Who wrote Middlemarch? Eliot.", (True, 2, 7)),
+        (None, "Eliot, who wrote Middlemarch, was born in 1819.", (False, 0, 7)),
+        (1, " ".join([*prose(1, 128), "zugzwang"]), (True, 1, 3)),
+        (1, "zug zwang", (False, 0, None)),
+        (2, "老师问法国的首都是哪里？巴黎是正确答案。", (True, 1, 4)),
+        (3, "我去年去过巴黎。", (False, 0, None)),
+        (4, "ถามว่าใครเขียนเรื่องนี้ครับ", (True, 1, 5)),
+    ]
+    ids, texts, expected = zip(*cases)
+    found = report_contamination(documents(spark, texts, ids), items_of(spark, *items))
+    assert Counter(rows(found, "doc_id", "contaminated", "n_leaked", "item_id")) == Counter(
+        (doc_id, *outcome) for doc_id, outcome in zip(ids, expected)
+    )
+
+
+@pytest.mark.parametrize("memory_bytes", [1 << 20, 0])
+def test_every_passage_against_every_piece_whether_the_index_is_held_or_routed(spark, as_if_large, memory_bytes):
+    def terms(words: list[str], start: int = 0, end: int | None = None) -> list[tuple]:
+        return list(zip(words, words[1:]))[start:end]
+
+    draw, rule = random.Random(5), LeakRule(stride_words=8, min_overlap=0, exact_words=0)
+    items = [prose(seed, 1 + seed % 19, 25) for seed in range(30)]
+    texts = [[*prose(100 + seed, draw.randrange(30), 25), *draw.choice(items)[seed % 3 :]] for seed in range(40)]
+    cuts = {number: np.linspace(0, len(item), -(-len(item) // 8) + 1, dtype=int) for number, item in enumerate(items)}
+    pieces = [(number, items[number][a:b]) for number, edges in cuts.items() for a, b in zip(edges, edges[1:])]
+    entries, scores = [terms(piece) or piece for _, piece in pieces], {}
+    for doc_id, words in enumerate(texts):
+        for start in range(0, max(len(words) - 8, 1), 8):
+            passage = {*terms(words, start, start + 16), *words[start : start + 16]}
+            for (number, _), entry in zip(pieces, entries):
+                if (score := bm25_share(passage, entry, entries)) >= rule.min_score:
+                    scores.setdefault((doc_id, number), []).append(pytest.approx(score, abs=1e-5))
+
+    docs = with_extras(documents(spark, [*map(" ".join, texts), None]), "_matches", "digest")
+    table = items_of(spark, *((number, " ".join(item), None) for number, item in enumerate(items)))
+    found = keyed(match_items(docs, table, rule, shard_bytes=400, memory_bytes=memory_bytes), "doc_id", "item_id")
+    assert set(found) == set(scores) and all(row.score in scores[key] for key, row in found.items())
+
+
+def test_texts_are_routed_only_to_the_shards_of_their_terms(spark):
+    questions = [" ".join(["what is", *prose(seed, 20)]) for seed in range(40)]
+    items = items_of(spark, *((number, question, None) for number, question in enumerate(questions)))
+    texts = documents(spark, [*questions[:10], "what is new"]).selectExpr("binary(string(doc_id)) AS digest", "text")
+    shards = build_shards(items, LeakRule(), 600)
+    routes = rows(route_texts(texts, shards, LeakRule()).distinct(), "digest")
+    assert shards.count() > 5 and routes == [(str(number).encode(),) for number in range(10)]
 
 
 def test_rows_are_dropped_by_their_own_text(spark, as_if_large):

@@ -1,13 +1,16 @@
 """Language identification against binding one trigram at a time, and by accuracy on held-out documents."""
 
+import random
 import re
 import zlib
 
 import numpy as np
 import pytest
 
+from martwright.llm import language
 from martwright.llm.jobs import language_identification
 from martwright.llm.language import identify_languages, letter_bits, profiles, train_languages
+from martwright.operators.checks import DataError
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_extras
 from tests.support import keyed, read_source, rows
 
@@ -43,7 +46,7 @@ def test_the_order_of_letters_matters():
 def test_odd_long_and_tied_rows(spark):
     examples = [*SAMPLES.items(), ("zz", SAMPLES["en"]), (None, "ignored"), ("digits", "123"), ("none", None)]
     model = train_languages(spark.createDataFrame(examples, "lang string, text string"))
-    assert model.languages == ["en", "ko", "ru", "zz"]
+    assert rows(model.prototypes, "place", "lang") == list(enumerate(["en", "ko", "ru", "zz"], 1))
     cases = {"ДЕТИ В САДУ": "ru", "아이들이 놀고": "ko", "дети " * 9 + "the garden " * 200_000: "en", SAMPLES["en"]: "en"}
     cases |= {None: "und", "": "und", "12 + 3 😀": "und"}
     docs = with_extras(documents(spark, [*cases, *cases], [None] * 2 * len(cases)), "lang", "score", "lang_pred")
@@ -57,6 +60,31 @@ def test_odd_long_and_tied_rows(spark):
     assert identify_languages(docs.limit(0), model).count() == 0
 
 
+def test_nine_thousand_labels_against_comparing_with_every_prototype(spark, monkeypatch):
+    monkeypatch.setattr(language, "BLOCK_BYTES", 1 << 18)
+    draw = random.Random(1)
+    examples = [(f"l{number % 9000:04}", "".join(draw.choices("abcdefgh ", k=14))) for number in range(9300)]
+    examples.append(("twin", examples[500][1]))
+    model = train_languages(spark.createDataFrame(examples, "lang string, text string"), 64)
+    texts = [*(text for _, text in examples[::100]), *SAMPLES.values()]
+    found = keyed(identify_languages(documents(spark, texts), model, block_bytes=2 << 20), "doc_id")
+
+    prototypes = {}
+    for lang, text in examples:
+        prototypes[lang] = prototypes.get(lang, 0) + slow_profile(text, 64)
+    matrix = np.array(list(prototypes.values()))
+    for number, profile in enumerate(slow_profile(text, 64) for text in texts):
+        cosines = matrix @ profile / np.linalg.norm(matrix, axis=1) / np.linalg.norm(profile)
+        assert found[number][-2:] == (list(prototypes)[cosines.argmax()], pytest.approx(cosines.max()))
+    assert found[5].lang_pred == "l0500" and found[89].lang_pred == "l8900"
+
+
+def test_the_job_needs_labels(spark, tmp_path):
+    documents(spark, ["text"]).write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(DataError, match="lang"):
+        language_identification(spark, str(tmp_path))
+
+
 def test_held_out_documents_are_recognised(spark, tables):
     found, source = keyed(language_identification(spark, tables), "doc_id"), read_source(tables, "documents")
     held_out = source[[zlib.crc32(str(doc_id).encode()) % 4 == 2 for doc_id in source.doc_id]]

@@ -5,11 +5,12 @@ import math
 import random
 import re
 from collections import Counter
+from string import ascii_letters
 
 import pytest
 
 from martwright.llm.jobs import secret_scan
-from martwright.llm.secrets import CHARACTER_CLASSES, peak_entropy, redact_secrets, scan_secrets
+from martwright.llm.secrets import ALLOW_LIST, CHARACTER_CLASSES, peak_entropy, redact_secrets, scan_secrets
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, with_extras
 from tests.support import keyed, read_source, rows
 
@@ -33,6 +34,21 @@ def shaped(text: str | None) -> list[tuple]:
     return sorted(found, key=lambda span: span[1])
 
 
+def entropy(window: str) -> float:
+    return -sum(count / len(window) * math.log2(count / len(window)) for count in Counter(window).values())
+
+
+def random_looking(text: str) -> list[tuple]:
+    found = []
+    for each in CHARACTER_CLASSES:
+        for run in re.finditer(f"[{re.escape(each.alphabet)}]+", text):
+            masked = re.sub("|".join(ALLOW_LIST), lambda allowed: " " * len(allowed[0]), run[0])
+            windows = (masked[at : at + each.window] for at in range(len(masked) - each.window + 1))
+            if any(" " not in window and entropy(window) >= each.min_bits - 1e-9 for window in windows):
+                found.append((each.kind, *run.span()))
+    return found
+
+
 def spans_of(spark, texts: list[str | None], **options) -> list[list[tuple]]:
     found = keyed(scan_secrets(documents(spark, texts), **options), "doc_id")
     return [[span[:3] for span in found[number].secrets] for number in range(len(texts))]
@@ -50,9 +66,6 @@ def test_shapes_are_found_at_their_code_points(spark):
 
 @pytest.mark.parametrize("characters", CHARACTER_CLASSES, ids=lambda characters: characters.kind)
 def test_sliding_counts_give_the_entropy_of_the_best_window(spark, characters):
-    def entropy(window: str) -> float:
-        return -sum(count / len(window) * math.log2(count / len(window)) for count in Counter(window).values())
-
     draw, width = random.Random(2), characters.window
     texts = ["".join(draw.choices(characters.alphabet[-size:], k=width + size % 7 * 9)) for size in range(1, 70)]
     docs = documents(spark, texts)
@@ -74,6 +87,29 @@ def test_entropy_finds_unlabelled_keys_unless_they_are_allowed(spark):
     assert spans_of(spark, [HEX], allow_list=[HEX]) == [[("hex", 0, 40)]]
 
 
+def test_an_allowed_word_hides_no_key_and_letters_alone_are_no_word(spark):
+    scrambled = "".join(random.Random(3).sample(ascii_letters, 40))
+    harmless = ["docs/a/XMLHttpRequest_QUICK-brownFoxJumpsOverLazyDog", f"{MIXED[:25]}EXAMPLE{MIXED[25:]}"]
+    docs = documents(spark, [f"hooks/live/{MIXED}", f"hooks/example/{MIXED}", scrambled, *harmless])
+    assert rows(redact_secrets(docs)) == list(enumerate([*["[REDACTED]"] * 3, *harmless]))
+
+
+def test_the_job_lists_the_spans_of_trying_every_window_of_every_text(spark, tmp_path):
+    draw = random.Random(4)
+
+    def part() -> str:
+        noise = "".join(draw.choices(draw.choice(CHARACTER_CLASSES).alphabet, k=draw.randrange(10, 45)))
+        return draw.choice([noise, noise, " ", " é😀 ", "/", "example", "01234567", "sha256-", "token=", "SomeWords"])
+
+    texts = ["".join(part() for _ in range(25)) for _ in range(200)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = keyed(secret_scan(spark, str(tmp_path)), "doc_id")
+    for number, text in enumerate(texts):
+        expected = sorted(shaped(text) + random_looking(text), key=lambda span: span[1])
+        assert found[number].spans == ",".join(":".join(map(str, span)) for span in expected)
+    assert sum(row.n_entropy for row in found.values()) > 200
+
+
 def test_redaction_removes_values_and_nothing_else(spark):
     cases = {
         f'﻿😀 token = "{HEX}" é': '﻿😀 token = "[REDACTED]" é',

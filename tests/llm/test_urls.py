@@ -1,21 +1,18 @@
 """URL rules, canonical addresses and the Bloom filter in front of the block list. All addresses are made up."""
 
+import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from martwright.llm.bloom import BloomFilter
-from martwright.llm.urls import UrlRule, canonical_url, filter_urls
+from martwright.llm.jobs import url_verdicts
+from martwright.llm.urls import SITE_RULES, UrlRule, canonical_url, filter_urls
+from martwright.specs import spec_sql
 from tests.llm.corpus import documents, plan_of, with_extras
-from tests.support import keyed, rows
-
-RULES = [
-    UrlRule("allow", "com"),
-    UrlRule("block", "example.com", "/en/"),
-    UrlRule("allow", "www.example.com", "/en/"),
-    UrlRule("block", "net", "/es/"),
-]
+from tests.support import assert_matches_sql, keyed, rows
 
 
 def pages_of(spark, urls):
@@ -55,15 +52,43 @@ def test_the_longest_rule_decides_and_then_the_list(spark):
     }
     listed = ["http://bad.com/x", "http://bad.com/", *["http://bÄd.org/x"] * 2, f"ftp://a.org{long}", "", None]
     pages = with_extras(pages_of(spark, cases), "host", "rule", "listed", "_listed_url", "_block")
-    found = filter_urls(pages.union(pages), pages_of(spark, listed), RULES)
+    found = filter_urls(pages.union(pages), pages_of(spark, listed), SITE_RULES)
     expected = 2 * [(url, *outcome) for url, outcome in cases.items()]
     assert Counter(rows(found, "url", "host", "path", "rule", "verdict")) == Counter(expected)
     assert set(rows(filter_urls(pages, pages.limit(0)), "verdict")) == {("allow",)}
-    assert filter_urls(pages.limit(0), pages, RULES).count() == 0
+    assert filter_urls(pages.limit(0), pages, SITE_RULES).count() == 0
     with pytest.raises(ValueError, match="allow or block"):
         UrlRule("deny", "com")
 
 
+def test_of_equally_long_rules_the_first_wins(spark):
+    pages, rules = pages_of(spark, ["http://a.org/b/"]), [UrlRule("block", "org", "/b/"), UrlRule("allow", "a.org")]
+    for order in (rules, rules[::-1]):
+        found = filter_urls(pages, pages.limit(0), order)
+        assert rows(found, "rule", "verdict") == [(order[0].name, order[0].verdict)]
+
+
+def test_the_job_against_trying_every_rule_and_every_listed_page(spark, tmp_path):
+    hosts = ["example.com", "www.example.com", "m.example.com", "shop.com", "a.net", "planet", "b.org", "www.b.org"]
+    places = list(product(hosts, ["/en/x", "/es/x", "/fr/x", "/fr", "/~z"], ["", "?a=1&b=2"]))
+    listed = random.Random(1).sample(places, 25)
+    pages = pages_of(spark, (f"https://{host.upper()}{path}{query}#top" for host, path, query in places))
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    lines = [f"{host}:80/x/..{path.replace('~', '%7e')}/?{query and 'b=2&a=1&'}ref=x" for host, path, query in listed]
+    (tmp_path / "list.txt").write_text("\n".join(["# reported pages", "", *lines]))
+    pages_of(spark, (f"http://{line}" for line in lines)).write.parquet(str(tmp_path / "block_list.parquet"))
+
+    policy = {"www.example.com/en/": "allow", "example.com/en/": "block", "net/es/": "block", "net/fr/": "block"}
+    policy["com/"], expected = "allow", []
+    for number, (host, path, query) in enumerate(places):
+        domains = [host.split(".", cuts)[-1] for cuts in range(3)]
+        rule = next((name for name in policy if any(f"{domain}{path}".startswith(name) for domain in domains)), None)
+        is_listed = any((spelling + host.removeprefix("www."), path, query) in listed for spelling in ("", "www."))
+        expected.append((number, host, path, rule, policy.get(rule, "block" if is_listed else "allow"), is_listed))
+    assert sorted(rows(url_verdicts(spark, str(tmp_path), str(tmp_path / "list.txt")))) == expected
+    assert_matches_sql(url_verdicts(spark, str(tmp_path)), str(tmp_path), spec_sql("url_verdicts"))
+
+
 def test_the_filter_misses_no_key_and_passes_few_others(spark):
     bloom = BloomFilter.of(spark.range(0, 200_000, 10))
     possible, absent = bloom.split(spark.range(200_000).selectExpr("int(id) AS id"), F.col("id"))

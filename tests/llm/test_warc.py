@@ -1,6 +1,7 @@
 """WARC archives by exact round trips, and by taking the files apart with the Zstandard library alone."""
 
 import hashlib
+import random
 import struct
 from collections import Counter
 from datetime import UTC, datetime
@@ -9,9 +10,11 @@ from pathlib import Path
 import pytest
 import zstandard
 
+from martwright.llm import warc
 from martwright.llm.jobs import warc_round_trip
 from martwright.llm.warc import ArchiveSettings, read_warc, restore_pages, write_warc
 from martwright.llm.warc_format import read_records
+from martwright.operators.checks import DataError
 from martwright.specs import spec_sql
 from tests.llm.corpus import ODD_TEXTS, prose, with_extras
 from tests.support import assert_matches_sql, read_source, rows
@@ -69,6 +72,36 @@ def test_each_record_is_a_frame_that_the_leading_dictionary_opens(spark, tables,
     assert with_dictionary < 0.75 * without
 
 
+def test_the_job_refers_each_copy_to_the_first_page_with_its_payload(spark, tmp_path):
+    draw = random.Random(1)
+    htmls = [None, "", *("é" * size for size in range(46, 54)), *(" ".join(prose(seed, 30)) for seed in range(25))]
+    records = [(page_id, f"http://a.example/{page_id}", draw.choice(htmls)) for page_id in draw.sample(range(999), 150)]
+    pages_of(spark, records).write.parquet(str(tmp_path / "pages.parquet"))
+    firsts, expected = {}, []
+    for page_id, _, html in sorted(records):
+        payload = (html or "").encode()
+        first = firsts.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
+    assert sorted(rows(warc_round_trip(spark, str(tmp_path)))) == expected
+
+
+def test_a_stopped_write_and_a_lost_archive_are_refused(spark, tmp_path, monkeypatch):
+    pages = pages_of(spark, [(number, None, " ".join(prose(number, 200))) for number in range(12)])
+    stopped, whole, settings = str(tmp_path / "stopped"), tmp_path / "whole", ArchiveSettings(archive_bytes=2000)
+    with monkeypatch.context() as stop, pytest.raises(ZeroDivisionError):
+        stop.setattr(warc, "_archive_files", lambda *_: 1 / 0)
+        write_warc(pages, stopped, settings=settings)
+    with pytest.raises(DataError, match="not written to the end"):
+        read_warc(spark, stopped)
+
+    write_warc(pages, str(whole), settings=settings)
+    assert read_warc(spark, str(whole)).count() == 12
+    max(whole.glob("records/part-*")).unlink()
+    with pytest.raises(DataError, match="differ from their manifest"):
+        read_warc(spark, str(whole))
+
+
 def test_records_may_span_frames_but_not_be_damaged():
     record = b"WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     compress = zstandard.ZstdCompressor(write_checksum=True).compress

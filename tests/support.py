@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from martwright.sources.tables import SCHEMAS
+from martwright.sources.warehouse import Warehouse
 from martwright.specs import spec_sql
 
 
@@ -56,6 +57,11 @@ def read_source(source_dir: str, name: str) -> pd.DataFrame:
     return pq.read_table(f"{source_dir}/{name}.parquet").to_pandas()
 
 
+def published(spark: SparkSession, output_dir: Path, name: str) -> DataFrame:
+    """The current version of a table that a job wrote."""
+    return Warehouse(spark, str(output_dir)).read(name)
+
+
 def read_export(output_dir: Path, name: str) -> pd.DataFrame:
     """All part files of a CSV export."""
     parts = map(pd.read_csv, sorted((output_dir / f"{name}.csv").glob("part-*")))

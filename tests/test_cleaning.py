@@ -4,7 +4,7 @@ from datetime import date
 
 from martwright.plans.members.jobs import health_checkups_clean, health_risk_profile, member_grouped_imputation
 from martwright.plans.retail import jobs
-from tests.support import rows, write_source
+from tests.support import published, rows, write_source
 
 
 def orders(folder, *records: dict) -> str:
@@ -69,7 +69,7 @@ def test_impossible_readings_are_refilled_and_extreme_ones_stay(spark, tmp_path)
     cleaned = health_checkups_clean(spark, source, str(tmp_path / "out")).where("checkup_id > 2")
     expected = [("f", 95, 0.75, 1, 0), ("m", 104, 9.9, 0, 0), ("x", 700, 0.75, 0, 1)]
     assert rows(cleaned, *columns, "blanked_count", "extreme_count") == expected
-    report = spark.read.parquet(str(tmp_path / "out" / "checkup_outliers"))
+    report = published(spark, tmp_path / "out", "checkup_outliers")
     assert rows(report.where("impossible + extreme > 0")) == [("glucose", 1, 2)]
     by_group = health_risk_profile(spark, source).where("factor_level = 'f|unknown'")
     assert rows(by_group) == [("gender_age", "f|unknown", 3, None, None, None, 95, None, 2 / 3, 1 / 3, 0)]

@@ -5,9 +5,9 @@ import pandas as pd
 import pytest
 
 from martwright.operators.checks import DataError
-from martwright.operators.clustering.given_labels import score_labelling
-from martwright.operators.clustering.hierarchy import summarise, ward_cuts
-from martwright.operators.clustering.kmeans import Centres, Problem, fit_kmeans
+from martwright.operators.clustering.given_labels import index_centroids, route_rows, score_labelling
+from martwright.operators.clustering.hierarchy import Cut, with_groups
+from martwright.operators.clustering.kmeans import Problem, fit_kmeans
 from martwright.operators.clustering.mixture import MixtureProblem, fit_mixtures
 from martwright.operators.clustering.points import cached_points
 from martwright.operators.clustering.quality import assess, outline_clusters
@@ -16,8 +16,9 @@ from martwright.operators.reshape import small_table
 from martwright.plans.cards import jobs
 from martwright.plans.cards.features import FEATURES, LONG_TAILED
 from martwright.plans.cards.segments import SegmentModel
+from martwright.plans.embeddings.jobs import cluster_quality
 from martwright.sources.tables import read_table
-from tests.support import keyed, read_export, read_source, rows, stated, write_source
+from tests.support import keyed, published, read_export, read_source, rows, stated, write_source
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -88,14 +89,16 @@ def test_planted_clusters_are_found_by_every_method(spark):
     random = np.random.default_rng(5)
     planted, truth = np.array([[0, 0, 0], [9, 0, 0], [0, 30, 0]]), random.choice(3, 9000, p=[0.6, 0.3, 0.1])
     vectors = planted[truth] + random.standard_t(5, (9000, 3))
-    with cached_points(small_table(spark, enumerate(vectors.tolist()), "id long, v array<double>"), "id") as points:
+    table = small_table(spark, enumerate(vectors.tolist()), "id long, v array<double>")
+    with cached_points(with_groups(table, "id", "v", 3, radius=3), "id") as points:
+        groups = np.array([groups for _, groups in sorted(rows(points.keyed, "id", "groups"))])
         flat, leaves = fit_kmeans(points, [Problem("v", 3), Problem("v", 12)], tolerance=1e-9)
         mixtures = fit_mixtures(points, [MixtureProblem("v", 3, form) for form in ("diag", "tied", "full")])
-        models = [flat, ward_cuts(leaves, 3)[3], *mixtures, leaves]
+        models = [flat, Cut("v", 3), *mixtures, leaves]
         scores = assess(points, outline_clusters(points, models))
     assert flat.sizes.sum() == 9000 and mixtures[0].weights == pytest.approx([0.6, 0.3, 0.1], abs=0.02)
     for model, score in zip(models, scores, strict=True):
-        labels = model.labels({"v": vectors})
+        labels = model.labels({"v": vectors, "groups": groups})
         assert pd.crosstab(labels, truth).max(axis=1).sum() > 0.98 * 9000
         assert (score.calinski_harabasz, score.davies_bouldin) == pytest.approx(separation(vectors, labels))
         assert score.silhouette == pytest.approx(silhouettes(vectors, labels).mean(), abs=0.01)
@@ -110,22 +113,6 @@ def test_one_extreme_row_gets_a_cluster_of_its_own(spark):
     assert sorted(model.sizes) == [1, 59_999]
 
 
-def test_the_radius_sets_how_finely_rows_are_summarised(spark):
-    vectors = np.random.default_rng(2).normal(size=(3000, 2))
-    with cached_points(small_table(spark, enumerate(vectors.tolist()), "id long, v array<double>"), "id") as points:
-        summaries = {radius: summarise(points, "v", radius) for radius in (5, 0.8, 0.2)}
-    assert summaries[5].k == 1 < summaries[0.8].k < 48 < summaries[0.2].k
-    for radius, leaves in summaries.items():
-        assert leaves.sizes.sum() == 3000 and (distances(vectors, leaves.centres).min(1) ** 2).mean() <= radius**2
-
-
-def test_ward_merges_the_cheapest_pair_first():
-    leaves = Centres("v", np.array([[0.0], [2.0], [10.0], [13.0]]), sizes=np.array([100.0, 100.0, 1.0, 1.0]))
-    groups = {k: cut.groups.tolist() for k, cut in ward_cuts(leaves, 4).items()}
-    # Joining the two heavy clusters would add 50 * 2^2 = 200; adding the light pair to one adds 200/102 * 9.5^2 = 177.
-    assert groups == {4: [0, 1, 2, 3], 3: [0, 1, 2, 2], 2: [0, 1, 1, 1]}
-
-
 def test_principal_components(spark, rough_tables):
     _, directions, variances = principal(scaled_cards(rough_tables)["log_robust"], 0.9)
     found = jobs.card_principal_components(spark, rough_tables).toPandas()
@@ -178,6 +165,23 @@ def test_new_customers_are_scored_without_touching_the_model(spark, rough_tables
         SegmentModel.load(spark, model_path).score(read_table(spark, rough_tables, "card_holders").drop("tenure"))
 
 
+def test_a_drifted_batch_calls_for_retraining_without_a_fit(spark, tables, tmp_path, monkeypatch):
+    jobs.card_segment_drift(spark, tables, str(tmp_path))
+    assert published(spark, tmp_path, "drift_verdict").first()[:2] == (False, [])
+
+    table, model_path = read_source(tables, "card_holders"), str(tmp_path / "segment_model")
+    table.assign(credit_limit=table.credit_limit * 4, tenure=np.nan).to_parquet(tmp_path / "card_holders.parquet")
+    monkeypatch.setattr(SegmentModel, "fit", lambda *_: pytest.fail("monitoring must fit nothing"))
+    jobs.card_segment_drift(spark, tables, str(tmp_path), model_path, batch_dir=str(tmp_path))
+    verdict, shares = published(spark, tmp_path, "drift_verdict").first(), published(spark, tmp_path, "segment_shares")
+    assert verdict[:2] == (True, ["credit_limit", "tenure"])
+    for group, source in (("baseline", tables), ("new", str(tmp_path))):
+        scored = jobs.card_segment_scoring(spark, source, model_path=model_path).toPandas()
+        exact = silhouettes(np.stack(scored.point), scored.segment_no.to_numpy()).mean()
+        assert verdict[f"{group}_silhouette"] == pytest.approx(exact, abs=0.02)
+        assert dict(rows(shares, "segment_no", f"{group}_share")) == scored.segment_no.value_counts(True).to_dict()
+
+
 def test_values_that_are_not_finite_are_scaled_like_missing_ones(spark, tmp_path):
     balances = [1.0, 5.0, 30.0, None, float("nan"), float("inf"), -float("inf")]
     records = [{"cust_id": str(number), "balance": balance} for number, balance in enumerate(balances)]
@@ -252,7 +256,7 @@ def test_segments_are_stable(spark, tables):
 def test_quality_of_a_given_labelling(spark, large_tables):
     table = read_source(large_tables, "embeddings")
     points, labels = np.stack(table.embedding).astype(float), table.label.to_numpy()
-    assert_quality(jobs.cluster_quality(spark, large_tables).first(), points, labels)
+    assert_quality(cluster_quality(spark, large_tables).first(), points, labels)
 
 
 def test_quality_of_five_thousand_labels_with_a_hot_one(spark, as_if_large):
@@ -265,6 +269,16 @@ def test_quality_of_five_thousand_labels_with_a_hot_one(spark, as_if_large):
     assert_quality(found, points, labels)
 
 
+@pytest.mark.parametrize("dimensions", [3, 64])
+def test_rows_of_separated_labels_meet_few_of_the_blocks(spark, dimensions):
+    centres = np.random.default_rng(8).normal(0, 10, (5000, dimensions))
+    clusters = small_table(spark, enumerate(centres.tolist()), "label long, centroid array<double>")
+    clusters = clusters.selectExpr("*", "0.05D AS scatter", "0.1D AS widest")
+    cells, nearby = index_centroids(clusters)
+    located = clusters.selectExpr("label AS id", "label", "centroid AS vector", "widest AS radius")
+    assert route_rows(located, nearby).count() < 0.03 * 5000 * cells.select("cell").distinct().count()
+
+
 def assert_quality(found, points: np.ndarray, labels: np.ndarray) -> None:
     assert (found.calinski_harabasz, found.davies_bouldin) == pytest.approx(separation(points, labels))
     assert found.silhouette == pytest.approx(silhouettes(points, labels).mean(), abs=0.02)
@@ -280,4 +294,4 @@ def test_unusable_vectors_are_left_out_and_one_cluster_has_no_separation(spark,
     vectors = [[0.0] * 64, [1.0] * 64, [1.0] * 63, [float("nan")] * 64, [None] + [1.0] * 63, None]
     records = [{"vec_id": number, "embedding": vector, "label": 3} for number, vector in enumerate(vectors)]
     source = write_source(tmp_path, "embeddings", [*records, {"vec_id": 9, "embedding": vectors[0]}])
-    assert rows(jobs.cluster_quality(spark, source)) == [(2, 1, 1.0, 1.0, None, None, None, None)]
+    assert rows(cluster_quality(spark, source)) == [(2, 1, 1.0, 1.0, None, None, None, None)]

@@ -10,7 +10,7 @@ import pytest
 
 from martwright.plans.films import jobs
 from martwright.plans.films.pages import FACT_LABELS
-from tests.support import assert_same_rows, chart_body, fetch, keyed, read_export, rows, stated, write_source
+from tests.support import assert_same_rows, chart_body, fetch, keyed, published, read_export, rows, stated, write_source
 
 
 class Node:
@@ -215,7 +215,7 @@ def test_chart_ingest_keeps_odd_rows_and_records_failed_days(spark, tmp_path):
     chart = jobs.boxoffice_daily_ingest(spark, write_source(tmp_path, "web_fetches", fetches), str(tmp_path))
     assert rows(chart, "movie_code", "chart_rank", "audience") == [("1", 1, None)]
     assert rows(
-        spark.read.parquet(str(tmp_path / "failed_chart_days")), "page_key", "bad_payloads"
+        published(spark, tmp_path, "failed_chart_days"), "page_key", "bad_payloads"
     ) == [("20260102", 1)]
     assert list(read_export(tmp_path, "daily_chart").chart_date) == ["2026-01-01"]
 

@@ -11,7 +11,7 @@ from martwright.operators.forecasting import arima, fitting, smoothing, trend_fo
 from martwright.operators.forecasting.decomposition import stl
 from martwright.operators.forecasting.stationarity import adf, kpss
 from martwright.plans.vehicles import jobs
-from tests.support import keyed, read_export, read_source, rows, stated, write_source
+from tests.support import keyed, published, read_export, read_source, rows, stated, write_source
 
 KEY = ["series_level", "series_name"]
 TIME = np.arange(96)
@@ -235,7 +235,7 @@ def test_the_test_year_never_affects_a_choice_or_a_forecast(spark, tiny_tables,
 
 def test_bottom_up_sums_its_components(spark, tables, history, tmp_path):
     found = jobs.forecast_bottom_up(spark, tables, str(tmp_path)).toPandas().sort_values("month_start")
-    methods = spark.read.parquet(str(tmp_path / "component_methods")).toPandas()
+    methods = published(spark, tmp_path, "component_methods").toPandas()
     assert len(found) == 36
     for level, parts in methods.groupby("series_level"):
         summed = found[found.approach == level]
@@ -249,7 +249,7 @@ def test_a_failed_refit_falls_back_to_the_last_season(spark, tmp_path):
     units = ((300 + 20 * TIME) * (1 + np.resize([-0.5, 0, 0.5], 96))).astype(int)
     units[72] = 0
     found = jobs.forecast_bottom_up(spark, sales(tmp_path, r=units), str(tmp_path / "out")).where("approach = 'region'")
-    assert set(rows(spark.read.parquet(str(tmp_path / "out" / "component_methods")), "status")) == {("failed",)}
+    assert set(rows(published(spark, tmp_path / "out", "component_methods"), "status")) == {("failed",)}
     assert [row.forecast for row in found.orderBy("month_start").collect()] == list(np.resize(units[81:84], 12))
 
 

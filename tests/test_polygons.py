@@ -1,14 +1,19 @@
 """Polygon measures against exact arithmetic, and the projection against its independent forward formula."""
 
+import io
 import math
+import random
 import re
+import struct
 from fractions import Fraction
 from itertools import pairwise
 
 import pytest
 
-from martwright.plans.lockers.jobs import district_boundary_load
-from tests.support import keyed, read_source, rows, write_source
+from martwright.functions import wkb
+from martwright.operators.reshape import small_table
+from martwright.plans.lockers.jobs import district_boundary_load, district_map_geometry
+from tests.support import keyed, published, read_source, rows, write_source
 
 
 def to_grid(latitude: float, longitude: float) -> tuple[float, float]:
@@ -101,4 +106,68 @@ def test_broken_shapes_are_kept_and_reported(spark, tmp_path):
     *invalid, valid = rows(result)
     assert {row[2:] for row in invalid} == {(False, *[None] * 10)}
     assert valid[2:6] == (True, "MULTIPOLYGON", 14, 15.5)
-    assert spark.read.parquet(str(tmp_path / "out" / "invalid_shapes")).count() == len(invalid) == len(broken)
+    assert published(spark, tmp_path / "out", "invalid_shapes").count() == len(invalid) == len(broken)
+
+
+def decode(geometry: bytes) -> tuple[int, list | tuple]:
+    """The type code and the nested coordinates of a little-endian geometry without trailing bytes."""
+    stream = io.BytesIO(geometry)
+
+    def read(layout: str) -> tuple:
+        return struct.unpack(layout, stream.read(struct.calcsize(layout)))
+
+    def several(part) -> list:
+        return [part() for _ in range(read("<I")[0])]
+
+    def whole(*allowed: int) -> tuple[int, list | tuple]:
+        order, code = read("<BI")
+        assert order == 1 and code in allowed
+        bodies = {3: lambda: several(lambda: read("<dd")), 6: lambda: whole(3)[1]}
+        return code, read("<dd") if code == 1 else several(bodies[code])
+
+    decoded = whole(1, 3, 6)
+    assert not stream.read()
+    return decoded
+
+
+def test_coordinates_have_the_bits_of_their_doubles(spark):
+    draw = random.Random(1)
+    powers = [2.0**power for power in (-1074, -1023, -1022, -30, -1, 0, 1, 3, 29, 49, 1023)]
+    values = [0.0, *powers, *(math.nextafter(power, end) for power in powers for end in (0, math.inf))]
+    values += [math.nextafter(math.inf, 0), *(math.ldexp(draw.random(), draw.randint(-1070, 1023)) for _ in range(500))]
+    pairs = [*((value, 0.0 - value) for value in values), (None, 1.0), (1.0, math.nan), (math.inf, 1.0)]
+    found = wkb.with_coordinates(small_table(spark, pairs, "x double, y double"), "bytes", "x", "y").collect()
+    assert [row.bytes for row in found] == [*(struct.pack("<dd", *pair).hex().upper() for pair in pairs[:-3]), *[None] * 3]
+
+
+def test_every_geometry_decodes_to_its_source_shape(spark, rough_tables, tmp_path):
+    source = read_source(rough_tables, "district_shapes").set_index("district_code")
+    result = district_map_geometry(spark, rough_tables, str(tmp_path))
+    found = keyed(result, "district_code")
+    assert {code: row.is_valid for code, row in found.items()} == source.geometry_wkt.map(is_well_formed).to_dict()
+    for row in filter(lambda row: row.is_valid, found.values()):
+        wkt, (code, outline) = source.geometry_wkt[row.district_code], decode(row.district_geom)
+        polygons, expected = outline if code == 6 else [outline], polygons_of(wkt)
+        assert (code, row.geometry_type) == ((6, "MULTIPOLYGON") if wkt.startswith("MULTI") else (3, "POLYGON"))
+        assert [list(map(len, rings)) for rings in polygons] == [list(map(len, rings)) for rings in expected]
+        rings, points = sum(polygons, []), sum(sum(polygons, []), [])
+        assert row[-4:] == (len(polygons), len(rings), len(points), len(row.district_geom))
+        assert all(ring[0] == ring[-1] for ring in rings)
+        assert max(math.dist(to_grid(y, x), point) for (x, y), point in zip(points, sum(sum(expected, []), []))) < 1e-3
+        code, (longitude, latitude) = decode(row.district_centroid)
+        assert code == 1 and to_grid(latitude, longitude) == pytest.approx(area_and_centroid(wkt)[1:], abs=1e-3)
+
+    invalid = {code for code, row in found.items() if row[2:] == (False, *[None] * 7)}
+    assert invalid and invalid == set(keyed(published(spark, tmp_path, "districts_without_geometry"), "district_code"))
+
+
+def test_a_multipolygon_of_one_part_and_repeated_points_and_names_stay(spark, tmp_path):
+    ring = "(200000 600000, 200400 600000, 200400 600000, 200400 600400, 200000 600000)"
+    shapes = {"1": ("Ward", f"MULTIPOLYGON (({ring}))"), "2": ("Ward", f"POLYGON ({ring})"), "3": (None, None)}
+    records = [{"district_code": code, "district": name, "geometry_wkt": wkt} for code, (name, wkt) in shapes.items()]
+    source = write_source(tmp_path, "district_shapes", [*records, {"district_code": "4"}])
+    found = keyed(district_map_geometry(spark, source, str(tmp_path / "out")), "district_code")
+    assert found["1"].district_geom == struct.pack("<BII", 1, 6, 1) + found["2"].district_geom
+    assert found["2"][-5:] == ("POLYGON", 1, 1, 5, 9 + 4 + 5 * 16)
+    assert decode(found["2"].district_geom)[1][0][0] == pytest.approx((127, 38))
+    assert rows(published(spark, tmp_path / "out", "repeated_district_names")) == [("Ward", 2)]

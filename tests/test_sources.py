@@ -18,7 +18,7 @@ from martwright.sources.csv import read_csv, write_csv
 from martwright.sources.encoded_csv import read_encoded_csv
 from martwright.sources.tables import read_table
 from martwright.sources.warehouse import Warehouse
-from tests.support import configured, fetch, keyed, read_source, rows, write_source
+from tests.support import configured, fetch, keyed, published, read_source, rows, write_source
 
 
 def test_only_a_good_fetch_becomes_current(spark, tmp_path):
@@ -141,6 +141,17 @@ def test_an_unclosed_cell_stops_the_read(spark, tmp_path, read, rest):
         read(spark, str(tmp_path), "n int, text string")
 
 
+@pytest.mark.parametrize("read", [read_csv, read_encoded_csv])
+@pytest.mark.parametrize("first", ['1,"x, ""y"""', '1,"two,\nlines"'])
+@pytest.mark.parametrize("ragged", ["2,y,EXTRA", "3"])
+def test_a_row_with_too_many_or_too_few_cells_stops_the_read(spark, tmp_path, read, first, ragged):
+    (tmp_path / "wide.csv").write_text("a,b,c\n7,,\n")
+    (tmp_path / "ragged.csv").write_text(f"a,b\n{first}\n{ragged}\n")
+    with pytest.raises(DataError, match="as many cells as its header.*ragged.csv") as error:
+        read(spark, str(tmp_path), "a int, b string")
+    assert "wide.csv" not in str(error.value)
+
+
 def test_writes_replace_and_unfinished_tables_are_refused(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     warehouse.write("numbers", spark.range(5))
@@ -161,7 +172,7 @@ def test_checks_stop_a_job(spark):
 
 def test_failed_data_tests_keep_their_rows(spark, rough_tables, tmp_path):
     results = source_contract_tests(spark, rough_tables, str(tmp_path))
-    recorded = spark.read.parquet(str(tmp_path / "source_violations")).groupBy("test_name").sum("failures")
+    recorded = published(spark, tmp_path, "source_violations").groupBy("test_name").sum("failures")
     assert rows(recorded) == rows(results.where("NOT passed"), "test_name", "failures")
 
 
@@ -174,13 +185,13 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_the_command_line_runs_a_job(spark, tiny_tables, tmp_path):
     cli.main(["shop_orders_clean", "--source", tiny_tables, "--output", str(tmp_path)])
     orders = read_source(tiny_tables, "shop_orders").drop_duplicates()
-    assert spark.read.parquet(str(tmp_path / "result")).count() == len(orders)
-    gaps = keyed(spark.read.parquet(str(tmp_path / "orders_missing_values")), "column_name")
+    assert published(spark, tmp_path, "result").count() == len(orders)
+    gaps = keyed(published(spark, tmp_path, "orders_missing_values"), "column_name")
     assert gaps["age"].null_count == orders.age.isna().sum()
 
 
 def test_the_command_line_passes_typed_parameters(spark, tiny_tables, tmp_path):
     cli.main(["card_histograms", "--source", tiny_tables, "--output", str(tmp_path), "--set", "bins=4"])
-    assert spark.read.parquet(str(tmp_path / "result")).count() == 6 * 4
+    assert published(spark, tmp_path, "result").count() == 6 * 4
     with pytest.raises(SystemExit):
         cli.main(["card_histograms", "--source", tiny_tables, "--set", "colour=red"])

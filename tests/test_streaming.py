@@ -135,6 +135,29 @@ def test_a_late_event_rewrites_only_its_own_day_and_bucket(spark, tmp_path):
     assert rows(activity.read_visits(spark, stream.output).groupBy("event_count").count()) == [(1, 39), (2, 1)]
 
 
+def test_a_late_event_reads_only_the_partitions_that_the_longest_visit_could_reach(spark, tmp_path):
+    def event(user_id: int, when: datetime) -> dict:
+        return {"event_id": int(f"{when:%d%H%M}{user_id}"), "user_id": user_id, "event_at": when, "event_type": "play"}
+
+    stream, start = Stream(spark, tmp_path, activity.maintain_visits, "app_events"), datetime(2024, 5, 2, 12)
+    marathon = [event(1, start + timedelta(minutes=30 * step)) for step in range(97)]
+    stream.land(*marathon, *(event(user, datetime(2024, 5, day, 6)) for day in range(1, 9) for user in range(2, 12)))
+    stream.run("day")
+    table = tmp_path / "output" / "visits"
+    (own,) = (file for file in table.glob("*/*/part-*") if 1 in pq.read_table(file)["user_id"].to_pylist())
+    near = {table / f"period=2024-05-0{day}" / own.parent.name for day in (2, 3, 4)}
+    # Deliberately corrupted for the test, so that opening any of these files would stop the stream.
+    hidden = {file: file.read_bytes() for file in table.glob("*/*/part-*") if file.parent not in near}
+    for file in hidden:
+        file.write_bytes(b"not Parquet")
+    stream.land(event(1, start - timedelta(minutes=10)))
+    stream.run("day")
+    for file, content in hidden.items():
+        file.write_bytes(content)
+    expected = (1, start - timedelta(minutes=10), start + timedelta(days=2), 98, 98)
+    assert rows(activity.read_visits(spark, stream.output).where("user_id = 1")) == [expected] and len(hidden) > 20
+
+
 def test_a_running_query_picks_up_new_files_and_keeps_no_state(spark, tmp_path):
     def event(event_id: int, user_id: int) -> dict:
         return {"event_id": event_id, "user_id": user_id, "event_at": datetime(2024, 5, 1), "event_type": "search"}

@@ -11,7 +11,7 @@ from martwright.operators.reshape import small_table
 from martwright.plans.demand.jobs import hourly_demand_models
 from martwright.plans.subscriptions.jobs import subscription_classifiers, subscription_oversample
 from martwright.plans.subscriptions.models import NUMERIC
-from tests.support import keyed, rows, stated, write_source
+from tests.support import keyed, published, rows, stated, write_source
 
 
 def test_a_score_on_the_threshold_is_predicted_positive(spark):
@@ -83,7 +83,7 @@ def test_oversampling_balances_the_classes_between_true_neighbours(spark, rough_
 
 def test_subscription_classifiers_rank_test_users_well(spark, large_tables, tmp_path):
     found = subscription_classifiers(spark, large_tables, str(tmp_path)).toPandas()
-    reported = keyed(spark.read.parquet(str(tmp_path / "classifier_scores")), "model_name")
+    reported = keyed(published(spark, tmp_path, "classifier_scores"), "model_name")
     test_users = set(stated(large_tables, "ab_unit_table").query("user_id % 5 == 0").user_id)
     assert set(reported) == {"logistic", "forest", "boosted"}
     for name, users in found.groupby("model_name"):
@@ -92,7 +92,7 @@ def test_subscription_classifiers_rank_test_users_well(spark, large_tables, tmp_
         assert (users.predicted == (users.probability >= users.threshold)).all()
         assert (np.sign(np.subtract.outer(score[positive], score[~positive])).mean() + 1) / 2 >= 0.7
         assert reported[name].recall == pytest.approx(users.predicted[positive].mean())
-    importances = spark.read.parquet(str(tmp_path / "boosted_importances")).toPandas().sort_values("importance_rank")
+    importances = published(spark, tmp_path, "boosted_importances").toPandas().sort_values("importance_rank")
     assert importances.importance.sum() == pytest.approx(1) and importances.feature.iloc[0] == "clicks_yearly"
 
 
@@ -110,5 +110,5 @@ def test_demand_models_beat_any_constant(spark, large_tables, tmp_path):
     errors = ((np.log1p(found.predicted) - np.log1p(found.demand)) ** 2).groupby(found.model_rank).mean() ** 0.5
     assert np.allclose(errors, found.groupby("model_rank").rmsle.max()) and errors.is_monotonic_increasing
     assert errors[1] <= 0.9 * np.log1p(held_out.demand).std(ddof=0)
-    forest = spark.read.parquet(str(tmp_path / "tuned_forest")).toPandas()
+    forest = published(spark, tmp_path, "tuned_forest").toPandas()
     assert forest.importance.sum() == pytest.approx(1) and forest.max_depth.nunique() == 1
