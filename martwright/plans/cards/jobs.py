@@ -49,35 +49,34 @@ def card_principal_components(spark: SparkSession, source_dir: str) -> DataFrame
 
 def card_segmentation(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Segment the customers by behaviour, and publish the assignments, the segments' profiles and the model."""
-    warehouse = Warehouse(spark, output_dir)
-    scored = segments.segment_customers(_customers(spark, source_dir), warehouse.path("segment_model"))
-    assignments = scored.drop(*FEATURES)
-    warehouse.export_csv(segment_assignments=assignments, segment_profiles=segments.segment_profiles(scored))
+    with Warehouse(spark, output_dir).release() as release:
+        scored = segments.segment_customers(_customers(spark, source_dir), release)
+        assignments = scored.drop(*FEATURES)
+        release.export_csv(segment_assignments=assignments, segment_profiles=segments.segment_profiles(scored))
     return assignments
 
 
 def card_segment_profiles(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe each customer segment by its size and by how each feature departs from the average."""
-    model_path = Warehouse(spark, output_dir).path("segment_model")
-    scored = segments.segment_customers(_customers(spark, source_dir), model_path, silhouettes=False)
+    scored = segments.segment_customers(_customers(spark, source_dir), Warehouse(spark, output_dir), silhouettes=False)
     return segments.segment_profiles(scored)
 
 
 def card_segment_scoring(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, model_path: str | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Assign every customer, unseen ones included, to a segment with a saved model, and export the assignments.
 
-    With a ``model_path`` nothing is fitted. Without one, a model is first fitted and saved for the established
-    customers alone; those whose id ends in 0 or 5 are treated as new.
+    With a ``model_dir``, the output folder of an earlier run, nothing is fitted. Without one, a model is first fitted
+    and saved for the established customers alone; those whose id ends in 0 or 5 are treated as new.
     """
     warehouse = Warehouse(spark, output_dir)
     customers = _with_arrival(_customers(spark, source_dir))
     established = customers.where("NOT is_new")
-    if model_path is None and not established.isEmpty():
-        model_path = warehouse.path("segment_model")
-        segments.train_segment_model(established, model_path)
-    assignments = segments.score_with_saved_model(customers, model_path).select(
+    if model_dir is None and not established.isEmpty():
+        segments.train_segment_model(established, warehouse)
+        model_dir = warehouse.root
+    assignments = segments.score_with_saved_model(customers, model_dir).select(
         KEY, "is_new", "point", "segment_no", "segment_name", "distance", "confidence_margin"
     )
     warehouse.export_csv(segment_assignments=assignments)
@@ -88,13 +87,13 @@ def card_segment_drift(
     spark: SparkSession,
     source_dir: str,
     output_dir: str | None = None,
-    model_path: str | None = None,
+    model_dir: str | None = None,
     batch_dir: str | None = None,
 ) -> DataFrame:
     """Check whether new customers have drifted from those that the segments were fitted to, feature by feature.
 
     The source's customers are the baseline and those of ``batch_dir`` the new batch; without one, the source is split
-    as in ``card_segment_scoring``. Without a ``model_path``, a model is first fitted to the baseline. Beside the bins,
+    as in ``card_segment_scoring``. Without a ``model_dir``, a model is first fitted to the baseline. Beside the bins,
     the job publishes each segment's share in both groups, and a verdict on retraining with both mean silhouettes.
     """
     warehouse, baseline = Warehouse(spark, output_dir), _customers(spark, source_dir)
@@ -102,12 +101,12 @@ def card_segment_drift(
         batch = _customers(spark, batch_dir)
     else:
         baseline, batch = (_with_arrival(baseline).where(group) for group in ("NOT is_new", "is_new"))
-    if model_path is None:
+    if model_dir is None:
         if baseline.isEmpty():
             return warehouse.write("feature_drift", stability_index(baseline, batch, FEATURES))
-        model_path = warehouse.path("segment_model")
-        segments.train_segment_model(baseline, model_path)
-    return warehouse.write_all(**monitoring.monitor_segments(model_path, baseline, batch)._asdict())[0]
+        segments.train_segment_model(baseline, warehouse)
+    model = segments.SegmentModel.load(Warehouse(spark, model_dir or warehouse.root))
+    return warehouse.write_all(**monitoring.monitor_segments(model, baseline, batch)._asdict())[0]
 
 
 def card_mixture_segments(spark: SparkSession, source_dir: str, form: str = "diag") -> DataFrame:

@@ -23,13 +23,12 @@ class DriftReport(NamedTuple):
     drift_verdict: DataFrame
 
 
-def monitor_segments(model_path: str, baseline: DataFrame, batch: DataFrame) -> DriftReport:
+def monitor_segments(model: SegmentModel, baseline: DataFrame, batch: DataFrame) -> DriftReport:
     """Compare any batch of customers with a saved model's baseline, fitting nothing.
 
     Retraining is due if any feature has drifted. Each group's mean silhouette shows whether the segments still fit it.
     """
     spark = baseline.sparkSession
-    model = SegmentModel.load(spark, model_path)
     known, new = model.score(baseline), model.score(batch)
     drift, (known_sizes, known_silhouette), (new_sizes, new_silhouette) = in_parallel(
         spark,

@@ -1,10 +1,9 @@
 """The segmentation model: fitting it, saving it, scoring customers with it and profiling its segments."""
 
-import json
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.aggregates import population_std
@@ -22,8 +21,11 @@ from martwright.operators.reshape import melt_numbers, small_table
 from martwright.operators.scaling import FeatureScale
 from martwright.plans.cards.features import FEATURES, KEY, SEGMENT_RECIPE, Preprocessing, fit_recipes, point_table
 from martwright.runtime import checkpoint
+from martwright.sources.files import read_document, write_document
+from martwright.sources.warehouse import Warehouse
 
 SEGMENTS = 5
+MODEL = "segment_model"
 
 _ASSIGNMENT = {
     "segment_no": "int",
@@ -64,15 +66,14 @@ class SegmentModel:
         name = F.element_at(F.lit(self.names), F.col("segment_no"))
         return _with_nearest(points, self.centres).withColumn("segment_name", name)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as one JSON document, replacing an earlier model."""
-        document = json.dumps(asdict(self), default=np.ndarray.tolist)
-        small_table(spark, [(document,)], "value string").write.mode("overwrite").text(f"{path}/parameters")
+    def save(self, warehouse: Warehouse) -> None:
+        """Publish the model as one JSON document, in place of an earlier one."""
+        warehouse.publish(MODEL, lambda folder: write_document(warehouse.spark, f"{folder}/model.json", asdict(self)))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "SegmentModel":
-        """Read a model that ``save`` wrote."""
-        document = json.loads(spark.read.text(f"{path}/parameters").first().value)
+    def load(cls, warehouse: Warehouse, version: str | None = None) -> "SegmentModel":
+        """The current or an earlier version of the saved model."""
+        document = read_document(warehouse.spark, f"{warehouse.location(MODEL, version)}/model.json")
         scaler, parts = document["preprocessing"]["scaler"], document["preprocessing"]["components"]
         loadings = np.reshape(parts["loadings"], (-1, len(scaler)))
         components = Components(
@@ -106,18 +107,17 @@ def _name(number: int, traits: np.ndarray) -> str:
     return f"S{number}: " + ", ".join(f"{'high' if traits[at] > 0 else 'low'} {FEATURES[at]}" for at in marked)
 
 
-def segment_customers(customers: DataFrame, model_path: str, silhouettes: bool = True) -> DataFrame:
+def segment_customers(customers: DataFrame, warehouse: Warehouse, silhouettes: bool = True) -> DataFrame:
     """Fit and save the model, then add each customer's segment, confidence and, if wanted, silhouette.
 
     Customers are scored with the reloaded model, which shows that what was saved is enough to score new ones.
     """
-    spark = customers.sparkSession
     if customers.isEmpty():
         return _unassigned(customers)
     fitted = fit_recipes(customers, [SEGMENT_RECIPE])
     with point_table(customers, fitted, FEATURES) as points:
-        SegmentModel.fit(points, fitted[SEGMENT_RECIPE]).save(spark, model_path)
-        model = SegmentModel.load(spark, model_path)
+        SegmentModel.fit(points, fitted[SEGMENT_RECIPE]).save(warehouse)
+        model = SegmentModel.load(warehouse)
         scored = model.score(points.keyed)
         if silhouettes:
             (outline,) = outline_clusters(points, [Centres(SEGMENT_RECIPE, model.centres)], LANDMARKS_FOR_EACH)
@@ -126,20 +126,20 @@ def segment_customers(customers: DataFrame, model_path: str, silhouettes: bool =
         return checkpoint(scored.select(KEY, *FEATURES, *(name for name in _ASSIGNMENT if name in scored.columns)))
 
 
-def train_segment_model(customers: DataFrame, model_path: str) -> None:
+def train_segment_model(customers: DataFrame, warehouse: Warehouse) -> None:
     """Fit the preprocessing and the segments to these customers, of whom there must be some, and save the model."""
     if customers.isEmpty():
         raise DataError("there are no customers to fit the segments to")
     fitted = fit_recipes(customers, [SEGMENT_RECIPE])
     with point_table(customers, fitted) as points:
-        SegmentModel.fit(points, fitted[SEGMENT_RECIPE]).save(customers.sparkSession, model_path)
+        SegmentModel.fit(points, fitted[SEGMENT_RECIPE]).save(warehouse)
 
 
-def score_with_saved_model(customers: DataFrame, model_path: str | None) -> DataFrame:
+def score_with_saved_model(customers: DataFrame, model_dir: str | None) -> DataFrame:
     """Add each customer's ``point`` and segment under a saved model, fitting nothing; nulls if there is no model."""
-    if model_path is None:
+    if model_dir is None:
         return _unassigned(customers).withColumn("point", F.lit(None).cast("array<double>"))
-    scored = SegmentModel.load(customers.sparkSession, model_path).score(customers)
+    scored = SegmentModel.load(Warehouse(customers.sparkSession, model_dir)).score(customers)
     return scored.withColumnRenamed(SEGMENT_RECIPE, "point")
 
 

@@ -22,13 +22,14 @@ LOW_SCORE = 6
 
 def boxoffice_daily_ingest(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten the landed daily charts into a typed table, export it, and record the days that failed."""
-    fetches, warehouse = _fetches(spark, source_dir), Warehouse(spark, output_dir)
+    fetches = _fetches(spark, source_dir)
     parsed = store(classify(fetches.where(F.col("feed") == charts.FEED)).drop("body", "payload"))
-    chart, _ = warehouse.write_all(
-        daily_chart=charts.chart_rows(latest_good(parsed)).drop("fetch_id"),
-        failed_chart_days=charts.failed_days(parsed),
-    )
-    warehouse.export_csv(daily_chart=chart)
+    with Warehouse(spark, output_dir).release() as release:
+        chart, _ = release.write_all(
+            daily_chart=charts.chart_rows(latest_good(parsed)).drop("fetch_id"),
+            failed_chart_days=charts.failed_days(parsed),
+        )
+        release.export_csv(daily_chart=chart)
     return chart
 
 

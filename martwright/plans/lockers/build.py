@@ -1,6 +1,5 @@
 """Publishing and testing the whole locker warehouse."""
 
-import uuid
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -11,8 +10,9 @@ from martwright.operators.datatests import TableTests, accepted_values, all_viol
 from martwright.plans.lockers import decisions, districts, facilities, registry, sheets, trends
 from martwright.plans.lockers.models import LockerModels
 from martwright.plans.lockers.periods import PERIODS
+from martwright.sources.database import Database, write_as
 from martwright.sources.tables import read_tables
-from martwright.sources.warehouse import Warehouse, publish_view, row_and_key_counts
+from martwright.sources.warehouse import Warehouse, row_and_key_counts
 
 SOURCES = ("web_fetches", "locker_sheets", "household_rows", "district_shapes")
 
@@ -44,41 +44,42 @@ TABLES = {
 
 
 class PublishedModels(LockerModels):
-    """The locker models, each written as a warehouse table and read back; staging tables also become views.
+    """The locker models, each written into an open release of the warehouse and read back."""
 
-    A finished table is tagged with the ``build_id``. A build that is started again under the same id keeps those
-    tables and writes the rest; any other id replaces everything.
-    """
-
-    def __init__(self, warehouse: Warehouse, source_dir: str, build_id: str | None = None):
-        super().__init__(warehouse.spark, source_dir)
-        self.warehouse = warehouse
-        self.build_id = build_id or uuid.uuid4().hex
-        # All sources are opened first, so that a missing column stops the build before it replaces anything.
+    def __init__(self, release: Warehouse, source_dir: str):
+        super().__init__(release.spark, source_dir)
+        self.release = release
+        # All sources are opened first, so that a missing column stops the build before it writes anything.
         self.source = dict(zip(SOURCES, read_tables(self.spark, source_dir, *SOURCES), strict=True)).get
 
     def keep(self, name: str, build: Callable[[], DataFrame], shared: bool = False) -> DataFrame:
-        """Publish a model's table, unless this build has already finished it."""
+        """Write a model, unless an earlier attempt at this release has finished it."""
         table = TABLES[name].name
-        if self.warehouse.tag(table) == self.build_id:
-            published = self.warehouse.read(table)
-        else:
-            published = self.warehouse.write(table, build(), self.build_id)
-        return publish_view(table, published) if table.startswith("staging_") else published
-
-
-def build_warehouse(warehouse: Warehouse, source_dir: str, build_id: str | None = None) -> DataFrame:
-    """Publish every model, record the data tests and the load counts, and return the dashboard table."""
-    models = PublishedModels(warehouse, source_dir, build_id)
-    models.prepare("locations", "histories", "demand", "boundaries")
-    models.prepare("master", "district_trends")
-    models.prepare("dashboard", "panel", "period_metrics", "overall_trend")
-
-    suites = [*table_tests(models), source_count_tests(models)]
-    loaded = {table.name: (getattr(models, model), table.key) for model, table in TABLES.items()}
-    violations, _ = warehouse.write_all(test_violations=all_violations(suites), load_counts=row_and_key_counts(loaded))
-    warehouse.write("test_results", summarize(suites, violations))
-    return models.dashboard
+        if self.release.is_staged(table):
+            return self.release.read(table)
+        return write_as(self.release, table, build(), "view" if table.startswith("staging_") else "table")
+
+
+def build_warehouse(warehouse: Warehouse, source_dir: str, database: str, build_id: str | None = None) -> DataFrame:
+    """Build every model, record the data tests and the load counts, and return the dashboard table.
+
+    All of it is one release, so the marts never mix two builds. It is then listed in the catalog's ``database``: the
+    staging layer as views and the rest as tables.
+    """
+    with warehouse.release(build_id) as release:
+        models = PublishedModels(release, source_dir)
+        models.prepare("locations", "histories", "demand", "boundaries")
+        models.prepare("master", "district_trends")
+        models.prepare("dashboard", "panel", "period_metrics", "overall_trend")
+
+        suites = [*table_tests(models), source_count_tests(models)]
+        loaded = {table.name: (getattr(models, model), table.key) for model, table in TABLES.items()}
+        reports = {"test_violations": all_violations(suites), "load_counts": row_and_key_counts(loaded)}
+        violations, _ = release.write_all(**reports)
+        release.write("test_results", summarize(suites, violations))
+    published = Database(warehouse, database)
+    published.attach([*loaded, *reports, "test_results"])
+    return published.table(TABLES["dashboard"].name)
 
 
 def table_tests(models: LockerModels) -> list[TableTests]:

@@ -21,14 +21,18 @@ from martwright.sources.warehouse import Warehouse, publish_view, row_and_key_co
 
 
 def locker_warehouse_build(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, build_id: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    build_id: str | None = None,
+    database: str = "lockers",
 ) -> DataFrame:
-    """Build, test and publish the whole warehouse, and return the district dashboard table.
+    """Build, test and publish the whole warehouse as a database, and return the district dashboard table.
 
-    Failed data tests are recorded and remove no rows. To restart a stopped build without redoing its finished
-    tables, give both runs the same ``build_id``.
+    Failed data tests are recorded and remove no rows. A stopped build leaves the earlier one whole; to restart it
+    without redoing its finished tables, give both runs the same ``build_id``.
     """
-    return build_warehouse(Warehouse(spark, output_dir), source_dir, build_id)
+    return build_warehouse(Warehouse(spark, output_dir), source_dir, database, build_id)
 
 
 def locker_build_reconcile(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,8 +44,9 @@ def locker_build_reconcile(spark: SparkSession, source_dir: str, output_dir: str
     builds = [Warehouse(spark, warehouse.path(name)) for name in ("first_build", "current_build")]
     sources = [models.before_refetches(), models]
     in_parallel(spark, (partial(revisions.store_build, *pair) for pair in zip(sources, builds, strict=True)))
-    differences = warehouse.write("build_differences", revisions.compare_builds(*builds))
-    warehouse.write("build_verdicts", revisions.verdicts(differences))
+    with warehouse.release() as release:
+        differences = release.write("build_differences", revisions.compare_builds(*builds))
+        release.write("build_verdicts", revisions.verdicts(differences))
     return differences
 
 
@@ -51,11 +56,12 @@ def locker_registry_ingest(
     """Turn landed registry pages into one row per locker, and quarantine the entries that cannot be used."""
     entries = checkpoint(registry.registry_entries(read_table(spark, source_dir, "web_fetches")))
     stamp = F.lit(run_date).cast("date") if run_date else F.current_date()
-    locations, _ = Warehouse(spark, output_dir).write_all(
-        locker_locations=registry.locations(entries).withColumn("run_date", stamp),
-        registry_quarantine=entries.where("reject_reason IS NOT NULL"),
-    )
-    require_unique(locations, ["locker_id"], "locker_locations")
+    with Warehouse(spark, output_dir).release() as release:
+        locations, _ = release.write_all(
+            locker_locations=registry.locations(entries).withColumn("run_date", stamp),
+            registry_quarantine=entries.where("reject_reason IS NOT NULL"),
+        )
+        require_unique(locations, ["locker_id"], "locker_locations")
     return locations.drop("run_date")
 
 
@@ -79,10 +85,10 @@ def sheet_reconcile(spark: SparkSession, source_dir: str, output_dir: str | None
     paired = sheets.paired_sheets(LockerModels(spark, source_dir).clean_sheets)
     names = (f"coalesce(occupancy.{name}, usage.{name}) AS {name}" for name in ("district", "facility_name"))
     compared = compare_sides(paired, *sheets.SHEETS, flags).selectExpr("locker_stat_id", *names, "presence", *flags)
-    warehouse = Warehouse(spark, output_dir)
-    differences = warehouse.write("sheet_differences", compared)
-    counts = differences.agg(*(F.count_if(flag).alias(column) for flag, column in flags.items()))
-    warehouse.write("sheet_difference_counts", counts.unpivot([], counts.columns, "column_name", "differences"))
+    with Warehouse(spark, output_dir).release() as release:
+        differences = release.write("sheet_differences", compared)
+        counts = differences.agg(*(F.count_if(flag).alias(column) for flag, column in flags.items()))
+        release.write("sheet_difference_counts", counts.unpivot([], counts.columns, "column_name", "differences"))
     return differences
 
 
@@ -104,9 +110,9 @@ def usage_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def household_demand_bands(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean the household statistics and roll their age groups up into demand bands per district."""
-    warehouse = Warehouse(spark, output_dir)
-    ages = warehouse.write("household_ages", LockerModels(spark, source_dir).household_ages)
-    return warehouse.write("household_demand", households.demand_bands(ages))
+    with Warehouse(spark, output_dir).release() as release:
+        ages = release.write("household_ages", LockerModels(spark, source_dir).household_ages)
+        return release.write("household_demand", households.demand_bands(ages))
 
 
 def household_source_checks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -116,9 +122,9 @@ def household_source_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def district_boundary_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate the projected district shapes and publish them in degrees with area, bounds and centroid."""
-    warehouse = Warehouse(spark, output_dir)
-    boundaries = warehouse.write("district_boundaries", LockerModels(spark, source_dir).boundaries)
-    warehouse.write("invalid_shapes", boundaries.where("NOT is_valid").select("district_code", "district"))
+    with Warehouse(spark, output_dir).release() as release:
+        boundaries = release.write("district_boundaries", LockerModels(spark, source_dir).boundaries)
+        release.write("invalid_shapes", boundaries.where("NOT is_valid").select("district_code", "district"))
     return boundaries
 
 
@@ -127,41 +133,43 @@ def district_map_geometry(spark: SparkSession, source_dir: str, output_dir: str
 
     A map joins on the district's name, so the job also reports the names that repeat and the districts it cannot draw.
     """
-    warehouse = Warehouse(spark, output_dir)
-    geometry = warehouse.write("district_geometry", map_geometry(read_table(spark, source_dir, "district_shapes")))
-    missing = geometry.where("district_geom IS NULL OR district_centroid IS NULL")
-    warehouse.write_all(
-        districts_without_geometry=missing.select("district_code", "district"),
-        repeated_district_names=repeated_keys(geometry.where("district IS NOT NULL"), ["district"]),
-    )
+    with Warehouse(spark, output_dir).release() as release:
+        geometry = release.write("district_geometry", map_geometry(read_table(spark, source_dir, "district_shapes")))
+        missing = geometry.where("district_geom IS NULL OR district_centroid IS NULL")
+        release.write_all(
+            districts_without_geometry=missing.select("district_code", "district"),
+            repeated_district_names=repeated_keys(geometry.where("district IS NOT NULL"), ["district"]),
+        )
     return geometry
 
 
 def facility_master(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match the registry to the usage history, giving one master record per facility with its lifecycle status."""
     models = LockerModels(spark, source_dir)
-    master = Warehouse(spark, output_dir).write("facility_master", models.master)
-    registered, recorded = in_parallel(spark, [models.locations.count, models.histories.count])
-    require_invariants(
-        master,
-        "facility_master",
-        ids_unique="count(*) = count(DISTINCT facility_entity_id)",
-        registry_preserved=f"count(locker_id) = {registered}",
-        histories_preserved=f"count(locker_stat_id) = {recorded}",
-    )
+    with Warehouse(spark, output_dir).release() as release:
+        master = release.write("facility_master", models.master)
+        registered, recorded = in_parallel(spark, [models.locations.count, models.histories.count])
+        require_invariants(
+            master,
+            "facility_master",
+            ids_unique="count(*) = count(DISTINCT facility_entity_id)",
+            registry_preserved=f"count(locker_id) = {registered}",
+            histories_preserved=f"count(locker_stat_id) = {recorded}",
+        )
     return master
 
 
 def facility_period_metrics(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every facility and period comparable usage rates, its master status and quality flags."""
     models = LockerModels(spark, source_dir)
-    metrics = Warehouse(spark, output_dir).write("facility_period_metrics", models.period_metrics)
-    require_invariants(
-        metrics,
-        "facility_period_metrics",
-        key_unique="count(*) = count(DISTINCT locker_stat_id, period)",
-        panel_preserved=f"count(*) = {models.histories.count() * len(PERIODS)}",
-    )
+    with Warehouse(spark, output_dir).release() as release:
+        metrics = release.write("facility_period_metrics", models.period_metrics)
+        require_invariants(
+            metrics,
+            "facility_period_metrics",
+            key_unique="count(*) = count(DISTINCT locker_stat_id, period)",
+            panel_preserved=f"count(*) = {models.histories.count() * len(PERIODS)}",
+        )
     return metrics
 
 
@@ -177,9 +185,10 @@ def district_demand_supply(spark: SparkSession, source_dir: str, output_dir: str
 
 def district_diagnostic(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Place districts in a pressure-by-utilisation quadrant, holding back those with poor data."""
-    diagnosis = Warehouse(spark, output_dir).write("district_diagnostic", LockerModels(spark, source_dir).diagnosis)
     misplaced = f"usage_coverage_pct < {districts.MIN_COVERAGE_PCT} AND diagnostic_group_code != 'DATA_CHECK'"
-    require_none(diagnosis.where(misplaced), "a district with low coverage was placed in a quadrant")
+    with Warehouse(spark, output_dir).release() as release:
+        diagnosis = release.write("district_diagnostic", LockerModels(spark, source_dir).diagnosis)
+        require_none(diagnosis.where(misplaced), "a district with low coverage was placed in a quadrant")
     return diagnosis.selectExpr(
         "district", "pressure_median", "utilization_median", "diagnostic_group_code", "pressure_percentile",
         "utilization_percentile", "data_confidence", "has_data_caution",
@@ -188,18 +197,20 @@ def district_diagnostic(spark: SparkSession, source_dir: str, output_dir: str |
 
 def balanced_panel_trend(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Track usage over time on only the facilities that were observed in every period."""
-    trend = Warehouse(spark, output_dir).write("balanced_panel_trend", LockerModels(spark, source_dir).overall_trend)
     same_count = "min(balanced_facility_count) <=> max(balanced_facility_count)"
-    require_invariants(trend, "balanced_panel_trend", same_facilities_in_every_period=same_count)
+    with Warehouse(spark, output_dir).release() as release:
+        trend = release.write("balanced_panel_trend", LockerModels(spark, source_dir).overall_trend)
+        require_invariants(trend, "balanced_panel_trend", same_facilities_in_every_period=same_count)
     return trend
 
 
 def district_trend(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Class each district's long-term and recent usage trend on the balanced panel."""
     models = LockerModels(spark, source_dir)
-    trend = Warehouse(spark, output_dir).write("district_trend", models.district_trends)
     placed = trends.balanced(models.histories).where("district IS NOT NULL").count()
-    require_invariants(trend, "district_trend", districts_add_up=f"nvl(sum(balanced_facility_count), 0) = {placed}")
+    with Warehouse(spark, output_dir).release() as release:
+        trend = release.write("district_trend", models.district_trends)
+        require_invariants(trend, "district_trend", districts_add_up=f"nvl(sum(balanced_facility_count), 0) = {placed}")
     return trend
 
 
@@ -232,10 +243,10 @@ def district_final_action(spark: SparkSession, source_dir: str, output_dir: str
         "district", "diagnostic_group_code", "final_action_code", "action_tier", "evidence_strength",
         "decision_rationale",
     ]
-    warehouse = Warehouse(spark, output_dir)
     decided = LockerModels(spark, source_dir).decisions.select(*columns, "has_signal_conflict")
-    final = warehouse.write("district_final_action", decided)
-    warehouse.write("weak_top_tier", final.where(f"action_tier = 1 AND {decisions.WEAKLY_SUPPORTED}"))
+    with Warehouse(spark, output_dir).release() as release:
+        final = release.write("district_final_action", decided)
+        release.write("weak_top_tier", final.where(f"action_tier = 1 AND {decisions.WEAKLY_SUPPORTED}"))
     return final.select(*columns)
 
 
@@ -263,16 +274,18 @@ def facility_peer_position(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def district_performance_summary(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarise how unevenly each district's facilities perform, and publish the summary with its detail."""
-    models, warehouse = LockerModels(spark, source_dir), Warehouse(spark, output_dir)
+    models = LockerModels(spark, source_dir)
     metrics, _ = models.prepare("period_metrics", "demand")
-    detail, decided = in_parallel(
-        spark,
-        [lambda: warehouse.write("facility_performance", facilities.peer_positions(metrics)), lambda: models.decisions],
-    )
-    summary = warehouse.write("district_performance", facilities.performance_summary(detail, decided))
-    warehouse.export_csv(facility_performance=detail, district_performance=summary)
-    loaded = {"facility_performance": (detail, ["locker_stat_id"]), "district_performance": (summary, ["district"])}
-    warehouse.write("performance_load_counts", row_and_key_counts(loaded))
+    with Warehouse(spark, output_dir).release() as release:
+
+        def rank_facilities() -> DataFrame:
+            return release.write("facility_performance", facilities.peer_positions(metrics))
+
+        detail, decided = in_parallel(spark, [rank_facilities, lambda: models.decisions])
+        summary = release.write("district_performance", facilities.performance_summary(detail, decided))
+        release.export_csv(facility_performance=detail, district_performance=summary)
+        loaded = {"facility_performance": (detail, ["locker_stat_id"]), "district_performance": (summary, ["district"])}
+        release.write("performance_load_counts", row_and_key_counts(loaded))
     return summary
 
 

@@ -24,12 +24,12 @@ _SEARCH_RESULTS = ["candidate", "status", "forecast", "validation_mae", "candida
 
 def vehicle_forecast_run(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from sales rows, through checks, model selection and backtests, to next year's forecast with intervals."""
-    sales, warehouse = read_table(spark, source_dir, "vehicle_months"), Warehouse(spark, output_dir)
+    sales = read_table(spark, source_dir, "vehicle_months")
     monthly = checkpoint(series.monthly_series(sales))
     arrays = checkpoint(series.unit_arrays(monthly))
 
-    def describe() -> None:
-        warehouse.export_csv(
+    def describe(release: Warehouse) -> None:
+        release.export_csv(
             source_issues=series.source_issues(sales, monthly),
             monthly_series=series.with_changes(monthly),
             seasonality_evidence=diagnostics.select_season(before_test(arrays), KEY),
@@ -37,21 +37,22 @@ def vehicle_forecast_run(spark: SparkSession, source_dir: str, output_dir: str |
             factor_correlations=series.factor_correlations(monthly.where(IS_TOTAL)),
         )
 
-    def forecast() -> DataFrame:
+    def forecast(release: Warehouse) -> DataFrame:
         hierarchy = Hierarchy(_forecastable(arrays))
         outlook = checkpoint(hierarchy.outlook())
         approaches = hierarchy.approaches().select("approach", "component_count", *diagnostics.error_measures())
-        warehouse.export_csv(
+        release.export_csv(
             model_comparison=hierarchy.family_report(), hierarchy_comparison=approaches, forecast=outlook
         )
         champion = hierarchy.families.where("is_champion")
         summary = champion.selectExpr("period", "family AS best_family", "candidate AS best_model")
         best = approaches.selectExpr("min_by(approach, mae) AS best_approach", "min(mae) AS best_approach_mae")
         ahead = outlook.selectExpr("max(forecast_total) AS forecast_total", "max(growth_pct) AS growth_pct")
-        warehouse.export_json("summary", with_scalars(with_scalars(summary, best), ahead))
+        release.export_json("summary", with_scalars(with_scalars(summary, best), ahead))
         return outlook
 
-    return in_parallel(spark, [forecast, describe])[0]
+    with Warehouse(spark, output_dir).release() as release:
+        return in_parallel(spark, [lambda: forecast(release), lambda: describe(release)])[0]
 
 
 def vehicle_monthly_series(spark: SparkSession, source_dir: str) -> DataFrame:

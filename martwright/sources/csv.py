@@ -32,7 +32,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.options(**options).schema(in_file_order).csv(path).toDF(*names).select(*declared.names)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write UTF-8 part files with a header each. Nested values become JSON text."""
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write UTF-8 part files with a header each into a new folder. Nested values become JSON text."""
     nested = {field.name: F.to_json(field.name) for field in df.schema if not isinstance(field.dataType, AtomicType)}
-    df.withColumns(nested).write.mode(mode).options(**DIALECT).csv(path)
+    df.withColumns(nested).write.options(**DIALECT).csv(path)

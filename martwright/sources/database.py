@@ -1,7 +1,7 @@
 """A warehouse's tables under names in Spark's session catalog, so that SQL can list, describe and query them."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
 from typing import Literal
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from martwright.operators.checks import DataError
 from martwright.operators.reshape import small_table, union_all
 from martwright.runtime import in_parallel
-from martwright.sources.files import exists, read_document, write_document
+from martwright.sources.files import exists, holds_file, read_document, write_document
 from martwright.sources.warehouse import Warehouse
 
 Kind = Literal["table", "view"]
@@ -20,6 +20,17 @@ Kind = Literal["table", "view"]
 _VIEW = "_view.json"
 
 
+def write_as(warehouse: Warehouse, name: str, rows: DataFrame, kind: Kind) -> DataFrame:
+    """Write rows that a database will list as a table or as a view, and return them, read back."""
+
+    def fill(folder: str) -> None:
+        rows.write.parquet(folder)
+        if kind == "view":
+            write_document(warehouse.spark, f"{folder}/{_VIEW}", {"query": None})
+
+    return warehouse.spark.read.schema(rows.schema).parquet(warehouse.publish(name, fill))
+
+
 class Database:
     """The catalog database ``name``, whose tables are the current versions of those in a warehouse.
 
@@ -40,32 +51,40 @@ class Database:
         """
         if kind not in ("table", "view"):
             raise ValueError(f"a result is published as a table or a view, not as {kind!r}")
-        query = result if isinstance(result, str) else None
+        name, is_query = self._replaceable(name), isinstance(result, str)
         # A query that cannot be resolved fails here, before anything is committed.
-        rows, name = self.sql(query) if query else result, _plain(name)
-        self._kind(name)
-
-        def fill(folder: str) -> None:
-            if kind == "table" or not query:
-                rows.write.parquet(folder)
-            if kind == "view":
-                write_document(self.spark, f"{folder}/{_VIEW}", {"query": query})
-
-        self._register(name, self.warehouse.publish(name, fill))
+        rows = self.sql(result) if is_query else result
+        if is_query and kind == "view":
+            view = {"query": result}
+            self.warehouse.publish(name, lambda folder: write_document(self.spark, f"{folder}/{_VIEW}", view))
+        else:
+            write_as(self.warehouse, name, rows, kind)
+        self.attach([name])
         return self.table(name)
 
     def publish_tables(self, **tables: DataFrame) -> list[DataFrame]:
-        """Publish several independent frames at once."""
-        return in_parallel(self.spark, (partial(self.publish, name, df) for name, df in tables.items()))
-
-    def attach(self) -> None:
-        """Register everything that the warehouse holds: tables first, then each view once those that it uses are there."""
-        waiting = {name: self.warehouse.location(name) for name in self.warehouse.names()}
-        queries = {name: (self._view(folder) or {}).get("query") or "" for name, folder in waiting.items()}
-        mentions = {name: set(re.findall(r"\w+", query.lower())) - {name} for name, query in queries.items()}
+        """Publish several independent frames in one release: if one of them fails, no name changes."""
+        names = list(map(self._replaceable, tables))
+        self.warehouse.write_all(**dict(zip(names, tables.values(), strict=True)))
+        self.attach(names)
+        return list(map(self.table, names))
+
+    def attach(self, names: Iterable[str] | None = None) -> None:
+        """Register the current versions of some names, by default of all tables and views that the warehouse holds.
+
+        Stored rows come first, and then each view of a query once the names that it mentions are there.
+        """
+        folders = {name: self.warehouse.location(name) for name in (self.warehouse.names() if names is None else names)}
+        views = {name: self._view(folder) for name, folder in folders.items()}
+        queries = {name: view["query"] for name, view in views.items() if view and view["query"]}
+        stored = (name for name in folders if name not in queries and self._holds_rows(folders[name]))
+        in_parallel(self.spark, (partial(self._register, name, folders[name], views[name]) for name in stored))
+        waiting = {name: set(re.findall(r"\w+", query.lower())) - {name} for name, query in queries.items()}
         while waiting:
-            name = min(waiting, key=lambda each: (len(mentions[each] & waiting.keys()), bool(queries[each])))
-            self._register(name, waiting.pop(name))
+            name = min(waiting, key=lambda each: len(waiting[each] & waiting.keys()))
+            del waiting[name]
+            with self._as_current():
+                self._register(name, folders[name], views[name])
 
     def table(self, name: str) -> DataFrame:
         """A table or view by name."""
@@ -93,17 +112,18 @@ class Database:
         entries = ", ".join(
             f"""named_struct('table_name', '{name}', 'column_name', {_literal(column.name)}, 'table_kind', '{kind}',
                 'column_position', {position}, 'data_type', {_literal(column.dataType)}, 'row_count', count(*),
-                'value_count', count(`{column.name.replace("`", "``")}`))"""
+                'value_count', count({_quoted(column.name)}))"""
             for position, column in enumerate(columns, 1)
         )
         return self.table(name).selectExpr(f"array({entries}) AS columns").selectExpr("inline(columns)")
 
-    def _register(self, name: str, folder: str) -> None:
-        target, view, before = self._qualified(name), self._view(folder), self._kind(name)
+    def _register(self, name: str, folder: str, view: dict | None) -> None:
+        target, before = self._qualified(name), self._kind(name)
         if view is not None:
             if before == "table":
                 self.spark.sql(f"DROP TABLE {target}")
-            self.sql(f"CREATE OR REPLACE VIEW {target} AS {view['query'] or f'SELECT * FROM parquet.`{folder}`'}")
+            query = view["query"] or f"SELECT * FROM parquet.{_quoted(folder)}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {target} AS {query}")
         elif before == "table" and self.table(name).dtypes == self.spark.read.parquet(folder).dtypes:
             self.spark.sql(f"ALTER TABLE {target} SET LOCATION {_literal(folder)}")
         else:
@@ -111,6 +131,14 @@ class Database:
                 self.spark.sql(f"DROP {before} {target}")
             self.spark.sql(f"CREATE TABLE {target} USING parquet LOCATION {_literal(folder)}")
 
+    def _replaceable(self, name: str) -> str:
+        self._kind(name)
+        return _plain(name)
+
+    def _holds_rows(self, folder: str) -> bool:
+        """Models and exports share the warehouse, but have no Parquet files at the top of their folders."""
+        return holds_file(self.spark, folder, ".parquet")
+
     def _kind(self, name: str) -> Kind | None:
         """What the name stands for now. A managed table is someone else's, and dropping it would delete its files."""
         if not self.spark.catalog.tableExists(self._qualified(name)):
@@ -143,5 +171,9 @@ def _plain(name: str) -> str:
     return name.lower()
 
 
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -3,6 +3,7 @@
 import json
 from contextlib import closing
 
+import numpy as np
 from pyspark.sql import SparkSession
 
 
@@ -30,11 +31,21 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in entries]
 
 
+def holds_file(spark: SparkSession, folder: str, suffix: str) -> bool:
+    """Whether a name in the folder ends in ``suffix``. The listing stops at the first."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        if entries.next().getPath().getName().endswith(suffix):
+            return True
+    return False
+
+
 def write_document(spark: SparkSession, path: str, document: dict) -> None:
-    """Write some settings as one JSON file, which must not exist yet."""
+    """Write some settings as one JSON file, which must not exist yet. NumPy arrays become lists."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, False)) as stream:
-        stream.write(json.dumps(document, indent=1).encode())
+        stream.write(json.dumps(document, indent=1, default=np.ndarray.tolist).encode())
 
 
 def read_document(spark: SparkSession, path: str) -> dict:

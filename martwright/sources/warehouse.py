@@ -1,7 +1,9 @@
-"""The folder in which a job publishes its tables, reports and exports."""
+"""The folder in which jobs publish their tables, models and exports, all or nothing."""
 
+import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,84 +12,124 @@ from martwright.operators.checks import DataError
 from martwright.operators.reshape import count_per_table
 from martwright.runtime import in_parallel, scratch_path
 from martwright.sources.csv import write_csv
-from martwright.sources.files import names_in, touch
+from martwright.sources.files import exists, names_in, touch
 
+_FINISHED = "_finished"
 _COMMITS = "_commits"
 
 
 class Warehouse:
-    """Parquet tables and models under one root, by name. Without a root, a new folder in the scratch space is used.
+    """Versioned outputs under one root, by name. Without a root, a new folder in the scratch space is used.
 
-    A write is all or nothing. It fills a new version folder, and then creates one empty file, named after that folder,
-    in ``_commits``. Readers take the latest version that has such a marker, so a job that stops at any point leaves
-    the earlier table as it was, and a query that is under way keeps its files. Nothing is renamed, which object stores
-    cannot do atomically, and nothing is deleted; ``superseded`` lists what an expiry rule may remove.
+    A write fills the new folder ``<name>/<number>-<release>`` and marks it as finished. It becomes current, together
+    with all else of its release, when the one empty file ``_commits/<release>`` is created. So a job that stops at any
+    point leaves the earlier outputs as they were, and a query that is under way keeps its files. Nothing is renamed,
+    which object stores cannot do atomically, and nothing is deleted; ``superseded`` lists what an expiry rule may
+    remove. Only one job at a time should write a name.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root or scratch_path(spark, "warehouse")
+        self._release_id: str | None = None
 
-    def path(self, name: str) -> str:
-        """The folder that holds everything of that name."""
-        return f"{self.root}/{name}"
+    @contextmanager
+    def release(self, release_id: str | None = None) -> Iterator["Warehouse"]:
+        """This warehouse with its writes held back: they are committed together if the ``with`` block ends normally.
 
-    def publish(self, name: str, fill: Callable[[str], None], tag: str = "") -> str:
-        """Have ``fill`` write a new version into the folder that it is given, commit it, and return that folder.
-
-        The version's name ends in ``tag``, by which a restarted job can recognise its own finished work.
+        Inside the block they can already be read, and so be tested before anyone else sees them. A restarted job finds
+        its finished work under the same ``release_id``. A release within a release is part of the outer one.
         """
-        number = max((int(version.partition("-")[0]) for version in self.versions(name)), default=0) + 1
-        version = f"{number:08}-{uuid.uuid4().hex[:12]}" + (tag and f"-{tag}")
-        fill(f"{self.path(name)}/{version}")
-        touch(self.spark, f"{self.path(name)}/{_COMMITS}/{version}")
+        if self._release_id:
+            yield self
+            return
+        if release_id is not None and not re.fullmatch(r"[A-Za-z0-9][\w.-]*", release_id, re.ASCII):
+            raise ValueError(f"{release_id!r} cannot be part of a folder's name")
+        staged = Warehouse(self.spark, self.root)
+        staged._release_id = release_id or uuid.uuid4().hex
+        yield staged
+        touch(self.spark, f"{self.root}/{_COMMITS}/{staged._release_id}")
+
+    def publish(self, name: str, fill: Callable[[str], None]) -> str:
+        """Have ``fill`` write a new version into the folder that it is given, and return that folder."""
+        number = max(map(_number_of, self._begun(name)), default=0) + 1
+        with self.release() as staged:
+            version = f"{number:08}-{staged._release_id}"
+            fill(f"{self.path(name)}/{version}")
+            touch(self.spark, f"{self.path(name)}/{_FINISHED}/{version}")
         return f"{self.path(name)}/{version}"
 
-    def versions(self, name: str) -> list[str]:
-        """The committed versions, oldest first."""
-        return sorted(names_in(self.spark, f"{self.path(name)}/{_COMMITS}"))
+    def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace a table, which ``df`` may itself read, and return it, read back."""
+        return self.spark.read.schema(df.schema).parquet(self.publish(name, df.write.parquet))
+
+    def write_all(self, **tables: DataFrame) -> list[DataFrame]:
+        """Replace several independent tables in one release and return them in order, read back."""
+        with self.release() as staged:
+            return in_parallel(self.spark, (partial(staged.write, name, df) for name, df in tables.items()))
+
+    def export_csv(self, **exports: DataFrame) -> None:
+        """Replace each export ``<name>.csv``, all in one release."""
+        fills = {f"{name}.csv": partial(write_csv, df) for name, df in exports.items()}
+        with self.release() as staged:
+            in_parallel(self.spark, (partial(staged.publish, name, fill) for name, fill in fills.items()))
+
+    def export_json(self, name: str, df: DataFrame) -> None:
+        """Replace the export ``<name>.json``, which has a line per row."""
+        self.publish(f"{name}.json", partial(df.write.json, ignoreNullFields=False))
 
-    def tag(self, name: str) -> str | None:
-        """The tag of the current version, or ``None`` if there is no version or it has no tag."""
-        parts = "".join(self.versions(name)[-1:]).split("-", 2)
-        return parts[2] if len(parts) == 3 else None
+    def read(self, name: str, version: str | None = None) -> DataFrame:
+        """The current or an earlier version of a table."""
+        return self.spark.read.parquet(self.location(name, version))
+
+    def path(self, name: str) -> str:
+        """The folder that holds all versions of that name."""
+        return f"{self.root}/{name}"
 
     def location(self, name: str, version: str | None = None) -> str:
-        """The folder of a committed version, by default the current one."""
-        wanted = [each for each in self.versions(name) if version in (None, each)]
-        if not wanted:
+        """The folder of a version, by default the current one."""
+        found = next((each for each in self._latest_first(name) if version in (None, each)), None)
+        if found is None:
             raise DataError(f"{self.path(name)}/{version or ''} is missing or was not written to the end")
-        return f"{self.path(name)}/{wanted[-1]}"
+        return f"{self.path(name)}/{found}"
+
+    def versions(self, name: str) -> list[str]:
+        """The versions that can be read, oldest first."""
+        return sorted(self._latest_first(name))
+
+    def names(self) -> list[str]:
+        """Everything that has a current version."""
+        listed = (name for name in sorted(names_in(self.spark, self.root)) if not name.startswith("_"))
+        return [name for name in listed if self._current(name)]
+
+    def is_staged(self, name: str) -> bool:
+        """Whether the open release has already finished a version of that name."""
+        return _release_of(self._current(name)) == self._release_id
 
     def superseded(self, name: str) -> list[str]:
         """The folders of the versions, finished or not, that were begun before the current one."""
-        current = "".join(self.versions(name)[-1:]).partition("-")[0]
-        return [f"{self.path(name)}/{each}" for each in sorted(names_in(self.spark, self.path(name))) if each < current]
+        current = self._current(name)
+        return [f"{self.path(name)}/{version}" for version in self._begun(name) if version < current]
 
-    def names(self) -> list[str]:
-        """Everything that has a committed version."""
-        return [name for name in sorted(names_in(self.spark, self.root)) if self.versions(name)]
+    def _begun(self, name: str) -> list[str]:
+        return sorted(each for each in names_in(self.spark, self.path(name)) if re.match(r"\d+-", each))
 
-    def write(self, name: str, df: DataFrame, tag: str = "") -> DataFrame:
-        """Replace a table, which ``df`` may itself read, and return it, read back."""
-        return self.spark.read.schema(df.schema).parquet(self.publish(name, df.write.parquet, tag))
+    def _current(self, name: str) -> str:
+        return next(self._latest_first(name), "")
 
-    def write_all(self, **tables: DataFrame) -> list[DataFrame]:
-        """Replace several independent tables at once and return them in order, read back."""
-        return in_parallel(self.spark, (partial(self.write, name, df) for name, df in tables.items()))
+    def _latest_first(self, name: str) -> Iterator[str]:
+        for version in sorted(names_in(self.spark, f"{self.path(name)}/{_FINISHED}"), reverse=True):
+            release_id = _release_of(version)
+            if release_id == self._release_id or exists(self.spark, f"{self.root}/{_COMMITS}/{release_id}"):
+                yield version
 
-    def read(self, name: str, version: str | None = None) -> DataFrame:
-        """The current or an earlier version of a table."""
-        return self.spark.read.parquet(self.location(name, version))
 
-    def export_csv(self, **exports: DataFrame) -> None:
-        """Replace each export ``<name>.csv``. Other tools need a fixed path, so exports have no versions."""
-        writes = (partial(write_csv, df, self.path(f"{name}.csv"), "overwrite") for name, df in exports.items())
-        in_parallel(self.spark, writes)
+def _number_of(version: str) -> int:
+    return int(version.partition("-")[0])
 
-    def export_json(self, name: str, df: DataFrame) -> None:
-        """Write a frame as JSON lines, to the folder ``<name>.json``."""
-        df.write.mode("overwrite").json(self.path(f"{name}.json"), ignoreNullFields=False)
+
+def _release_of(version: str) -> str:
+    return version.partition("-")[2]
 
 
 def publish_view(name: str, df: DataFrame) -> DataFrame:

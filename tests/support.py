@@ -62,9 +62,14 @@ def published(spark: SparkSession, output_dir: Path, name: str) -> DataFrame:
     return Warehouse(spark, str(output_dir)).read(name)
 
 
+def export_files(output_dir: Path, name: str) -> list[Path]:
+    """The part files of the current version of an export."""
+    return sorted(Path(Warehouse(SparkSession.active(), str(output_dir)).location(name)).glob("part-*"))
+
+
 def read_export(output_dir: Path, name: str) -> pd.DataFrame:
-    """All part files of a CSV export."""
-    parts = map(pd.read_csv, sorted((output_dir / f"{name}.csv").glob("part-*")))
+    """All part files of the current version of a CSV export."""
+    parts = map(pd.read_csv, export_files(output_dir, f"{name}.csv"))
     return pd.concat([part for part in parts if len(part)], ignore_index=True)
 
 

@@ -18,6 +18,7 @@ from martwright.plans.cards.features import FEATURES, LONG_TAILED
 from martwright.plans.cards.segments import SegmentModel
 from martwright.plans.embeddings.jobs import cluster_quality
 from martwright.sources.tables import read_table
+from martwright.sources.warehouse import Warehouse
 from tests.support import keyed, published, read_export, read_source, rows, stated, write_source
 
 
@@ -135,7 +136,7 @@ def test_segmentation(spark, large_tables, tmp_path):
     assert nearest @ nearest <= 1.02 * best_inertia(points, 5, 50)
     assert np.abs(found.silhouette - silhouettes(points, labels)).max() < 0.05
 
-    reloaded = SegmentModel.load(spark, str(tmp_path / "segment_model"))
+    reloaded = SegmentModel.load(Warehouse(spark, str(tmp_path)))
     rescored = reloaded.score(read_table(spark, large_tables, "card_holders"))
     assert rows(rescored, "cust_id", "segment_no") == list(zip(found.cust_id, labels))
     payments = read_source(large_tables, "card_holders").sort_values("cust_id").minimum_payments
@@ -158,25 +159,25 @@ def test_new_customers_are_scored_without_touching_the_model(spark, rough_tables
     assert len(read_export(tmp_path, "segment_assignments")) == len(table)
 
     table[is_new].to_parquet(tmp_path / "card_holders.parquet")
-    model_path = str(tmp_path / "segment_model")
-    alone = jobs.card_segment_scoring(spark, str(tmp_path), model_path=model_path)
+    alone = jobs.card_segment_scoring(spark, str(tmp_path), model_dir=str(tmp_path))
     assert rows(alone, "cust_id", "distance") == list(found.distance[found.is_new].items())
+    saved = SegmentModel.load(Warehouse(spark, str(tmp_path)))
     with pytest.raises(DataError, match="tenure"):
-        SegmentModel.load(spark, model_path).score(read_table(spark, rough_tables, "card_holders").drop("tenure"))
+        saved.score(read_table(spark, rough_tables, "card_holders").drop("tenure"))
 
 
 def test_a_drifted_batch_calls_for_retraining_without_a_fit(spark, tables, tmp_path, monkeypatch):
     jobs.card_segment_drift(spark, tables, str(tmp_path))
     assert published(spark, tmp_path, "drift_verdict").first()[:2] == (False, [])
 
-    table, model_path = read_source(tables, "card_holders"), str(tmp_path / "segment_model")
+    table, model_dir = read_source(tables, "card_holders"), str(tmp_path)
     table.assign(credit_limit=table.credit_limit * 4, tenure=np.nan).to_parquet(tmp_path / "card_holders.parquet")
     monkeypatch.setattr(SegmentModel, "fit", lambda *_: pytest.fail("monitoring must fit nothing"))
-    jobs.card_segment_drift(spark, tables, str(tmp_path), model_path, batch_dir=str(tmp_path))
+    jobs.card_segment_drift(spark, tables, str(tmp_path), model_dir, batch_dir=str(tmp_path))
     verdict, shares = published(spark, tmp_path, "drift_verdict").first(), published(spark, tmp_path, "segment_shares")
     assert verdict[:2] == (True, ["credit_limit", "tenure"])
     for group, source in (("baseline", tables), ("new", str(tmp_path))):
-        scored = jobs.card_segment_scoring(spark, source, model_path=model_path).toPandas()
+        scored = jobs.card_segment_scoring(spark, source, model_dir=model_dir).toPandas()
         exact = silhouettes(np.stack(scored.point), scored.segment_no.to_numpy()).mean()
         assert verdict[f"{group}_silhouette"] == pytest.approx(exact, abs=0.02)
         assert dict(rows(shares, "segment_no", f"{group}_share")) == scored.segment_no.value_counts(True).to_dict()

@@ -11,7 +11,7 @@ from martwright.operators.forecasting import arima, fitting, smoothing, trend_fo
 from martwright.operators.forecasting.decomposition import stl
 from martwright.operators.forecasting.stationarity import adf, kpss
 from martwright.plans.vehicles import jobs
-from tests.support import keyed, published, read_export, read_source, rows, stated, write_source
+from tests.support import export_files, keyed, published, read_export, read_source, rows, stated, write_source
 
 KEY = ["series_level", "series_name"]
 TIME = np.arange(96)
@@ -303,5 +303,5 @@ def test_forecast_run(spark, tables, history, tmp_path):
         "yearly_growth": 8 * len(history),
     }
     assert {name: len(read_export(tmp_path, name)) for name in sizes} == sizes
-    summary = json.loads("".join(part.read_text() for part in (tmp_path / "summary.json").glob("part-*")))
+    summary = json.loads("".join(part.read_text() for part in export_files(tmp_path, "summary.json")))
     assert summary["forecast_total"] == pytest.approx(first.forecast_total) and summary["period"] in (3, 6, 12)

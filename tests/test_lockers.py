@@ -12,6 +12,7 @@ from martwright.operators.checks import DataError
 from martwright.operators.reconcile import cell_differences, pair_records, side_by_side
 from martwright.operators.reshape import small_table
 from martwright.plans.lockers import build, decisions, households, jobs, revisions
+from martwright.sources.database import Database
 from martwright.sources.warehouse import Warehouse
 from martwright.specs import statement_text
 from tests.support import assert_same_rows, fetch, keyed, read_source, rows, stated, write_source
@@ -188,8 +189,7 @@ def test_a_stopped_build_resumes_to_the_tables_of_a_clean_one(spark, tables, tmp
             decisions, "decide", lambda *inputs: decide(*inputs).where("assert_true(pressure < 0, 'power cut') IS NULL")
         )
         jobs.locker_warehouse_build(spark, tables, warehouse.root, build_id="nightly")
-    with pytest.raises(DataError):
-        warehouse.read("mart_decisions")
+    assert warehouse.names() == []
     finished = sorted((tmp_path / "intermediate_master").iterdir())
 
     dashboard = jobs.locker_warehouse_build(spark, tables, warehouse.root, build_id="nightly")
@@ -198,7 +198,10 @@ def test_a_stopped_build_resumes_to_the_tables_of_a_clean_one(spark, tables, tmp
     for name in ("district_final_action", "district_robustness_review"):
         expected = stated(tables, name).filter(dashboard.columns)
         assert_same_rows(rows(dashboard, *expected.columns), expected.values.tolist())
-    shapes = spark.table("staging_boundaries").where("is_valid").toPandas().groupby("district").district_code.min()
+    kinds = Database(warehouse, "lockers").listing()
+    assert list(kinds) == warehouse.names() and (kinds["staging_panel"], kinds["mart_decisions"]) == ("view", "table")
+    valid = spark.sql("SELECT * FROM lockers.staging_boundaries WHERE is_valid").toPandas()
+    shapes = valid.groupby("district").district_code.min()
     assert all(row.district_code == shapes.get(row.district) for row in dashboard.collect())
     counts = keyed(warehouse.read("load_counts"), "table_name")
     assert set(counts) == {table.name for table in build.TABLES.values()}

@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from martwright.operators.checks import DataError
+from martwright.operators.checks import DataError, require_none
 from martwright.plans.music.jobs import music_database_publish
 from martwright.sources import warehouse as warehouse_module
 from martwright.sources.database import Database
+from martwright.sources.files import touch
 from martwright.sources.warehouse import Warehouse
-from tests.support import rows, write_source
+from tests.support import read_export, rows, write_source
 
 
 def stopping(spark):
@@ -31,19 +32,57 @@ def database(spark, warehouse):
 
 
 def test_a_rerun_that_stops_while_writing_or_before_its_commit_changes_nothing(spark, warehouse, monkeypatch):
-    warehouse.write("numbers", spark.range(3), tag="night-1")
+    def all_but_commits(session, marker: str) -> None:
+        assert "_commits" not in marker, "power cut"
+        touch(session, marker)
+
+    warehouse.write("numbers", spark.range(3))
     with pytest.raises(Exception, match="power cut"):
         warehouse.write("numbers", stopping(spark))
-    with monkeypatch.context() as stop, pytest.raises(ZeroDivisionError):
-        stop.setattr(warehouse_module, "touch", lambda *_: 1 / 0)
+    with monkeypatch.context() as stop, pytest.raises(AssertionError, match="power cut"):
+        stop.setattr(warehouse_module, "touch", all_but_commits)
         warehouse.write("numbers", spark.range(9))
-    assert rows(warehouse.read("numbers")) == [(0,), (1,), (2,)]
-    assert (warehouse.tag("numbers"), warehouse.superseded("numbers")) == ("night-1", [])
+    assert rows(warehouse.read("numbers")) == [(0,), (1,), (2,)] and warehouse.superseded("numbers") == []
 
     warehouse.write("numbers", spark.range(1))
     leftovers = warehouse.superseded("numbers")
     assert len(leftovers) == 3 and warehouse.location("numbers") not in leftovers
-    assert all(Path(folder).is_dir() for folder in leftovers) and warehouse.tag("numbers") is None
+    assert all(Path(folder).is_dir() for folder in leftovers) and len(warehouse.versions("numbers")) == 2
+
+
+def test_a_release_is_tested_in_private_and_then_replaces_everything_at_once(spark, warehouse):
+    def current() -> tuple[int, int]:
+        return warehouse.read("numbers").count(), len(read_export(Path(warehouse.root), "numbers"))
+
+    def load(count: int) -> None:
+        with warehouse.release() as release:
+            release.export_csv(numbers=release.write("numbers", spark.range(count)))
+            assert warehouse.names() == [] or current() == (3, 3)
+            require_none(release.read("numbers").where("id > 6"), "a number is too large")
+
+    load(3)
+    with pytest.raises(DataError, match="too large"):
+        load(9)
+    with pytest.raises(Exception, match="power cut"):
+        warehouse.write_all(numbers=spark.range(5), others=stopping(spark))
+    assert current() == (3, 3) and warehouse.names() == ["numbers", "numbers.csv"]
+    load(4)
+    assert current() == (4, 4)
+
+
+def test_a_restarted_release_keeps_what_it_finished_and_never_shows_what_it_did_not(spark, warehouse):
+    with pytest.raises(Exception, match="power cut"), warehouse.release("night-1") as release:
+        release.write("first", spark.range(1))
+        release.write("second", stopping(spark))
+    with warehouse.release("night-2") as other:
+        assert not other.is_staged("first")
+    with warehouse.release("night-1") as release:
+        assert release.is_staged("first") and not release.is_staged("second")
+        release.write("second", spark.range(2))
+    assert [warehouse.read(name).count() for name in warehouse.names()] == [1, 2]
+    assert warehouse.versions("second") == ["00000002-night-1"]
+    with pytest.raises(ValueError, match="folder's name"), warehouse.release("../elsewhere"):
+        pass
 
 
 def test_a_table_can_be_rebuilt_from_itself_and_earlier_readers_keep_their_rows(spark, warehouse):
@@ -60,6 +99,8 @@ def test_a_stopped_rerun_leaves_the_earlier_table_readable_by_name(spark, databa
     database.publish("total", "SELECT sum(id) AS total FROM orders", "view")
     with pytest.raises(Exception, match="power cut"):
         database.publish("orders", stopping(spark))
+    with pytest.raises(Exception, match="power cut"):
+        database.publish_tables(orders=spark.range(8), returns=stopping(spark))
     with pytest.raises(AnalysisException):
         database.publish("total", "SELECT nothing FROM orders", "view")
     assert rows(spark.sql("SELECT count(*), (SELECT total FROM shop.total) FROM shop.orders")) == [(3, 3)]
@@ -71,7 +112,8 @@ def test_a_stopped_rerun_leaves_the_earlier_table_readable_by_name(spark, databa
 def test_a_name_can_change_its_columns_and_its_kind(spark, database):
     database.publish("result", spark.range(2))
     assert database.publish("result", "SELECT id, string(id) AS `a.b` FROM result").columns == ["id", "a.b"]
-    assert rows(database.describe(), "column_name", "data_type", "value_count") == [("a.b", "string", 2), ("id", "bigint", 2)]
+    described = rows(database.describe(), "column_name", "data_type", "value_count")
+    assert described == [("a.b", "string", 2), ("id", "bigint", 2)]
     for kind in ("view", "table"):
         assert rows(database.publish("Result", spark.range(7, 8), kind)) == [(7,)]
         assert database.listing() == {"result": kind}
@@ -84,6 +126,8 @@ def test_a_new_catalog_finds_all_names_again(spark, warehouse, database):
     database.publish("m_large", "SELECT * FROM z_orders WHERE id > 1", "view")
     database.publish("a_count", "SELECT count(*) AS n FROM M_LARGE", "view")
     spark.range(1).createOrReplaceTempView("unrelated")
+    warehouse.export_csv(z_orders=spark.range(4))
+    warehouse.publish("model", lambda folder: spark.range(1).write.parquet(f"{folder}/weights"))
     spark.sql("DROP DATABASE shop CASCADE")
 
     reopened = Database(warehouse, "shop")
@@ -102,7 +146,7 @@ def test_a_managed_table_is_never_replaced(spark, warehouse, database):
 
 def test_plays_find_their_names_through_the_normalised_tables(spark, tmp_path, database):
     songs = [
-        {"song_id": 1, "song_title": "One", "album_id": 5, "album_title": "b side", "artist_id": 9, "artist_name": "é"},
+        {"song_id": 1, "song_title": "One", "album_id": 5, "album_title": "b", "artist_id": 9, "artist_name": "é"},
         {"song_id": 2, "album_id": 5, "album_title": "B side", "artist_id": 8, "artist_name": "Zed"},
         {"song_id": 3, "song_title": "Single", "artist_id": 9, "artist_name": "z"},
     ]
