@@ -1,14 +1,15 @@
-"""Nearest neighbours, on a grid in a few dimensions and by a pivot tree in many, and oversampling between them."""
+"""Nearest neighbours, on a grid in a few dimensions and by pivot trees in many, and oversampling between them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.arrays import squared_distance
 from martwright.operators.joins import lookup, with_scalars
+from martwright.operators.neighbor_graph import neighbor_graph
 from martwright.operators.ordered import number_rows, top_k
-from martwright.operators.pivots import CELL_SIZE, PivotTree
+from martwright.operators.pivots import CELL_SIZE
 from martwright.operators.sampling import SEED, uniform
-from martwright.runtime import checkpoint, spread, spread_if_small, store
+from martwright.runtime import checkpoint, spread, store
 
 # A grid cell with more sites than this is dealt out over several tasks.
 SITES_PER_SHARE = 256
@@ -23,16 +24,15 @@ def nearest_neighbors(
     """Add ``neighbors``: the keys of the ``k`` other rows nearest to each row's ``point``, nearest first.
 
     Rows at the same point form one site with at most ``k + 1`` representatives, so repeated points cost nothing.
-    The result is exact, unless wide points are searched with a ``recall`` under 1; see ``PivotTree.nearest``.
+    The result is exact, unless wide points are searched with a ``recall`` under 1; see ``neighbor_graph``.
     """
     kept = top_k(df.select(F.col(point).alias("at"), F.col(key).alias("id")), ["at"], ["id"], k + 1, "turn")
     if dimensions <= GRID_DIMENSIONS:
         closest = _on_a_grid(kept.groupBy("at").agg(F.collect_list("id").alias("ids")), dimensions, k)
     else:
         kept = store(kept.withColumnRenamed("at", "vector"))
-        sites = kept.where("turn = 1")
-        closest = PivotTree.of(kept.drop("turn"), cell_size).nearest(spread_if_small(sites), k + 1, recall)
-        closest = closest.join(sites, "id").selectExpr("id AS site", "vector AS at", "place", "neighbor AS id")
+        of_sites = neighbor_graph(kept.drop("turn"), k + 1, recall, cell_size).join(kept.where("turn = 1"), "id")
+        closest = of_sites.selectExpr("id AS site", "vector AS at", "place", "neighbor AS id")
     listed = F.expr("sort_array(collect_list(struct(place, id))).id AS neighbors")
     found = closest.groupBy("site", F.col("at").alias(point)).agg(listed).drop("site")
     return lookup(df, found, [point]).withColumn("neighbors", F.slice(F.array_remove("neighbors", F.col(key)), 1, k))

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.blocks import Blocks, Comparison
-from martwright.operators.clustering.points import in_steps, squared_distances
-from martwright.operators.joins import lookup
+from martwright.operators.clustering.points import distance_factors, in_steps, squared_distances
 from martwright.operators.ordered import top_k
 from martwright.operators.passes import Batch, to_list_array
 from martwright.operators.sampling import SEED, uniform
@@ -24,32 +23,30 @@ from martwright.runtime import store
 CELL_SIZE = 2048
 MOST_PIVOTS = 32
 
-# An approximate search learns how far it has to look from about this many queries, which it answers exactly.
-CALIBRATION_QUERIES = 500
-
 # Squared distances within this share of the largest may differ by rounding alone.
 _ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
 class PivotTree:
-    """``members`` are the indexed rows with their leaf ``cell``; each of the ``levels`` lists the children of a cell."""
+    """``members`` are the indexed rows with their leaf ``cell``; each of the ``levels`` lists the cells' children."""
 
     members: DataFrame
     levels: Sequence[Blocks]
 
     @classmethod
-    def of(cls, rows: DataFrame, cell_size: int = CELL_SIZE) -> "PivotTree":
+    def of(cls, rows: DataFrame, cell_size: int = CELL_SIZE, roots: Sequence[int] = (0,)) -> "PivotTree":
         """Index rows with a unique ``id``, a ``vector`` and, optionally, an ``extent`` (see ``cells_within``).
 
-        No cell ends up with more than ``cell_size`` members: equal vectors are dealt out over equal pivots.
+        No cell ends up with more than ``cell_size`` members: equal vectors are dealt out over equal pivots. Each of
+        the ``roots`` grows an independent tree over all rows, and searches start from root 0.
         """
         extent = F.col("extent") if "extent" in rows.columns else F.lit(0.0)
-        members, levels = store(rows.withColumn("cell", F.lit(0).cast("long"))), []
+        members, levels = store(rows.withColumn("cell", F.explode(F.lit(list(roots)).cast("array<long>")))), []
         sizes = members.groupBy("cell").count()
         while not sizes.where(F.col("count") > cell_size).isEmpty():
-            pivots = _draw_pivots(members, sizes, cell_size, SEED + len(levels))
-            drawn = members.withColumn("draw", uniform("id", -SEED - len(levels)))
+            pivots = _draw_pivots(members, sizes, cell_size)
+            drawn = members.withColumn("draw", uniform(F.struct("cell", "id"), -SEED))
             members = store(Blocks(pivots).meet(drawn, _to_nearest_pivot, rows.columns, "cell long, radius double"))
             bounds = F.max("radius").alias("radius"), F.max(extent).alias("extent"), F.count("*").alias("count")
             children = store(pivots.join(members.groupBy(F.col("cell").alias("child")).agg(*bounds), "child"))
@@ -57,8 +54,12 @@ class PivotTree:
             levels.append(Blocks(children))
         return cls(members, levels)
 
+    def count_cells(self) -> int:
+        """The number of leaves."""
+        return self.levels[-1].table.count() if self.levels else 1
+
     def home_cells(self, queries: DataFrame, least: int) -> DataFrame:
-        """Add the ``cell`` that the nearest pivots lead each ``vector`` to, avoiding those of under ``least`` members."""
+        """Add the ``cell`` that the nearest pivots lead each ``vector`` to, avoiding any of under ``least`` members."""
         routed = queries.withColumn("cell", F.lit(0).cast("long"))
         for level in self.levels:
             routed = level.meet(routed, partial(_to_home, least), queries.columns, "cell long")
@@ -77,55 +78,60 @@ class PivotTree:
     def search(
         self, queries: DataFrame, least: int, compare: Comparison, found: str, reach: Column, slope: Column
     ) -> DataFrame:
-        """``id``, ``cell``, ``gap`` and the columns ``found`` by comparing each query with the cells that matter to it.
+        """``id``, ``cell`` and the columns ``found`` by comparing each query with the cells that matter to it.
 
         A query is first compared with its home cell. ``reach`` and ``slope`` are worked out from its own columns and
         that result, and say which other cells could still improve on it; a null ``reach`` means none.
         """
         cells = Blocks(self.members)
         at_home = cells.meet(self.home_cells(queries, least), compare, [*queries.columns, "cell"], found)
-        results = ["id", "cell", F.lit(0.0).alias("gap"), *at_home.columns[len(queries.columns) + 1 :]]
+        results = ["id", *at_home.columns[len(queries.columns) :]]
         if not self.levels:
             return at_home.select(*results)
         at_home = store(at_home)
-        probes = at_home.select(*queries.columns, F.col("cell").alias("home"), reach.alias("reach"), slope.alias("slope"))
-        elsewhere = self.cells_within(probes.where("reach IS NOT NULL")).where("cell != home")
-        return at_home.select(*results).union(cells.meet(elsewhere, compare, ["id", "cell", "gap"], found))
+        limits = F.col("cell").alias("home"), reach.alias("reach"), slope.alias("slope")
+        probes = at_home.select(*queries.columns, *limits).where("reach IS NOT NULL")
+        elsewhere = self.cells_within(probes).where("cell != home")
+        return at_home.select(*results).union(cells.meet(elsewhere, compare, ["id", "cell"], found))
 
-    def nearest(self, queries: DataFrame, k: int, recall: float = 1.0) -> DataFrame:
+    def nearest(self, queries: DataFrame, k: int) -> DataFrame:
         """``id``, ``neighbor``, ``distance`` and ``place`` for the ``k`` members nearest to each query's ``vector``.
 
-        Which of equally near members come back is open. The search is exact unless ``recall`` is under 1. In many
-        dimensions the bounds rule out little, although few neighbours lie where they only just allow one. So a sample
-        of the queries is answered exactly, to measure within what part of the bound ``recall`` of their neighbours
-        are found, and all queries then look that far.
+        The search is exact, but which of equally near members come back is open.
         """
-        queries, kind = queries.select("id", "vector"), self.members.schema["id"].dataType.simpleString()
-        kth = F.coalesce(F.get("distances", k - 1), F.lit(np.inf))
 
-        def closest(asking: DataFrame, part: float) -> DataFrame:
-            schema, reach = f"neighbors array<{kind}>, distances array<double>", F.when(kth > 0, part * kth)
-            found = self.search(asking, k, partial(_closest, k), schema, reach, F.lit(0.0))
-            pairs = found.select("id", "gap", F.posexplode(F.arrays_zip("neighbors", "distances")), kth.alias("kth"))
-            return pairs.selectExpr("*", "col.neighbors AS neighbor", "col.distances AS distance", "pos + 1 AS place")
+        def closest(rows: Batch, members: Batch) -> tuple[np.ndarray, dict]:
+            neighbors, distances = map(to_list_array, closest_members(rows["vector"], members, k))
+            return np.arange(len(neighbors)), {"neighbors": neighbors, "distances": distances}
 
-        def best(pairs: DataFrame) -> DataFrame:
-            return top_k(pairs, ["id"], ["distance", "gap", "neighbor"], k, "place") if self.levels else pairs
+        schema = f"neighbors array<{dict(self.members.dtypes)['id']}>, distances array<double>"
+        kth = F.coalesce(F.get("distances", k - 1), F.lit(np.inf))
+        pairs = (
+            self.search(queries.select("id", "vector"), k, closest, schema, F.when(kth > 0, kth), F.lit(0.0))
+            .select("id", F.posexplode(F.arrays_zip("neighbors", "distances")))
+            .selectExpr("id", "col.neighbors AS neighbor", "col.distances AS distance", "pos + 1 AS place")
+        )
+        return top_k(pairs, ["id"], ["distance", "neighbor"], k, "place") if self.levels else pairs
 
-        part = 1.0
-        if recall < 1 and self.levels:
-            sample = store(closest(queries.where(uniform("id") * queries.count() < CALIBRATION_QUERIES), 1.0))
-            # Among the cells at no gap is the home cell, so this reach is never longer than the search's own.
-            reaches = sample.where("gap = 0").groupBy("id").agg(F.min("kth").alias("reach"))
-            needed = best(sample).where("distance > 0").join(reaches, "id").selectExpr("try_divide(gap, reach) AS part")
-            part = max(needed.agg(F.percentile("part", recall)).first()[0] or 0.0, _ROUNDING)
-        return best(closest(queries, part)).select("id", "neighbor", "distance", "place")
 
+def closest_members(queries: np.ndarray, members: Batch, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each query, the ids of its ``k`` nearest members, or of all if they are fewer, and their distances."""
+    order = np.argsort(members["id"])
+    ids, vectors, chosen = members["id"][order], members["vector"][order], []
+    asking, offered = distance_factors(queries - vectors[0], vectors - vectors[0])
+    for part in in_steps(len(queries), len(ids)):
+        chosen.append(np.argpartition(asking[part] @ offered.T, min(k, len(ids)) - 1, axis=1)[:, :k].copy())
+    chosen = np.sort(np.concatenate(chosen), axis=1)
+    distances = np.linalg.norm(queries[:, None] - vectors[chosen], axis=2)
+    ranks = np.argsort(distances, axis=1, kind="stable")
+    return np.take_along_axis(ids[chosen], ranks, 1), np.take_along_axis(distances, ranks, 1)
 
-def _draw_pivots(members: DataFrame, sizes: DataFrame, cell_size: int, seed: int) -> DataFrame:
+
+def _draw_pivots(members: DataFrame, sizes: DataFrame, cell_size: int) -> DataFrame:
     """Enough pivots to leave children a quarter full. A cell that is small enough has one, and so stays whole."""
     wanted = F.when(F.col("count") > cell_size, F.ceil(4 * F.col("count") / cell_size)).otherwise(1)
-    first = top_k(members.select("cell", "id", "vector"), ["cell"], [uniform("id", seed), "id"], MOST_PIVOTS, "turn")
+    order = [uniform(F.struct("cell", "id")), "id"]
+    first = top_k(members.select("cell", "id", "vector"), ["cell"], order, MOST_PIVOTS, "turn")
     pivots = first.join(sizes, "cell").where(F.col("turn") <= wanted)
     return store(pivots.select("cell", F.xxhash64("cell", "turn").alias("child"), "vector"))
 
@@ -162,17 +168,3 @@ def _to_children_within(rows: Batch, children: Batch) -> tuple[np.ndarray, dict]
     gaps = np.maximum(np.maximum(to_plane, to_ball), rows["gap"][:, None])
     row, child = np.nonzero(gaps <= rows["reach"][:, None] + np.outer(rows["slope"], children["extent"]))
     return row, {"cell": children["child"][child], "gap": gaps[row, child]}
-
-
-def _closest(k: int, rows: Batch, members: Batch) -> tuple[np.ndarray, dict]:
-    order = np.argsort(members["id"])
-    ids, vectors, queries, chosen = members["id"][order], members["vector"][order], rows["vector"], []
-    centred = vectors - vectors[0]
-    for part in in_steps(len(queries), len(ids)):
-        squares = squared_distances(queries[part] - vectors[0], centred)
-        chosen.append(np.argpartition(squares, min(k, len(ids)) - 1, axis=1)[:, :k])
-    chosen = np.sort(np.concatenate(chosen), axis=1)
-    distances = np.linalg.norm(queries[:, None] - vectors[chosen], axis=2)
-    ranks = np.argsort(distances, axis=1, kind="stable")
-    found = {"neighbors": ids[chosen], "distances": distances}
-    return np.arange(len(queries)), {name: to_list_array(np.take_along_axis(found[name], ranks, 1)) for name in found}

@@ -18,11 +18,11 @@ def cluster_quality(spark: SparkSession, source_dir: str, dimensions: int = DIME
 
 
 def embedding_oversample(
-    spark: SparkSession, source_dir: str, rare_label: int = 1, recall: float = 0.97, dimensions: int = DIMENSIONS
+    spark: SparkSession, source_dir: str, rare_label: int = 1, recall: float = 0.95, dimensions: int = DIMENSIONS
 ) -> DataFrame:
     """Make the synthetic vectors, between near neighbours of a rare label, that balance it against all the others.
 
-    About ``recall`` of the neighbours are among their base's true five nearest, and all if the label is small.
+    Neighbours are among their base's true five nearest: all of them, or a measured ``recall`` where that is cheaper.
     """
     vectors, is_rare = _vectors(spark, source_dir, dimensions), F.col("label") == rare_label
     rare_count, other_count = vectors.agg(F.count_if(is_rare), F.count_if(~is_rare)).first()

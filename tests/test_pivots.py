@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from martwright.operators import blocks
+from martwright.operators import neighbor_graph as graph
 from martwright.operators.blocks import Blocks
 from martwright.operators.neighbors import nearest_neighbors
 from martwright.operators.pivots import PivotTree
@@ -60,13 +61,35 @@ def test_wide_neighbours_are_exact_with_repeats_and_outliers(spark, as_if_large)
         assert np.allclose(gaps[row.id, row.neighbors], np.sort(gaps[row.id])[1:6])
 
 
-def test_an_approximate_search_reaches_the_recall_that_it_was_asked_for(spark):
-    vectors = np.random.default_rng(7).normal(size=(3000, 64))
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    found = nearest_neighbors(table_of(spark, vectors), "id", "vector", 64, k=5, recall=0.95, cell_size=300).collect()
+def on_a_sphere(count: int, seed: int) -> np.ndarray:
+    """The hardest case for any index: 64 independent dimensions."""
+    vectors = np.random.default_rng(seed).normal(size=(count, 64))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+@pytest.fixture
+def grown(monkeypatch) -> list[int]:
+    """The trees that forests grow during a test."""
+    trees, search = [], graph.leaf_neighbors
+    monkeypatch.setattr(graph, "leaf_neighbors", lambda *given: trees.extend(given[2]) or search(*given))
+    return trees
+
+
+def test_a_forest_grows_until_it_has_the_recall_that_it_was_asked_for(spark, grown):
+    # A third of the rows lie a thousand times closer together than the rest.
+    vectors = np.concatenate([on_a_sphere(2000, 7), 0.1 + on_a_sphere(1000, 8) / 1000])
+    found = nearest_neighbors(table_of(spark, vectors), "id", "vector", 64, k=5, recall=0.5, cell_size=40).collect()
     gaps = all_distances(vectors)
-    hits = [gaps[row.id, row.neighbors] <= np.sort(gaps[row.id])[5] for row in found]
-    assert 0.93 <= np.mean(hits) <= 0.98
+    assert len(found) == 3000 and all(row.id not in row.neighbors and len(set(row.neighbors)) == 5 for row in found)
+    assert 0.48 <= np.mean([gaps[row.id, row.neighbors] <= np.sort(gaps[row.id])[5] for row in found]) <= 0.6
+    assert grown == list(range(len(grown))) and len(grown) > graph.FIRST_TREES
+
+
+def test_the_search_turns_exact_once_a_forest_would_cost_more(spark, grown):
+    vectors = on_a_sphere(600, 9)
+    found = graph.neighbor_graph(table_of(spark, vectors), 4, recall=0.99, cell_size=100).toPandas()
+    nearest = found.pivot(index="id", columns="place", values="distance")
+    assert np.allclose(nearest, np.sort(all_distances(vectors))[:, :4]) and len(grown) == graph.FIRST_TREES
 
 
 def test_oversampled_embeddings_lie_between_true_neighbours(spark, rough_tables):
