@@ -35,7 +35,7 @@ class Blocks:
         self.held = table.toArrow() if size <= broadcast_limit(table.sparkSession) else None
 
     def meet(self, rows: DataFrame, compare: Comparison, keep: Sequence[str], found: str) -> DataFrame:
-        """Compare rows with the block of their ``cell``, giving their columns ``keep`` and those declared in ``found``."""
+        """Compare rows with the block of their ``cell``, giving their columns ``keep`` and the new ones, ``found``."""
         schema = StructType([*rows.select(*keep).schema, *StructType.fromDDL(found)]).toNullable()
         arrow_schema, held = to_arrow_schema(schema), self.held
 

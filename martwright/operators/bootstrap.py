@@ -1,8 +1,8 @@
 """The Poisson bootstrap of a difference in means (Chamandy et al., 2012), with all resamples from one pass.
 
-In a resample each row is drawn a Poisson(1) number of times, so the rows that share a value are together drawn a Poisson
-number of times with their count as its mean. Rows are therefore counted per value first, and a value that most rows
-have, such as a revenue of zero, costs one draw per resample.
+In a resample each row is drawn a Poisson(1) number of times, so the rows that share a value are together drawn a
+Poisson number of times with their count as its mean. Rows are therefore counted per value first, and a value that most
+rows have, such as a revenue of zero, costs one draw per resample.
 """
 
 from collections.abc import Sequence
@@ -48,7 +48,7 @@ def bootstrap_difference(
     observed = counts.withColumn("total", F.expr("value * n")).groupBy(*by).agg(*sizes, difference)
     differences = _resampled_totals(counts, by, resamples, seed).groupBy(*by, "resample").agg(difference)
     # A group has one row per resample here, so its exact percentiles are cheap.
-    limits = (F.percentile("difference", share).alias(f"{end}_95") for end, share in (("lower", 0.025), ("upper", 0.975)))
+    limits = F.percentile("difference", 0.025).alias("lower_95"), F.percentile("difference", 0.975).alias("upper_95")
     return lookup(observed, differences.groupBy(*by).agg(F.stddev("difference").alias("standard_error"), *limits), by)
 
 

@@ -26,7 +26,7 @@ class ModelBundle:
     settings: dict[str, float | None]
 
     def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
-        """Add the probability of class 1, or a regression's prediction. Each row is scored on its own, without labels."""
+        """Add the probability of class 1, or a regression's prediction. Each row is scored alone, without labels."""
         scored = self.model.transform(self.encoder.transform(rows))
         is_classifier = self.model.hasParam("probabilityCol")
         score = 1 - vector_to_array("probability")[0] if is_classifier else F.col("prediction")

@@ -53,7 +53,7 @@ def hourly_demand_scoring(
     """Set every hour's demand beside what the saved demand model expects, and flag the hours that surprise it.
 
     With a ``model_dir``, the output folder of an earlier run, nothing is fitted. Without one, the tuned forest is first
-    fitted and saved with its RMSLE on the held-out days. An hour ``is_unusual`` if its log error is over three of those.
+    fitted and saved with its RMSLE on the held-out days. An hour ``is_unusual`` if its log error exceeds thrice that.
     """
     warehouse, hours = Warehouse(spark, output_dir), store(hourly_demand_features(spark, source_dir))
     if model_dir is None:

@@ -31,15 +31,16 @@ def maintain_activity(spark: SparkSession, landing: Landing, output_dir: str, un
     new events and its new users to the stored counts.
     """
     table = _activity_table(spark, output_dir, unit)
-    users = Ledger(spark, f"{table.path}_users", "activity_date date, platform string, user_id bigint", table.time, unit)
+    schema = "activity_date date, platform string, user_id bigint"
+    users = Ledger(spark, f"{table.path}_users", schema, table.time, unit)
 
     def add_counts(events: DataFrame, batch_id: int) -> Change:
         fresh = _ledger(table).admit(batch_id, events).withColumn("activity_date", F.to_date("event_at"))
         arrivals = users.admit(batch_id, fresh.select(*_DAY, "user_id"))
         stored = table.read(table.periods_of(fresh).__contains__)
-        counts = [stored, fresh.selectExpr(*_DAY, "1L AS event_count", "plays"), arrivals.selectExpr(*_DAY, "1L AS dau")]
+        news = fresh.selectExpr(*_DAY, "1L AS event_count", "plays"), arrivals.selectExpr(*_DAY, "1L AS dau")
         sums = (F.sum(name).alias(name) for name in (*_COUNTS, "dau"))
-        totals = checkpoint(union_all(counts).groupBy(*_DAY).agg(*sums))
+        totals = checkpoint(union_all([stored, *news]).groupBy(*_DAY).agg(*sums))
         return Change(removed=totals.select(*_DAY), added=totals)
 
     def absorb(events: DataFrame, batch_id: int) -> None:

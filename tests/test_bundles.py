@@ -47,7 +47,8 @@ def test_every_member_is_scored_from_the_saved_model_alone(spark, large_tables,
     model_dir, members = str(tmp_path / "model"), read_source(large_tables, "members").set_index("user_id")
     scored = subscription_scoring(spark, large_tables, model_dir)
     found = scored.toPandas().set_index("user_id").loc[members.index]
-    assert ((found.split_name == "new") == members.arm.isna()).all() and (found.label.isna() == members.arm.isna()).all()
+    assert ((found.split_name == "new") == members.arm.isna()).all()
+    assert (found.label.isna() == members.arm.isna()).all()
     assert found.probability.between(0, 1).all() and (found.predicted == (found.probability >= found.threshold)).all()
     test, validation = (found[found.split_name == split] for split in ("test", "validation"))
     positives, negatives = (test.probability[test.label == label].to_numpy() for label in (1, 0))
@@ -62,7 +63,8 @@ def test_every_member_is_scored_from_the_saved_model_alone(spark, large_tables,
     forbid_fitting(monkeypatch)
     for name in ("members", "trial_records"):
         read_table(spark, large_tables, name).where("user_id % 7 = 0").write.parquet(f"{tmp_path}/{name}.parquet")
-    assert rows(subscription_scoring(spark, str(tmp_path), model_dir=model_dir)) == rows(scored.where("user_id % 7 = 0"))
+    apart = subscription_scoring(spark, str(tmp_path), model_dir=model_dir)
+    assert rows(apart) == rows(scored.where("user_id % 7 = 0"))
 
     bundle = ModelBundle.load(Warehouse(spark, model_dir), scoring.MODEL)
     schema = "arm string, user_type string, gender string, age int, visits int, clicks_monthly int, clicks_yearly int"

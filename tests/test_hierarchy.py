@@ -11,7 +11,8 @@ from tests.support import rows
 
 
 def summaries_of(spark, vectors: np.ndarray, sizes: list[float]):
-    return small_table(spark, zip(range(len(sizes)), vectors.tolist(), sizes), "id long, vector array<double>, size double")
+    records = zip(range(len(sizes)), vectors.tolist(), sizes)
+    return small_table(spark, records, "id long, vector array<double>, size double")
 
 
 def points_of(spark, vectors: np.ndarray):
@@ -25,7 +26,8 @@ def cheapest_first(vectors: np.ndarray, sizes: np.ndarray) -> tuple[list[float],
         levels[len(names)] = np.searchsorted(names, groups).tolist()
         weights = np.array([sizes[groups == name].sum() for name in names])
         means = np.array([sizes[groups == name] @ vectors[groups == name] for name in names]) / weights[:, None]
-        added = ((means[:, None] - means) ** 2).sum(axis=2) * np.outer(weights, weights) / np.add.outer(weights, weights)
+        squares = ((means[:, None] - means) ** 2).sum(axis=2)
+        added = squares * np.outer(weights, weights) / np.add.outer(weights, weights)
         np.fill_diagonal(added, np.inf)
         one, other = sorted(np.unravel_index(added.argmin(), added.shape))
         groups[groups == names[other]] = names[one]

@@ -137,7 +137,8 @@ def test_coordinates_have_the_bits_of_their_doubles(spark):
     values += [math.nextafter(math.inf, 0), *(math.ldexp(draw.random(), draw.randint(-1070, 1023)) for _ in range(500))]
     pairs = [*((value, 0.0 - value) for value in values), (None, 1.0), (1.0, math.nan), (math.inf, 1.0)]
     found = wkb.with_coordinates(small_table(spark, pairs, "x double, y double"), "bytes", "x", "y").collect()
-    assert [row.bytes for row in found] == [*(struct.pack("<dd", *pair).hex().upper() for pair in pairs[:-3]), *[None] * 3]
+    packed = [struct.pack("<dd", *pair).hex().upper() for pair in pairs[:-3]]
+    assert [row.bytes for row in found] == [*packed, None, None, None]
 
 
 def test_every_geometry_decodes_to_its_source_shape(spark, rough_tables, tmp_path):

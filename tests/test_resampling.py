@@ -16,7 +16,8 @@ from tests.support import keyed, read_source, rows, stated, write_source
 
 
 def test_a_large_sample_of_a_hot_class_is_its_smallest_draws_without_a_sort_of_the_class(spark, as_if_large):
-    table = spark.range(200_000).selectExpr("id", "CASE WHEN id < 300 THEN 'rare' WHEN id >= 5300 THEN 'hot' END AS kind")
+    kinds = "CASE WHEN id < 300 THEN 'rare' WHEN id >= 5300 THEN 'hot' END AS kind"
+    table = spark.range(200_000).selectExpr("id", kinds)
     resent = table.union(table.where("id % 3 = 0")).repartition(7)
     sample = sample_per_group(resent, ["kind"], "id", 5000, 1, "size")
     draws = table.withColumn("draw", uniform("id", 1)).toPandas().fillna("null").sort_values("draw")
@@ -26,11 +27,13 @@ def test_a_large_sample_of_a_hot_class_is_its_smallest_draws_without_a_sort_of_t
         assert drawn.id.tolist() == group.id[:5000].tolist() and set(drawn["size"]) == {len(group)}
         assert drawn.draw_no.tolist() == list(range(1, min(len(group), 5000) + 1))
     plan = sample._jdf.queryExecution().optimizedPlan().toString()
-    assert all("_band" in line.partition("windowspecdefinition")[2] for line in plan.splitlines() if "row_number" in line)
+    numberings = [line.partition("windowspecdefinition")[2] for line in plan.splitlines() if "row_number" in line]
+    assert numberings and all("_band" in window for window in numberings)
 
 
 def test_seeds_give_independent_uniform_samples_of_a_whole_table(spark):
-    one, other = ({row.id for row in sample_per_group(spark.range(20_000), [], "id", 4000, s).collect()} for s in (1, 2))
+    samples = (sample_per_group(spark.range(20_000), [], "id", 4000, seed) for seed in (1, 2))
+    one, other = ({row.id for row in sample.collect()} for sample in samples)
     assert len(one) == len(other) == 4000 and len(one & other) == pytest.approx(800, abs=100)
     assert np.bincount(np.array(list(one)) // 2000) == pytest.approx([400] * 10, abs=70)
 
