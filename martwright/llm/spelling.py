@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.texts import text_of
 from martwright.llm.tries import BLOCK_CHARACTERS, shared_paths
+from martwright.operators.forest import roots_of
 from martwright.operators.ordered import running_totals
 from martwright.runtime import in_parallel, store
 
@@ -56,7 +57,9 @@ def group_variants(
     near = store(_near_words(words, block_characters))
     links = near.where(F.col("best.n") >= dominance * F.col("n")).selectExpr("id", "-best.negated_id AS form_id")
     forms = words.selectExpr("id AS form_id", "word AS form", "n AS form_n")
-    named = _with_roots(links).join(forms, "form_id").join(words.selectExpr("id AS root_id", "word AS root"), "root_id")
+    # Counts grow geometrically along a chain of forms, so a few jumps reach every root.
+    roots = roots_of(links).toDF("id", "root_id").join(words.selectExpr("id AS root_id", "word AS root"), "root_id")
+    named = links.join(forms, "form_id").join(roots, "id")
     return (
         words.join(near.select("id", "n_near"), "id", "left")
         .join(named, "id", "left")
@@ -116,14 +119,3 @@ def _places(words: DataFrame) -> DataFrame:
                 'drops', width = 1 AND NOT letters[at] <=> get(letters, at - 1))))""",
         )
     )
-
-
-def _with_roots(links: DataFrame) -> DataFrame:
-    """Add ``root_id`` by pointer jumping. Counts grow geometrically along a chain, so a few steps reach every end."""
-    links = store(links.withColumn("root_id", F.col("form_id")))
-    while True:
-        jumped = links.join(links.selectExpr("id AS root_id", "root_id AS further_id"), "root_id", "left")
-        links = store(jumped.withColumn("root_id", F.coalesce("further_id", "root_id")))
-        is_settled, links = links.where("further_id IS NOT NULL").isEmpty(), links.drop("further_id")
-        if is_settled:
-            return links
