@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.ragged import Ragged
 from martwright.llm.texts import SLICE_BYTES, Columns, slices, with_measures
-from martwright.llm.trellis import BATCH_SYMBOLS, Chain, expected_counts, log10_likelihoods
+from martwright.llm.trellis import BATCH_SYMBOLS, END, Chain, expected_counts, log10_chances
 from martwright.llm.word_counts import SYMBOL_TYPE, Symbols, WordCounts, count_words, tokens_of
 from martwright.operators.passes import Batch, Scanner, report_unconverged
 from martwright.operators.sampling import SEED
@@ -34,6 +34,7 @@ class Training:
     """Baum-Welch stops once a pass gains less than ``tolerance`` in log10 probability per token.
 
     It starts from ``states`` states that tend to persist and whose emissions are the corpus's, scattered at random.
+    One more state stands for the end of a text, and its successors are the states in which texts begin.
     """
 
     states: int = 8
@@ -61,13 +62,11 @@ def train_markov_model(docs: DataFrame, training: Training = Training()) -> Mark
     chain, progress = _first_guess(words.symbols.masses, training), []
     if not words.n_tokens:
         return MarkovModel(words, chain, progress)
-    encoded = with_measures(docs.select("text"), partial(_encode, words.symbols), "symbols binary").select("symbols")
-    # Texts of like length side by side keep the recursions' steps wide.
-    encoded = store(encoded.sortWithinPartitions(F.length("symbols")))
+    encoded = store(with_measures(docs.select("text"), partial(_encode, words.symbols), "symbols binary").drop("text"))
     scanner = Scanner(encoded.coalesce(math.ceil(words.n_tokens / _MIN_TOKENS_PER_TASK)))
     for _ in range(training.max_passes):
         (totals,) = scanner.sparse_sums([partial(_expectations, chain)], [1 + sum(part.size for part in chain)])
-        chain = _maximised(totals[1:].reshape(training.states, -1))
+        chain = _maximised(totals[1:].reshape(training.states + 1, -1))
         progress.append(float(totals[0]) / words.n_tokens)
         if len(progress) > 1 and progress[-1] - progress[-2] < training.tolerance:
             break
@@ -111,23 +110,24 @@ def score_texts(docs: DataFrame, model: MarkovModel) -> DataFrame:
 def _first_guess(masses: np.ndarray, training: Training) -> Chain:
     states = training.states
     shares = np.random.default_rng(training.seed).dirichlet(np.full(states, 0.5), len(masses)).T
-    persistent = masses.sum() * (1 + _FIRST_STAY * states * np.eye(states))
-    return _maximised(np.column_stack([np.ones(states), persistent, shares * masses]))
+    persistent = (1 + _FIRST_STAY * states * np.eye(states)) / (states * (1 + _FIRST_STAY))
+    moves = np.pad(masses.sum() * persistent, (1, 0), constant_values=masses[END])
+    return _maximised(np.column_stack([moves, np.vstack([masses, shares * masses])]))
 
 
 def _maximised(counts: np.ndarray) -> Chain:
     """The chain that fits a row of counts per state best, if each symbol and move is seen once more over all states."""
-    start, transitions, emissions = np.hsplit(counts + 1 / len(counts), [1, 1 + len(counts)])
-    return Chain(*(part / part.sum(axis=-1, keepdims=True) for part in (start.ravel(), transitions, emissions)))
+    transitions, emissions = np.hsplit(counts + 1 / (len(counts) - 1), [len(counts)])
+    emissions *= np.equal.outer(*(np.arange(size) == END for size in emissions.shape))
+    return Chain(*(part / part.sum(axis=1, keepdims=True) for part in (transitions, emissions)))
 
 
 def _expectations(chain: Chain, batch: Batch) -> np.ndarray:
-    """The log10 probability of a batch, followed by each state's expected starts, moves and emissions."""
+    """The log10 probability of a batch, followed by each state's expected moves and emissions."""
     texts, totals, chain = batch["symbols"], 0.0, Chain(*map(np.float32, chain))
     lengths = np.fromiter(map(len, texts), np.int64, len(texts)) // SYMBOL_TYPE.itemsize
     for rows in slices(lengths, BATCH_SYMBOLS):
-        sequences = Ragged.of_lengths(np.frombuffer(b"".join(texts[rows]), SYMBOL_TYPE), lengths[rows])
-        likelihood, counts = expected_counts(chain, sequences)
+        likelihood, counts = expected_counts(chain, np.frombuffer(b"".join(texts[rows]), SYMBOL_TYPE))
         totals = totals + np.append(likelihood, np.column_stack(counts))
     return totals
 
@@ -146,7 +146,7 @@ def _measure(symbols: Symbols, chain: Chain, texts: pa.Array) -> Columns:
     def total(per_token: np.ndarray) -> np.ndarray:
         return np.add.reduceat(per_token[ids.values], ids.bounds[:-1])
 
-    likelihoods = log10_likelihoods(chain, Ragged(codes[ids.values], ids.bounds))
+    likelihoods = np.add.reduceat(log10_chances(chain, codes[ids.values]), ids.bounds[:-1])
     return {
         "n_tokens": ids.lengths(),
         "n_common": ids.lengths() - uncommon.lengths(),

@@ -1,122 +1,96 @@
-"""The scaled forward and backward recursions of a hidden Markov model (Rabiner 1989), for one batch of sequences.
+"""The scaled forward and backward recursions of a hidden Markov model (Rabiner 1989), for one batch of texts.
 
-All sequences of a batch take each step together. A long one is cut into pieces that do so too; nothing is lost at a
-cut, because a piece's whole effect on the state is a small matrix, and these are chained first.
+The state ``END`` alone emits the symbol ``END``, which closes every text, and it emits nothing else. The chain thus
+starts afresh with each text, and a batch is just one long sequence. That is cut into lanes of equal length, which take
+each step together whatever the lengths of the texts. Nothing is lost at a cut, because a lane's whole effect on the
+state is a small matrix, and these are chained first.
 """
 
-from itertools import pairwise
+import math
 from typing import NamedTuple
 
 import numpy as np
 
-from martwright.llm.ragged import Ragged, ranges
-from martwright.llm.texts import slices
-
-PIECE_SYMBOLS = 4096
+END = 0
 
 # A batch should hold about this many symbols; the backward recursion needs three numbers per symbol and state.
-BATCH_SYMBOLS = 1 << 19
+BATCH_SYMBOLS = 1 << 18
 
 
 class Chain(NamedTuple):
-    """Chances, or expected counts, of the first state, of each state's successors, and of the symbols that it emits."""
+    """Chances, or expected counts, of each state's successors and of the symbols that it emits."""
 
-    start: np.ndarray
     transitions: np.ndarray
     emissions: np.ndarray
 
 
-def log10_likelihoods(chain: Chain, sequences: Ragged, piece_symbols: int = PIECE_SYMBOLS) -> np.ndarray:
-    """The log10 probability of each non-empty sequence, summed over all paths of states."""
-    pieces, owners = _cut(sequences, piece_symbols)
-    trellis = _Trellis(chain, pieces, _at_cuts(chain, pieces, owners)[0])
-    return np.bincount(owners, trellis.log10_likelihoods, len(sequences))
+def log10_chances(chain: Chain, symbols: np.ndarray, lanes: int | None = None) -> np.ndarray:
+    """The log10 chance of each symbol of some whole texts, given those before it and summed over all paths."""
+    return _Trellis(chain, symbols, lanes).log10_chances()
 
 
-def expected_counts(chain: Chain, sequences: Ragged, piece_symbols: int = PIECE_SYMBOLS) -> tuple[float, Chain]:
-    """The summed log10 probability of non-empty sequences, and how often each parameter is expected to be used."""
-    pieces, owners = _cut(sequences, piece_symbols)
-    entries, exits = _at_cuts(chain, pieces, owners)
-    trellis = _Trellis(chain, pieces, entries, remember=True)
-    moves, beginnings, emissions = trellis.backward(exits / (trellis.ends * exits).sum(axis=1, keepdims=True))
-    continues = np.flatnonzero(owners[1:] == owners[:-1]) + 1
-    moves += trellis.ends[continues - 1].T @ beginnings[continues]
-    starts = chain.start * np.delete(beginnings, continues, axis=0).sum(axis=0, dtype=float)
-    return trellis.log10_likelihoods.sum(), Chain(starts, chain.transitions * moves, emissions)
+def expected_counts(chain: Chain, symbols: np.ndarray, lanes: int | None = None) -> tuple[float, Chain]:
+    """The log10 probability of some whole texts, and how often each parameter is expected to be used for them."""
+    trellis = _Trellis(chain, symbols, lanes)
+    return trellis.log10_chances().sum(dtype=float), trellis.expected_counts()
 
 
 class _Trellis:
-    """The forward recursion, in the chain's precision, over pieces that are entered with given chances of each state.
+    """The forward recursion, in the chain's precision. The arrays of a step have a row per state and a column per lane.
 
-    Each piece runs in a lane, longest first, so that those still going at a step are the first lanes. A belief is the
-    chance of each state given the symbols so far; the scale that makes it add up to 1 is the chance of the last symbol.
+    A belief is the chance of each state given the symbols so far; the scale that makes it add up to 1 is the chance of
+    the last symbol. The last lanes are filled up with empty texts, which are then taken out of the results again.
     """
 
-    def __init__(self, chain: Chain, pieces: Ragged, entries: np.ndarray, remember: bool = False):
-        self.chain, self.order, self.steps = chain, np.argsort(-pieces.lengths(), kind="stable"), []
-        self.lanes = np.argsort(self.order)
-        widths, firsts = len(pieces) - np.cumsum(np.bincount(pieces.lengths())), pieces.bounds[self.order]
-        by_symbol, row_sums = chain.emissions.T.copy(), np.ones_like(chain.transitions)
-        expected, ends, logs = entries[self.order].astype(by_symbol.dtype), entries.copy(), np.zeros(len(pieces))
-        for step, (width, going_on) in enumerate(pairwise(widths.tolist())):
-            symbols = pieces.values[step:].take(firsts[:width])
-            emitted = by_symbol.take(symbols, axis=0)
-            belief = emitted * expected[:width]
-            scale = belief.dot(row_sums)
-            belief /= scale
-            logs[:width] += np.log10(scale[:, 0])
-            expected = belief.dot(chain.transitions)
-            if going_on < width:
-                ends[going_on:width] = belief[going_on:]
-            if remember:
-                emitted /= scale
-                self.steps.append((symbols, belief, emitted))
-        self.ends, self.log10_likelihoods = ends[self.lanes], logs[self.lanes]
-
-    def backward(self, exits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The expected moves and entries into each piece, both divided by their chances, and the expected emissions."""
-        back = self.chain.transitions.T.copy()
-        future, moves = exits[self.order].astype(back.dtype), np.zeros(back.shape)
-        ahead = future[:0]
-        for symbols, belief, emitted in reversed(self.steps):
-            moves += belief[: len(ahead)].T.dot(ahead)
-            ahead.dot(back, out=future[: len(ahead)])
-            belief *= future[: len(symbols)]
-            ahead = emitted * future[: len(symbols)]
-        symbols, posteriors = (np.concatenate([step[part] for step in self.steps]) for part in (0, 1))
-        symbols, size = symbols.astype(np.intp), self.chain.emissions.shape[1]
-        return moves, ahead[self.lanes], np.array([np.bincount(symbols, state, size) for state in posteriors.T])
-
-
-def _cut(sequences: Ragged, piece_symbols: int) -> tuple[Ragged, np.ndarray]:
-    counts = -(-sequences.lengths() // piece_symbols)
-    numbers = ranges(np.zeros_like(counts), counts)
-    starts = sequences.bounds[numbers.owners()] + piece_symbols * numbers.values
-    return Ragged(sequences.values, np.append(starts, sequences.bounds[-1])), numbers.owners()
-
-
-def _at_cuts(chain: Chain, pieces: Ragged, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each piece, the chances of its first state given all that precedes, and of all that follows each last one."""
-    entries, exits = np.tile(chain.start, (len(pieces), 1)), np.ones((len(pieces), len(chain.start)))
-    continued = np.flatnonzero(owners[1:] == owners[:-1])
-    cut, effects = np.union1d(continued, continued + 1), {}
-    for some in slices(pieces.lengths()[cut] * len(chain.start), BATCH_SYMBOLS):
-        effects |= zip(cut[some].tolist(), _effects(chain, pieces.take(cut[some])))
-    for piece in continued.tolist():
-        entries[piece + 1] = _normalised(entries[piece] @ effects[piece] @ chain.transitions)
-    for piece in reversed(continued.tolist()):
-        exits[piece] = _normalised(chain.transitions @ effects[piece + 1] @ exits[piece + 1])
-    return entries, exits
-
-
-def _effects(chain: Chain, pieces: Ragged) -> np.ndarray:
-    """Per piece and up to a factor, the chance of its symbols and each last state (columns) given each first (rows)."""
-    states = len(chain.start)
-    copies = pieces.take(np.arange(len(pieces)).repeat(states))
-    trellis = _Trellis(chain, copies, np.tile(np.eye(states), (len(pieces), 1)))
-    logs = trellis.log10_likelihoods.reshape(-1, states, 1)
-    return trellis.ends.reshape(-1, states, states) * 10 ** (logs - logs.max(axis=1, keepdims=True))
-
-
-def _normalised(chances: np.ndarray) -> np.ndarray:
-    return chances / chances.sum()
+    def __init__(self, chain: Chain, symbols: np.ndarray, lanes: int | None):
+        lanes = lanes or math.isqrt(2 * len(symbols))
+        self.chain, self.count, self.padding = chain, len(symbols), -len(symbols) % lanes
+        self.symbols = np.pad(symbols, (0, self.padding)).reshape(lanes, -1).T.astype(np.intp, order="C")
+        self.emitted = [chain.emissions.take(step, axis=1) for step in self.symbols]
+        self.effects = _effects(chain, self.emitted)
+        entries = _chained(self.effects, np.eye(len(chain.transitions))[END])
+        self.beliefs, self.scales = [entries.astype(chain.transitions.dtype)], []
+        for emitted in self.emitted:
+            joint = chain.transitions.T @ self.beliefs[-1] * emitted
+            self.scales.append(joint.sum(axis=0))
+            self.beliefs.append(joint / self.scales[-1])
+
+    def log10_chances(self) -> np.ndarray:
+        return np.log10(self.scales).T.ravel()[: self.count]
+
+    def expected_counts(self) -> Chain:
+        """The backward recursion. ``future`` is the scaled chance of all that follows, given each state."""
+        transitions, emissions = self.chain
+        exits = _chained(self.effects[::-1].transpose(0, 2, 1), np.ones(len(transitions)))[:, ::-1]
+        future = (exits / (exits * self.beliefs[-1]).sum(axis=0)).astype(transitions.dtype)
+        moves, posteriors = np.zeros(transitions.shape), np.empty((len(transitions), *self.symbols.shape), future.dtype)
+        for step in reversed(range(len(self.symbols))):
+            np.multiply(self.beliefs[step + 1], future, out=posteriors[:, step])
+            ahead = self.emitted[step] / self.scales[step] * future
+            moves += self.beliefs[step] @ ahead.T
+            future = transitions @ ahead
+        emitted = [np.bincount(self.symbols.ravel(), state.ravel(), emissions.shape[1]) for state in posteriors]
+        counts = Chain(moves * transitions, np.array(emitted))
+        for part in counts:
+            part[END, END] = max(part[END, END] - self.padding, 0)
+        return counts
+
+
+def _effects(chain: Chain, emitted: list[np.ndarray]) -> np.ndarray:
+    """Per lane and up to a factor, the chance of its symbols and each last state (rows) given each earlier one."""
+    states, lanes = emitted[0].shape
+    effects = np.eye(states, dtype=chain.transitions.dtype)[:, :, None].repeat(lanes, axis=2)
+    moved, ones = np.empty_like(effects), np.ones(states * states, effects.dtype)
+    for step in emitted:
+        np.dot(chain.transitions.T, effects.reshape(states, -1), out=moved.reshape(states, -1))
+        np.multiply(moved, (step / (ones @ moved.reshape(-1, lanes)))[:, None], out=effects)
+    return effects.transpose(2, 0, 1).astype(float, order="C")
+
+
+def _chained(effects: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """A column per lane: what the effects of the lanes before it make of ``first``, scaled to add up to 1."""
+    columns = [first]
+    for effect in effects[:-1]:
+        column = effect.dot(columns[-1])
+        columns.append(column / column.sum())
+    return np.array(columns).T

@@ -1,8 +1,8 @@
 """Counting every token of a corpus, and mapping tokens to the bounded set of symbols that a hidden state emits.
 
 A token is a word between ASCII white space, with A to Z in lower case, or the end of a text, which is spelled as the
-empty word. A frequent token is a symbol of its own. Any other shares the symbol of its spelling class, by its first
-byte and its last two, and is told apart within that class by its own count.
+empty word and is symbol 0. A frequent word is a symbol of its own. Any other shares the symbol of its spelling class,
+by its first byte and its last two, and is told apart within that class by its own count.
 """
 
 from collections.abc import Iterator
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from martwright.llm.ragged import Ragged, scramble
 from martwright.llm.tallies import combined
 from martwright.llm.texts import Words, is_word_byte, limit_batches, lowered_bytes, text_of, text_slices
+from martwright.llm.trellis import END
 from martwright.runtime import store
 
 SPELLING_CLASSES = 2048
@@ -102,16 +103,17 @@ def _symbols(table: DataFrame, n_tokens: int) -> Symbols:
     least_common, least_own = (-(-n_tokens // rarity) for rarity in (COMMON_RARITY, OWN_SYMBOL_RARITY))
     least_own = max(least_own, OWN_SYMBOL_COUNT)
     is_short = F.length("token") <= COMMON_BYTES
+    table = table.withColumn("is_own", is_short & (F.length("token") > 0) & (F.col("n") >= least_own))
     common = table.where(is_short & (F.col("n") >= min(least_common, least_own))).toArrow()
-    common = common.sort_by([("n", "descending"), ("token", "ascending")])
+    common = common.sort_by([("is_own", "descending"), ("n", "descending"), ("token", "ascending")])
     counts = common["n"].to_numpy()
 
     @F.arrow_udf("long")
     def spelling_class(tokens: pa.Array) -> pa.Array:
         return pa.array(spelling_classes(tokens))
 
-    masses = np.append(np.ones(SPELLING_CLASSES), counts[counts >= least_own] + 1)
-    classed = table.where(~is_short | (F.col("n") < least_own)).select(spelling_class("token").alias("class"), "n")
+    masses = np.append(np.ones(SPELLING_CLASSES), counts[common["is_own"].to_numpy()] + 1)
+    classed = table.where("NOT is_own").select(spelling_class("token").alias("class"), "n")
     for number, mass in classed.groupBy("class").agg(F.expr("sum(n + 1)")).collect():
-        masses[number] += mass
+        masses[number] = mass + (number != END)
     return Symbols(common["token"].combine_chunks().cast(pa.binary()), counts, len(masses) - SPELLING_CLASSES, masses)

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from itertools import pairwise, product
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from martwright.llm.jobs import language_model_scores
 from martwright.llm.markov import Training, score_texts, train_markov_model
 from martwright.llm.ragged import Ragged
 from martwright.llm.tallies import combined
-from martwright.llm.trellis import Chain, expected_counts, log10_likelihoods
+from martwright.llm.trellis import END, Chain, expected_counts, log10_chances
 from martwright.operators.passes import ConvergenceWarning
 from martwright.specs import spec_sql
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_extras, words_of
@@ -21,41 +21,46 @@ from tests.support import assert_matches_sql, assert_same_rows, rows
 
 
 def random_chain(states: int, symbols: int) -> Chain:
+    """A chain with so many states and symbols beside those of the end."""
     draw = np.random.default_rng(1).dirichlet
-    return Chain(draw(np.ones(states)), draw(np.ones(states), states), draw(np.ones(symbols), states))
-
-
-def as_sequences(sequences: list) -> Ragged:
-    return Ragged.of_lengths(np.concatenate(sequences), list(map(len, sequences)))
+    emissions = np.pad(draw(np.ones(symbols), states), (1, 0))
+    emissions[END, END] = 1
+    return Chain(draw(np.ones(states + 1), states + 1), emissions)
 
 
 def tokens(text: str | None) -> list[str]:
     return [*words_of((text or "").encode().lower().decode()), ""]
 
 
-@pytest.mark.parametrize("piece_symbols", [1, 2, 3, 100])
-def test_the_recursions_add_up_all_paths_wherever_a_sequence_is_cut(piece_symbols):
-    chain, sequences = random_chain(3, 4), [[2], [0, 1, 3, 3, 2, 0, 1], [1, 1], [3, 0, 2, 2, 1, 0], [2, 3]]
-    likelihoods, expected = [], Chain(*map(np.zeros_like, chain))
-    for symbols in sequences:
-        chances = {
-            path: chain.start[path[0]]
-            * math.prod(chain.transitions[move] for move in pairwise(path))
-            * chain.emissions[path, symbols].prod()
-            for path in product(range(3), repeat=len(symbols))
-        }
-        likelihoods.append(sum(chances.values()))
-        for path, chance in chances.items():
-            expected.start[path[0]] += chance / likelihoods[-1]
-            np.add.at(expected.emissions, (path, symbols), chance / likelihoods[-1])
-            for move in pairwise(path):
-                expected.transitions[move] += chance / likelihoods[-1]
-    assert log10_likelihoods(chain, as_sequences(sequences), piece_symbols) == pytest.approx(np.log10(likelihoods))
-    total, counts = expected_counts(chain, as_sequences(sequences), piece_symbols)
+@pytest.mark.parametrize("lanes", [1, 2, 5, 7, 24, 100, None])
+def test_the_recursions_add_up_all_paths_wherever_the_lanes_are_cut(lanes):
+    chain, words = random_chain(3, 4), [[3], [1, 2, 4, 4, 3, 1, 2], [2, 2], [], [4, 1, 3, 3, 2, 1], [3, 4]]
+    texts, likelihoods, expected = [[*text, END] for text in words], [], Chain(*map(np.zeros_like, chain))
+    for symbols in texts:
+        paths = [(END, *states, END) for states in product((1, 2, 3), repeat=len(symbols) - 1)]
+        used = [Chain((path[:-1], path[1:]), (path[1:], symbols)) for path in paths]
+        chances = [math.prod(part[at].prod() for part, at in zip(chain, path)) for path in used]
+        likelihoods.append(sum(chances))
+        for path, chance in zip(used, chances):
+            for part, at in zip(expected, path):
+                np.add.at(part, at, chance / likelihoods[-1])
+    batch = Ragged.of_lengths(np.concatenate(texts), list(map(len, texts)))
+    found = np.add.reduceat(log10_chances(chain, batch.values, lanes), batch.bounds[:-1])
+    assert found == pytest.approx(np.log10(likelihoods))
+    total, counts = expected_counts(chain, batch.values, lanes)
     assert total == pytest.approx(np.log10(likelihoods).sum())
     assert all(map(np.allclose, counts, expected))
 
 
+def test_single_precision_is_enough_to_count_over_a_very_long_text():
+    chain, symbols = random_chain(8, 5000), np.append(np.random.default_rng(2).integers(1, 5001, 300_000), END)
+    (rough, rough_counts), (fine, fine_counts) = (
+        expected_counts(Chain(*map(precision, chain)), symbols) for precision in (np.float32, np.float64)
+    )
+    assert rough == pytest.approx(fine) and fine_counts.transitions.sum() == pytest.approx(len(symbols))
+    assert all(np.allclose(*parts, rtol=1e-4, atol=1e-3) for parts in zip(rough_counts, fine_counts))
+
+
 def test_tallies_lose_nothing_when_memory_runs_out():
     words = [prose(seed, 200, 300) for seed in range(30)]
     tallies = (pa.table({"word": part, "n": [1] * len(part)}) for part in words)
@@ -77,13 +82,13 @@ def test_scores_match_a_token_by_token_recursion_over_the_whole_vocabulary(spark
     assert 0 < symbols.n_own < len(symbols.common) < len(counts) / 4
     spellings = sorted({token for text in texts for token in tokens(text)})
     symbol = dict(zip(spellings, symbols.look_up(pa.array(spellings).cast(pa.binary()))[0].tolist()))
-    masses = Counter(dict.fromkeys(range(word_counts.SPELLING_CLASSES), 1))
+    masses = Counter(dict.fromkeys(range(1, word_counts.SPELLING_CLASSES), 1))
     for token, count in counts.items():
         masses[symbol[token]] += count + 1
 
     def expected(doc_id: int | None, own: list[str]) -> tuple:
         base = sum(math.log10((counts[token] + 1) / (counts.total() + len(counts) + 1)) for token in own)
-        belief, score = chain.start, 0.0
+        belief, score = chain.transitions[END], 0.0
         for token in own:
             belief = belief * chain.emissions[:, symbol[token]] * (counts[token] + 1) / masses[symbol[token]]
             score, belief = score + math.log10(belief.sum()), belief / belief.sum() @ chain.transitions
