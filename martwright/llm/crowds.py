@@ -3,11 +3,13 @@
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martwright.llm.pigeonholes import split_congested
 from martwright.llm.ragged import Ragged
 from martwright.llm.shingles import Resemblance
 from martwright.runtime import store
@@ -26,6 +28,7 @@ def links_across_components(lists: DataFrame, sets: DataFrame, rule: Resemblance
     rarest value that it shares, so what lies ``ahead`` of a member limits its ``reach``, the size of a partner.
     The members outside a list's main component are its strays. Every missing link has a stray at one end, so a block
     is compared only with the blocks that hold a stray of one of its lists, and only if sizes and reaches allow a link.
+    Lists with many strays are first split into cells (see ``pigeonholes``), each of which has blocks of its own.
     """
     lists = lists.withColumn("reach", rule.largest_partner(F.col("n_shingles"), F.col("ahead")))
     summary = store(
@@ -42,6 +45,7 @@ def links_across_components(lists: DataFrame, sets: DataFrame, rule: Resemblance
     if postings.where("is_stray").isEmpty():
         return postings.select("component_id", "main").limit(0)
 
+    postings = split_congested(postings, sets, rule, BLOCK_SHINGLES)
     homes = _assign_blocks(postings)
     member = F.struct("component_id", "hashes")
     blocks = store(homes.join(sets, "doc_id").groupBy("block").agg(F.collect_list(member).alias("members")))
@@ -52,7 +56,7 @@ def links_across_components(lists: DataFrame, sets: DataFrame, rule: Resemblance
         return pa.array(found, pa.list_(pa.struct({"one": pa.int64(), "other": pa.int64()})))
 
     return (
-        _block_pairs(postings.join(homes.select("doc_id", "block"), "doc_id"))
+        _block_pairs(postings.join(homes.drop("component_id"), ["cell", "doc_id"]))
         .join(blocks, "block")
         .join(blocks.toDF("other_block", "other_members"), "other_block")
         .select(F.inline(compare("members", "other_members")))
@@ -62,15 +66,16 @@ def links_across_components(lists: DataFrame, sets: DataFrame, rule: Resemblance
 def _assign_blocks(postings: DataFrame) -> DataFrame:
     """Put documents with the same main component together, strays apart, in as many blocks as their sizes need."""
     members = store(
-        postings.groupBy("doc_id", "component_id").agg(
+        postings.groupBy("cell", "doc_id", "component_id").agg(
             F.min("main").alias("main"),
             F.bool_or("is_stray").alias("is_stray"),
             F.greatest(F.max("n_shingles"), F.lit(_LEAST_WEIGHT)).alias("weight"),
         )
     )
-    parts = store(members.groupBy("main", "is_stray").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("parts")))
-    block = F.xxhash64("main", "is_stray", F.pmod(F.xxhash64("doc_id"), "parts"))
-    return store(members.join(parts, ["main", "is_stray"]).select("doc_id", "component_id", block.alias("block")))
+    kind = ["cell", "main", "is_stray"]
+    parts = store(members.groupBy(*kind).agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("parts")))
+    block = F.xxhash64(*kind, F.pmod(F.xxhash64("doc_id"), "parts"))
+    return store(members.join(parts, kind).select("cell", "doc_id", "component_id", block.alias("block")))
 
 
 def _block_pairs(postings: DataFrame) -> DataFrame:
@@ -108,19 +113,26 @@ def _sets(block: pa.StructArray) -> Ragged:
 
 
 def _intersections(one: Ragged, other: Ragged) -> np.ndarray:
-    """The size of the intersection of each set of one block with each of the other, as a product of 0/1 matrices."""
-    common = np.intersect1d(one.values, other.values)
+    """The size of the intersection of each set of one block with each of the other, as a product of 0/1 matrices.
+
+    Shingles that all the sets hold are only counted, and those of one block alone get no column either.
+    """
+    codes, distinct = pd.factorize(np.concatenate((one.values, other.values)))
+    sides = Ragged(codes[: len(one.values)], one.bounds), Ragged(codes[len(one.values) :], other.bounds)
+    in_one, in_other = (np.bincount(side.values, minlength=len(distinct)) for side in sides)
+    is_universal = in_one + in_other == len(one) + len(other)
+    has_column = (in_one > 0) & (in_other > 0) & ~is_universal
+    column_of, width = np.where(has_column, np.cumsum(has_column) - 1, -1), np.count_nonzero(has_column)
 
     def incidence(sets: Ragged) -> Iterator[np.ndarray]:
-        held = np.isin(sets.values, common)
-        rows = sets.owners()[held]
-        parts, columns = np.divmod(np.searchsorted(common, sets.values[held]), _SHINGLES_AT_ONCE)
-        for part, start in enumerate(range(0, len(common), _SHINGLES_AT_ONCE)):
-            matrix = np.zeros((len(sets), min(_SHINGLES_AT_ONCE, len(common) - start)), np.float32)
-            matrix[rows[parts == part], columns[parts == part]] = 1
+        rows, columns = sets.owners(), column_of[sets.values]
+        for start in range(0, width, _SHINGLES_AT_ONCE):
+            matrix = np.zeros((len(sets), min(_SHINGLES_AT_ONCE, width - start)), np.float32)
+            held = np.flatnonzero((columns >= start) & (columns < start + _SHINGLES_AT_ONCE))
+            matrix[rows[held], columns[held] - start] = 1
             yield matrix
 
-    shared = np.zeros((len(one), len(other)), np.int64)
-    for left, right in zip(incidence(one), incidence(other)):
+    shared = np.full((len(one), len(other)), np.count_nonzero(is_universal))
+    for left, right in zip(*map(incidence, sides)):
         shared += (left @ right.T).astype(np.int64)
     return shared

@@ -7,13 +7,14 @@ from functools import partial
 from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from martwright.llm.ragged import Ragged, ranges, run_heads
-from martwright.llm.texts import Columns, Words, is_word_byte, ngram_hashes, with_measures
+from martwright.llm.texts import Columns, Words, is_word_byte, lowered_bytes, ngram_hashes, with_measures
 
 
 @dataclass(frozen=True)
@@ -58,6 +59,11 @@ class Resemblance:
         """The size of the largest near duplicate with which a set of ``size`` shares no more than ``overlap``."""
         return F.floor(overlap.cast("long") * self.ratio.denominator / self.ratio.numerator) + overlap - size
 
+    def largest_difference(self, size: Column) -> Column:
+        """The most shingles that only one of two near duplicates holds, if neither is larger than ``size``."""
+        kept, whole = self.ratio.as_integer_ratio()
+        return F.floor(2 * size * (whole - kept) / (whole + kept))
+
     def sets_agree(self, one: Column, other: Column) -> Column:
         """The exact test, on full sets."""
         shared = F.size(F.array_intersect(one, other)).cast("long")
@@ -74,17 +80,20 @@ class Resemblance:
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int, retain: int | None = None) -> DataFrame:
-    """``doc_id``, ``n_shingles``, a 128-bit ``digest`` of the set and its ``retain`` smallest ``hashes``, or all."""
+    """``doc_id``, ``n_shingles``, a 128-bit ``digest`` of the set and its ``retain`` smallest ``hashes``.
+
+    Without ``retain`` there are all hashes, in the order in which the text first has them.
+    """
     measure = partial(_hash_shingles, shingle_words=shingle_words, retain=retain)
     given = docs.select(F.col("doc_id").cast("long"), "text")
     return with_measures(given, measure, "n_shingles long, digest binary, hashes array<long>").drop("text")
 
 
 def _hash_shingles(texts: pa.Array, shingle_words: int, retain: int | None) -> Columns:
-    data = Ragged.of_bytes(texts)
-    lowered = Ragged(np.frombuffer(data.values.tobytes().lower(), np.uint8), data.bounds)
+    lowered = lowered_bytes(texts)
     shingles = ngram_hashes(Words.of(lowered, is_word_byte(lowered.values)).hashes(), shingle_words)
     signed = Ragged(shingles.values.view(np.int64), shingles.bounds)
+    in_text_order = None if retain else np.concatenate([pd.unique(row) for row in signed.rows()])
     for row in signed.rows():
         row.sort()
     sets = signed.where(run_heads(signed.values, signed.owners()))
@@ -92,5 +101,5 @@ def _hash_shingles(texts: pa.Array, shingle_words: int, retain: int | None) -> C
     return {
         "n_shingles": sets.lengths(),
         "digest": [xxh3_128_digest(row) for row in sets.rows()],
-        "hashes": Ragged(sets.values[retained.values], retained.bounds).to_lists(),
+        "hashes": Ragged(sets.values[retained.values] if retain else in_text_order, retained.bounds).to_lists(),
     }

@@ -4,10 +4,11 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.llm import crowds
+from martwright.llm import crowds, pigeonholes
 from martwright.llm.components import connected_components
 from martwright.llm.jobs import near_duplicate_groups
 from martwright.llm.near_duplicates import (
@@ -17,6 +18,7 @@ from martwright.llm.near_duplicates import (
     overlapping_pairs,
 )
 from martwright.llm.shingles import Resemblance, shingle_sets
+from martwright.runtime import store
 from martwright.specs import spec_sql
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_extras, words_of
 from tests.support import assert_matches_sql, rows
@@ -61,6 +63,57 @@ def test_crowds_lose_no_link(spark, as_if_large, monkeypatch):
     assert sorted(rows(group_near_duplicates(documents(spark, texts)))) == brute_force(texts)
 
 
+def slot_choices(count: int, slots: int, seed: int, changes: range) -> np.ndarray:
+    """Which of four words fills each slot of each page. Every tenth page is the one before with some slots changed."""
+    draw = np.random.default_rng(seed)
+    choices = draw.integers(4, size=(count, slots))
+    for page in range(1, count, 10):
+        changed = draw.permutation(slots) < draw.choice(changes)
+        choices[page] = (choices[page - 1] + changed * draw.integers(1, 4, slots)) % 4
+    return choices
+
+
+def filled(template: list[str], choices: np.ndarray) -> list[str]:
+    return [f"slot{at}_{choices[at // 10]}" if at % 10 == 5 else word for at, word in enumerate(template)]
+
+
+def test_split_crowds_lose_no_link_whatever_is_changed_inserted_or_cut(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(crowds, "BLOCK_SHINGLES", 250)
+    monkeypatch.setattr(pigeonholes, "CONGESTED_BLOCKS", 4)
+    template, draw = prose(13, 100), random.Random(14)
+    pages = [filled(template, choices) for choices in slot_choices(500, 10, 15, range(1, 4))]
+    pages += [edited(page, 1, seed) for seed, page in enumerate(pages[:30])]
+    pages += [page[draw.randrange(1, 22) :] for page in pages[30:60]] + [[*page, "more"] for page in pages[60:70]]
+    texts, cells = [" ".join(page) for page in pages], []
+
+    def watched(*arguments):
+        postings = pigeonholes.split_congested(*arguments)
+        cells.append(postings.select("cell").distinct().count())
+        return postings
+
+    monkeypatch.setattr(crowds, "split_congested", watched)
+    assert sorted(rows(group_near_duplicates(documents(spark, texts)))) == brute_force(texts)
+    assert cells[0] > 100
+
+
+def test_the_share_of_pairs_compared_falls_as_a_templated_crowd_grows(spark):
+    template, rule, shares = prose(16, 300), Resemblance(shingle_words=4), []
+    for count in (100, 2000):
+        choices = slot_choices(count, 30, 17, range(7, 10))
+        sets = store(shingle_sets(documents(spark, [" ".join(filled(template, row)) for row in choices]), 4))
+        postings = sets.selectExpr(
+            "*", "1L AS value", "0L AS main", "doc_id AS component_id", "999L AS reach", "true AS is_stray"
+        )
+        together = np.zeros((count, count), int)
+        for _, members in pigeonholes.split_congested(postings, sets, rule, 3000).toPandas().groupby("value"):
+            together[np.ix_(members.doc_id, members.doc_id)] += 1
+        # Eight changed slots leave 265 of 329 shingles in common, and nine 261 of 333.
+        is_link = ((choices[:, None] != choices).sum(axis=2) <= 8) & ~np.eye(count, dtype=bool)
+        assert is_link.any() and together[is_link].all()
+        shares.append(together.mean())
+    assert shares[0] == 1 and shares[1] < 0.15
+
+
 def test_pairs_grow_in_proportion_to_a_group_and_boilerplate_makes_none(spark):
     base, notice = prose(9, 200), prose(10, 30)
     texts = [edited(base, 1, seed) for seed in range(1000)] + [[*notice, *prose(seed, 200)] for seed in range(20, 1020)]
