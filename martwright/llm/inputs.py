@@ -13,7 +13,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 REQUIRED_COLUMNS = {
     "documents": ("doc_id", "text"),
-    "pages": ("page_id", "url", "html"),
+    "pages": ("page_id", "url"),
     "benchmark": ("item_id", "text"),
 }
 

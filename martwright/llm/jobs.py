@@ -94,7 +94,7 @@ def warc_round_trip(spark: SparkSession, source_dir: str, output_dir: str | None
     The archives go to the new folder ``archives`` in ``output_dir``; existing archives are never replaced.
     """
     folder = f"{output_dir}/archives" if output_dir else scratch_path(spark, "archives")
-    write_warc(read_corpus(spark, source_dir, "pages"), folder)
+    write_warc(read_corpus(spark, source_dir, "pages", needed=["html"]), folder)
     records = read_warc(spark, folder, payloads=False)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 

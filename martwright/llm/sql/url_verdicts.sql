@@ -16,7 +16,7 @@ WITH parsed AS (
 ), canonical AS (
     SELECT *,
            nullif(regexp_replace(regexp_replace(host, '(?s)^(.*@)?(www\.)?', ''), '\.?(:(80|443)?)?$', ''), '')
-           || list_reduce(string_split(split_part(rest, '?', 1), '/'), (kept, segment) -> CASE
+           || list_reduce(string_split(split_part(rest, '?', 1), '/'), lambda kept, segment: CASE
                WHEN segment = '..' THEN regexp_replace(kept, '/[^/]*$', '')
                WHEN segment IN ('', '.') THEN kept
                ELSE kept || '/' || segment
