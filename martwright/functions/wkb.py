@@ -22,7 +22,8 @@ def with_coordinates(df: DataFrame, name: str, x: str, y: str) -> DataFrame:
     steps = []
     for axis, column in (("_x", x), ("_y", y)):
         value, power, bits = (f"{axis}_{step}" for step in ("value", "power", "bits"))
-        guess = f"greatest(least(floor(log2(abs({value}))), 1023), -1022)"
+        # Zero has no logarithm, and takes the least power as the subnormal numbers do.
+        guess = f"least(greatest(floor(log2(abs({value}))), -1022), 1023)"
         # The logarithm may round across a whole number, which the scaled value then shows.
         corrected = f"{power} + int(abs({value}) / pow(2, {power}) >= 2) - int(abs({value}) < pow(2, {power}))"
         magnitude = f"shiftleft({power} + 1022, 52) + bigint(abs({value}) / pow(2, {power}) * {2**52}D)"
