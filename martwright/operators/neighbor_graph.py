@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.ordered import top_k
 from martwright.operators.passes import to_batch
-from martwright.operators.pivots import CELL_SIZE, PivotTree, closest_members
+from martwright.operators.pivots import PivotTree, closest_members
 from martwright.operators.reshape import union_all
 from martwright.operators.sampling import uniform
 from martwright.runtime import spread, spread_if_small, store
@@ -24,11 +24,14 @@ MEASURED_ROWS = 500
 
 FIRST_TREES = 8
 
+# Moving a wide vector costs as much as comparing it with a few thousand others, so leaves are large.
+LEAF_SIZE = 16_384
+
 # Growing a tree and searching its leaves costs a row about as much as this many visits to a cell.
 _VISITS_PER_TREE = 2
 
 
-def neighbor_graph(rows: DataFrame, k: int, recall: float = 1.0, cell_size: int = CELL_SIZE) -> DataFrame:
+def neighbor_graph(rows: DataFrame, k: int, recall: float = 1.0, cell_size: int = LEAF_SIZE) -> DataFrame:
     """``id``, ``neighbor``, ``distance`` and ``place`` for the ``k`` rows nearest to each row, itself included.
 
     ``rows`` is a stored table with a unique ``id`` and a ``vector``. With a ``recall`` under 1, that share of the other
@@ -56,15 +59,16 @@ def leaf_neighbors(rows: DataFrame, k: int, trees: range, cell_size: int) -> Dat
         return pa.table({"id": ids, "neighbor": neighbors.ravel(), "distance": distances.ravel()})
 
     schema = rows.selectExpr("id", "id AS neighbor", "0D AS distance").schema.toNullable()
-    return spread(PivotTree.of(rows, cell_size, trees).members, "cell").groupBy("cell").applyInArrow(within, schema)
+    forest = PivotTree.of(spread_if_small(rows), cell_size, trees)
+    return spread(forest.members, "cell").groupBy("cell").applyInArrow(within, schema)
 
 
 def _from_forest(
     rows: DataFrame, k: int, probes: DataFrame, recall: float, most_trees: float, cell_size: int
 ) -> DataFrame | None:
-    """The graph, or ``None`` as soon as it is clear that ``recall`` would take more than ``most_trees``."""
+    """The graph, or ``None`` as soon as ``recall`` would take more than ``most_trees`` further trees."""
     earlier, trees, wanted_pairs = [], range(FIRST_TREES), max(k - 1, 1) * probes.count()
-    while trees.stop <= most_trees:
+    while len(trees) <= most_trees:
         pairs = union_all([*earlier, leaf_neighbors(rows, k, trees, cell_size)]).repartition("id")
         distinct = pairs.groupBy("id", "neighbor").agg(F.min("distance").alias("distance"))
         found = store(top_k(distinct, ["id"], ["distance", "neighbor"], k, "place"))

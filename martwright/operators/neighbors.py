@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from martwright.functions.arrays import squared_distance
 from martwright.operators.joins import lookup, with_scalars
-from martwright.operators.neighbor_graph import neighbor_graph
+from martwright.operators.neighbor_graph import LEAF_SIZE, neighbor_graph
 from martwright.operators.ordered import number_rows, top_k
-from martwright.operators.pivots import CELL_SIZE
 from martwright.operators.sampling import SEED, uniform
 from martwright.runtime import checkpoint, spread, store
 
@@ -19,7 +18,7 @@ GRID_DIMENSIONS = 4
 
 
 def nearest_neighbors(
-    df: DataFrame, key: str, point: str, dimensions: int, k: int, recall: float = 1.0, cell_size: int = CELL_SIZE
+    df: DataFrame, key: str, point: str, dimensions: int, k: int, recall: float = 1.0, cell_size: int = LEAF_SIZE
 ) -> DataFrame:
     """Add ``neighbors``: the keys of the ``k`` other rows nearest to each row's ``point``, nearest first.
 

@@ -42,10 +42,11 @@ class PivotTree:
         the ``roots`` grows an independent tree over all rows, and searches start from root 0.
         """
         extent = F.col("extent") if "extent" in rows.columns else F.lit(0.0)
-        members, levels = store(rows.withColumn("cell", F.explode(F.lit(list(roots)).cast("array<long>")))), []
+        rows, levels = store(rows), []
+        members = rows.withColumn("cell", F.explode(F.lit(list(roots)).cast("array<long>")))
         sizes = members.groupBy("cell").count()
         while not sizes.where(F.col("count") > cell_size).isEmpty():
-            pivots = _draw_pivots(members, sizes, cell_size)
+            pivots = _draw_pivots(rows, members, sizes, cell_size)
             drawn = members.withColumn("draw", uniform(F.struct("cell", "id"), -SEED))
             members = store(Blocks(pivots).meet(drawn, _to_nearest_pivot, rows.columns, "cell long, radius double"))
             bounds = F.max("radius").alias("radius"), F.max(extent).alias("extent"), F.count("*").alias("count")
@@ -119,7 +120,7 @@ def closest_members(queries: np.ndarray, members: Batch, k: int) -> tuple[np.nda
     order = np.argsort(members["id"])
     ids, vectors, chosen = members["id"][order], members["vector"][order], []
     asking, offered = distance_factors(queries - vectors[0], vectors - vectors[0])
-    for part in in_steps(len(queries), len(ids)):
+    for part in in_steps(len(queries), min(len(ids), CELL_SIZE)):
         chosen.append(np.argpartition(asking[part] @ offered.T, min(k, len(ids)) - 1, axis=1)[:, :k].copy())
     chosen = np.sort(np.concatenate(chosen), axis=1)
     distances = np.linalg.norm(queries[:, None] - vectors[chosen], axis=2)
@@ -127,12 +128,12 @@ def closest_members(queries: np.ndarray, members: Batch, k: int) -> tuple[np.nda
     return np.take_along_axis(ids[chosen], ranks, 1), np.take_along_axis(distances, ranks, 1)
 
 
-def _draw_pivots(members: DataFrame, sizes: DataFrame, cell_size: int) -> DataFrame:
+def _draw_pivots(rows: DataFrame, members: DataFrame, sizes: DataFrame, cell_size: int) -> DataFrame:
     """Enough pivots to leave children a quarter full. A cell that is small enough has one, and so stays whole."""
     wanted = F.when(F.col("count") > cell_size, F.ceil(4 * F.col("count") / cell_size)).otherwise(1)
     order = [uniform(F.struct("cell", "id")), "id"]
-    first = top_k(members.select("cell", "id", "vector"), ["cell"], order, MOST_PIVOTS, "turn")
-    pivots = first.join(sizes, "cell").where(F.col("turn") <= wanted)
+    first = top_k(members.select("cell", "id"), ["cell"], order, MOST_PIVOTS, "turn")
+    pivots = first.join(sizes, "cell").where(F.col("turn") <= wanted).join(rows.select("id", "vector"), "id")
     return store(pivots.select("cell", F.xxhash64("cell", "turn").alias("child"), "vector"))
 
 
