@@ -180,7 +180,8 @@ def test_a_drifted_batch_calls_for_retraining_without_a_fit(spark, tables, tmp_p
         scored = jobs.card_segment_scoring(spark, source, model_dir=model_dir).toPandas()
         exact = silhouettes(np.stack(scored.point), scored.segment_no.to_numpy()).mean()
         assert verdict[f"{group}_silhouette"] == pytest.approx(exact, abs=0.02)
-        assert dict(rows(shares, "segment_no", f"{group}_share")) == scored.segment_no.value_counts(True).to_dict()
+        with_empty_segments = scored.segment_no.value_counts(True).reindex(range(1, 6), fill_value=0)
+        assert dict(rows(shares, "segment_no", f"{group}_share")) == with_empty_segments.to_dict()
 
 
 def test_values_that_are_not_finite_are_scaled_like_missing_ones(spark, tmp_path):
