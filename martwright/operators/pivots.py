@@ -114,6 +114,18 @@ class PivotTree:
         )
         return top_k(pairs, ["id"], ["distance", "neighbor"], k, "place") if self.levels else pairs
 
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the ``neighbor`` nearest to each row's ``vector``. A tree of one cell does so without a join."""
+        if self.levels:
+            return rows.join(self.nearest(rows, 1).select("id", "neighbor"), "id")
+
+        def closest(some: Batch, members: Batch) -> tuple[np.ndarray, dict]:
+            neighbors, _ = closest_members(some["vector"], members, 1)
+            return np.arange(len(neighbors)), {"neighbor": neighbors[:, 0]}
+
+        schema = f"neighbor {dict(self.members.dtypes)['id']}"
+        return Blocks(self.members).meet(self.home_cells(rows, 1), closest, rows.columns, schema)
+
 
 def closest_members(queries: np.ndarray, members: Batch, k: int) -> tuple[np.ndarray, np.ndarray]:
     """For each query, the ids of its ``k`` nearest members, or of all if they are fewer, and their distances."""

@@ -6,6 +6,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from martwright.operators.clustering.hierarchy import cut_levels, summarise, ward_merges, with_groups
 from martwright.operators.forest import roots_of
+from martwright.operators.pivots import PivotTree
 from martwright.operators.reshape import small_table
 from tests.support import rows
 
@@ -65,6 +66,15 @@ def test_the_radius_sets_how_finely_rows_are_summarised(spark):
     assert counts[0] == 1 < counts[1] < 48 < counts[2]
 
 
+def test_rows_find_the_same_centre_through_one_cell_or_many_and_one_cell_shuffles_nothing(spark):
+    vectors = np.random.default_rng(3).normal(size=(500, 3))
+    points, centres = points_of(spark, vectors), points_of(spark, vectors[:60])
+    nearest = np.linalg.norm(vectors[:, None] - vectors[:60], axis=2).argmin(axis=1)
+    indexed, whole = (PivotTree.of(centres, cell_size).assign(points) for cell_size in (30, 60))
+    assert sorted(rows(indexed, "id", "neighbor")) == sorted(rows(whole, "id", "neighbor")) == list(enumerate(nearest))
+    assert "Exchange" not in whole._jdf.queryExecution().executedPlan().toString()
+
+
 def test_identical_rows_are_one_cluster_at_every_level(spark):
     grouped = with_groups(points_of(spark, np.ones((4, 2))).toDF("key", "v"), "key", "v", 3)
     assert rows(grouped, "groups") == [([0, 0, 0],)] * 4
