@@ -15,7 +15,7 @@ from martwright.operators.joins import lookup, with_scalars
 from martwright.operators.passes import Batch
 from martwright.operators.pivots import PivotTree
 from martwright.operators.sampling import uniform
-from martwright.runtime import spread_if_small, store
+from martwright.runtime import store
 
 # The centroids are indexed in cells of at most this many, and the landmarks of a cell's clusters form one block.
 CLUSTERS_PER_CELL = 128
@@ -47,7 +47,7 @@ def score_labelling(vectors: DataFrame, key: str, dimensions: int, landmarks: in
     )
     cells, nearby = index_centroids(clusters)
     outlines = _outlines(located, clusters.join(cells, "label"), landmarks)
-    measured = store(_measure_rows(route_rows(spread_if_small(located), nearby), outlines))
+    measured = store(_measure_rows(route_rows(located, nearby), outlines))
     for figures in (
         _davies_bouldin(nearby),
         adjusted_rand(measured, "label", "nearest"),
