@@ -1,8 +1,8 @@
 """Diagnosing and forecasting many regular series at once.
 
 A series is one row with its key columns and ``values``, an array in time order whose length the calendar bounds.
-Spark builds the series, spreads them over the executors, and does all scoring and selection. Only the fit of one
-model family to one series runs in NumPy.
+Spark builds the series, spreads them over the executors, and does all scoring and selection. Only the fits
+themselves run in NumPy, where a task takes each step for many of its series at once.
 """
 
 from collections.abc import Sequence

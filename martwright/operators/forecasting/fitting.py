@@ -18,6 +18,9 @@ MAX_STEPS = 5000
 _NEAR_EXACT = 1e-3
 _PROBE = 1e-6
 
+# About so many sets of parameters are tried in one call: enough to pay for the call, and few enough for the cache.
+_TRIALS_AT_ONCE = 4096
+
 
 class Fit(NamedTuple):
     """A candidate's forecast and, where the family has them, its AIC, standard errors, terms and residuals."""
@@ -31,35 +34,55 @@ class Fit(NamedTuple):
     residuals: np.ndarray | None = None
 
 
+def scales_of(magnitudes: np.ndarray) -> np.ndarray:
+    """A column to divide series of these magnitudes by; one that is all zeros stays as it is."""
+    return np.where(magnitudes == 0, 1.0, magnitudes)[:, None]
+
+
 def minimise_squares(
     errors: Errors, start: np.ndarray, lower: np.ndarray, upper: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Bounded Levenberg-Marquardt on each row of ``start``, and whether it converged; equal bounds fix a parameter."""
+    """Bounded Levenberg-Marquardt on each row of ``start``, and whether it converged; equal bounds fix a parameter.
+
+    Rows do not affect each other. A waiting one takes the place of each that ends, so a slow row holds up no others.
+    """
     varied = np.flatnonzero((lower < upper).any(axis=0))
-    identity, moves = np.eye(len(varied)), np.eye(start.shape[1])[varied]
+    diagonal, moves = np.arange(len(varied)), np.eye(start.shape[1])[varied]
     variants = np.vstack([np.zeros(start.shape[1]), _PROBE * moves])
-    best, rows, damping = start.copy(), np.arange(len(start)), np.full(len(start), 0.1)
-    current = errors(rows, best[:, None] + variants)
-    for _ in range(MAX_STEPS):
-        slopes = (current[:, 1:] - current[:, :1]) / _PROBE
-        gradient = np.einsum("cpt,ct->cp", slopes, current[:, 0])
-        free = np.where(gradient > 0, (best > lower)[rows][:, varied], (best < upper)[rows][:, varied])
-        slopes *= free[:, :, None]
-        curvature = slopes @ slopes.swapaxes(1, 2) * (1 + damping[:, None, None] * identity) + 1e-10 * identity
-        step = np.linalg.solve(curvature, (gradient * free)[:, :, None])[:, :, 0]
-        trial = (best[rows] - step @ moves).clip(lower[rows], upper[rows])
-        outcome = errors(rows, trial[:, None] + variants)
-        foreseen = current[:, 0] + np.einsum("cp,cpt->ct", (trial - best[rows])[:, varied], slopes)
-        before, after = (current[:, 0] ** 2).sum(axis=1), (outcome[:, 0] ** 2).sum(axis=1)
-        better = np.isfinite(outcome).all(axis=(1, 2)) & (after < before)
-        best[rows[better]], current[better] = trial[better], outcome[better]
-        easing = _easing(before - after, before - (foreseen**2).sum(axis=1))
-        damping = np.maximum(damping * np.where(better, easing, 8), 1e-12)
-        moving = ~(np.abs(after - before) <= TOLERANCE * (before + _NEAR_EXACT))
-        rows, current, damping = rows[moving], current[moving], damping[moving]
-        if not len(rows):
-            break
-    return best, ~np.isin(np.arange(len(start)), rows)
+    widths = np.append(1, np.full(len(varied), _PROBE))
+
+    def products(rows: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """The cross products of the errors and their slopes, which are all that a step needs."""
+        found = np.ascontiguousarray(errors(rows, points[:, None] + variants))
+        found[:, 1:] -= found[:, :1].copy()
+        return found @ found.swapaxes(1, 2) / np.outer(widths, widths)
+
+    best, damping = start.copy(), np.full(len(start), 0.1)
+    steps, converged = np.zeros(len(start), int), np.zeros(len(start), bool)
+    rows, current = np.zeros(0, int), np.zeros((0, len(variants), len(variants)))
+    waiting, room = np.arange(len(start)), max(_TRIALS_AT_ONCE // len(variants), 1)
+    while len(rows) or len(waiting):
+        if len(waiting) and 4 * len(rows) <= 3 * room:
+            fresh, waiting = np.split(waiting, [room - len(rows)])
+            rows, current = np.append(rows, fresh), np.concatenate([current, products(fresh, best[fresh])])
+        point, low, high = best[rows], lower[rows], upper[rows]
+        free = np.where(current[:, 0, 1:] > 0, (point > low)[:, varied], (point < high)[:, varied])
+        gradient, curvature = current[:, 0, 1:] * free, current[:, 1:, 1:]
+        damped = curvature * (free[:, :, None] & free[:, None])
+        damped[:, diagonal, diagonal] = damped[:, diagonal, diagonal] * (1 + damping[rows, None]) + 1e-10
+        trial = (point - np.linalg.solve(damped, gradient[:, :, None])[:, :, 0] @ moves).clip(low, high)
+        outcome, move = products(rows, trial), (trial - point).take(varied, axis=1)
+        before, after = current[:, 0, 0], outcome[:, 0, 0]
+        promised = -np.vecdot(move, 2 * gradient + (curvature @ move[:, :, None])[:, :, 0])
+        better = np.isfinite(outcome.trace(axis1=1, axis2=2)) & (after < before)
+        best[rows[better]] = trial[better]
+        damping[rows] = np.maximum(damping[rows] * np.where(better, _easing(before - after, promised), 8), 1e-12)
+        converged[rows] = np.abs(after - before) <= TOLERANCE * (before + _NEAR_EXACT)
+        steps[rows] += 1
+        outcome[~better] = current[~better]
+        moving = ~converged[rows] & (steps[rows] < MAX_STEPS)
+        rows, current = rows[moving], outcome[moving]
+    return best, converged
 
 
 def _easing(gain: np.ndarray, promised: np.ndarray) -> np.ndarray:

@@ -4,6 +4,8 @@ The last ``horizon`` values of a series are its test period and those before the
 are chosen on validation only; the test period is used once, to score the choice.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,8 +18,10 @@ from pyspark.sql.types import DataType
 from martwright.functions.rules import recode
 from martwright.operators.forecasting import arima, partition_series, smoothing, trend_fourier
 from martwright.operators.forecasting.diagnostics import SEASONAL_PERIODS, error_measures
+from martwright.operators.joins import join_nullsafe
 from martwright.operators.ordered import first_per_key
 from martwright.operators.reshape import for_each
+from martwright.runtime import checkpoint
 
 HORIZON = 12
 
@@ -29,14 +33,17 @@ CANDIDATES = {
     "trend_fourier": trend_fourier.CANDIDATES,
 }
 _FITTED_FAMILIES = {
-    "smoothing": smoothing.forecast,
-    "arima": arima.forecast,
-    "sarima": arima.forecast,
-    "trend_fourier": trend_fourier.forecast,
+    "smoothing": smoothing.forecast_many,
+    "arima": arima.forecast_many,
+    "sarima": arima.forecast_many,
+    "trend_fourier": trend_fourier.forecast_many,
 }
 _FIT = "forecast: array<double>, aic: double, standard_errors: array<double>"
 _FIT_IN_DETAIL = f"{_FIT}, ar: array<double>, ma: array<double>, fitted_mean: double, residuals: array<double>"
 
+# A task fits up to so many series of the same length together, which bounds its memory.
+_SERIES_PER_CALL = 512
+
 
 def with_candidates(series: DataFrame, *families: str) -> DataFrame:
     """One row per series and ``family`` that lists all of the family's ``candidates``."""
@@ -88,7 +95,10 @@ def refit(chosen: DataFrame, key: Sequence[str], held_back: int, horizon: int =
 
 def backtest_families(series: DataFrame, key: Sequence[str], horizon: int = HORIZON) -> DataFrame:
     """Each family's best candidate, refitted and scored on the test period; ``is_champion`` won on validation."""
-    winners = validate(with_candidates(series, *CANDIDATES), key, horizon).where("candidate_rank = 1")
+    ranked = validate(with_candidates(series, *CANDIDATES), key, horizon)
+    # Only the winners get their values back, so the ranking does not sort a copy of the series for every candidate.
+    best = checkpoint(ranked.where("candidate_rank = 1").select(*key, "family", "candidate", "validation_mae"))
+    winners = join_nullsafe(best, series, key, "inner")
     standing = Window.partitionBy(*key).orderBy("validation_mae", "family")
     tested = refit(winners, key, horizon, horizon).withColumns(error_measures())
     return tested.withColumn("is_champion", F.row_number().over(standing) == 1)
@@ -128,16 +138,25 @@ def _fit_family(task: Column, horizon: int, fields: str) -> Column:
     fits_type = DataType.fromDDL(f"array<struct<{fields}>>")
     result_type = to_arrow_type(fits_type)
 
-    def fit(family: str, candidates: list[str], period: int, history: list[float]) -> list[dict | None]:
-        fits = [None] * len(candidates)
+    def fit(family: str, candidates: Sequence[str], period: int, histories: np.ndarray) -> pa.Array:
+        fits = [[None] * len(candidates)] * len(histories)
         if family in _FITTED_FAMILIES:
             # Trial parameters may overflow; such steps are rejected, and a forecast that is not finite has failed.
             with np.errstate(all="ignore"):
-                fits = _FITTED_FAMILIES[family](np.array(history), candidates, period, horizon)
-        return [found._asdict() if found and np.isfinite(found.forecast).all() else None for found in fits]
+                fits = _FITTED_FAMILIES[family](histories, candidates, period, horizon)
+        kept = [[each._asdict() if each and np.isfinite(each.forecast).all() else None for each in own] for own in fits]
+        return pa.array(kept, result_type)
 
     @F.arrow_udf(fits_type)
     def fit_batch(tasks: pa.Array) -> pa.Array:
-        return pa.array([fit(*row.values()) for row in tasks.to_pylist()], result_type)
+        families, candidates, periods, histories = (column.to_pylist() for column in tasks.flatten())
+        alike, order, results = defaultdict(list), [], []
+        for row, kind in enumerate(zip(families, map(tuple, candidates), periods, map(len, histories), strict=True)):
+            alike[kind].append(row)
+        for (*settings, _), rows in alike.items():
+            order += rows
+            for some in np.array_split(rows, math.ceil(len(rows) / _SERIES_PER_CALL)):
+                results.append(fit(*settings, np.array([histories[row] for row in some])))
+        return pa.concat_arrays(results).take(np.argsort(order))
 
     return fit_batch(task)
