@@ -1,10 +1,11 @@
 """Describing what is in a table."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DataType, NumericType
 
 from martwright.functions import ColumnOrName
 from martwright.functions.aggregates import adjusted_skew, sample_variance, total
@@ -12,11 +13,18 @@ from martwright.functions.rules import or_unknown
 from martwright.functions.text import strip
 from martwright.operators.joins import lookup
 from martwright.operators.quantiles import Distribution
-from martwright.operators.reshape import melt, melt_numbers, small_table
+from martwright.operators.reshape import melt, melt_numbers, small_table, union_all
+from martwright.operators.sampling import SEED
 from martwright.runtime import checkpoint
 
 DESCRIBED_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
+# A task that counts distinct values is given about this many at most.
+DISTINCT_PER_TASK = 1_000_000
+
+# A value is frequent if it turns up so often among about so many random rows.
+_FREQUENT_COUNT, _PROBED_ROWS = 50, 10_000
+
 
 def missing_counts(df: DataFrame) -> DataFrame:
     """``null_count`` and ``row_count`` for each column, from one pass."""
@@ -27,17 +35,17 @@ def missing_counts(df: DataFrame) -> DataFrame:
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: position, type, nulls, blank strings, the exact number of distinct values and the share of zeros.
 
-    The table is scanned once. Each cell becomes a row with one slot per data type, so values keep their own type
-    and equal ones are counted together before the shuffle.
+    Each cell becomes a row with one slot per data type, so values keep their own type. Equal ones are counted
+    together before the shuffle, except in columns with so many different values that a task could not hold them.
     """
     kinds = list(dict.fromkeys(field.dataType for field in df.schema))
     slots = {kind: f"as_{number}" for number, kind in enumerate(kinds)}
-    cells = ", ".join(
-        ", ".join([str(position), *(f"`{field.name}`" if kind == field.dataType else "NULL" for kind in kinds)])
-        for position, field in enumerate(df.schema, 1)
-    )
-    names = ["column_position", *slots.values()]
-    values = df.selectExpr(f"stack({len(df.columns)}, {cells}) AS ({', '.join(names)})").groupBy(*names).count()
+    row_count = df.count()
+    varied = _varied_columns(df, row_count)
+    parts = [_count_in_shares(df, varied, slots, row_count)] if varied else []
+    if others := [name for name in df.columns if name not in varied]:
+        parts.append(_cells(df, others, slots).groupBy("column_position", *slots.values()).count())
+    values = union_all(parts)
 
     is_null = F.expr(" AND ".join(f"{slot} IS NULL" for slot in slots.values()))
     is_zero = [F.col(slot) == 0 for kind, slot in slots.items() if isinstance(kind, NumericType)]
@@ -63,6 +71,46 @@ def profile_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def _cells(df: DataFrame, columns: Collection[str], slots: Mapping[DataType, str]) -> DataFrame:
+    """A row for each cell of the columns, with its ``column_position`` and its value in the slot of its type."""
+    entries = (
+        entry
+        for position, field in enumerate(df.schema, 1)
+        if field.name in columns
+        for entry in (
+            F.lit(position),
+            *(F.col(f"`{field.name}`") if kind == field.dataType else F.lit(None).cast(kind) for kind in slots),
+        )
+    )
+    return df.select(F.stack(F.lit(len(columns)), *entries).alias("column_position", *slots.values()))
+
+
+def _varied_columns(df: DataFrame, row_count: int) -> dict[str, int]:
+    """The columns with more than their share of a task's distinct values, and about how many they have."""
+    allowed = DISTINCT_PER_TASK / len(df.columns)
+    if row_count <= allowed:
+        return {}
+    estimates = df.select(*(F.approx_count_distinct(F.xxhash64(f"`{name}`"), 0.1) for name in df.columns)).first()
+    return {name: estimate for name, estimate in zip(df.columns, estimates, strict=True) if estimate > allowed}
+
+
+def _count_in_shares(
+    df: DataFrame, estimates: Mapping[str, int], slots: Mapping[DataType, str], row_count: int
+) -> DataFrame:
+    """The ``count`` of each value of the estimated columns, which are dealt out over as many tasks as they need.
+
+    Frequent values would crowd one task, so they are counted where they are read. The estimates and the sample that
+    finds those values only decide where a cell is counted; every cell is counted exactly once.
+    """
+    cells = _cells(df, estimates, slots)
+    digest, shares = F.xxhash64(*cells.columns), math.ceil(sum(estimates.values()) / DISTINCT_PER_TASK)
+    probed = _cells(df.sample(min(_PROBED_ROWS / row_count, 1.0), SEED), estimates, slots).groupBy(digest).count()
+    frequent = [value for value, _ in probed.where(F.col("count") >= _FREQUENT_COUNT).collect()]
+    dealt = cells.where(~digest.isin(frequent)).withColumn("_share", F.pmod(digest, F.lit(shares)).cast("int"))
+    rare = dealt.repartitionById(shares, "_share").groupBy("_share", *cells.columns).count().drop("_share")
+    return rare.union(cells.where(digest.isin(frequent)).groupBy(*cells.columns).count()) if frequent else rare
+
+
 def describe_schema(df: DataFrame) -> DataFrame:
     """The frame's columns with their position and type."""
     columns = (
