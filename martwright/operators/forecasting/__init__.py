@@ -5,16 +5,24 @@ Spark builds the series, spreads them over the executors, and does all scoring a
 themselves run in NumPy, where a task takes each step for many of its series at once.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from martwright.runtime import checkpoint, spread
+from martwright.runtime import checkpoint
+
+# A batch of fits takes as many steps as its slowest member, so a task needs hundreds of series to share them.
+_SERIES_PER_TASK = 480
 
 
 def partition_series(series: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Spread rows that are tiny but slow to fit over all cores.
+    """Spread rows that are tiny but slow to fit over all cores, in large batches and never more tasks than rows.
 
-    Without the checkpoint Spark would merge this shuffle with the one before it, and then coalesce it.
+    The rows are counted, since their estimated size is far too high after a join. Without the checkpoint Spark would
+    merge this shuffle with the one before it, and then coalesce it.
     """
-    return spread(checkpoint(series), *key, per_core=3)
+    series = checkpoint(series)
+    rows, cores = max(series.count(), 1), series.sparkSession.sparkContext.defaultParallelism
+    per_core = math.ceil(rows / (cores * _SERIES_PER_TASK))
+    return series.repartition(min(per_core * cores, rows), *key)

@@ -53,8 +53,11 @@ def minimise_squares(
 
     def products(rows: np.ndarray, points: np.ndarray) -> np.ndarray:
         """The cross products of the errors and their slopes, which are all that a step needs."""
-        found = np.ascontiguousarray(errors(rows, points[:, None] + variants))
-        found[:, 1:] -= found[:, :1].copy()
+        # The errors stay in the memory order that they came in: reordering them costs more than their products.
+        found = errors(rows, points[:, None] + variants)
+        unmoved = found[:, :1].copy("K")
+        found -= unmoved
+        found[:, :1] = unmoved
         return found @ found.swapaxes(1, 2) / np.outer(widths, widths)
 
     best, damping = start.copy(), np.full(len(start), 0.1)

@@ -19,7 +19,8 @@ Z_95 = 1.96
 def total_and_methods(series: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The total with its seasonal ``period``, and each component's best method at that period on validation."""
     series = partition_series(series, KEY)
-    total = checkpoint(with_period(series.where(IS_TOTAL)))
+    # The total is one row. Left in the components' partitions, each of its steps would start a task for all of them.
+    total = checkpoint(with_period(series.where(IS_TOTAL).repartition(1)))
     components = with_scalars(series.where(f"NOT {IS_TOTAL}"), total.select("period"))
     return total, search.choose_seasonal_method(components, KEY)
 
